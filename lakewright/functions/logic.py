@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """SQL ``OR`` over the conditions; false if there are none."""
-    return reduce(operator.or_, conditions, F.lit(False))
+    return reduce(operator.or_, list(conditions) or [F.lit(False)])
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """SQL ``AND`` over the conditions; true if there are none."""
-    return reduce(operator.and_, conditions, F.lit(True))
+    return reduce(operator.and_, list(conditions) or [F.lit(True)])
 
 
 def holds(condition: Column) -> Column:

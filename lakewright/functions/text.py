@@ -20,6 +20,8 @@ _UNICODE_ESCAPES = {
     r"\h": rf"[{SPACE}&&[^\n]]",
     r"\b": f"(?:(?={WORD})(?<!{WORD})|(?!{WORD})(?<={WORD}))",
 }
+# In front of a word, or a choice of words, a boundary needs just one of its four tests.
+_BOUNDARY_BEFORE_WORD = re.compile(r"(?<!\\)\\b(?=\w\w|\(\w+(\|\w+)*\)(?![?*{]))")
 
 
 def unicode_regex(pattern: str, ignore_case: bool = False) -> str:
@@ -28,6 +30,7 @@ def unicode_regex(pattern: str, ignore_case: bool = False) -> str:
     Java's own Unicode mode would also count combining marks as word characters. Only LF ends a line, and
     ``\h`` is any white space but LF.
     """
+    pattern = _BOUNDARY_BEFORE_WORD.sub(r"(?<!\\w)", pattern)
     body = re.sub(r"\\.", lambda escape: _UNICODE_ESCAPES.get(escape[0], escape[0]), pattern)
     return ("(?diu)" if ignore_case else "(?d)") + body
 

@@ -1,17 +1,20 @@
 """How many of the edits that a notebook needed were made, and how much of it a trial run executed."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewright.functions.arithmetic import rounded_ratio
-from lakewright.functions.logic import holds, let, record
+from lakewright.functions.logic import first_match, holds, let, record
 from lakewright.notebooks.ansi import ANSI_OFF, CONSTRUCTS
-from lakewright.notebooks.cells import is_executable, with_cells
+from lakewright.notebooks.cells import cell_rows, is_executable, is_readable, logical, with_cells
 from lakewright.notebooks.mapping import LEGACY_CATALOG
 from lakewright.notebooks.references import legacy_forms, reference_key
-from lakewright.notebooks.search import code_lines, find_sites
+from lakewright.notebooks.search import find_sites
+from lakewright.operators.selection import where_costly
 
 CATEGORIES = ("ansi", "metastore", "overall")
+SITE_PLACE = ("cell_index", "line_index", "column_index")
+SITE_COLUMNS = (*SITE_PLACE, "site_key", "category", "snippet")
 
 
 def coverage(done: Column, due: Column) -> Column:
@@ -19,118 +22,113 @@ def coverage(done: Column, due: Column) -> Column:
     return F.coalesce(rounded_ratio(done, due, 4), F.lit(1.0))
 
 
-def capped_residuals(remaining: Column, required_keys: Column) -> Column:
-    """Of a file's remaining sites, the first n of each key, where n is how often the key was required.
+def capped_residuals() -> Column:
+    """Window: whether a migrated site is among the first n of its key, n being the original's count of it.
 
-    A site is a struct that starts with ``site_key`` and goes on with its place.
+    The original's sites come first and each adds one to a budget, which the migrated sites then spend.
     """
+    in_order = Window.partitionBy("notebook_id", "site_key").orderBy("migrated", *SITE_PLACE)
+    return F.sum(F.when(F.col("migrated"), -1).otherwise(1)).over(in_order) >= 0
 
-    def within_cap(lists: Column) -> Column:
-        def has_partner(site: Column, at: Column) -> Column:
-            # In both sorted lists a key is one run. A site stays if the required run reaches as far.
-            key = site["site_key"]
-            rank = at + 1 - F.array_position(lists["keys"], key)
-            return F.get(lists["required"], F.array_position(lists["required"], key) - 1 + rank) == key
 
-        return F.filter(lists["sites"], has_partner)
-
-    def sorted_lists(sites: Column) -> Column:
-        return record(sites=sites, keys=sites["site_key"], required=F.sort_array(required_keys))
-
-    return let(let(F.sort_array(remaining), sorted_lists), within_cap)
-
-
-def with_change_coverage(
-    notebooks: DataFrame, migrated: str = "migrated_text", legacy_catalog: str = LEGACY_CATALOG
-) -> DataFrame:
-    """Add ``residual_sites`` and figures for each of the ``CATEGORIES`` to notebooks with two readable texts.
+def sites_of_both_texts(notebooks: DataFrame, legacy_catalog: str = LEGACY_CATALOG) -> DataFrame:
+    """The sites of each original and ``migrated`` text by ``category``, and which are ``residual``.
 
     Turning ANSI mode off resolves every ANSI site; otherwise all those in the migrated text are left. Of
     its legacy references, only as many count as the original had of the same table.
     """
     forms = legacy_forms(legacy_catalog)
-    before, after = F.col("_before"), F.col("_after")
-    lines = with_cells(with_cells(notebooks, "source_text", "_before"), migrated, "_after").withColumns(
-        {
-            "_before": code_lines(before, [*CONSTRUCTS, *forms]),
-            "_after": code_lines(after, [*CONSTRUCTS, *forms, ANSI_OFF]),
-        }
+    texts = F.array(
+        record(migrated=False, content=F.col("source_text")), record(migrated=True, content=F.col("migrated_text"))
     )
-
-    def as_residual(site: Column) -> Column:
-        is_reference = site["pattern"].isin([form.name for form in forms])
-        return record(
-            site_key=F.when(is_reference, reference_key(site["matched_text"])).otherwise(site["pattern"]),
-            **{field: site[field] for field in ("cell_index", "line_index", "column_index", "snippet")},
-            category=F.when(is_reference, "metastore").otherwise("ansi"),
-        )
-
-    found = lines.withColumns(
-        {
-            "_constructs": sum(F.size(construct.find_all(before)) for construct in CONSTRUCTS),
-            "_references": F.transform(F.concat(*(form.find_all(before) for form in forms)), reference_key),
-            "_sites": F.transform(find_sites(after, [*CONSTRUCTS, *forms]), as_residual),
-        }
+    versions = notebooks.select("notebook_id", "file_path", F.inline(texts))
+    found = find_sites(cell_rows(versions, "migrated", text_column="content"), [*CONSTRUCTS, *forms, ANSI_OFF])
+
+    pattern, migrated = F.col("pattern"), F.col("migrated")
+    is_reference, is_flag = pattern.isin([form.name for form in forms]), pattern == ANSI_OFF.name
+    sites = found.select(
+        "notebook_id",
+        migrated,
+        *SITE_PLACE,
+        F.when(is_reference, reference_key(F.col("matched_text"))).otherwise(pattern).alias("site_key"),
+        first_match([(is_reference, "metastore"), (is_flag, "flag")], "ansi").alias("category"),
+        F.when(migrated, F.col("snippet")).alias("snippet"),
     )
+    category = F.col("category")
+    ansi_off = F.bool_or(migrated & (category == "flag")).over(Window.partitionBy("notebook_id"))
+    still_open = [(category == "ansi", ~F.col("ansi_off")), (category == "metastore", capped_residuals())]
+    return sites.withColumn("ansi_off", ansi_off).withColumn("residual", migrated & first_match(still_open, False))
 
-    def sites_of(category: str) -> Column:
-        return F.filter("_sites", lambda site: site["category"] == category)
 
-    left = found.withColumns(
-        {
-            "_ansi": F.when(F.exists(after, ANSI_OFF.matches), F.array()).otherwise(sites_of("ansi")),
-            "_metastore": capped_residuals(sites_of("metastore"), F.col("_references")),
-        }
-    )
-    required, residual = (F.col("_constructs"), F.size("_references")), (F.size("_ansi"), F.size("_metastore"))
-    figures = map(_figures, (*required, sum(required)), (*residual, sum(residual)))
-    return left.select(
-        *notebooks.columns,
-        *(figure.alias(category) for category, figure in zip(CATEGORIES, figures)),
-        F.concat("_ansi", "_metastore").alias("residual_sites"),
-    )
+def _comparable(notebooks: DataFrame) -> DataFrame:
+    return where_costly(notebooks, is_readable("source_text") & is_readable("migrated_text"))
 
 
-def _figures(required: Column, residual: Column) -> Column:
-    required, residual = required.cast("bigint"), residual.cast("bigint")
-    resolved = F.greatest(required - residual, F.lit(0))
-    return record(required=required, residual=residual, resolved=resolved, coverage=coverage(resolved, required))
+def residual_sites(notebooks: DataFrame, legacy_catalog: str = LEGACY_CATALOG) -> DataFrame:
+    """The sites that are left to fix by hand, in the notebooks of which both texts are readable."""
+    sites = sites_of_both_texts(_comparable(notebooks), legacy_catalog)
+    return sites.where("residual").select("notebook_id", *SITE_COLUMNS)
 
 
-def change_reports(notebooks: DataFrame) -> DataFrame:
-    """One nested report per notebook: the figures of each category and the sites left to fix."""
-    return with_change_coverage(notebooks).select("notebook_id", "file_path", *CATEGORIES, "residual_sites")
+def change_coverage(notebooks: DataFrame, legacy_catalog: str = LEGACY_CATALOG) -> DataFrame:
+    """A nested report per notebook with two readable texts: figures by category, and ``residual_sites``."""
+    category, residual = F.col("category"), F.col("residual")
+    tallies = (
+        sites_of_both_texts(notebooks, legacy_catalog)
+        .groupBy("notebook_id")
+        .agg(
+            F.collect_list(F.when(~F.col("migrated"), category)).alias("required"),
+            F.sort_array(F.collect_list(F.when(residual, F.struct(*SITE_COLUMNS)))).alias("residual_sites"),
+        )
+    )
+
+    def figures(*counted: str) -> Column:
+        required, left = (
+            F.size(F.filter(F.coalesce(categories, F.array()), lambda name: name.isin(*counted))).cast("bigint")
+            for categories in ("required", "residual_sites.category")
+        )
+        resolved = F.greatest(required - left, F.lit(0))
+        return record(required=required, residual=left, resolved=resolved, coverage=coverage(resolved, required))
+
+    return (
+        _comparable(notebooks)
+        .join(tallies, "notebook_id", "left")
+        .select(
+            "notebook_id",
+            "file_path",
+            figures("ansi").alias("ansi"),
+            figures("metastore").alias("metastore"),
+            figures("ansi", "metastore").alias("overall"),
+            F.coalesce("residual_sites", F.array()).alias("residual_sites"),
+        )
+    )
 
 
 def coverage_by_category(reports: DataFrame) -> DataFrame:
-    """Change reports with one row per notebook and category."""
+    """The reports of :func:`change_coverage` with one row per notebook and category."""
     figures = reports.unpivot("notebook_id", list(CATEGORIES), "category", "figures")
     return figures.select("notebook_id", "category", "figures.*")
 
 
-def sites_left(reports: DataFrame) -> DataFrame:
-    """Change reports with one row per site that is left to fix."""
-    columns = ("cell_index", "line_index", "column_index", "site_key", "category", "snippet")
-    sites = F.transform("residual_sites", lambda site: record(**{column: site[column] for column in columns}))
-    return reports.select("notebook_id", "file_path", F.inline(sites))
-
-
-def run_reports(notebooks: DataFrame) -> DataFrame:
+def execution_coverage(notebooks: DataFrame) -> DataFrame:
     """Per notebook with a trial run of a readable migrated text: its outcome and the share of cells run.
 
     A success ran every executable cell. A failure ran those before the failing cell, or none if that is
     not known.
     """
+
+    def can_run(cell: Column) -> Column:
+        return let(logical(cell["text"]), lambda text: is_executable(text, cell["cell_language"]))
+
     runs = with_cells(notebooks.where(F.isnotnull("last_run")), "migrated_text").select(
-        "notebook_id", "file_path", "last_run.*", F.filter("cells", is_executable)["cell_index"].alias("indices")
+        "notebook_id", "file_path", "last_run.*", F.filter("cells", can_run)["cell_index"].alias("indices")
     )
     succeeded = holds(F.col("result_state") == "SUCCESS") & ~holds(F.col("error_text") != "")
     executed = F.filter("indices", lambda index: succeeded | (index < F.col("first_failing_cell")))
-    counted = runs.withColumns(
-        {
-            "succeeded": succeeded,
-            "executable_cells": F.size("indices").cast("bigint"),
-            "executed_cells": F.size(executed).cast("bigint"),
-        }
+    counted = runs.select(
+        *runs.drop("indices").columns,
+        succeeded.alias("succeeded"),
+        F.size("indices").cast("bigint").alias("executable_cells"),
+        F.size(executed).cast("bigint").alias("executed_cells"),
     )
-    return counted.withColumn("coverage", coverage(F.col("executed_cells"), F.col("executable_cells"))).drop("indices")
+    return counted.withColumn("coverage", coverage(F.col("executed_cells"), F.col("executable_cells")))

@@ -4,50 +4,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.functions.logic import first_match
-from lakewright.migration.coverage import sites_left, with_change_coverage
-from lakewright.notebooks.ansi import with_remediation, with_setting_cell, with_try_casts
-from lakewright.notebooks.cells import assemble_source, exported_cells, has_extension
+from lakewright.migration.coverage import change_coverage
+from lakewright.notebooks.ansi import choose_remediation, with_setting_cell, with_try_casts
+from lakewright.notebooks.cells import assemble_source, has_extension, parse_cells
 from lakewright.notebooks.jobs import publish_sources
-from lakewright.notebooks.renaming import FORMS, rename_tables, whole_source
-from lakewright.sources.files import write_json
+from lakewright.notebooks.renaming import FORMS, remap_table_refs
+from lakewright.sources.files import store_json
 
 
-def migrate_notebooks(
-    notebooks: DataFrame, workloads: DataFrame, target: str | None = None, gate: float = 1.0
-) -> DataFrame:
-    """Rename the tables of each .py notebook, apply the ANSI fix that suits it, and measure what is left.
-
-    The new folder ``target`` receives ``sources``, ``report``, and the sites to fix by hand in
-    ``residual_sites``. Without a ``target`` nothing is written.
-    """
-    renamed = rename_tables(
-        notebooks.where(has_extension(".py")),
-        workloads,
-        lambda parsed: whole_source(with_remediation(parsed)),
-        ["notebook_id", "file_path", "remediation"],
-    )
-    text, remediation = F.col("new_text"), F.col("remediation")
+def migrated_sources(notebooks: DataFrame, workloads: DataFrame) -> DataFrame:
+    """Each .py notebook with its tables renamed and with the ANSI fix that suits its original text."""
+    exports = notebooks.where(has_extension(".py"))
+    renamed, remediation = F.col("new_text"), F.col("remediation")
     fixes = [
-        (remediation == "cast", with_try_casts(text)),
-        (remediation == "flag", assemble_source(with_setting_cell(exported_cells(text)["text"]))),
+        (remediation == "cast", with_try_casts(renamed)),
+        (remediation == "flag", assemble_source(with_setting_cell(parse_cells("new_text")["text"]))),
     ]
-    migrated = renamed.select(
-        "notebook_id",
-        "file_path",
-        sum(map(F.col, FORMS.values())).alias("names_rewritten"),
-        remediation,
-        first_match(fixes, text).alias("new_text"),
-        F.col("old_text").alias("source_text"),
+    return (
+        remap_table_refs(exports, workloads)
+        .join(choose_remediation(exports), "notebook_id")
+        .select(
+            "notebook_id",
+            "file_path",
+            sum(map(F.col, FORMS.values())).alias("names_rewritten"),
+            remediation,
+            first_match(fixes, renamed).alias("new_text"),
+        )
     )
-    measured = with_change_coverage(migrated, "new_text").select(
-        *migrated.drop("source_text").columns,
-        "overall.required",
-        "overall.residual",
-        "overall.coverage",
-        (F.col("overall.coverage") >= gate).alias("meets_gate"),
-        "residual_sites",
+
+
+def migrate_notebooks(notebooks: DataFrame, workloads: DataFrame, target: str, gate: float = 1.0) -> DataFrame:
+    """Write the :func:`migrated_sources`, measure what is left in them, and return both.
+
+    The new folder ``target`` receives ``sources`` and ``report`` as for any rewrite, and in ``coverage``
+    a JSON report per notebook with the sites that are left to fix by hand.
+    """
+    migrated = publish_sources(migrated_sources(notebooks, workloads), target)
+    both_texts = notebooks.select("notebook_id", "file_path", "source_text").join(
+        migrated.select("notebook_id", F.col("new_text").alias("migrated_text")).hint("merge"), "notebook_id"
     )
-    report = publish_sources(measured, target)
-    if target is not None:
-        write_json(sites_left(report), f"{target}/residual_sites")
-    return report
+    reports = store_json(change_coverage(both_texts), f"{target}/coverage")
+    overall = reports.select("notebook_id", "overall.required", "overall.residual", "overall.coverage")
+    return migrated.join(overall, "notebook_id").withColumn("meets_gate", F.col("coverage") >= gate)

@@ -6,7 +6,7 @@ Whatever they write goes to a new place in the shared folder.
 from pyspark.sql import DataFrame, SparkSession
 
 from lakewright.datasets import load
-from lakewright.migration.coverage import change_reports, coverage_by_category, run_reports, sites_left
+from lakewright.migration import coverage
 from lakewright.migration.migrate import migrate_notebooks
 from lakewright.migration.scorecards import score_reports, summarize_batch, write_reports
 from lakewright.notebooks.queries import load_notebooks
@@ -19,25 +19,25 @@ from lakewright.sources.files import store_json
 def notebook_migration_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every .py notebook renamed and fixed for ANSI mode, with what is left to do."""
     notebooks, workloads = load_notebooks(spark, data_dir), load(spark, data_dir, "workloads")
-    report = migrate_notebooks(notebooks, workloads, new_folder(spark, "migration"))
-    return report.drop("file_path", "residual_sites")
+    return migrate_notebooks(notebooks, workloads, new_folder(spark, "migration")).drop("file_path")
 
 
 def change_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The required and resolved edits of each hand-migrated notebook, by category."""
-    reports = store_json(change_reports(load_notebooks(spark, data_dir)), new_folder(spark, "change-reports"))
-    return coverage_by_category(reports)
+    reports = coverage.change_coverage(load_notebooks(spark, data_dir))
+    return coverage.coverage_by_category(store_json(reports, new_folder(spark, "change-reports")))
 
 
 def residual_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places in the hand-migrated notebooks that still need a fix."""
-    return sites_left(change_reports(load_notebooks(spark, data_dir))).drop("file_path")
+    return coverage.residual_sites(load_notebooks(spark, data_dir))
 
 
 def execution_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each migrated notebook its trial run executed."""
-    reports = store_json(run_reports(load_notebooks(spark, data_dir)), new_folder(spark, "run-reports"))
-    return reports.select("notebook_id", "succeeded", "executable_cells", "executed_cells", "coverage")
+    reports = coverage.execution_coverage(load_notebooks(spark, data_dir))
+    stored = store_json(reports, new_folder(spark, "run-reports"))
+    return stored.select("notebook_id", "succeeded", "executable_cells", "executed_cells", "coverage")
 
 
 def migration_scorecards(spark: SparkSession, data_dir: str, gate: float = 1.0) -> DataFrame:

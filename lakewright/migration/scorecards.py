@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.arithmetic import rounded_ratio
 from lakewright.functions.logic import holds
-from lakewright.migration.coverage import change_reports, run_reports
+from lakewright.migration.coverage import change_coverage, execution_coverage
 from lakewright.parity.baselines import parity_reports
 from lakewright.plans.parallelism import run_together
 from lakewright.sources.files import scan_json, store_json, write_json
@@ -30,8 +30,8 @@ def write_reports(
     """Write all three kinds of report. Only a notebook that declares its outputs gets a parity report."""
     declaring = notebooks.where(F.isnotnull("outputs"))
     writes = [
-        lambda: write_json(change_reports(notebooks), f"{folder}/change"),
-        lambda: write_json(run_reports(notebooks), f"{folder}/runs"),
+        lambda: write_json(change_coverage(notebooks), f"{folder}/change"),
+        lambda: write_json(execution_coverage(notebooks), f"{folder}/runs"),
         lambda: write_json(parity_reports(declaring, workloads, baseline, new_rows), f"{folder}/parity"),
     ]
     run_together(notebooks.sparkSession, writes)

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from lakewright.functions.collections import look_up
 from lakewright.functions.logic import first_match
 from lakewright.functions.text import unicode_regex
-from lakewright.notebooks.cells import MARK, assemble_source, has_extension, parse_cells, with_cells
-from lakewright.notebooks.search import Pattern, code_lines, find_sites
+from lakewright.notebooks.cells import MARK, assemble_source, cell_rows, has_extension, is_readable, with_cells
+from lakewright.notebooks.search import Pattern, find_sites
+from lakewright.operators.selection import where_costly
 
 # The ANSI-sensitive constructs, and how sure a match is to be a real risk.
 CONSTRUCTS = (
@@ -38,8 +39,7 @@ _CAST_CALL = unicode_regex(r"cast(?<!\wcast)(?=\h*\()", ignore_case=True)
 
 def detect_ansi_sites(notebooks: DataFrame) -> DataFrame:
     """One row per match of a construct in a code line, trailing comments and string literals included."""
-    sites = find_sites(code_lines(parse_cells("source_text"), CONSTRUCTS), CONSTRUCTS)
-    return notebooks.select("notebook_id", "file_path", F.inline(sites)).select(
+    return find_sites(cell_rows(notebooks, "file_path"), CONSTRUCTS).select(
         "notebook_id",
         "file_path",
         "cell_index",
@@ -52,28 +52,28 @@ def detect_ansi_sites(notebooks: DataFrame) -> DataFrame:
     )
 
 
-def with_remediation(parsed: DataFrame) -> DataFrame:
-    """Add the number of sites of each construct, their sum and a ``remediation`` to notebooks with cells.
+def choose_remediation(notebooks: DataFrame) -> DataFrame:
+    """Per readable notebook: its sites by construct, and the ``remediation`` 'none', 'cast' or 'flag'.
 
     Rewriting casts is enough if there is nothing else. Any other construct calls for the session flag.
     """
-    counts = {c.name.lower(): F.size(c.find_all(F.col("_lines"))).cast("bigint") for c in CONSTRUCTS}
+    counts = {construct.name.lower(): F.count_if(F.col("pattern") == construct.name) for construct in CONSTRUCTS}
+    found = (
+        find_sites(cell_rows(notebooks), CONSTRUCTS)
+        .groupBy("notebook_id")
+        .agg(*(count.alias(name) for name, count in counts.items()), F.count("*").alias("sites"))
+    )
     sites = F.col("sites")
+    remediation = first_match([(sites == 0, "none"), (sites == F.col("explicit_cast"), "cast")], "flag")
     return (
-        parsed.withColumn("_lines", code_lines(F.col("cells"), CONSTRUCTS))
-        .withColumns(counts)
-        .withColumn("sites", sum(map(F.col, counts)))
-        .withColumn("remediation", first_match([(sites == 0, "none"), (sites == F.col("explicit_cast"), "cast")], "flag"))
-        .drop("_lines")
+        where_costly(notebooks, is_readable())
+        .select("notebook_id")
+        .join(found, "notebook_id", "left")
+        .fillna(0)
+        .withColumn("remediation", remediation)
     )
 
 
-def choose_remediation(notebooks: DataFrame) -> DataFrame:
-    """Per readable notebook: its sites by construct, and whether it needs 'none', 'cast' or 'flag'."""
-    counts = [construct.name.lower() for construct in CONSTRUCTS]
-    return with_remediation(with_cells(notebooks)).select("notebook_id", *counts, "sites", "remediation")
-
-
 def _mark_casts(text: Column) -> Column:
     return F.regexp_replace(text, _CAST_CALL, f"{MARK}$0")
 

@@ -11,6 +11,8 @@ markdown that is neither blank, nor a comment, nor a ``%`` command. A text is *u
 not the JSON that its extension promises.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +36,8 @@ def has_extension(*extensions: str) -> Column:
     return F.col("file_path").rlike(rf"(?i)\.({'|'.join(e.lstrip('.') for e in extensions)})\z")
 
 
-def parse_cells(text_column: str) -> Column:
+@cache
+def parse_cells(text_column: str = "source_text") -> Column:
     """A text as a list of ``(cell_index, cell_language, text)``, or null if it is unreadable.
 
     In a cell's ``text`` every line ends in LF, so a cell without lines is the empty string.
@@ -42,38 +45,51 @@ def parse_cells(text_column: str) -> Column:
     text = F.col(text_column)
     sql_file = F.array(record(cell_index=0, cell_language="sql", text=_terminated(text)))
     formats = [(has_extension(".sql"), sql_file), (has_extension(".ipynb"), _json_cells(text))]
-    return F.when(text.isNotNull(), first_match(formats, exported_cells(text)))
+    return F.when(text.isNotNull(), first_match(formats, _exported_cells(text)))
+
+
+def is_readable(text_column: str = "source_text") -> Column:
+    """Whether :func:`parse_cells` gives a list. Only JSON has to be parsed to tell."""
+    return F.when(has_extension(".ipynb"), F.isnotnull(parse_cells(text_column))).otherwise(
+        F.isnotnull(text_column)
+    )
+
+
+def with_cells(notebooks: DataFrame, text_column: str = "source_text") -> DataFrame:
+    """The notebooks whose text is readable, with its list of ``cells`` added."""
+    return with_present(notebooks, "cells", parse_cells(text_column))
 
 
-def with_cells(notebooks: DataFrame, text_column: str = "source_text", name: str = "cells") -> DataFrame:
-    """The notebooks whose text is readable, with its list of cells added."""
-    return with_present(notebooks, name, parse_cells(text_column))
+def cell_rows(notebooks: DataFrame, *keep: str, text_column: str = "source_text") -> DataFrame:
+    """One row ``(notebook_id, *keep, cell_index, cell_language, text)`` per cell."""
+    return notebooks.select("notebook_id", *keep, F.inline(parse_cells(text_column)))
 
 
 def unreadable(notebooks: DataFrame, text_column: str = "source_text") -> DataFrame:
     """The notebooks that :func:`with_cells` leaves out, each with an ``error`` that says why."""
-    missing = F.isnull(text_column)
-    error = F.when(missing, "The file has no text").otherwise("The file is not a valid JSON notebook")
-    damaged = has_extension(".ipynb") & _json_cells(F.col(text_column)).isNull()
-    return notebooks.where(missing | damaged).select("notebook_id", "file_path", error.alias("error"))
+    problems = [
+        (F.isnull(text_column), "The file has no text"),
+        (~is_readable(text_column), "The file is not a valid JSON notebook"),
+    ]
+    return with_present(notebooks, "error", first_match(problems)).select("notebook_id", "file_path", "error")
 
 
-def logical_text(cell: Column) -> Column:
-    """A cell's text without the ``# MAGIC`` prefixes."""
-    return F.regexp_replace(cell["text"], unicode_regex(f"(?m){MAGIC_PREFIX}"), "")
+def logical(text: Column | str) -> Column:
+    """One line or many without their ``# MAGIC`` prefixes."""
+    return F.regexp_replace(text, unicode_regex(f"(?m){MAGIC_PREFIX}"), "")
 
 
-def has_code(logical: Column, language: Column) -> Column:
-    """Whether some logical text of a cell, one line or many, holds a code line."""
+def has_code(logical_text: Column, language: Column) -> Column:
+    """Whether one logical line or many, of a cell in the given language, hold a code line."""
     in_sql, elsewhere = (unicode_regex(rf"(?m)^\h*+(?!%|{comment})\S") for comment in ("--", "#"))
-    by_language = [(language == "md", False), (language == "sql", logical.rlike(in_sql))]
-    return first_match(by_language, logical.rlike(elsewhere))
+    by_language = [(language == "md", False), (language == "sql", logical_text.rlike(in_sql))]
+    return first_match(by_language, logical_text.rlike(elsewhere))
 
 
-def is_executable(cell: Column) -> Column:
-    """Whether a cell has code and no ``%md`` line. The latter may sit below an export's header comment."""
-    markdown = unicode_regex(r"(?m)^\h*+%md")
-    return let(logical_text(cell), lambda text: has_code(text, cell["cell_language"]) & ~text.rlike(markdown))
+def is_executable(logical_text: Column, language: Column) -> Column:
+    """Whether a cell has code and no ``%md`` line, which may also sit below an export's header comment."""
+    markdown = logical_text.contains("%md") & logical_text.rlike(unicode_regex(r"(?m)^\h*+%md"))
+    return has_code(logical_text, language) & ~markdown
 
 
 def assemble_source(cell_texts: Column) -> Column:
@@ -84,60 +100,63 @@ def assemble_source(cell_texts: Column) -> Column:
 
 def split_cells(notebooks: DataFrame, text_column: str = "source_text") -> DataFrame:
     """One row per cell, with its language, its physical and logical lines, and whether it is executable."""
-    cell = F.col("cell")
-    return notebooks.select("notebook_id", F.explode(parse_cells(text_column)).alias("cell")).select(
+    cells = cell_rows(notebooks, text_column=text_column).withColumn("logical", logical("text"))
+    pieces = cells.withColumn("physical", F.split("text", "\n"))
+    line_count = F.size("physical") - 1
+    return pieces.select(
         "notebook_id",
-        "cell.cell_index",
-        "cell.cell_language",
-        _lines(cell["text"]).alias("physical_lines"),
-        _lines(logical_text(cell)).alias("logical_lines"),
-        is_executable(cell).alias("executable"),
+        "cell_index",
+        "cell_language",
+        F.slice("physical", 1, line_count).alias("physical_lines"),
+        F.slice(F.split("logical", "\n"), 1, line_count).alias("logical_lines"),
+        is_executable(F.col("logical"), F.col("cell_language")).alias("executable"),
     )
 
 
-def _lines(text: Column) -> Column:
-    return let(F.split(text, "\n"), lambda pieces: F.slice(pieces, 1, F.size(pieces) - 1))
-
-
 def _terminated(text: Column) -> Column:
     """``text`` with each of its lines ending in LF, whether it ended in LF, CRLF, CR or nothing."""
-    unified = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    unified = F.when(text.contains("\r"), F.regexp_replace(text, "\r\n?", "\n")).otherwise(text)
     complete = (text == "") | text.endswith("\n") | text.endswith("\r")
     return F.concat(unified, F.when(complete, "").otherwise("\n"))
 
 
-def exported_cells(text: Column) -> Column:
-    """:func:`parse_cells` for a text that is known to be in the export format."""
+def _exported_cells(text: Column) -> Column:
     separator = unicode_regex(rf"(?m)^\h*+{CELL_SEPARATOR}\h*\n")
     first_command = unicode_regex(rf"(?m)\A(?:{MAGIC_PREFIX}|\s)*+%(sql|md|scala|r)")
 
-    def cell(text: Column, index: Column) -> Column:
-        command = F.regexp_extract(text, first_command, 1)
-        language = let(command, lambda name: F.when(name == "", "python").otherwise(name))
-        return record(cell_index=index, cell_language=language, text=text)
+    def cell(body: Column, index: Column) -> Column:
+        language = F.when(body.rlike(first_command), F.regexp_extract(body, first_command, 1))
+        return record(cell_index=index, cell_language=language.otherwise("python"), text=body)
 
     return F.transform(F.split(F.regexp_replace(_terminated(text), separator, MARK), MARK), cell)
 
 
 def _json_cells(text: Column) -> Column:
+    sql_command = unicode_regex(r"\A[\h&&[^\r]]*%sql")
+
     def cell(entry: Column, index: Column) -> Column:
         def from_source(source: Column) -> Column:
-            language = F.when(source.rlike(unicode_regex(r"\A[\h&&[^\r]]*%sql")), "sql").otherwise("python")
+            language = F.when(source.rlike(sql_command), "sql").otherwise("python")
             return record(cell_index=index, cell_language=language, text=_terminated(source))
 
         return F.when(entry["cell_type"] == "code", let(_json_source(entry["source"]), from_source))
 
     def code_cells(document: Column) -> Column:
         entries = F.when(document.isNotNull(), F.coalesce(document["cells"], F.array()))
-        return F.filter(F.transform(entries, cell), lambda found: found.isNotNull())
+        return F.array_compact(F.transform(entries, cell))
 
-    cells = let(parse_json_strictly(text, _JSON_NOTEBOOK), code_cells)
-    return let(cells, lambda found: F.when(F.forall(found["text"], lambda body: body.isNotNull()), found))
+    def if_all_have_text(cells: Column) -> Column:
+        return F.when(F.forall(cells["text"], lambda body: body.isNotNull()), cells)
+
+    return let(let(parse_json_strictly(text, _JSON_NOTEBOOK), code_cells), if_all_have_text)
 
 
 def _json_source(source: Column) -> Column:
     """A cell's source, which is a string or a list of strings, as one text; null if it is anything else."""
-    kind = F.schema_of_variant(source)
     joined = F.array_join(source.try_cast("array<string>"), "")
-    shapes = [(source.isNull(), ""), (kind.isin("ARRAY<STRING>", "ARRAY<VOID>"), joined)]
-    return first_match([*shapes, (kind == "STRING", source.cast("string"))])
+
+    def by_kind(kind: Column) -> Column:
+        is_list = kind.isin("ARRAY<STRING>", "ARRAY<VOID>")
+        return first_match([(kind.isNull(), ""), (is_list, joined), (kind == "STRING", source.cast("string"))])
+
+    return let(F.schema_of_variant(source), by_kind)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakewright.functions.logic import record
 from lakewright.notebooks.ansi import CONSTRUCTS, with_try_casts
 from lakewright.notebooks.mapping import LEGACY_CATALOG
 from lakewright.notebooks.renaming import before_a_name, rename_tables
-from lakewright.notebooks.search import passage
-from lakewright.functions.logic import record
+from lakewright.notebooks.search import candidate_lines
 
 
 def change_log(notebooks: DataFrame, workloads: DataFrame, legacy_catalog: str = LEGACY_CATALOG) -> DataFrame:
@@ -19,9 +19,8 @@ def change_log(notebooks: DataFrame, workloads: DataFrame, legacy_catalog: str =
 
     def lines_at_stake(parsed: DataFrame) -> DataFrame:
         cells = parsed.select("notebook_id", "workload_id", "local_names", F.inline("cells"))
-        lines = F.transform(F.split("text", "\n"), lambda text, index: passage(text, line_index=index))
-        at_stake = F.filter(lines, lambda line: explicit_cast.may_match(line) | table_name.matches(line))
-        return cells.select("notebook_id", "workload_id", "local_names", "cell_index", F.inline(at_stake))
+        lines = candidate_lines(cells, [explicit_cast, table_name]).withColumnRenamed("physical_line", "text")
+        return lines.where(explicit_cast.may_match | F.regexp_like("text", table_name.compiled))
 
     place = ["notebook_id", "cell_index", "line_index"]
     lines = rename_tables(notebooks, workloads, lines_at_stake, place, legacy_catalog)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.logic import let
 from lakewright.functions.text import unicode_regex
-from lakewright.notebooks.cells import logical_text, parse_cells
+from lakewright.notebooks.cells import cell_rows, logical, parse_cells
 from lakewright.notebooks.mapping import LEGACY_CATALOG, mapping_entries
-from lakewright.notebooks.search import Pattern, code_lines, find_sites, outside_markdown, passage
+from lakewright.notebooks.search import Pattern, find_sites, fold
 from lakewright.plans.skew import KEY_SAMPLE, skew_join
 
 # Ways of defining a local name, which is the first group. A match may span the lines of a cell.
@@ -39,9 +39,7 @@ def reference_key(matched_text: Column) -> Column:
 
 def legacy_ref_sites(notebooks: DataFrame, legacy_catalog: str = LEGACY_CATALOG) -> DataFrame:
     """One row per use of the legacy catalog in a code line."""
-    forms = legacy_forms(legacy_catalog)
-    sites = find_sites(code_lines(parse_cells("source_text"), forms), forms)
-    return notebooks.select("notebook_id", F.inline(sites)).select(
+    return find_sites(cell_rows(notebooks), legacy_forms(legacy_catalog)).select(
         "notebook_id",
         "cell_index",
         "line_index",
@@ -55,24 +53,35 @@ def legacy_ref_sites(notebooks: DataFrame, legacy_catalog: str = LEGACY_CATALOG)
 
 def local_names(cells: Column) -> Column:
     """The distinct lower-cased names of the common table expressions and temporary views in the cells."""
-    passages = F.transform(F.transform(outside_markdown(cells), logical_text), lambda text: passage(text))
-    names = let(passages, lambda found: F.concat(*(way.find_all(found, 1) for way in LOCAL_DEFINITIONS)))
-    return F.array_distinct(F.transform(names, lambda name: F.lower(name)))
+
+    def defined_in(text: Column, folded: Column) -> Column:
+        found = (
+            F.when(way.hinted_in(folded), F.regexp_extract_all(logical(text), way.compiled)).otherwise(F.array())
+            for way in LOCAL_DEFINITIONS
+        )
+        return F.concat(*found)
+
+    texts = F.filter(cells, lambda cell: cell["cell_language"] != "md")["text"]
+    names = F.transform(texts, lambda text: let(fold(text), lambda folded: defined_in(text, folded)))
+    return F.array_distinct(F.transform(F.flatten(names), lambda name: F.lower(name)))
 
 
 def shadowed_names(notebooks: DataFrame) -> DataFrame:
     """One row per notebook and local name. Such a name hides a table and must not be renamed."""
-    return notebooks.select("notebook_id", F.explode(local_names(parse_cells("source_text"))).alias("local_name"))
+    return notebooks.select("notebook_id", F.explode(local_names(parse_cells())).alias("local_name"))
 
 
-def _plain_names(notebooks: DataFrame, legacy_catalog: str) -> DataFrame:
+def _plain_names(notebooks: DataFrame, legacy_catalog: str, *keep: str) -> DataFrame:
     """The distinct spellings of plain three-part legacy names in each cell, comments included."""
     catalog = re.escape(legacy_catalog)
     name = unicode_regex(rf"{catalog}(?<![\w.]{catalog})\.[a-z_]\w*\.[a-z_]\w*", ignore_case=True)
-    cells = notebooks.select("notebook_id", "workload_id", F.inline(outside_markdown(parse_cells("source_text"))))
     spellings = F.array_distinct(F.regexp_extract_all("text", F.lit(name), 0))
-    names = cells.select("notebook_id", "workload_id", "cell_index", F.explode(spellings).alias("matched_text"))
-    return names.withColumn("old_name", F.lower("matched_text"))
+    return (
+        cell_rows(notebooks, *keep)
+        .where(F.col("cell_language") != "md")
+        .withColumn("matched_text", F.explode(spellings))
+        .withColumn("old_name", F.lower("matched_text"))
+    )
 
 
 def draft_mapping(
@@ -86,11 +95,11 @@ def draft_mapping(
 def unmapped_refs(notebooks: DataFrame, workloads: DataFrame, legacy_catalog: str = LEGACY_CATALOG) -> DataFrame:
     """Per notebook and cell, the legacy names as written for which its workload's mapping has no entry."""
     unmapped = skew_join(
-        _plain_names(notebooks, legacy_catalog),
+        _plain_names(notebooks, legacy_catalog, "workload_id"),
         mapping_entries(workloads, legacy_catalog).select("workload_id", "old_name"),
         ["workload_id", "old_name"],
         "left_anti",
         split_by="notebook_id",
-        key_source=lambda: _plain_names(notebooks.sample(KEY_SAMPLE), legacy_catalog),
+        key_source=lambda: _plain_names(notebooks.sample(KEY_SAMPLE), legacy_catalog, "workload_id"),
     )
     return unmapped.select("notebook_id", "cell_index", "matched_text")

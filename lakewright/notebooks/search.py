@@ -1,122 +1,112 @@
-"""Searching the lines of parsed cells for regular expressions.
+"""Searching the lines of cells for regular expressions.
 
 Unicode-aware, case-blind patterns are slow, and nearly all lines match none. Each pattern therefore names
-plain substrings that a line must contain, and is run only on the lines that do.
+plain substrings of which a match must contain one, and it is run only on the texts that do.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.functions.logic import any_of, let, record
+from lakewright.functions.logic import any_of, record
 from lakewright.functions.text import strip, unicode_regex
-from lakewright.notebooks.cells import MARK, has_code, logical_text
+from lakewright.notebooks.cells import MARK, has_code, logical
 
 SNIPPET_LENGTH = 160
 
+# What is left after lower-casing of the letters that match an ASCII one when case is ignored: the long s,
+# the dotless i, and the dot of the dotted capital I.
+_ASCII_EQUIVALENTS = {"ſ": "s", "ı": "i", "̇": ""}
+
 
 @dataclass(frozen=True)
 class Pattern:
-    """A named regular expression. Every match contains one of the lower-case ``hints``, if any are given."""
+    """A named regular expression. Every match contains one of the lower-case ASCII ``hints``, if given."""
 
     name: str
     regex: str
     hints: Sequence[str] = ("",)
     ignore_case: bool = True
 
-    @property
+    @cached_property
     def compiled(self) -> Column:
+        """The expression as Spark's regex functions take it."""
         return F.lit(unicode_regex(self.regex, self.ignore_case))
 
-    def may_match(self, passage: Column) -> Column:
-        """A cheap test on a :func:`passage` that is true whenever the pattern matches."""
-        return _has_hint(passage, self.hints)
+    def hinted_in(self, folded: Column) -> Column:
+        """A cheap test of a text's :func:`fold` that is true whenever the pattern matches the text."""
+        return any_of(folded.contains(hint) for hint in self.hints)
 
-    def matches(self, passage: Column) -> Column:
-        """Whether the pattern matches anywhere in a :func:`passage`."""
-        return self.may_match(passage) & F.regexp_like(passage["text"], self.compiled)
+    @cached_property
+    def may_match(self) -> Column:
+        """:meth:`hinted_in` for a row of :func:`candidate_lines`."""
+        return self.hinted_in(F.col("folded"))
 
-    def find_all(self, passages: Column, group: int = 0) -> Column:
-        """The texts of all matches, or of one of their groups, in a list of passages."""
-        texts = F.filter(passages, self.may_match)["text"]
-        return F.flatten(F.transform(texts, lambda text: F.regexp_extract_all(text, self.compiled, group)))
+    @cached_property
+    def matches_line(self) -> Column:
+        """Whether the pattern matches in a row of :func:`candidate_lines`."""
+        return self.may_match & F.regexp_like("line", self.compiled)
 
 
-def passage(text: Column, **place: Column) -> Column:
-    """A text made ready for searching, with the fields that say where it is.
+def fold(text: Column | str) -> Column:
+    """A text in the form in which hints are looked for."""
+    folded = F.lower(text)
+    for letter, equivalent in _ASCII_EQUIVALENTS.items():
+        folded = F.replace(folded, F.lit(letter), F.lit(equivalent))
+    return folded
 
-    Only ASCII text is screened by hints, since in other text a case-blind match need not survive ``lower``.
-    """
-    return record(text=text, folded=F.when(F.length(text) == F.octet_length(text), F.lower(text)), **place)
 
+def candidate_lines(cells: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
+    """Rows of cells as one row per line that a pattern may match.
 
-def _has_hint(passage: Column, hints: Sequence[str]) -> Column:
-    folded = passage["folded"]
-    return any_of([folded.isNull(), *(folded.contains(hint) for hint in dict.fromkeys(hints))])
+    ``text`` gives way to ``line_index``, ``physical_line``, the logical ``line``, and ``folded``.
+    """
+    lines = F.arrays_zip(F.split("text", "\n").alias("physical_line"), F.split(fold("text"), "\n").alias("folded"))
+    place = cells.drop("text").columns
+    return (
+        cells.select(*place, F.posexplode(lines).alias("line_index", "forms"))
+        .select(*place, "line_index", "forms.*")
+        .where(any_of(pattern.may_match for pattern in patterns))
+        .withColumn("line", logical("physical_line"))
+    )
 
 
-def candidate_lines(cells: Column, patterns: Sequence[Pattern]) -> Column:
-    """The logical lines that one of the patterns may match, as passages with their cell and line index."""
-    hints = [hint for pattern in patterns for hint in pattern.hints]
+def code_lines(cells: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
+    """The :func:`candidate_lines` that are code."""
+    language = F.col("cell_language")
+    return candidate_lines(cells.where(language != "md"), patterns).where(has_code(F.col("line"), language))
 
-    def lines_of(cell: Column) -> Column:
-        place = {"cell_index": cell["cell_index"], "cell_language": cell["cell_language"]}
-        texts = F.split(logical_text(cell), "\n")
-        lines = F.transform(texts, lambda text, index: passage(text, line_index=index, **place))
-        return F.filter(lines, lambda line: _has_hint(line, hints))
 
-    return F.flatten(F.transform(cells, lines_of))
+def snippet() -> Column:
+    """The start of the trimmed ``line``, for showing in a finding."""
+    return F.substring(strip(F.col("line")), 1, SNIPPET_LENGTH).alias("snippet")
 
 
-def outside_markdown(cells: Column) -> Column:
-    """The cells that are not markdown."""
-    return F.filter(cells, lambda cell: cell["cell_language"] != "md")
+def find_sites(cells: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
+    """Rows of cells as one row per match in a code line, each pattern being searched on its own.
 
+    ``text`` gives way to ``line_index``, ``column_index`` (in code points, from 0), the ``pattern``'s name,
+    ``matched_text`` and ``snippet``.
+    """
 
-def code_lines(cells: Column, patterns: Sequence[Pattern]) -> Column:
-    """The :func:`candidate_lines` that are code."""
-    lines = candidate_lines(outside_markdown(cells), patterns)
-    return F.filter(lines, lambda line: has_code(line["text"], line["cell_language"]))
-
-
-def snippet(line: Column) -> Column:
-    """The start of a trimmed line, for showing in a finding."""
-    return F.substring(strip(line["text"]), 1, SNIPPET_LENGTH)
-
-
-def find_sites(lines: Column, patterns: Sequence[Pattern]) -> Column:
-    """Every match of each pattern in a list of lines, with its place; columns count code points from 0."""
-
-    def hit(line: Column, pattern: Pattern) -> Column:
-        marked = F.regexp_replace(line["text"], pattern.compiled, F.lit(f"{MARK}$0{MARK}"))
-        return F.when(pattern.may_match(line), record(pattern=pattern.name, marked=marked))
-
-    def sites_of_hit(line: Column, found: Column) -> Column:
-        def site(parts: Column, at: Column) -> Column:
-            return record(
-                cell_index=line["cell_index"],
-                line_index=line["line_index"],
-                column_index=F.length(F.call_function("substring_index", found["marked"], F.lit(MARK), at))
-                - (at - 1),
-                pattern=found["pattern"],
-                matched_text=parts["pieces"][at],
-                cell_language=line["cell_language"],
-                snippet=parts["snippet"],
-            )
-
-        # The marked line falls into pieces of which every second one is a match.
-        return let(
-            record(pieces=F.split(found["marked"], MARK), snippet=snippet(line)),
-            lambda parts: F.transform(
-                F.sequence(F.lit(1), F.size(parts["pieces"]) - 1, F.lit(2)), lambda at: site(parts, at)
-            ),
-        )
-
-    def sites_of_line(line: Column) -> Column:
-        hits = F.array(*(hit(line, pattern) for pattern in patterns))
-        real_hits = F.filter(hits, lambda found: found["marked"].contains(MARK))
-        return F.flatten(F.transform(real_hits, lambda found: sites_of_hit(line, found)))
-
-    return F.flatten(F.transform(lines, sites_of_line))
+    def search(pattern: Pattern) -> Column:
+        marked = F.regexp_replace("line", pattern.compiled, F.lit(f"{MARK}$0{MARK}"))
+        return F.when(pattern.may_match, record(pattern=pattern.name, marked=marked))
+
+    searched = code_lines(cells, patterns).select("*", F.inline(F.array(*map(search, patterns))))
+    matches = F.regexp_extract_all("marked", F.lit(f"{MARK}([^{MARK}]*){MARK}"))
+    sites = searched.where(F.col("marked").contains(MARK)).select("*", F.posexplode(matches))
+
+    earlier_marks = F.col("pos") * 2
+    before_match = F.call_function("substring_index", F.col("marked"), F.lit(MARK), earlier_marks + 1)
+    return sites.select(
+        *cells.drop("text").columns,
+        "line_index",
+        (F.length(before_match) - earlier_marks).alias("column_index"),
+        "pattern",
+        F.col("col").alias("matched_text"),
+        snippet(),
+    )

@@ -29,3 +29,8 @@ def with_present(df: DataFrame, name: str, value: Column) -> DataFrame:
     A plain filter on it would be pushed toward the scan and compute the value a second time.
     """
     return df.withColumn(name, F.explode(F.filter(F.array(value), lambda item: item.isNotNull())))
+
+
+def where_costly(df: DataFrame, condition: Column) -> DataFrame:
+    """A filter that stays where it is put, so that it does not run in the few tasks before a repartition."""
+    return with_present(df, "_kept", F.when(condition, True)).drop("_kept")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.logic import first_match, record
 from lakewright.functions.text import unicode_regex
-from lakewright.notebooks.cells import has_extension, parse_cells, unreadable
+from lakewright.notebooks.cells import cell_rows, has_extension, unreadable
 from lakewright.notebooks.search import candidate_lines, snippet
 from lakewright.plans.parallelism import run_together
 from lakewright.plans.skew import skew_join
@@ -25,16 +25,10 @@ def _matches(notebooks: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     All rules are tried and the inactive ones dropped later, so that findings are shuffled, not sources.
     """
     patterns = [rule.pattern for rule in rules]
-    lines = notebooks.where(has_extension(*SOURCE_EXTENSIONS)).select(
-        "notebook_id",
-        "workload_id",
-        "file_path",
-        F.explode(candidate_lines(parse_cells("source_text"), patterns)).alias("line"),
-    )
-    line = F.col("line")
-    tests = F.array(*(F.when(pattern.matches(line), index) for index, pattern in enumerate(patterns)))
-    uncommented = lines.where(~line["text"].rlike(unicode_regex(r"\A\s*#")))
-    return uncommented.withColumn("rule_index", F.explode(F.array_compact(tests)))
+    cells = cell_rows(notebooks.where(has_extension(*SOURCE_EXTENSIONS)), "workload_id", "file_path")
+    lines = candidate_lines(cells, patterns).where(~F.col("line").rlike(unicode_regex(r"\A\s*#")))
+    tests = F.array(*(F.when(pattern.matches_line, index) for index, pattern in enumerate(patterns)))
+    return lines.withColumn("rule_index", F.explode(F.array_compact(tests)))
 
 
 def scan_upgrade_risks(
@@ -53,13 +47,13 @@ def scan_upgrade_risks(
     return findings.select(
         "notebook_id",
         "file_path",
-        "line.cell_index",
-        (F.col("line.line_index") + 1).alias("line_no"),
+        "cell_index",
+        (F.col("line_index") + 1).alias("line_no"),
         "rule.rule_id",
         "rule.category",
         "rule.severity",
-        "line.cell_language",
-        snippet(F.col("line")).alias("snippet"),
+        "cell_language",
+        snippet(),
         "rule.advice",
     )
 

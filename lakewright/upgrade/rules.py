@@ -1,7 +1,8 @@
 """What to look for in code before an upgrade, and which rules a given jump calls for."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,8 +38,9 @@ class Rule:
     hints: Sequence[str] = ("",)
     bridge: str | None = None
 
-    @property
+    @cached_property
     def pattern(self) -> Pattern:
+        """The rule as something to search lines for."""
         return Pattern(self.rule_id, self.regex, self.hints, ignore_case=False)
 
 
@@ -162,7 +164,7 @@ def rule_table(rules: Sequence[Rule]) -> Column:
     rows = []
     for rule in rules:
         component, _, release = (rule.since or "").partition(" ")
-        rows.append(vars(rule) | {"component": component, "release": [int(n) for n in release.split(".") if n]})
+        rows.append(asdict(rule) | {"component": component, "release": [int(n) for n in release.split(".") if n]})
     return literal(
         rows,
         "array<struct<rule_id: string, category: int, severity: string, advice: string, bridge: string, "
