@@ -115,9 +115,10 @@ def endpoint_workarounds(tables: DataFrame, settings: DataFrame, domain: str = S
     keyed = settings_of(settings, "keyed_account").select(
         F.col("setting_name").alias("account"), F.lit(True).alias("key_configured")
     )
-    with_location = skew_join(affected, covered.distinct(), ["prefix"], "left", split_by="table_id")
+    remedies = skew_join(prefixes, keyed.distinct(), ["account"], "left", split_by="prefix")
+    remedies = remedies.drop("account").join(covered.distinct(), "prefix", "left")
     return (
-        skew_join(with_location, keyed.distinct(), ["account"], "left", split_by="table_id", key_source=lambda: affected)
+        skew_join(affected, remedies, ["prefix"], "left", split_by="table_id")
         .fillna(False, ["location_covers", "key_configured"])
         .withColumn("resolved", F.col("location_covers") | F.col("key_configured"))
         .withColumnRenamed("prefix", "blob_prefix")

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakewright.catalogs import endpoints, federation, integrations, successors
 from lakewright.datasets import load
+from lakewright.notebooks.inputs import load_mappings, load_notebooks
+from lakewright.notebooks.references import draft_mapping
 from lakewright.plans.workspace import new_folder
 
 
@@ -16,6 +18,11 @@ def federation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return federation.audit_federation(*_inventory(spark, data_dir), new_folder(spark, "failed-tables"))
 
 
+def federation_failed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The federated tables whose metadata or data could not be read, with the start of each error."""
+    return federation.failed_tables(*_inventory(spark, data_dir))
+
+
 def direct_read_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reason why a federated table cannot be read straight from storage."""
     return federation.direct_read_eligibility(*_inventory(spark, data_dir))
@@ -53,6 +60,12 @@ def legacy_location_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return successors.match_by_location(load(spark, data_dir, "catalog_tables"))
 
 
+def mapping_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each legacy name that the notebooks use, the successor that its storage path proves."""
+    used = draft_mapping(load_notebooks(spark, data_dir))
+    return successors.propose_mapping(used, load(spark, data_dir, "catalog_tables"))
+
+
 def mapping_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each hand-written mapping entry points to the same data as its legacy table."""
-    return successors.verify_mappings(load(spark, data_dir, "workloads"), load(spark, data_dir, "catalog_tables"))
+    return successors.verify_mappings(load_mappings(spark, data_dir), load(spark, data_dir, "catalog_tables"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.functions.logic import first_match
-from lakewright.notebooks.mapping import LEGACY_CATALOG, mapping_entries
+from lakewright.notebooks.mapping import LEGACY_CATALOG
 from lakewright.plans.skew import skew_join
 
 
@@ -32,12 +32,36 @@ def match_by_location(tables: DataFrame, legacy_catalog: str = LEGACY_CATALOG) -
     )
 
 
-def verify_mappings(workloads: DataFrame, tables: DataFrame, legacy_catalog: str = LEGACY_CATALOG) -> DataFrame:
+def propose_mapping(old_names: DataFrame, tables: DataFrame, legacy_catalog: str = LEGACY_CATALOG) -> DataFrame:
+    """Complete a draft of distinct lower-case ``old_name`` values with the ``new_name`` that storage paths prove.
+
+    ``status`` is 'matched' for exactly one successor. Otherwise there is no new name, and it is 'ambiguous',
+    'missing', or 'unlisted' if the inventory lacks the legacy table itself.
+    """
+    is_legacy = F.col("catalog_name") == legacy_catalog
+    legacy = tables.where(is_legacy).select("table_id", F.lower(_full_name()).alias("old_name"), "storage_location")
+    # The smallest and the largest name tell one successor from several without listing them.
+    successors = (
+        tables.where(~is_legacy)
+        .groupBy("storage_location")
+        .agg(F.min(_full_name()).alias("first"), F.max(_full_name()).alias("last"))
+    )
+    first, last = F.min("first"), F.max("last")
+    status = first_match([(first == last, "matched"), (first < last, "ambiguous")], "missing")
+    proposals = (
+        skew_join(legacy, successors, ["storage_location"], "left", split_by="table_id")
+        .groupBy("old_name")
+        .agg(F.when(first == last, first).alias("new_name"), status.alias("status"))
+    )
+    return old_names.select("old_name").join(proposals, "old_name", "left").fillna({"status": "unlisted"})
+
+
+def verify_mappings(mapping: DataFrame, tables: DataFrame) -> DataFrame:
     """Per mapping entry, whether both names exist and share a location: 'confirmed', or what is wrong.
 
     Names are matched in lower case. A pair that many workloads map is checked once.
     """
-    entries = mapping_entries(workloads, legacy_catalog).withColumn("new_key", F.lower("new_name"))
+    entries = mapping.withColumn("new_key", F.lower("new_name"))
     pair = ["old_name", "new_key"]
     listed = tables.select(F.lower(_full_name()).alias("new_key"), "storage_location").distinct()
     old_listings = listed.withColumnRenamed("new_key", "old_name").withColumn("old_exists", F.lit(True))

@@ -8,7 +8,7 @@ from lakewright.functions.documents import parse_json_strictly
 from lakewright.operators.inference import Model, call_model
 from lakewright.sources.files import write_json
 
-TASK_FIELDS = ("task_description", "input_names", "prompt_template")
+TASK_SCHEMA = "task_id bigint, task_description string, input_names array<string>, prompt_template string"
 PROMPT_INPUTS = "array<struct<input_name: string, input_value: string>>"
 
 
@@ -19,7 +19,7 @@ def reply_error(usable: Column) -> Column:
 
 def tasks_of(cases: DataFrame) -> DataFrame:
     """One row per task, as its first case describes it."""
-    first = F.min_by(F.struct(*TASK_FIELDS), "case_id").alias("first")
+    first = F.min_by(F.struct("task_description", "input_names", "prompt_template"), "case_id").alias("first")
     return cases.groupBy("task_id").agg(first).select("task_id", "first.*")
 
 
@@ -46,18 +46,18 @@ def generate_ideas(tasks: DataFrame, model: Model, ideas_per_task: int, max_conc
 
 def generate_cases(ideas: DataFrame, model: Model, max_concurrent_calls: int) -> DataFrame:
     """One case per idea, with its inputs sorted by name. A ``failed`` one has an ``error`` instead."""
-    asked = request(
-        "case", "case_id", task_description=ideas.task_description, input_names=ideas.input_names, scenario=ideas.scenario
-    )
+    shown = {name: F.col(name) for name in ("task_description", "input_names", "scenario")}
+    asked = request("case", "case_id", **shown)
     pending = ideas.where(F.isnull("error")).drop("error").withColumn("case_id", F.xxhash64("task_id", "idea_index"))
     shape = "struct<prompt_inputs: map<string, string>, solution_criteria: array<string>>"
     complete = F.isnotnull("case.prompt_inputs") & F.isnotnull("case.solution_criteria")
+    sorted_inputs = F.sort_array(F.map_entries("case.prompt_inputs")).cast(PROMPT_INPUTS)
     cases = (
         call_model(pending.withColumn("request", asked), model, max_concurrent_calls)
         .withColumn("case", parse_json_strictly(F.col("reply"), shape))
         .select(
             *pending.columns,
-            F.when(complete, F.sort_array(F.map_entries("case.prompt_inputs")).cast(PROMPT_INPUTS)).alias("prompt_inputs"),
+            F.when(complete, sorted_inputs).alias("prompt_inputs"),
             F.when(complete, F.col("case.solution_criteria")).alias("solution_criteria"),
             reply_error(complete).alias("error"),
         )

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.flights.loads import RAW_TABLE, SUMMARY_TABLE, append_flights
-from lakewright.flights.records import ARR_TIME_TITLE, DELAY_TYPES, is_header, read_flight_files
-from lakewright.functions.logic import record
+from lakewright.flights.records import ARR_TIME_TITLE, DELAY_TYPES, admission_rules, is_header, read_flight_files
+from lakewright.functions.logic import all_of, holds, record
 from lakewright.operators.expectations import count_violations, enforce
 from lakewright.operators.profiles import aggregate_to_rows
 from lakewright.sources.tables import create_database, drop_table, scan_table
@@ -34,6 +34,16 @@ def quality_report(spark: SparkSession, source: str, database: str) -> DataFrame
     return reduce(DataFrame.unionByName, reports)
 
 
+def admission_report(records: DataFrame) -> DataFrame:
+    """Per file: its records, how many of them break each admission rule, and how many a load would keep."""
+    rules = admission_rules()
+    return records.groupBy("source_file").agg(
+        F.count("*").alias("records"),
+        *(F.count_if(~holds(rule)).alias(f"failing_{name}") for name, rule in rules.items()),
+        F.count_if(all_of(rules.values())).alias("admitted"),
+    )
+
+
 def enforce_quality(spark: SparkSession, source: str, database: str) -> None:
     """Fail, naming the violated rules, unless the loaded tables meet every expectation."""
     enforce(quality_report(spark, source, database), "rule_name", "Violated flight expectations")

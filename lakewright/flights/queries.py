@@ -1,16 +1,18 @@
-"""Ready-made questions about the ``flights`` and ``carriers`` tables of a data folder."""
+"""Ready-made questions about the ``flights``, ``flight_lines`` and ``carriers`` tables of a data folder."""
 
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakewright.datasets import SCHEMAS, dataset_path, load
-from lakewright.flights.records import DELAY_CAUSES, MISSING
+from lakewright.flights.quality import admission_report
+from lakewright.flights.records import DELAY_CAUSES, MISSING, classify_delay, is_header, parse_flight_lines
 from lakewright.flights.reports import departures_of, yearly_estimates
 from lakewright.operators.conversion import apply_cleaner
 from lakewright.operators.joins import annotate_counts, count_by_dimension
 from lakewright.operators.profiles import distinct_counts, null_counts
-from lakewright.operators.selection import filter_any_present
+from lakewright.operators.selection import filter_any_present, preview
 from lakewright.plans.workspace import new_database
 from lakewright.sources.tables import register_files, sample_copy
 
@@ -30,6 +32,18 @@ def flights_with_delay_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     return reported.select(*DELAY_CAUSES, "is_arr_delayed")
 
 
+def flights_preview(spark: SparkSession, data_dir: str, rows: int = 1000) -> DataFrame:
+    """The most recent flights with their delay type, for a first look at a load. Ties go by all columns."""
+    flights = load(spark, data_dir, "flights").where(~is_header())
+    latest_first = map(F.desc, ("flight_year", "flight_month", "day_of_month", "crs_dep_time"))
+    return classify_delay(preview(flights, rows, [*latest_first, *flights.columns]))
+
+
+def flights_admission_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records of each landed file a load would keep, and why it would drop the others."""
+    return admission_report(parse_flight_lines(load(spark, data_dir, "flight_lines")))
+
+
 def flights_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls and null fraction of every column."""
     return null_counts(load(spark, data_dir, "flights"))

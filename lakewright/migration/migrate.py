@@ -6,43 +6,48 @@ from pyspark.sql import functions as F
 from lakewright.functions.logic import first_match
 from lakewright.migration.coverage import change_coverage
 from lakewright.notebooks.ansi import choose_remediation, with_setting_cell, with_try_casts
-from lakewright.notebooks.cells import assemble_source, has_extension, parse_cells
-from lakewright.notebooks.jobs import publish_sources
-from lakewright.notebooks.renaming import FORMS, remap_table_refs
-from lakewright.sources.files import store_json
+from lakewright.notebooks.cells import assemble_source, exported_cell_texts, has_extension
+from lakewright.notebooks.corpus import write_sources
+from lakewright.notebooks.renaming import FORMS, rename_in_sources
+from lakewright.plans.parallelism import run_together
+from lakewright.sources.files import store_json, store_parquet
 
 
-def migrated_sources(notebooks: DataFrame, workloads: DataFrame) -> DataFrame:
-    """Each .py notebook with its tables renamed and with the ANSI fix that suits its original text."""
+def migrated_sources(notebooks: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Each .py notebook before and after renaming its tables and applying the ANSI fix that suits the original."""
     exports = notebooks.where(has_extension(".py"))
     renamed, remediation = F.col("new_text"), F.col("remediation")
     fixes = [
         (remediation == "cast", with_try_casts(renamed)),
-        (remediation == "flag", assemble_source(with_setting_cell(parse_cells("new_text")["text"]))),
+        (remediation == "flag", assemble_source(with_setting_cell(exported_cell_texts(renamed)))),
     ]
     return (
-        remap_table_refs(exports, workloads)
-        .join(choose_remediation(exports), "notebook_id")
+        rename_in_sources(exports, mapping)
+        .join(choose_remediation(exports), "notebook_id", "left")
         .select(
             "notebook_id",
             "file_path",
             sum(map(F.col, FORMS.values())).alias("names_rewritten"),
             remediation,
+            "old_text",
             first_match(fixes, renamed).alias("new_text"),
         )
     )
 
 
-def migrate_notebooks(notebooks: DataFrame, workloads: DataFrame, target: str, gate: float = 1.0) -> DataFrame:
+def migrate_notebooks(notebooks: DataFrame, mapping: DataFrame, target: str, gate: float = 1.0) -> DataFrame:
     """Write the :func:`migrated_sources`, measure what is left in them, and return both.
 
     The new folder ``target`` receives ``sources`` and ``report`` as for any rewrite, and in ``coverage``
     a JSON report per notebook with the sites that are left to fix by hand.
     """
-    migrated = publish_sources(migrated_sources(notebooks, workloads), target)
-    both_texts = notebooks.select("notebook_id", "file_path", "source_text").join(
-        migrated.select("notebook_id", F.col("new_text").alias("migrated_text")).hint("merge"), "notebook_id"
-    )
-    reports = store_json(change_coverage(both_texts), f"{target}/coverage")
+    migrated = store_parquet(migrated_sources(notebooks, mapping), f"{target}/report")
+    both_texts = migrated.withColumnsRenamed({"old_text": "source_text", "new_text": "migrated_text"})
+    writes = [
+        lambda: store_json(change_coverage(both_texts), f"{target}/coverage"),
+        lambda: write_sources(migrated, "new_text", f"{target}/sources"),
+    ]
+    reports, _ = run_together(notebooks.sparkSession, writes)
     overall = reports.select("notebook_id", "overall.required", "overall.residual", "overall.coverage")
-    return migrated.join(overall, "notebook_id").withColumn("meets_gate", F.col("coverage") >= gate)
+    measured = migrated.drop("old_text").join(overall, "notebook_id", "left")
+    return measured.withColumn("meets_gate", F.col("coverage") >= gate)

@@ -9,17 +9,16 @@ from lakewright.datasets import load
 from lakewright.migration import coverage
 from lakewright.migration.migrate import migrate_notebooks
 from lakewright.migration.scorecards import score_reports, summarize_batch, write_reports
-from lakewright.notebooks.queries import load_notebooks
-from lakewright.operators.reconcile import profile_table
-from lakewright.parity.queries import load_sides
+from lakewright.notebooks.inputs import load_mappings, load_notebooks
+from lakewright.parity.inputs import load_profiles
 from lakewright.plans.workspace import new_folder
 from lakewright.sources.files import store_json
 
 
 def notebook_migration_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every .py notebook renamed and fixed for ANSI mode, with what is left to do."""
-    notebooks, workloads = load_notebooks(spark, data_dir), load(spark, data_dir, "workloads")
-    return migrate_notebooks(notebooks, workloads, new_folder(spark, "migration")).drop("file_path")
+    notebooks, mapping = load_notebooks(spark, data_dir), load_mappings(spark, data_dir)
+    return migrate_notebooks(notebooks, mapping, new_folder(spark, "migration")).drop("file_path")
 
 
 def change_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +51,6 @@ def migration_batch_summary(spark: SparkSession, data_dir: str, gate: float = 1.
 
 def _report_folder(spark: SparkSession, data_dir: str) -> str:
     folder = new_folder(spark, "migration-reports")
-    old_rows, new_rows = load_sides(spark, data_dir)
     notebooks, workloads = load_notebooks(spark, data_dir), load(spark, data_dir, "workloads")
-    write_reports(notebooks, workloads, profile_table(old_rows, ["table_name"]), new_rows, folder)
+    write_reports(notebooks, workloads, *load_profiles(spark, data_dir), folder)
     return folder

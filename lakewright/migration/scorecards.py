@@ -1,11 +1,9 @@
 """A pass or fail verdict per migrated notebook, from a folder of JSON reports.
 
-The folder has the subfolders ``change``, ``runs`` and ``parity``, which may come from separate jobs.
-Scoring adds ``scorecards`` and ``summary``.
+The folder has the subfolders ``change``, ``runs`` and ``parity``, which may come from separate jobs, and not
+all of which need to exist. Scoring adds ``scorecards`` and ``summary``.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +13,7 @@ from lakewright.migration.coverage import change_coverage, execution_coverage
 from lakewright.parity.baselines import parity_reports
 from lakewright.plans.parallelism import run_together
 from lakewright.sources.files import scan_json, store_json, write_json
+from lakewright.sources.paths import exists
 
 # What scoring reads of each kind of report.
 REPORT_SCHEMAS = {
@@ -25,14 +24,14 @@ REPORT_SCHEMAS = {
 
 
 def write_reports(
-    notebooks: DataFrame, workloads: DataFrame, baseline: DataFrame, new_rows: DataFrame, folder: str
+    notebooks: DataFrame, workloads: DataFrame, baseline: DataFrame, profiles: DataFrame, folder: str
 ) -> None:
     """Write all three kinds of report. Only a notebook that declares its outputs gets a parity report."""
     declaring = notebooks.where(F.isnotnull("outputs"))
     writes = [
         lambda: write_json(change_coverage(notebooks), f"{folder}/change"),
         lambda: write_json(execution_coverage(notebooks), f"{folder}/runs"),
-        lambda: write_json(parity_reports(declaring, workloads, baseline, new_rows), f"{folder}/parity"),
+        lambda: write_json(parity_reports(declaring, workloads, baseline, profiles), f"{folder}/parity"),
     ]
     run_together(notebooks.sparkSession, writes)
 
@@ -41,10 +40,12 @@ def scorecards(change: DataFrame, runs: DataFrame, parity: DataFrame, gate: floa
     """One card per notebook that has any report.
 
     It passes if its trial run succeeded, its change coverage reaches ``gate`` and its parity did not fail.
-    So a missing change or run report fails it, while missing parity is only flagged.
+    So a missing change or run report fails it, while missing parity is only flagged. Of several reports of
+    one kind, the worst counts.
     """
-    reports = reduce(
-        lambda left, right: left.join(right, ["notebook_id", "file_path"], "full"), (change, runs, parity)
+    stacked = change.unionByName(runs, allowMissingColumns=True).unionByName(parity, allowMissingColumns=True)
+    reports = stacked.groupBy("notebook_id").agg(
+        *(F.min(name).alias(name) for name in ("file_path", "overall", "succeeded", "coverage", "parity"))
     )
     verdict = F.coalesce("parity", F.lit("not_evaluated"))
     ran, change_ok = holds(F.col("succeeded")), holds(F.col("overall.coverage") >= gate)
@@ -83,12 +84,26 @@ def scorecard_summary(cards: DataFrame, gate: float = 1.0) -> DataFrame:
     )
 
 
-def score_reports(spark: SparkSession, folder: str, gate: float = 1.0) -> DataFrame:
-    """Score the reports in ``folder``, write the scorecards there with failures first, and return them."""
-    reports = {kind: scan_json(spark, f"{folder}/{kind}", schema) for kind, schema in REPORT_SCHEMAS.items()}
-    return store_json(failures_first(scorecards(**reports, gate=gate)), f"{folder}/scorecards")
+def score_reports(spark: SparkSession, folder: str, gate: float = 1.0, target: str | None = None) -> DataFrame:
+    """Score the reports in ``folder``, write the scorecards with failures first, and return them.
+
+    They go beside the reports. To score these again, say with another gate, name a new ``target`` folder.
+    """
+    reports = _read_reports(spark, folder)
+    return store_json(failures_first(scorecards(**reports, gate=gate)), f"{target or folder}/scorecards")
 
 
-def summarize_batch(spark: SparkSession, folder: str, gate: float = 1.0) -> DataFrame:
+def summarize_batch(spark: SparkSession, folder: str, gate: float = 1.0, target: str | None = None) -> DataFrame:
     """Run :func:`score_reports`, write the batch's summary beside the scorecards, and return it."""
-    return store_json(scorecard_summary(score_reports(spark, folder, gate), gate), f"{folder}/summary")
+    cards = score_reports(spark, folder, gate, target)
+    return store_json(scorecard_summary(cards, gate), f"{target or folder}/summary")
+
+
+def _read_reports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    present = [kind for kind in REPORT_SCHEMAS if exists(spark, f"{folder}/{kind}")]
+    if not present:
+        raise FileNotFoundError(f"There are no reports in {folder}")
+    return {
+        kind: scan_json(spark, f"{folder}/{kind}", schema) if kind in present else spark.createDataFrame([], schema)
+        for kind, schema in REPORT_SCHEMAS.items()
+    }

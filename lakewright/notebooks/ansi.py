@@ -11,8 +11,9 @@ from lakewright.notebooks.search import Pattern, find_sites
 from lakewright.operators.selection import where_costly
 
 # The ANSI-sensitive constructs, and how sure a match is to be a real risk.
+EXPLICIT_CAST = Pattern("EXPLICIT_CAST", r"(?<!\w)cast\s*\(", ["cast"])
 CONSTRUCTS = (
-    Pattern("EXPLICIT_CAST", r"(?<!\w)cast\s*\(", ["cast"]),
+    EXPLICIT_CAST,
     Pattern(
         "DATE_PARSE",
         r"\b(to_date|to_timestamp|to_unix_timestamp|unix_timestamp)\s*\(",

@@ -21,9 +21,9 @@ from lakewright.functions.logic import first_match, let, record
 from lakewright.functions.text import unicode_regex
 from lakewright.operators.selection import with_present
 
-# The markers of the export format.
+# The markers of the export format. Testing for the line start after the literal makes the search much faster.
 CELL_SEPARATOR = "# COMMAND ----------"
-MAGIC_PREFIX = r"^# MAGIC(?: |$)"
+MAGIC_PREFIX = r"# MAGIC(?<=^# MAGIC)(?: |$)"
 
 # A cell's text has LF line ends only, which leaves CR free for marking places in it.
 MARK = "\r"
@@ -92,6 +92,12 @@ def is_executable(logical_text: Column, language: Column) -> Column:
     return has_code(logical_text, language) & ~markdown
 
 
+def exported_cell_texts(text: Column) -> Column:
+    """The texts between the separator lines of an exported file."""
+    separator = unicode_regex(rf"(?m)^\h*+{CELL_SEPARATOR}\h*\n")
+    return F.split(F.regexp_replace(_terminated(text), separator, MARK), MARK)
+
+
 def assemble_source(cell_texts: Column) -> Column:
     """A list of cell texts as an exported file again. A cell without lines becomes one blank line."""
     padded = F.transform(cell_texts, lambda text: F.when(text == "", "\n").otherwise(text))
@@ -121,14 +127,13 @@ def _terminated(text: Column) -> Column:
 
 
 def _exported_cells(text: Column) -> Column:
-    separator = unicode_regex(rf"(?m)^\h*+{CELL_SEPARATOR}\h*\n")
     first_command = unicode_regex(rf"(?m)\A(?:{MAGIC_PREFIX}|\s)*+%(sql|md|scala|r)")
 
     def cell(body: Column, index: Column) -> Column:
         language = F.when(body.rlike(first_command), F.regexp_extract(body, first_command, 1))
         return record(cell_index=index, cell_language=language.otherwise("python"), text=body)
 
-    return F.transform(F.split(F.regexp_replace(_terminated(text), separator, MARK), MARK), cell)
+    return F.transform(exported_cell_texts(text), cell)
 
 
 def _json_cells(text: Column) -> Column:

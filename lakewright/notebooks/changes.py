@@ -3,30 +3,30 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.functions.logic import record
-from lakewright.notebooks.ansi import CONSTRUCTS, with_try_casts
+from lakewright.functions.logic import any_of, record
+from lakewright.notebooks.ansi import EXPLICIT_CAST, with_try_casts
 from lakewright.notebooks.mapping import LEGACY_CATALOG
-from lakewright.notebooks.renaming import before_a_name, rename_tables
+from lakewright.notebooks.renaming import name_places, rename_tables
 from lakewright.notebooks.search import candidate_lines
 
 
-def change_log(notebooks: DataFrame, workloads: DataFrame, legacy_catalog: str = LEGACY_CATALOG) -> DataFrame:
+def change_log(notebooks: DataFrame, mapping: DataFrame, legacy_catalog: str = LEGACY_CATALOG) -> DataFrame:
     """Each physical line that the cast rewrite or the renaming would change, before and after.
 
     Both are applied to the original, so a line that both change has two rows.
     """
-    explicit_cast, table_name = CONSTRUCTS[0], before_a_name(legacy_catalog)
+    patterns = [EXPLICIT_CAST, *name_places(legacy_catalog)]
 
     def lines_at_stake(parsed: DataFrame) -> DataFrame:
         cells = parsed.select("notebook_id", "workload_id", "local_names", F.inline("cells"))
-        lines = candidate_lines(cells, [explicit_cast, table_name]).withColumnRenamed("physical_line", "text")
-        return lines.where(explicit_cast.may_match | F.regexp_like("text", table_name.compiled))
+        lines = candidate_lines(cells, patterns).where(any_of(p.matches("physical_line") for p in patterns))
+        return lines.withColumnRenamed("physical_line", "text")
 
     place = ["notebook_id", "cell_index", "line_index"]
-    lines = rename_tables(notebooks, workloads, lines_at_stake, place, legacy_catalog)
+    lines = rename_tables(notebooks, mapping, lines_at_stake, place, legacy_catalog)
     old = F.col("old_text")
     rewrites = F.array(
         record(reason="cast", old_line=old, new_line=with_try_casts(old)),
         record(reason="remap", old_line=old, new_line=F.col("new_text")),
     )
-    return lines.select(*place, F.inline(F.filter(rewrites, lambda rewrite: rewrite["new_line"] != old)))
+    return lines.select(*place, F.inline(rewrites)).where(F.col("new_line") != F.col("old_line"))

@@ -1,37 +1,18 @@
 """The notebook jobs that write something. ``target`` is always a new folder; no source is ever changed.
 
-A rewrite puts the new .py files under ``target/sources/<notebook id>/<file path>`` and its report under
+A rewrite puts the new .py files under ``target/sources``, laid out like the originals, and its report under
 ``target/report``. Without a ``target`` it is a preview: it returns the same report and writes nothing.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from lakewright.notebooks.ansi import detect_ansi_sites, inject_setting_cell, rewrite_casts
+from lakewright.notebooks.corpus import write_sources
 from lakewright.notebooks.references import draft_mapping, unmapped_refs
 from lakewright.notebooks.renaming import remap_table_refs
-from lakewright.plans.parallelism import run_together, spread
+from lakewright.plans.parallelism import run_together
 from lakewright.plans.workspace import materialize
-from lakewright.sources.files import store_json, store_parquet, write_json
-from lakewright.sources.trees import scan_text_corpus, write_text_tree
-
-
-def write_sources(notebooks: DataFrame, text_column: str, root: str) -> None:
-    """Write each non-null text as the file ``<notebook id>/<file path>`` under the new folder ``root``."""
-    path = F.concat_ws("/", "notebook_id", "file_path")
-    write_text_tree(notebooks.dropna(subset=text_column).select(path, text_column).toDF("path", "text"), root)
-
-
-def read_sources(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
-    """The source files of trees that are laid out as by :func:`write_sources`, as a notebook table."""
-    notebook_id = F.substring_index("path", "/", 1)
-    return scan_text_corpus(spark, roots).select(
-        notebook_id.cast("bigint").alias("notebook_id"),
-        F.substr("path", F.length(notebook_id) + 2).alias("file_path"),
-        F.col("text").alias("source_text"),
-    )
+from lakewright.sources.files import store_json, store_parquet, write_csv, write_json
 
 
 def publish_sources(rewritten: DataFrame, target: str | None) -> DataFrame:
@@ -39,7 +20,7 @@ def publish_sources(rewritten: DataFrame, target: str | None) -> DataFrame:
     if target is None:
         return rewritten
     report = store_parquet(rewritten, f"{target}/report")
-    write_sources(spread(report, "notebook_id"), "new_text", f"{target}/sources")
+    write_sources(report, "new_text", f"{target}/sources")
     return report
 
 
@@ -58,19 +39,20 @@ def remediate_with_flag(notebooks: DataFrame, target: str | None = None) -> Data
     return publish_sources(inject_setting_cell(notebooks), target)
 
 
-def remap_references(notebooks: DataFrame, workloads: DataFrame, target: str | None = None) -> DataFrame:
+def remap_references(notebooks: DataFrame, mapping: DataFrame, target: str | None = None) -> DataFrame:
     """Rename the mapped legacy tables. The unmapped ones stay, and are listed in ``target/unmapped``."""
     if target is None:
-        return remap_table_refs(notebooks, workloads)
+        return remap_table_refs(notebooks, mapping)
     steps = [
-        lambda: publish_sources(remap_table_refs(notebooks, workloads), target),
-        lambda: write_json(unmapped_refs(notebooks, workloads), f"{target}/unmapped"),
+        lambda: publish_sources(remap_table_refs(notebooks, mapping), target),
+        lambda: write_json(unmapped_refs(notebooks, mapping), f"{target}/unmapped"),
     ]
-    return run_together(notebooks.sparkSession, steps)[0]
+    report, _ = run_together(notebooks.sparkSession, steps)
+    return report
 
 
 def write_mapping_draft(notebooks: DataFrame, target: str, target_catalog: str = "TODO") -> DataFrame:
-    """Write a draft mapping as JSON, sorted by old name, and return it."""
+    """Write a draft mapping as CSV, sorted by old name, and return it. Once edited, it serves as the mapping."""
     draft = materialize(draft_mapping(notebooks, target_catalog)).orderBy("old_name")
-    write_json(draft, target)
+    write_csv(draft, target)
     return draft

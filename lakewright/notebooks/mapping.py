@@ -1,29 +1,52 @@
-"""The old-to-new table name mappings of workloads."""
+"""Old-to-new table name mappings.
+
+The jobs take a mapping as rows ``(workload_id, old_name, new_name, in_default_database)``, since it can be as
+large as its workload. Names are trimmed and the old one is lower-cased. An entry is valid if the old name is
+``<legacy catalog>.db.table`` and the new one is not empty; the last valid entry of an old name wins.
+"""
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.functions.text import strip, unicode_regex
+from lakewright.sources.files import scan_csv
 
 LEGACY_CATALOG = "hive_metastore"
 
 
-def mapping_entries(workloads: DataFrame, legacy_catalog: str = LEGACY_CATALOG) -> DataFrame:
-    """One row ``(workload_id, old_name, new_name, in_default_database)`` per valid entry of a mapping.
+def workload_mappings(workloads: DataFrame, legacy_catalog: str = LEGACY_CATALOG) -> DataFrame:
+    """The mappings that the workloads hold in ``name_mapping``."""
+    entries = workloads.select("*", F.posexplode("name_mapping").alias("position", "entry"))
+    return _valid_entries(entries.select("*", "entry.*"), legacy_catalog)
+
+
+def read_mapping(
+    spark: SparkSession,
+    path: str,
+    default_database: str | None = None,
+    workload_id: int = 0,
+    legacy_catalog: str = LEGACY_CATALOG,
+) -> DataFrame:
+    """One workload's mapping from CSV with a header and two columns, the old name and the new."""
+    entries = scan_csv(spark, path, "old_name string, new_name string", header=True).withColumns(
+        {
+            "workload_id": F.lit(workload_id).cast("bigint"),
+            "default_database": F.lit(default_database).cast("string"),
+            "position": F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()),
+        }
+    )
+    return _valid_entries(entries, legacy_catalog)
+
 
-    Names are trimmed and the old one is lower-cased. An entry is valid if the old name is
-    ``<legacy catalog>.db.table`` and the new one is not empty; the last valid entry of an old name wins.
-    A mapping can be as large as its workload, so jobs join these rows and never carry the list around.
-    """
-    entries = workloads.select(
-        "workload_id", "default_database", F.posexplode("name_mapping").alias("position", "entry")
-    ).withColumns({"old_name": F.lower(strip(F.col("entry.old_name"))), "new_name": strip(F.col("entry.new_name"))})
-    well_formed = F.col("old_name").rlike(unicode_regex(rf"\A{re.escape(legacy_catalog)}\.\w+\.\w+\z"))
-    in_default = F.substring_index("old_name", ".", 2).eqNullSafe(F.lower(strip(F.col("default_database"))))
+def _valid_entries(entries: DataFrame, legacy_catalog: str) -> DataFrame:
+    old_name, new_name = F.col("old_name"), F.col("new_name")
+    well_formed = old_name.rlike(unicode_regex(rf"\A{re.escape(legacy_catalog)}\.\w+\.\w+\z"))
+    in_default = F.substring_index(old_name, ".", 2).eqNullSafe(F.lower(strip(F.col("default_database"))))
     return (
-        entries.where(well_formed & (F.col("new_name") != ""))
-        .groupBy("workload_id", "old_name", in_default.alias("in_default_database"))
-        .agg(F.max_by("new_name", "position").alias("new_name"))
+        entries.withColumns({"old_name": F.lower(strip(old_name)), "new_name": strip(new_name)})
+        .where(well_formed & (new_name != ""))
+        .groupBy("workload_id", old_name, in_default.alias("in_default_database"))
+        .agg(F.max_by(new_name, "position").alias("new_name"))
     )

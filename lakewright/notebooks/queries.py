@@ -5,19 +5,13 @@ Whatever they write goes to a new place in the shared folder.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakewright.datasets import load
 from lakewright.notebooks import ansi, jobs, references
 from lakewright.notebooks.cells import split_cells
 from lakewright.notebooks.changes import change_log
-from lakewright.plans.parallelism import spread
+from lakewright.notebooks.inputs import load_mappings, load_notebooks
 from lakewright.plans.workspace import new_folder
 
 
-def load_notebooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The notebooks on all cores: source text compresses so well that a small file is much work."""
-    return spread(load(spark, data_dir, "notebooks"), "notebook_id")
-
-
 def notebook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell with its language and lines, and whether it is executable."""
     return split_cells(load_notebooks(spark, data_dir))
@@ -62,15 +56,15 @@ def legacy_reference_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmapped_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legacy names that a notebook's mapping does not cover."""
-    return references.unmapped_refs(load_notebooks(spark, data_dir), load(spark, data_dir, "workloads"))
+    return references.unmapped_refs(load_notebooks(spark, data_dir), load_mappings(spark, data_dir))
 
 
 def table_reference_remap(spark: SparkSession, data_dir: str) -> DataFrame:
     """All notebooks with their legacy tables renamed by their workload's mapping."""
-    notebooks, workloads = load_notebooks(spark, data_dir), load(spark, data_dir, "workloads")
-    return jobs.remap_references(notebooks, workloads, new_folder(spark, "remap")).drop("file_path")
+    notebooks, mapping = load_notebooks(spark, data_dir), load_mappings(spark, data_dir)
+    return jobs.remap_references(notebooks, mapping, new_folder(spark, "remap")).drop("file_path")
 
 
 def rewrite_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that the cast rewrite or the renaming would change."""
-    return change_log(load_notebooks(spark, data_dir), load(spark, data_dir, "workloads"))
+    return change_log(load_notebooks(spark, data_dir), load_mappings(spark, data_dir))

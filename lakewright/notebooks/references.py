@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakewright.functions.logic import let
 from lakewright.functions.text import unicode_regex
 from lakewright.notebooks.cells import cell_rows, logical, parse_cells
-from lakewright.notebooks.mapping import LEGACY_CATALOG, mapping_entries
+from lakewright.notebooks.mapping import LEGACY_CATALOG
 from lakewright.notebooks.search import Pattern, find_sites, fold
 from lakewright.plans.skew import KEY_SAMPLE, skew_join
 
@@ -92,11 +92,11 @@ def draft_mapping(
     return _plain_names(notebooks, legacy_catalog).select("old_name").distinct().withColumn("draft_name", moved)
 
 
-def unmapped_refs(notebooks: DataFrame, workloads: DataFrame, legacy_catalog: str = LEGACY_CATALOG) -> DataFrame:
+def unmapped_refs(notebooks: DataFrame, mapping: DataFrame, legacy_catalog: str = LEGACY_CATALOG) -> DataFrame:
     """Per notebook and cell, the legacy names as written for which its workload's mapping has no entry."""
     unmapped = skew_join(
         _plain_names(notebooks, legacy_catalog, "workload_id"),
-        mapping_entries(workloads, legacy_catalog).select("workload_id", "old_name"),
+        mapping.select("workload_id", "old_name"),
         ["workload_id", "old_name"],
         "left_anti",
         split_by="notebook_id",

@@ -21,30 +21,36 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.functions.text import unicode_regex
 from lakewright.notebooks.cells import MARK, assemble_source, has_extension, with_cells
-from lakewright.notebooks.mapping import LEGACY_CATALOG, mapping_entries
+from lakewright.notebooks.mapping import LEGACY_CATALOG
 from lakewright.notebooks.references import local_names
 from lakewright.notebooks.search import Pattern
 from lakewright.plans.skew import KEY_SAMPLE, skew_join
 
+# The words that put the next name in table position.
 TABLE_KEYWORDS = ("from", "join", "into", "update", "table")
 # The forms of a name, by its number of parts.
 FORMS = {3: "fully_qualified", 2: "two_part", 1: "unqualified"}
 
 
-def before_a_name(legacy_catalog: str) -> Pattern:
-    """Matches up to the start of a possible table name or, if that is quoted, of its quote mark."""
-    table_position = rf"(?:{'|'.join(TABLE_KEYWORDS)})\h+(?=\w++(?:\.\w++)?(?![\w.]))"
-    fully_qualified = rf"(?<!\.)(?={re.escape(legacy_catalog)}\.\w+\.\w)"
-    quoted = r"""(?=['"]\w++\.\w++['"])"""
-    hints = [*TABLE_KEYWORDS, legacy_catalog, "'", '"']
-    return Pattern("table name", rf"(?<!\w)(?:{table_position}|{fully_qualified})|{quoted}", hints)
+def name_places(legacy_catalog: str) -> tuple[Pattern, Pattern, Pattern]:
+    """The places where a table name can stand. The first group leads up to the name, which is the second.
+
+    Each pattern starts with its cheapest test and looks behind afterwards, as it runs over whole files.
+    """
+    catalog, keywords = re.escape(legacy_catalog), "|".join(TABLE_KEYWORDS)
+    last_letters = "".join(keyword[-1] for keyword in TABLE_KEYWORDS)
+    after_keyword = rf"\h(?<=[{last_letters}].)(?<=(?<!\w)(?:{keywords}).)\h*+"
+    return (
+        Pattern("positional", rf"({after_keyword})(\w++(?:\.\w++)?)(?![\w.])", TABLE_KEYWORDS),
+        Pattern("qualified", rf"()({catalog}(?<![\w.]{catalog})\.\w+\.\w+)", [legacy_catalog]),
+        Pattern("quoted", r"""(['"])(\w++\.\w++)(?=['"])""", ["'", '"']),
+    )
 
 
 def rename_tables(
     notebooks: DataFrame,
-    workloads: DataFrame,
+    mapping: DataFrame,
     texts_of: Callable[[DataFrame], DataFrame],
     keys: Sequence[str],
     legacy_catalog: str = LEGACY_CATALOG,
@@ -61,19 +67,19 @@ def rename_tables(
 
     looked_up = skew_join(
         pieces_of(notebooks),
-        _spellings(workloads, legacy_catalog),
+        _spellings(mapping),
         ["workload_id", "spelling"],
         "left",
         split_by="notebook_id",
         key_source=lambda: pieces_of(notebooks.sample(KEY_SAMPLE)),
     )
     gathered = looked_up.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct("position", "quote", "name", "new_name", "rest"))).alias("pieces"),
+        F.sort_array(F.collect_list(F.struct("position", "name", "new_name", "rest"))).alias("pieces"),
         *(F.count_if(F.col("parts") == parts).alias(form) for parts, form in FORMS.items()),
     )
 
     def joined(name_of: Callable[[Column], Column]) -> Column:
-        return F.concat_ws("", F.transform("pieces", lambda p: F.concat(p["quote"], name_of(p), p["rest"])))
+        return F.concat_ws("", F.transform("pieces", lambda piece: F.concat(name_of(piece), piece["rest"])))
 
     return gathered.select(
         *keys,
@@ -83,48 +89,43 @@ def rename_tables(
     )
 
 
-def whole_source(parsed: DataFrame) -> DataFrame:
-    """For :func:`rename_tables`: each notebook as one exported text."""
-    return parsed.withColumn("text", assemble_source(F.col("cells.text")))
+def rename_in_sources(notebooks: DataFrame, mapping: DataFrame, legacy_catalog: str = LEGACY_CATALOG) -> DataFrame:
+    """:func:`rename_tables` on each notebook as one exported text."""
 
+    def whole_source(parsed: DataFrame) -> DataFrame:
+        return parsed.withColumn("text", assemble_source(F.col("cells.text")))
 
-def remap_table_refs(
-    notebooks: DataFrame, workloads: DataFrame, legacy_catalog: str = LEGACY_CATALOG
-) -> DataFrame:
+    return rename_tables(notebooks, mapping, whole_source, ["notebook_id", "file_path"], legacy_catalog)
+
+
+def remap_table_refs(notebooks: DataFrame, mapping: DataFrame, legacy_catalog: str = LEGACY_CATALOG) -> DataFrame:
     """Per readable notebook: the renames of each form, and a .py file's new text."""
-    renamed = rename_tables(notebooks, workloads, whole_source, ["notebook_id", "file_path"], legacy_catalog)
     new_text = F.when(has_extension(".py"), F.col("new_text"))
+    renamed = rename_in_sources(notebooks, mapping, legacy_catalog)
     return renamed.select("notebook_id", "file_path", *FORMS.values(), new_text.alias("new_text"))
 
 
-def _spellings(workloads: DataFrame, legacy_catalog: str) -> DataFrame:
+def _spellings(mapping: DataFrame) -> DataFrame:
     """Each way in which a workload's notebooks may write a mapped table, with its number of ``parts``."""
     fewest_parts = F.when(F.col("in_default_database"), 1).otherwise(2)
-    return (
-        mapping_entries(workloads, legacy_catalog)
-        .withColumn("parts", F.explode(F.sequence(fewest_parts, F.lit(3))))
-        .selectExpr("workload_id", "substring_index(old_name, '.', -parts) AS spelling", "parts", "new_name")
-    )
+    forms = mapping.withColumn("parts", F.explode(F.sequence(fewest_parts, F.lit(3))))
+    return forms.selectExpr("workload_id", "substring_index(old_name, '.', -parts) AS spelling", "parts", "new_name")
 
 
 def _cut(texts: DataFrame, keys: Sequence[str], legacy_catalog: str) -> DataFrame:
-    """Texts as numbered pieces ``quote + name + rest``, with the ``spelling`` to look the name up by."""
-    marked = F.regexp_replace("text", before_a_name(legacy_catalog).compiled, F.lit(f"$0{MARK}"))
-    head = F.regexp_extract("piece", unicode_regex(r"""\A['"]?\w+(?:\.\w+){0,2}"""), 0)
-    pieces = (
-        texts.select(*keys, "workload_id", "local_names", F.posexplode(F.split(marked, MARK)).alias("position", "piece"))
-        .withColumn("head", F.when(F.col("position") > 0, head).otherwise(""))
-        .withColumn("name", F.ltrim("head", F.lit("'\"")))
+    """Texts as numbered pieces ``name + rest``, with the ``spelling`` to look the name up by.
+
+    While it is cut, a piece reads ``<place> <name> <rest>``. A text's first piece has neither place nor name.
+    """
+    marked = F.concat(F.lit("  "), "text")
+    for pattern in name_places(legacy_catalog):
+        marked = F.regexp_replace(marked, pattern.compiled, F.lit(f"$1{MARK}{pattern.name} $2 "))
+    pieces = texts.select(
+        *keys, "workload_id", "local_names", F.posexplode(F.split(marked, MARK)).alias("position", "piece")
     )
-    name = F.col("name")
-    any_case = (name != F.col("head")) | name.like("%.%.%")
-    spelling = F.when(any_case, F.lower(name)).when(~F.array_contains("local_names", name), name)
+
+    place, name, rest = (F.split("piece", " ", limit=3)[field] for field in range(3))
+    spelling = F.when(place != "positional", F.lower(name)).when(~F.array_contains("local_names", name), name)
     return pieces.select(
-        *keys,
-        "workload_id",
-        "position",
-        F.left("head", F.length("head") - F.length(name)).alias("quote"),
-        name,
-        F.substr("piece", F.length("head") + 1).alias("rest"),
-        spelling.alias("spelling"),
+        *keys, "workload_id", "position", name.alias("name"), rest.alias("rest"), spelling.alias("spelling")
     )

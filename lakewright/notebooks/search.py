@@ -17,9 +17,8 @@ from lakewright.notebooks.cells import MARK, has_code, logical
 
 SNIPPET_LENGTH = 160
 
-# What is left after lower-casing of the letters that match an ASCII one when case is ignored: the long s,
-# the dotless i, and the dot of the dotted capital I.
-_ASCII_EQUIVALENTS = {"ſ": "s", "ı": "i", "̇": ""}
+# Letters that match an ASCII one when case is ignored, although lower-casing does not turn them into it.
+_LOOKALIKES, _THEIR_ASCII = "ſıİ", "sii"
 
 
 @dataclass(frozen=True)
@@ -45,18 +44,15 @@ class Pattern:
         """:meth:`hinted_in` for a row of :func:`candidate_lines`."""
         return self.hinted_in(F.col("folded"))
 
-    @cached_property
-    def matches_line(self) -> Column:
-        """Whether the pattern matches in a row of :func:`candidate_lines`."""
-        return self.may_match & F.regexp_like("line", self.compiled)
+    def matches(self, line: str = "line") -> Column:
+        """Whether the pattern matches the logical or physical line of a row of :func:`candidate_lines`."""
+        return self.may_match & F.regexp_like(line, self.compiled)
 
 
-def fold(text: Column | str) -> Column:
+def fold(text: Column) -> Column:
     """A text in the form in which hints are looked for."""
-    folded = F.lower(text)
-    for letter, equivalent in _ASCII_EQUIVALENTS.items():
-        folded = F.replace(folded, F.lit(letter), F.lit(equivalent))
-    return folded
+    has_lookalikes = any_of(text.contains(letter) for letter in _LOOKALIKES)
+    return F.lower(F.when(has_lookalikes, F.translate(text, _LOOKALIKES, _THEIR_ASCII)).otherwise(text))
 
 
 def candidate_lines(cells: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
@@ -64,7 +60,8 @@ def candidate_lines(cells: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
 
     ``text`` gives way to ``line_index``, ``physical_line``, the logical ``line``, and ``folded``.
     """
-    lines = F.arrays_zip(F.split("text", "\n").alias("physical_line"), F.split(fold("text"), "\n").alias("folded"))
+    text = F.col("text")
+    lines = F.arrays_zip(F.split(text, "\n").alias("physical_line"), F.split(fold(text), "\n").alias("folded"))
     place = cells.drop("text").columns
     return (
         cells.select(*place, F.posexplode(lines).alias("line_index", "forms"))

@@ -1,44 +1,72 @@
 """Calling a model that the caller supplies, once per row."""
 
+import math
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakewright.plans.parallelism import task_count
-from lakewright.plans.workspace import materialize
+from lakewright.plans.workspace import new_folder
+from lakewright.sources.files import scan_parquet
 
 # A model takes a request and returns its reply as text. It runs on the executors, so it must be picklable.
 Model = Callable[[dict[str, Any]], str]
 
+# About the most calls that have to be paid for again when a task is lost.
+CALLS_PER_TASK = 20_000
 
-def call_model(df: DataFrame, model: Model, max_concurrent_calls: int) -> DataFrame:
+
+def call_model(
+    df: DataFrame, model: Model, max_concurrent_calls: int, calls_per_task: int = CALLS_PER_TASK
+) -> DataFrame:
     """Replace the struct column ``request`` by the model's ``reply``, or by the ``error`` that it raised.
 
-    At most ``max_concurrent_calls`` calls run at once on the whole cluster. The replies are stored before
-    this returns, so using the result never calls the model again; only a task that is lost repeats its calls.
+    At most ``max_concurrent_calls`` calls run at once on the whole cluster. Many rows are worked off in waves
+    of bounded tasks. Each wave's replies are stored, so using the result never calls the model again.
     """
     if max_concurrent_calls < 1:
         raise ValueError("max_concurrent_calls must be at least 1")
     tasks = min(max_concurrent_calls, task_count(df.sparkSession))
-    threads = max_concurrent_calls // tasks
-
-    def attempt(request: dict[str, Any]) -> tuple[str | None, str | None]:
-        try:
-            reply = model(request)
-        except Exception as error:
-            return None, f"{type(error).__name__}: {error}"
-        return (reply, None) if isinstance(reply, str) else (None, "The reply is not text")
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(threads) as pool:
-            for batch in batches:
-                outcomes = list((pool.map if threads > 1 else map)(attempt, batch["request"].to_pylist()))
-                replies, errors = (pa.array([outcome[at] for outcome in outcomes], pa.string()) for at in (0, 1))
-                yield batch.drop_columns("request").append_column("reply", replies).append_column("error", errors)
-
+    answer = partial(_answer, model, max_concurrent_calls // tasks)
     schema = StructType(list(df.drop("request").schema)).add("reply", "string").add("error", "string")
-    return materialize(df.repartition(tasks).mapInArrow(answer, schema))
+
+    replies = new_folder(df.sparkSession, "replies")
+    for wave in _waves(df, tasks * calls_per_task):
+        wave.repartition(tasks).mapInArrow(answer, schema).write.parquet(replies, mode="append")
+    return scan_parquet(df.sparkSession, replies, schema)
+
+
+def _waves(df: DataFrame, rows_per_wave: int) -> list[DataFrame]:
+    """``df`` in disjoint parts of about the given size, each of which can be read on its own."""
+    count = math.ceil(df.count() / rows_per_wave)
+    if count <= 1:
+        return [df]
+    folder = new_folder(df.sparkSession, "requests")
+    numbered = df.withColumn("wave_number", F.monotonically_increasing_id() % count)
+    numbered.write.parquet(folder, partitionBy="wave_number")
+    stored = scan_parquet(df.sparkSession, folder, numbered.schema)
+    return [stored.where(F.col("wave_number") == number).drop("wave_number") for number in range(count)]
+
+
+def _answer(model: Model, threads: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    with ThreadPoolExecutor(threads) as pool:
+        call_all = pool.map if threads > 1 else map
+        for batch in batches:
+            outcomes = list(call_all(partial(_attempt, model), batch["request"].to_pylist()))
+            replies = pa.array([reply for reply, _ in outcomes], pa.string())
+            errors = pa.array([error for _, error in outcomes], pa.string())
+            yield batch.drop_columns("request").append_column("reply", replies).append_column("error", errors)
+
+
+def _attempt(model: Model, request: dict[str, Any]) -> tuple[str | None, str | None]:
+    try:
+        reply = model(request)
+    except Exception as error:
+        return None, f"{type(error).__name__}: {error}"
+    return (reply, None) if isinstance(reply, str) else (None, "The reply is not text")

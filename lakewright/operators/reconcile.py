@@ -4,11 +4,13 @@
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.functions.arithmetic import exact_sum
+from lakewright.functions.logic import record
 from lakewright.operators.expectations import CheckFailed
 from lakewright.plans.skew import repeat_rows
 
@@ -39,6 +41,12 @@ def profile_table(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def profile_catalog_tables(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    """The :func:`profile_table` of each named table, by ``table_name``. Their schemas may differ."""
+    profiles = (profile_table(spark.table(name)).select(F.lit(name).alias("table_name"), "*") for name in names)
+    return reduce(DataFrame.unionByName, profiles)
+
+
 def require_same_schema(old: DataFrame, new: DataFrame) -> None:
     """Raise :class:`CheckFailed` unless both have the same column names and types, in the same order."""
     if old.dtypes != new.dtypes:
@@ -83,3 +91,24 @@ def table_parity(old: DataFrame, new: DataFrame, by: Sequence[str] = ()) -> Data
         total(F.abs(F.col("_old") - F.col("_new"))).alias("differing_rows"),
     )
     return counts.withColumn("passed", F.col("differing_rows") == 0)
+
+
+def column_drift(old: DataFrame, new: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per column, how many of its values were lost and gained, counting repeats, and how its nulls changed.
+
+    This traces differing rows to their cause without a row key: a changed cast or time zone shows in one
+    column, while lost or doubled rows show in all of them alike.
+    """
+    require_same_schema(old, new)
+    columns = [column for column in old.columns if column not in by]
+    cells = F.array(*(record(column_name=column, value=F.col(column).cast("string")) for column in columns))
+    change = F.col("_new") - F.col("_old")
+    return (
+        _occurrences(old.select(*by, F.inline(cells)), new.select(*by, F.inline(cells)))
+        .groupBy(*by, "column_name")
+        .agg(
+            F.sum(F.greatest(-change, F.lit(0))).alias("values_lost"),
+            F.sum(F.greatest(change, F.lit(0))).alias("values_gained"),
+            F.sum(F.when(F.isnull("value"), change).otherwise(0)).alias("nulls_added"),
+        )
+    )

@@ -1,23 +1,31 @@
 """Checking migrated output tables against profiles that were captured on the old system.
 
-A baseline has the columns of :func:`~lakewright.operators.reconcile.profile_table` per ``table_name``. It
-may also be written by hand, and then only the measures that it gives are checked.
+Profiles have the columns of :func:`~lakewright.operators.reconcile.profile_table` per ``table_name``. A
+baseline is stored as JSON Lines. It may also be written by hand, and then only the measures that it gives
+are checked.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.functions.logic import first_match, holds, record
-from lakewright.operators.reconcile import profile_table
+from lakewright.operators.expectations import enforce
 from lakewright.plans.skew import skew_join
-from lakewright.sources.files import store_parquet
+from lakewright.sources.files import scan_json, write_json
 
+BASELINE_SCHEMA = "table_name string, row_count bigint, null_rates map<string, double>, checksum string"
 TOLERANCES = ("row_count_tol", "null_rate_tol")
 
 
-def capture_baseline(old_rows: DataFrame, target: str) -> DataFrame:
-    """Store the profile of each output table in the new folder ``target``, and return it."""
-    return store_parquet(profile_table(old_rows, ["table_name"]), target)
+def store_baseline(profiles: DataFrame, target: str) -> DataFrame:
+    """Store the profiles of the old system's tables in the new folder ``target``, and return them."""
+    write_json(profiles, target)
+    return read_baseline(profiles.sparkSession, target)
+
+
+def read_baseline(spark: SparkSession, path: str) -> DataFrame:
+    """A stored or hand-written baseline."""
+    return scan_json(spark, path, BASELINE_SCHEMA)
 
 
 def declared_outputs(notebooks: DataFrame, workloads: DataFrame) -> DataFrame:
@@ -42,20 +50,36 @@ def declared_outputs(notebooks: DataFrame, workloads: DataFrame) -> DataFrame:
     )
 
 
-def compare_to_baseline(outputs: DataFrame, baseline: DataFrame, new_rows: DataFrame) -> DataFrame:
+def compare_to_baseline(outputs: DataFrame, baseline: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add to each of the :func:`declared_outputs` its list of ``checks``, empty if it has no baseline.
 
-    Every table is profiled once, however many notebooks declare it.
+    ``profiles`` are those of the new tables. A table without one counts as empty.
     """
-    measures = F.struct("row_count", "null_rates", "checksum")
-    profiles = baseline.select("table_name", measures.alias("expected")).join(
-        profile_table(new_rows, ["table_name"]).select("table_name", measures.alias("actual")), "table_name", "left"
-    )
-    compared = skew_join(outputs, profiles, ["table_name"], "left", split_by="notebook_id")
+    both = _measures(baseline, "expected").join(_measures(profiles, "actual"), "table_name", "left")
+    compared = skew_join(outputs, both, ["table_name"], "left", split_by="notebook_id")
     checks = _checks(F.col("expected"), F.col("actual"))
     return compared.select("notebook_id", "file_path", "output_index", "table_name", checks.alias("checks"))
 
 
+def enforce_baseline(
+    baseline: DataFrame, profiles: DataFrame, row_count_tol: int = 0, null_rate_tol: float = 0.0
+) -> None:
+    """Fail, naming tables and checks, unless every profiled table has a baseline and is within the tolerances."""
+    settings = {"row_count_tol": row_count_tol, "null_rate_tol": null_rate_tol, "with_checksum": True}
+    checks = (
+        _measures(profiles, "actual")
+        .join(_measures(baseline, "expected"), "table_name", "left")
+        .withColumns({name: F.lit(value) for name, value in settings.items()})
+        .select("table_name", F.inline_outer(_checks(F.col("expected"), F.col("actual"))))
+        .withColumn("check", F.format_string("%s (%s)", "table_name", F.coalesce("check_name", F.lit("no baseline"))))
+    )
+    enforce(checks, "check", "Failed baseline checks", F.col("ok"))
+
+
+def _measures(profiles: DataFrame, name: str) -> DataFrame:
+    return profiles.select("table_name", F.struct("row_count", "null_rates", "checksum").alias(name))
+
+
 def _checks(expected: Column, actual: Column) -> Column:
     def within(name: Column | str, wanted: Column, found: Column, tolerance: str) -> Column:
         wanted, found = wanted.cast("double"), found.cast("double")
@@ -68,9 +92,10 @@ def _checks(expected: Column, actual: Column) -> Column:
 
     row_count = within("row_count", expected["row_count"], F.coalesce(actual["row_count"], F.lit(0)), "row_count_tol")
     null_rates = F.coalesce(F.transform(F.map_entries(expected["null_rates"]), null_rate), F.array())
+    same_checksum = expected["checksum"].eqNullSafe(actual["checksum"])
     checksum = F.when(
         F.col("with_checksum") & expected["checksum"].isNotNull(),
-        record(check_name="checksum", expected=None, actual=None, ok=expected["checksum"].eqNullSafe(actual["checksum"])),
+        record(check_name="checksum", expected=None, actual=None, ok=same_checksum),
     )
     return F.array_compact(F.concat(F.array(row_count), null_rates, F.array(checksum)))
 
@@ -110,8 +135,6 @@ def parity_rollup(compared: DataFrame) -> DataFrame:
     )
 
 
-def parity_reports(
-    notebooks: DataFrame, workloads: DataFrame, baseline: DataFrame, new_rows: DataFrame
-) -> DataFrame:
+def parity_reports(notebooks: DataFrame, workloads: DataFrame, baseline: DataFrame, profiles: DataFrame) -> DataFrame:
     """The :func:`parity_rollup` of all notebooks' declared outputs."""
-    return parity_rollup(compare_to_baseline(declared_outputs(notebooks, workloads), baseline, new_rows))
+    return parity_rollup(compare_to_baseline(declared_outputs(notebooks, workloads), baseline, profiles))

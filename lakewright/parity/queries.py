@@ -4,18 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.datasets import load
-from lakewright.operators.reconcile import missing_rows, profile_table, symmetric_diff
+from lakewright.operators.reconcile import column_drift, missing_rows, profile_table, symmetric_diff
 from lakewright.parity import baselines
-from lakewright.parity.runs import run_parity, split_sides
+from lakewright.parity.inputs import load_profiles, load_sides
+from lakewright.parity.runs import run_parity
 from lakewright.plans.workspace import new_folder
 from lakewright.sources.files import store_json
 
 
-def load_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The output rows of the old run and of the new run."""
-    return split_sides(load(spark, data_dir, "output_rows"))
-
-
 def ab_parity_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each output table is row for row the same in both runs."""
     return run_parity(*load_sides(spark, data_dir))
@@ -31,27 +27,30 @@ def ab_symmetric_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return symmetric_diff(*load_sides(spark, data_dir))
 
 
+def ab_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of each output table account for the differences between the runs."""
+    return column_drift(*load_sides(spark, data_dir), ["table_name"])
+
+
 def baseline_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored baseline of each old output table: row count, null fractions and checksum."""
     old_rows, _ = load_sides(spark, data_dir)
-    baseline = baselines.capture_baseline(old_rows, new_folder(spark, "baseline"))
+    baseline = baselines.store_baseline(profile_table(old_rows, ["table_name"]), new_folder(spark, "baseline"))
     rates = (F.col("null_rates")[c].alias(f"{c}_null_rate") for c in old_rows.drop("table_name").columns)
     return baseline.select("table_name", "row_count", *rates, "checksum")
 
 
 def baseline_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every check of a declared output against its baseline, with expected and actual values."""
-    old_rows, new_rows = load_sides(spark, data_dir)
     outputs = baselines.declared_outputs(load(spark, data_dir, "notebooks"), load(spark, data_dir, "workloads"))
-    baseline = profile_table(old_rows, ["table_name"])
-    return baselines.single_checks(baselines.compare_to_baseline(outputs, baseline, new_rows))
+    return baselines.single_checks(baselines.compare_to_baseline(outputs, *load_profiles(spark, data_dir)))
 
 
 def baseline_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each notebook's outputs still match the baseline stored from the old system."""
     folder = new_folder(spark, "parity")
-    old_rows, new_rows = load_sides(spark, data_dir)
-    baseline = baselines.capture_baseline(old_rows, f"{folder}/baseline")
+    old_profiles, new_profiles = load_profiles(spark, data_dir)
+    baseline = baselines.store_baseline(old_profiles, f"{folder}/baseline")
     notebooks, workloads = load(spark, data_dir, "notebooks"), load(spark, data_dir, "workloads")
-    reports = baselines.parity_reports(notebooks, workloads, baseline, new_rows)
+    reports = baselines.parity_reports(notebooks, workloads, baseline, new_profiles)
     return store_json(reports, f"{folder}/reports").drop("file_path", "tables")

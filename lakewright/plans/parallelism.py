@@ -7,18 +7,12 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-T = TypeVar("T")
-
-# Spark's default amount of file input per scan task.
-SCAN_TASK_BYTES = 128 * 1024 * 1024
+from lakewright.plans.sizes import input_bytes
 
+T = TypeVar("T")
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate for ``df``, or the size of its inputs if less. Runs no job."""
-    plan = df._jdf.queryExecution().optimizedPlan()
-    leaves = plan.collectLeaves()
-    inputs = sum(int(leaves.apply(at).stats().sizeInBytes()) for at in range(leaves.size()))
-    return min(int(plan.stats().sizeInBytes()), inputs)
+# The usual size of a Parquet row group, which one task has to read whole.
+ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def task_count(spark: SparkSession) -> int:
@@ -29,7 +23,7 @@ def task_count(spark: SparkSession) -> int:
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Deal a scan over all cores if it is too small to fill them. A large scan is not shuffled."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, *keys) if estimated_bytes(df) < cores * SCAN_TASK_BYTES else df
+    return df.repartition(cores, *keys) if input_bytes(df) < cores * ROW_GROUP_BYTES else df
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:

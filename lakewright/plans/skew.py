@@ -1,27 +1,27 @@
-"""Joins and row expansion that stay balanced when one key holds much of the data."""
+"""Joins and row expansion that stay balanced when one key holds much of the data.
 
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle. The lookups here are
+mostly aggregates on the join key, so their hot keys have to be salted.
+"""
+
+import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.functions.logic import any_of
-from lakewright.plans.parallelism import estimated_bytes, task_count
-from lakewright.plans.workspace import materialize
+from lakewright.plans.parallelism import task_count
+from lakewright.plans.sizes import broadcast_limit, input_bytes, planned_bytes
 
-# Any key outside the most frequent ones holds less than 1/HOT_KEYS of the rows.
-HOT_KEYS = 256
+# The most keys that one join splits. Any other key holds less than 1/HOT_KEYS of the rows.
+HOT_KEYS = 1024
+# A hot key is cut into parts of this fraction of a task's fair share, so that they pack evenly.
+PART_OF_A_SHARE = 0.5
 # The share of an input that is enough to tell its frequent keys. It never affects a result.
 KEY_SAMPLE = 0.01
 COPIES_PER_CHUNK = 10_000
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether ``df`` is under the session's limit for broadcast joins."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(df) <= limit
-
-
 def skew_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -31,30 +31,34 @@ def skew_join(
     split_by: str,
     key_source: Callable[[], DataFrame] | None = None,
 ) -> DataFrame:
-    """An inner, left, semi or anti equi-join in which a few keys may dominate ``rows``.
+    """An inner, left, semi or anti equi-join in which a few keys, or null, may dominate ``rows``.
 
-    A lookup under the broadcast limit needs no help. Otherwise the rows of the most frequent keys, and of
-    null keys, are dealt over all tasks by their ``split_by`` value, and only those keys' lookup rows are
-    copied. If ``rows`` is costly to compute, ``key_source`` builds a cheaper frame to count the keys in.
+    A join that Spark will broadcast, or whose inputs are small, needs no help. Otherwise one pass without a
+    shuffle finds the hot keys. Their rows are dealt over several tasks by their ``split_by`` value, and only
+    their lookup rows are copied. If ``rows`` is costly, ``key_source`` builds a cheaper frame for that pass.
     """
-    keys = list(on)
-    if fits_broadcast(lookup):
+    keys, limit = list(on), broadcast_limit(rows.sparkSession)
+    if planned_bytes(lookup) <= limit or input_bytes(lookup) + input_bytes(rows) <= limit:
         return rows.join(lookup, keys, how)
 
-    counts = (key_source() if key_source else rows).groupBy(*keys).count()
-    hottest = counts.orderBy(F.desc("count")).limit(HOT_KEYS).select(*keys, F.lit(True).alias("_hot"))
-    # Stored, because both sides have to agree on the hot keys even if a task is run again.
-    hot = F.broadcast(materialize(hottest))
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    hot = hot_keys(key_source() if key_source else rows, key_hash)
+    if not hot:
+        return rows.join(lookup, keys, how)
 
-    split = any_of([F.col("_hot"), *(F.isnull(key) for key in keys)])
-    salts = F.when(split, task_count(rows.sparkSession)).otherwise(1)
-    dealt = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.hash(split_by), salts))
-    copied = (
-        lookup.dropna(subset=keys)
-        .join(hot, keys, "left")
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    )
-    return dealt.drop("_hot").join(copied.drop("_hot"), [*keys, "_salt"], how).drop("_salt")
+    parts_by_hash = F.expr(f"map({', '.join(f'{key}L, {parts}' for key, parts in hot.items())})")
+    parts = F.coalesce(parts_by_hash[key_hash], F.lit(1))
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(split_by), parts))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def hot_keys(rows: DataFrame, key: Column) -> dict:
+    """The values of ``key`` that are too frequent for one task, with the number of parts that each needs."""
+    sketch = F.call_function("approx_top_k", key, F.lit(HOT_KEYS), F.lit(4 * HOT_KEYS))
+    total, frequent = rows.agg(F.count("*"), sketch).first()
+    part_size = max(PART_OF_A_SHARE * total / task_count(rows.sparkSession), 1)
+    return {value: math.ceil(count / part_size) for value, count in frequent if count > part_size}
 
 
 def repeat_rows(df: DataFrame, times: str) -> DataFrame:

@@ -4,12 +4,21 @@ A job whose name lacks the required prefix is denied; an unnamed job goes by its
 ``tags`` field draws a warning, which never blocks a deployment.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.functions.documents import parse_json_strictly
 from lakewright.functions.logic import first_match, let, record
 from lakewright.operators.expectations import enforce
+from lakewright.sources.trees import scan_text_corpus
+
+
+def read_bundles(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """JSON files, or folders of them, as workloads that go by their paths. An undecodable file is invalid."""
+    files = scan_text_corpus(spark, paths, [".json"]).fillna({"text": ""})
+    return files.select(F.col("path").alias("workload_id"), F.col("text").alias("bundle_json"))
 
 
 def _jobs(prefix: str) -> Column:

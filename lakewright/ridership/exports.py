@@ -25,10 +25,13 @@ def publish_ridership(spark: SparkSession, source: str, database: str) -> DataFr
     )
 
 
-def import_ridership_csv(spark: SparkSession, source: str) -> DataFrame:
-    """A CSV export with a header, its inferred types widened to those of the ridership table."""
+def import_ridership_csv(spark: SparkSession, source: str, multiline: bool = False) -> DataFrame:
+    """A CSV export with a header, its inferred types widened to those of the ridership table.
+
+    Set ``multiline`` if texts may hold line breaks; a file can then no longer be split between tasks.
+    """
     schema = StructType.fromDDL(SCHEMAS["ridership"])
     text_columns = [field.name for field in schema if field.dataType == StringType()]
-    inferred = scan_csv_inferred(spark, source, text_columns, multiline=True)
+    inferred = scan_csv_inferred(spark, source, text_columns, multiline)
     widened = {field.name: field.dataType for field in schema if field.name not in text_columns}
     return cast_columns(inferred, widened, "strict").select(*schema.names)

@@ -1,5 +1,6 @@
 """Spark sessions for running the jobs outside a notebook."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -16,3 +17,9 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("lakewright")
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+
+
+def job_session() -> SparkSession:
+    """The running session, else the one that ``spark-submit`` has configured, else a local one."""
+    submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+    return SparkSession.builder.getOrCreate() if submitted or SparkSession.getActiveSession() else local_session()

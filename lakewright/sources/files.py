@@ -43,6 +43,11 @@ def scan_csv_inferred(
     return reader.csv(path, StructType(fields))
 
 
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` to a new folder of CSV files with headers, keeping the spaces around texts."""
+    df.write.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+
 def scan_parquet(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Parquet files. A declared schema saves the job that would read it from their footers."""
     reader = spark.read if schema is None else spark.read.schema(schema)

@@ -19,9 +19,15 @@ def as_uri(spark: SparkSession, path: str) -> str:
     return _resolve(spark, path)[1].toUri().toASCIIString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, resolved = _resolve(spark, path)
+    return file_system.exists(resolved)
+
+
 def create_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that must not exist yet."""
-    file_system, folder = _resolve(spark, path)
-    if file_system.exists(folder):
+    if exists(spark, path):
         raise FileExistsError(f"Refusing to write into an existing path: {path}")
+    file_system, folder = _resolve(spark, path)
     file_system.mkdirs(folder)

@@ -60,6 +60,11 @@ def register_files(
     spark.catalog.createTable(table_name(database, table), path, fmt, as_type(schema))
 
 
+def table_exists(spark: SparkSession, database: str, table: str) -> bool:
+    """Whether the catalog has a table or view of this name."""
+    return spark.catalog.tableExists(table_name(database, table))
+
+
 def drop_table(spark: SparkSession, database: str, table: str) -> None:
     """Drop the table if it exists."""
     spark.sql(f"DROP TABLE IF EXISTS {table_name(database, table)}")
@@ -100,7 +105,7 @@ def append_evolving(df: DataFrame, database: str, table: str, fmt: str = DEFAULT
     columns that they lack.
     """
     spark, name = df.sparkSession, table_name(database, table)
-    if not spark.catalog.tableExists(name):
+    if not table_exists(spark, database, table):
         return append_table(df, database, table, fmt)
 
     stored = {column.lower() for column in spark.table(name).columns}

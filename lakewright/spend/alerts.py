@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewright.plans.skew import skew_join
-from lakewright.sources.tables import append_table
+from lakewright.sources.tables import append_table, scan_table, table_exists
 
 SPENDER = ["user_email", "workspace_id"]
 OUTBOX_TABLE = "spend_alert_outbox"
@@ -126,5 +126,12 @@ def format_alerts(offenders: DataFrame, as_of: datetime, rule: AlertRule = Alert
 
 
 def queue_alerts(usage: DataFrame, database: str, as_of: datetime, rule: AlertRule = AlertRule()) -> DataFrame:
-    """Append a message per offender to the outbox table, and return the table. Nothing is sent."""
-    return append_table(format_alerts(spend_offenders(usage, as_of, rule), as_of, rule), database, OUTBOX_TABLE)
+    """Append a message per offender to the outbox table, and return the table. Nothing is sent.
+
+    Nobody is written to twice about a workspace and date, so the job can be rerun, also for late records.
+    """
+    messages = format_alerts(spend_offenders(usage, as_of, rule), as_of, rule)
+    if table_exists(usage.sparkSession, database, OUTBOX_TABLE):
+        queued = scan_table(usage.sparkSession, database, OUTBOX_TABLE)
+        messages = messages.join(queued, ["recipient", "workspace_id", "alert_date"], "left_anti")
+    return append_table(messages, database, OUTBOX_TABLE)

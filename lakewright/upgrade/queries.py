@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lakewright.datasets import load
-from lakewright.notebooks.queries import load_notebooks
+from lakewright.notebooks.inputs import load_notebooks
 from lakewright.plans.workspace import new_folder
-from lakewright.upgrade import dependencies
-from lakewright.upgrade.readiness import CATEGORY_COUNTS, report_readiness, report_upgrade_risks
+from lakewright.upgrade import dependencies, readiness
 from lakewright.upgrade.rules import active_rules
 from lakewright.upgrade.runtimes import plan_upgrade_paths
 
@@ -23,16 +22,29 @@ def upgrade_path_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upgrade_risk_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of code that may break in its workload's upgrade."""
-    notebooks, workloads = load_notebooks(spark, data_dir), load(spark, data_dir, "workloads")
-    findings = report_upgrade_risks(notebooks, workloads, new_folder(spark, "upgrade-risks"))
-    return findings.drop("file_path", "advice")
+    findings = readiness.report_upgrade_risks(*_code_base(spark, data_dir), new_folder(spark, "upgrade-risks"))
+    return findings.drop("workload_id", "file_path", "advice")
+
+
+def upgrade_scan_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source files that the risk scan cannot read, and why."""
+    return readiness.scan_errors(load_notebooks(spark, data_dir))
 
 
 def upgrade_readiness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each workload's findings by category, its verdict and its temporary bridge settings."""
-    notebooks, workloads = load_notebooks(spark, data_dir), load(spark, data_dir, "workloads")
-    reports = report_readiness(notebooks, workloads, new_folder(spark, "readiness"))
-    return reports.select("workload_id", "findings", *CATEGORY_COUNTS, "verdict", "bridge_settings")
+    reports = readiness.report_readiness(*_code_base(spark, data_dir), new_folder(spark, "readiness"))
+    return reports.select("workload_id", "findings", *readiness.CATEGORY_COUNTS, "verdict", "bridge_settings")
+
+
+def upgrade_rule_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines, notebooks and workloads each upgrade rule affects, as an estimate of the effort."""
+    return readiness.rule_totals(readiness.scan_upgrade_risks(*_code_base(spark, data_dir)))
+
+
+def upgrade_leg_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What has to be fixed or bridged before each leg of a workload's staged upgrade."""
+    return readiness.findings_by_leg(*_code_base(spark, data_dir))
 
 
 def reader_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +60,7 @@ def upgrade_waves(spark: SparkSession, data_dir: str) -> DataFrame:
 def upgrade_cutover_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of workloads that must coordinate their cutover."""
     return dependencies.cutover_groups(load(spark, data_dir, "workloads"))
+
+
+def _code_base(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return load_notebooks(spark, data_dir), load(spark, data_dir, "workloads")

@@ -1,4 +1,4 @@
-"""Scanning notebooks for upgrade risks, and a verdict per workload."""
+"""Scanning notebooks for upgrade risks, and rolling the findings up by workload, by rule and by leg."""
 
 from collections.abc import Sequence
 
@@ -14,21 +14,11 @@ from lakewright.plans.skew import skew_join
 from lakewright.sources.files import store_json, write_json
 from lakewright.sources.trees import SOURCE_EXTENSIONS
 from lakewright.upgrade.rules import BRIDGEABLE, CODE_CHANGE, HARD_BLOCKER, RULES, Rule, applies, rule_table
-from lakewright.upgrade.runtimes import RUNTIMES, Runtimes, version_jumps
+from lakewright.upgrade.runtimes import RUNTIMES, Runtimes, upgrade_legs, version_jumps
 
 CATEGORY_COUNTS = {"bridgeable": BRIDGEABLE, "code_changes": CODE_CHANGE, "hard_blockers": HARD_BLOCKER}
 
-
-def _matches(notebooks: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One row per logical line that is no ``#`` comment and rule that it matches, by ``rule_index``.
-
-    All rules are tried and the inactive ones dropped later, so that findings are shuffled, not sources.
-    """
-    patterns = [rule.pattern for rule in rules]
-    cells = cell_rows(notebooks.where(has_extension(*SOURCE_EXTENSIONS)), "workload_id", "file_path")
-    lines = candidate_lines(cells, patterns).where(~F.col("line").rlike(unicode_regex(r"\A\s*#")))
-    tests = F.array(*(F.when(pattern.matches_line, index) for index, pattern in enumerate(patterns)))
-    return lines.withColumn("rule_index", F.explode(F.array_compact(tests)))
+_NO_MATCH = -1
 
 
 def scan_upgrade_risks(
@@ -46,6 +36,7 @@ def scan_upgrade_risks(
     findings = with_jump.withColumn("rule", rule_table(rules)[F.col("rule_index")]).where(applies(F.col("rule")))
     return findings.select(
         "notebook_id",
+        "workload_id",
         "file_path",
         "cell_index",
         (F.col("line_index") + 1).alias("line_no"),
@@ -58,19 +49,81 @@ def scan_upgrade_risks(
     )
 
 
-def report_upgrade_risks(notebooks: DataFrame, workloads: DataFrame, target: str) -> DataFrame:
+def scan_errors(notebooks: DataFrame) -> DataFrame:
+    """The source files that the scan cannot read, and whose risks are therefore unknown."""
+    return unreadable(notebooks.where(has_extension(*SOURCE_EXTENSIONS)))
+
+
+def report_upgrade_risks(
+    notebooks: DataFrame, workloads: DataFrame, target: str, rules: Sequence[Rule] = RULES
+) -> DataFrame:
     """Write the findings to ``target/findings`` and the unreadable files to ``target/errors``, as JSON."""
     writes = [
-        lambda: store_json(scan_upgrade_risks(notebooks, workloads), f"{target}/findings"),
-        lambda: write_json(unreadable(notebooks.where(has_extension(*SOURCE_EXTENSIONS))), f"{target}/errors"),
+        lambda: store_json(scan_upgrade_risks(notebooks, workloads, rules), f"{target}/findings"),
+        lambda: write_json(scan_errors(notebooks), f"{target}/errors"),
     ]
-    return run_together(notebooks.sparkSession, writes)[0]
+    findings, _ = run_together(notebooks.sparkSession, writes)
+    return findings
+
+
+def rule_totals(findings: DataFrame) -> DataFrame:
+    """The effort that each rule stands for: its findings, and the notebooks and workloads that have any."""
+    rule = ["rule_id", "category", "severity"]
+    per_workload = findings.groupBy(*rule, "workload_id").agg(
+        F.count("*").alias("findings"), F.count_distinct("notebook_id").alias("notebooks")
+    )
+    return per_workload.groupBy(*rule).agg(
+        F.sum("findings").alias("findings"), F.sum("notebooks").alias("notebooks"), F.count("*").alias("workloads")
+    )
 
 
 def readiness_summary(
     notebooks: DataFrame, workloads: DataFrame, rules: Sequence[Rule] = RULES, runtimes: Runtimes = RUNTIMES
 ) -> DataFrame:
     """Per workload: its jump, its active rules with their findings, a verdict, and the bridge settings."""
+    verdicts = [
+        (F.isnull("source_version") | F.isnull("target_version"), "unknown"),
+        (F.col("hard_blockers") > 0, "blocked"),
+        (F.col("findings") == 0, "ready"),
+    ]
+    jumps = version_jumps(workloads, runtimes).withColumn("with_unconditional", F.lit(True))
+    return _with_findings(jumps, notebooks, rules).withColumn("verdict", first_match(verdicts, "ready_with_changes"))
+
+
+def report_readiness(
+    notebooks: DataFrame, workloads: DataFrame, target: str, rules: Sequence[Rule] = RULES
+) -> DataFrame:
+    """Write each workload's :func:`readiness_summary` as one JSON record, and return the reports."""
+    return store_json(readiness_summary(notebooks, workloads, rules), target)
+
+
+def findings_by_leg(
+    notebooks: DataFrame, workloads: DataFrame, rules: Sequence[Rule] = RULES, runtimes: Runtimes = RUNTIMES
+) -> DataFrame:
+    """Per leg of each workload's planned path, the findings that have to be dealt with before taking it.
+
+    Rules that apply to every upgrade count on the first leg, so the legs add up to the whole jump.
+    """
+    legs = upgrade_legs(workloads, runtimes).withColumn("with_unconditional", F.col("leg") == 1)
+    return _with_findings(legs, notebooks, rules).select(
+        "workload_id", "leg", "source_version", "target_version", "findings", *CATEGORY_COUNTS, "bridge_settings"
+    )
+
+
+def _matches(notebooks: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """One row per logical line that is no ``#`` comment and rule that it matches, by ``rule_index``.
+
+    All rules are tried and the inactive ones dropped later, so that findings are shuffled, not sources.
+    """
+    patterns = [rule.pattern for rule in rules]
+    cells = cell_rows(notebooks.where(has_extension(*SOURCE_EXTENSIONS)), "workload_id", "file_path")
+    lines = candidate_lines(cells, patterns).where(~F.col("line").rlike(unicode_regex(r"\A\s*#")))
+    tests = (F.when(pattern.matches(), index).otherwise(_NO_MATCH) for index, pattern in enumerate(patterns))
+    return lines.withColumn("rule_index", F.explode(F.array_remove(F.array(*tests), _NO_MATCH)))
+
+
+def _with_findings(jumps: DataFrame, notebooks: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add to each jump its ``active_rules``, their findings in total and by category, and ``bridge_settings``."""
     counts = (
         _matches(notebooks, rules)
         .groupBy("workload_id", "rule_index")
@@ -79,9 +132,10 @@ def readiness_summary(
         .agg(F.map_from_entries(F.collect_list(F.struct("rule_index", "count"))).alias("matches"))
     )
 
-    def with_findings(rule: Column, index: Column) -> Column:
+    def if_active(rule: Column, index: Column) -> Column:
+        active = applies(rule) & (F.col("with_unconditional") | (rule["component"] != ""))
         details = {field: rule[field] for field in ("rule_id", "category", "bridge")}
-        return F.when(applies(rule), record(**details, findings=F.coalesce(F.col("matches")[index], F.lit(0))))
+        return F.when(active, record(**details, findings=F.coalesce(F.col("matches")[index], F.lit(0))))
 
     def total(active: Column) -> Column:
         return F.aggregate(active["findings"], F.lit(0).cast("bigint"), lambda so_far, count: so_far + count)
@@ -89,24 +143,15 @@ def readiness_summary(
     def of_category(category: int) -> Column:
         return F.filter("active_rules", lambda rule: rule["category"] == category)
 
-    verdicts = [
-        (F.isnull("source_version") | F.isnull("target_version"), "unknown"),
-        (F.col("hard_blockers") > 0, "blocked"),
-        (F.col("findings") == 0, "ready"),
-    ]
     bridges = F.filter("active_rules", lambda rule: rule["findings"] > 0)["bridge"]
+    figures = {
+        "findings": total(F.col("active_rules")),
+        **{name: total(of_category(category)) for name, category in CATEGORY_COUNTS.items()},
+        "bridge_settings": F.array_distinct(F.array_compact(bridges)),
+    }
     return (
-        version_jumps(workloads, runtimes)
-        .join(counts, "workload_id", "left")
-        .withColumn("active_rules", F.array_compact(F.transform(rule_table(rules), with_findings)))
-        .withColumn("findings", total(F.col("active_rules")))
-        .withColumns({name: total(of_category(category)) for name, category in CATEGORY_COUNTS.items()})
-        .withColumn("verdict", first_match(verdicts, "ready_with_changes"))
-        .withColumn("bridge_settings", F.array_distinct(F.array_compact(bridges)))
-        .drop("matches")
+        jumps.join(counts, "workload_id", "left")
+        .withColumn("active_rules", F.array_compact(F.transform(rule_table(rules), if_active)))
+        .withColumns(figures)
+        .drop("matches", "with_unconditional")
     )
-
-
-def report_readiness(notebooks: DataFrame, workloads: DataFrame, target: str) -> DataFrame:
-    """Write each workload's :func:`readiness_summary` as one JSON record, and return the reports."""
-    return store_json(readiness_summary(notebooks, workloads), target)

@@ -52,14 +52,17 @@ def shipped(version: Column, component: str, runtimes: Runtimes, unlisted: str |
 
 def version_jumps(workloads: DataFrame, runtimes: Runtimes = RUNTIMES) -> DataFrame:
     """:func:`runtime_versions` with ``source_spark``, ``target_python`` and so on."""
-    components = {
-        f"{end}_{component}": F.when(
-            F.isnotnull(f"{end}_version"), shipped(F.col(f"{end}_version"), component, runtimes, unlisted)
-        )
-        for component in Runtime._fields
-        for end, unlisted in UNLISTED.items()
-    }
-    return runtime_versions(workloads).withColumns(components)
+    return _with_components(runtime_versions(workloads), runtimes)
+
+
+def _with_components(jumps: DataFrame, runtimes: Runtimes) -> DataFrame:
+    components = {}
+    for component in Runtime._fields:
+        for end, unlisted in UNLISTED.items():
+            version = F.col(f"{end}_version")
+            release = shipped(version, component, runtimes, unlisted)
+            components[f"{end}_{component}"] = F.when(version.isNotNull(), release)
+    return jumps.withColumns(components)
 
 
 def plan_upgrade_paths(workloads: DataFrame, runtimes: Runtimes = RUNTIMES) -> DataFrame:
@@ -106,3 +109,14 @@ def plan_upgrade_paths(workloads: DataFrame, runtimes: Runtimes = RUNTIMES) -> D
         )
         .drop("on_the_way")
     )
+
+
+def upgrade_legs(workloads: DataFrame, runtimes: Runtimes = RUNTIMES) -> DataFrame:
+    """Like :func:`version_jumps`, for each ``leg``, counted from 1, of the workloads that have both versions."""
+    plans = plan_upgrade_paths(workloads, runtimes).dropna(subset=["source_version", "target_version"])
+    ends = F.arrays_zip(
+        F.array_prepend("stops", F.col("source_version")).alias("source_version"),
+        F.array_append("stops", F.col("target_version")).alias("target_version"),
+    )
+    legs = plans.select("workload_id", F.posexplode(ends).alias("position", "ends"))
+    return _with_components(legs.select("workload_id", (F.col("position") + 1).alias("leg"), "ends.*"), runtimes)

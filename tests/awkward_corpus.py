@@ -23,7 +23,11 @@ FRAGMENTS = (
 LINE_STARTS = ("", "", "", "", " ", "\t", " ", "\x1f", "# MAGIC ", "# MAGIC ", "# MAGIC", "FROM ", "join\t")
 GLUES = (" ", " ", " ", " ", "", ".", "\t", " ", "\x0c")
 SEPARATORS = ("# COMMAND ----------", " # COMMAND ---------- ", "# COMMAND -----------")
-ANSI_OFF_LINES = ("SET spark.sql.ansi.enabled = FALSE", "false; spark.sql.ansi.enabled", "spark.sql.ansi.enabled=falsey")
+ANSI_OFF_LINES = (
+    "SET spark.sql.ansi.enabled = FALSE",
+    "false; spark.sql.ansi.enabled",
+    "spark.sql.ansi.enabled=falsey",
+)
 BROKEN_JSON = ("", "[]", "null", '{"cells": [', '{"cells": []} x', "{'cells': []}", '{"cells": 1}', '{"cells": [1]}')
 EXTENSIONS = (".py", ".py", ".PY", ".sql", ".ipynb", ".IPYNB", ".scala", ".txt")
 

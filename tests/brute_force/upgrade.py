@@ -1,12 +1,14 @@
 """Expected rows of the upgrade jobs."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 
 from lakewright.upgrade.rules import RULES
 from lakewright.upgrade.runtimes import RUNTIMES, Runtime
 from tests.brute_force.notebooks import cells_of, lines_of
 
+SCANNED = (".py", ".ipynb", ".sql", ".scala", ".r")
+
 
 def versions(workload):
     labels = (workload.get(f"{end}_runtime") or "" for end in ("source", "target"))
@@ -33,7 +35,7 @@ def upgrade_active_rules(workload):
 
 
 def upgrade_risk_scan(notebook):
-    if not notebook["file_path"].lower().endswith((".py", ".ipynb", ".sql", ".scala", ".r")):
+    if not notebook["file_path"].lower().endswith(SCANNED):
         return
     lines = [line for line in lines_of(cells_of(notebook)) if line.logical.strip()[:1] != "#"]
     for rule in rules_of(notebook["workload"]):
@@ -43,16 +45,23 @@ def upgrade_risk_scan(notebook):
                 yield *place, rule.rule_id, rule.category, rule.severity, line.cell.language, line.logical.strip()[:160]
 
 
+def by_category(findings):
+    return [sum(row[4] == category for row in findings) for category in (1, 2, 3)]
+
+
+def bridges(findings):
+    fired = {row[3] for row in findings}
+    return list(dict.fromkeys(rule.bridge for rule in RULES if rule.bridge and rule.rule_id in fired))
+
+
 def upgrade_readiness_report(workloads, notebooks):
     found = {workload["workload_id"]: [] for workload in workloads}
     for notebook in notebooks:
         found.get(notebook["workload_id"], []).extend(upgrade_risk_scan(notebook))
     for workload in workloads:
         findings = found[workload["workload_id"]]
-        fired, categories = {row[3] for row in findings}, Counter(row[4] for row in findings)
         verdict = "unknown" if None in versions(workload) else "ready_with_changes" if findings else "ready"
-        bridges = dict.fromkeys(rule.bridge for rule in RULES if rule.bridge and rule.rule_id in fired)
-        yield workload["workload_id"], len(findings), *(categories[c] for c in (1, 2, 3)), verdict, list(bridges)
+        yield workload["workload_id"], len(findings), *by_category(findings), verdict, bridges(findings)
 
 
 def tables(workload, use):
@@ -79,3 +88,25 @@ def upgrade_cutover_groups(workloads):
             merged = groups[a] | groups[b]
             groups |= dict.fromkeys(merged, merged)
     return [(a, min(group), len(group)) for a, group in groups.items()]
+
+
+def upgrade_scan_errors(notebook):
+    if notebook["file_path"].lower().endswith(SCANNED) and cells_of(notebook) is None:
+        yield notebook["notebook_id"], notebook["file_path"]
+
+
+def upgrade_rule_totals(notebooks):
+    places = defaultdict(list)
+    for notebook in notebooks:
+        for finding in upgrade_risk_scan(notebook):
+            places[finding[3:6]].append((notebook["notebook_id"], notebook["workload_id"]))
+    return [(*rule, len(found), *(len(set(ids)) for ids in zip(*found))) for rule, found in places.items()]
+
+
+def upgrade_leg_findings(workload_id, path, notebooks):
+    """``path`` lists the runtimes from source to target. Each leg is scanned as an upgrade of its own."""
+    always = {rule.rule_id for rule in RULES if not rule.since}
+    for leg, (source, target) in enumerate(zip(path, path[1:]), start=1):
+        jump = {"workload": {"source_runtime": source, "target_runtime": target}}
+        found = [row for n in notebooks for row in upgrade_risk_scan(n | jump) if leg == 1 or row[3] not in always]
+        yield workload_id, leg, source, target, len(found), *by_category(found), bridges(found)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from lakewright.catalogs import queries as catalogs
 from lakewright.migration import queries as migration
 from lakewright.notebooks import queries as notebook_queries
 from lakewright.parity import queries as parity
@@ -72,6 +73,40 @@ def test_mapping_draft(spark, folder, notebooks):
     assert_rows(notebook_queries.mapping_draft(spark, folder), expected)
 
 
+def test_mapping_proposals(spark, folder, notebooks):
+    listed = [
+        (f"{t['catalog_name']}.{t['schema_name']}.{t['table_name']}", t["storage_location"], t["catalog_name"])
+        for t in records(folder, "catalog_tables")
+    ]
+
+    def proposal(old_name):
+        paths = [path for name, path, catalog in listed if catalog == "hive_metastore" and name.lower() == old_name]
+        found = {name for name, path, catalog in listed if path and path in paths and catalog != "hive_metastore"}
+        status = {0: "missing" if paths else "unlisted", 1: "matched"}.get(len(found), "ambiguous")
+        return old_name, found.pop() if status == "matched" else None, status
+
+    names = {name.lower() for notebook in notebooks for _, name in slow_notebooks.plain_names(notebook)}
+    assert_rows(catalogs.mapping_proposals(spark, folder), map(proposal, names))
+
+
+def test_scan_errors(spark, folder, notebooks):
+    expected = [row for notebook in notebooks for row in slow_upgrade.upgrade_scan_errors(notebook)]
+    assert_rows(upgrade.upgrade_scan_errors(spark, folder).drop("error"), expected)
+
+
+def test_rule_totals(spark, folder, notebooks):
+    assert_rows(upgrade.upgrade_rule_totals(spark, folder), slow_upgrade.upgrade_rule_totals(notebooks))
+
+
+def test_leg_findings(spark, folder, notebooks):
+    expected = []
+    for plan in upgrade.upgrade_path_plan(spark, folder).dropna(subset="runtime_majors").collect():
+        own = [notebook for notebook in notebooks if notebook["workload_id"] == plan.workload_id]
+        path = [plan.source_version, *plan.stops, plan.target_version]
+        expected += slow_upgrade.upgrade_leg_findings(plan.workload_id, path, own)
+    assert_rows(upgrade.upgrade_leg_findings(spark, folder), expected)
+
+
 def test_active_rules(spark, folder):
     expected = [row for w in records(folder, "workloads") for row in slow_upgrade.upgrade_active_rules(w)]
     assert_rows(upgrade.upgrade_active_rules(spark, folder), expected)
