@@ -17,7 +17,7 @@ from lakewright.evaluation.grading import evaluate_prompts
 from lakewright.flights import loads, quality
 from lakewright.flights import queries as flight_queries
 from lakewright.migration import queries as migration_queries
-from lakewright.migration.coverage import change_coverage
+from lakewright.migration.coverage import change_coverage, execution_coverage, read_run_outcomes
 from lakewright.migration.migrate import migrate_notebooks
 from lakewright.migration.scorecards import summarize_batch
 from lakewright.notebooks import jobs
@@ -180,6 +180,16 @@ def measure_coverage(spark: SparkSession, original: str, migrated: str, *, repor
     return stored.select("file_path", "overall.*")
 
 
+def record_runs(spark: SparkSession, original: str, migrated: str, *, outcomes: str, reports: str) -> DataFrame:
+    """Write to a report folder how much of each migrated notebook its trial run executed.
+
+    The outcomes are JSON Lines with file_path, result_state, error_text and first_failing_cell.
+    """
+    runs = read_run_outcomes(spark, outcomes)
+    notebooks = read_source_pairs(spark, original, migrated).join(runs, "file_path", "left")
+    return store_json(execution_coverage(notebooks), f"{reports}/runs").drop("notebook_id")
+
+
 def score(spark: SparkSession, reports: str, *, gate: float = 1.0, target: str | None = None) -> DataFrame:
     """Turn a folder of change, run and parity reports into scorecards and a summary."""
     return summarize_batch(spark, reports, gate, target)
@@ -237,6 +247,7 @@ COMMANDS = (
     remap,
     migrate,
     measure_coverage,
+    record_runs,
     score,
     capture_baseline,
     check_baseline,

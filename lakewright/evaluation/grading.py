@@ -15,6 +15,7 @@ DATASET_SCHEMA = f"""
     case_id bigint, task_id bigint, task_description string, prompt_template string, scenario string,
     prompt_inputs {PROMPT_INPUTS}, solution_criteria array<string>
 """
+RESULT_COLUMNS = ("output_text", "score", "reasoning", "grader_reply", "error", "failed")
 
 
 def grade_cases(
@@ -26,8 +27,10 @@ def grade_cases(
 ) -> DataFrame:
     """Each case with the candidate's ``output_text`` and the grader's ``score`` and ``reasoning``.
 
-    If either call goes wrong, the case is ``failed`` and has an ``error``; the run goes on.
+    If either call goes wrong, the case is ``failed`` and has an ``error``; the run goes on. The results of an
+    earlier run are replaced.
     """
+    cases = cases.drop(*RESULT_COLUMNS)
     attempt = request("candidate", "case_id", case_prompt(), prompt_inputs=cases.prompt_inputs)
     outputs = call_model(cases.withColumn("request", attempt), candidate, max_concurrent_calls)
     outputs = outputs.withColumnRenamed("reply", "output_text")

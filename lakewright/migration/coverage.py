@@ -1,6 +1,6 @@
 """How many of the edits that a notebook needed were made, and how much of it a trial run executed."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakewright.functions.arithmetic import rounded_ratio
@@ -11,10 +11,12 @@ from lakewright.notebooks.mapping import LEGACY_CATALOG
 from lakewright.notebooks.references import legacy_forms, reference_key
 from lakewright.notebooks.search import find_sites
 from lakewright.operators.selection import where_costly
+from lakewright.sources.files import scan_json
 
 CATEGORIES = ("ansi", "metastore", "overall")
 SITE_PLACE = ("cell_index", "line_index", "column_index")
 SITE_COLUMNS = (*SITE_PLACE, "site_key", "category", "snippet")
+RUN_OUTCOME_SCHEMA = "file_path string, result_state string, error_text string, first_failing_cell int"
 
 
 def coverage(done: Column, due: Column) -> Column:
@@ -110,6 +112,12 @@ def coverage_by_category(reports: DataFrame) -> DataFrame:
     return figures.select("notebook_id", "category", "figures.*")
 
 
+def read_run_outcomes(spark: SparkSession, path: str) -> DataFrame:
+    """The ``last_run`` of each ``file_path``, from the JSON Lines that a scheduler reports its trial runs in."""
+    outcomes = scan_json(spark, path, RUN_OUTCOME_SCHEMA)
+    return outcomes.select("file_path", F.struct(*outcomes.drop("file_path").columns).alias("last_run"))
+
+
 def execution_coverage(notebooks: DataFrame) -> DataFrame:
     """Per notebook with a trial run of a readable migrated text: its outcome and the share of cells run.
 

@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.functions.logic import any_of, record
+from lakewright.functions.logic import any_of, let, record
 from lakewright.functions.text import strip, unicode_regex
 from lakewright.notebooks.cells import MARK, has_code, logical
 
@@ -93,17 +93,22 @@ def find_sites(cells: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
         marked = F.regexp_replace("line", pattern.compiled, F.lit(f"{MARK}$0{MARK}"))
         return F.when(pattern.may_match, record(pattern=pattern.name, marked=marked))
 
-    searched = code_lines(cells, patterns).select("*", F.inline(F.array(*map(search, patterns))))
-    matches = F.regexp_extract_all("marked", F.lit(f"{MARK}([^{MARK}]*){MARK}"))
-    sites = searched.where(F.col("marked").contains(MARK)).select("*", F.posexplode(matches))
-
-    earlier_marks = F.col("pos") * 2
-    before_match = F.call_function("substring_index", F.col("marked"), F.lit(MARK), earlier_marks + 1)
-    return sites.select(
-        *cells.drop("text").columns,
-        "line_index",
-        (F.length(before_match) - earlier_marks).alias("column_index"),
-        "pattern",
-        F.col("col").alias("matched_text"),
-        snippet(),
+    place = [*cells.drop("text").columns, "line_index"]
+    return (
+        code_lines(cells, patterns)
+        .select("*", F.inline(F.array(*map(search, patterns))))
+        .where(F.col("marked").contains(MARK))
+        .select(*place, "pattern", "marked", snippet())
+        .select(*place, "pattern", F.inline(_marked_matches(F.col("marked"))), "snippet")
     )
+
+
+def _marked_matches(line: Column) -> Column:
+    """The ``(column_index, matched_text)`` of each pair of marks, in time linear in the length of the line."""
+    texts = F.regexp_extract_all(line, F.lit(f"{MARK}([^{MARK}]*){MARK}"))
+    marks = F.array_compact(F.transform(F.split(line, ""), lambda character, at: F.when(character == MARK, at)))
+
+    def located(offsets: Column) -> Column:
+        return F.transform(texts, lambda text, n: record(column_index=offsets[n * 2] - n * 2, matched_text=text))
+
+    return let(marks, located)

@@ -5,6 +5,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Spark's local mode would otherwise give up on the first lost Python worker.
+TASK_ATTEMPTS = 2
+
 
 def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A single-machine session for development and tests. On a cluster, bring your own session."""
@@ -15,7 +18,7 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    builder = SparkSession.builder.master(f"local[{cores}]").appName("lakewright")
+    builder = SparkSession.builder.master(f"local[{cores},{TASK_ATTEMPTS}]").appName("lakewright")
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 

@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import json
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -38,6 +39,24 @@ def write_tables(folder: Path, **tables: Iterable[Mapping | tuple]) -> str:
     return str(folder)
 
 
+def write_tree(folder: Path, texts: Mapping[str, str]) -> str:
+    """Write texts as files at their relative paths, and return the folder."""
+    for path, text in texts.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(text.encode())
+    return str(folder)
+
+
+def read_tree(folder: Path) -> dict[str, str]:
+    """The texts of all files under a folder, by relative path."""
+    return {str(path.relative_to(folder)): path.read_bytes().decode() for path in folder.rglob("*") if path.is_file()}
+
+
+def read_json(folder: Path) -> list[dict]:
+    """The records of a folder of JSON Lines, in the order in which they were written."""
+    return [json.loads(line) for part in sorted(folder.glob("*.json")) for line in part.read_bytes().splitlines()]
+
+
 @cache
 def records(data_dir: str, table: str) -> list[dict]:
     """An input table as Python dicts."""
