@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.logic import first_match
 from lakewright.functions.storage import parse_storage_fields, uri_root
-from lakewright.plans.skew import skew_join
+from lakewright.plans.skew import many_to_many_join, skew_join
+from lakewright.plans.workspace import materialize_if_large
 from lakewright.sources.catalog import SYSTEM_SCHEMA
 
 STORAGE_DOMAIN = "store.example"
@@ -38,21 +39,18 @@ def covering_locations(prefixes: DataFrame, settings: DataFrame) -> DataFrame:
     Either way the URL's root is a start of the prefix's root. So each prefix is cut to the lengths that
     such roots have, and an equi-join takes the place of comparing all prefixes with all locations.
     """
-    locations = settings_of(settings, "location").select(
-        F.col("setting_name").alias("location_name"),
-        F.col("setting_value").alias("url"),
-        uri_root(F.col("setting_value")).alias("root"),
-    )
-    root_lengths = locations.agg(F.collect_set(F.length("root"))).scalar()
     prefix, url = F.col("prefix"), F.col("url")
+    named_urls = settings_of(settings, "location").select("setting_name", "setting_value").toDF("location_name", "url")
+    locations = materialize_if_large(named_urls.distinct()).withColumn("root", uri_root(url))
+    root_lengths = locations.agg(F.collect_set(F.length("root"))).scalar()
     cuts = (
-        prefixes.select("prefix", root_lengths.alias("lengths"))
-        .select("prefix", F.explode("lengths").alias("length"))
+        prefixes.select(prefix, root_lengths.alias("lengths"))
+        .select(prefix, F.explode("lengths").alias("length"))
         .where(F.col("length") <= F.length(uri_root(prefix)))
-        .select("prefix", F.left(prefix, "length").alias("root"))
+        .select(prefix, F.left(prefix, "length").alias("root"))
     )
-    pairs = skew_join(cuts, locations, ["root"], "inner", split_by="prefix")
-    return pairs.where(prefix.startswith(url) | url.startswith(prefix)).select("prefix", "location_name")
+    pairs = many_to_many_join(cuts, locations, ["root"])
+    return pairs.where(prefix.startswith(url) | url.startswith(prefix)).select(prefix, "location_name")
 
 
 def prefix_coverage(tables: DataFrame, settings: DataFrame, domain: str = STORAGE_DOMAIN) -> DataFrame:
@@ -60,16 +58,13 @@ def prefix_coverage(tables: DataFrame, settings: DataFrame, domain: str = STORAG
     container = F.regexp_extract("metadata_location", r"\Aabfss://[^/]+/", 0)
     twin = F.replace("container", F.lit(f".dfs.{domain}"), F.lit(f".blob.{domain}"))
     both = (
-        _described_on_abfss(tables)
-        .select(container.alias("container"))
-        .distinct()
+        materialize_if_large(_described_on_abfss(tables).select(container.alias("container")).distinct())
         .where(F.col("container") != "")
         .withColumn("twin", F.nullif(twin, F.col("container")))
         .withColumn("prefix", F.explode(F.array_compact(F.array("container", "twin"))))
     )
-    covered = covering_locations(both, settings).groupBy("prefix").agg(
-        F.sort_array(F.collect_set("location_name")).alias("names")
-    )
+    names = F.sort_array(F.collect_set("location_name")).alias("names")
+    covered = covering_locations(both, settings).groupBy("prefix").agg(names)
 
     def names_of(which: str) -> Column:
         return F.max(F.when(F.col("prefix") == F.col(which), F.col("names")))
@@ -108,7 +103,8 @@ def classify_endpoints(tables: DataFrame, domain: str = STORAGE_DOMAIN) -> DataF
 def endpoint_workarounds(tables: DataFrame, settings: DataFrame, domain: str = STORAGE_DOMAIN) -> DataFrame:
     """Add to each affected table whether a location or an account key covers its blob endpoint."""
     blob_prefix = F.concat(F.lit("abfss://"), "container", F.lit("@"), "account", F.lit(f".blob.{domain}/"))
-    affected = classify_endpoints(tables, domain).where("affected").withColumn("prefix", blob_prefix)
+    classified = classify_endpoints(tables, domain).drop("metadata_text")
+    affected = materialize_if_large(classified.where("affected")).withColumn("prefix", blob_prefix)
 
     prefixes = affected.select("prefix", "account").distinct()
     covered = covering_locations(prefixes, settings).select("prefix", F.lit(True).alias("location_covers"))

@@ -7,6 +7,7 @@ from lakewright.catalogs.endpoints import STORAGE_DOMAIN, endpoint_workarounds,
 from lakewright.functions.logic import any_of, holds
 from lakewright.functions.storage import ancestors, is_under, option_value, without_trailing_slashes
 from lakewright.plans.skew import skew_join
+from lakewright.plans.workspace import materialize_if_large
 from lakewright.sources.files import write_json
 
 # The URI schemes from which tables can be read directly, and the characters that prevent it.
@@ -18,7 +19,7 @@ ERROR_EXCERPT = 200
 
 def federated_tables(tables: DataFrame, settings: DataFrame) -> DataFrame:
     """The tables of federated catalogs, outside the system schema."""
-    catalogs = settings_of(settings, "connection").select("catalog_name").distinct()
+    catalogs = materialize_if_large(settings_of(settings, "connection").select("catalog_name").distinct())
     return skew_join(user_tables(tables), catalogs, ["catalog_name"], "left_semi", split_by="table_id")
 
 
@@ -75,7 +76,9 @@ def direct_read_eligibility(
     grants = settings_of(settings, "authorized_path").select(
         "catalog_name", without_trailing_slashes(F.col("setting_value")).alias("base")
     )
-    federated = federated_tables(tables, settings)
+    federated = materialize_if_large(
+        federated_tables(tables, settings).select("table_id", "catalog_name", "provider", location, metadata)
+    )
     bases = federated.select("table_id", "catalog_name", F.explode(ancestors(location)).alias("base"))
     granted = skew_join(bases, grants.distinct(), ["catalog_name", "base"], "left_semi", split_by="table_id")
     authorized = granted.select("table_id", F.lit(True).alias("authorized")).distinct()

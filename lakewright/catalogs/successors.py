@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.functions.logic import first_match
+from lakewright.functions.logic import first_match, record
 from lakewright.notebooks.mapping import LEGACY_CATALOG
-from lakewright.plans.skew import skew_join
+from lakewright.plans.skew import many_to_many_join, skew_join
+from lakewright.plans.workspace import materialize_if_large
 
 
 def _full_name() -> Column:
@@ -61,22 +62,23 @@ def verify_mappings(mapping: DataFrame, tables: DataFrame) -> DataFrame:
 
     Names are matched in lower case. A pair that many workloads map is checked once.
     """
-    entries = mapping.withColumn("new_key", F.lower("new_name"))
-    pair = ["old_name", "new_key"]
-    listed = tables.select(F.lower(_full_name()).alias("new_key"), "storage_location").distinct()
-    old_listings = listed.withColumnRenamed("new_key", "old_name").withColumn("old_exists", F.lit(True))
-    new_names = listed.select("new_key", F.lit(True).alias("new_exists")).distinct()
+    entries = materialize_if_large(mapping.withColumn("new_key", F.lower("new_name")))
+    listed = materialize_if_large(tables.select(F.lower(_full_name()).alias("name"), "storage_location").distinct())
 
-    evidence = skew_join(entries.select(*pair).distinct(), old_listings, ["old_name"], "left", split_by="new_key")
-    evidence = skew_join(evidence, new_names, ["new_key"], "left", split_by="old_name")
-    evidence = skew_join(
-        evidence, listed.withColumn("shared", F.lit(True)), ["new_key", "storage_location"], "left", split_by="old_name"
+    pair = ["old_name", "new_key"]
+    both_ends = F.array(record(name=F.col("old_name"), is_old=True), record(name=F.col("new_key"), is_old=False))
+    names = entries.select(*pair).distinct().select(*pair, F.inline(both_ends))
+    locations = (
+        many_to_many_join(names, listed, ["name"])
+        .groupBy(*pair, "storage_location")
+        .agg(F.bool_or("is_old").alias("has_old"), F.bool_or(~F.col("is_old")).alias("has_new"))
     )
+    shared = F.col("has_old") & F.col("has_new") & F.isnotnull("storage_location")
     findings = [
-        (F.count("old_exists") == 0, "old_missing"),
-        (F.count("new_exists") == 0, "new_missing"),
-        (F.count("shared") == 0, "unconfirmed"),
+        (~F.bool_or("has_old"), "old_missing"),
+        (~F.bool_or("has_new"), "new_missing"),
+        (~F.bool_or(shared), "unconfirmed"),
     ]
-    verdicts = evidence.groupBy(*pair).agg(first_match(findings, "confirmed").alias("status"))
-    verified = skew_join(entries, verdicts, pair, "inner", split_by="workload_id")
+    verdicts = locations.groupBy(*pair).agg(first_match(findings, "confirmed").alias("status"))
+    verified = skew_join(entries, verdicts, pair, "left", split_by="workload_id").fillna({"status": "old_missing"})
     return verified.select("workload_id", "old_name", "new_name", "status")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakewright.plans.parallelism import spread
 from lakewright.plans.skew import skew_join
+from lakewright.plans.workspace import materialize_if_large
 from lakewright.sources.trees import contained_path, scan_text_corpus, write_text_tree
 
 
@@ -43,7 +44,7 @@ def write_sources(notebooks: DataFrame, text_column: str, root: str) -> None:
     Notebooks that share a path do not overwrite each other: each gets a last subfolder named by its id.
     """
     files = notebooks.select("notebook_id", contained_path("file_path").alias("path"), F.col(text_column).alias("text"))
-    shared = files.groupBy("path").count().where(F.col("count") > 1)
+    shared = materialize_if_large(files.groupBy("path").count().where(F.col("count") > 1))
     with_text = spread(files.dropna(subset="text"), "notebook_id")
     placed = skew_join(with_text, shared, ["path"], "left", split_by="notebook_id", key_source=lambda: files)
     own_subfolder = F.regexp_replace("path", F.lit(r"[^/]+\z"), F.concat("notebook_id", F.lit("/$0")))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.arithmetic import exact_sum
 from lakewright.plans.skew import skew_join
+from lakewright.plans.workspace import materialize_if_large
 
 # Approximate percentiles are off by at most 1/ACCURACY of a group's rows.
 ACCURACY = 10_000
@@ -36,9 +37,9 @@ def group_stats(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
     clamped = F.least(F.greatest("value", F.col("bracket")[0]), F.col("bracket")[1])
     counts = (
-        skew_join(values, groups, keys, "inner", split_by="value")
+        skew_join(values.groupBy(*keys, "value").count(), materialize_if_large(groups), keys, "inner", split_by="value")
         .groupBy(*keys, "observations", F.when(F.isnotnull("value"), clamped).alias("value"))
-        .agg(F.count("value").alias("count"), F.max("mean").alias("mean"))
+        .agg(F.sum(F.nvl2("value", "count", F.lit(0))).alias("count"), F.max("mean").alias("mean"))
         .withColumn("up_to", F.sum("count").over(Window.partitionBy(*keys).orderBy("value")))
     )
     half = F.col("observations") / 2

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.logic import holds, record
 from lakewright.plans.skew import skew_join
-from lakewright.plans.workspace import materialize, materialize_measured
+from lakewright.plans.workspace import materialize, materialize_if_large, materialize_measured
 
 # Weights double along a cycle; this keeps them from overflowing. No real path is as long.
 ENDLESS = 2**61
@@ -25,7 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     links, moved = materialize(ordered.where(F.col("high") != F.col("low"))), True
     while moved:
-        links, counts = materialize_measured(_small_star(_large_star(links)), moved=F.count_if("moved"))
+        links = materialize_if_large(_large_star(links))
+        links, counts = materialize_measured(_small_star(links), moved=F.count_if("moved"))
         moved = counts["moved"]
     return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lakewright.functions.logic import first_match, holds, record
 from lakewright.operators.expectations import enforce
 from lakewright.plans.skew import skew_join
+from lakewright.plans.workspace import materialize_if_large
 from lakewright.sources.files import scan_json, write_json
 
 BASELINE_SCHEMA = "table_name string, row_count bigint, null_rates map<string, double>, checksum string"
@@ -56,7 +57,7 @@ def compare_to_baseline(outputs: DataFrame, baseline: DataFrame, profiles: DataF
     ``profiles`` are those of the new tables. A table without one counts as empty.
     """
     both = _measures(baseline, "expected").join(_measures(profiles, "actual"), "table_name", "left")
-    compared = skew_join(outputs, both, ["table_name"], "left", split_by="notebook_id")
+    compared = skew_join(materialize_if_large(outputs), both, ["table_name"], "left", split_by="notebook_id")
     checks = _checks(F.col("expected"), F.col("actual"))
     return compared.select("notebook_id", "file_path", "output_index", "table_name", checks.alias("checks"))
 

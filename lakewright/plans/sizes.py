@@ -17,3 +17,8 @@ def input_bytes(df: DataFrame) -> int:
 def broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasting is off."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def is_small(*frames: DataFrame) -> bool:
+    """Whether everything that the frames read is under the broadcast limit, so that no plan for them is slow."""
+    return sum(map(input_bytes, frames)) <= broadcast_limit(frames[0].sparkSession)

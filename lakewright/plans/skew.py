@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.plans.parallelism import task_count
-from lakewright.plans.sizes import broadcast_limit, input_bytes, planned_bytes
+from lakewright.plans.sizes import broadcast_limit, is_small, planned_bytes
 
 # The most keys that one join splits. Any other key holds less than 1/HOT_KEYS of the rows.
 HOT_KEYS = 1024
@@ -33,24 +33,28 @@ def skew_join(
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join in which a few keys, or null, may dominate ``rows``.
 
+    ``lookup`` must have few rows per key, and ``split_by`` must name a column that varies within a hot key.
+
     A join that Spark will broadcast, or whose inputs are small, needs no help. Otherwise one pass without a
-    shuffle finds the hot keys. Their rows are dealt over several tasks by their ``split_by`` value, and only
-    their lookup rows are copied. If ``rows`` is costly, ``key_source`` builds a cheaper frame for that pass.
+    shuffle finds the hot keys. Their rows are dealt over several tasks, and only their lookup rows are copied.
+    If ``rows`` is costly to compute, ``key_source`` builds a cheaper frame for that pass.
     """
-    keys, limit = list(on), broadcast_limit(rows.sparkSession)
-    if planned_bytes(lookup) <= limit or input_bytes(lookup) + input_bytes(rows) <= limit:
-        return rows.join(lookup, keys, how)
+    if planned_bytes(lookup) <= broadcast_limit(rows.sparkSession) or is_small(rows, lookup):
+        return rows.join(lookup, list(on), how)
+    key = _key_hash(rows, on)
+    rows, lookup, salt = _salted(rows, lookup, key, hot_keys(key_source() if key_source else rows, key), [split_by])
+    return rows.join(lookup, [*on, *salt], how).drop(*salt)
 
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    hot = hot_keys(key_source() if key_source else rows, key_hash)
-    if not hot:
-        return rows.join(lookup, keys, how)
 
-    parts_by_hash = F.expr(f"map({', '.join(f'{key}L, {parts}' for key, parts in hot.items())})")
-    parts = F.coalesce(parts_by_hash[key_hash], F.lit(1))
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(split_by), parts))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner equi-join of distinct rows in which a key may be hot on either side, or on both."""
+    if is_small(left, right):
+        return left.join(right, list(on))
+    key, left_columns, right_columns = _key_hash(left, on), left.columns, right.columns
+    hot_left, hot_right = hot_keys(left, key), hot_keys(right, key)
+    left, right, left_salt = _salted(left, right, key, hot_left, left_columns, "_left_salt")
+    right, left, right_salt = _salted(right, left, key, hot_right, right_columns, "_right_salt")
+    return left.join(right, [*on, *left_salt, *right_salt]).drop(*left_salt, *right_salt)
 
 
 def hot_keys(rows: DataFrame, key: Column) -> dict:
@@ -61,6 +65,26 @@ def hot_keys(rows: DataFrame, key: Column) -> dict:
     return {value: math.ceil(count / part_size) for value, count in frequent if count > part_size}
 
 
+def _key_hash(df: DataFrame, on: Sequence[str]) -> Column:
+    """One number for a join key that is the same on both sides, even if their types differ."""
+    return F.xxhash64(*(F.col(name).try_cast(df.schema[name].dataType) for name in on))
+
+
+def _salted(
+    dealt: DataFrame, copied: DataFrame, key: Column, hot: dict[int, int], split_by: Sequence[str], salt: str = "_salt"
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Deal one side's hot keys into their parts and copy the other side's to each; name the added join columns."""
+    if not hot:
+        return dealt, copied, []
+    parts_by_key = F.expr(f"map({', '.join(f'{value}L, {parts}' for value, parts in hot.items())})")
+    parts = F.coalesce(parts_by_key[key], F.lit(1))
+    return (
+        dealt.withColumn(salt, F.pmod(F.hash(*split_by), parts)),
+        copied.withColumn(salt, F.explode(F.sequence(F.lit(0), parts - 1))),
+        [salt],
+    )
+
+
 def repeat_rows(df: DataFrame, times: str) -> DataFrame:
     """Each row as often as its positive ``times`` column says, without that column.
 

@@ -7,6 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from lakewright.plans.sizes import is_small
 from lakewright.sources.files import store_parquet
 from lakewright.sources.paths import absolute
 from lakewright.sources.tables import create_database
@@ -49,6 +50,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return store_parquet(df, new_folder(df.sparkSession, "snapshot"))
 
 
+def materialize_if_large(df: DataFrame) -> DataFrame:
+    """:func:`materialize` a result that is used several times or may be small enough to broadcast.
+
+    One that comes from small inputs is left as it is, since computing it again costs less than storing it.
+    """
+    return df if is_small(df) else materialize(df)
+
+
 def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and evaluate the named aggregates in the same pass."""
     observation = Observation()

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewright.plans.skew import skew_join
+from lakewright.plans.workspace import materialize_if_large
 from lakewright.sources.tables import append_table, scan_table, table_exists
 
 SPENDER = ["user_email", "workspace_id"]
@@ -69,7 +70,7 @@ def spend_offenders(usage: DataFrame, as_of: datetime, rule: AlertRule = AlertRu
 
 def notebook_breakdown(usage: DataFrame, as_of: datetime, rule: AlertRule = AlertRule()) -> DataFrame:
     """The spend of each offender by notebook, with the notebook's share of their cost."""
-    notebooks = (
+    notebooks = materialize_if_large(
         _billed_in_window(usage, as_of, rule)
         .groupBy(*SPENDER, "notebook_path")
         .agg(money_sum("list_cost"), money_sum("units"))

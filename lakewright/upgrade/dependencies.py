@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from lakewright.functions.logic import holds, record
 from lakewright.functions.versions import parse_version, version_number
 from lakewright.operators.graphs import connected_components, longest_paths
-from lakewright.plans.skew import skew_join
-from lakewright.plans.workspace import materialize_measured
+from lakewright.plans.skew import many_to_many_join, skew_join
+from lakewright.plans.workspace import materialize_if_large, materialize_measured
 
 # A table with more writers than this is *crowded*: its writers are never paired with its readers.
 CROWDED_ABOVE = 16
@@ -59,7 +59,7 @@ def reader_impact(workloads: DataFrame) -> DataFrame:
     too_old = version_number(F.col("reader_version")) < version_number(F.col("target_version"))
     risks = skew_join(writes, reads.select(*audience).distinct(), ["table_name"], "inner", split_by="writer_id")
     return (
-        skew_join(reads, risks.where(too_old), audience, "inner", split_by="reader_id")
+        many_to_many_join(reads, materialize_if_large(risks.where(too_old)), audience)
         .where(F.col("reader_id") != F.col("writer_id"))
         .select("writer_id", "table_name", "reader_id", "reader_version", "target_version")
     )
@@ -77,7 +77,8 @@ def cutover_groups(workloads: DataFrame) -> DataFrame:
 
     members = workloads.select("workload_id").join(followers, "workload_id", "left")
     members = members.withColumn("group_id", F.coalesce("group_id", "workload_id"))
-    sized = skew_join(members, followers.groupBy("group_id").count(), ["group_id"], "left", split_by="workload_id")
+    sizes = followers.groupBy("group_id").count()
+    sized = skew_join(members, sizes, ["group_id"], "left", split_by="workload_id", key_source=lambda: followers)
     return sized.select("workload_id", "group_id", (F.coalesce("count", F.lit(0)) + 1).alias("group_size"))
 
 
@@ -101,7 +102,7 @@ def upgrade_waves(workloads: DataFrame, crowded_above: int = CROWDED_ABOVE) -> D
         skew_join(uses, tables, ["table_name"], "inner", split_by="workload_id"), crowded=F.count_if(is_crowded)
     )
 
-    waits = _direct_waits(shared.where(~is_crowded))
+    waits = materialize_if_large(_direct_waits(shared.where(~is_crowded)))
     edges = waits.select(_node("workload_id"), _node("reader_id"), F.lit(1)).toDF("node", "target", "weight")
     reader_counts = waits.groupBy("workload_id").count()
     if counts["crowded"]:
@@ -158,9 +159,11 @@ def _reader_counts_with_crowds(waits: DataFrame, crowded: DataFrame) -> DataFram
     That number depends only on the tables, so it is worked out once for all writers that share them.
     """
     by_popularity = F.when(F.col("writes"), F.struct(-F.col("readers"), "table_name"))
-    lists = crowded.groupBy("workload_id").agg(
-        F.sort_array(F.collect_list(by_popularity))["table_name"].alias("written"),
-        F.collect_list(F.when(F.col("reads"), F.col("table_name"))).alias("read"),
+    lists = materialize_if_large(
+        crowded.groupBy("workload_id").agg(
+            F.sort_array(F.collect_list(by_popularity))["table_name"].alias("written"),
+            F.collect_list(F.when(F.col("reads"), F.col("table_name"))).alias("read"),
+        )
     )
     steps = lists.select("workload_id", "written", F.posexplode("written").alias("position", "table_name"))
     steps = steps.select("workload_id", "table_name", F.slice("written", 1, "position").alias("earlier"))

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakewright.plans.parallelism import run_together, spread
-from lakewright.plans.skew import hot_keys, repeat_rows, skew_join
-from lakewright.plans.workspace import materialize, materialize_measured, shared_folder
+from lakewright.plans.skew import hot_keys, many_to_many_join, repeat_rows, skew_join
+from lakewright.plans.workspace import materialize, materialize_if_large, materialize_measured, shared_folder
 from tests.support import assert_rows, frame, physical_plan, rows, settings
 
 MANY_FIXED_TASKS = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
@@ -40,6 +40,15 @@ def test_a_salted_join_is_balanced(spark, facts, no_broadcast):
         assert largest_task_share(salted.where("count > 0 OR key IS NULL")) < 0.12
 
 
+def test_a_many_to_many_join_splits_the_hot_keys_of_both_sides(spark, no_broadcast):
+    left = spark.range(900).selectExpr("id AS a", "IF(id < 300, -1, IF(id < 600, 700, id)) AS key")
+    right = spark.range(900).selectExpr("id AS b", "IF(id < 300, -1, IF(id < 600, 800, id)) AS key")
+    with settings(spark, MANY_FIXED_TASKS):
+        joined = many_to_many_join(left, right, ["key"])
+        assert_rows(joined, rows(left.join(right, "key")))
+        assert largest_task_share(joined) < 0.12
+
+
 def test_a_small_lookup_is_broadcast_without_salt(spark, facts):
     plan = physical_plan(skew_join(facts, spark.range(9).toDF("key"), ["key"], "inner", split_by="id"))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
@@ -76,6 +85,11 @@ def test_snapshots_lie_in_the_shared_folder(spark):
     assert materialize(spark.range(0)).isEmpty()
 
 
+def test_only_results_of_large_inputs_are_stored(spark):
+    small, large = (materialize_if_large(spark.range(size).agg(F.max("id").alias("n"))) for size in (10, 10**7))
+    assert not small.inputFiles() and large.inputFiles()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
