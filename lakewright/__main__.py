@@ -1,4 +1,4 @@
-"""``python -m lakewright``, and the script to hand to ``spark-submit``."""
+"""``python -m lakewright``."""
 
 import sys
 

@@ -24,17 +24,26 @@ def federation_failed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def direct_read_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reason why a federated table cannot be read straight from storage."""
+    """Every reason why a federated table cannot be read straight from storage.
+
+    Such a table has to be read through the remote warehouse. ``reasons`` is empty for an eligible one.
+    """
     return federation.direct_read_eligibility(*_inventory(spark, data_dir))
 
 
 def storage_prefix_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether an external location covers each container with table metadata, on both endpoints."""
+    """Whether an external location covers each container with table metadata, on both endpoints.
+
+    An uncovered container fails. An uncovered blob twin only warns, as not every table points there.
+    """
     return endpoints.prefix_coverage(*_inventory(spark, data_dir))
 
 
 def endpoint_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The storage endpoints that each table's metadata points to."""
+    """The storage endpoints that each table's metadata points to.
+
+    A table is ``affected`` if either its metadata file or the data files named in it are on the blob endpoint.
+    """
     classified = endpoints.classify_endpoints(load(spark, data_dir, "catalog_tables"))
     return classified.select("table_id", "container", "account", "metadata_endpoint", "data_endpoint", "affected")
 
@@ -56,7 +65,10 @@ def table_sync_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def legacy_location_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each legacy table's successors, found by storage path."""
+    """Each legacy table's successors, found by storage path.
+
+    A table is 'matched' with one successor, 'missing' with none and 'ambiguous' with several.
+    """
     return successors.match_by_location(load(spark, data_dir, "catalog_tables"))
 
 
@@ -67,5 +79,8 @@ def mapping_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mapping_verification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each hand-written mapping entry points to the same data as its legacy table."""
+    """Whether each hand-written mapping entry points to the same data as its legacy table.
+
+    A wrong entry would rename cleanly and then read other data, so check this before renaming.
+    """
     return successors.verify_mappings(load_mappings(spark, data_dir), load(spark, data_dir, "catalog_tables"))

@@ -10,6 +10,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from lakewright.catalogs import queries as catalog_queries
+from lakewright.catalogs.inventory import export_inventory
 from lakewright.datasets import SCHEMAS
 from lakewright.evaluation import queries as evaluation_queries
 from lakewright.evaluation.generation import TASK_SCHEMA
@@ -32,7 +33,6 @@ from lakewright.policy import queries as policy_queries
 from lakewright.policy.bundles import enforce_policy, read_bundles
 from lakewright.ridership import exports
 from lakewright.ridership import queries as ridership_queries
-from lakewright.sources.catalog import catalog_inventory
 from lakewright.sources.files import scan_json, scan_parquet, store_json, store_parquet
 from lakewright.spend import queries as spend_queries
 from lakewright.spend.alerts import AlertRule, queue_alerts
@@ -214,8 +214,9 @@ def compare_tables(spark: SparkSession, old: str, new: str) -> None:
 
 
 def inventory(spark: SparkSession, *, target: str, catalog: str | None = None, schemas: str = "*") -> DataFrame:
-    """Store the format, location and readability of every table of a catalog."""
-    return store_parquet(catalog_inventory(spark, catalog, schemas), target)
+    """Export the format, locations and readability of a catalog's tables, as the input of the audits."""
+    exported = export_inventory(spark, target, catalog, schemas)
+    return exported.select("schema_name", "table_name", "provider", "describe_error", "read_error")
 
 
 def check_bundles(spark: SparkSession, bundles: Sequence[str], *, prefix: str) -> None:

@@ -8,17 +8,27 @@ from lakewright.evaluation.scores import eval_summary, parse_grade, score_bands
 
 
 def eval_prompt_render(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each case's prompt template filled with its inputs."""
+    """Each case's prompt template filled with its inputs.
+
+    Unknown placeholders stay, so a missing input shows before any model call is paid for.
+    """
     return load(spark, data_dir, "eval_cases").select("case_id", case_prompt().alias("prompt"))
 
 
 def eval_score_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The score and band of each stored grader reply."""
+    """The score and band of each stored grader reply.
+
+    A reply that is not a JSON object with a numeric score has neither.
+    """
     return score_bands(_stored_scores(spark, data_dir)).drop("task_id")
 
 
 def eval_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cases, mean score and pass rate of the stored grader replies, per task and overall."""
+    """Cases, mean score and pass rate of the stored grader replies, per task and overall.
+
+    The overall row has a null ``task_id``. Replies without a score are counted as errors and left out of both
+    figures.
+    """
     return eval_summary(_stored_scores(spark, data_dir))
 
 

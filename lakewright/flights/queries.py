@@ -1,15 +1,14 @@
 """Ready-made questions about the ``flights``, ``flight_lines`` and ``carriers`` tables of a data folder."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.datasets import SCHEMAS, dataset_path, load
+from lakewright.flights.cleaners import whole_minutes
 from lakewright.flights.quality import admission_report
 from lakewright.flights.records import DELAY_CAUSES, MISSING, classify_delay, is_header, parse_flight_lines
 from lakewright.flights.reports import departures_of, yearly_estimates
-from lakewright.operators.conversion import apply_cleaner
+from lakewright.operators.conversion import Cleaner, apply_cleaner
 from lakewright.operators.joins import annotate_counts, count_by_dimension
 from lakewright.operators.profiles import distinct_counts, null_counts
 from lakewright.operators.selection import filter_any_present, preview
@@ -20,14 +19,22 @@ IDENTIFYING_COLUMNS = ("dep_time", "unique_carrier", "flight_num", "tail_num", "
 
 
 def flights_of_carrier(spark: SparkSession, data_dir: str, carrier: str = "CO") -> DataFrame:
-    """One carrier's departures, looked up through the catalog."""
+    """One carrier's departures, looked up through the catalog.
+
+    Table name and carrier are passed as an identifier and a value, so they may come from a user. The code must
+    match exactly.
+    """
     database = new_database(spark, "flights")
     register_files(spark, database, "flights", dataset_path(data_dir, "flights"), SCHEMAS["flights"])
     return departures_of(spark, database, "flights", carrier)
 
 
 def flights_with_delay_cause(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flights that report at least one delay cause."""
+    """The flights that report at least one delay cause.
+
+    Any text but 'NA' counts as a report, also '0', which shows how the causes are really filled in. Delays caused
+    by the carrier are not among them.
+    """
     reported = filter_any_present(load(spark, data_dir, "flights"), list(DELAY_CAUSES), MISSING)
     return reported.select(*DELAY_CAUSES, "is_arr_delayed")
 
@@ -45,49 +52,60 @@ def flights_admission_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flights_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, nulls and null fraction of every column."""
+    """Rows, nulls and null fraction of every column.
+
+    'NA' and the empty string are values. A column that suddenly has many nulls points to a shifted or cut file.
+    """
     return null_counts(load(spark, data_dir, "flights"))
 
 
 def flights_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact number of different values in each column that identifies a flight."""
+    """The exact number of different values in each column that identifies a flight.
+
+    Stray case and spaces make values of their own, so these counts expose them. Null is not counted.
+    """
     return distinct_counts(load(spark, data_dir, "flights"), IDENTIFYING_COLUMNS)
 
 
 def flights_distinct_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated aircraft, routes and departures per year."""
-    return yearly_estimates(load(spark, data_dir, "flights"))
+    """Estimated aircraft, routes and departures per year.
 
-
-def whole_minutes(text: str | None) -> str | None:
-    """A cleaner for delays: a whole number in its plainest spelling, or ``None`` for anything else."""
-    number = re.fullmatch(r" *([+-]?)([0-9]+) *", text or "")
-    if number is None:
-        return None
-    digits = number[2].lstrip("0")
-    return number[1].lstrip("+") + digits if digits else "0"
+    Fixed-size sketches make this a one-pass load check where exact counts would shuffle the whole table. They are
+    off by about 1%.
+    """
+    return yearly_estimates(load(spark, data_dir, "flights"))
 
 
-def flights_clean_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every flight's arrival delay before and after :func:`whole_minutes`."""
+def flights_clean_delays(spark: SparkSession, data_dir: str, cleaner: Cleaner = whole_minutes) -> DataFrame:
+    """Every flight's arrival delay before and after a cleaner, which is any function from text to text."""
     delays = load(spark, data_dir, "flights").select("unique_carrier", "flight_num", "arr_delay")
-    return apply_cleaner(delays, "arr_delay", whole_minutes, "clean_arr_delay")
+    return apply_cleaner(delays, "arr_delay", cleaner, "clean_arr_delay")
 
 
 def flights_test_copy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A copy of at most 1,000 flights in a new test database."""
+    """A copy of at most 1,000 flights in a new test database.
+
+    A job can be tried on it without touching production. Which rows are taken is open.
+    """
     return sample_copy(load(spark, data_dir, "flights"), new_database(spark, "flights_test"), "flights")
 
 
 def flights_per_carrier_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flights per carrier name, for the carriers that the list knows."""
+    """Flights per carrier name, for the carriers that the list knows.
+
+    Codes that share a name are pooled, and a code that is listed twice counts its flights twice.
+    """
     flights, carriers = _flights_and_carriers(spark, data_dir)
     counts = count_by_dimension(flights, carriers, "unique_carrier", "description")
     return counts.withColumnRenamed("count", "flights")
 
 
 def carrier_counts_annotated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flights per carrier code, with every description that the list has for the code."""
+    """Flights per carrier code, with every description that the list has for the code.
+
+    An unknown code appears once without a description and a repeated one several times, which shows the gaps in the
+    list.
+    """
     flights, carriers = _flights_and_carriers(spark, data_dir)
     return annotate_counts(flights, carriers, "unique_carrier").withColumnRenamed("count", "flights")
 

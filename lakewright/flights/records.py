@@ -15,6 +15,8 @@ from lakewright.streaming.sources import stream_csv
 # How the files mark a missing value, and what a header line has in the arr_time field.
 MISSING = "NA"
 ARR_TIME_TITLE = "ArrTime"
+# Spark's CSV reader skips a line of nothing but spaces and control characters.
+NOT_BLANK = r"[^\x00-\x20]"
 
 # Delay labels by cause column, in order of precedence. Delays caused by the carrier have no label.
 DELAY_CAUSES = {
@@ -59,7 +61,7 @@ def stream_flight_files(spark: SparkSession, path: str, **options: str | int) ->
 def parse_flight_lines(lines: DataFrame) -> DataFrame:
     """Like :func:`read_flight_files`, for a table of raw lines ``(source_file, csv_line)``."""
     fields = F.from_csv("csv_line", _text_schema().toDDL(), CSV_DIALECT).alias("fields")
-    parsed = lines.where(F.trim("csv_line") != "").select(fields, "source_file")
+    parsed = lines.where(F.col("csv_line").rlike(NOT_BLANK)).select(fields, "source_file")
     return _typed(parsed.select("fields.*", "source_file"))
 
 

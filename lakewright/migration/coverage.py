@@ -1,5 +1,7 @@
 """How many of the edits that a notebook needed were made, and how much of it a trial run executed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from lakewright.notebooks.search import find_sites
 from lakewright.operators.selection import where_costly
 from lakewright.sources.files import scan_json
 
-CATEGORIES = ("ansi", "metastore", "overall")
+CATEGORIES = ("ansi", "metastore")
 SITE_PLACE = ("cell_index", "line_index", "column_index")
 SITE_COLUMNS = (*SITE_PLACE, "site_key", "category", "snippet")
 RUN_OUTCOME_SCHEMA = "file_path string, result_state string, error_text string, first_failing_cell int"
@@ -74,41 +76,41 @@ def residual_sites(notebooks: DataFrame, legacy_catalog: str = LEGACY_CATALOG) -
 
 def change_coverage(notebooks: DataFrame, legacy_catalog: str = LEGACY_CATALOG) -> DataFrame:
     """A nested report per notebook with two readable texts: figures by category, and ``residual_sites``."""
-    category, residual = F.col("category"), F.col("residual")
+    category, original, residual = F.col("category"), ~F.col("migrated"), F.col("residual")
     tallies = (
         sites_of_both_texts(notebooks, legacy_catalog)
         .groupBy("notebook_id")
         .agg(
-            F.collect_list(F.when(~F.col("migrated"), category)).alias("required"),
+            *(F.count_if(original & (category == name)).alias(f"{name}_required") for name in CATEGORIES),
+            *(F.count_if(residual & (category == name)).alias(f"{name}_residual") for name in CATEGORIES),
             F.sort_array(F.collect_list(F.when(residual, F.struct(*SITE_COLUMNS)))).alias("residual_sites"),
         )
     )
-
-    def figures(*counted: str) -> Column:
-        required, left = (
-            F.size(F.filter(F.coalesce(categories, F.array()), lambda name: name.isin(*counted))).cast("bigint")
-            for categories in ("required", "residual_sites.category")
-        )
-        resolved = F.greatest(required - left, F.lit(0))
-        return record(required=required, residual=left, resolved=resolved, coverage=coverage(resolved, required))
-
     return (
         _comparable(notebooks)
         .join(tallies, "notebook_id", "left")
+        .fillna(0)
         .select(
             "notebook_id",
             "file_path",
-            figures("ansi").alias("ansi"),
-            figures("metastore").alias("metastore"),
-            figures("ansi", "metastore").alias("overall"),
+            *(_figures([name]).alias(name) for name in CATEGORIES),
+            _figures(CATEGORIES).alias("overall"),
             F.coalesce("residual_sites", F.array()).alias("residual_sites"),
         )
     )
 
 
+def _figures(categories: Sequence[str]) -> Column:
+    """Counts are pooled first, so new sites in one category cancel resolved ones in another."""
+    required = sum(F.col(f"{name}_required") for name in categories)
+    residual = sum(F.col(f"{name}_residual") for name in categories)
+    resolved = F.greatest(required - residual, F.lit(0))
+    return record(required=required, residual=residual, resolved=resolved, coverage=coverage(resolved, required))
+
+
 def coverage_by_category(reports: DataFrame) -> DataFrame:
     """The reports of :func:`change_coverage` with one row per notebook and category."""
-    figures = reports.unpivot("notebook_id", list(CATEGORIES), "category", "figures")
+    figures = reports.unpivot("notebook_id", [*CATEGORIES, "overall"], "category", "figures")
     return figures.select("notebook_id", "category", "figures.*")
 
 

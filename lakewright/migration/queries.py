@@ -16,36 +16,56 @@ from lakewright.sources.files import store_json
 
 
 def notebook_migration_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every .py notebook renamed and fixed for ANSI mode, with what is left to do."""
+    """Every .py notebook renamed and fixed for ANSI mode, with what is left to do.
+
+    The new sources are written out and measured like a hand migration; ``meets_gate`` says that nothing is left.
+    """
     notebooks, mapping = load_notebooks(spark, data_dir), load_mappings(spark, data_dir)
     return migrate_notebooks(notebooks, mapping, new_folder(spark, "migration")).drop("file_path")
 
 
 def change_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The required and resolved edits of each hand-migrated notebook, by category."""
+    """The required and resolved edits of each hand-migrated notebook, by category.
+
+    Three rows per notebook: 'ansi', 'metastore' and 'overall'. The written reports also list the sites that are
+    left.
+    """
     reports = coverage.change_coverage(load_notebooks(spark, data_dir))
     return coverage.coverage_by_category(store_json(reports, new_folder(spark, "change-reports")))
 
 
 def residual_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The places in the hand-migrated notebooks that still need a fix."""
+    """The places in the hand-migrated notebooks that still need a fix.
+
+    These are the sites that keep ``change_coverage`` below 1, with their positions in the migrated text.
+    """
     return coverage.residual_sites(load_notebooks(spark, data_dir))
 
 
 def execution_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each migrated notebook its trial run executed."""
+    """How much of each migrated notebook its trial run executed.
+
+    Cells after a failure are untested, so a low share says that more errors may be waiting.
+    """
     reports = coverage.execution_coverage(load_notebooks(spark, data_dir))
     stored = store_json(reports, new_folder(spark, "run-reports"))
     return stored.select("notebook_id", "succeeded", "executable_cells", "executed_cells", "coverage")
 
 
 def migration_scorecards(spark: SparkSession, data_dir: str, gate: float = 1.0) -> DataFrame:
-    """A pass or fail card per migrated notebook."""
+    """A pass or fail card per migrated notebook.
+
+    A notebook passes if its trial run succeeded, its change coverage reaches ``gate`` and none of its outputs
+    failed parity.
+    """
     return score_reports(spark, _report_folder(spark, data_dir), gate).drop("file_path")
 
 
 def migration_batch_summary(spark: SparkSession, data_dir: str, gate: float = 1.0) -> DataFrame:
-    """The success rate and mean coverages of all migrated notebooks."""
+    """The success rate and mean coverages of all migrated notebooks.
+
+    One row, in which every notebook weighs the same, whatever its size.
+    """
     return summarize_batch(spark, _report_folder(spark, data_dir), gate)
 
 

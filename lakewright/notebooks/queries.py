@@ -13,12 +13,19 @@ from lakewright.plans.workspace import new_folder
 
 
 def notebook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cell with its language and lines, and whether it is executable."""
+    """Every cell with its language and lines, and whether it is executable.
+
+    This is how all other notebook jobs see a file. An unreadable file has no cells.
+    """
     return split_cells(load_notebooks(spark, data_dir))
 
 
 def ansi_site_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every place whose behaviour changes under ANSI mode."""
+    """Every place whose behaviour changes under ANSI mode.
+
+    One row per cast, date parse, integer division, insert or quoted number in a code line, with its position and
+    how sure it is to be a risk. The findings are also written as JSON.
+    """
     findings = jobs.report_ansi_sites(load_notebooks(spark, data_dir), new_folder(spark, "ansi-sites"))
     return findings.drop("file_path")
 
@@ -29,42 +36,66 @@ def ansi_remediation_choice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ansi_cast_remediation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All notebooks with their casts rewritten to give null on error."""
+    """All notebooks with their casts rewritten to give null on error.
+
+    Comments and markdown are rewritten too. Every readable notebook is counted, and .py files are written out.
+    """
     return jobs.remediate_casts(load_notebooks(spark, data_dir), new_folder(spark, "casts")).drop("file_path")
 
 
 def ansi_flag_remediation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All .py notebooks with a cell that turns ANSI mode off."""
+    """All .py notebooks with a cell that turns ANSI mode off.
+
+    Unlike the cast rewrite this keeps the old behaviour of every construct, but it only puts off the real fix.
+    """
     report = jobs.remediate_with_flag(load_notebooks(spark, data_dir), new_folder(spark, "ansi-flag"))
     return report.drop("file_path")
 
 
 def mapping_draft(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A first old-to-new mapping of the legacy names that the notebooks really use."""
+    """A first old-to-new mapping of the legacy names that the notebooks really use.
+
+    Each new name has the placeholder catalog 'TODO', for a person to replace.
+    """
     return jobs.write_mapping_draft(load_notebooks(spark, data_dir), new_folder(spark, "mapping-draft"))
 
 
 def shadowed_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names that each notebook defines itself."""
+    """The names that each notebook defines itself.
+
+    A common table expression or temporary view hides a table of the same name, so renaming leaves these alone.
+    """
     return references.shadowed_names(load_notebooks(spark, data_dir))
 
 
 def legacy_reference_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every use of the legacy catalog in running code."""
+    """Every use of the legacy catalog in running code.
+
+    This includes back-quoted, spaced and USE forms, which the renaming cannot fix.
+    """
     return references.legacy_ref_sites(load_notebooks(spark, data_dir))
 
 
 def unmapped_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The legacy names that a notebook's mapping does not cover."""
+    """The legacy names that a notebook's mapping does not cover.
+
+    One row per cell and spelling. These would stay as they are, so the mapping should be completed first.
+    """
     return references.unmapped_refs(load_notebooks(spark, data_dir), load_mappings(spark, data_dir))
 
 
 def table_reference_remap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All notebooks with their legacy tables renamed by their workload's mapping."""
+    """All notebooks with their legacy tables renamed by their workload's mapping.
+
+    Renames are counted by form. The .py files are written out, and the unmapped names are listed beside them.
+    """
     notebooks, mapping = load_notebooks(spark, data_dir), load_mappings(spark, data_dir)
     return jobs.remap_references(notebooks, mapping, new_folder(spark, "remap")).drop("file_path")
 
 
 def rewrite_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line that the cast rewrite or the renaming would change."""
+    """Every line that the cast rewrite or the renaming would change.
+
+    Read it before running either of them. Nothing is written.
+    """
     return change_log(load_notebooks(spark, data_dir), load_mappings(spark, data_dir))

@@ -13,17 +13,26 @@ from lakewright.sources.files import store_json
 
 
 def ab_parity_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each output table is row for row the same in both runs."""
+    """Whether each output table is row for row the same in both runs.
+
+    Row order does not matter, repeats do, and null equals null. A changed row counts twice in ``differing_rows``.
+    """
     return run_parity(*load_sides(spark, data_dir))
 
 
 def ab_missing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the old run that the new run lacks."""
+    """The rows of the old run that the new run lacks.
+
+    A row is returned as often as the old run has it more often.
+    """
     return missing_rows(*load_sides(spark, data_dir))
 
 
 def ab_symmetric_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows by which the two runs differ, in both directions."""
+    """The rows by which the two runs differ, in both directions.
+
+    ``side`` names the run that has the surplus, so a changed row appears once in each version.
+    """
     return symmetric_diff(*load_sides(spark, data_dir))
 
 
@@ -33,7 +42,10 @@ def ab_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baseline_capture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored baseline of each old output table: row count, null fractions and checksum."""
+    """The stored baseline of each old output table: row count, null fractions and checksum.
+
+    Capture it while the old system still runs; afterwards it stands in for the old rows.
+    """
     old_rows, _ = load_sides(spark, data_dir)
     baseline = baselines.store_baseline(profile_table(old_rows, ["table_name"]), new_folder(spark, "baseline"))
     rates = (F.col("null_rates")[c].alias(f"{c}_null_rate") for c in old_rows.drop("table_name").columns)
@@ -41,13 +53,19 @@ def baseline_capture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baseline_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every check of a declared output against its baseline, with expected and actual values."""
+    """Every check of a declared output against its baseline, with expected and actual values.
+
+    This is the detail behind ``baseline_parity``. Outputs without a baseline have no rows.
+    """
     outputs = baselines.declared_outputs(load(spark, data_dir, "notebooks"), load(spark, data_dir, "workloads"))
     return baselines.single_checks(baselines.compare_to_baseline(outputs, *load_profiles(spark, data_dir)))
 
 
 def baseline_parity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each notebook's outputs still match the baseline stored from the old system."""
+    """Whether each notebook's outputs still match the baseline stored from the old system.
+
+    An output without a baseline is not evaluated, which is not a failure; one without new rows fails.
+    """
     folder = new_folder(spark, "parity")
     old_profiles, new_profiles = load_profiles(spark, data_dir)
     baseline = baselines.store_baseline(old_profiles, f"{folder}/baseline")

@@ -9,10 +9,16 @@ JOB_PREFIX = "flights_"
 
 
 def policy_violations(spark: SparkSession, data_dir: str, prefix: str = JOB_PREFIX) -> DataFrame:
-    """Each job that breaks the naming rule or lacks tags."""
+    """Each job that breaks the naming rule or lacks tags.
+
+    A wrong name has the severity 'deny' and missing tags 'warn', so a job can have two rows.
+    """
     return bundles.policy_violations(load(spark, data_dir, "workloads"), prefix)
 
 
 def bundle_policy_gate(spark: SparkSession, data_dir: str, prefix: str = JOB_PREFIX) -> DataFrame:
-    """Whether the policy lets each bundle deploy."""
+    """Whether the policy lets each bundle deploy.
+
+    Any denial blocks a bundle, warnings never do, and one that is not a JSON object is 'invalid'.
+    """
     return bundles.bundle_verdicts(load(spark, data_dir, "workloads"), prefix)

@@ -18,23 +18,36 @@ RAIL_LINES = ("Amber", "Cobalt", "Juniper", "Saffron")
 
 
 def ridership_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the export as a table in a new database and report what that holds."""
+    """Publish the export as a table in a new database and report what that holds.
+
+    The one row of counts and dates is taken from the stored table, so it proves what readers will get.
+    """
     return publish_ridership(spark, dataset_path(data_dir, "ridership"), new_database(spark, "ridership"))
 
 
 def ridership_yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """System-wide boardings per year."""
+    """System-wide boardings per year.
+
+    Null counts are ignored, and a year with nothing else totals 0.
+    """
     totals = group_totals(load(spark, data_dir, "ridership"), ["service_year"], "total_boardings")
     return totals.withColumnRenamed("total", "boardings")
 
 
 def ridership_line_day_stats(spark: SparkSession, data_dir: str, min_year: int = 2024) -> DataFrame:
-    """Count, mean and exact median of recent daily boardings per line and day type."""
+    """Count, mean and exact median of recent daily boardings per line and day type.
+
+    The median is there because spikes and closures distort the mean. Both are rounded to whole numbers, halves to
+    even.
+    """
     return line_day_stats(load(spark, data_dir, "ridership"), min_year)
 
 
 def ridership_station_year_average(spark: SparkSession, data_dir: str, min_year: int = 2023) -> DataFrame:
-    """Average daily boardings per station, line and year, busiest first."""
+    """Average daily boardings per station, line and year, busiest first.
+
+    ``day_count`` says how many rows stand behind an average, those without a count included.
+    """
     return station_year_average(load(spark, data_dir, "ridership"), min_year)
 
 
@@ -47,43 +60,65 @@ def ridership_line_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def ridership_year_line_pivot(
     spark: SparkSession, data_dir: str, lines: Sequence[str] = RAIL_LINES
 ) -> DataFrame:
-    """Mean daily boardings with a row per year and a column per line."""
+    """Mean daily boardings with a row per year and a column per line.
+
+    A line that did not run in a year has null there, so that a chart shows a gap rather than a zero.
+    """
     titles = {line: line.lower() for line in lines}
     ridership = load(spark, data_dir, "ridership")
     return pivot_mean(ridership, "service_year", "rail_line", "total_boardings", titles)
 
 
 def ridership_top_stations(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """The stations with the highest mean daily boardings."""
+    """The stations with the highest mean daily boardings.
+
+    ``place`` counts from 1 without ties; equal means go by line, then station.
+    """
     top = top_groups(load(spark, data_dir, "ridership"), ["rail_line", "station"], "total_boardings", k)
     return top.withColumnRenamed("mean", "mean_boardings")
 
 
 def ridership_median_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median daily boardings per line, day type and year."""
+    """Estimated median daily boardings per line, day type and year.
+
+    Each estimate is a value of its group. It takes one pass, where an exact median takes two.
+    """
     return median_estimates(load(spark, data_dir, "ridership"))
 
 
 def ridership_period_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every count with the demand level of its period."""
+    """Every count with the demand level of its period.
+
+    Dividing by the factor makes counts from before, during and after the slump comparable.
+    """
     counts = load(spark, data_dir, "ridership").select("station", "service_date", "total_boardings")
     return with_demand_factor(counts)
 
 
 def ridership_date_spine(spark: SparkSession, data_dir: str, end: date = date(2025, 12, 31)) -> DataFrame:
-    """A gapless calendar per station that shows which days were reported."""
+    """A gapless calendar per station that shows which days were reported.
+
+    It runs from each station's first report through ``end``, so that missing days can be counted and charted.
+    """
     return station_calendar(load(spark, data_dir, "ridership"), end)
 
 
 def ridership_scale_and_split(
     spark: SparkSession, data_dir: str, base_year: int = 2019, plan_year: int = 2026
 ) -> DataFrame:
-    """Planned daily boardings per station and fare product."""
+    """Planned daily boardings per station and fare product.
+
+    A station's weekday mean in the base year is scaled by fixed weekday, month and demand factors. Stations without
+    such a mean are left out.
+    """
     return demand_plan(load(spark, data_dir, "ridership"), base_year, plan_year)
 
 
 def ridership_demand_forecast(
     spark: SparkSession, data_dir: str, held_out_from: date = date(2025, 1, 1)
 ) -> DataFrame:
-    """Forecast and actual boardings for the days that the model was not allowed to see."""
+    """Forecast and actual boardings for the days that the model was not allowed to see.
+
+    The gap between ``predicted`` and ``actual`` tells how far a forecast of the coming year can be trusted.
+    """
     return backtest(load(spark, data_dir, "ridership"), held_out_from)

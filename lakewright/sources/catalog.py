@@ -1,5 +1,6 @@
 """An inventory of a live catalog."""
 
+import re
 from functools import partial
 
 import pyarrow as pa
@@ -60,10 +61,11 @@ def _inspect(spark: SparkSession, catalog: str, schema: str, table: str) -> dict
 
 def _describe(spark: SparkSession, name: str) -> dict:
     details = table_details(spark, name)
+    as_property = re.search(r"[\[ ,]metadata_location=([^,\]]+)", details.get("table properties", ""))
     return {
         "provider": details.get("provider", "").lower() or None,
         "storage_location": details.get("location") or None,
-        "metadata_location": details.get("metadata location") or None,
+        "metadata_location": details.get("metadata location") or (as_property and as_property[1]),
     }
 
 

@@ -12,20 +12,29 @@ WINDOW_END = datetime(2026, 3, 1)
 
 
 def spend_offenders(spark: SparkSession, data_dir: str, as_of: datetime = WINDOW_END) -> DataFrame:
-    """The users whose spend in a workspace passed $1,000 in the seven days up to ``as_of``."""
+    """The users whose spend in a workspace passed $1,000 in the seven days up to ``as_of``.
+
+    One row per user and workspace, with exact sums and the paths of the notebooks that ran.
+    """
     return alerts.spend_offenders(load(spark, data_dir, "usage_records"), as_of)
 
 
 def spend_notebook_breakdown(spark: SparkSession, data_dir: str, as_of: datetime = WINDOW_END) -> DataFrame:
-    """The spend of those users by notebook."""
+    """The spend of each offender by notebook.
+
+    ``cost_share`` shows where to start saving. Corrections can make it negative; a user's shares add up to 1.
+    """
     return alerts.notebook_breakdown(load(spark, data_dir, "usage_records"), as_of)
 
 
 def spend_alert_outbox(spark: SparkSession, data_dir: str, as_of: datetime = WINDOW_END) -> DataFrame:
-    """The messages to those users, as written to the outbox table of a new database."""
+    """One message per offender, as written to the outbox table of a new database."""
     return alerts.queue_alerts(load(spark, data_dir, "usage_records"), new_database(spark, "spend"), as_of)
 
 
 def spend_alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts that a daily check would have raised over the whole history."""
+    """The alerts that a daily check would have raised over the whole history.
+
+    Use it to see how often the rule would fire. ``is_new`` marks the first day of each run of alerts.
+    """
     return alerts.alert_history(load(spark, data_dir, "usage_records"))

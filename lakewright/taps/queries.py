@@ -14,22 +14,35 @@ def taps_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def taps_strict_cast_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which text columns would make a strict conversion fail, and on how many values."""
+    """Which text columns would make a strict conversion fail, and on how many values.
+
+    One row per column. Nulls are always accepted, and the empty string never is.
+    """
     return cast_rejections(load(spark, data_dir, "raw_taps"), conversions.TEXT_TYPES)
 
 
 def taps_legacy_cast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The integer columns as the old system's lenient casts produced them."""
+    """The integer columns as the old system's lenient casts produced them.
+
+    For results that have to match it exactly: '2.7' is 2, and 70000 is 4464 as a 16-bit number.
+    """
     return conversions.legacy_typed_taps(load(spark, data_dir, "raw_taps"))
 
 
 def taps_cast_mode_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw values that moving from lenient to null-on-error casts would lose."""
+    """The raw values that moving from lenient to null-on-error casts would lose.
+
+    One row per column and value, with the number that it used to give. Where there is none, the rewrite is safe.
+    """
     return conversions.cast_mode_drift(load(spark, data_dir, "raw_taps"), conversions.INTEGER_TYPES)
 
 
 def taps_parse_datetimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Date, timestamp and epoch seconds of each tap."""
+    """Date, timestamp and epoch seconds of each tap.
+
+    A day or time that is not exactly yyyy-MM-dd or HH:mm:ss, or does not exist, gives null and never rolls over.
+    Times are taken as UTC.
+    """
     return conversions.tap_times(load(spark, data_dir, "raw_taps"))
 
 

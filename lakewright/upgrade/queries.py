@@ -11,17 +11,27 @@ from lakewright.upgrade.runtimes import plan_upgrade_paths
 
 
 def upgrade_active_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rules that apply to each workload's jump."""
+    """The rules that apply to each workload's jump.
+
+    A rule applies if the jump crosses the Spark or Python release that brings its change, or if it names none.
+    """
     return active_rules(load(spark, data_dir, "workloads"))
 
 
 def upgrade_path_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of each workload's jump, with intermediate stops where it is too large."""
+    """The size of each workload's jump, with intermediate stops where it is too large.
+
+    Fewer changes land at once on a shorter leg, which makes a failed run easier to explain.
+    """
     return plan_upgrade_paths(load(spark, data_dir, "workloads"))
 
 
 def upgrade_risk_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of code that may break in its workload's upgrade."""
+    """Every line of code that may break in its workload's upgrade.
+
+    One row per line and active rule. The findings are written as JSON with advice, and so are the files that could
+    not be read.
+    """
     findings = readiness.report_upgrade_risks(*_code_base(spark, data_dir), new_folder(spark, "upgrade-risks"))
     return findings.drop("workload_id", "file_path", "advice")
 
@@ -32,7 +42,10 @@ def upgrade_scan_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upgrade_readiness_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each workload's findings by category, its verdict and its temporary bridge settings."""
+    """Each workload's findings by category, its verdict and its temporary bridge settings.
+
+    The verdict is 'ready', 'ready_with_changes' or 'blocked', and 'unknown' if a runtime label has no version.
+    """
     reports = readiness.report_readiness(*_code_base(spark, data_dir), new_folder(spark, "readiness"))
     return reports.select("workload_id", "findings", *readiness.CATEGORY_COUNTS, "verdict", "bridge_settings")
 
@@ -48,17 +61,26 @@ def upgrade_leg_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reader_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readers that an upgraded writer could lock out of a table."""
+    """The readers that an upgraded writer could lock out of a table.
+
+    One row per writer, table and other workload that reads it on a runtime below the writer's target.
+    """
     return dependencies.reader_impact(load(spark, data_dir, "workloads"))
 
 
 def upgrade_waves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All workloads in waves, readers before writers."""
+    """All workloads in waves, readers before writers.
+
+    Wave 0 waits for nobody. Workloads that wait for each other in a cycle, or for such a cycle, get no wave.
+    """
     return dependencies.upgrade_waves(load(spark, data_dir, "workloads"))
 
 
 def upgrade_cutover_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of workloads that must coordinate their cutover."""
+    """The groups of workloads that must coordinate their cutover.
+
+    A group holds all workloads that written tables link, however indirectly, and goes by its smallest id.
+    """
     return dependencies.cutover_groups(load(spark, data_dir, "workloads"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.functions.collections import look_up
-from lakewright.functions.logic import holds
+from lakewright.functions.logic import holds, let, record
 from lakewright.functions.versions import parse_version, version_number
 
 
@@ -66,48 +66,12 @@ def _with_components(jumps: DataFrame, runtimes: Runtimes) -> DataFrame:
 
 
 def plan_upgrade_paths(workloads: DataFrame, runtimes: Runtimes = RUNTIMES) -> DataFrame:
-    """The size of each workload's jump, whether it needs staging, and the listed runtimes to stop at.
-
-    Each leg goes as far as it can without needing staging itself.
-    """
-
-    def majors(start: Column, end: Column) -> Column:
-        return (version_number(end)[0] - version_number(start)[0]).try_cast("int")
-
-    def spark_minors(start: Column, end: Column) -> Column:
-        minors = {name: int(parts.spark.split(".")[1]) for name, parts in runtimes.items()}
-        return look_up(end, minors) - look_up(start, minors)
-
-    def too_far(start: Column, end: Column) -> Column:
-        return (majors(start, end) >= STAGING_MAJORS) | holds(spark_minors(start, end) >= STAGING_SPARK_MINORS)
-
-    def add_stop_if_needed(stops: Column, leg: Column) -> Column:
-        last_stop = F.coalesce(F.try_element_at(stops, F.lit(-1)), source)
-        return F.when(too_far(last_stop, leg["next"]), F.array_append(stops, leg["runtime"])).otherwise(stops)
-
+    """The size of each workload's jump, whether it needs staging, and the listed runtimes to stop at."""
     source, target = F.col("source_version"), F.col("target_version")
-    on_the_way = F.filter(
-        F.lit(list(runtimes)),
-        lambda name: (version_number(source) < version_number(name)) & (version_number(name) < version_number(target)),
-    )
-    following = F.array_append(F.slice("on_the_way", 2, len(runtimes)), target)
-    legs = F.transform("on_the_way", lambda name, at: F.struct(name.alias("runtime"), following[at].alias("next")))
     return (
         runtime_versions(workloads)
-        .withColumn("on_the_way", on_the_way)
-        .withColumns(
-            {
-                "runtime_majors": majors(source, target),
-                "spark_minors": spark_minors(source, target),
-                "needs_staging": too_far(source, target),
-            }
-        )
-        .withColumn(
-            "stops",
-            F.when(F.col("needs_staging"), F.aggregate(legs, F.array().cast("array<string>"), add_stop_if_needed))
-            .otherwise(F.array()),
-        )
-        .drop("on_the_way")
+        .withColumns(_jump_size(source, target, runtimes))
+        .withColumn("stops", F.when(F.col("needs_staging"), _stops(source, target, runtimes)).otherwise(F.array()))
     )
 
 
@@ -120,3 +84,29 @@ def upgrade_legs(workloads: DataFrame, runtimes: Runtimes = RUNTIMES) -> DataFra
     )
     legs = plans.select("workload_id", F.posexplode(ends).alias("position", "ends"))
     return _with_components(legs.select("workload_id", (F.col("position") + 1).alias("leg"), "ends.*"), runtimes)
+
+
+def _jump_size(start: Column, end: Column, runtimes: Runtimes) -> dict[str, Column]:
+    spark_minor = {name: int(parts.spark.split(".")[1]) for name, parts in runtimes.items()}
+    majors = (version_number(end)[0] - version_number(start)[0]).try_cast("int")
+    minors = look_up(end, spark_minor) - look_up(start, spark_minor)
+    too_far = (majors >= STAGING_MAJORS) | holds(minors >= STAGING_SPARK_MINORS)
+    return {"runtime_majors": majors, "spark_minors": minors, "needs_staging": too_far}
+
+
+def _stops(source: Column, target: Column, runtimes: Runtimes) -> Column:
+    """Walk along the listed runtimes on the way, and stop at one if the next is too far from the last stop."""
+
+    def on_the_way(name: Column) -> Column:
+        return (version_number(source) < version_number(name)) & (version_number(name) < version_number(target))
+
+    def stop_if_needed(stops: Column, step: Column) -> Column:
+        last_stop = F.coalesce(F.try_element_at(stops, F.lit(-1)), source)
+        too_far = _jump_size(last_stop, step["following"], runtimes)["needs_staging"]
+        return F.when(too_far, F.array_append(stops, step["runtime"])).otherwise(stops)
+
+    def steps_along(way: Column) -> Column:
+        return F.transform(way, lambda name, at: record(runtime=name, following=F.coalesce(F.get(way, at + 1), target)))
+
+    steps = let(F.filter(F.lit(list(runtimes)), on_the_way), steps_along)
+    return F.aggregate(steps, F.array().cast("array<string>"), stop_if_needed)

@@ -110,3 +110,13 @@ def upgrade_leg_findings(workload_id, path, notebooks):
         jump = {"workload": {"source_runtime": source, "target_runtime": target}}
         found = [row for n in notebooks for row in upgrade_risk_scan(n | jump) if leg == 1 or row[3] not in always]
         yield workload_id, leg, source, target, len(found), *by_category(found), bridges(found)
+
+
+def jump_size(workload):
+    ends = versions(workload)
+    if None in ends:
+        return workload["workload_id"], *ends, None, None, None
+    majors = number(ends[1])[0] - number(ends[0])[0]
+    listed = [number(RUNTIMES[end].spark)[1] for end in ends if end in RUNTIMES]
+    minors = listed[1] - listed[0] if len(listed) == 2 else None
+    return workload["workload_id"], *ends, majors, minors, majors >= 4 or (minors or 0) >= 2

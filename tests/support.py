@@ -13,7 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakewright.datasets import SCHEMAS, dataset_path
@@ -83,19 +83,19 @@ def assert_rows(df: DataFrame, expected: Iterable[tuple]) -> None:
     assert (surplus[:3], missing[:3]) == ([], []), f"{len(surplus)} surplus and {len(missing)} missing rows"
 
 
-def run_sql(statement: str, data_dir: str) -> duckdb.DuckDBPyConnection:
+def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a data folder."""
     connection = duckdb.connect()
     for table in SCHEMAS:
         connection.read_parquet(dataset_path(data_dir, table)).create_view(table)
-    return connection.execute(statement)
+    return connection.sql(statement).to_arrow_table()
 
 
 def assert_matches_sql(spark: SparkSession, query: Callable, data_dir: str) -> None:
-    """Assert that a query gives the columns and rows of its SQL."""
+    """Assert that a query gives the columns, types and rows of its SQL."""
     result, expected = query(spark, data_dir), run_sql(sql_of(query), data_dir)
-    assert result.columns == [column[0] for column in expected.description]
-    assert_rows(result, expected.fetchall())
+    assert result.schema.simpleString() == from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
+    assert_rows(result, expected.to_pylist())
 
 
 def queries_with_sql(*modules: ModuleType) -> list[Callable]:

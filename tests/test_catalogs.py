@@ -1,7 +1,9 @@
 """Audits of catalog inventories. All hosts, accounts and paths are made up."""
 
 from lakewright.catalogs import endpoints, federation, integrations, successors
-from tests.support import assert_rows, frame, read_json, rows
+from lakewright.catalogs.inventory import export_inventory
+from lakewright.datasets import load
+from tests.support import assert_rows, frame, read_json, rows, write_tree
 
 
 def uri(account: str, endpoint: str = "dfs", path: str = "") -> str:
@@ -130,3 +132,15 @@ def test_successors_are_proved_by_path_and_never_by_name(spark):
     proposals = rows(successors.propose_mapping(mapping, tables).orderBy("old_name"), "new_name", "status")
     verdicts = [row.status for row in successors.verify_mappings(mapping, tables).orderBy("old_name").collect()]
     assert list(zip(proposals, verdicts)) == list(cases.values())
+
+
+def test_an_exported_inventory_holds_the_metadata_files(spark, database, tmp_path):
+    write_tree(tmp_path, {"present.json": '{"location": "x"}'})
+    for table in ("present", "absent"):
+        properties = f"TBLPROPERTIES (metadata_location = '{tmp_path}/{table}.json', previous_metadata_location = 'x')"
+        spark.sql(f"CREATE TABLE {database}.{table} (id int) USING parquet {properties}")
+    spark.sql(f"CREATE VIEW {database}.view AS SELECT 1 AS id")
+
+    export_inventory(spark, f"{tmp_path}/catalog_tables.parquet", schemas=database)
+    exported = load(spark, str(tmp_path), "catalog_tables").select("table_name", "metadata_text", "read_error")
+    assert_rows(exported, [("present", '{"location": "x"}', None), ("absent", None, None), ("view", None, None)])

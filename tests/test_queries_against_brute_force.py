@@ -3,13 +3,17 @@
 import pytest
 
 from lakewright.catalogs import queries as catalogs
+from lakewright.evaluation import queries as evaluation
 from lakewright.migration import queries as migration
 from lakewright.notebooks import queries as notebook_queries
 from lakewright.parity import queries as parity
+from lakewright.policy import queries as policy
+from lakewright.spend import queries as spend
 from lakewright.upgrade import queries as upgrade
 from tests.awkward_corpus import write_awkward_corpus
 from tests.brute_force import notebooks as slow_notebooks
 from tests.brute_force import parity as slow_parity
+from tests.brute_force import texts as slow_texts
 from tests.brute_force import upgrade as slow_upgrade
 from tests.support import assert_rows, records
 
@@ -107,6 +111,11 @@ def test_leg_findings(spark, folder, notebooks):
     assert_rows(upgrade.upgrade_leg_findings(spark, folder), expected)
 
 
+def test_path_plan(spark, folder):
+    expected = map(slow_upgrade.jump_size, records(folder, "workloads"))
+    assert_rows(upgrade.upgrade_path_plan(spark, folder).drop("stops"), expected)
+
+
 def test_active_rules(spark, folder):
     expected = [row for w in records(folder, "workloads") for row in slow_upgrade.upgrade_active_rules(w)]
     assert_rows(upgrade.upgrade_active_rules(spark, folder), expected)
@@ -135,3 +144,18 @@ def test_parity_query(spark, folder, notebooks, measured, no_broadcast, query):
 def test_batch_summary(spark, folder, notebooks, measured):
     cards = [card for notebook in notebooks for card in slow_parity.migration_scorecards(notebook, measured)]
     assert_rows(migration.migration_batch_summary(spark, folder), [slow_parity.migration_batch_summary(cards)])
+
+
+def test_prompt_render(spark, data_dir):
+    expected = map(slow_texts.eval_prompt_render, records(data_dir, "eval_cases"))
+    assert_rows(evaluation.eval_prompt_render(spark, data_dir), expected)
+
+
+def test_policy_violations(spark, data_dir):
+    expected = [row for w in records(data_dir, "workloads") for row in slow_texts.policy_violations(w, "flights_")]
+    assert_rows(policy.policy_violations(spark, data_dir).drop("message"), expected)
+
+
+def test_alert_outbox(spark, data_dir):
+    expected = slow_texts.spend_alert_outbox(records(data_dir, "usage_records"), spend.WINDOW_END)
+    assert_rows(spend.spend_alert_outbox(spark, data_dir).drop("alert_date", "subject", "body"), expected)
