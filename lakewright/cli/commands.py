@@ -23,6 +23,7 @@ from lakewright.migration.migrate import migrate_notebooks
 from lakewright.migration.scorecards import summarize_batch
 from lakewright.notebooks import jobs
 from lakewright.notebooks import queries as notebook_queries
+from lakewright.notebooks.changes import change_log
 from lakewright.notebooks.corpus import read_source_pairs, read_sources
 from lakewright.notebooks.mapping import read_mapping
 from lakewright.operators.expectations import enforce
@@ -166,6 +167,14 @@ def remap(
     return report.drop("notebook_id", "new_text")
 
 
+def show_changes(
+    spark: SparkSession, roots: Sequence[str], *, mapping: str, target: str, default_database: str | None = None
+) -> DataFrame:
+    """Write every line that the cast rewrite or the renaming would change, before and after."""
+    changes = change_log(read_sources(spark, roots), read_mapping(spark, mapping, default_database))
+    return store_json(changes, target).drop("notebook_id")
+
+
 def migrate(
     spark: SparkSession, roots: Sequence[str], *, mapping: str, target: str, default_database: str | None = None
 ) -> DataFrame:
@@ -246,6 +255,7 @@ COMMANDS = (
     fix_ansi,
     draft_mapping,
     remap,
+    show_changes,
     migrate,
     measure_coverage,
     record_runs,

@@ -11,17 +11,24 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import Any, Literal, get_args, get_origin
 
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
+
 from lakewright import __version__
 from lakewright.cli.commands import COMMANDS, ready_made_queries
 from lakewright.operators.expectations import CheckFailed
 from lakewright.session import job_session
+from lakewright.sources.tables import TableInUse
 
 SHOWN_ROWS = 20
 SHOWN_CHARACTERS = 80
+GATE_FAILED, BAD_INPUT = 1, 2
+
+log = logging.getLogger("lakewright")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and show the start of its result. The exit status is 1 if a gate fails."""
+    """Run one command, show the start of its result, and return the exit status."""
     arguments = vars(build_parser().parse_args(argv))
     command = arguments.pop("command")
     if command is None:
@@ -29,16 +36,18 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
 
     logging.basicConfig(format="%(message)s")
-    logging.getLogger("lakewright").setLevel(logging.INFO)
+    log.setLevel(logging.INFO)
+    spark = job_session()
+    if "database" in arguments and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        log.warning("This session has no metastore, so its own catalog forgets all tables when the command ends")
     try:
-        result = command(job_session(), **arguments)
+        _show(command(spark, **arguments))
     except CheckFailed as failure:
         print(failure, file=sys.stderr)
-        return 1
-    if result is None:
-        print("Passed")
-    else:
-        result.show(SHOWN_ROWS, SHOWN_CHARACTERS)
+        return GATE_FAILED
+    except (AnalysisException, FileExistsError, FileNotFoundError, TableInUse) as error:
+        print(str(error).partition("\n")[0], file=sys.stderr)
+        return BAD_INPUT
     return 0
 
 
@@ -77,3 +86,10 @@ def _how_to_read(annotation: Any) -> dict[str, Any]:
 
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
+
+
+def _show(result: DataFrame | None) -> None:
+    if result is None:
+        print("Passed")
+    else:
+        result.show(SHOWN_ROWS, SHOWN_CHARACTERS)

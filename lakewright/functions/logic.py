@@ -32,6 +32,11 @@ def first_match(rules: Iterable[tuple[Column, Any]], default: Any = None) -> Col
     return F.lit(default) if chain is None else chain.otherwise(default)
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name; a dot in it does not reach into a struct."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def record(**fields: Any) -> Column:
     """A struct with the given field names. Values that are not columns become literals."""
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))

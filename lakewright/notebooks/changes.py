@@ -18,11 +18,11 @@ def change_log(notebooks: DataFrame, mapping: DataFrame, legacy_catalog: str = L
     patterns = [EXPLICIT_CAST, *name_places(legacy_catalog)]
 
     def lines_at_stake(parsed: DataFrame) -> DataFrame:
-        cells = parsed.select("notebook_id", "workload_id", "local_names", F.inline("cells"))
+        cells = parsed.select("notebook_id", "file_path", "workload_id", "local_names", F.inline("cells"))
         lines = candidate_lines(cells, patterns).where(any_of(p.matches("physical_line") for p in patterns))
         return lines.withColumnRenamed("physical_line", "text")
 
-    place = ["notebook_id", "cell_index", "line_index"]
+    place = ["notebook_id", "file_path", "cell_index", "line_index"]
     lines = rename_tables(notebooks, mapping, lines_at_stake, place, legacy_catalog)
     old = F.col("old_text")
     rewrites = F.array(

@@ -54,5 +54,5 @@ def remap_references(notebooks: DataFrame, mapping: DataFrame, target: str | Non
 def write_mapping_draft(notebooks: DataFrame, target: str, target_catalog: str = "TODO") -> DataFrame:
     """Write a draft mapping as CSV, sorted by old name, and return it. Once edited, it serves as the mapping."""
     draft = materialize(draft_mapping(notebooks, target_catalog)).orderBy("old_name")
-    write_csv(draft, target)
+    write_csv(draft.withColumnRenamed("draft_name", "new_name"), target)
     return draft

@@ -98,4 +98,4 @@ def rewrite_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Read it before running either of them. Nothing is written.
     """
-    return change_log(load_notebooks(spark, data_dir), load_mappings(spark, data_dir))
+    return change_log(load_notebooks(spark, data_dir), load_mappings(spark, data_dir)).drop("file_path")

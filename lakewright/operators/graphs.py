@@ -77,7 +77,8 @@ def longest_paths(edges: DataFrame) -> DataFrame:
 
 
 def _extend_paths(paths: DataFrame) -> DataFrame:
-    unfinished, weight = F.isnotnull("target"), F.col("weight")
+    """One iteration of :func:`longest_paths`. ``just_finished`` marks edges whose target had nothing left to do."""
+    unfinished, weight, branches = F.isnotnull("target"), F.col("weight"), F.col("branches")
     onward = (
         paths.groupBy("node")
         .agg(
@@ -88,16 +89,19 @@ def _extend_paths(paths: DataFrame) -> DataFrame:
         )
         .withColumnRenamed("node", "target")
     )
-    branches = F.col("branches")
-    continuations = F.array(
-        record(target=None, weight=weight + F.coalesce("finished_weight", F.lit(0))),
-        F.when(branches == 1, record(target=F.col("next_target"), weight=weight + F.col("next_weight")))
-        .when(branches > 1, record(target=F.col("target"), weight=weight)),
+
+    finish = record(target=None, weight=weight + F.coalesce("finished_weight", F.lit(0)))
+    skip_ahead = record(target=F.col("next_target"), weight=weight + F.col("next_weight"))
+    wait = F.struct("target", "weight")
+    continuations = F.array(finish, F.when(branches == 1, skip_ahead).when(branches > 1, wait))
+    extended = (
+        skew_join(paths.where(unfinished), onward, ["target"], "left", split_by="node")
+        .select("node", F.inline(continuations), (~holds(branches > 0)).alias("just_finished"))
+        .dropna(subset="weight")
     )
+    finished_before = paths.where(~unfinished).withColumn("just_finished", F.lit(False))
     return (
-        skew_join(paths, onward, ["target"], "left", split_by="node")
-        .select("node", (unfinished & ~holds(branches > 0)).alias("just_finished"), F.inline(continuations))
-        .dropna(subset="weight")
+        extended.unionByName(finished_before)
         .groupBy("node", "target")
         .agg(F.least(F.max(weight), F.lit(ENDLESS)).alias("weight"), F.max("just_finished").alias("just_finished"))
     )

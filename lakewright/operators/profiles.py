@@ -1,11 +1,11 @@
 """Whole-table profiles. Each reads the table once, however many columns it covers."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.functions.logic import all_of, record
+from lakewright.functions.logic import all_of, named
 
 # 2^14 registers give a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -18,10 +18,7 @@ def aggregate_to_rows(df: DataFrame, records: Iterable[Column]) -> DataFrame:
 
 def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Per column: the table's rows, its nulls and other values, and the null fraction (null if empty)."""
-    counts = aggregate_to_rows(
-        df,
-        (record(column_name=c, row_count=F.count("*"), filled=F.count(c)) for c in columns or df.columns),
-    )
+    counts = _per_column(df, columns or df.columns, "filled", F.count)
     nulls = F.col("row_count") - F.col("filled")
     return counts.select(
         "column_name",
@@ -34,10 +31,14 @@ def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
 
 def distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: the exact number of different non-null values, and the table's rows."""
-    return aggregate_to_rows(
-        df,
-        (record(column_name=c, distinct_count=F.count_distinct(c), row_count=F.count("*")) for c in columns),
-    )
+    return _per_column(df, columns, "distinct_count", F.count_distinct)
+
+
+def _per_column(df: DataFrame, columns: Sequence[str], title: str, measure: Callable[[Column], Column]) -> DataFrame:
+    """One row ``(column_name, <title>, row_count)`` per column."""
+    measures = F.map_from_arrays(F.lit(list(columns)), F.array(*(measure(named(column)) for column in columns)))
+    totals = df.agg(measures.alias("measures"), F.count("*").alias("row_count"))
+    return totals.select(F.explode("measures").alias("column_name", title), "row_count")
 
 
 def estimated_distinct(*columns: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.functions.arithmetic import exact_sum
-from lakewright.functions.logic import record
+from lakewright.functions.logic import named, record
 from lakewright.operators.expectations import CheckFailed
 from lakewright.plans.skew import repeat_rows
 
@@ -27,13 +27,13 @@ def table_checksum(columns: Sequence[str]) -> Column:
 
     Row order does not matter; column names and their order do. Timestamps count to the millisecond.
     """
-    return F.md5(exact_sum(F.crc32(F.to_json(F.struct(*columns), CHECKSUM_JSON))).cast("string"))
+    return F.md5(exact_sum(F.crc32(F.to_json(F.struct(*map(named, columns)), CHECKSUM_JSON))).cast("string"))
 
 
 def profile_table(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``row_count``, a map of ``null_rates`` by column, and ``checksum``, all from one pass."""
     columns = [column for column in df.columns if column not in by]
-    rates = [F.try_divide(F.count("*") - F.count(column), F.count("*")) for column in columns]
+    rates = [F.try_divide(F.count("*") - F.count(named(column)), F.count("*")) for column in columns]
     return df.groupBy(*by).agg(
         F.count("*").alias("row_count"),
         F.map_from_arrays(F.lit(columns), F.array(*rates)).alias("null_rates"),
@@ -59,7 +59,9 @@ def _occurrences(old: DataFrame, new: DataFrame) -> DataFrame:
     require_same_schema(old, new)
     both = old.withColumn("_is_old", F.lit(True)).union(new.withColumn("_is_old", F.lit(False)))
     is_old = F.col("_is_old")
-    return both.groupBy(*old.columns).agg(F.count_if(is_old).alias("_old"), F.count_if(~is_old).alias("_new"))
+    return both.groupBy(*map(named, old.columns)).agg(
+        F.count_if(is_old).alias("_old"), F.count_if(~is_old).alias("_new")
+    )
 
 
 def symmetric_diff(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -70,12 +72,12 @@ def symmetric_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     surplus = F.col("_old") - F.col("_new")
     side = F.when(surplus > 0, "old").otherwise("new")
     differing = _occurrences(old, new).where(surplus != 0)
-    return repeat_rows(differing.select(*old.columns, side.alias("side"), F.abs(surplus).alias("_n")), "_n")
+    return repeat_rows(differing.select("*", side.alias("side"), F.abs(surplus).alias("_n")), "_n").drop("_old", "_new")
 
 
 def missing_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows of ``old`` that ``new`` lacks, counting repeats."""
-    surplus = _occurrences(old, new).select(*old.columns, (F.col("_old") - F.col("_new")).alias("_n"))
+    surplus = _occurrences(old, new).withColumn("_n", F.col("_old") - F.col("_new")).drop("_old", "_new")
     return repeat_rows(surplus.where(F.col("_n") > 0), "_n")
 
 
@@ -101,7 +103,7 @@ def column_drift(old: DataFrame, new: DataFrame, by: Sequence[str] = ()) -> Data
     """
     require_same_schema(old, new)
     columns = [column for column in old.columns if column not in by]
-    cells = F.array(*(record(column_name=column, value=F.col(column).cast("string")) for column in columns))
+    cells = F.array(*(record(column_name=column, value=named(column).cast("string")) for column in columns))
     change = F.col("_new") - F.col("_old")
     return (
         _occurrences(old.select(*by, F.inline(cells)), new.select(*by, F.inline(cells)))

@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakewright.functions.logic import named
 from lakewright.plans.parallelism import task_count
 from lakewright.plans.sizes import broadcast_limit, is_small, planned_bytes
 
@@ -94,7 +95,7 @@ def repeat_rows(df: DataFrame, times: str) -> DataFrame:
     chunks = df.withColumn("_first", F.explode(first_copies))
     chunk_size = F.least(F.col(times) - F.col("_first"), F.lit(COPIES_PER_CHUNK))
     return (
-        chunks.repartition(task_count(df.sparkSession), *chunks.columns)
+        chunks.repartition(task_count(df.sparkSession), *map(named, chunks.columns))
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), chunk_size)))
         .drop(times, "_first", "_copy")
     )

@@ -8,10 +8,15 @@ from pyspark.sql.types import StructType
 
 from lakewright.functions.casts import as_type
 from lakewright.operators.conversion import CastMode, cast_columns
+from lakewright.sources.paths import exists
 
 DEFAULT_FORMAT = "parquet"
 
 
+class TableInUse(Exception):
+    """A table cannot take this write, because readers would not see all of its rows afterwards."""
+
+
 def quoted(*parts: str) -> str:
     """A multi-part SQL identifier in which every part is taken literally."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
@@ -75,8 +80,17 @@ def scan_table(spark: SparkSession, database: str, table: str) -> DataFrame:
     return spark.table(table_name(database, table))
 
 
+def _refuse_if_streamed(spark: SparkSession, database: str, table: str) -> None:
+    """A stream keeps a log of its files in the table's folder, and readers ignore all other files."""
+    if table_exists(spark, database, table):
+        location = table_details(spark, table_name(database, table)).get("location")
+        if location and exists(spark, f"{location}/_spark_metadata"):
+            raise TableInUse(f"{database}.{table} is filled by a stream and takes no batch writes")
+
+
 def _save(df: DataFrame, database: str, table: str, mode: str, fmt: str) -> DataFrame:
     create_database(df.sparkSession, database)
+    _refuse_if_streamed(df.sparkSession, database, table)
     df.write.saveAsTable(table_name(database, table), format=fmt, mode=mode)
     return scan_table(df.sparkSession, database, table)
 
@@ -108,6 +122,7 @@ def append_evolving(df: DataFrame, database: str, table: str, fmt: str = DEFAULT
     if not table_exists(spark, database, table):
         return append_table(df, database, table, fmt)
 
+    _refuse_if_streamed(spark, database, table)
     stored = {column.lower() for column in spark.table(name).columns}
     added = StructType([field for field in df.schema if field.name.lower() not in stored])
     if added.fields:
@@ -125,6 +140,7 @@ def insert_typed(df: DataFrame, database: str, table: str, mode: CastMode = "str
     A value that does not fit fails the insert in ``strict`` mode and is stored as null in ``try`` mode.
     """
     spark, name = df.sparkSession, table_name(database, table)
+    _refuse_if_streamed(spark, database, table)
     declared = spark.table(name).schema
     converted = cast_columns(df.toDF(*declared.names), {f.name: f.dataType for f in declared}, mode)
     converted.write.insertInto(name)

@@ -6,7 +6,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from lakewright.sources.tables import DEFAULT_FORMAT, create_database, create_table, table_name
+from lakewright.sources.paths import exists
+from lakewright.sources.tables import (
+    DEFAULT_FORMAT,
+    TableInUse,
+    create_database,
+    create_table,
+    table_exists,
+    table_name,
+)
 
 POLL_SECONDS = 1
 
@@ -34,9 +42,16 @@ def _finish(query: StreamingQuery) -> dict[str, int]:
 def stream_append(
     stream: DataFrame, database: str, table: str, checkpoint: str, fmt: str = DEFAULT_FORMAT
 ) -> dict[str, int]:
-    """Append a stream to a table exactly once, and return the totals of the counts that it observes."""
+    """Append a stream to a table exactly once, and return the totals of the counts that it observes.
+
+    The table belongs to its checkpoint. A new checkpoint is refused for a table that has files: Spark would hide
+    the rows of a batch load, or take the new batches for those of an earlier stream and skip them.
+    """
     spark, name = stream.sparkSession, table_name(database, table)
     create_database(spark, database)
+    is_first_run = not exists(spark, f"{checkpoint}/offsets")
+    if is_first_run and table_exists(spark, database, table) and spark.table(name).inputFiles():
+        raise TableInUse(f"{database}.{table} was not written from the checkpoint {checkpoint}")
     observed = _finish(_until_caught_up(stream, checkpoint).toTable(name, format=fmt))
     spark.catalog.refreshTable(name)
     return observed

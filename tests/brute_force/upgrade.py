@@ -114,9 +114,9 @@ def upgrade_leg_findings(workload_id, path, notebooks):
 
 def jump_size(workload):
     ends = versions(workload)
-    if None in ends:
+    majors = None if None in ends else number(ends[1])[0] - number(ends[0])[0]
+    if majors is None or abs(majors) >= 2**31:
         return workload["workload_id"], *ends, None, None, None
-    majors = number(ends[1])[0] - number(ends[0])[0]
     listed = [number(RUNTIMES[end].spark)[1] for end in ends if end in RUNTIMES]
     minors = listed[1] - listed[0] if len(listed) == 2 else None
     return workload["workload_id"], *ends, majors, minors, majors >= 4 or (minors or 0) >= 2

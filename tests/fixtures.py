@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from lakewright.plans.workspace import new_database
 from lakewright.session import local_session
+from tests.scrambled_tables import write_scrambled_tables
 from tests.support import settings
 
 
@@ -40,6 +41,14 @@ def data_dir(data_root, request) -> str:
     return str(data_root / request.param)
 
 
+@pytest.fixture(scope="session", params=["sample", "scrambled"])
+def any_data_dir(spark, data_dir, tmp_path_factory, request) -> str:
+    """Each data folder as it is, and with its values scrambled."""
+    if request.param == "sample":
+        return data_dir
+    return write_scrambled_tables(data_dir, tmp_path_factory.mktemp("scrambled"))
+
+
 @pytest.fixture
 def database(spark) -> str:
     return new_database(spark, "test")

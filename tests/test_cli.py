@@ -57,6 +57,8 @@ def test_scans_and_ansi_fixes(run, code, tmp_path):
     assert "ready_with_changes" in output
     run(f"scan-ansi {code}/jobs/crates.py --target {tmp_path}/sites")
     assert len(read_json(tmp_path / "sites")) == 8
+    assert "already exists" in run(f"scan-ansi {code} --target {tmp_path}/sites", status=2)
+    assert "No such file" in run(f"fix-ansi {code}/typo", status=2)
     assert "sites_rewritten" in run(f"fix-ansi {code}")
     run(f"fix-ansi {code} --mode flag --target {tmp_path}/fixed")
     assert read_tree(tmp_path / "fixed/sources").keys() == {"jobs/crates.py", "jobs/ships.py"}
@@ -66,6 +68,7 @@ def test_from_a_draft_mapping_to_scorecards(run, code, tmp_path):
     run(f"draft-mapping {code} --catalog lake --target {tmp_path}/mapping")
     assert "fully_qualified" in run(f"remap {code} --mapping {tmp_path}/mapping")
     mapping = f"--mapping {tmp_path}/mapping --default-database hive_metastore.harbour"
+    assert "try_cast" in run(f"show-changes {code} {mapping} --target {tmp_path}/changes")
     run(f"migrate {code} {mapping} --target {tmp_path}/new")
     assert 'FROM lake.harbour.ships")' in read_tree(tmp_path / "new/sources")["jobs/ships.py"]
     assert read_tree(tmp_path / "code")["jobs/ships.py"] == WITH_LEGACY_NAMES

@@ -36,6 +36,13 @@ def test_drift_tells_changed_values_from_lost_rows(sides):
     assert_rows(reconcile.column_drift(*sides), expected)
 
 
+def test_column_names_may_hold_dots_and_backticks(sides):
+    old, new = (side.toDF("a.b", "c`d") for side in sides)
+    assert [compare(old, new).count() for compare in (reconcile.missing_rows, reconcile.symmetric_diff)] == [3, 4]
+    assert_rows(reconcile.column_drift(old, new).select("column_name"), [("a.b",), ("c`d",)])
+    assert reconcile.profile_table(new).first().null_rates == {"a.b": 0.0, "c`d": 0.5}
+
+
 def test_the_gate_names_differing_tables_and_schemas(sides):
     old, new = sides
     enforce_run_parity(old, old.orderBy("n"))

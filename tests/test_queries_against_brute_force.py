@@ -85,7 +85,8 @@ def test_mapping_proposals(spark, folder, notebooks):
 
     def proposal(old_name):
         paths = [path for name, path, catalog in listed if catalog == "hive_metastore" and name.lower() == old_name]
-        found = {name for name, path, catalog in listed if path and path in paths and catalog != "hive_metastore"}
+        known = set(paths) - {None}
+        found = {name for name, path, catalog in listed if path in known and catalog != "hive_metastore"}
         status = {0: "missing" if paths else "unlisted", 1: "matched"}.get(len(found), "ambiguous")
         return old_name, found.pop() if status == "matched" else None, status
 
@@ -104,7 +105,7 @@ def test_rule_totals(spark, folder, notebooks):
 
 def test_leg_findings(spark, folder, notebooks):
     expected = []
-    for plan in upgrade.upgrade_path_plan(spark, folder).dropna(subset="runtime_majors").collect():
+    for plan in upgrade.upgrade_path_plan(spark, folder).dropna(subset=["source_version", "target_version"]).collect():
         own = [notebook for notebook in notebooks if notebook["workload_id"] == plan.workload_id]
         path = [plan.source_version, *plan.stops, plan.target_version]
         expected += slow_upgrade.upgrade_leg_findings(plan.workload_id, path, own)
@@ -146,16 +147,16 @@ def test_batch_summary(spark, folder, notebooks, measured):
     assert_rows(migration.migration_batch_summary(spark, folder), [slow_parity.migration_batch_summary(cards)])
 
 
-def test_prompt_render(spark, data_dir):
-    expected = map(slow_texts.eval_prompt_render, records(data_dir, "eval_cases"))
-    assert_rows(evaluation.eval_prompt_render(spark, data_dir), expected)
+def test_prompt_render(spark, any_data_dir):
+    expected = map(slow_texts.eval_prompt_render, records(any_data_dir, "eval_cases"))
+    assert_rows(evaluation.eval_prompt_render(spark, any_data_dir), expected)
 
 
-def test_policy_violations(spark, data_dir):
-    expected = [row for w in records(data_dir, "workloads") for row in slow_texts.policy_violations(w, "flights_")]
-    assert_rows(policy.policy_violations(spark, data_dir).drop("message"), expected)
+def test_policy_violations(spark, any_data_dir):
+    expected = [row for w in records(any_data_dir, "workloads") for row in slow_texts.policy_violations(w, "flights_")]
+    assert_rows(policy.policy_violations(spark, any_data_dir).drop("message"), expected)
 
 
-def test_alert_outbox(spark, data_dir):
-    expected = slow_texts.spend_alert_outbox(records(data_dir, "usage_records"), spend.WINDOW_END)
-    assert_rows(spend.spend_alert_outbox(spark, data_dir).drop("alert_date", "subject", "body"), expected)
+def test_alert_outbox(spark, any_data_dir):
+    expected = slow_texts.spend_alert_outbox(records(any_data_dir, "usage_records"), spend.WINDOW_END)
+    assert_rows(spend.spend_alert_outbox(spark, any_data_dir).drop("alert_date", "subject", "body"), expected)

@@ -22,8 +22,8 @@ JOINING_QUERIES = [
 
 
 @pytest.mark.parametrize("query", QUERIES)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(spark, query, data_dir)
+def test_query_matches_its_sql(spark, any_data_dir, query):
+    assert_matches_sql(spark, query, any_data_dir)
 
 
 @pytest.mark.parametrize("query", JOINING_QUERIES)
