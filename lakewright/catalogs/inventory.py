@@ -1,4 +1,4 @@
-"""Exporting a live catalog in the form that the audits read."""
+"""Reporting on a live catalog, and exporting it in the form that the audits read."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,17 @@ from lakewright.sources.files import store_parquet
 from lakewright.sources.trees import file_text
 
 
+def readability(inventory: DataFrame) -> DataFrame:
+    """A :func:`catalog_inventory` at a glance: each table's format, and whether it has a location and can be read."""
+    return inventory.select(
+        "table_name",
+        "provider",
+        F.isnotnull("storage_location").alias("has_location"),
+        F.isnull("read_error").alias("readable"),
+        "rows_read",
+    )
+
+
 def export_inventory(spark: SparkSession, target: str, catalog: str | None = None, schemas: str = "*") -> DataFrame:
     """Store a catalog's inventory as a ``catalog_tables`` table in the new folder ``target``, and return it.
 

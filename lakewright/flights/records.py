@@ -60,9 +60,9 @@ def stream_flight_files(spark: SparkSession, path: str, **options: str | int) ->
 
 def parse_flight_lines(lines: DataFrame) -> DataFrame:
     """Like :func:`read_flight_files`, for a table of raw lines ``(source_file, csv_line)``."""
-    fields = F.from_csv("csv_line", _text_schema().toDDL(), CSV_DIALECT).alias("fields")
-    parsed = lines.where(F.col("csv_line").rlike(NOT_BLANK)).select(fields, "source_file")
-    return _typed(parsed.select("fields.*", "source_file"))
+    # As a generator the parser runs once; as a plain column, each later filter would get a copy of it.
+    fields = F.inline(F.array(F.from_csv("csv_line", _text_schema().toDDL(), CSV_DIALECT)))
+    return _typed(lines.where(F.col("csv_line").rlike(NOT_BLANK)).select(fields, "source_file"))
 
 
 def is_header() -> Column:

@@ -75,9 +75,9 @@ def drop_table(spark: SparkSession, database: str, table: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {table_name(database, table)}")
 
 
-def scan_table(spark: SparkSession, database: str, table: str) -> DataFrame:
-    """A table or view by name."""
-    return spark.table(table_name(database, table))
+def scan_table(spark: SparkSession, database: str | None, table: str) -> DataFrame:
+    """A table or view by name; without a database, a temporary view or a table of the current one."""
+    return spark.table(quoted(table) if database is None else table_name(database, table))
 
 
 def _refuse_if_streamed(spark: SparkSession, database: str, table: str) -> None:

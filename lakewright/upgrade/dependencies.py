@@ -4,19 +4,14 @@ A write from a newer runtime can make a table unreadable for older ones, so read
 Table names are compared in lower case.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.functions.logic import holds, record
+from lakewright.functions.logic import record
 from lakewright.functions.versions import parse_version, version_number
-from lakewright.operators.graphs import connected_components, longest_paths
+from lakewright.operators.graphs import connected_components
 from lakewright.plans.skew import many_to_many_join, skew_join
-from lakewright.plans.workspace import materialize_if_large, materialize_measured
-
-# A table with more writers than this is *crowded*: its writers are never paired with its readers.
-CROWDED_ABOVE = 16
+from lakewright.plans.workspace import materialize_if_large
 
 
 def _tables(column: str) -> Column:
@@ -80,109 +75,3 @@ def cutover_groups(workloads: DataFrame) -> DataFrame:
     sizes = followers.groupBy("group_id").count()
     sized = skew_join(members, sizes, ["group_id"], "left", split_by="workload_id", key_source=lambda: followers)
     return sized.select("workload_id", "group_id", (F.coalesce("count", F.lit(0)) + 1).alias("group_size"))
-
-
-def upgrade_waves(workloads: DataFrame, crowded_above: int = CROWDED_ABOVE) -> DataFrame:
-    """The wave in which each workload can move: one after the last of the other readers of its tables.
-
-    A workload on a cycle of waiting, or behind one, has no wave.
-    """
-    uses = table_uses(workloads)
-    tables = (
-        uses.groupBy("table_name")
-        .agg(
-            F.count_if("reads").alias("readers"),
-            F.count_if("writes").alias("writers"),
-            F.min(F.when(F.col("reads") & F.col("writes"), F.col("workload_id"))).alias("insider"),
-        )
-        .where((F.col("readers") > 0) & (F.col("writers") > 0))
-    )
-    is_crowded = F.col("writers") > crowded_above
-    shared, counts = materialize_measured(
-        skew_join(uses, tables, ["table_name"], "inner", split_by="workload_id"), crowded=F.count_if(is_crowded)
-    )
-
-    waits = materialize_if_large(_direct_waits(shared.where(~is_crowded)))
-    edges = waits.select(_node("workload_id"), _node("reader_id"), F.lit(1)).toDF("node", "target", "weight")
-    reader_counts = waits.groupBy("workload_id").count()
-    if counts["crowded"]:
-        edges = edges.unionByName(_edges_through_tables(shared.where(is_crowded)))
-        reader_counts = _reader_counts_with_crowds(waits, shared.where(is_crowded))
-
-    waves = longest_paths(edges).select(F.col("node").try_cast("bigint").alias("workload_id"), "length")
-    direct_readers = F.coalesce("count", F.lit(0))
-    return (
-        workloads.select("workload_id")
-        .join(reader_counts, "workload_id", "left")
-        .join(waves, "workload_id", "left")
-        .select(
-            "workload_id",
-            direct_readers.alias("direct_readers"),
-            F.when(direct_readers == 0, 0).otherwise(F.col("length")).cast("int").alias("wave"),
-        )
-        .withColumn("blocked_by_cycle", F.isnull("wave"))
-    )
-
-
-def _node(workload_id: str) -> Column:
-    return F.col(workload_id).cast("string")
-
-
-def _direct_waits(uses: DataFrame) -> DataFrame:
-    """The distinct ``(workload_id, reader_id)`` of uncrowded tables: a bounded number for each read."""
-    reads = uses.where("reads").select("table_name", F.col("workload_id").alias("reader_id"))
-    writes = uses.where("writes").select("table_name", "workload_id")
-    waits = skew_join(reads, writes, ["table_name"], "inner", split_by="reader_id")
-    return waits.where(F.col("workload_id") != F.col("reader_id")).select("workload_id", "reader_id").distinct()
-
-
-def _edges_through_tables(uses: DataFrame) -> DataFrame:
-    """Waiting on crowded tables as edges from each writer to the table, and from the table to each reader.
-
-    A lone workload that does both must not wait for itself, so the first such ``insider`` is kept off the
-    table and the other writers wait for it directly. A second one does close a cycle, with the first.
-    """
-    workload, table = _node("workload_id"), F.concat(F.lit("table "), "table_name")
-    is_insider = F.col("workload_id").eqNullSafe(F.col("insider"))
-    edges = [
-        uses.where("writes").select(workload, table, F.lit(0)),
-        uses.where(F.col("reads") & ~is_insider).select(table, workload, F.lit(1)),
-        uses.where(F.col("writes") & ~is_insider).dropna(subset="insider").select(workload, _node("insider"), F.lit(1)),
-    ]
-    return reduce(DataFrame.union, edges).toDF("node", "target", "weight")
-
-
-def _reader_counts_with_crowds(waits: DataFrame, crowded: DataFrame) -> DataFrame:
-    """The exact ``count`` of distinct other readers per writer, given its uncrowded ``waits``.
-
-    A writer's crowded tables are taken most read first, and each adds the readers that no earlier one has.
-    That number depends only on the tables, so it is worked out once for all writers that share them.
-    """
-    by_popularity = F.when(F.col("writes"), F.struct(-F.col("readers"), "table_name"))
-    lists = materialize_if_large(
-        crowded.groupBy("workload_id").agg(
-            F.sort_array(F.collect_list(by_popularity))["table_name"].alias("written"),
-            F.collect_list(F.when(F.col("reads"), F.col("table_name"))).alias("read"),
-        )
-    )
-    steps = lists.select("workload_id", "written", F.posexplode("written").alias("position", "table_name"))
-    steps = steps.select("workload_id", "table_name", F.slice("written", 1, "position").alias("earlier"))
-    step = ["table_name", "earlier"]
-    readers = lists.select(F.col("workload_id").alias("reader_id"), "read")
-    reads = readers.withColumn("table_name", F.explode("read"))
-    added = (
-        skew_join(reads, steps.select(*step).distinct(), ["table_name"], "inner", split_by="reader_id")
-        .where(~F.arrays_overlap("read", "earlier"))
-        .groupBy(*step)
-        .count()
-    )
-
-    meet_in_a_crowd = holds(F.arrays_overlap("read", "written"))
-    waits = skew_join(waits, lists.drop("read"), ["workload_id"], "left", split_by="reader_id")
-    waits = skew_join(waits, readers, ["reader_id"], "left", split_by="workload_id")
-    parts = [
-        skew_join(steps, added, step, "inner", split_by="workload_id").select("workload_id", "count"),
-        lists.where(meet_in_a_crowd).select("workload_id", F.lit(-1)),
-        waits.where(~meet_in_a_crowd).select("workload_id", F.lit(1)),
-    ]
-    return reduce(DataFrame.union, parts).groupBy("workload_id").agg(F.sum("count").alias("count"))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakewright.datasets import load
 from lakewright.notebooks.inputs import load_notebooks
 from lakewright.plans.workspace import new_folder
-from lakewright.upgrade import dependencies, readiness
+from lakewright.upgrade import dependencies, readiness, waves
 from lakewright.upgrade.rules import active_rules
 from lakewright.upgrade.runtimes import plan_upgrade_paths
 
@@ -73,7 +73,7 @@ def upgrade_waves(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Wave 0 waits for nobody. Workloads that wait for each other in a cycle, or for such a cycle, get no wave.
     """
-    return dependencies.upgrade_waves(load(spark, data_dir, "workloads"))
+    return waves.upgrade_waves(load(spark, data_dir, "workloads"))
 
 
 def upgrade_cutover_groups(spark: SparkSession, data_dir: str) -> DataFrame:

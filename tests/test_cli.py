@@ -1,11 +1,14 @@
 """Every command, from its arguments to its output and exit status."""
 
 import json
+import re
 import shlex
 from collections.abc import Callable
+from pathlib import Path
 
 import pytest
 
+from lakewright.cli.commands import COMMANDS, ready_made_queries
 from lakewright.cli.main import main
 from lakewright.sources.tables import append_table
 from tests.sample_notebooks import ANSI_SENSITIVE, WITH_LEGACY_NAMES
@@ -105,3 +108,9 @@ def test_evaluation_with_a_model_given_by_name(run, tmp_path):
     task = {"task_id": 1, "task_description": "fine", "input_names": ["word"], "prompt_template": "Repeat {word}"}
     tasks = write_tree(tmp_path / "tasks", {"1.json": json.dumps(task)})
     assert "100.0" in run(f"evaluate {tasks} --model tests.scripted_model:scripted_model --target {tmp_path}/out")
+
+
+def test_every_query_and_command_is_documented():
+    root = Path(__file__).parents[1]
+    documented = set(re.findall(r"`([\w-]+)`", (root / "README.md").read_text() + (root / "docs/jobs.md").read_text()))
+    assert {*ready_made_queries(), *(command.__name__.replace("_", "-") for command in COMMANDS)} <= documented

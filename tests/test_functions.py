@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lakewright.functions.arithmetic import coerce_arithmetic, exact_sum, rounded_ratio, safe_divide
 from lakewright.functions.casts import legacy_parse, try_parse, wrap_around
 from lakewright.functions.collections import last_per_key, look_up, safe_element
-from lakewright.functions.datetimes import at_time, calendar_features, epoch_seconds, parse_date
+from lakewright.functions.datetimes import at_time, calendar_features, epoch_seconds, parse_date, parse_timestamp
 from lakewright.functions.documents import parse_json_strictly
 from lakewright.functions.logic import first_match
 from lakewright.functions.storage import ancestors, is_under, option_value, parse_storage_fields
@@ -99,7 +99,8 @@ def test_exact_sums_do_not_overflow(spark):
 def test_dates_must_be_real_and_exactly_written(check):
     rejected = ["2025-02-29", "2025-1-05", " 2025-01-05", "2025-01-05\n", "0000-01-01", "2025-01-05T00", None]
     check(parse_date, {"2024-02-29": date(2024, 2, 29), "1582-10-10": date(1582, 10, 10)} | dict.fromkeys(rejected))
-    check(lambda text: parse_date(text, "dd/MM/yyyy"), {"05/01/2025": date(2025, 1, 5), "junk": None})
+    by_pattern = {"05/01/2025": date(2025, 1, 5), "30/02/2025": None, "5/1/2025 x": None, "junk": None}
+    check(lambda text: parse_date(text, "dd/MM/yyyy"), by_pattern)
 
 
 def test_timestamps_ignore_the_session_time_zone(spark, check):
@@ -110,6 +111,8 @@ def test_timestamps_ignore_the_session_time_zone(spark, check):
     rejected = [("2025-01-01", "24:00:00"), ("2025-01-01", "1:00:00"), ("2025-13-01", "01:00:00"), (None, None)]
     with settings(spark, {"spark.sql.session.timeZone": "America/Vancouver"}):
         check(seconds, cases | dict.fromkeys(rejected), "day string, time string")
+        by_pattern = {"09.03.2025 02:30": 1741487400, "junk": None}
+        check(lambda text: F.unix_seconds(parse_timestamp(text, "dd.MM.yyyy HH:mm")), by_pattern)
 
 
 def test_weeks_start_on_monday(check):

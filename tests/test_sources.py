@@ -83,6 +83,11 @@ def test_a_table_name_is_never_read_as_sql(spark, database):
         tables.scan_table(spark, database, "t` --")
 
 
+def test_a_temporary_view_is_read_without_a_database(spark):
+    spark.range(2).createOrReplaceTempView("two_rows")
+    assert tables.scan_table(spark, None, "two_rows").count() == 2
+
+
 def test_a_test_copy_is_made_only_once(spark, database):
     first = rows(tables.sample_copy(spark.range(50), database, "copy", rows=10))
     assert len(set(first)) == 10

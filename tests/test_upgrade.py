@@ -7,6 +7,7 @@ import pytest
 from lakewright.upgrade import dependencies, readiness
 from lakewright.upgrade.rules import ANSI_BRIDGE, HARD_BLOCKER, RULES, TIME_PARSER_BRIDGE, Rule, active_rules
 from lakewright.upgrade.runtimes import plan_upgrade_paths
+from lakewright.upgrade.waves import CROWDED_ABOVE, upgrade_waves
 from tests.brute_force import upgrade as slow
 from tests.sample_notebooks import notebook_table
 from tests.support import assert_rows, frame, read_json, rows
@@ -111,12 +112,12 @@ def random_workloads(seed: int) -> list[dict]:
     return [{"workload_id": n, "tables_read": tables(n % 60), "tables_written": tables(n % 60)} for n in range(-9, 500)]
 
 
-@pytest.mark.parametrize("crowded_above", [0, 1, dependencies.CROWDED_ABOVE])
+@pytest.mark.parametrize("crowded_above", [0, 1, CROWDED_ABOVE])
 def test_waves_are_the_same_however_many_tables_count_as_crowded(spark, crowded_above):
     workloads = random_workloads(seed=3)
     expected = slow.upgrade_waves(workloads)
     assert {None, 0, 1, 2} <= {wave for _, _, wave, _ in expected}
-    assert_rows(dependencies.upgrade_waves(frame(spark, "workloads", workloads), crowded_above), expected)
+    assert_rows(upgrade_waves(frame(spark, "workloads", workloads), crowded_above), expected)
 
 
 def test_cutover_groups_of_random_workloads(spark, no_broadcast):
@@ -131,6 +132,6 @@ def test_the_writers_and_readers_of_a_popular_table_are_never_paired(spark):
         "IF(id % 2 = 0, array('log'), NULL) AS tables_read",
         "IF(id % 2 = 1, array('log'), NULL) AS tables_written",
     )
-    waves = dependencies.upgrade_waves(workloads).groupBy("direct_readers", "wave").count()
+    waves = upgrade_waves(workloads).groupBy("direct_readers", "wave").count()
     assert_rows(waves, [(0, 0, 100_000), (100_000, 1, 100_000)])
     assert rows(dependencies.cutover_groups(workloads).select("group_id", "group_size").distinct()) == [(0, 200_000)]
