@@ -11,17 +11,23 @@ from lakewright.notebooks.search import Pattern, find_sites
 from lakewright.operators.selection import where_costly
 
 # The ANSI-sensitive constructs, and how sure a match is to be a real risk.
-EXPLICIT_CAST = Pattern("EXPLICIT_CAST", r"(?<!\w)cast\s*\(", ["cast"])
+EXPLICIT_CAST = Pattern("EXPLICIT_CAST", r"(?<!\w)cast\s*\(", hints=["cast"], starts="c")
 CONSTRUCTS = (
     EXPLICIT_CAST,
     Pattern(
         "DATE_PARSE",
         r"\b(to_date|to_timestamp|to_unix_timestamp|unix_timestamp)\s*\(",
-        ["to_date", "_timestamp"],
+        hints=["to_date", "_timestamp"],
+        starts="tu",
+    ),
+    Pattern("INT_DIVISION", r"\bdiv\b", hints=["div"], starts="d"),
+    Pattern("INSERT_TYPED", r"\binsert\s+(into|overwrite)\b", hints=["insert"], starts="i"),
+    Pattern(
+        "IMPLICIT_NUMERIC",
+        r"""['"]\d+(\.\d+)?['"]\s*[-+*/]|[-+*/]\s*['"]\d+(\.\d+)?['"]""",
+        hints=["'", '"'],
+        starts="'\"-+*/",
     ),
-    Pattern("INT_DIVISION", r"\bdiv\b", ["div"]),
-    Pattern("INSERT_TYPED", r"\binsert\s+(into|overwrite)\b", ["insert"]),
-    Pattern("IMPLICIT_NUMERIC", r"""['"]\d+(\.\d+)?['"]\s*[-+*/]|[-+*/]\s*['"]\d+(\.\d+)?['"]""", ["'", '"']),
 )
 CONFIDENCE = {
     "EXPLICIT_CAST": "high",

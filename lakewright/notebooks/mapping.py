@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lakewright.functions.text import strip, unicode_regex
 from lakewright.sources.files import scan_csv
 
+# The catalog that tables are moved out of. Another one has to be given in lower case too.
 LEGACY_CATALOG = "hive_metastore"
 
 

@@ -14,7 +14,7 @@ from lakewright.plans.skew import KEY_SAMPLE, skew_join
 
 # Ways of defining a local name, which is the first group. A match may span the lines of a cell.
 LOCAL_DEFINITIONS = (
-    Pattern("first common table", r"\bwith\s+([a-z_]\w*)\s+as\s*\(", ["with"]),
+    Pattern("first common table", r"\bwith\s+([a-z_]\w*)\s+as\s*\(", ["with"], starts="w"),
     Pattern("further common table", r",\s*([a-z_]\w*)\s+as\s*\(", [","]),
     Pattern(
         "SQL view", r"create\s+(?:or\s+replace\s+)?(?:global\s+)?temp(?:orary)?\s+view\s+([a-z_]\w*)", ["view"]
@@ -25,10 +25,10 @@ LOCAL_DEFINITIONS = (
 
 def legacy_forms(legacy_catalog: str = LEGACY_CATALOG) -> tuple[Pattern, Pattern]:
     """The ways of using the legacy catalog: a table's name, back-quoted or spaced too, and ``USE``."""
-    catalog, hints = re.escape(legacy_catalog), [legacy_catalog]
+    catalog, hints, starts = re.escape(legacy_catalog), [legacy_catalog], f"`{legacy_catalog[0]}"
     return (
-        Pattern("name", rf"(?<![\w.`])`?{catalog}`?\s*\.\s*`?[a-z_]\w*`?\s*\.\s*`?[a-z_]\w*`?", hints),
-        Pattern("use", rf"(?<![\w.`])use\s+`?{catalog}`?\b", hints),
+        Pattern("name", rf"(?<![\w.`])`?{catalog}`?\s*\.\s*`?[a-z_]\w*`?\s*\.\s*`?[a-z_]\w*`?", hints, starts),
+        Pattern("use", rf"(?<![\w.`])use\s+`?{catalog}`?\b", hints, starts="u"),
     )
 
 

@@ -4,6 +4,7 @@ Unicode-aware, case-blind patterns are slow, and nearly all lines match none. Ea
 plain substrings of which a match must contain one, and it is run only on the texts that do.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -23,17 +24,22 @@ _LOOKALIKES, _THEIR_ASCII = "ſıİ", "sii"
 
 @dataclass(frozen=True)
 class Pattern:
-    """A named regular expression. Every match contains one of the lower-case ASCII ``hints``, if given."""
+    """A named regular expression, and two optional facts about it that only make the search faster.
+
+    Every match contains one of the lower-case ASCII ``hints``, and begins with a character of ``starts``.
+    """
 
     name: str
     regex: str
     hints: Sequence[str] = ("",)
+    starts: str = ""
     ignore_case: bool = True
 
     @cached_property
     def compiled(self) -> Column:
         """The expression as Spark's regex functions take it."""
-        return F.lit(unicode_regex(self.regex, self.ignore_case))
+        guarded = f"(?=[{re.escape(self.starts)}])(?:{self.regex})" if self.starts else self.regex
+        return F.lit(unicode_regex(guarded, self.ignore_case))
 
     def hinted_in(self, folded: Column) -> Column:
         """A cheap test of a text's :func:`fold` that is true whenever the pattern matches the text."""
@@ -105,10 +111,13 @@ def find_sites(cells: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
 
 def _marked_matches(line: Column) -> Column:
     """The ``(column_index, matched_text)`` of each pair of marks, in time linear in the length of the line."""
-    texts = F.regexp_extract_all(line, F.lit(f"{MARK}([^{MARK}]*){MARK}"))
-    marks = F.array_compact(F.transform(F.split(line, ""), lambda character, at: F.when(character == MARK, at)))
+    first_mark = F.array(F.instr(line, MARK) - 1)
+    all_marks = F.array_compact(F.transform(F.split(line, ""), lambda character, at: F.when(character == MARK, at)))
+
+    def locate(texts: Column) -> Column:
+        def at(marks: Column) -> Column:
+            return F.transform(texts, lambda text, n: record(column_index=marks[n * 2] - n * 2, matched_text=text))
 
-    def located(offsets: Column) -> Column:
-        return F.transform(texts, lambda text, n: record(column_index=offsets[n * 2] - n * 2, matched_text=text))
+        return let(F.when(F.size(texts) == 1, first_mark).otherwise(all_marks), at)
 
-    return let(marks, located)
+    return let(F.regexp_extract_all(line, F.lit(f"{MARK}([^{MARK}]*){MARK}")), locate)
