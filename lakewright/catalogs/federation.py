@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lakewright.catalogs.endpoints import STORAGE_DOMAIN, endpoint_workarounds, settings_of, user_tables
 from lakewright.functions.logic import any_of, holds
 from lakewright.functions.storage import ancestors, is_under, option_value, without_trailing_slashes
-from lakewright.plans.skew import skew_join
+from lakewright.plans.skew import merge_join, skew_join
 from lakewright.plans.workspace import materialize_if_large
 from lakewright.sources.files import write_json
 
@@ -93,7 +93,7 @@ def direct_read_eligibility(
     }
     reasons = F.array_compact(F.array(*(F.when(found, reason) for reason, found in obstacles.items())))
     return (
-        federated.join(authorized, "table_id", "left")
+        merge_join(federated, authorized, "table_id", "left")
         .select("table_id", reasons.alias("reasons"))
         .withColumn("eligible", F.size("reasons") == 0)
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.logic import first_match, record
 from lakewright.notebooks.mapping import LEGACY_CATALOG
-from lakewright.plans.skew import many_to_many_join, skew_join
+from lakewright.plans.skew import many_to_many_join, merge_join, skew_join
 from lakewright.plans.workspace import materialize_if_large
 
 
@@ -54,7 +54,7 @@ def propose_mapping(old_names: DataFrame, tables: DataFrame, legacy_catalog: str
         .groupBy("old_name")
         .agg(F.when(first == last, first).alias("new_name"), status.alias("status"))
     )
-    return old_names.select("old_name").join(proposals, "old_name", "left").fillna({"status": "unlisted"})
+    return merge_join(old_names.select("old_name"), proposals, "old_name", "left").fillna({"status": "unlisted"})
 
 
 def verify_mappings(mapping: DataFrame, tables: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from lakewright.notebooks.mapping import LEGACY_CATALOG
 from lakewright.notebooks.references import legacy_forms, reference_key
 from lakewright.notebooks.search import find_sites
 from lakewright.operators.selection import where_costly
+from lakewright.plans.skew import merge_join
 from lakewright.sources.files import scan_json
 
 CATEGORIES = ("ansi", "metastore")
@@ -87,8 +88,7 @@ def change_coverage(notebooks: DataFrame, legacy_catalog: str = LEGACY_CATALOG)
         )
     )
     return (
-        _comparable(notebooks)
-        .join(tallies, "notebook_id", "left")
+        merge_join(_comparable(notebooks), tallies, "notebook_id", "left")
         .fillna(0)
         .select(
             "notebook_id",

@@ -10,6 +10,7 @@ from lakewright.notebooks.cells import assemble_source, exported_cell_texts, has
 from lakewright.notebooks.corpus import write_sources
 from lakewright.notebooks.renaming import FORMS, rename_in_sources
 from lakewright.plans.parallelism import run_together
+from lakewright.plans.skew import merge_join
 from lakewright.sources.files import store_json, store_parquet
 
 
@@ -22,8 +23,7 @@ def migrated_sources(notebooks: DataFrame, mapping: DataFrame) -> DataFrame:
         (remediation == "flag", assemble_source(with_setting_cell(exported_cell_texts(renamed)))),
     ]
     return (
-        rename_in_sources(exports, mapping)
-        .join(choose_remediation(exports), "notebook_id", "left")
+        merge_join(rename_in_sources(exports, mapping), choose_remediation(exports), "notebook_id", "left")
         .select(
             "notebook_id",
             "file_path",
@@ -49,5 +49,5 @@ def migrate_notebooks(notebooks: DataFrame, mapping: DataFrame, target: str, gat
     ]
     reports, _ = run_together(notebooks.sparkSession, writes)
     overall = reports.select("notebook_id", "overall.required", "overall.residual", "overall.coverage")
-    measured = migrated.drop("old_text").join(overall, "notebook_id", "left")
+    measured = merge_join(migrated.drop("old_text"), overall, "notebook_id", "left")
     return measured.withColumn("meets_gate", F.col("coverage") >= gate)

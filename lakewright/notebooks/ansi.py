@@ -9,6 +9,7 @@ from lakewright.functions.text import unicode_regex
 from lakewright.notebooks.cells import MARK, assemble_source, cell_rows, has_extension, is_readable, with_cells
 from lakewright.notebooks.search import Pattern, find_sites
 from lakewright.operators.selection import where_costly
+from lakewright.plans.skew import merge_join
 
 # The ANSI-sensitive constructs, and how sure a match is to be a real risk.
 EXPLICIT_CAST = Pattern("EXPLICIT_CAST", r"(?<!\w)cast\s*\(", hints=["cast"], starts="c")
@@ -72,13 +73,8 @@ def choose_remediation(notebooks: DataFrame) -> DataFrame:
     )
     sites = F.col("sites")
     remediation = first_match([(sites == 0, "none"), (sites == F.col("explicit_cast"), "cast")], "flag")
-    return (
-        where_costly(notebooks, is_readable())
-        .select("notebook_id")
-        .join(found, "notebook_id", "left")
-        .fillna(0)
-        .withColumn("remediation", remediation)
-    )
+    readable = where_costly(notebooks, is_readable()).select("notebook_id")
+    return merge_join(readable, found, "notebook_id", "left").fillna(0).withColumn("remediation", remediation)
 
 
 def _mark_casts(text: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.plans.parallelism import spread
-from lakewright.plans.skew import skew_join
+from lakewright.plans.skew import merge_join, skew_join
 from lakewright.plans.workspace import materialize_if_large
 from lakewright.sources.trees import contained_path, scan_text_corpus, write_text_tree
 
@@ -34,8 +34,7 @@ def read_numbered_sources(spark: SparkSession, roots: Sequence[str]) -> DataFram
 def read_source_pairs(spark: SparkSession, original_root: str, migrated_root: str) -> DataFrame:
     """Like :func:`read_sources`, with the ``migrated_text`` at the same path of a second tree, if any."""
     migrated = read_sources(spark, [migrated_root]).select("file_path", F.col("source_text").alias("migrated_text"))
-    # The optimizer only knows the size of the file list, and would take the texts for small enough to broadcast.
-    return read_sources(spark, [original_root]).join(migrated.hint("merge"), "file_path", "left")
+    return merge_join(read_sources(spark, [original_root]), migrated, "file_path", "left")
 
 
 def write_sources(notebooks: DataFrame, text_column: str, root: str) -> None:

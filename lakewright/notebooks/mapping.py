@@ -1,15 +1,17 @@
 """Old-to-new table name mappings.
 
-The jobs take a mapping as rows ``(workload_id, old_name, new_name, in_default_database)``, since it can be as
+The jobs take a mapping as rows ``(workload_id, old_name, in_default_database, new_name)``, since it can be as
 large as its workload. Names are trimmed and the old one is lower-cased. An entry is valid if the old name is
 ``<legacy catalog>.db.table`` and the new one is not empty; the last valid entry of an old name wins.
 """
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewright.functions.collections import last_per_key
+from lakewright.functions.logic import let, record
 from lakewright.functions.text import strip, unicode_regex
 from lakewright.sources.files import scan_csv
 
@@ -18,9 +20,9 @@ LEGACY_CATALOG = "hive_metastore"
 
 
 def workload_mappings(workloads: DataFrame, legacy_catalog: str = LEGACY_CATALOG) -> DataFrame:
-    """The mappings that the workloads hold in ``name_mapping``."""
-    entries = workloads.select("*", F.posexplode("name_mapping").alias("position", "entry"))
-    return _valid_entries(entries.select("*", "entry.*"), legacy_catalog)
+    """The mappings that the workloads hold in ``name_mapping``. Each is cleaned on its own row, without a shuffle."""
+    entries = F.transform("name_mapping", lambda entry: _cleaned(entry, legacy_catalog))
+    return _as_mapping(workloads.select("workload_id", "default_database", F.inline(last_per_key(entries, "old_name"))))
 
 
 def read_mapping(
@@ -31,23 +33,26 @@ def read_mapping(
     legacy_catalog: str = LEGACY_CATALOG,
 ) -> DataFrame:
     """One workload's mapping from CSV with a header and two columns, the old name and the new."""
-    entries = scan_csv(spark, path, "old_name string, new_name string", header=True).withColumns(
-        {
-            "workload_id": F.lit(workload_id).cast("bigint"),
-            "default_database": F.lit(default_database).cast("string"),
-            "position": F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()),
-        }
-    )
-    return _valid_entries(entries, legacy_catalog)
-
-
-def _valid_entries(entries: DataFrame, legacy_catalog: str) -> DataFrame:
-    old_name, new_name = F.col("old_name"), F.col("new_name")
-    well_formed = old_name.rlike(unicode_regex(rf"\A{re.escape(legacy_catalog)}\.\w+\.\w+\z"))
-    in_default = F.substring_index(old_name, ".", 2).eqNullSafe(F.lower(strip(F.col("default_database"))))
-    return (
-        entries.withColumns({"old_name": F.lower(strip(old_name)), "new_name": strip(new_name)})
-        .where(well_formed & (new_name != ""))
-        .groupBy("workload_id", old_name, in_default.alias("in_default_database"))
-        .agg(F.max_by(new_name, "position").alias("new_name"))
+    position = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    entries = (
+        scan_csv(spark, path, "old_name string, new_name string", header=True)
+        .select(_cleaned(F.struct("old_name", "new_name"), legacy_catalog).alias("entry"), position.alias("position"))
+        .dropna(subset="entry")
+        .groupBy("entry.old_name")
+        .agg(F.max_by("entry.new_name", "position").alias("new_name"))
+        .withColumn("workload_id", F.lit(workload_id).cast("bigint"))
+        .withColumn("default_database", F.lit(default_database).cast("string"))
     )
+    return _as_mapping(entries)
+
+
+def _cleaned(entry: Column, legacy_catalog: str) -> Column:
+    """An entry with its names in normal form, or null if it is not valid."""
+    legacy_name = unicode_regex(rf"\A{re.escape(legacy_catalog)}\.\w+\.\w+\z")
+    normal = record(old_name=F.lower(strip(entry["old_name"])), new_name=strip(entry["new_name"]))
+    return let(normal, lambda names: F.when(names["old_name"].rlike(legacy_name) & (names["new_name"] != ""), names))
+
+
+def _as_mapping(entries: DataFrame) -> DataFrame:
+    in_default = F.substring_index("old_name", ".", 2).eqNullSafe(F.lower(strip(F.col("default_database"))))
+    return entries.select("workload_id", "old_name", in_default.alias("in_default_database"), "new_name")

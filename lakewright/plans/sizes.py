@@ -1,7 +1,15 @@
-"""What the optimizer knows about the size of a DataFrame. Asking runs no job."""
+"""How large a DataFrame is, and whether it may be broadcast.
+
+The optimizer's estimates start from compressed files and ignore exploded lists, so a table that looks like a
+few megabytes can hold many millions of rows.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+# An estimate this many times under the broadcast limit is trusted without counting the rows.
+SAFETY_FACTOR = 100
+MAX_BROADCAST_ROWS = 500_000
+
 
 def planned_bytes(df: DataFrame) -> int:
     """The estimate by which Spark decides whether to broadcast ``df``. Behind a join it is far too high."""
@@ -22,3 +30,9 @@ def broadcast_limit(spark: SparkSession) -> int:
 def is_small(*frames: DataFrame) -> bool:
     """Whether everything that the frames read is under the broadcast limit, so that no plan for them is slow."""
     return sum(map(input_bytes, frames)) <= broadcast_limit(frames[0].sparkSession)
+
+
+def is_underestimated(df: DataFrame) -> bool:
+    """Whether Spark would broadcast ``df`` although it has too many rows. Only a doubtful case is counted."""
+    limit = broadcast_limit(df.sparkSession)
+    return limit / SAFETY_FACTOR < planned_bytes(df) <= limit and df.count() > MAX_BROADCAST_ROWS

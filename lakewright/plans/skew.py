@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.logic import named
 from lakewright.plans.parallelism import task_count
-from lakewright.plans.sizes import broadcast_limit, is_small, planned_bytes
+from lakewright.plans.sizes import broadcast_limit, is_small, is_underestimated, planned_bytes
 
 # The most keys that one join splits. Any other key holds less than 1/HOT_KEYS of the rows.
 HOT_KEYS = 1024
@@ -36,11 +36,13 @@ def skew_join(
 
     ``lookup`` must have few rows per key, and ``split_by`` must name a column that varies within a hot key.
 
-    A join that Spark will broadcast, or whose inputs are small, needs no help. Otherwise one pass without a
+    A lookup of a size that is safe to broadcast needs no help, nor do small inputs. Otherwise one pass without a
     shuffle finds the hot keys. Their rows are dealt over several tasks, and only their lookup rows are copied.
     If ``rows`` is costly to compute, ``key_source`` builds a cheaper frame for that pass.
     """
-    if planned_bytes(lookup) <= broadcast_limit(rows.sparkSession) or is_small(rows, lookup):
+    if is_underestimated(lookup):
+        lookup = lookup.hint("merge")
+    elif planned_bytes(lookup) <= broadcast_limit(rows.sparkSession) or is_small(rows, lookup):
         return rows.join(lookup, list(on), how)
     key = _key_hash(rows, on)
     rows, lookup, salt = _salted(rows, lookup, key, hot_keys(key_source() if key_source else rows, key), [split_by])
@@ -55,7 +57,12 @@ def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> D
     hot_left, hot_right = hot_keys(left, key), hot_keys(right, key)
     left, right, left_salt = _salted(left, right, key, hot_left, left_columns, "_left_salt")
     right, left, right_salt = _salted(right, left, key, hot_right, right_columns, "_right_salt")
-    return left.join(right, [*on, *left_salt, *right_salt]).drop(*left_salt, *right_salt)
+    return merge_join(left, right, [*on, *left_salt, *right_salt]).drop(*left_salt, *right_salt)
+
+
+def merge_join(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """An equi-join of two tables that both grow with the data and have no hot keys. Neither is broadcast."""
+    return left.join(right.hint("merge"), on, how)
 
 
 def hot_keys(rows: DataFrame, key: Column) -> dict:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakewright.functions.arithmetic import exact_sum
 from lakewright.functions.datetimes import calendar_features
 from lakewright.operators.joins import date_spine, period_lookup
+from lakewright.plans.skew import merge_join
 
 # Demand relative to 2019, by the first day of each period. Before the first period it is 1.
 DEMAND_PERIODS = {
@@ -45,7 +46,7 @@ def station_calendar(ridership: DataFrame, end: date) -> DataFrame:
     days = date_spine(first_days, "station", F.col("first_day"), end, "service_date").drop("first_day")
     reports = ridership.select("station", "service_date").distinct().withColumn("reported", F.lit(True))
     features = calendar_features(F.col("service_date"))
-    return days.join(reports, ["station", "service_date"], "left").select(
+    return merge_join(days, reports, ["station", "service_date"], "left").select(
         "station",
         "service_date",
         *(feature.alias(name) for name, feature in features.items()),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakewright.functions.logic import record
 from lakewright.functions.versions import parse_version, version_number
 from lakewright.operators.graphs import connected_components
-from lakewright.plans.skew import many_to_many_join, skew_join
+from lakewright.plans.skew import many_to_many_join, merge_join, skew_join
 from lakewright.plans.workspace import materialize_if_large
 
 
@@ -70,7 +70,7 @@ def cutover_groups(workloads: DataFrame) -> DataFrame:
     edges = skew_join(uses, first_writers, ["table_name"], "inner", split_by="workload_id")
     followers = connected_components(edges.withColumnRenamed("workload_id", "a")).toDF("workload_id", "group_id")
 
-    members = workloads.select("workload_id").join(followers, "workload_id", "left")
+    members = merge_join(workloads.select("workload_id"), followers, "workload_id", "left")
     members = members.withColumn("group_id", F.coalesce("group_id", "workload_id"))
     sizes = followers.groupBy("group_id").count()
     sized = skew_join(members, sizes, ["group_id"], "left", split_by="workload_id", key_source=lambda: followers)

@@ -10,7 +10,7 @@ from lakewright.functions.text import unicode_regex
 from lakewright.notebooks.cells import cell_rows, has_extension, unreadable
 from lakewright.notebooks.search import candidate_lines, snippet
 from lakewright.plans.parallelism import run_together
-from lakewright.plans.skew import skew_join
+from lakewright.plans.skew import merge_join, skew_join
 from lakewright.sources.files import store_json, write_json
 from lakewright.sources.trees import SOURCE_EXTENSIONS
 from lakewright.upgrade.rules import BRIDGEABLE, CODE_CHANGE, HARD_BLOCKER, RULES, Rule, applies, rule_table
@@ -150,7 +150,7 @@ def _with_findings(jumps: DataFrame, notebooks: DataFrame, rules: Sequence[Rule]
         "bridge_settings": F.array_distinct(F.array_compact(bridges)),
     }
     return (
-        jumps.join(counts, "workload_id", "left")
+        merge_join(jumps, counts, "workload_id", "left")
         .withColumn("active_rules", F.array_compact(F.transform(rule_table(rules), if_active)))
         .withColumns(figures)
         .drop("matches", "with_unconditional")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.logic import holds
 from lakewright.operators.graphs import longest_paths
-from lakewright.plans.skew import skew_join
+from lakewright.plans.skew import merge_join, skew_join
 from lakewright.plans.workspace import materialize_if_large, materialize_measured
 from lakewright.upgrade.dependencies import table_uses
 
@@ -39,8 +39,8 @@ def upgrade_waves(workloads: DataFrame, crowded_above: int = CROWDED_ABOVE) -> D
     direct_readers = F.coalesce("count", F.lit(0))
     return (
         workloads.select("workload_id")
-        .join(reader_counts, "workload_id", "left")
-        .join(waves, "workload_id", "left")
+        .transform(merge_join, reader_counts, "workload_id", "left")
+        .transform(merge_join, waves, "workload_id", "left")
         .select(
             "workload_id",
             direct_readers.alias("direct_readers"),

@@ -54,6 +54,12 @@ def test_a_small_lookup_is_broadcast_without_salt(spark, facts):
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
 
 
+@pytest.mark.parametrize(("copies", "broadcast"), [(2, True), (20, False)])
+def test_a_lookup_that_only_looks_small_is_counted_before_it_is_broadcast(spark, facts, copies, broadcast):
+    lookup = spark.range(50_000).selectExpr(f"explode(sequence(id * {copies}, (id + 1) * {copies} - 1)) AS key")
+    assert ("BroadcastHashJoin" in physical_plan(skew_join(facts, lookup, ["key"], "left", split_by="id"))) == broadcast
+
+
 def test_only_keys_above_a_fair_share_are_hot(facts):
     assert set(hot_keys(facts, F.coalesce("key", F.lit(-1)))) == {7, -1}
     assert hot_keys(facts, F.col("id")) == {}
