@@ -1,6 +1,7 @@
 """Catalog tables. Names are always handled as identifiers and never spliced into SQL as they are."""
 
 from itertools import dropwhile
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from lakewright.operators.conversion import CastMode, cast_columns
 from lakewright.sources.paths import exists
 
 DEFAULT_FORMAT = "parquet"
+PLAIN_FILE_FORMATS = ("parquet", "orc", "json", "csv")
 
 
 class TableInUse(Exception):
@@ -101,8 +103,21 @@ def append_table(df: DataFrame, database: str, table: str, fmt: str = DEFAULT_FO
 
 
 def overwrite_table(df: DataFrame, database: str, table: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
-    """Replace the table's rows and schema, creating it if absent, and return it."""
-    return _save(df, database, table, "overwrite", fmt)
+    """Replace the table's rows and schema, creating it if absent, and return it.
+
+    Spark empties a table of plain files before it writes. Such a table is therefore built under another name
+    and swapped in, so that readers keep the old rows during the write and after a failed one.
+    """
+    spark = df.sparkSession
+    if fmt not in PLAIN_FILE_FORMATS or not table_exists(spark, database, table):
+        return _save(df, database, table, "overwrite", fmt)
+
+    _refuse_if_streamed(spark, database, table)
+    successor = f"{table}_{uuid4().hex}"
+    _save(df, database, successor, "errorifexists", fmt)
+    drop_table(spark, database, table)
+    spark.sql(f"ALTER TABLE {table_name(database, successor)} RENAME TO {quoted(table)}")
+    return scan_table(spark, database, table)
 
 
 def sample_copy(

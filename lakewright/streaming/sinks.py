@@ -12,6 +12,7 @@ from lakewright.sources.tables import (
     TableInUse,
     create_database,
     create_table,
+    overwrite_table,
     table_exists,
     table_name,
 )
@@ -58,7 +59,7 @@ def stream_append(
 
 
 def for_each_batch(
-    stream: DataFrame, checkpoint: str, store: Callable[[DataFrame], None], mode: str = "append"
+    stream: DataFrame, checkpoint: str, store: Callable[[DataFrame], object], mode: str = "append"
 ) -> None:
     """Hand each micro-batch to ``store``, which must be safe to repeat: a failed batch is replayed."""
     writer = _until_caught_up(stream, checkpoint).outputMode(mode)
@@ -67,7 +68,8 @@ def for_each_batch(
 
 def refresh_summary(aggregate: DataFrame, database: str, table: str, checkpoint: str) -> None:
     """Keep a table equal to a streaming aggregate with few groups, whose totals live in the checkpoint."""
-    spark, name = aggregate.sparkSession, table_name(database, table)
+    spark = aggregate.sparkSession
+    for_each_batch(aggregate, checkpoint, lambda totals: overwrite_table(totals, database, table), "complete")
+    # Until the first rows arrive there is no batch, and the summary is empty.
     create_table(spark, database, table, aggregate.schema.toNullable())
-    for_each_batch(aggregate, checkpoint, lambda rows: rows.write.insertInto(name, overwrite=True), "complete")
-    spark.catalog.refreshTable(name)
+    spark.catalog.refreshTable(table_name(database, table))

@@ -72,11 +72,21 @@ def test_written_trees_stay_inside_their_new_root(spark, tmp_path):
 def test_append_overwrite_and_drop(spark, database):
     tables.append_table(spark.range(2), database, "t")
     assert_rows(tables.append_table(spark.range(1), database, "t"), [(0,), (0,), (1,)])
-    assert_rows(tables.overwrite_table(frame(spark, "name string", [("x",)]), database, "t"), [("x",)])
+    replaced = tables.overwrite_table(frame(spark, "name string", [("x",)]), f"spark_catalog.{database}", "t")
+    assert_rows(replaced, [("x",)])
+    assert [table.name for table in spark.catalog.listTables(database) if not table.isTemporary] == ["t"]
     tables.drop_table(spark, database, "t")
     assert not tables.table_exists(spark, database, "t")
 
 
+def test_a_failed_overwrite_keeps_the_old_table(spark, database):
+    tables.overwrite_table(spark.range(2), database, "t")
+    with pytest.raises(Exception, match="made-up crash"):
+        tables.overwrite_table(spark.range(9).where("assert_true(id < 5, 'made-up crash') IS NULL"), database, "t")
+    assert_rows(tables.scan_table(spark, database, "t"), [(0,), (1,)])
+    assert [table.name for table in spark.catalog.listTables(database) if not table.isTemporary] == ["t"]
+
+
 def test_a_table_name_is_never_read_as_sql(spark, database):
     tables.append_table(spark.range(1), database, "t")
     with pytest.raises(AnalysisException, match="TABLE_OR_VIEW_NOT_FOUND"):
