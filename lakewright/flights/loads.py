@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakewright.flights.records import read_flight_files, stream_flight_files, to_raw_rows
 from lakewright.flights.reports import delay_summary
-from lakewright.sources.tables import append_evolving, append_table, overwrite_table, scan_table
+from lakewright.session import side_session
+from lakewright.sources.tables import append_evolving, append_table, overwrite_table, scan_table, table_name
 from lakewright.streaming.sinks import refresh_summary, stream_append
 from lakewright.streaming.sources import stream_table
 
 RAW_TABLE = "flights_raw"
 SUMMARY_TABLE = "flights_summary"
+# A stream keeps one state store per shuffle partition, and carriers times years need only a few.
+SUMMARY_PARTITIONS = 4
 
 log = logging.getLogger(__name__)
 
@@ -62,6 +65,8 @@ def stream_summary(
 ) -> DataFrame:
     """Stream new files into the raw table, add its new rows to the summary table, and return that."""
     stream_flights(spark, source, database, checkpoints, **options)
-    summary = delay_summary(stream_table(spark, database, RAW_TABLE))
+    few_partitions = side_session(spark, {"spark.sql.shuffle.partitions": str(SUMMARY_PARTITIONS)})
+    summary = delay_summary(stream_table(few_partitions, database, RAW_TABLE))
     refresh_summary(summary, database, SUMMARY_TABLE, f"{checkpoints}/{SUMMARY_TABLE}")
+    spark.catalog.refreshTable(table_name(database, SUMMARY_TABLE))
     return scan_table(spark, database, SUMMARY_TABLE)

@@ -1,4 +1,4 @@
-"""Spark sessions for running the jobs outside a notebook."""
+"""Spark sessions: for running the jobs outside a notebook, and for a step that needs settings of its own."""
 
 import os
 from collections.abc import Mapping
@@ -27,3 +27,13 @@ def job_session() -> SparkSession:
     """The running session, else the one that ``spark-submit`` has configured, else a local one."""
     submitted = "PYSPARK_GATEWAY_PORT" in os.environ
     return SparkSession.builder.getOrCreate() if submitted or SparkSession.getActiveSession() else local_session()
+
+
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session with the tables and settings of ``spark`` apart from the given ones, which ``spark`` does not get."""
+    side = spark.newSession()
+    changed_since_start = dict(spark.conf.getAll.items() - side.conf.getAll.items())
+    for key, value in {**changed_since_start, **settings}.items():
+        side.conf.set(key, value)
+    side.catalog.setCurrentCatalog(spark.catalog.currentCatalog())
+    return side
