@@ -1,5 +1,8 @@
 """Paths on whichever file system the session is configured for."""
 
+import re
+
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -31,3 +34,8 @@ def create_folder(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"Refusing to write into an existing path: {path}")
     file_system, folder = _resolve(spark, path)
     file_system.mkdirs(folder)
+
+
+def connect(uri: str) -> tuple[fs.FileSystem, str]:
+    """For use in tasks: the file system of a URI, and the path in it. PyArrow calls Hadoop's S3 schemes ``s3``."""
+    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
