@@ -107,9 +107,14 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def hash_words(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each distinct word, and for each word the place of its hash."""
-    coded = words.cast(pa.binary()).dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct)), coded.indices.to_numpy()
+    coded = words.dictionary_encode()
+    return hash_texts(coded.dictionary), coded.indices.to_numpy()
+
+
+def hash_texts(texts: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each text."""
+    encoded = texts.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(texts))
 
 
 def scramble(values: np.ndarray, seed: int = 0) -> np.ndarray:

@@ -12,6 +12,7 @@ A folder holds one file per range of ``doc_id`` and a manifest. A file is, with
 4. the footer ``FOOTER``.
 """
 
+import string
 import struct
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -86,7 +87,8 @@ def write_token_planes(
     rows always give the same files.
 
     ``tokenizer_path`` is a JSON file of the ``tokenizers`` library. Set ``by_word`` if that tokenizer drops white
-    space and never looks across it. Each worker then encodes a word only once, which is several times faster.
+    space, and starts afresh there and wherever punctuation follows a letter. Each worker then encodes a word only
+    once, which is several times faster.
     """
     spark = documents.sparkSession
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
@@ -212,4 +214,20 @@ def _encoder(definition: str, by_word: bool) -> Encoder:
         return np.concatenate(ids), np.concatenate(counts)
 
     memo = PieceMemo(encode_words)
-    return (lambda texts: memo.encode(*split_words(texts))) if by_word else encode_texts
+    in_added_tokens = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    marks = set(string.punctuation) - set(in_added_tokens)
+    return (lambda texts: memo.encode(*split_words(_set_apart(texts, marks)))) if by_word else encode_texts
+
+
+def _set_apart(texts: pa.Array, marks: set[str]) -> pa.Array:
+    """The texts with a space before each of the ASCII ``marks`` that follows an ASCII letter."""
+    encoded = texts.cast(pa.binary()).to_pylist()
+    joined, offsets = b"".join(encoded), offsets_of([len(text) for text in encoded])
+
+    def among(characters: Iterable[str]) -> np.ndarray:
+        return np.frombuffer(joined.translate(bytes(chr(byte) in characters for byte in range(256))), bool)
+
+    cuts = np.flatnonzero(among(string.ascii_letters)[:-1] & among(marks)[1:]) + 1
+    spaced = np.insert(np.frombuffer(joined, np.uint8), cuts, ord(" "))
+    moved = (offsets + np.searchsorted(cuts, offsets)).astype(np.int32)
+    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(moved), pa.py_buffer(spaced))

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lakewright.llm.batches import as_lists, offsets_of
+from lakewright.llm.batches import as_lists, hash_texts, offsets_of
 
 ID_TYPE = np.dtype("<u4")
 MEMO_BYTES = 64 * 1024 * 1024
@@ -40,8 +40,9 @@ class PieceMemo:
 
     def __init__(self, encode_new: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], capacity: int = MEMO_BYTES):
         self.encode_new, self.capacity = encode_new, capacity
-        self.pieces = pa.array([], pa.string())
-        self.ids = pa.array([], pa.list_(pa.uint32()))
+        self.pieces, self.ids = pa.array([None], pa.string()), pa.array([[]], pa.list_(pa.uint32()))
+        # The sorted hashes of the pieces, and the place of each one's piece. The first piece equals no other.
+        self.hashes, self.places = np.zeros(1, np.uint64), np.zeros(1, int)
 
     def encode(self, pieces: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """From flat pieces and each text's offsets to flat ids and each text's offsets."""
@@ -50,19 +51,24 @@ class PieceMemo:
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[offsets]
 
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
-        wanted_at = pc.index_in(self.pieces, distinct).fill_null(-1).to_numpy()
-        known = np.flatnonzero(wanted_at >= 0)
-        places = np.full(len(distinct), -1)
-        places[wanted_at[known]] = known
-
-        new = distinct.filter(places < 0)
-        if len(new):
-            places[places < 0] = len(self.pieces) + np.arange(len(new))
+        hashes = hash_texts(distinct)
+        order = np.argsort(hashes)
+        hashes, pieces = hashes[order], distinct.take(order)
+        ranks = np.searchsorted(self.hashes, hashes)
+        places = self.places.take(ranks, mode="clip")
+
+        is_new = pc.not_equal(self.pieces.take(places), pieces).fill_null(True).to_numpy(zero_copy_only=False)
+        if len(new := pieces.filter(is_new)):
             ids, counts = self.encode_new(new.to_numpy(zero_copy_only=False).tolist())
+            places[is_new] = len(self.pieces) + np.arange(len(new))
             self.pieces = pa.concat_arrays([self.pieces, new])
             self.ids = pa.concat_arrays([self.ids, as_lists(ids, offsets_of(counts))])
+            self.hashes = np.insert(self.hashes, ranks[is_new], hashes[is_new])
+            self.places = np.insert(self.places, ranks[is_new], places[is_new])
 
+        places[order] = places.copy()
         found = self.ids.take(places)
-        if self.pieces.nbytes + self.ids.nbytes > self.capacity:
-            self.pieces, self.ids = distinct, found
+        size = sum(part.nbytes for part in (self.pieces, self.ids, self.hashes, self.places))
+        if len(found) and size > self.capacity:
+            self.pieces, self.ids, self.hashes, self.places = distinct, found, hashes, order
         return found
