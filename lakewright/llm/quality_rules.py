@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from lakewright.functions.logic import let, record
 from lakewright.llm.corpus import shingle_at, whole_text, window_starts, words_of
 
-BUCKETS = 65_536
-PRIOR_COUNT = 5.0
-# A document goes if its average n-gram is about a twentieth less likely in trusted text than in the corpus.
-MIN_SCORE = -0.05
+BUCKETS = 131_072
+PRIOR_COUNT = 0.5
+MIN_DEVIATIONS = 3.0
+# A document goes if its average n-gram is about a tenth less likely in trusted text than in the corpus.
+MIN_SCORE = -0.1
 
 SYMBOLS = "[#*$%&|<>]"
 MIN_WORDS = 10
@@ -30,13 +31,14 @@ MAX_REPEAT_PERCENT = 20
 
 
 def fit_log_ratios(
-    trusted: DataFrame, raw: DataFrame, buckets: int = BUCKETS, prior_count: float = PRIOR_COUNT
+    trusted: DataFrame, raw: DataFrame, buckets: int = BUCKETS, min_deviations: float = MIN_DEVIATIONS
 ) -> list[float]:
     """Per bucket, the log of its probability in the texts of ``trusted`` over that in the texts of ``raw``.
 
     All n-grams of both tables are counted, and one row per bucket is collected. The raw counts are scaled to the
-    trusted total before ``prior_count`` is added to both, so a bucket with little evidence is near 0. If either
-    table has no words, all ratios are 0.
+    trusted total before ``PRIOR_COUNT`` is added to both. Counts that differ by no more than ``min_deviations``
+    standard deviations of chance are taken as equal; otherwise a small target would condemn good documents merely for
+    not being in it. If either table has no words, all ratios are 0.
     """
 
     def n_grams(texts: DataFrame, is_trusted: bool) -> DataFrame:
@@ -48,7 +50,9 @@ def fit_log_ratios(
     trusted_total, raw_total = sum(row[1] for row in counts), sum(row[2] for row in counts)
     ratios = [0.0] * buckets
     for bucket, in_trusted, in_raw in counts if raw_total else []:
-        ratios[bucket] = math.log((in_trusted + prior_count) / (in_raw * trusted_total / raw_total + prior_count))
+        expected = in_raw * trusted_total / raw_total
+        if abs(in_trusted - expected) > min_deviations * math.sqrt(max(in_trusted, expected)):
+            ratios[bucket] = math.log((in_trusted + PRIOR_COUNT) / (expected + PRIOR_COUNT))
     return ratios
 
 

@@ -21,9 +21,9 @@ def test_counts_equal_the_plain_ones_and_decide_alone_without_a_target(spark):
 
 def test_the_score_is_the_mean_log_ratio_of_words_and_pairs(spark):
     raw = corpus(spark, [(1, "a b"), (2, "a c")])
-    ratios = fit_log_ratios(raw.where("doc_id = 1"), raw, prior_count=1)
+    ratios = fit_log_ratios(raw.where("doc_id = 1"), raw, min_deviations=0)
     scores = dict(rows(assess_quality(raw, ratios), "doc_id", "score"))
-    assert scores == pytest.approx({1: 2 * math.log(2 / 1.5) / 3, 2: 2 * math.log(1 / 1.5) / 3}, abs=1e-4)
+    assert scores == pytest.approx({1: 2 * math.log(1.5) / 3, 2: 2 * math.log(0.5) / 3}, abs=1e-4)
 
 
 def test_junk_goes_and_unlabelled_prose_stays_without_python_or_a_shuffle(spark):
