@@ -54,7 +54,8 @@ def stream_flights(
     spark: SparkSession, source: str, database: str, checkpoints: str, **options: str | int
 ) -> StreamedLoad:
     """Append the flights of all files that earlier runs with the same ``checkpoints`` have not loaded."""
-    rows = to_raw_rows(stream_flight_files(spark, source, **options), report_to="dropped")
+    records = stream_flight_files(spark, source, f"{checkpoints}/flight_copies", **options)
+    rows = to_raw_rows(records, report_to="dropped")
     dropped = stream_append(rows, database, RAW_TABLE, f"{checkpoints}/{RAW_TABLE}")
     log.info("Rows dropped by each admission rule: %s", dropped)
     return StreamedLoad(scan_table(spark, database, RAW_TABLE), dropped)

@@ -6,10 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.flights.loads import RAW_TABLE, SUMMARY_TABLE, append_flights
-from lakewright.flights.records import ARR_TIME_TITLE, DELAY_TYPES, admission_rules, is_header, read_flight_files
+from lakewright.flights.records import (
+    ARR_TIME_TITLE,
+    DELAY_TYPES,
+    admission_rules,
+    is_header,
+    parse_flight_lines,
+    read_flight_files,
+)
 from lakewright.functions.logic import all_of, holds, record
 from lakewright.operators.expectations import count_violations, enforce
 from lakewright.operators.profiles import aggregate_to_rows
+from lakewright.operators.reconcile import count_missing
+from lakewright.sources.landing import read_lines_directly
 from lakewright.sources.tables import create_database, drop_table, scan_table
 
 
@@ -24,10 +33,9 @@ def quality_report(spark: SparkSession, source: str, database: str) -> DataFrame
     summary = scan_table(spark, database, SUMMARY_TABLE).agg(F.count("unique_carrier").alias("carriers"))
 
     delivered = read_flight_files(spark, source).where(~is_header())
-    balance = delivered.select(F.lit(1).alias("rows")).union(raw.select(F.lit(-1)))
-    missing = F.greatest(F.sum("rows"), F.lit(0))
+    lost, missing = count_missing(delivered, raw.select(*delivered.columns)), F.col("missing")
     reports = [
-        aggregate_to_rows(balance, [record(rule_name="keep_all_rows", violations=missing, passed=missing == 0)]),
+        lost.select(F.inline(F.array(record(rule_name="keep_all_rows", violations=missing, passed=missing == 0)))),
         count_violations(raw, row_rules),
         count_violations(summary, {"valid_count": F.col("carriers") > 0}),
     ]
@@ -50,11 +58,14 @@ def enforce_quality(spark: SparkSession, source: str, database: str) -> None:
 
 
 def validate_load(spark: SparkSession, source: str, test_database: str) -> DataFrame:
-    """Load the files into a freshly reset raw table and compare it with a second read of the files."""
+    """Load the files into a freshly reset raw table and compare it with a second read of the files.
+
+    That read finds and opens the files in its own way, so it notices one that the load has skipped.
+    """
     create_database(spark, test_database)
     drop_table(spark, test_database, RAW_TABLE)
     loaded = append_flights(spark, source, test_database)
-    read_again = read_flight_files(spark, source).where(F.col("arr_time") != ARR_TIME_TITLE)
+    read_again = parse_flight_lines(read_lines_directly(spark, source)).where(F.col("arr_time") != ARR_TIME_TITLE)
     return compare_loads(read_again, loaded)
 
 

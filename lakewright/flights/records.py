@@ -9,14 +9,12 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from lakewright.datasets import FLIGHT_FIELDS
 from lakewright.functions.logic import first_match
 from lakewright.operators.expectations import Rules, expect_or_drop
-from lakewright.sources.files import CSV_DIALECT, file_name, scan_csv
+from lakewright.sources.landing import file_name, parse_csv_lines, scan_csv
 from lakewright.streaming.sources import stream_csv
 
 # How the files mark a missing value, and what a header line has in the arr_time field.
 MISSING = "NA"
 ARR_TIME_TITLE = "ArrTime"
-# Spark's CSV reader skips a line of nothing but spaces and control characters.
-NOT_BLANK = r"[^\x00-\x20]"
 
 # Delay labels by cause column, in order of precedence. Delays caused by the carrier have no label.
 DELAY_CAUSES = {
@@ -39,7 +37,7 @@ def _text_schema() -> StructType:
 
 
 def _typed(text_fields: DataFrame) -> DataFrame:
-    """Convert the int fields here, because the CSV reader would also accept digits of other scripts."""
+    """Convert the int fields here, because a plain cast would also accept white space around the digits."""
     as_int = "CASE WHEN {0} NOT RLIKE '[^-+0-9]' THEN try_cast({0} AS int) END AS {0}"
     fields = [as_int.format(f.name) if f.dataType == IntegerType() else f.name for f in flight_schema()]
     return text_fields.selectExpr(*fields, "source_file")
@@ -50,19 +48,17 @@ def read_flight_files(spark: SparkSession, path: str) -> DataFrame:
 
     Header lines and damaged records are kept; a field that is missing or not a valid int is null.
     """
-    return _typed(scan_csv(spark, path, _text_schema()).withColumn("source_file", file_name()))
+    return _typed(scan_csv(spark, path, _text_schema()))
 
 
-def stream_flight_files(spark: SparkSession, path: str, **options: str | int) -> DataFrame:
-    """Like :func:`read_flight_files`, for existing and newly arriving files."""
-    return _typed(stream_csv(spark, path, _text_schema(), **options).withColumn("source_file", file_name()))
+def stream_flight_files(spark: SparkSession, path: str, copies: str, **options: str | int) -> DataFrame:
+    """Like :func:`read_flight_files`, for existing and newly arriving files; see ``stream_files`` for ``copies``."""
+    return _typed(stream_csv(spark, path, _text_schema(), copies, **options))
 
 
 def parse_flight_lines(lines: DataFrame) -> DataFrame:
     """Like :func:`read_flight_files`, for a table of raw lines ``(source_file, csv_line)``."""
-    # As a generator the parser runs once; as a plain column, each later filter would get a copy of it.
-    fields = F.inline(F.array(F.from_csv("csv_line", _text_schema().toDDL(), CSV_DIALECT)))
-    return _typed(lines.where(F.col("csv_line").rlike(NOT_BLANK)).select(fields, "source_file"))
+    return _typed(parse_csv_lines(lines, _text_schema()))
 
 
 def is_header() -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lakewright.functions.collections import last_per_key
 from lakewright.functions.logic import let, record
 from lakewright.functions.text import strip, unicode_regex
-from lakewright.sources.files import scan_csv
+from lakewright.sources.landing import scan_csv_with_header
 
 # The catalog that tables are moved out of. Another one has to be given in lower case too.
 LEGACY_CATALOG = "hive_metastore"
@@ -35,7 +35,7 @@ def read_mapping(
     """One workload's mapping from CSV with a header and two columns, the old name and the new."""
     position = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
     entries = (
-        scan_csv(spark, path, "old_name string, new_name string", header=True)
+        scan_csv_with_header(spark, path, "old_name string, new_name string")
         .select(_cleaned(F.struct("old_name", "new_name"), legacy_catalog).alias("entry"), position.alias("position"))
         .dropna(subset="entry")
         .groupBy("entry.old_name")

@@ -3,8 +3,9 @@
 ``by`` names the columns that tell apart several tables held in one frame; leave it out for a single table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,12 @@ from lakewright.functions.arithmetic import exact_sum
 from lakewright.functions.logic import named, record
 from lakewright.operators.expectations import CheckFailed
 from lakewright.plans.skew import repeat_rows
+from lakewright.plans.workspace import new_folder
+from lakewright.sources.files import scan_parquet
+from lakewright.sources.paths import create_folder
+
+PROFILE_SCHEMA = "table_name string, row_count bigint, null_rates map<string, double>, checksum string"
+TABLES_PER_PLAN = 64
 
 # Pinned, so that a checksum does not depend on the settings of the session that takes it.
 CHECKSUM_JSON = {
@@ -41,10 +48,22 @@ def profile_table(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def profile_catalog_tables(spark: SparkSession, names: Sequence[str]) -> DataFrame:
-    """The :func:`profile_table` of each named table, by ``table_name``. Their schemas may differ."""
-    profiles = (profile_table(spark.table(name)).select(F.lit(name).alias("table_name"), "*") for name in names)
-    return reduce(DataFrame.unionByName, profiles)
+def profile_catalog_tables(spark: SparkSession, names: Iterable[str], database: str | None = None) -> DataFrame:
+    """The :func:`profile_table` of each named table, by ``table_name``. Their schemas may differ.
+
+    With a ``database`` the names are looked up in it, so that tables of two databases can go by the same names.
+    Tables are profiled in groups, which keeps each plan small however many there are.
+    """
+
+    def profile(name: str) -> DataFrame:
+        table = spark.table(name if database is None else f"{database}.{name}")
+        return profile_table(table).select(F.lit(name).alias("table_name"), "*")
+
+    waiting, folder = iter(names), new_folder(spark, "profiles")
+    create_folder(spark, folder)
+    while group := [profile(name) for name in islice(waiting, TABLES_PER_PLAN)]:
+        reduce(DataFrame.unionByName, group).write.parquet(folder, "append")
+    return scan_parquet(spark, folder, PROFILE_SCHEMA)
 
 
 def require_same_schema(old: DataFrame, new: DataFrame) -> None:
@@ -81,6 +100,12 @@ def missing_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     return repeat_rows(surplus.where(F.col("_n") > 0), "_n")
 
 
+def count_missing(old: DataFrame, new: DataFrame) -> DataFrame:
+    """One row with the number of :func:`missing_rows`. A surplus of other rows does not make up for them."""
+    lacking = F.greatest(F.col("_old") - F.col("_new"), F.lit(0))
+    return _occurrences(old, new).agg(F.coalesce(F.sum(lacking), F.lit(0)).alias("missing"))
+
+
 def table_parity(old: DataFrame, new: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Both row counts, the size of the :func:`symmetric_diff`, and whether that is empty."""
 

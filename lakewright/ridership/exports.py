@@ -7,7 +7,8 @@ from pyspark.sql.types import StringType, StructType
 from lakewright.datasets import SCHEMAS
 from lakewright.operators.conversion import cast_columns
 from lakewright.operators.profiles import value_range
-from lakewright.sources.files import scan_csv_inferred, scan_parquet
+from lakewright.sources.files import scan_parquet
+from lakewright.sources.landing import scan_csv_inferred
 from lakewright.sources.tables import overwrite_table
 
 RIDERSHIP_TABLE = "daily_ridership"

@@ -12,7 +12,7 @@ from lakewright.ridership.exports import publish_ridership
 from lakewright.ridership.forecast import backtest
 from lakewright.ridership.planning import demand_plan, station_calendar, with_demand_factor
 from lakewright.ridership.statistics import line_day_stats, median_estimates, station_year_average
-from lakewright.sources.local import from_local, to_local
+from lakewright.sources.local import MAX_LOCAL_ROWS, from_local, to_local
 
 RAIL_LINES = ("Amber", "Cobalt", "Juniper", "Saffron")
 
@@ -51,10 +51,13 @@ def ridership_station_year_average(spark: SparkSession, data_dir: str, min_year:
     return station_year_average(load(spark, data_dir, "ridership"), min_year)
 
 
-def ridership_line_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean daily boardings per line: computed on the cluster, handed over to pandas, and taken back."""
+def ridership_line_means(spark: SparkSession, data_dir: str, max_lines: int = MAX_LOCAL_ROWS) -> DataFrame:
+    """Mean daily boardings per line: computed on the cluster, handed over to pandas, and taken back.
+
+    With more than ``max_lines`` lines it fails rather than fill the local memory or leave some out.
+    """
     means = pandas_group_mean(load(spark, data_dir, "ridership"), ["rail_line"], "total_boardings")
-    return from_local(spark, to_local(means).rename(columns={"mean": "mean_boardings"}))
+    return from_local(spark, to_local(means, max_lines).rename(columns={"mean": "mean_boardings"}))
 
 
 def ridership_year_line_pivot(

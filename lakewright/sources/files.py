@@ -1,47 +1,13 @@
-"""CSV, Parquet and JSON files. A path may be a file, a folder or a pattern.
+"""Parquet and JSON files, and CSV output. A path may be a file, a folder or a pattern.
 
 Writers fail on an existing path; they never replace one.
 """
 
-from collections.abc import Collection
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lakewright.functions.casts import as_type
 
-# Quotes are escaped by doubling them, and a line may have far more fields than the schema.
-CSV_DIALECT = {"escape": '"', "maxColumns": "200000"}
-
-
-def file_name() -> Column:
-    """The name, without folder, of the file that a row of a file scan came from."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-
-
-def scan_csv(spark: SparkSession, path: str, schema: StructType | str, **options: str | bool) -> DataFrame:
-    """CSV files under a fixed schema, subfolders included.
-
-    Without ``header=True`` a header line is an ordinary row. A field that does not parse is null, and no
-    line makes the read fail.
-    """
-    return spark.read.options(**CSV_DIALECT, recursiveFileLookup=True).csv(path, schema, **options)
-
-
-def scan_csv_inferred(
-    spark: SparkSession, path: str, text_columns: Collection[str] = (), multiline: bool = False
-) -> DataFrame:
-    """CSV files with names taken from their header and types from their values.
-
-    ``text_columns`` stay text even if every value looks like a number, so '007' keeps its zeros.
-    ``multiline`` allows line breaks in quoted fields, at the price of one task per file.
-    """
-    reader = spark.read.options(**CSV_DIALECT, header=True, multiLine=multiline)
-    inferred = reader.csv(path, inferSchema=True).schema
-    fields = [StructField(f.name, StringType()) if f.name in text_columns else f for f in inferred]
-    return reader.csv(path, StructType(fields))
-
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` to a new folder of CSV files with headers, keeping the spaces around texts."""
@@ -60,12 +26,14 @@ def store_parquet(df: DataFrame, path: str) -> DataFrame:
     return scan_parquet(df.sparkSession, path, df.schema)
 
 
-def scan_json(spark: SparkSession, path: str, schema: StructType | str, multiline: bool = False) -> DataFrame:
+def scan_json(
+    spark: SparkSession, path: str, schema: StructType | str, multiline: bool = False, **options: str
+) -> DataFrame:
     """JSON Lines under a declared schema; with ``multiline``, files of one document or array each.
 
     A malformed record fails the read, so that a damaged report cannot pass for a missing one.
     """
-    return spark.read.json(path, as_type(schema), multiLine=multiline, mode="FAILFAST")
+    return spark.read.options(**options).json(path, as_type(schema), multiLine=multiline, mode="FAILFAST")
 
 
 def write_json(df: DataFrame, path: str) -> None:

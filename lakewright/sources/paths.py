@@ -6,7 +6,8 @@ from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system of a path, and the qualified path in it."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     file_system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
     return file_system, file_system.makeQualified(hadoop_path)
@@ -14,25 +15,31 @@ def _resolve(spark: SparkSession, path: str):
 
 def absolute(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and from the root, so that it means the same on every machine."""
-    return _resolve(spark, path)[1].toString()
+    return resolve(spark, path)[1].toString()
 
 
 def as_uri(spark: SparkSession, path: str) -> str:
     """Like :func:`absolute`, but percent-encoded."""
-    return _resolve(spark, path)[1].toUri().toASCIIString()
+    return resolve(spark, path)[1].toUri().toASCIIString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, resolved = _resolve(spark, path)
+    file_system, resolved = resolve(spark, path)
     return file_system.exists(resolved)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that a path or a pattern names."""
+    file_system, resolved = resolve(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(resolved) or []]
+
+
 def create_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that must not exist yet."""
     if exists(spark, path):
         raise FileExistsError(f"Refusing to write into an existing path: {path}")
-    file_system, folder = _resolve(spark, path)
+    file_system, folder = resolve(spark, path)
     file_system.mkdirs(folder)
 
 

@@ -1,30 +1,50 @@
 """Streams over landing folders and growing tables. Each file is read once, however late it arrives."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lakewright.sources.files import CSV_DIALECT
+from lakewright.sources.landing import as_lines, copy_hidden_files, parse_csv_lines
+from lakewright.sources.paths import create_folder, exists
 from lakewright.sources.tables import table_name
 
-# By default Spark ignores a file that was last modified a week before the newest one it has seen.
-EVERY_FILE = {"maxFileAge": "36500d"}
+# By default Spark ignores a file that was last modified a week before the newest one it has seen. The price of
+# taking such files is that a stream remembers the name of every file that it has ever read.
+EVERY_FILE = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: StructType | str, fmt: str, **options: str | int
+    spark: SparkSession, path: str, schema: StructType | str, fmt: str, copies: str, **options: str | int
 ) -> DataFrame:
     """The existing and newly arriving files under ``path``, subfolders included.
 
+    Files with names that Spark would skip are copied to the folder ``copies`` now, and streamed from there. That
+    folder belongs with the stream's checkpoint: name the same one on every run.
+
     Pass ``maxFilesPerTrigger`` or ``maxBytesPerTrigger`` to work off a backlog in smaller batches.
     """
-    return spark.readStream.load(path, fmt, schema, recursiveFileLookup=True, **EVERY_FILE, **options)
+    return _with_copies(spark, path, copies, lambda at: spark.readStream.load(at, fmt, schema, **EVERY_FILE, **options))
 
 
-def stream_csv(spark: SparkSession, path: str, schema: StructType | str, **options: str | int) -> DataFrame:
-    """:func:`stream_files` for headerless CSV, in the same dialect as the batch reader."""
-    return stream_files(spark, path, schema, "csv", **CSV_DIALECT, **options)
+def stream_csv(
+    spark: SparkSession, path: str, schema: StructType | str, copies: str, **options: str | int
+) -> DataFrame:
+    """:func:`stream_files` for headerless CSV, with the same rows as the batch reader."""
+
+    def lines(at: str) -> DataFrame:
+        return as_lines(spark.readStream.load(at, "text", **EVERY_FILE, **options))
+
+    return parse_csv_lines(_with_copies(spark, path, copies, lines), schema)
 
 
 def stream_table(spark: SparkSession, database: str, table: str) -> DataFrame:
     """The existing and newly appended rows of a table."""
     return spark.readStream.table(table_name(database, table))
+
+
+def _with_copies(spark: SparkSession, path: str, copies: str, read: Callable[[str], DataFrame]) -> DataFrame:
+    if not exists(spark, copies):
+        create_folder(spark, copies)
+    copy_hidden_files(spark, path, copies)
+    return read(path).union(read(copies))

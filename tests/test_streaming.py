@@ -14,7 +14,7 @@ from tests.support import assert_rows, write_tree
 def numbers(spark, tmp_path):
     """A stream of the numbers 1 to 6, each in a file of its own, two files to a batch."""
     landing = write_tree(tmp_path / "landing", {f"{n}.csv": f"{n}\n" for n in range(1, 7)})
-    return stream_csv(spark, landing, "n int", maxFilesPerTrigger=2)
+    return stream_csv(spark, landing, "n int", f"{tmp_path}/copies", maxFilesPerTrigger=2).select("n")
 
 
 def crashing_at_four(numbers):
@@ -41,7 +41,8 @@ def test_a_summary_that_crashed_counts_nothing_twice(spark, numbers, tmp_path, d
 
 def test_a_failed_refresh_leaves_the_last_summary_readable(spark, tmp_path, database):
     def refresh(**files: str) -> None:
-        stream = crashing_at_four(stream_csv(spark, write_tree(tmp_path / "landing", files), "n int"))
+        landing = write_tree(tmp_path / "landing", files)
+        stream = crashing_at_four(stream_csv(spark, landing, "n int", f"{tmp_path}/copies"))
         refresh_summary(stream.groupBy("n").count(), database, "totals", f"{tmp_path}/state")
 
     refresh(first="1\n")
@@ -53,6 +54,6 @@ def test_a_failed_refresh_leaves_the_last_summary_readable(spark, tmp_path, data
 def test_a_stream_may_start_before_any_file_has_arrived(spark, tmp_path, database):
     (tmp_path / "landing").mkdir()
     for files in ({}, {"1.csv": "1\n"}):
-        stream = stream_csv(spark, write_tree(tmp_path / "landing", files), "n int")
+        stream = stream_csv(spark, write_tree(tmp_path / "landing", files), "n int", f"{tmp_path}/copies")
         stream_append(stream, database, "numbers", f"{tmp_path}/state")
         assert scan_table(spark, database, "numbers").count() == len(files)
