@@ -16,16 +16,20 @@ def parse_json_strictly(text: Column, schema: str) -> Column:
     """``text`` as a value of the type ``schema``; null unless it is exactly one JSON value of that shape.
 
     On its own, ``from_json`` salvages parts of a damaged document and ignores whatever follows the first
-    value. Parsing the text inside an envelope that has to close properly exposes both.
+    value. Parsing the text inside an envelope that has to close properly exposes both. A text could close the
+    envelope itself, but it cannot add a key unnoticed, nor spell the last key, which is its own hash.
     """
+    seal = F.xxhash64(text).cast("string")
     envelope = F.from_json(
-        F.concat(F.lit('{"documents":['), text, F.lit('],"sealed":true}')),
-        f"documents array<{schema}>, sealed boolean, damage string",
+        F.concat(F.lit('{"envelope":{"documents":['), text, F.lit('],"'), seal, F.lit('":[]}}')),
+        f"envelope map<string, array<{schema}>>, damage string",
         STRICT_JSON,
     )
 
-    def only_document(parsed: Column) -> Column:
-        intact = parsed["sealed"] & parsed["damage"].isNull() & (F.size(parsed["documents"]) == 1)
-        return F.when(intact, parsed["documents"][0])
+    def only_document(both: Column) -> Column:
+        parsed = both["parsed"]
+        documents = parsed["envelope"]["documents"]
+        sealed = F.map_keys(parsed["envelope"]) == F.array(F.lit("documents"), both["seal"])
+        return F.when(sealed & parsed["damage"].isNull() & (F.size(documents) == 1), documents[0])
 
-    return let(envelope, only_document)
+    return let(F.struct(envelope.alias("parsed"), seal.alias("seal")), only_document)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.logic import all_of, holds, record
 from lakewright.operators.profiles import aggregate_to_rows
+from lakewright.plans.workspace import new_folder
+from lakewright.sources.files import store_json
 
 Rules = Mapping[str, Column]
 
@@ -14,11 +16,11 @@ NAMED_FAILURES = 20
 
 
 class CheckFailed(Exception):
-    """A gate found failures. ``failures`` names the first of them."""
+    """A gate found failures. ``failures`` names the first of them, and the JSON folder ``report`` holds all."""
 
-    def __init__(self, message: str, failures: list):
+    def __init__(self, message: str, failures: list, report: str | None = None):
         super().__init__(message)
-        self.failures = failures
+        self.failures, self.report = failures, report
 
 
 def expect_or_drop(df: DataFrame, rules: Rules, report_to: Observation | str | None = None) -> DataFrame:
@@ -44,11 +46,14 @@ def expect_or_fail(df: DataFrame, rules: Rules) -> DataFrame:
     return df
 
 
-def enforce(report: DataFrame, name: str, what: str, passed: Column | None = None) -> None:
-    """Raise :class:`CheckFailed` unless each row of a report has ``passed``, listing some by ``name``."""
-    failed = report.where(~holds(F.col("passed") if passed is None else passed))
-    failures = [row[0] for row in failed.select(name).orderBy(name).take(NAMED_FAILURES + 1)]
-    if failures:
-        named = failures[:NAMED_FAILURES]
-        more = " and more" if len(failures) > len(named) else ""
-        raise CheckFailed(f"{what}: {', '.join(map(str, named))}{more}", named)
+def enforce(report: DataFrame, name: str, what: str, passed: Column | None = None, target: str | None = None) -> None:
+    """Raise :class:`CheckFailed` unless each row of a report has ``passed``, listing some by ``name``.
+
+    The whole report is stored as JSON in the new folder ``target``, by default in the shared folder.
+    """
+    target = target or new_folder(report.sparkSession, "report")
+    stored = store_json(report.withColumn("passed", holds(F.col("passed") if passed is None else passed)), target)
+    failed = stored.where(~F.col("passed"))
+    if named := [row[0] for row in failed.select(name).orderBy(name).take(NAMED_FAILURES)]:
+        more = f" and {unnamed} more" if (unnamed := failed.count() - len(named)) else ""
+        raise CheckFailed(f"{what}: {', '.join(map(str, named))}{more}. The full report is in {target}", named, target)

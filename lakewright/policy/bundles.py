@@ -16,24 +16,33 @@ from lakewright.sources.trees import scan_text_corpus
 
 
 def read_bundles(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """JSON files, or folders of them, as workloads that go by their paths. An undecodable file is invalid."""
+    """JSON files, or folders of them, as workloads that go by their paths. An unreadable file is invalid."""
     files = scan_text_corpus(spark, paths, [".json"]).fillna({"text": ""})
     return files.select(F.col("path").alias("workload_id"), F.col("text").alias("bundle_json"))
 
 
 def _jobs(prefix: str) -> Column:
-    """A bundle's jobs as ``(job_key, job_name, misnamed, untagged)``; null unless it is a JSON object."""
+    """A bundle's jobs as ``(job_key, job_name, misnamed, untagged)``; null unless it and its jobs are JSON objects.
+
+    Each job is parsed on its own, so an odd one hides no other. One that is no object has neither name nor tags.
+    """
 
     def check(entry: Column) -> Column:
-        name = F.coalesce(entry["value"]["name"], entry["key"])
-        untagged = entry["value"]["tags"].isNull()
-        return record(job_key=entry["key"], job_name=name, misnamed=~name.startswith(prefix), untagged=untagged)
+        def verdicts(job: Column) -> Column:
+            name, untagged = F.coalesce(job["name"], entry["key"]), job["tags"].isNull()
+            return record(job_key=entry["key"], job_name=name, misnamed=~name.startswith(prefix), untagged=untagged)
+
+        return let(F.from_json(entry["value"], "name string, tags string"), verdicts)
+
+    def check_all(resources: Column) -> Column:
+        jobs = F.transform(F.map_entries(resources["jobs"]), check)
+        return F.when(resources.isNotNull(), F.coalesce(jobs, F.array()))
 
-    def check_all(bundle: Column) -> Column:
-        jobs = F.from_json(bundle["resources"], "jobs map<string, struct<name: string, tags: string>>")["jobs"]
-        return F.when(bundle.isNotNull(), F.coalesce(F.transform(F.map_entries(jobs), check), F.array()))
+    def resources_of(bundle: Column) -> Column:
+        return F.when(bundle["resources"].startswith("{"), bundle["resources"]).when(bundle.isNotNull(), "{}")
 
-    return let(parse_json_strictly(F.col("bundle_json"), "struct<resources: string>"), check_all)
+    resources = let(parse_json_strictly(F.col("bundle_json"), "struct<resources: string>"), resources_of)
+    return let(let(resources, lambda text: parse_json_strictly(text, "struct<jobs: map<string, string>>")), check_all)
 
 
 def policy_violations(workloads: DataFrame, prefix: str) -> DataFrame:
@@ -68,7 +77,7 @@ def bundle_verdicts(workloads: DataFrame, prefix: str) -> DataFrame:
     return counted.withColumn("verdict", verdict)
 
 
-def enforce_policy(workloads: DataFrame, prefix: str) -> None:
-    """Fail, naming the workloads, if any bundle is blocked or invalid."""
+def enforce_policy(workloads: DataFrame, prefix: str, target: str | None = None) -> None:
+    """Fail, naming the workloads, if any bundle is blocked or invalid. All verdicts are stored in ``target``."""
     allowed = F.col("verdict") == "allowed"
-    enforce(bundle_verdicts(workloads, prefix), "workload_id", "The policy stops the workloads", allowed)
+    enforce(bundle_verdicts(workloads, prefix), "workload_id", "The policy stops the workloads", allowed, target)

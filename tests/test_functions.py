@@ -1,5 +1,6 @@
 """Column expressions, value by value."""
 
+import json
 from collections.abc import Callable
 from datetime import date
 from decimal import Decimal
@@ -143,6 +144,34 @@ def test_json_is_parsed_whole_or_not_at_all(check):
     check(lambda text: parse_json_strictly(text, "struct<n: double>"), cases)
 
 
+def test_a_text_cannot_close_the_envelope_that_it_is_parsed_in(check):
+    # The damaged documents are made up for the test.
+    endings = ['],"notes":["cut"', '],"x":[{}', '],"documents":[{}', '],"sealed":true}', "]}}", ']},"x":{"y":[']
+    check(lambda text: parse_json_strictly(text, "struct<n: double>"), dict.fromkeys('{"n":9}' + e for e in endings))
+
+
+@hypothesis_settings(max_examples=5, deadline=None)
+@given(strategies.randoms(use_true_random=True))
+def test_damaged_documents_are_refused_just_when_python_refuses_them(spark, draw):
+    def damaged() -> str:
+        text = draw.choice(['{"n": 1.5, "a": [true, {"b": null}, "x\\u00e9"]}', "{}", '{"n": {"m": [[], -0, 1e3]}}'])
+        for _ in range(draw.randint(0, 3)):
+            at = draw.choice([len(text), draw.randint(0, len(text))])
+            stray = draw.choice([*'{}[]",:\\ 0e-\n\x01', "", '],"k":[', "{}"])
+            text = text[:at] + stray + text[at + draw.randint(0, 1) :]
+        return text
+
+    def is_object(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    texts = frame(spark, "text string", [(damaged(),) for _ in range(1000)])
+    found = rows(texts.select("text", parse_json_strictly(texts.text, "struct<n: string>").isNotNull()))
+    assert [text for text, accepted in found if accepted != is_object(text)] == []
+
+
 def test_parts_of_storage_uris_and_option_lists(check):
     unknown = ("unknown",) * 3
     cases = {"abfss://c@a.blob.x.y/p": ("c", "a", "blob"), "abfss://c@a.dfs.xzy": unknown, None: unknown}

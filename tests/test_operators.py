@@ -125,7 +125,9 @@ def test_a_null_condition_violates_an_expectation(pairs):
     assert expect_or_fail(pairs, {"any": rules["any"]}) is pairs
 
 
-def test_a_gate_names_only_the_first_failures(spark):
-    with pytest.raises(CheckFailed, match="Bad: 0, 1, .* 19 and more") as failure:
+def test_a_gate_names_the_first_failures_and_stores_all(spark):
+    with pytest.raises(CheckFailed, match="Bad: 0, 1, .* 19 and 980 more") as failure:
         enforce(spark.range(1000).withColumn("passed", F.lit(False)), "id", "Bad")
     assert failure.value.failures == list(range(20))
+    assert failure.value.report in str(failure.value)
+    assert_rows(spark.read.json(failure.value.report), [(n, False) for n in range(1000)])

@@ -39,5 +39,15 @@ def test_only_denials_and_invalid_bundles_stop_a_deployment(spark):
     bundles = workloads(spark, *cases, None)
     assert rows(bundle_verdicts(bundles, "team_").drop("workload_id")) == list(cases.values())
     enforce_policy(bundles.where("workload_id <= 2"), "team_")
-    with pytest.raises(CheckFailed, match="3, 4, 5, 6$"):
+    with pytest.raises(CheckFailed, match="3, 4, 5, 6[.]"):
         enforce_policy(bundles, "team_")
+
+
+def test_odd_bundles_never_open_the_gate(spark):
+    cases = {
+        bundle(a={"name": "bad"}, b="x", team_c=None, team_d=[1]): (4, 2, 4, "blocked"),
+        bundle(team_a={"name": {"x": 1}, "tags": []}): (1, 1, 0, "blocked"),
+        '{"resources": {"jobs": [{"name": "bad"}]}}': (None, None, None, "invalid"),
+        '{}],"x":[1': (None, None, None, "invalid"),
+    }
+    assert rows(bundle_verdicts(workloads(spark, *cases), "team_").drop("workload_id")) == list(cases.values())
