@@ -1,55 +1,74 @@
-"""An inventory of a live catalog."""
+"""An inventory of a live catalog.
+
+Only the session can talk to the catalog, so it lists and describes the tables, and writes them out page by page. The
+trial reads of plain file tables are then a single job on the executors, however many tables there are.
+"""
 
 import re
+from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from lakewright.plans.parallelism import run_together
+from lakewright.plans.parallelism import run_together, task_count
+from lakewright.plans.workspace import materialize, new_folder
+from lakewright.sources.files import scan_parquet
+from lakewright.sources.paths import create_folder
 from lakewright.sources.tables import quoted, table_details
+from lakewright.sources.trials import TRIAL_ROWS, can_try_directly, trial_read
 
 SYSTEM_SCHEMA = "information_schema"
-TRIAL_ROWS = 5
-
-INVENTORY_SCHEMA = pa.schema(
-    {
-        "catalog_name": pa.string(),
-        "schema_name": pa.string(),
-        "table_name": pa.string(),
-        "provider": pa.string(),
-        "storage_location": pa.string(),
-        "metadata_location": pa.string(),
-        "describe_error": pa.string(),
-        "read_error": pa.string(),
-        "rows_read": pa.int32(),
-    }
-)
+TABLES_PER_PAGE = 10_000
+
+LISTING_SCHEMA = """
+    catalog_name string, schema_name string, table_name string, provider string,
+    storage_location string, metadata_location string, describe_error string, read_error string, rows_read int
+"""
 
 
 def catalog_inventory(spark: SparkSession, catalog: str | None = None, schemas: str = "*") -> DataFrame:
     """One row per table: its format, its locations, and the outcome of reading a few of its rows.
 
-    ``schemas`` is a ``SHOW SCHEMAS`` pattern. A table that cannot be described or read has the error in
-    its row and does not stop the inventory. Tables are inspected several at a time.
+    ``schemas`` is a ``SHOW SCHEMAS`` pattern. A table that cannot be described or read has the error in its row and
+    does not stop the inventory. Views and other tables that only Spark can open still take a small job each.
     """
-    catalog = catalog or spark.catalog.currentCatalog()
+    tables, listing = _tables(spark, catalog or spark.catalog.currentCatalog(), schemas), new_folder(spark, "tables")
+    schema = to_arrow_schema(StructType.fromDDL(LISTING_SCHEMA))
+    create_folder(spark, listing)
+    while page := [partial(_inspect, spark, *name) for name in islice(tables, TABLES_PER_PAGE)]:
+        spark.createDataFrame(pa.Table.from_pylist(run_together(spark, page), schema)).write.parquet(listing, "append")
+
+    untried = F.when(F.isnull("read_error") & F.isnull("rows_read"), F.col("storage_location"))
+    return materialize(
+        scan_parquet(spark, listing, LISTING_SCHEMA)
+        .repartition(task_count(spark), "schema_name", "table_name")
+        .withColumn("trial", trial_read(F.col("provider"), untried))
+        .withColumns({name: F.coalesce(name, f"trial.{name}") for name in ("read_error", "rows_read")})
+        .drop("trial")
+    )
+
+
+def _tables(spark: SparkSession, catalog: str, schemas: str) -> Iterator[tuple[str, str, str]]:
+    """The names of one schema at a time."""
     found = spark.sql(f"SHOW SCHEMAS IN {quoted(catalog)} LIKE :schemas", {"schemas": schemas}).collect()
-    inspections = [
-        partial(_inspect, spark, catalog, schema, table.tableName)
-        for schema in (row[0].strip("`") for row in found)
-        if schema.lower() != SYSTEM_SCHEMA
-        for table in spark.sql(f"SHOW TABLES IN {quoted(catalog, schema)}").collect()
-        if not table.isTemporary
-    ]
-    return spark.createDataFrame(pa.Table.from_pylist(run_together(spark, inspections), INVENTORY_SCHEMA))
+    for schema in (row[0].strip("`") for row in found):
+        if schema.lower() != SYSTEM_SCHEMA:
+            tables = spark.sql(f"SHOW TABLES IN {quoted(catalog, schema)}").collect()
+            yield from ((catalog, schema, table.tableName) for table in tables if not table.isTemporary)
 
 
 def _inspect(spark: SparkSession, catalog: str, schema: str, table: str) -> dict:
     entry = {"catalog_name": catalog, "schema_name": schema, "table_name": table}
-    for probe, error_column in ((_describe, "describe_error"), (_trial_read, "read_error")):
+    for probe, error_column in ((_describe, "describe_error"), (_read_through_spark, "read_error")):
+        if can_try_directly(entry.get("provider"), entry.get("storage_location")):
+            break
         try:
             entry |= probe(spark, quoted(catalog, schema, table))
         except Py4JJavaError as error:
@@ -69,5 +88,5 @@ def _describe(spark: SparkSession, name: str) -> dict:
     }
 
 
-def _trial_read(spark: SparkSession, name: str) -> dict:
+def _read_through_spark(spark: SparkSession, name: str) -> dict:
     return {"rows_read": len(spark.table(name).take(TRIAL_ROWS))}

@@ -1,9 +1,11 @@
 """Catalog tables. Names are always handled as identifiers and never spliced into SQL as they are."""
 
+import json
+from collections.abc import Sequence
 from itertools import dropwhile
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +15,8 @@ from lakewright.sources.paths import exists
 
 DEFAULT_FORMAT = "parquet"
 PLAIN_FILE_FORMATS = ("parquet", "orc", "json", "csv")
+# Between a table's name and a random part, this names the complete table that is to replace it.
+SUCCESSOR = "__successor_"
 
 
 class TableInUse(Exception):
@@ -43,12 +47,12 @@ def create_table(
     database: str,
     table: str,
     schema: StructType | str,
-    partition_by: str | None = None,
+    partition_by: Sequence[str] = (),
     fmt: str = DEFAULT_FORMAT,
 ) -> None:
     """Create an empty table, and its database, unless they exist."""
     create_database(spark, database)
-    partitioning = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
+    partitioning = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table_name(database, table)} ({as_type(schema).toDDL()}) "
         f"USING {quoted(fmt)} {partitioning}"
@@ -92,6 +96,7 @@ def _refuse_if_streamed(spark: SparkSession, database: str, table: str) -> None:
 
 def _save(df: DataFrame, database: str, table: str, mode: str, fmt: str) -> DataFrame:
     create_database(df.sparkSession, database)
+    finish_overwrite(df.sparkSession, database, table)
     _refuse_if_streamed(df.sparkSession, database, table)
     df.write.saveAsTable(table_name(database, table), format=fmt, mode=mode)
     return scan_table(df.sparkSession, database, table)
@@ -106,20 +111,44 @@ def overwrite_table(df: DataFrame, database: str, table: str, fmt: str = DEFAULT
     """Replace the table's rows and schema, creating it if absent, and return it.
 
     Spark empties a table of plain files before it writes. Such a table is therefore built under another name
-    and swapped in, so that readers keep the old rows during the write and after a failed one.
+    and swapped in, so that readers keep the old rows during the write and after a failed one. An external table
+    stays external and keeps its location.
     """
     spark = df.sparkSession
+    create_database(spark, database)
+    finish_overwrite(spark, database, table)
     if fmt not in PLAIN_FILE_FORMATS or not table_exists(spark, database, table):
         return _save(df, database, table, "overwrite", fmt)
 
     _refuse_if_streamed(spark, database, table)
-    successor = f"{table}_{uuid4().hex}"
-    _save(df, database, successor, "errorifexists", fmt)
-    drop_table(spark, database, table)
-    spark.sql(f"ALTER TABLE {table_name(database, successor)} RENAME TO {quoted(table)}")
+    details = table_details(spark, table_name(database, table))
+    destination = details["location"] if details.get("type") == "EXTERNAL" else ""
+    successor = table_name(database, f"{table}{SUCCESSOR}{uuid4().hex}")
+    df.writeTo(successor).using(fmt).tableProperty("destination", destination).create()
+    finish_overwrite(spark, database, table)
     return scan_table(spark, database, table)
 
 
+def finish_overwrite(spark: SparkSession, database: str, table: str) -> None:
+    """Swap in the table's successor if it has one, as it does after a crash in :func:`overwrite_table`.
+
+    A successor enters the catalog only with all its rows, and leaves it last, so this can be repeated. Appends and
+    overwrites start with it.
+    """
+    listing = f"SHOW TABLES IN {quoted(*database.split('.'))} LIKE :pattern"
+    for found in spark.sql(listing, {"pattern": f"*{SUCCESSOR}*"}).collect():
+        if found.tableName.rpartition(SUCCESSOR)[0].lower() != table.lower():
+            continue
+        successor = table_name(database, found.tableName)
+        if destination := dict(spark.sql(f"SHOW TBLPROPERTIES {successor}").collect())["destination"]:
+            fmt = table_details(spark, successor)["provider"]
+            spark.table(successor).write.saveAsTable(table_name(database, table), fmt, "overwrite", path=destination)
+            drop_table(spark, database, found.tableName)
+        else:
+            drop_table(spark, database, table)
+            spark.sql(f"ALTER TABLE {successor} RENAME TO {quoted(table)}")
+
+
 def sample_copy(
     df: DataFrame, database: str, table: str, rows: int = 1000, fmt: str = DEFAULT_FORMAT
 ) -> DataFrame:
@@ -162,14 +191,23 @@ def insert_typed(df: DataFrame, database: str, table: str, mode: CastMode = "str
     return spark.table(name)
 
 
-def replace_partitions(df: DataFrame, database: str, table: str, partition_by: str) -> None:
-    """Replace the partitions of a Parquet table that ``df`` has rows for, and leave the others alone."""
-    spark, name = df.sparkSession, table_name(database, table)
+def replace_partitions(df: DataFrame, database: str, table: str, partition_by: Sequence[str]) -> None:
+    """Replace the partitions of a Parquet table that ``df`` has rows for. The others are not even listed."""
+    spark, name, written = df.sparkSession, table_name(database, table), Observation()
+    partition = F.array(*(F.col(column).cast("string") for column in partition_by))
+    dealt = df.hint("rebalance", *partition_by).observe(written, F.collect_set(F.to_json(partition)).alias("values"))
     # Writing to the table's folder confines the dynamic mode to this write; an insert would need it as a
     # setting of the whole session.
-    writer = df.write.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
+    writer = dealt.write.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.parquet(table_details(spark, name)["location"], mode="overwrite")
-    spark.catalog.recoverPartitions(name)
+
+    def clause(values: str) -> str:
+        pairs = zip(partition_by, json.loads(values))
+        return f"PARTITION ({', '.join(f'{quoted(column)} = {json.dumps(value)}' for column, value in pairs)})"
+
+    if touched := written.get["values"]:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(clause, touched))}")
+    spark.catalog.refreshTable(name)
 
 
 def table_details(spark: SparkSession, name: str) -> dict[str, str]:

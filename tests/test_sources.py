@@ -1,12 +1,13 @@
 """Files, folder trees, catalog tables and local frames."""
 
 from datetime import date
+from pathlib import Path
 
 import pandas as pd
 import pytest
 from pyspark.errors import AnalysisException
 
-from lakewright.sources import files, tables
+from lakewright.sources import files, landing, tables
 from lakewright.sources.catalog import catalog_inventory
 from lakewright.sources.local import from_local, to_local
 from lakewright.sources.trees import scan_text_corpus, write_text_tree
@@ -15,15 +16,38 @@ from tests.support import assert_rows, frame, read_tree, rows, write_tree
 
 def test_csv_under_a_fixed_schema_keeps_headers_and_damaged_lines(spark, tmp_path):
     write_tree(tmp_path, {"sub/a b+%é.csv": 'n,text\n1,"x,y",surplus\n\n2\nbad, NA \n'})
-    scanned = files.scan_csv(spark, str(tmp_path), "n int, text string")
-    assert_rows(scanned, [(None, "text"), (1, "x,y"), (2, None), (None, " NA ")])
-    assert_rows(scanned.select(files.file_name()).distinct(), [("a b+%é.csv",)])
+    scanned = landing.scan_csv(spark, str(tmp_path), "n int, text string")
+    assert_rows(scanned.drop("source_file"), [(None, "text"), (1, "x,y"), (2, None), (None, " NA ")])
+    assert_rows(scanned.select("source_file").distinct(), [("a b+%é.csv",)])
+
+
+def test_quotes_count_only_around_a_whole_field(spark):
+    # The damaged lines are made up for the test.
+    cases = {
+        '"a ""b"", c",""': ('a "b", c', None),
+        '"open,b': ('"open', "b"),
+        'a"b,"': ('a"b', '"'),
+        '"' + "x," * 50_000 + '",b' + ',""' * 300_000: ("x," * 50_000, "b"),
+    }
+    lines = frame(spark, "source_file string, csv_line string", [(None, line) for line in cases])
+    assert rows(landing.parse_csv_lines(lines, "a string, b string"), "a", "b") == list(cases.values())
+
+
+@pytest.mark.parametrize("pattern", ["", "/*"])
+def test_every_data_file_is_read_once_under_its_own_name_and_no_marker_is(spark, tmp_path, pattern):
+    data = ["a.csv", "_b.csv", ".c é%+.csv", "_d=1.csv", "_e/a.csv", "s/.f/_b.csv", "_metadata2/g.csv", "_metadata.csv"]
+    markers = ["_SUCCESS", "_temporary/0/part.csv", "sub/.h.csv.crc", ".1f.tmp", "i.csv._COPYING_"]
+    root = write_tree(tmp_path, {f"delivery/{path}": path for path in data + markers}) + pattern
+    expected = [(path, path.rpartition("/")[2]) for path in data]
+    assert_rows(landing.scan_csv(spark, root, "path string"), expected)
+    assert_rows(landing.read_lines_directly(spark, root).select("csv_line", "source_file"), expected)
+    assert rows(landing.scan_csv(spark, f"{tmp_path}/delivery/_b.csv", "path string")) == [("_b.csv", "_b.csv")]
 
 
 def test_csv_round_trip_with_inferred_types(spark, tmp_path):
     values = [(' a,"b" \\', "007", date(2025, 1, 2), 3), ("é\nü", "1", None, None)]
     files.write_csv(frame(spark, "text string, code string, day date, n int", values), f"{tmp_path}/out")
-    assert_rows(files.scan_csv_inferred(spark, f"{tmp_path}/out", ["code"], multiline=True), values)
+    assert_rows(landing.scan_csv_inferred(spark, f"{tmp_path}/out", ["code"], multiline=True), values)
 
 
 def test_json_round_trip_and_documents(spark, tmp_path):
@@ -53,7 +77,18 @@ def test_a_tree_is_read_whole_at_every_depth(spark, tmp_path):
     # These bytes are made up so as not to be UTF-8.
     (tmp_path / "root 1" / "binary.py").write_bytes(b"\xff\xfe")
     scanned = scan_text_corpus(spark, [f"{tmp_path}/root 1", f"{tmp_path}/root 1/", f"{tmp_path}/named.txt"])
-    assert_rows(scanned.drop("root"), [*wanted.items(), ("named.txt", "read anyway"), ("binary.py", None)])
+    assert_rows(scanned.select("path", "text"), [*wanted.items(), ("named.txt", "read anyway"), ("binary.py", None)])
+
+
+def test_a_file_that_may_not_be_read_is_one_error_row(spark, tmp_path):
+    # Not even the superuser may read this kernel setting.
+    forbidden = Path("/proc/sys/vm/compact_memory")
+    if not forbidden.exists():
+        pytest.skip("Needs a file that nobody may read")
+    write_tree(tmp_path, {"fine.py": "1"})
+    (tmp_path / "locked.py").symlink_to(forbidden)
+    scanned = scan_text_corpus(spark, [str(tmp_path)]).selectExpr("path", "text", "substring_index(error, ':', 1)")
+    assert_rows(scanned, [("fine.py", "1", None), ("locked.py", None, "PermissionError")])
 
 
 def test_a_missing_root_is_an_error(spark, tmp_path):
@@ -87,6 +122,28 @@ def test_a_failed_overwrite_keeps_the_old_table(spark, database):
     assert [table.name for table in spark.catalog.listTables(database) if not table.isTemporary] == ["t"]
 
 
+def test_an_external_table_stays_external_and_in_place(spark, database, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/kept here")
+    tables.register_files(spark, database, "t", f"{tmp_path}/kept here", "id bigint")
+    doubled = tables.scan_table(spark, database, "t").selectExpr("id * 2 AS twice")
+    assert_rows(tables.overwrite_table(doubled, database, "t"), [(0,), (2,), (4,)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/kept here"), [(0,), (2,), (4,)])
+    left = [(table.name, table.tableType) for table in spark.catalog.listTables(database) if not table.isTemporary]
+    assert left == [("t", "EXTERNAL")]
+
+
+def test_the_next_write_finishes_a_swap_that_crashed(spark, database, monkeypatch):
+    def drop_and_crash(*arguments, drop=tables.drop_table):
+        drop(*arguments)
+        raise InterruptedError
+
+    tables.overwrite_table(spark.range(1), database, "t")
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(tables, "drop_table", drop_and_crash)
+        tables.overwrite_table(spark.range(5, 7), database, "t")
+    assert_rows(tables.append_table(spark.range(9, 10), database, "t"), [(5,), (6,), (9,)])
+
+
 def test_a_table_name_is_never_read_as_sql(spark, database):
     tables.append_table(spark.range(1), database, "t")
     with pytest.raises(AnalysisException, match="TABLE_OR_VIEW_NOT_FOUND"):
@@ -122,9 +179,9 @@ def test_a_typed_insert_fails_or_stores_null_on_overflow(spark, database):
 
 
 def test_only_the_given_partitions_are_replaced(spark, database):
-    tables.create_table(spark, database, "t", "n int, part int", partition_by="part")
+    tables.create_table(spark, database, "t", "n int, part int", partition_by=["part"])
     for values in ([(1, 1), (2, 2)], [(3, 2), (4, 3)]):
-        tables.replace_partitions(frame(spark, "n int, part int", values), database, "t", "part")
+        tables.replace_partitions(frame(spark, "n int, part int", values), database, "t", ["part"])
     assert_rows(tables.scan_table(spark, database, "t"), [(1, 1), (3, 2), (4, 3)])
 
 
@@ -140,6 +197,21 @@ def test_an_inventory_records_errors_and_goes_on(spark, database, tmp_path):
     assert_rows(found, [*expected, ("small", "json", True, True, 2)])
 
 
+def test_an_inventory_takes_as_many_jobs_for_many_file_tables_as_for_few(spark, database, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/some rows")
+
+    def jobs_with(count: int) -> int:
+        while (number := spark.sql(f"SHOW TABLES IN {database} LIKE 'n*'").count()) < count:
+            tables.register_files(spark, database, f"n{number}", f"{tmp_path}/some rows", "id bigint")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group := f"{database}-{count}")
+        inventory = catalog_inventory(spark, schemas=database)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert rows(inventory, "rows_read") == [(3,)] * count
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert 0 < jobs_with(2) == jobs_with(12)
+
+
 def test_local_frames_keep_nulls_and_are_bounded(spark):
     values = [(2**60 + 1, None), (None, 0.5)]
     local = to_local(frame(spark, "n bigint, x double", values))
