@@ -1,54 +1,84 @@
 """Daily spend per user and workspace, kept current from arriving billing files.
 
 Records may come any number of days late and any number of times, so no watermark could bound a streaming
-deduplication. The stream therefore keeps no state. It files records in a ledger table by day and recomputes
-the days that a batch touches. Copies of a record share their day, so this also makes a replay harmless.
+deduplication. The stream therefore keeps no state. It files each record once in a ledger table, in a *slot* given by
+its day and a hash of its id. A batch reads only the slots that it touches, replaces their partial sums, and adds up
+the partial sums of their days. Each of those steps can be repeated, so a replay changes nothing.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.datasets import SCHEMAS
+from lakewright.functions.logic import any_of
 from lakewright.sources.tables import create_table, replace_partitions, scan_table, table_name
 from lakewright.spend.alerts import SPENDER, money_sum
 from lakewright.streaming.sinks import for_each_batch
 from lakewright.streaming.sources import stream_files
 
 LEDGER_TABLE = "usage_ledger"
+PARTIAL_TABLE = "partial_spend"
 DAILY_TABLE = "daily_spend"
 DAY = "usage_date"
+SLOT = (DAY, "bucket")
+# The parts of a day. The stored tables depend on it, so a database has to keep the number that it started with.
+BUCKETS = 8
+
+
+def ledger_rows(usage: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    """What the daily totals need of each usage record, and its slot."""
+    slot = F.to_date("used_at").alias(DAY), F.pmod(F.hash("record_id"), buckets).alias("bucket")
+    return usage.select("record_id", *SPENDER, "list_cost", "units", *slot)
 
 
-def ledger_rows(usage: DataFrame) -> DataFrame:
-    """What the daily totals need of each usage record."""
-    return usage.select("record_id", *SPENDER, "list_cost", "units", F.to_date("used_at").alias(DAY))
+def partial_spend(ledger: DataFrame) -> DataFrame:
+    """Records, cost and units per slot, user and workspace, counting each record once."""
+    return _totals(ledger.distinct(), SLOT, F.count("*"))
 
 
-def daily_spend(ledger: DataFrame) -> DataFrame:
-    """Records, cost and units per day, user and workspace, counting each record once."""
-    return (
-        ledger.distinct()
-        .groupBy(DAY, *SPENDER)
-        .agg(F.count("*").alias("records"), money_sum("list_cost"), money_sum("units"))
-    )
+def daily_spend(partial: DataFrame) -> DataFrame:
+    """The :func:`partial_spend` of each day's slots together."""
+    return _totals(partial, (DAY,), F.sum("records"))
 
 
 def stream_daily_spend(
-    spark: SparkSession, source: str, database: str, checkpoints: str, **options: str | int
+    spark: SparkSession, source: str, database: str, checkpoints: str, buckets: int = BUCKETS, **options: str | int
 ) -> DataFrame:
     """Take in the Parquet usage files that earlier runs have not seen, and return the daily table."""
-    arriving = ledger_rows(stream_files(spark, source, SCHEMAS["usage_records"], "parquet", **options))
-    create_table(spark, database, LEDGER_TABLE, arriving.schema, partition_by=DAY)
-    daily_schema = daily_spend(scan_table(spark, database, LEDGER_TABLE)).schema
-    create_table(spark, database, DAILY_TABLE, daily_schema.toNullable(), partition_by=DAY)
+    usage = stream_files(spark, source, SCHEMAS["usage_records"], "parquet", f"{checkpoints}/usage_copies", **options)
+    arriving = ledger_rows(usage, buckets)
+    daily_schema = daily_spend(partial_spend(arriving)).schema.toNullable()
+    create_table(spark, database, LEDGER_TABLE, arriving.schema.toNullable(), SLOT)
+    create_table(spark, database, PARTIAL_TABLE, partial_spend(arriving).schema.toNullable(), SLOT)
+    create_table(spark, database, DAILY_TABLE, daily_schema, [DAY])
 
     def store(batch: DataFrame) -> None:
-        days = [row[DAY] for row in batch.select(DAY).distinct().collect()]
-        batch.hint("rebalance", DAY).write.insertInto(table_name(database, LEDGER_TABLE))
-        touched = scan_table(batch.sparkSession, database, LEDGER_TABLE).where(F.col(DAY).isin(days))
-        replace_partitions(daily_spend(touched).hint("rebalance", DAY), database, DAILY_TABLE, DAY)
+        slots = batch.select(*SLOT).distinct().collect()
+
+        def touched(table: str) -> DataFrame:
+            return scan_table(batch.sparkSession, database, table).where(_in_slots(slots))
+
+        batch.subtract(touched(LEDGER_TABLE)).hint("rebalance", *SLOT).write.insertInto(
+            table_name(database, LEDGER_TABLE)
+        )
+        replace_partitions(partial_spend(touched(LEDGER_TABLE)), database, PARTIAL_TABLE, SLOT)
+        days = scan_table(batch.sparkSession, database, PARTIAL_TABLE).where(F.col(DAY).isin({day for day, _ in slots}))
+        replace_partitions(daily_spend(days), database, DAILY_TABLE, [DAY])
 
     for_each_batch(arriving, f"{checkpoints}/{DAILY_TABLE}", store)
-    for table in (LEDGER_TABLE, DAILY_TABLE):
+    for table in (LEDGER_TABLE, PARTIAL_TABLE, DAILY_TABLE):
         spark.catalog.refreshTable(table_name(database, table))
     return scan_table(spark, database, DAILY_TABLE).select(*daily_schema.names)
+
+
+def _totals(rows: DataFrame, by: tuple[str, ...], records: Column) -> DataFrame:
+    return rows.groupBy(*by, *SPENDER).agg(records.alias("records"), money_sum("list_cost"), money_sum("units"))
+
+
+def _in_slots(slots: list[Row]) -> Column:
+    days = defaultdict(list)
+    for day, bucket in slots:
+        days[bucket].append(day)
+    return any_of((F.col("bucket") == bucket) & F.col(DAY).isin(own) for bucket, own in days.items())

@@ -6,7 +6,8 @@ from decimal import Decimal
 import pytest
 
 from lakewright.spend import alerts
-from lakewright.spend.daily import stream_daily_spend
+from lakewright.spend.daily import LEDGER_TABLE, PARTIAL_TABLE, stream_daily_spend
+from lakewright.sources.tables import scan_table
 from tests.support import assert_rows, frame, rows
 
 AS_OF = datetime(2026, 3, 1)
@@ -63,3 +64,15 @@ def test_daily_totals_survive_late_records_redeliveries_and_replays(spark, tmp_p
     final = [*unchanged, (date(2026, 2, 28), ANA, 2, -1), (date(2025, 3, 1), ANA, 1, 4)]
     assert_rows(deliver([first[0], billed(4, ANA, "-2"), billed(5, ANA, "4", days_before=365)]), final)
     assert_rows(deliver([], checkpoints="lost state"), final)
+
+
+def test_a_late_record_rewrites_one_slot_and_a_replay_adds_nothing(spark, tmp_path, database):
+    def deliver(ids: range, checkpoints: str = "state") -> set[str]:
+        frame(spark, "usage_records", [billed(n, ANA, "1") for n in ids]).write.parquet(f"{tmp_path}/in", "append")
+        stream_daily_spend(spark, f"{tmp_path}/in", database, f"{tmp_path}/{checkpoints}")
+        return set(scan_table(spark, database, PARTIAL_TABLE).inputFiles())
+
+    before, after = deliver(range(200)), deliver(range(200, 201))
+    assert len(before) == len(after) > len(after - before) == 1
+    deliver(range(100), checkpoints="lost state")
+    assert scan_table(spark, database, LEDGER_TABLE).count() == 201
