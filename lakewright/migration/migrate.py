@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.logic import first_match
 from lakewright.migration.coverage import change_coverage
-from lakewright.notebooks.ansi import choose_remediation, with_setting_cell, with_try_casts
+from lakewright.notebooks.ansi import remediation_of, with_setting_cell, with_try_casts
 from lakewright.notebooks.cells import assemble_source, exported_cell_texts, has_extension
 from lakewright.notebooks.corpus import write_sources
+from lakewright.notebooks.jobs import report_skipped
 from lakewright.notebooks.renaming import FORMS, rename_in_sources
 from lakewright.plans.parallelism import run_together
 from lakewright.plans.skew import merge_join
@@ -23,7 +24,8 @@ def migrated_sources(notebooks: DataFrame, mapping: DataFrame) -> DataFrame:
         (remediation == "flag", assemble_source(with_setting_cell(exported_cell_texts(renamed)))),
     ]
     return (
-        merge_join(rename_in_sources(exports, mapping), choose_remediation(exports), "notebook_id", "left")
+        rename_in_sources(exports, mapping)
+        .withColumn("remediation", remediation_of(F.col("cells")))
         .select(
             "notebook_id",
             "file_path",
@@ -38,7 +40,7 @@ def migrated_sources(notebooks: DataFrame, mapping: DataFrame) -> DataFrame:
 def migrate_notebooks(notebooks: DataFrame, mapping: DataFrame, target: str, gate: float = 1.0) -> DataFrame:
     """Write the :func:`migrated_sources`, measure what is left in them, and return both.
 
-    The new folder ``target`` receives ``sources`` and ``report`` as for any rewrite, and in ``coverage``
+    The new folder ``target`` receives ``sources``, ``report`` and ``skipped`` as for any rewrite, and in ``coverage``
     a JSON report per notebook with the sites that are left to fix by hand.
     """
     migrated = store_parquet(migrated_sources(notebooks, mapping), f"{target}/report")
@@ -46,8 +48,9 @@ def migrate_notebooks(notebooks: DataFrame, mapping: DataFrame, target: str, gat
     writes = [
         lambda: store_json(change_coverage(both_texts), f"{target}/coverage"),
         lambda: write_sources(migrated, "new_text", f"{target}/sources"),
+        lambda: report_skipped(notebooks, target),
     ]
-    reports, _ = run_together(notebooks.sparkSession, writes)
+    reports, *_ = run_together(notebooks.sparkSession, writes)
     overall = reports.select("notebook_id", "overall.required", "overall.residual", "overall.coverage")
     measured = merge_join(migrated.drop("old_text"), overall, "notebook_id", "left")
     return measured.withColumn("meets_gate", F.col("coverage") >= gate)

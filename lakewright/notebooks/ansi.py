@@ -4,10 +4,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.functions.collections import look_up
-from lakewright.functions.logic import first_match
+from lakewright.functions.logic import any_of, first_match, let
 from lakewright.functions.text import unicode_regex
-from lakewright.notebooks.cells import MARK, assemble_source, cell_rows, has_extension, is_readable, with_cells
-from lakewright.notebooks.search import Pattern, find_sites
+from lakewright.notebooks.cells import (
+    MARK,
+    assemble_source,
+    cell_rows,
+    has_code,
+    has_extension,
+    is_readable,
+    logical,
+    with_cells,
+)
+from lakewright.notebooks.search import Pattern, find_sites, fold
 from lakewright.operators.selection import where_costly
 from lakewright.plans.skew import merge_join
 
@@ -77,6 +86,23 @@ def choose_remediation(notebooks: DataFrame) -> DataFrame:
     return merge_join(readable, found, "notebook_id", "left").fillna(0).withColumn("remediation", remediation)
 
 
+def remediation_of(cells: Column) -> Column:
+    """The ``remediation`` of :func:`choose_remediation`, worked out within a notebook's own row."""
+
+    def need(line: Column, language: Column) -> Column:
+        def given(folded: Column) -> Column:
+            cast, *others = (p.hinted_in(folded) & F.regexp_like(line, p.compiled) for p in CONSTRUCTS)
+            return first_match([(any_of(others), "flag"), (cast, "cast")])
+
+        return let(let(fold(line), given), lambda fix: F.when(fix.isNotNull() & has_code(line, language), fix))
+
+    def needs(cell: Column) -> Column:
+        return F.transform(F.split(logical(cell["text"]), "\n"), lambda line: need(line, cell["cell_language"]))
+
+    # 'flag' sorts after 'cast', and wins over it.
+    return F.coalesce(F.array_max(F.flatten(F.transform(cells, needs))), F.lit("none"))
+
+
 def _mark_casts(text: Column) -> Column:
     return F.regexp_replace(text, _CAST_CALL, f"{MARK}$0")
 

@@ -8,7 +8,7 @@ The extension decides the format:
 
 A *logical* line is a physical one without its ``# MAGIC`` prefix. A *code* line is a logical line outside
 markdown that is neither blank, nor a comment, nor a ``%`` command. A text is *unreadable* if it is null or
-not the JSON that its extension promises.
+not the JSON, with a list of cells, that its extension promises.
 """
 
 from functools import cache
@@ -68,12 +68,17 @@ def cell_rows(notebooks: DataFrame, *keep: str, text_column: str = "source_text"
 def unreadable(notebooks: DataFrame, text_column: str = "source_text") -> DataFrame:
     """The notebooks that :func:`with_cells` leaves out, each with an ``error`` that says why."""
     problems = [
-        (F.isnull(text_column), "The file has no text"),
+        (F.isnull(text_column), F.coalesce(read_error(notebooks), F.lit("The file has no text"))),
         (~is_readable(text_column), "The file is not a valid JSON notebook"),
     ]
     return with_present(notebooks, "error", first_match(problems)).select("notebook_id", "file_path", "error")
 
 
+def read_error(notebooks: DataFrame) -> Column:
+    """Why a file or folder of a source tree could not be read; null for notebooks that come from a table."""
+    return F.col("read_error") if "read_error" in notebooks.columns else F.lit(None).cast("string")
+
+
 def logical(text: Column | str) -> Column:
     """One line or many without their ``# MAGIC`` prefixes."""
     return F.regexp_replace(text, unicode_regex(f"(?m){MAGIC_PREFIX}"), "")
@@ -147,8 +152,7 @@ def _json_cells(text: Column) -> Column:
         return F.when(entry["cell_type"] == "code", let(_json_source(entry["source"]), from_source))
 
     def code_cells(document: Column) -> Column:
-        entries = F.when(document.isNotNull(), F.coalesce(document["cells"], F.array()))
-        return F.array_compact(F.transform(entries, cell))
+        return F.array_compact(F.transform(document["cells"], cell))
 
     def if_all_have_text(cells: Column) -> Column:
         return F.when(F.forall(cells["text"], lambda body: body.isNotNull()), cells)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lakewright.functions.logic import any_of, record
 from lakewright.notebooks.ansi import EXPLICIT_CAST, with_try_casts
 from lakewright.notebooks.mapping import LEGACY_CATALOG
-from lakewright.notebooks.renaming import name_places, rename_tables
+from lakewright.notebooks.renaming import name_places, renamed, with_new_names
 from lakewright.notebooks.search import candidate_lines
 
 
@@ -16,15 +16,12 @@ def change_log(notebooks: DataFrame, mapping: DataFrame, legacy_catalog: str = L
     Both are applied to the original, so a line that both change has two rows.
     """
     patterns = [EXPLICIT_CAST, *name_places(legacy_catalog)]
+    parsed = with_new_names(notebooks, mapping, legacy_catalog)
+    cells = parsed.select("notebook_id", "file_path", "new_names", "local_names", F.inline("cells"))
+    at_stake = candidate_lines(cells, patterns).where(any_of(p.matches("physical_line") for p in patterns))
 
-    def lines_at_stake(parsed: DataFrame) -> DataFrame:
-        cells = parsed.select("notebook_id", "file_path", "workload_id", "local_names", F.inline("cells"))
-        lines = candidate_lines(cells, patterns).where(any_of(p.matches("physical_line") for p in patterns))
-        return lines.withColumnRenamed("physical_line", "text")
-
-    place = ["notebook_id", "file_path", "cell_index", "line_index"]
-    lines = rename_tables(notebooks, mapping, lines_at_stake, place, legacy_catalog)
-    old = F.col("old_text")
+    place, old = ["notebook_id", "file_path", "cell_index", "line_index"], F.col("physical_line")
+    lines = at_stake.select(*place, old, renamed(old, legacy_catalog))
     rewrites = F.array(
         record(reason="cast", old_line=old, new_line=with_try_casts(old)),
         record(reason="remap", old_line=old, new_line=F.col("new_text")),

@@ -18,6 +18,7 @@ def read_sources(spark: SparkSession, roots: Sequence[str], workload_id: int = 0
         F.lit(workload_id).cast("bigint").alias("workload_id"),
         F.col("path").alias("file_path"),
         F.col("text").alias("source_text"),
+        F.col("error").alias("read_error"),
     )
 
 
@@ -25,7 +26,7 @@ def read_numbered_sources(spark: SparkSession, roots: Sequence[str]) -> DataFram
     """The source files of exports that are laid out as ``<notebook id>/<file path>``."""
     notebook_id = F.substring_index("path", "/", 1)
     return scan_text_corpus(spark, roots).select(
-        notebook_id.cast("bigint").alias("notebook_id"),
+        notebook_id.try_cast("bigint").alias("notebook_id"),
         F.substr("path", F.length(notebook_id) + 2).alias("file_path"),
         F.col("text").alias("source_text"),
     )

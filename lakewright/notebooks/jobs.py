@@ -1,12 +1,16 @@
 """The notebook jobs that write something. ``target`` is always a new folder; no source is ever changed.
 
-A rewrite puts the new .py files under ``target/sources``, laid out like the originals, and its report under
-``target/report``. Without a ``target`` it is a preview: it returns the same report and writes nothing.
+A rewrite puts the new .py files under ``target/sources``, laid out like the originals, its report under
+``target/report``, and the files that it could not read, with the reasons, under ``target/skipped``. Without a
+``target`` it is a preview: it returns the same report, warns of skipped files, and writes nothing.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from lakewright.notebooks.ansi import detect_ansi_sites, inject_setting_cell, rewrite_casts
+from lakewright.notebooks.cells import unreadable
 from lakewright.notebooks.corpus import write_sources
 from lakewright.notebooks.references import draft_mapping, unmapped_refs
 from lakewright.notebooks.renaming import remap_table_refs
@@ -14,12 +18,23 @@ from lakewright.plans.parallelism import run_together
 from lakewright.plans.workspace import materialize
 from lakewright.sources.files import store_json, store_parquet, write_csv, write_json
 
+log = logging.getLogger(__name__)
+
+
+def report_skipped(notebooks: DataFrame, target: str | None) -> None:
+    """List the notebooks that no rewrite can read in ``target/skipped``, and warn if there are any."""
+    skipped = unreadable(notebooks) if target is None else store_json(unreadable(notebooks), f"{target}/skipped")
+    if count := skipped.count():
+        log.warning("Skipped %d unreadable files, such as %s", count, skipped.first()["file_path"])
 
-def publish_sources(rewritten: DataFrame, target: str | None) -> DataFrame:
+
+def publish_sources(notebooks: DataFrame, rewritten: DataFrame, target: str | None) -> DataFrame:
     """Store a rewrite's report and write out each ``new_text`` in it, unless this is a preview."""
     if target is None:
+        report_skipped(notebooks, target)
         return rewritten
-    report = store_parquet(rewritten, f"{target}/report")
+    steps = [lambda: store_parquet(rewritten, f"{target}/report"), lambda: report_skipped(notebooks, target)]
+    report, _ = run_together(notebooks.sparkSession, steps)
     write_sources(report, "new_text", f"{target}/sources")
     return report
 
@@ -31,20 +46,20 @@ def report_ansi_sites(notebooks: DataFrame, target: str) -> DataFrame:
 
 def remediate_casts(notebooks: DataFrame, target: str | None = None) -> DataFrame:
     """Rewrite all explicit casts to their null-on-error form."""
-    return publish_sources(rewrite_casts(notebooks), target)
+    return publish_sources(notebooks, rewrite_casts(notebooks), target)
 
 
 def remediate_with_flag(notebooks: DataFrame, target: str | None = None) -> DataFrame:
     """Give each .py notebook a cell that turns ANSI mode off."""
-    return publish_sources(inject_setting_cell(notebooks), target)
+    return publish_sources(notebooks, inject_setting_cell(notebooks), target)
 
 
 def remap_references(notebooks: DataFrame, mapping: DataFrame, target: str | None = None) -> DataFrame:
     """Rename the mapped legacy tables. The unmapped ones stay, and are listed in ``target/unmapped``."""
     if target is None:
-        return remap_table_refs(notebooks, mapping)
+        return publish_sources(notebooks, remap_table_refs(notebooks, mapping), target)
     steps = [
-        lambda: publish_sources(remap_table_refs(notebooks, mapping), target),
+        lambda: publish_sources(notebooks, remap_table_refs(notebooks, mapping), target),
         lambda: write_json(unmapped_refs(notebooks, mapping), f"{target}/unmapped"),
     ]
     report, _ = run_together(notebooks.sparkSession, steps)

@@ -11,21 +11,23 @@ Table position means in lower case, after FROM, JOIN, INTO, UPDATE or TABLE on t
 entries of a comma-separated FROM list and names built at run time are missed, while Python's
 ``from table import x`` counts.
 
-A text is cut in front of everything that could be such a name. The pieces are joined to the mapping and put
-together again, so the cost does not depend on the size of a mapping and no new name is renamed again.
+Only the distinct spellings in each notebook are joined to the mapping. The few that have a new name come back as one
+small map per notebook, and the text is rewritten on its own row. So the cost does not depend on the size of a mapping,
+a text crosses at most one shuffle, and no new name is renamed again.
 """
 
 import re
-from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakewright.functions.collections import last_per_key
+from lakewright.functions.logic import let, record
 from lakewright.notebooks.cells import MARK, assemble_source, has_extension, with_cells
 from lakewright.notebooks.mapping import LEGACY_CATALOG
 from lakewright.notebooks.references import local_names
 from lakewright.notebooks.search import Pattern
-from lakewright.plans.skew import KEY_SAMPLE, skew_join
+from lakewright.plans.skew import KEY_SAMPLE, merge_join, skew_join
 
 # The words that put the next name in table position.
 TABLE_KEYWORDS = ("from", "join", "into", "update", "table")
@@ -48,61 +50,71 @@ def name_places(legacy_catalog: str) -> tuple[Pattern, Pattern, Pattern]:
     )
 
 
-def rename_tables(
-    notebooks: DataFrame,
-    mapping: DataFrame,
-    texts_of: Callable[[DataFrame], DataFrame],
-    keys: Sequence[str],
-    legacy_catalog: str = LEGACY_CATALOG,
-) -> DataFrame:
-    """Rename the tables in texts taken from readable notebooks, be they whole files or single lines.
+def with_new_names(notebooks: DataFrame, mapping: DataFrame, legacy_catalog: str = LEGACY_CATALOG) -> DataFrame:
+    """The readable notebooks with their ``cells``, and the ``new_names`` and ``local_names`` for :func:`renamed`."""
 
-    ``texts_of`` receives the notebooks with their ``cells`` and adds ``text``, in rows that ``keys``
-    identify. The result has ``keys``, ``old_text``, ``new_text`` and the number of renames of each form.
-    """
-
-    def pieces_of(source: DataFrame) -> DataFrame:
-        parsed = with_cells(source).withColumn("local_names", local_names(F.col("cells")))
-        return _cut(texts_of(parsed), keys, legacy_catalog)
+    def spellings_in(source: DataFrame) -> DataFrame:
+        found = (F.regexp_extract_all("text", place.compiled, 2) for place in name_places(legacy_catalog))
+        spellings = F.array_distinct(F.transform(F.concat(*found), lambda name: F.lower(name)))
+        texts = with_cells(source).withColumn("text", F.concat_ws("", "cells.text"))
+        return texts.select("notebook_id", "workload_id", F.explode(spellings).alias("spelling"))
 
-    looked_up = skew_join(
-        pieces_of(notebooks),
+    mapped = skew_join(
+        spellings_in(notebooks),
         _spellings(mapping),
         ["workload_id", "spelling"],
-        "left",
+        "inner",
         split_by="notebook_id",
-        key_source=lambda: pieces_of(notebooks.sample(KEY_SAMPLE)),
-    )
-    gathered = looked_up.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct("position", "name", "new_name", "rest"))).alias("pieces"),
-        *(F.count_if(F.col("parts") == parts).alias(form) for parts, form in FORMS.items()),
+        key_source=lambda: spellings_in(notebooks.sample(KEY_SAMPLE)),
     )
+    entries = last_per_key(F.sort_array(F.collect_set(F.struct("spelling", "new_name"))), "spelling")
+    maps = mapped.groupBy("notebook_id").agg(F.map_from_entries(entries).alias("new_names"))
+    parsed = with_cells(merge_join(notebooks, maps, "notebook_id", "left"))
+    return parsed.withColumn("local_names", F.when(F.isnotnull("new_names"), local_names(F.col("cells"))))
 
-    def joined(name_of: Callable[[Column], Column]) -> Column:
-        return F.concat_ws("", F.transform("pieces", lambda piece: F.concat(name_of(piece), piece["rest"])))
 
-    return gathered.select(
-        *keys,
-        joined(lambda piece: piece["name"]).alias("old_text"),
-        joined(lambda piece: F.coalesce(piece["new_name"], piece["name"])).alias("new_text"),
-        *FORMS.values(),
-    )
+def renamed(text: Column, legacy_catalog: str = LEGACY_CATALOG) -> Column:
+    """The columns ``new_text`` and the number of renames of each form, for a text in a row of :func:`with_new_names`.
 
+    The text is cut in front of everything that could be a name, into pieces that read ``<place> <name> <rest>``.
+    Its first piece has neither place nor name.
+    """
+    marked = F.concat(F.lit("  "), text)
+    for pattern in name_places(legacy_catalog):
+        marked = F.regexp_replace(marked, pattern.compiled, F.lit(f"$1{MARK}{pattern.name} $2 "))
 
-def rename_in_sources(notebooks: DataFrame, mapping: DataFrame, legacy_catalog: str = LEGACY_CATALOG) -> DataFrame:
-    """:func:`rename_tables` on each notebook as one exported text."""
+    def replace_name(fields: Column) -> Column:
+        place, name, rest = (fields[at] for at in range(3))
+        spelling = F.when(place != "positional", F.lower(name)).when(~F.array_contains("local_names", name), name)
+        form = F.size(F.split(name, r"\."))
+        return let(
+            F.col("new_names")[spelling],
+            lambda new: record(text=F.concat(F.coalesce(new, name), rest), form=F.when(new.isNotNull(), form)),
+        )
+
+    def put_together(pieces: Column) -> Column:
+        def count(parts: int) -> Column:
+            return F.size(F.filter(pieces["form"], lambda form: form == parts)).cast("bigint")
 
-    def whole_source(parsed: DataFrame) -> DataFrame:
-        return parsed.withColumn("text", assemble_source(F.col("cells.text")))
+        return record(new_text=F.concat_ws("", pieces["text"]), **{form: count(n) for n, form in FORMS.items()})
 
-    return rename_tables(notebooks, mapping, whole_source, ["notebook_id", "file_path"], legacy_catalog)
+    cut = F.transform(F.split(marked, MARK), lambda piece: let(F.split(piece, " ", limit=3), replace_name))
+    whole = F.array(record(text=text, form=None))
+    return F.inline(F.array(let(F.when(F.isnotnull("new_names"), cut).otherwise(whole), put_together)))
+
+
+def rename_in_sources(notebooks: DataFrame, mapping: DataFrame, legacy_catalog: str = LEGACY_CATALOG) -> DataFrame:
+    """Each readable notebook with its ``cells``, as one exported ``old_text``, and as that is :func:`renamed`."""
+    sources = with_new_names(notebooks, mapping, legacy_catalog)
+    exported = sources.withColumn("old_text", assemble_source(F.col("cells.text")))
+    return exported.select("notebook_id", "file_path", "cells", "old_text", renamed(F.col("old_text"), legacy_catalog))
 
 
 def remap_table_refs(notebooks: DataFrame, mapping: DataFrame, legacy_catalog: str = LEGACY_CATALOG) -> DataFrame:
     """Per readable notebook: the renames of each form, and a .py file's new text."""
     new_text = F.when(has_extension(".py"), F.col("new_text"))
-    renamed = rename_in_sources(notebooks, mapping, legacy_catalog)
-    return renamed.select("notebook_id", "file_path", *FORMS.values(), new_text.alias("new_text"))
+    sources = rename_in_sources(notebooks, mapping, legacy_catalog)
+    return sources.select("notebook_id", "file_path", *FORMS.values(), new_text.alias("new_text"))
 
 
 def _spellings(mapping: DataFrame) -> DataFrame:
@@ -110,22 +122,3 @@ def _spellings(mapping: DataFrame) -> DataFrame:
     fewest_parts = F.when(F.col("in_default_database"), 1).otherwise(2)
     forms = mapping.withColumn("parts", F.explode(F.sequence(fewest_parts, F.lit(3))))
     return forms.selectExpr("workload_id", "substring_index(old_name, '.', -parts) AS spelling", "parts", "new_name")
-
-
-def _cut(texts: DataFrame, keys: Sequence[str], legacy_catalog: str) -> DataFrame:
-    """Texts as numbered pieces ``name + rest``, with the ``spelling`` to look the name up by.
-
-    While it is cut, a piece reads ``<place> <name> <rest>``. A text's first piece has neither place nor name.
-    """
-    marked = F.concat(F.lit("  "), "text")
-    for pattern in name_places(legacy_catalog):
-        marked = F.regexp_replace(marked, pattern.compiled, F.lit(f"$1{MARK}{pattern.name} $2 "))
-    pieces = texts.select(
-        *keys, "workload_id", "local_names", F.posexplode(F.split(marked, MARK)).alias("position", "piece")
-    )
-
-    place, name, rest = (F.split("piece", " ", limit=3)[field] for field in range(3))
-    spelling = F.when(place != "positional", F.lower(name)).when(~F.array_contains("local_names", name), name)
-    return pieces.select(
-        *keys, "workload_id", "position", name.alias("name"), rest.alias("rest"), spelling.alias("spelling")
-    )

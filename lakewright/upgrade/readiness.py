@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.logic import first_match, record
 from lakewright.functions.text import unicode_regex
-from lakewright.notebooks.cells import cell_rows, has_extension, unreadable
+from lakewright.notebooks.cells import cell_rows, has_extension, read_error, unreadable
 from lakewright.notebooks.search import candidate_lines, snippet
 from lakewright.plans.parallelism import run_together
 from lakewright.plans.skew import merge_join, skew_join
@@ -51,7 +51,7 @@ def scan_upgrade_risks(
 
 def scan_errors(notebooks: DataFrame) -> DataFrame:
     """The source files that the scan cannot read, and whose risks are therefore unknown."""
-    return unreadable(notebooks.where(has_extension(*SOURCE_EXTENSIONS)))
+    return unreadable(notebooks.where(has_extension(*SOURCE_EXTENSIONS) | read_error(notebooks).isNotNull()))
 
 
 def report_upgrade_risks(

@@ -31,7 +31,7 @@ def cells_of(notebook, column="source_text"):
         return [Cell(0, "sql", split_lines(text))]
     if path.endswith(".ipynb"):
         try:
-            entries = enumerate(json.loads(text).get("cells", []))
+            entries = enumerate(json.loads(text).get("cells") + [])
             sources = {at: "".join(e.get("source", "")) for at, e in entries if e.get("cell_type") == "code"}
         except (ValueError, AttributeError, TypeError):
             return None
