@@ -4,15 +4,20 @@ Each step is an aggregation and a skew-safe join, so no task ever holds all neig
 iteration is stored in the shared folder, so losing an executor repeats at most one of them.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.functions.logic import holds, record
+from lakewright.functions.logic import record
+from lakewright.plans.sizes import is_small
 from lakewright.plans.skew import skew_join
-from lakewright.plans.workspace import materialize, materialize_if_large, materialize_measured
+from lakewright.plans.workspace import Generations, materialize_measured
 
 # Weights double along a cycle; this keeps them from overflowing. No real path is as long.
 ENDLESS = 2**61
+# A node skips over its targets only if that leaves it no more edges than this, or than it had.
+MAX_BRANCHES = 256
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,11 +28,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Beyond" (2014), which turn each component into a star in few iterations, even along a long chain.
     """
     ordered = edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-    links, moved = materialize(ordered.where(F.col("high") != F.col("low"))), True
-    while moved:
-        links = materialize_if_large(_large_star(links))
-        links, counts = materialize_measured(_small_star(links), moved=F.count_if("moved"))
-        moved = counts["moved"]
+    states = Generations()
+    links, counts = states.advance(ordered.where(F.col("high") != F.col("low")), moved=F.count("*"))
+    while counts["moved"]:
+        links = _large_star(links)
+        if not is_small(links):
+            links, _ = states.advance(links)
+        links, counts = states.advance(_small_star(links), moved=F.count_if("moved"))
     return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
@@ -63,45 +70,55 @@ def longest_paths(edges: DataFrame) -> DataFrame:
 
     ``length`` is the weight of the heaviest path from the node, or null if the node can reach a cycle.
 
-    An edge with a null target stands for a finished path. Each iteration extends the edges through every
-    target that has at most one unfinished edge of its own. That finishes at least one layer of the graph
-    and halves every chain, and the number of unfinished edges never grows.
+    An edge with a null target stands for a finished path. Each iteration finishes at least one layer of the graph.
+    It also replaces edges by those of their targets wherever that keeps the graph sparse, which halves chains and
+    ladders. A finished node that nothing leads to any more takes no part in later iterations. Once an iteration
+    finishes no node, all that are left reach a cycle.
     """
-    paths = materialize(edges.select("node", "target", F.col("weight").cast("bigint")))
+    states = Generations()
+    paths, _ = states.advance(edges.select("node", "target", F.col("weight").cast("bigint")))
+    is_unfinished, retired, before = F.col("branches") > 0, [], None
     while True:
-        paths, counts = materialize_measured(
-            _extend_paths(paths), just_finished=F.count_if("just_finished"), unfinished=F.count("target")
-        )
-        if not (counts["just_finished"] and counts["unfinished"]):
-            return paths.groupBy("node").agg(F.when(F.count("target") == 0, F.max("weight")).alias("length"))
-
-
-def _extend_paths(paths: DataFrame) -> DataFrame:
-    """One iteration of :func:`longest_paths`. ``just_finished`` marks edges whose target had nothing left to do."""
-    unfinished, weight, branches = F.isnotnull("target"), F.col("weight"), F.col("branches")
-    onward = (
-        paths.groupBy("node")
+        nodes, counts = materialize_measured(_node_states(paths), unfinished=F.count_if(is_unfinished))
+        if counts["unfinished"] in (0, before):
+            starts = reduce(DataFrame.union, retired, nodes).where(is_unfinished | F.isnotnull("finished_weight"))
+            return starts.select("node", F.when(~is_unfinished, F.col("finished_weight")).alias("length"))
+        is_needed = is_unfinished | F.col("awaited")
+        retired.append(nodes.where(~is_needed))
+        paths, _ = states.advance(_extend_paths(paths, nodes.where(is_needed)))
+        before = counts["unfinished"]
+
+
+def _node_states(paths: DataFrame) -> DataFrame:
+    """Per node: its unfinished edges or ``branches``, its heaviest finished path, and whether an edge leads to it."""
+    targets = paths.select(F.col("target").alias("node"), F.lit(True).alias("is_target")).dropna()
+    return (
+        paths.unionByName(targets, allowMissingColumns=True)
+        .groupBy("node")
         .agg(
             F.count("target").alias("branches"),
-            F.max(F.when(~unfinished, weight)).alias("finished_weight"),
-            F.max("target").alias("next_target"),
-            F.max(F.when(unfinished, weight)).alias("next_weight"),
+            F.max(F.when(F.isnull("target"), F.col("weight"))).alias("finished_weight"),
+            (F.count("is_target") > 0).alias("awaited"),
         )
-        .withColumnRenamed("node", "target")
     )
 
+
+def _extend_paths(paths: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One iteration of :func:`longest_paths`."""
+    weight, branches, unfinished = F.col("weight"), F.col("branches"), paths.where(F.isnotnull("target"))
+    counted = skew_join(unfinished, nodes.select("node", branches.alias("own")), ["node"], "inner", split_by="target")
+    few_edges = counted.where(F.col("own") <= MAX_BRANCHES).groupBy("node")
+    lists = few_edges.agg(F.collect_list(F.struct("target", "weight")).alias("onward"))
+    targets = nodes.join(lists, "node", "left").withColumnRenamed("node", "target")
+
     finish = record(target=None, weight=weight + F.coalesce("finished_weight", F.lit(0)))
-    skip_ahead = record(target=F.col("next_target"), weight=weight + F.col("next_weight"))
-    wait = F.struct("target", "weight")
-    continuations = F.array(finish, F.when(branches == 1, skip_ahead).when(branches > 1, wait))
-    extended = (
-        skew_join(paths.where(unfinished), onward, ["target"], "left", split_by="node")
-        .select("node", F.inline(continuations), (~holds(branches > 0)).alias("just_finished"))
-        .dropna(subset="weight")
-    )
-    finished_before = paths.where(~unfinished).withColumn("just_finished", F.lit(False))
+    skip_ahead = F.transform("onward", lambda edge: record(target=edge["target"], weight=weight + edge["weight"]))
+    stays_sparse = (branches == 1) | (branches * F.col("own") <= MAX_BRANCHES)
+    rest = F.when(stays_sparse, skip_ahead).when(branches > 0, F.array(F.struct("target", "weight")))
     return (
-        extended.unionByName(finished_before)
+        skew_join(counted, targets, ["target"], "inner", split_by="node", key_source=lambda: unfinished)
+        .select("node", F.inline(F.concat(F.array(finish), F.coalesce(rest, F.array()))))
+        .union(nodes.dropna(subset="finished_weight").select("node", F.lit(None), "finished_weight"))
         .groupBy("node", "target")
-        .agg(F.least(F.max(weight), F.lit(ENDLESS)).alias("weight"), F.max("just_finished").alias("just_finished"))
+        .agg(F.least(F.max(weight), F.lit(ENDLESS)).alias("weight"))
     )

@@ -5,10 +5,12 @@ few megabytes can hold many millions of rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # An estimate this many times under the broadcast limit is trusted without counting the rows.
 SAFETY_FACTOR = 100
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def planned_bytes(df: DataFrame) -> int:
@@ -33,6 +35,9 @@ def is_small(*frames: DataFrame) -> bool:
 
 
 def is_underestimated(df: DataFrame) -> bool:
-    """Whether Spark would broadcast ``df`` although it has too many rows. Only a doubtful case is counted."""
+    """Whether Spark would broadcast ``df`` although it has too many rows or bytes. Only a doubtful case is measured."""
     limit = broadcast_limit(df.sparkSession)
-    return limit / SAFETY_FACTOR < planned_bytes(df) <= limit and df.count() > MAX_BROADCAST_ROWS
+    if not limit / SAFETY_FACTOR < planned_bytes(df) <= limit:
+        return False
+    rows, size = df.agg(F.count("*"), F.sum(F.octet_length(F.struct("*").cast("string")))).first()
+    return rows > MAX_BROADCAST_ROWS or (size or 0) > MAX_BROADCAST_BYTES

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from lakewright.plans.sizes import is_small
 from lakewright.sources.files import store_parquet
-from lakewright.sources.paths import absolute
+from lakewright.sources.paths import absolute, resolve
 from lakewright.sources.tables import create_database
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -63,3 +63,22 @@ def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame,
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     return materialize(df.observe(observation, *named)), observation.get
+
+
+class Generations:
+    """The successive states of an iteration, of which only the newest is kept in the shared folder."""
+
+    def __init__(self) -> None:
+        self._made: str | None = None
+
+    def advance(self, state: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like :func:`materialize_measured`. Once ``state`` is stored, the snapshot of the call before is removed."""
+        spark, observation = state.sparkSession, Observation()
+        named = [measure.alias(name) for name, measure in measures.items()]
+        folder = new_folder(spark, "generation")
+        stored = store_parquet(state.observe(observation, *named) if named else state, folder)
+        if self._made:
+            file_system, superseded = resolve(spark, self._made)
+            file_system.delete(superseded, True)
+        self._made = folder
+        return stored, observation.get if named else {}

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.logic import holds
 from lakewright.operators.graphs import longest_paths
-from lakewright.plans.skew import merge_join, skew_join
-from lakewright.plans.workspace import materialize_if_large, materialize_measured
+from lakewright.plans.skew import many_to_many_join, merge_join, skew_join
+from lakewright.plans.workspace import materialize, materialize_if_large, materialize_measured
 from lakewright.upgrade.dependencies import table_uses
 
 # A table with more writers than this is crowded. The number affects the work, never the result.
@@ -97,33 +97,35 @@ def _edges_through_tables(uses: DataFrame) -> DataFrame:
 def _reader_counts_with_crowds(waits: DataFrame, crowded: DataFrame) -> DataFrame:
     """The exact ``count`` of distinct other readers per writer, given its uncrowded ``waits``.
 
-    A writer's crowded tables are taken most read first, and each adds the readers that no earlier one has.
-    That number depends only on the tables, so it is worked out once for all writers that share them.
+    Writers of the same crowded tables are one class, and the readers of a table are bitmaps over their numbers. The
+    readers of a class are the union of a few bitmaps, at one row per table and 32,768 readers.
     """
-    by_popularity = F.when(F.col("writes"), F.struct(-F.col("readers"), "table_name"))
-    lists = materialize_if_large(
-        crowded.groupBy("workload_id").agg(
-            F.sort_array(F.collect_list(by_popularity))["table_name"].alias("written"),
-            F.collect_list(F.when(F.col("reads"), F.col("table_name"))).alias("read"),
-        )
-    )
-    steps = lists.select("workload_id", "written", F.posexplode("written").alias("position", "table_name"))
-    steps = steps.select("workload_id", "table_name", F.slice("written", 1, "position").alias("earlier"))
-    step = ["table_name", "earlier"]
+
+    def tables(use: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.col(use), F.col("table_name"))))
+
+    listed = crowded.groupBy("workload_id").agg(tables("writes").alias("written"), tables("reads").alias("read"))
+    lists = materialize(listed.withColumn("number", F.monotonically_increasing_id() + 1))
     readers = lists.select(F.col("workload_id").alias("reader_id"), "read")
-    reads = readers.withColumn("table_name", F.explode("read"))
-    added = (
-        skew_join(reads, steps.select(*step).distinct(), ["table_name"], "inner", split_by="reader_id")
-        .where(~F.arrays_overlap("read", "earlier"))
-        .groupBy(*step)
-        .count()
+    bitmaps = (
+        lists.select("number", F.explode("read").alias("table_name"))
+        .groupBy("table_name", F.bitmap_bucket_number("number").alias("bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bitmap"))
+    )
+    classes = lists.select("written").distinct().withColumn("table_name", F.explode("written"))
+    audiences = (
+        many_to_many_join(classes, bitmaps, ["table_name"])
+        .groupBy("written", "bucket")
+        .agg(F.bitmap_count(F.bitmap_or_agg("bitmap")).alias("count"))
+        .groupBy("written")
+        .agg(F.sum("count").alias("count"))
     )
 
     meet_in_a_crowd = holds(F.arrays_overlap("read", "written"))
-    waits = skew_join(waits, lists.drop("read"), ["workload_id"], "left", split_by="reader_id")
+    waits = skew_join(waits, lists.select("workload_id", "written"), ["workload_id"], "left", split_by="reader_id")
     waits = skew_join(waits, readers, ["reader_id"], "left", split_by="workload_id")
     parts = [
-        skew_join(steps, added, step, "inner", split_by="workload_id").select("workload_id", "count"),
+        skew_join(lists, audiences, ["written"], "inner", split_by="workload_id").select("workload_id", "count"),
         lists.where(meet_in_a_crowd).select("workload_id", F.lit(-1)),
         waits.where(~meet_in_a_crowd).select("workload_id", F.lit(1)),
     ]

@@ -1,5 +1,11 @@
 """The iterative graph algorithms."""
 
+import random
+from functools import cache
+
+import pytest
+
+from lakewright.operators import graphs
 from lakewright.operators.graphs import connected_components, longest_paths
 from tests.support import assert_rows, frame
 
@@ -20,6 +26,23 @@ def test_the_longest_of_several_paths_counts(spark):
     assert_rows(longest_paths(frame(spark, WEIGHTED_EDGES, edges)), expected)
 
 
+def test_a_ladder_takes_far_fewer_iterations_than_it_has_levels(spark, monkeypatch):
+    iterations, extend = [], graphs._extend_paths
+    monkeypatch.setattr(graphs, "_extend_paths", lambda *tables: iterations.append(1) or extend(*tables))
+    edges = [(node, node // 2 * 2 - step, 1) for node in range(2, 80) for step in (1, 2)]
+    assert_rows(longest_paths(frame(spark, WEIGHTED_EDGES, edges)), [(node, node // 2) for node in range(2, 80)])
+    assert len(iterations) <= 7
+
+
+@pytest.mark.parametrize("max_branches", [1, 6, 256])
+def test_how_far_edges_skip_ahead_never_changes_a_length(spark, monkeypatch, max_branches):
+    draw = random.Random(1)
+    edges = [(node, draw.randrange(node), draw.randint(0, 3)) for node in range(1, 40) for _ in range(1 + node % 3)]
+    length = cache(lambda start: max((w + length(to) for node, to, w in edges if node == start), default=0))
+    monkeypatch.setattr(graphs, "MAX_BRANCHES", max_branches)
+    assert_rows(longest_paths(frame(spark, WEIGHTED_EDGES, edges)), [(node, length(node)) for node in range(1, 40)])
+
+
 def test_nodes_that_reach_a_cycle_have_no_length(spark):
     edges = [(1, 2, 1), (2, 3, 1), (3, 1, 1), (4, 1, 1), (4, 6, 1), (3, 6, 1), (6, 7, 1), (8, 8, 1)]
     expected = [(1, None), (2, None), (3, None), (4, None), (6, 1), (8, None)]

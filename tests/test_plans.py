@@ -6,8 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakewright.plans.parallelism import run_together, spread
+from lakewright.plans.sizes import is_underestimated
 from lakewright.plans.skew import hot_keys, many_to_many_join, repeat_rows, skew_join
-from lakewright.plans.workspace import materialize, materialize_if_large, materialize_measured, shared_folder
+from lakewright.plans.workspace import (
+    Generations,
+    materialize,
+    materialize_if_large,
+    materialize_measured,
+    shared_folder,
+)
+from lakewright.sources.paths import exists
 from tests.support import assert_rows, frame, physical_plan, rows, settings
 
 MANY_FIXED_TASKS = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
@@ -100,3 +108,17 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_few_rows_with_long_lists_are_not_safe_to_broadcast(spark):
+    lists = materialize(spark.range(30_000).selectExpr("xxhash64(id) AS key", "array_repeat(repeat('x', 99), 40) AS v"))
+    assert is_underestimated(lists) and not is_underestimated(lists.select("key"))
+
+
+def test_an_iteration_keeps_only_its_newest_state_and_never_touches_its_input(spark):
+    given, states = materialize(spark.range(3)), Generations()
+    first, _ = states.advance(given)
+    files = first.inputFiles()
+    second, measured = states.advance(first.where("id > 0"), rows=F.count("*"))
+    assert (given.count(), second.count(), measured) == (3, 2, {"rows": 2})
+    assert files and not any(exists(spark, file) for file in files)
