@@ -34,23 +34,42 @@ def _described_on_abfss(tables: DataFrame) -> DataFrame:
 
 
 def covering_locations(prefixes: DataFrame, settings: DataFrame) -> DataFrame:
-    """Pairs ``(prefix, location_name)`` in which the prefix starts with the location's URL, or the reverse.
+    """Pairs ``(prefix, location_name)`` in which the prefix starts with the location's URL, or the reverse."""
+    locations = _locations(settings, F.col("setting_name").alias("location_name"))
+    pairs = many_to_many_join(_cut_to_roots(prefixes, locations), locations, ["root"])
+    return pairs.where(_covers()).select("prefix", "location_name")
 
-    Either way the URL's root is a start of the prefix's root. So each prefix is cut to the lengths that
-    such roots have, and an equi-join takes the place of comparing all prefixes with all locations.
+
+def covered_prefixes(prefixes: DataFrame, settings: DataFrame) -> DataFrame:
+    """The distinct ``prefix`` that have any of :func:`covering_locations`, found without forming the pairs."""
+    urls = _locations(settings)
+    covers = (F.col("root") == F.col("url_root")) & _covers()
+    found = _cut_to_roots(prefixes, urls).join(urls.withColumnRenamed("root", "url_root"), covers, "semi")
+    return found.select("prefix").distinct()
+
+
+def _covers() -> Column:
+    return F.col("prefix").startswith(F.col("url")) | F.col("url").startswith(F.col("prefix"))
+
+
+def _locations(settings: DataFrame, *more: Column) -> DataFrame:
+    urls = settings_of(settings, "location").select(F.col("setting_value").alias("url"), *more)
+    return materialize_if_large(urls.distinct()).withColumn("root", uri_root(F.col("url")))
+
+
+def _cut_to_roots(prefixes: DataFrame, locations: DataFrame) -> DataFrame:
+    """Each prefix with every ``root`` that a covering location can have.
+
+    Such a root is a start of the prefix's root. So each prefix is cut to the lengths that the locations' roots
+    have, and an equi-join takes the place of comparing all prefixes with all locations.
     """
-    prefix, url = F.col("prefix"), F.col("url")
-    named_urls = settings_of(settings, "location").select("setting_name", "setting_value").toDF("location_name", "url")
-    locations = materialize_if_large(named_urls.distinct()).withColumn("root", uri_root(url))
-    root_lengths = locations.agg(F.collect_set(F.length("root"))).scalar()
-    cuts = (
+    prefix, root_lengths = F.col("prefix"), locations.agg(F.collect_set(F.length("root"))).scalar()
+    return (
         prefixes.select(prefix, root_lengths.alias("lengths"))
         .select(prefix, F.explode("lengths").alias("length"))
         .where(F.col("length") <= F.length(uri_root(prefix)))
         .select(prefix, F.left(prefix, "length").alias("root"))
     )
-    pairs = many_to_many_join(cuts, locations, ["root"])
-    return pairs.where(prefix.startswith(url) | url.startswith(prefix)).select(prefix, "location_name")
 
 
 def prefix_coverage(tables: DataFrame, settings: DataFrame, domain: str = STORAGE_DOMAIN) -> DataFrame:
@@ -107,12 +126,12 @@ def endpoint_workarounds(tables: DataFrame, settings: DataFrame, domain: str = S
     affected = materialize_if_large(classified.where("affected")).withColumn("prefix", blob_prefix)
 
     prefixes = affected.select("prefix", "account").distinct()
-    covered = covering_locations(prefixes, settings).select("prefix", F.lit(True).alias("location_covers"))
+    covered = covered_prefixes(prefixes, settings).withColumn("location_covers", F.lit(True))
     keyed = settings_of(settings, "keyed_account").select(
         F.col("setting_name").alias("account"), F.lit(True).alias("key_configured")
     )
     remedies = skew_join(prefixes, keyed.distinct(), ["account"], "left", split_by="prefix")
-    remedies = remedies.drop("account").join(covered.distinct(), "prefix", "left")
+    remedies = remedies.drop("account").join(covered, "prefix", "left")
     return (
         skew_join(affected, remedies, ["prefix"], "left", split_by="table_id")
         .fillna(False, ["location_covers", "key_configured"])

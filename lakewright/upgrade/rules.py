@@ -45,14 +45,16 @@ class Rule:
 
 
 # The known breaking changes: Spark SQL, the Python language, data libraries, then the platform.
+# Where a start may be followed by an end at any distance, an atomic group settles on the first start. Later ones
+# could find nothing more, and trying them all would take quadratic time on a long line.
 RULES = (
     Rule(
-        "ansi-cast", r"\bcast\s*\(|\bCAST\s*\(.*\bAS\b", CODE_CHANGE, "Blocker",
+        "ansi-cast", r"\bcast\s*\(|\A(?>.*?\bCAST\s*\().*\bAS\b", CODE_CHANGE, "Blocker",
         since="spark 3.3", hints=["cast"], bridge=ANSI_BRIDGE,
         advice="A malformed or oversized value will fail this cast. Where null is wanted, write try_cast.",
     ),
     Rule(
-        "ansi-divide-zero", r"/\s*0\b|\bmod\s*\([^,]+,\s*0\s*\)", CODE_CHANGE, "Blocker",
+        "ansi-divide-zero", r"/\s*0\b|(?<![^,])(?>[^,]*?\bmod\s*\()[^,]++,\s*0\s*\)", CODE_CHANGE, "Blocker",
         since="spark 3.3", hints=["/", "mod"], bridge=ANSI_BRIDGE,
         advice="A zero divisor will fail the query. try_divide and try_mod give null instead.",
     ),
@@ -117,7 +119,7 @@ RULES = (
         advice="Drop the np. prefix, or name a sized type such as np.float64.",
     ),
     Rule(
-        "init-script-dbfs", r"dbfs:/.*\.(sh|bash)|init_scripts", CODE_CHANGE, "Blocker",
+        "init-script-dbfs", r"\A(?>.*?dbfs:/).*\.(sh|bash)|init_scripts", CODE_CHANGE, "Blocker",
         hints=["dbfs:/", "init_scripts"],
         advice="Start-up scripts cannot be run from this store any more. Move and retest them.",
     ),

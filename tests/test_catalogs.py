@@ -3,7 +3,7 @@
 from lakewright.catalogs import endpoints, federation, integrations, successors
 from lakewright.catalogs.inventory import export_inventory
 from lakewright.datasets import load
-from tests.support import assert_rows, frame, read_json, rows, write_tree
+from tests.support import assert_rows, frame, physical_plan, read_json, rows, write_tree
 
 
 def uri(account: str, endpoint: str = "dfs", path: str = "") -> str:
@@ -144,3 +144,11 @@ def test_an_exported_inventory_holds_the_metadata_files(spark, database, tmp_pat
     export_inventory(spark, f"{tmp_path}/catalog_tables.parquet", schemas=database)
     exported = load(spark, str(tmp_path), "catalog_tables").select("table_name", "metadata_text", "read_error")
     assert_rows(exported, [("present", '{"location": "x"}', None), ("absent", None, None), ("view", None, None)])
+
+
+def test_many_locations_of_one_url_cover_many_prefixes_without_pairs(spark, no_broadcast):
+    prefixes = frame(spark, "prefix string", [(uri(f"a{n}", "blob"),) for n in range(2000)])
+    locations = settings(spark, *(("location", f"l{n}", "abfss://") for n in range(2000)))
+    covered = endpoints.covered_prefixes(prefixes, locations)
+    assert "LeftSemi" in physical_plan(covered) and "Inner" not in physical_plan(covered)
+    assert covered.count() == 2000
