@@ -6,6 +6,7 @@ from lakewright.datasets import load
 from lakewright.notebooks.inputs import load_notebooks
 from lakewright.plans.workspace import new_folder
 from lakewright.upgrade import dependencies, readiness, waves
+from lakewright.upgrade.lineage import table_lineage
 from lakewright.upgrade.rules import active_rules
 from lakewright.upgrade.runtimes import plan_upgrade_paths
 
@@ -86,3 +87,11 @@ def upgrade_cutover_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _code_base(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return load_notebooks(spark, data_dir), load(spark, data_dir, "workloads")
+
+
+def workload_table_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables that each workload's code reads and writes, and whether its declared lists have them.
+
+    An undeclared table is a dependency that the upgrade waves and cutover groups do not know of.
+    """
+    return table_lineage(load_notebooks(spark, data_dir), load(spark, data_dir, "workloads"))

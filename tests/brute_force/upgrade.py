@@ -2,10 +2,11 @@
 
 import re
 from collections import defaultdict
+from itertools import product
 
 from lakewright.upgrade.rules import RULES
 from lakewright.upgrade.runtimes import RUNTIMES, Runtime
-from tests.brute_force.notebooks import cells_of, lines_of
+from tests.brute_force.notebooks import cells_of, is_code, key_of, lines_of, mapping_of, shadowed_names
 
 SCANNED = (".py", ".ipynb", ".sql", ".scala", ".r")
 
@@ -120,3 +121,25 @@ def jump_size(workload):
     listed = [number(RUNTIMES[end].spark)[1] for end in ends if end in RUNTIMES]
     minors = listed[1] - listed[0] if len(listed) == 2 else None
     return workload["workload_id"], *ends, majors, minors, majors >= 4 or (minors or 0) >= 2
+
+
+def workload_table_lineage(notebooks):
+    name = r"(`?[a-z_][\w`]*(?:\s*\.\s*[\w`]+)*)"
+    leads = {
+        "read": r"""(?:\b(?:from|join)\s+|\.table\(\s*['"])""",
+        "write": r"""(?:\b(?:into|update|table)\s+(?:table\s+|if\s+(?:not\s+)?exists\s+)?|\.saveAsTable\(\s*['"])""",
+    }
+    found = defaultdict(set)
+    for notebook in (notebook for notebook in notebooks if notebook["workload"]):
+        workload, mapping = notebook["workload"], mapping_of(notebook)
+        local = {name for _, name in shadowed_names(notebook)}
+        qualifiers = {0: (workload["default_database"] or "").strip().lower(), 1: "hive_metastore"}
+        for cell, access in product(cells_of(notebook) or [], leads):
+            code = (line.logical for line in lines_of([cell]) if is_code(line))
+            text = "\n".join(line for line in code if not re.match(r"(?i)\s*from\s+\S+\s+import\b", line))
+            for written in set(map(key_of, re.findall(leads[access] + name, text, re.IGNORECASE))) - local:
+                full = ".".join(filter(None, [qualifiers.get(written.count(".")), written]))
+                table = mapping.get(full, full).lower()
+                declared = table in tables(workload, "read" if access == "read" else "written")
+                found[workload["workload_id"], table, access, declared].add(notebook["notebook_id"])
+    return [(*key, len(ids), declared) for (*key, declared), ids in found.items()]

@@ -132,6 +132,10 @@ def test_dependency_query(spark, folder, query):
     assert_rows(query(spark, folder), getattr(slow_upgrade, query.__name__)(records(folder, "workloads")))
 
 
+def test_table_lineage(spark, folder, notebooks, no_broadcast):
+    assert_rows(upgrade.workload_table_lineage(spark, folder), slow_upgrade.workload_table_lineage(notebooks))
+
+
 def test_baseline_capture(spark, folder, measured):
     assert_rows(parity.baseline_capture(spark, folder), slow_parity.baseline_capture(measured))
 

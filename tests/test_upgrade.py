@@ -1,10 +1,12 @@
 """Upgrade rules, paths and the order of workloads."""
 
 import random
+import re
+import time
 
 import pytest
 
-from lakewright.upgrade import dependencies, readiness
+from lakewright.upgrade import dependencies, libraries, readiness
 from lakewright.upgrade.rules import ANSI_BRIDGE, HARD_BLOCKER, RULES, TIME_PARSER_BRIDGE, Rule, active_rules
 from lakewright.upgrade.runtimes import plan_upgrade_paths
 from lakewright.upgrade.waves import CROWDED_ABOVE, upgrade_waves
@@ -135,3 +137,53 @@ def test_the_writers_and_readers_of_a_popular_table_are_never_paired(spark):
     waves = upgrade_waves(workloads).groupBy("direct_readers", "wave").count()
     assert_rows(waves, [(0, 0, 100_000), (100_000, 1, 100_000)])
     assert rows(dependencies.cutover_groups(workloads).select("group_id", "group_size").distinct()) == [(0, 200_000)]
+
+
+def findings_in(spark, lines: list[str]) -> set[tuple]:
+    workload = {"workload_id": 1, "source_runtime": "7.3", "target_runtime": "16.4"}
+    found = readiness.scan_upgrade_risks(notebook_table(spark, "\n".join(lines)), frame(spark, "workloads", [workload]))
+    return set(rows(found, "line_no", "rule_id"))
+
+
+def test_the_linear_rules_find_what_their_plain_forms_find(spark):
+    plain = {
+        "ansi-cast": r"\bcast\s*\(|\bCAST\s*\(.*\bAS\b",
+        "ansi-divide-zero": r"/\s*0\b|\bmod\s*\([^,]+,\s*0\s*\)",
+        "init-script-dbfs": r"dbfs:/.*\.(sh|bash)|init_scripts",
+    }
+    draw, parts = random.Random(1), ["CAST(", " AS ", "AS", "mod (", ",", ", 0)", "x", " ", "dbfs:/", ".sh", "."]
+    lines = ["".join(draw.choices(parts, k=draw.randint(1, 9))) for _ in range(3000)]
+    expected = {(n, name) for n, line in enumerate(lines, 1) for name in plain if re.search(plain[name], line)}
+    assert findings_in(spark, lines) == expected
+
+
+def test_lines_of_two_megabytes_are_scanned_in_seconds(spark):
+    starts = [start * 250_000 for start in ("dbfs:/a ", "CAST(x) ", "mod(x) +")]
+    began = time.monotonic()
+    assert findings_in(spark, [*starts, starts[0] + ".sh"]) == {(4, "init-script-dbfs")}
+    assert time.monotonic() - began < 60
+
+
+def test_pins_are_read_from_requirements_and_pip_commands(spark):
+    text = "A_b==1.0 # c==2\n# d==3\ne[x] == 2.0rc1; python_version<'4'\nf>=1\ng==1.*\n%pip install -U 'h==4' i j==5"
+    pins = libraries.parse_pins(frame(spark, "workload_id int, text string", [(1, text), (1, text), (2, None)]))
+    assert_rows(pins, [(1, "a-b", "1.0"), (1, "e", "2.0rc1"), (1, "h", "4"), (1, "j", "5")])
+
+
+def test_a_pin_without_any_installable_release_blocks_its_workload(spark, tmp_path):
+    runtimes = {1: "13.3", 2: "16.4", 3: "99.1"}
+    workloads = frame(spark, "workloads", [{"workload_id": n, "target_runtime": name} for n, name in runtimes.items()])
+    known = [("a", "1.2", "3.6", "3.9"), ("a", "1.9", None, "3.10"), ("A", "1.10", "3.9", "3.11"), ("b", "2", "3.9")]
+    texts = frame(spark, "workload_id bigint, text string", [(n, "a==1.2\nb==2") for n in (1, 2, 3, 4, None)])
+    releases = frame(spark, libraries.RELEASE_SCHEMA, known)
+    checked = libraries.report_library_blockers(texts, releases, workloads, f"{tmp_path}/out")
+    expected = [
+        (1, "a", "3.10", "repin", "1.10", False),
+        (1, "b", "3.10", "compatible", None, False),
+        (2, "a", "3.12", "blocked", None, True),
+        (2, "b", "3.12", "compatible", None, True),
+        *((3, library, None, "unknown", None, False) for library in "ab"),
+    ]
+    assert_rows(checked.drop("pinned_release"), expected)
+    [finding] = read_json(tmp_path / "out")
+    assert (finding["workload_id"], finding["category"], finding["severity"]) == (2, HARD_BLOCKER, "Blocker")
