@@ -4,14 +4,17 @@ The folder has the subfolders ``change``, ``runs`` and ``parity``, which may com
 all of which need to exist. Scoring adds ``scorecards`` and ``summary``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.functions.arithmetic import rounded_ratio
 from lakewright.functions.logic import holds
 from lakewright.migration.coverage import change_coverage, execution_coverage
-from lakewright.parity.baselines import parity_reports
+from lakewright.parity.baselines import catalog_parity_reports, parity_reports
 from lakewright.plans.parallelism import run_together
+from lakewright.plans.skew import merge_join
 from lakewright.sources.files import scan_json, store_json, write_json
 from lakewright.sources.paths import exists
 
@@ -21,6 +24,7 @@ REPORT_SCHEMAS = {
     "runs": "notebook_id bigint, file_path string, succeeded boolean, coverage double",
     "parity": "notebook_id bigint, file_path string, parity string",
 }
+TABLE_VERDICT_SCHEMA = "notebook_id bigint, tables array<struct<table_name: string, verdict: string>>"
 
 
 def write_reports(
@@ -28,10 +32,29 @@ def write_reports(
 ) -> None:
     """Write all three kinds of report. Only a notebook that declares its outputs gets a parity report."""
     declaring = notebooks.where(F.isnotnull("outputs"))
+    _write_reports(notebooks, lambda: parity_reports(declaring, workloads, baseline, profiles), folder)
+
+
+def sign_off(
+    notebooks: DataFrame, baseline: DataFrame, folder: str, database: str | None = None, gate: float = 1.0
+) -> DataFrame:
+    """Write all reports and the scorecards of notebooks that name the catalog ``tables`` which they write.
+
+    Returns the scorecards, each with its distinct ``failed_tables`` in order.
+    """
+    spark, declaring = notebooks.sparkSession, notebooks.where(F.isnotnull("tables"))
+    _write_reports(notebooks, lambda: catalog_parity_reports(declaring, baseline, database), folder)
+    verdicts = scan_json(spark, f"{folder}/parity", TABLE_VERDICT_SCHEMA)
+    cards = merge_join(score_reports(spark, folder, gate), verdicts, "notebook_id", "left")
+    failed = F.coalesce(F.filter("tables", lambda table: table["verdict"] == "fail")["table_name"], F.array())
+    return cards.withColumn("failed_tables", F.sort_array(F.array_distinct(failed))).drop("tables")
+
+
+def _write_reports(notebooks: DataFrame, parity: Callable[[], DataFrame], folder: str) -> None:
     writes = [
         lambda: write_json(change_coverage(notebooks), f"{folder}/change"),
         lambda: write_json(execution_coverage(notebooks), f"{folder}/runs"),
-        lambda: write_json(parity_reports(declaring, workloads, baseline, profiles), f"{folder}/parity"),
+        lambda: write_json(parity(), f"{folder}/parity"),
     ]
     run_together(notebooks.sparkSession, writes)
 

@@ -2,19 +2,27 @@
 
 Profiles have the columns of :func:`~lakewright.operators.reconcile.profile_table` per ``table_name``. A
 baseline is stored as JSON Lines. It may also be written by hand, and then only the measures that it gives
-are checked.
+are checked. A table's line may also give ``row_count_tol`` and ``null_rate_tol``, which override all others.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewright.functions.casts import as_type
 from lakewright.functions.logic import first_match, holds, record
 from lakewright.operators.expectations import enforce
+from lakewright.operators.reconcile import PROFILE_SCHEMA, profile_catalog_tables
 from lakewright.plans.skew import skew_join
 from lakewright.plans.workspace import materialize_if_large
 from lakewright.sources.files import scan_json, write_json
 
-BASELINE_SCHEMA = "table_name string, row_count bigint, null_rates map<string, double>, checksum string"
+BASELINE_SCHEMA = f"{PROFILE_SCHEMA}, row_count_tol bigint, null_rate_tol double"
+OUTPUT_LIST_SCHEMA = "file_path string, tables array<string>"
+# On a local disk Spark keeps a checksum beside each file that it writes, and would refuse one that was edited.
+WITHOUT_LOCAL_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 TOLERANCES = ("row_count_tol", "null_rate_tol")
 
 
@@ -25,8 +33,8 @@ def store_baseline(profiles: DataFrame, target: str) -> DataFrame:
 
 
 def read_baseline(spark: SparkSession, path: str) -> DataFrame:
-    """A stored or hand-written baseline."""
-    return scan_json(spark, path, BASELINE_SCHEMA)
+    """A stored, edited or hand-written baseline."""
+    return scan_json(spark, path, BASELINE_SCHEMA, **WITHOUT_LOCAL_CHECKSUMS)
 
 
 def declared_outputs(notebooks: DataFrame, workloads: DataFrame) -> DataFrame:
@@ -63,10 +71,18 @@ def compare_to_baseline(outputs: DataFrame, baseline: DataFrame, profiles: DataF
 
 
 def enforce_baseline(
-    baseline: DataFrame, profiles: DataFrame, row_count_tol: int = 0, null_rate_tol: float = 0.0
+    baseline: DataFrame,
+    profiles: DataFrame,
+    row_count_tol: int = 0,
+    null_rate_tol: float = 0.0,
+    with_checksum: bool = True,
+    target: str | None = None,
 ) -> None:
-    """Fail, naming tables and checks, unless every profiled table has a baseline and is within the tolerances."""
-    settings = {"row_count_tol": row_count_tol, "null_rate_tol": null_rate_tol, "with_checksum": True}
+    """Fail, naming tables and checks, unless every profiled table has a baseline and is within the tolerances.
+
+    Any difference changes a checksum, so a tolerance lets one pass only without ``with_checksum``.
+    """
+    settings = {"row_count_tol": row_count_tol, "null_rate_tol": null_rate_tol, "with_checksum": with_checksum}
     checks = (
         _measures(profiles, "actual")
         .join(_measures(baseline, "expected"), "table_name", "left")
@@ -74,24 +90,27 @@ def enforce_baseline(
         .select("table_name", F.inline_outer(_checks(F.col("expected"), F.col("actual"))))
         .withColumn("check", F.format_string("%s (%s)", "table_name", F.coalesce("check_name", F.lit("no baseline"))))
     )
-    enforce(checks, "check", "Failed baseline checks", F.col("ok"))
+    enforce(checks, "check", "Failed baseline checks", F.col("ok"), target)
 
 
 def _measures(profiles: DataFrame, name: str) -> DataFrame:
-    return profiles.select("table_name", F.struct("row_count", "null_rates", "checksum").alias(name))
+    complete = profiles.to(as_type(BASELINE_SCHEMA))
+    return complete.select("table_name", F.struct(*complete.drop("table_name").columns).alias(name))
 
 
 def _checks(expected: Column, actual: Column) -> Column:
     def within(name: Column | str, wanted: Column, found: Column, tolerance: str) -> Column:
         wanted, found = wanted.cast("double"), found.cast("double")
-        ok = holds(F.abs(found - wanted) <= F.col(tolerance))
-        return F.when(wanted.isNotNull(), record(check_name=name, expected=wanted, actual=found, ok=ok))
+        ok = holds(F.abs(found - wanted) <= F.coalesce(expected[tolerance], tolerance))
+        return record(check_name=name, expected=wanted, actual=found, ok=ok)
 
     def null_rate(rate: Column) -> Column:
+        """An empty table has no rates, so this fails if either table is empty."""
         name = F.concat(F.lit("null_rate:"), rate["key"])
         return within(name, rate["value"], actual["null_rates"][rate["key"]], "null_rate_tol")
 
-    row_count = within("row_count", expected["row_count"], F.coalesce(actual["row_count"], F.lit(0)), "row_count_tol")
+    counts = within("row_count", expected["row_count"], F.coalesce(actual["row_count"], F.lit(0)), "row_count_tol")
+    row_count = F.when(expected["row_count"].isNotNull(), counts)
     null_rates = F.coalesce(F.transform(F.map_entries(expected["null_rates"]), null_rate), F.array())
     same_checksum = expected["checksum"].eqNullSafe(actual["checksum"])
     checksum = F.when(
@@ -139,3 +158,28 @@ def parity_rollup(compared: DataFrame) -> DataFrame:
 def parity_reports(notebooks: DataFrame, workloads: DataFrame, baseline: DataFrame, profiles: DataFrame) -> DataFrame:
     """The :func:`parity_rollup` of all notebooks' declared outputs."""
     return parity_rollup(compare_to_baseline(declared_outputs(notebooks, workloads), baseline, profiles))
+
+
+def catalog_parity_reports(
+    notebooks: DataFrame,
+    baseline: DataFrame,
+    database: str | None = None,
+    row_count_tol: int = 0,
+    null_rate_tol: float = 0.0,
+    with_checksum: bool = True,
+) -> DataFrame:
+    """The :func:`parity_rollup` of notebooks that name the catalog ``tables`` which they write.
+
+    Each named table that has a baseline is measured once, in ``database`` if one is given. One that does not exist
+    counts as empty, and one without a baseline is not evaluated.
+    """
+    spark = notebooks.sparkSession
+    settings = {"row_count_tol": row_count_tol, "null_rate_tol": null_rate_tol, "with_checksum": with_checksum}
+    each_table = F.posexplode_outer("tables").alias("output_index", "table_name")
+    listed = notebooks.select("notebook_id", "file_path", each_table)
+    outputs = listed.withColumns({name: F.lit(value) for name, value in settings.items()})
+
+    wanted = outputs.select("table_name").distinct().join(baseline, "table_name", "semi")
+    prefix = "" if database is None else f"{database}."
+    names = (name for (name,) in wanted.collect() if spark.catalog.tableExists(prefix + name))
+    return parity_rollup(compare_to_baseline(outputs, baseline, profile_catalog_tables(spark, names, database)))

@@ -46,7 +46,7 @@ def test_column_names_may_hold_dots_and_backticks(sides):
 def test_the_gate_names_differing_tables_and_schemas(sides):
     old, new = sides
     enforce_run_parity(old, old.orderBy("n"))
-    with pytest.raises(CheckFailed, match="differ in: a, b$"):
+    with pytest.raises(CheckFailed, match="differ in: a, b[.]"):
         enforce_run_parity(old, new)
     with pytest.raises(CheckFailed, match="schemas differ in: n"):
         enforce_run_parity(old, new.withColumn("n", new.n.cast("bigint")))
@@ -91,3 +91,10 @@ def test_the_baseline_gate_fails_a_table_without_a_baseline(spark):
     with pytest.raises(CheckFailed) as failure:
         enforce_baseline(baseline, frame(spark, BASELINE_SCHEMA, [("a", 11), ("b", 12), ("c", 1)]), row_count_tol=1)
     assert failure.value.failures == ["b (row_count)", "c (no baseline)"]
+
+
+def test_a_tables_own_tolerance_overrides_the_general_one(spark):
+    baseline = frame(spark, BASELINE_SCHEMA, [("lenient", 10, None, None, 5), ("strict", 10, None, None, 0), ("c", 10)])
+    with pytest.raises(CheckFailed) as failure:
+        enforce_baseline(baseline, frame(spark, BASELINE_SCHEMA, [("lenient", 15), ("strict", 11), ("c", 11)]), 1)
+    assert failure.value.failures == ["strict (row_count)"]
