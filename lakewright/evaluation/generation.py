@@ -8,7 +8,11 @@ from lakewright.functions.documents import parse_json_strictly
 from lakewright.operators.inference import Model, call_model
 from lakewright.sources.files import write_json
 
-TASK_SCHEMA = "task_id bigint, task_description string, input_names array<string>, prompt_template string"
+# ``input_descriptions`` says what each input is for. It may be null or, in a DataFrame of tasks, absent.
+TASK_SCHEMA = """
+    task_id bigint, task_description string, input_names array<string>, prompt_template string,
+    input_descriptions map<string, string>
+"""
 PROMPT_INPUTS = "array<struct<input_name: string, input_value: string>>"
 
 
@@ -23,17 +27,18 @@ def tasks_of(cases: DataFrame) -> DataFrame:
     return cases.groupBy("task_id").agg(first).select("task_id", "first.*")
 
 
-def generate_ideas(tasks: DataFrame, model: Model, ideas_per_task: int, max_concurrent_calls: int) -> DataFrame:
+def _about_task(rows: DataFrame) -> dict[str, Column]:
+    shown = ("task_description", "input_names", "input_descriptions")
+    return {name: F.col(name) for name in shown if name in rows.columns}
+
+
+def generate_ideas(
+    tasks: DataFrame, model: Model, ideas_per_task: int, max_concurrent_calls: int, progress: str | None = None
+) -> DataFrame:
     """One row per task and ``scenario`` that the model offers. A task whose call fails has one with ``error``."""
-    asked = request(
-        "ideas",
-        "task_id",
-        task_description=tasks.task_description,
-        input_names=tasks.input_names,
-        idea_count=F.lit(ideas_per_task),
-    )
+    asked = request("ideas", "task_id", **_about_task(tasks), idea_count=F.lit(ideas_per_task))
     return (
-        call_model(tasks.withColumn("request", asked), model, max_concurrent_calls)
+        call_model(tasks.withColumn("request", asked), model, max_concurrent_calls, progress=progress)
         .withColumn("ideas", parse_json_strictly(F.col("reply"), "array<string>"))
         .select(
             *tasks.columns,
@@ -44,16 +49,15 @@ def generate_ideas(tasks: DataFrame, model: Model, ideas_per_task: int, max_conc
     )
 
 
-def generate_cases(ideas: DataFrame, model: Model, max_concurrent_calls: int) -> DataFrame:
+def generate_cases(ideas: DataFrame, model: Model, max_concurrent_calls: int, progress: str | None = None) -> DataFrame:
     """One case per idea, with its inputs sorted by name. A ``failed`` one has an ``error`` instead."""
-    shown = {name: F.col(name) for name in ("task_description", "input_names", "scenario")}
-    asked = request("case", "case_id", **shown)
+    asked = request("case", "case_id", **_about_task(ideas), scenario=F.col("scenario"))
     pending = ideas.where(F.isnull("error")).drop("error").withColumn("case_id", F.xxhash64("task_id", "idea_index"))
     shape = "struct<prompt_inputs: map<string, string>, solution_criteria: array<string>>"
     complete = F.isnotnull("case.prompt_inputs") & F.isnotnull("case.solution_criteria")
     sorted_inputs = F.sort_array(F.map_entries("case.prompt_inputs")).cast(PROMPT_INPUTS)
     cases = (
-        call_model(pending.withColumn("request", asked), model, max_concurrent_calls)
+        call_model(pending.withColumn("request", asked), model, max_concurrent_calls, progress=progress)
         .withColumn("case", parse_json_strictly(F.col("reply"), shape))
         .select(
             *pending.columns,
@@ -67,10 +71,15 @@ def generate_cases(ideas: DataFrame, model: Model, max_concurrent_calls: int) ->
 
 
 def generate_dataset(
-    tasks: DataFrame, model: Model, target: str, max_concurrent_calls: int, ideas_per_task: int = 3
+    tasks: DataFrame,
+    model: Model,
+    target: str,
+    max_concurrent_calls: int,
+    ideas_per_task: int = 3,
+    progress: str | None = None,
 ) -> DataFrame:
     """Write the good cases to the new JSON folder ``target``, and return all cases, failed ones included."""
-    ideas = generate_ideas(tasks, model, ideas_per_task, max_concurrent_calls)
-    cases = generate_cases(ideas, model, max_concurrent_calls)
+    ideas = generate_ideas(tasks, model, ideas_per_task, max_concurrent_calls, progress)
+    cases = generate_cases(ideas, model, max_concurrent_calls, progress=progress)
     write_json(cases.where(~F.col("failed")).drop("error", "failed"), target)
     return cases

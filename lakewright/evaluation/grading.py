@@ -5,16 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewright.evaluation.generation import PROMPT_INPUTS, generate_dataset, reply_error
+from lakewright.evaluation.datasets import read_dataset
+from lakewright.evaluation.generation import generate_dataset, reply_error
 from lakewright.evaluation.prompts import case_prompt, request
 from lakewright.evaluation.scores import eval_summary, parse_grade
 from lakewright.operators.inference import Model, call_model
-from lakewright.sources.files import scan_json, store_json, write_json
+from lakewright.sources.files import store_json, write_json
 
-DATASET_SCHEMA = f"""
-    case_id bigint, task_id bigint, task_description string, prompt_template string, scenario string,
-    prompt_inputs {PROMPT_INPUTS}, solution_criteria array<string>
-"""
 RESULT_COLUMNS = ("output_text", "score", "reasoning", "grader_reply", "error", "failed")
 
 
@@ -24,6 +21,7 @@ def grade_cases(
     grader: Model,
     max_concurrent_calls: int,
     mandatory_criteria: Sequence[str] = (),
+    progress: str | None = None,
 ) -> DataFrame:
     """Each case with the candidate's ``output_text`` and the grader's ``score`` and ``reasoning``.
 
@@ -32,7 +30,7 @@ def grade_cases(
     """
     cases = cases.drop(*RESULT_COLUMNS)
     attempt = request("candidate", "case_id", case_prompt(), prompt_inputs=cases.prompt_inputs)
-    outputs = call_model(cases.withColumn("request", attempt), candidate, max_concurrent_calls)
+    outputs = call_model(cases.withColumn("request", attempt), candidate, max_concurrent_calls, progress=progress)
     outputs = outputs.withColumnRenamed("reply", "output_text")
 
     shown = {name: F.col(name) for name in ("task_description", "prompt_inputs", "output_text", "solution_criteria")}
@@ -41,7 +39,7 @@ def grade_cases(
     asked = gradable.withColumn("request", request("grade", "case_id", **shown, mandatory_criteria=mandatory))
     scored = F.isnotnull("grade.score")
     graded = (
-        call_model(asked, grader, max_concurrent_calls)
+        call_model(asked, grader, max_concurrent_calls, progress=progress)
         .withColumn("grade", parse_grade(F.col("reply")))
         .select(
             *gradable.columns,
@@ -63,10 +61,12 @@ def grade_dataset(
     target: str,
     max_concurrent_calls: int,
     mandatory_criteria: Sequence[str] = (),
+    arrays: bool = False,
+    progress: str | None = None,
 ) -> DataFrame:
-    """Grade the cases of a JSON dataset, write the results to the new JSON folder ``target``, return them."""
-    cases = scan_json(spark, dataset, DATASET_SCHEMA)
-    results = grade_cases(cases, candidate, grader, max_concurrent_calls, mandatory_criteria)
+    """Grade the cases of :func:`read_dataset`, write the results to the new JSON folder ``target``, return them."""
+    cases = read_dataset(spark, dataset, arrays)
+    results = grade_cases(cases, candidate, grader, max_concurrent_calls, mandatory_criteria, progress)
     write_json(results, target)
     return results
 
@@ -78,16 +78,16 @@ def evaluate_prompts(
     max_concurrent_calls: int,
     ideas_per_task: int = 3,
     mandatory_criteria: Sequence[str] = (),
+    progress: str | None = None,
 ) -> DataFrame:
     """Evaluate each task's prompt template from scratch, with one model in all roles; return the report.
 
     The new folder ``target`` receives ``dataset``, ``results`` and ``report``. Cases that could not be
-    generated count among a task's errors.
+    generated count among a task's errors. A run with the ``progress`` folder of an interrupted one reuses its replies.
     """
     dataset = f"{target}/dataset"
-    cases = generate_dataset(tasks, model, dataset, max_concurrent_calls, ideas_per_task)
-    results = grade_dataset(
-        tasks.sparkSession, dataset, model, model, f"{target}/results", max_concurrent_calls, mandatory_criteria
-    )
+    cases = generate_dataset(tasks, model, dataset, max_concurrent_calls, ideas_per_task, progress)
+    grading = model, model, f"{target}/results", max_concurrent_calls, mandatory_criteria
+    results = grade_dataset(tasks.sparkSession, dataset, *grading, progress=progress)
     scores = results.select("task_id", "score").union(cases.where("failed").select("task_id", F.lit(None)))
     return store_json(eval_summary(scores), f"{target}/report")

@@ -5,15 +5,18 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import Any
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakewright.operators.reconcile import table_checksum
 from lakewright.plans.parallelism import task_count
 from lakewright.plans.workspace import new_folder
 from lakewright.sources.files import scan_parquet
+from lakewright.sources.paths import matching
 
 # A model takes a request and returns its reply as text. It runs on the executors, so it must be picklable.
 Model = Callable[[dict[str, Any]], str]
@@ -23,12 +26,17 @@ CALLS_PER_TASK = 20_000
 
 
 def call_model(
-    df: DataFrame, model: Model, max_concurrent_calls: int, calls_per_task: int = CALLS_PER_TASK
+    df: DataFrame,
+    model: Model,
+    max_concurrent_calls: int,
+    calls_per_task: int = CALLS_PER_TASK,
+    progress: str | None = None,
 ) -> DataFrame:
     """Replace the struct column ``request`` by the model's ``reply``, or by the ``error`` that it raised.
 
     At most ``max_concurrent_calls`` calls run at once on the whole cluster. Many rows are worked off in waves
     of bounded tasks. Each wave's replies are stored, so using the result never calls the model again.
+    Name a ``progress`` folder, and the same call in a restarted run goes on after the last stored wave.
     """
     if max_concurrent_calls < 1:
         raise ValueError("max_concurrent_calls must be at least 1")
@@ -36,24 +44,34 @@ def call_model(
     answer = partial(_answer, model, max_concurrent_calls // tasks)
     schema = StructType(list(df.drop("request").schema)).add("reply", "string").add("error", "string")
 
-    replies = new_folder(df.sparkSession, "replies")
-    for wave in _waves(df, tasks * calls_per_task):
-        wave.repartition(tasks).mapInArrow(answer, schema).write.parquet(replies, mode="append")
-    return scan_parquet(df.sparkSession, replies, schema)
+    # Stored replies serve only the same rows in the same number of waves.
+    rows, checksum = df.agg(F.count("*"), table_checksum(df.columns) if progress else F.lit("new")).first()
+    count = math.ceil(rows / (tasks * calls_per_task))
+    folder = f"{progress or new_folder(df.sparkSession, 'model-calls')}/{checksum}-{count}"
+    replies = [
+        _written_once(wave.repartition(tasks).mapInArrow(answer, schema), f"{folder}/replies-{number}")
+        for number, wave in enumerate(_waves(df, count, f"{folder}/requests"))
+    ]
+    return df.sparkSession.read.schema(schema).parquet(*replies)
 
 
-def _waves(df: DataFrame, rows_per_wave: int) -> list[DataFrame]:
-    """``df`` in disjoint parts of about the given size, each of which can be read on its own."""
-    count = math.ceil(df.count() / rows_per_wave)
+def _waves(df: DataFrame, count: int, folder: str) -> list[DataFrame]:
+    """``df`` in ``count`` disjoint parts of about equal size, each of which can be read on its own."""
     if count <= 1:
         return [df]
-    folder = new_folder(df.sparkSession, "requests")
     numbered = df.withColumn("wave_number", F.monotonically_increasing_id() % count)
-    numbered.write.parquet(folder, partitionBy="wave_number")
-    stored = scan_parquet(df.sparkSession, folder, numbered.schema)
+    stored = scan_parquet(df.sparkSession, _written_once(numbered, folder, "wave_number"), numbered.schema)
     return [stored.where(F.col("wave_number") == number).drop("wave_number") for number in range(count)]
 
 
+def _written_once(df: DataFrame, folder: str, partition_by: str | None = None) -> str:
+    """The subfolder of a finished attempt to write ``df``, after making one if there is none."""
+    if finished := matching(df.sparkSession, f"{folder}/*/_SUCCESS"):
+        return finished[0].removesuffix("/_SUCCESS")
+    df.write.parquet(attempt := f"{folder}/{uuid4().hex}", partitionBy=partition_by)
+    return attempt
+
+
 def _answer(model: Model, threads: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     with ThreadPoolExecutor(threads) as pool:
         call_all = pool.map if threads > 1 else map
@@ -65,8 +83,9 @@ def _answer(model: Model, threads: int, batches: Iterator[pa.RecordBatch]) -> It
 
 
 def _attempt(model: Model, request: dict[str, Any]) -> tuple[str | None, str | None]:
+    """A reply or an error. Both have to be valid UTF-8, which a text with half an emoji is not."""
     try:
         reply = model(request)
+        return (reply.encode().decode(), None) if isinstance(reply, str) else (None, "The reply is not text")
     except Exception as error:
-        return None, f"{type(error).__name__}: {error}"
-    return (reply, None) if isinstance(reply, str) else (None, "The reply is not text")
+        return None, f"{type(error).__name__}: {error}".encode(errors="backslashreplace").decode()

@@ -6,10 +6,13 @@ import time
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
-from lakewright.evaluation.generation import TASK_SCHEMA, tasks_of
+from lakewright.evaluation.datasets import validate_dataset
+from lakewright.evaluation.generation import TASK_SCHEMA, generate_ideas, tasks_of
 from lakewright.evaluation.grading import evaluate_prompts, grade_cases
 from lakewright.evaluation.prompts import case_prompt
+from lakewright.evaluation.regression import compare_prompts
 from lakewright.evaluation.scores import eval_summary, score_bands
 from lakewright.operators.inference import call_model
 from tests.scripted_model import scripted_model
@@ -20,6 +23,28 @@ def numbered_requests(spark, count: int):
     return spark.range(count).selectExpr("id", "struct(id) AS request")
 
 
+def test_a_restarted_run_pays_only_for_new_requests(spark, tmp_path):
+    def model(request: dict) -> str:
+        (tmp_path / f"call-{uuid4().hex}").touch()
+        return str(request["id"])
+
+    for count, calls_so_far in (12, 12), (12, 12), (3, 15):
+        answered = call_model(numbered_requests(spark, count), model, 1, 5, progress=f"{tmp_path}/progress")
+        assert_rows(answered, [(n, str(n), None) for n in range(count)])
+        assert len(list(tmp_path.glob("call-*"))) == calls_so_far
+
+
+def test_half_an_emoji_fails_only_its_own_row(spark):
+    def model(request: dict) -> str:
+        if request["id"] == 0:
+            raise ValueError("cut \ud83d")
+        return "cut \ud83d" if request["id"] == 1 else "whole 😀"
+
+    first, second, third = rows(call_model(numbered_requests(spark, 3), model, 1).orderBy("id"), "reply", "error")
+    assert first == (None, "ValueError: cut \\ud83d") and third == ("whole 😀", None)
+    assert second[0] is None and second[1].startswith("UnicodeEncodeError")
+
+
 def test_each_request_is_sent_once_over_several_waves(spark, tmp_path):
     def model(request: dict):
         (tmp_path / f"{request['id']}-{uuid4().hex}").touch()
@@ -96,3 +121,37 @@ def test_an_evaluation_goes_on_past_failures_at_every_step(spark, tmp_path):
     assert len(read_json(tmp_path / "dataset")) == len(read_json(tmp_path / "report")) == 3
     outputs = {result["scenario"]: result["output_text"] for result in read_json(tmp_path / "results")}
     assert outputs == {"fine": "Repeat fine", "unanswerable": None, "ungradable": "Repeat ungradable"}
+
+
+def test_the_model_is_told_what_each_input_is_for(spark):
+    tasks = frame(spark, TASK_SCHEMA, [(1, "Greet", ["name"], "Hi {name}", {"name": "whom to greet"})])
+    ideas = generate_ideas(tasks, lambda request: json.dumps([request["prompt"]]), 1, 1)
+    assert '"input_descriptions":{"name":"whom to greet"}' in ideas.first().scenario
+
+
+def test_cases_are_held_against_their_tasks_inputs(spark, tmp_path):
+    tasks = frame(spark, TASK_SCHEMA, [(1, None, ["b", None, "a", "b"], None, {"a": "a word"})])
+    given = {
+        1: ([("a", ""), ("b", "x"), ("b", "y"), (None, "z"), None], ["fine", None]),
+        2: ([("a", None), ("B", "x")], ["fine"] * 5),
+        3: (None, None),
+    }
+    listed = [{"case_id": n, "task_id": 1, "prompt_inputs": i, "solution_criteria": c} for n, (i, c) in given.items()]
+    checked = validate_dataset(frame(spark, "eval_cases", listed), tasks, str(tmp_path))
+    expected = [(1, [], [], 1, True), (2, ["a", "b"], ["B"], 5, False), (3, ["a", "b"], [], 0, False)]
+    assert_rows(checked.select("case_id", "missing_inputs", "unknown_inputs", "criteria_count", "valid"), expected)
+    assert [case["case_id"] for case in read_json(tmp_path / "dataset")] == [1]
+    assert [case["reasons"][0] for case in read_json(tmp_path / "rejected")] == ["Lacks the input 'a': a word"] * 2
+
+
+def test_a_revision_is_judged_on_the_cases_that_both_prompts_scored(spark, tmp_path):
+    def grader(request: dict) -> str:
+        assert request["mandatory_criteria"] == ["No rhymes"]
+        return json.dumps({"score": int(request["output_text"]), "reasoning": "It says so."})
+
+    prompts = [(1, "7", "6"), (1, "2", "9"), (1, "3", "6"), (1, "9", "no number"), (2, None, "9")]
+    listed = [dict(zip(("task_id", "prompt_template", "scenario"), case), case_id=1) for case in prompts]
+    cases, templates = frame(spark, "eval_cases", listed), map(F.col, ("prompt_template", "scenario"))
+    report = compare_prompts(cases, *templates, scripted_model, grader, f"{tmp_path}/out", 2, ["No rhymes"])
+    assert_rows(report, [(1, 3, 1, 4.0, 7.0, 1, 1), (2, 0, 1, 0.0, 0.0, 0, 0)])
+    assert sorted(case["revised"]["output_text"] for case in read_json(tmp_path / "out")) == [*"6699", "no number"]
