@@ -8,11 +8,14 @@ from decimal import Decimal
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakewright.catalogs import queries as catalog_queries
 from lakewright.catalogs.inventory import export_inventory
 from lakewright.datasets import SCHEMAS
 from lakewright.evaluation import queries as evaluation_queries
+from lakewright.evaluation import regression
+from lakewright.evaluation.datasets import read_dataset, validate_dataset
 from lakewright.evaluation.generation import TASK_SCHEMA
 from lakewright.evaluation.grading import evaluate_prompts
 from lakewright.flights import loads, quality
@@ -26,19 +29,22 @@ from lakewright.notebooks import queries as notebook_queries
 from lakewright.notebooks.changes import change_log
 from lakewright.notebooks.corpus import read_source_pairs, read_sources
 from lakewright.notebooks.mapping import read_mapping
-from lakewright.operators.expectations import enforce
+from lakewright.operators.expectations import enforce, expect_or_fail
 from lakewright.operators.reconcile import profile_catalog_tables, table_parity
 from lakewright.parity import baselines
 from lakewright.parity import queries as parity_queries
+from lakewright.plans.workspace import materialize
 from lakewright.policy import queries as policy_queries
 from lakewright.policy.bundles import enforce_policy, read_bundles
 from lakewright.ridership import exports
 from lakewright.ridership import queries as ridership_queries
 from lakewright.sources.files import scan_json, scan_parquet, store_json, store_parquet
+from lakewright.sources.landing import scan_csv_with_header
 from lakewright.spend import queries as spend_queries
 from lakewright.spend.alerts import AlertRule, queue_alerts
 from lakewright.spend.daily import stream_daily_spend
 from lakewright.taps import queries as tap_queries
+from lakewright.upgrade import libraries
 from lakewright.upgrade import queries as upgrade_queries
 from lakewright.upgrade.readiness import report_readiness, report_upgrade_risks
 
@@ -136,6 +142,18 @@ def scan_upgrade(
     return report.select("source_version", "target_version", "findings", "verdict", "bridge_settings")
 
 
+def scan_libraries(
+    spark: SparkSession, roots: Sequence[str], *, releases: str, target_runtime: str, target: str
+) -> DataFrame:
+    """Check the pins in requirements files and notebooks against the releases that a runtime can install.
+
+    The releases are CSV with a header and the columns library, release, min_python and max_python.
+    """
+    workloads = spark.createDataFrame([(0, target_runtime)], "workload_id bigint, target_runtime string")
+    known = scan_csv_with_header(spark, releases, libraries.RELEASE_SCHEMA)
+    return libraries.report_library_blockers(libraries.read_pinning_texts(spark, roots), known, workloads, target)
+
+
 def scan_ansi(spark: SparkSession, roots: Sequence[str], *, target: str) -> DataFrame:
     """Write every place in source folders whose behaviour changes under ANSI mode."""
     return jobs.report_ansi_sites(read_sources(spark, roots), target).drop("notebook_id")
@@ -199,22 +217,55 @@ def record_runs(spark: SparkSession, original: str, migrated: str, *, outcomes:
     return store_json(execution_coverage(notebooks), f"{reports}/runs").drop("notebook_id")
 
 
+def record_parity(
+    spark: SparkSession,
+    original: str,
+    *,
+    outputs: str,
+    baseline: str,
+    reports: str,
+    database: str | None = None,
+    row_count_tol: int = 0,
+    null_rate_tol: float = 0.0,
+    skip_checksums: bool = False,
+) -> DataFrame:
+    """Write to a report folder whether the catalog tables that each notebook writes match their baseline.
+
+    The outputs are JSON Lines with file_path, relative to the original folder, and tables, a list of names.
+    """
+    declared = scan_json(spark, outputs, baselines.OUTPUT_LIST_SCHEMA)
+    notebooks = declared.join(read_sources(spark, [original]).select("notebook_id", "file_path"), "file_path", "left")
+    known = expect_or_fail(materialize(notebooks), {"every_listed_notebook_exists": F.isnotnull("notebook_id")})
+    settings = database, row_count_tol, null_rate_tol, not skip_checksums
+    parity = baselines.catalog_parity_reports(known, baselines.read_baseline(spark, baseline), *settings)
+    return store_json(parity, f"{reports}/parity").drop("notebook_id", "tables")
+
+
 def score(spark: SparkSession, reports: str, *, gate: float = 1.0, target: str | None = None) -> DataFrame:
     """Turn a folder of change, run and parity reports into scorecards and a summary."""
     return summarize_batch(spark, reports, gate, target)
 
 
-def capture_baseline(spark: SparkSession, tables: Sequence[str], *, target: str) -> DataFrame:
-    """Store the row count, null rates and checksum of catalog tables."""
-    return baselines.store_baseline(profile_catalog_tables(spark, tables), target)
+def capture_baseline(
+    spark: SparkSession, tables: Sequence[str], *, target: str, database: str | None = None
+) -> DataFrame:
+    """Store the row count, null rates and checksum of catalog tables, which a database may be named for."""
+    return baselines.store_baseline(profile_catalog_tables(spark, tables, database), target)
 
 
 def check_baseline(
-    spark: SparkSession, tables: Sequence[str], *, baseline: str, row_count_tol: int = 0, null_rate_tol: float = 0.0
+    spark: SparkSession,
+    tables: Sequence[str],
+    *,
+    baseline: str,
+    row_count_tol: int = 0,
+    null_rate_tol: float = 0.0,
+    skip_checksums: bool = False,
+    target: str | None = None,
 ) -> None:
-    """Gate: catalog tables have a baseline and still match it."""
+    """Gate: catalog tables have a baseline and still match it. All checks are stored in the target."""
     expected, actual = baselines.read_baseline(spark, baseline), profile_catalog_tables(spark, tables)
-    baselines.enforce_baseline(expected, actual, row_count_tol, null_rate_tol)
+    baselines.enforce_baseline(expected, actual, row_count_tol, null_rate_tol, not skip_checksums, target)
 
 
 def compare_tables(spark: SparkSession, old: str, new: str) -> None:
@@ -228,17 +279,52 @@ def inventory(spark: SparkSession, *, target: str, catalog: str | None = None, s
     return exported.select("schema_name", "table_name", "provider", "describe_error", "read_error")
 
 
-def check_bundles(spark: SparkSession, bundles: Sequence[str], *, prefix: str) -> None:
-    """Gate: every job in the JSON files of deployment bundles is named with the prefix."""
-    enforce_policy(read_bundles(spark, bundles), prefix)
+def check_bundles(spark: SparkSession, bundles: Sequence[str], *, prefix: str, target: str | None = None) -> None:
+    """Gate: every job in the JSON files of deployment bundles is named with the prefix.
+
+    The verdicts on all bundles are stored in the target.
+    """
+    enforce_policy(read_bundles(spark, bundles), prefix, target)
 
 
 def evaluate(
-    spark: SparkSession, tasks: str, *, model: str, target: str, concurrency: int = 3, ideas: int = 3
+    spark: SparkSession,
+    tasks: str,
+    *,
+    model: str,
+    target: str,
+    concurrency: int = 3,
+    ideas: int = 3,
+    mandatory: Sequence[str] = (),
+    progress: str | None = None,
 ) -> DataFrame:
     """Generate, run and grade test cases for JSON Lines of tasks, with a model given as module:function."""
     described = scan_json(spark, tasks, TASK_SCHEMA)
-    return evaluate_prompts(described, pkgutil.resolve_name(model), target, concurrency, ideas)
+    return evaluate_prompts(described, pkgutil.resolve_name(model), target, concurrency, ideas, mandatory, progress)
+
+
+def validate_cases(spark: SparkSession, dataset: str, *, tasks: str, target: str, arrays: bool = False) -> DataFrame:
+    """Sort a test set into valid and rejected cases, by the inputs that JSON Lines of tasks ask for."""
+    checked = validate_dataset(read_dataset(spark, dataset, arrays), scan_json(spark, tasks, TASK_SCHEMA), target)
+    return checked.where("NOT valid").select("case_id", "task_id", "reasons")
+
+
+def compare_prompts(
+    spark: SparkSession,
+    dataset: str,
+    *,
+    revised: str,
+    model: str,
+    target: str,
+    grader: str | None = None,
+    concurrency: int = 3,
+    mandatory: Sequence[str] = (),
+    arrays: bool = False,
+) -> DataFrame:
+    """Run a test set with its own prompt templates and with a revised one, and report what changes per task."""
+    cases, models = read_dataset(spark, dataset, arrays), map(pkgutil.resolve_name, (model, grader or model))
+    templates = F.col("prompt_template"), F.lit(revised)
+    return regression.compare_prompts(cases, *templates, *models, target, concurrency, mandatory)
 
 
 COMMANDS = (
@@ -251,6 +337,7 @@ COMMANDS = (
     alert_spend,
     stream_spend,
     scan_upgrade,
+    scan_libraries,
     scan_ansi,
     fix_ansi,
     draft_mapping,
@@ -259,6 +346,7 @@ COMMANDS = (
     migrate,
     measure_coverage,
     record_runs,
+    record_parity,
     score,
     capture_baseline,
     check_baseline,
@@ -266,4 +354,6 @@ COMMANDS = (
     inventory,
     check_bundles,
     evaluate,
+    validate_cases,
+    compare_prompts,
 )

@@ -81,6 +81,8 @@ def _how_to_read(annotation: Any) -> dict[str, Any]:
         return {"choices": get_args(annotation)}
     if get_origin(annotation) is Sequence:
         return {"nargs": "+"}
+    if annotation is bool:
+        return {"action": "store_true"}
     return {"type": {str | None: str, datetime: datetime.fromisoformat}.get(annotation, annotation)}
 
 

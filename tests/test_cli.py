@@ -96,6 +96,53 @@ def test_table_gates(spark, run, tmp_path, database):
     run(f"check-baseline {database}.old --baseline {tmp_path}/baseline")
     output = run(f"check-baseline {database}.new --baseline {tmp_path}/baseline --row-count-tol 1", status=1)
     assert "(checksum)" in output and "(row_count)" not in output
+    run(f"check-baseline {database}.new --baseline {tmp_path}/baseline --row-count-tol 1 --skip-checksums")
+
+
+def test_a_changed_table_fails_its_notebook_unless_the_baseline_tolerates_it(spark, run, tmp_path, database):
+    names = ("same", "changed", "tolerated")
+    code = write_tree(tmp_path / "code", {f"{name}.py": "1" for name in names})
+    listed = [json.dumps({"file_path": f"{name}.py", "tables": [name], "result_state": "SUCCESS"}) for name in names]
+    outputs = write_tree(tmp_path / "outputs", {"1.json": "\n".join(listed)})
+    for name in names:
+        append_table(spark.range(50), database, name)
+    run(f"capture-baseline {' '.join(names)} --database {database} --target {tmp_path}/baseline")
+    for name in names[1:]:
+        append_table(spark.range(1), database, name)
+    edit = {"tolerated": {"row_count_tol": 1, "checksum": None}}
+    for part in (tmp_path / "baseline").glob("*.json"):
+        entries = map(json.loads, part.read_text().splitlines())
+        part.write_text("\n".join(json.dumps(entry | edit.get(entry["table_name"], {})) for entry in entries))
+
+    reports = f"--reports {tmp_path}/reports"
+    run(f"measure-coverage {code} {code} {reports}")
+    run(f"record-runs {code} {code} --outcomes {outputs} {reports}")
+    run(f"record-parity {code} --outputs {outputs} --baseline {tmp_path}/baseline --database {database} {reports}")
+    run(f"score {tmp_path}/reports")
+    cards = [(card["file_path"], card["parity"], card["passed"]) for card in read_json(tmp_path / "reports/scorecards")]
+    assert cards == [("changed.py", "fail", False), ("same.py", "pass", True), ("tolerated.py", "pass", True)]
+
+
+def test_the_library_scan(run, tmp_path):
+    code = write_tree(tmp_path / "code", {"requirements.txt": "a==1", "job.py": "# MAGIC %pip install b==1\nx==1"})
+    releases = write_tree(tmp_path / "releases", {"1.csv": "library,release,min_python,max_python\na,2,3.9,\n"})
+    assert "repin" in run(f"scan-libraries {code} --releases {releases} --target-runtime 15.4 --target {tmp_path}/out")
+    assert [finding["library"] for finding in read_json(tmp_path / "out")] == ["b"]
+
+
+def test_every_blocked_bundle_is_in_the_stored_report(run, tmp_path):
+    bundles = write_tree(tmp_path / "in", {f"{n}.json": '{"resources": {"jobs": {"x": {}}}}' for n in range(50)})
+    assert f"{tmp_path}/out" in run(f"check-bundles {bundles} --prefix team_ --target {tmp_path}/out", status=1)
+    assert [verdict["verdict"] for verdict in read_json(tmp_path / "out")] == ["blocked"] * 50
+
+
+def test_a_dataset_of_json_arrays_is_validated_and_run_with_two_prompts(run, tmp_path):
+    case = {"task_id": 1, "prompt_template": "fine", "solution_criteria": ["fine"]}
+    dataset = write_tree(tmp_path / "cases", {"1.json": json.dumps([case | {"case_id": n} for n in (1, 2)], indent=1)})
+    tasks = write_tree(tmp_path / "tasks", {"1.json": json.dumps({"task_id": 1, "input_names": ["word"]})})
+    assert "Lacks the input 'word'" in run(f"validate-cases {dataset} --arrays --tasks {tasks} --target {tmp_path}/a")
+    options = f"--arrays --model tests.scripted_model:scripted_model --mandatory polite --target {tmp_path}/b"
+    assert "8.0" in run(f"compare-prompts {dataset} --revised better {options}")
 
 
 def test_the_bundle_gate(run, tmp_path):
