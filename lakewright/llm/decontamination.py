@@ -12,19 +12,21 @@ Everything here is a DataFrame operation.
 """
 
 from functools import reduce
-from itertools import combinations
+from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.functions.logic import let, record
-from lakewright.llm.corpus import ROW_KEY, filter_by_key, row_key, shingle_at, whole_text, window_starts
+from lakewright.functions.collections import literal
+from lakewright.functions.logic import any_of, let, record
+from lakewright.llm.corpus import ROW_KEY, filter_by_key, row_key, shingle_at, whole_text
 from lakewright.llm.scratch import store
 from lakewright.plans.skew import many_to_many_join, skew_join
 
 # Odd, so that no vote on a bit is tied. Each size in use costs a pass over the corpus, hence the steps of about a
 # third. A longer item is covered by all its windows of the last size.
 WINDOW_SIZES = (1, 3, 5, 7, 9, 13, 17, 23, 31, 41, 53)
+WINDOWS_PER_TALLY = 4
 BLOCKS, BLOCK_BITS = 4, 16
 RADIUS = 7
 SHINGLE_WORDS = 3
@@ -94,37 +96,67 @@ def window_fingerprints(hashed: DataFrame, size: int) -> DataFrame:
 
     A fingerprint has the bits that most hashes of the run have. The 64 tallies are kept bit-sliced: a column stands
     for one binary digit of all of them, and adders reduce the columns of equal weight until one of each is left. That
-    takes five operations per hash rather than two per bit.
+    takes five operations per hash rather than two per bit. ``WINDOWS_PER_TALLY`` adjacent runs share one tally of the
+    hashes that they all have.
     """
-    carried = [*(name for name in hashed.columns if name != "hashes"), "at"]
-    windows = hashed.withColumn("at", F.explode(window_starts(F.col("hashes"), size)))
-    digits = [[F.coalesce(F.col("hashes")[F.col("at") + step], F.lit(0)) for step in range(size)]]
+    carried, together = [name for name in hashed.columns if name != "hashes"], min(WINDOWS_PER_TALLY, size)
+    last = F.size("hashes") - size
+    groups = hashed.where(last >= 0).withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(together))))
+    context = groups.columns
+
+    def hash_at(step: int) -> Column:
+        return F.coalesce(F.get("hashes", F.col("first") + step), F.lit(0))
+
+    digits = [[hash_at(step) for step in range(together - 1, size)]]
     while any(len(columns) > 1 for columns in digits):
         digits = _add_digits(digits)[: size.bit_length()]
         names = [[f"digit_{place}_{n}" for n in range(len(columns))] for place, columns in enumerate(digits)]
-        windows = windows.select(*carried, *(c.alias(name) for c, name in zip(sum(digits, []), sum(names, []))))
+        groups = groups.select(*context, *(c.alias(name) for c, name in zip(sum(digits, []), sum(names, []))))
         digits = [[F.col(name) for name in same_weight] for same_weight in names]
+    lacking = {f"lacks_{votes}": _at_least(sum(digits, []), size // 2 + 1 - votes) for votes in range(together)}
+    others = {f"hash_{step}": hash_at(step) for step in (*range(together - 1), *range(size, size + together - 1))}
 
-    majority, reached = size // 2 + 1, F.lit(-1).cast("bigint")
-    for place, (digit,) in enumerate(digits):
-        reached = digit.bitwiseAND(reached) if majority >> place & 1 else digit.bitwiseOR(reached)
-    return windows.select(*carried, reached.alias("fingerprint"))
+    def fingerprint(number: int) -> Column:
+        """Each of the run's other hashes takes one vote off what its bits lack for a majority."""
+        lacks = list(map(F.col, lacking))
+        for step in (*range(number, together - 1), *range(size, size + number)):
+            lacks = [enough.bitwiseOR(nearly.bitwiseAND(F.col(f"hash_{step}"))) for enough, nearly in pairwise(lacks)]
+        return lacks[0]
+
+    each = F.posexplode(F.array(*map(fingerprint, range(together)))).alias("number", "fingerprint")
+    windows, at = groups.withColumns(lacking | others).select(*context, each), F.col("first") + F.col("number")
+    return windows.where(at <= last).select(*carried, at.alias("at"), "fingerprint")
 
 
 def pairs_within_radius(windows: DataFrame, wanted: DataFrame, radius: int, max_broadcast_entries: int) -> DataFrame:
-    """Join rows whose ``fingerprint`` and ``wanted`` differ in at most ``radius`` bits, once per block that is near."""
+    """Join rows whose ``fingerprint`` and ``wanted`` differ in at most ``radius`` bits, once per block that is near.
+
+    Such a pair has a near block however the fingerprints are cut. So before the join, fixed-size bitmaps of the index
+    for two different cuts rule out most windows, and never one that has a partner.
+    """
     changed_bits = (bits for n in range(radius // BLOCKS + 1) for bits in combinations(range(BLOCK_BITS), n))
     changes = [sum(1 << bit for bit in bits) for bits in changed_bits]
-    index = (
-        wanted.withColumn("block", F.explode(_blocks(F.col("wanted"))))
-        .withColumn("change", F.explode(F.lit(changes)))
-        .select(*wanted.columns, F.col("block").bitwiseXOR(F.col("change")).alias("block"))
-    )
-    probes = windows.withColumn("block", F.explode(_blocks(F.col("fingerprint"))))
+
+    def index(*cuts: int) -> DataFrame:
+        return (
+            wanted.withColumn("block", F.explode(F.array(*(key for cut in cuts for key in _blocks("wanted", cut)))))
+            .withColumn("change", F.explode(literal(changes, "array<int>")))
+            .select(*wanted.columns, F.col("block").bitwiseXOR(F.col("change")).alias("block"))
+        )
+
+    in_use = dict(index(0, 1).groupBy(F.expr("block >> 6")).agg(F.expr("bit_or(1L << int(block & 63))")).collect())
+    bitmap = literal([in_use.get(word, 0) for word in range(2 * BLOCKS << BLOCK_BITS >> 6)], "array<bigint>")
+
+    def has_near_block(cut: int) -> Column:
+        places = ((F.shiftright(key, 6), key.bitwiseAND(63)) for key in _blocks("fingerprint", cut))
+        return any_of(F.bit_get(bitmap[word], bit.cast("int")) == 1 for word, bit in places)
+
+    hopeful = windows.where(has_near_block(0) & has_near_block(1))
+    probes = hopeful.withColumn("block", F.explode(F.array(*_blocks("fingerprint", 0))))
     if wanted.count() * BLOCKS * len(changes) <= max_broadcast_entries:
-        pairs = probes.join(F.broadcast(index), "block")
+        pairs = probes.join(F.broadcast(index(0)), "block")
     else:
-        pairs = many_to_many_join(probes, index, ["block"])
+        pairs = many_to_many_join(probes, index(0), ["block"])
     return pairs.where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("wanted"))) <= radius).drop("block")
 
 
@@ -156,10 +188,20 @@ def _add_digits(digits: list[list[Column]]) -> list[list[Column]]:
     return [columns for columns in added if columns]
 
 
-def _blocks(fingerprint: Column) -> Column:
-    """The blocks of a fingerprint, each with its number in the bits above."""
-    values = (F.shiftright(fingerprint, n * BLOCK_BITS).bitwiseAND(2**BLOCK_BITS - 1) for n in range(BLOCKS))
-    return F.array(*(value.bitwiseOR(n << BLOCK_BITS) for n, value in enumerate(values)))
+def _at_least(digits: list[Column], count: int) -> Column:
+    """The bits whose tally, given by its binary digits from the lowest, is at least ``count``."""
+    reached = F.lit(-1).cast("bigint")
+    for place, digit in enumerate(digits):
+        reached = digit.bitwiseAND(reached) if count >> place & 1 else digit.bitwiseOR(reached)
+    return F.lit(0).cast("bigint") if count >> len(digits) else reached
+
+
+def _blocks(fingerprint: str, cut: int) -> list[Column]:
+    """The blocks of a fingerprint, each with its number in the bits above. Cut 1 starts half a block later."""
+    turn = cut * BLOCK_BITS // 2
+    turned = f"({fingerprint} >>> {turn} | {fingerprint} << {64 - turn})" if turn else fingerprint
+    numbers = enumerate(range(cut * BLOCKS, (cut + 1) * BLOCKS))
+    return [F.expr(f"({turned} >>> {at * BLOCK_BITS}) & {2**BLOCK_BITS - 1} | {n << BLOCK_BITS}") for at, n in numbers]
 
 
 def _candidate_places(documents: DataFrame, items: DataFrame, radius: int, max_broadcast_entries: int) -> DataFrame:
@@ -198,12 +240,12 @@ def _weighted(items: DataFrame, width: int) -> DataFrame:
 
 
 def _compare(documents: DataFrame, places: DataFrame, items: DataFrame, width: int) -> DataFrame:
-    """The ``similarity`` of each candidate place to its item."""
+    """The ``similarity`` of each candidate place to its item. Most have no shingle of it, which is quick to see."""
 
     def passage(words: Column, place: Column) -> Column:
         first = F.greatest(place["start"], F.lit(0))
         there = F.slice(words, first + 1, place["start"] + place["length"] - first)
-        return record(item=place["item"], first_word=first, shingles=let(there, lambda some: _shingles(some, width)))
+        return record(item=place["item"], first_word=first, passage=F.array_join(there, " "))
 
     cut_out = let(_plain_words(), lambda words: F.transform("places", lambda place: passage(words, place)))
     passages = documents.select(*row_key(), "text").join(places, ROW_KEY).select(*ROW_KEY, F.inline(cut_out))
@@ -211,7 +253,11 @@ def _compare(documents: DataFrame, places: DataFrame, items: DataFrame, width: i
     def total(weights: Column) -> Column:
         return F.aggregate(weights["weight"], F.lit(0.0), lambda sum_, weight: sum_ + weight)
 
-    shared = F.filter("weights", lambda entry: F.array_contains("shingles", entry["shingle"]))
-    similarity = let(shared, lambda both: total(both) / (total(F.col("weights")) + (F.size("shingles") - F.size(both))))
+    def jaccard(shingles: Column) -> Column:
+        shared = F.filter("weights", lambda entry: F.array_contains(shingles, entry["shingle"]))
+        return let(shared, lambda both: total(both) / (total(F.col("weights")) + (F.size(shingles) - F.size(both))))
+
+    has_any = F.exists("weights", lambda entry: F.col("passage").contains(entry["shingle"]))
+    shingles = let(F.split("passage", " "), lambda words: _shingles(words, width))
     paired = skew_join(store(passages, "benchmark-passages"), items, ["item"], "inner", split_by="id_key")
-    return paired.withColumn("similarity", similarity)
+    return paired.withColumn("similarity", F.when(has_any, let(shingles, jaccard)).otherwise(0.0))
