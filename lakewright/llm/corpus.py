@@ -4,11 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.datasets import dataset_path
+from lakewright.llm.scratch import store
 from lakewright.sources.files import scan_parquet
 
 # An id may be null or shared, so a row is known by its id together with a hash of its content.
 ROW_KEY = ["id_key", "content_key"]
 NULL_ID = -(2**63)
+# More trusted ids than this meet their documents through a shuffle.
+MAX_BROADCAST_IDS = 2_000_000
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,22 +51,13 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
 
 
-def window_starts(items: Column, width: int) -> Column:
-    """The positions, from 0, of all runs of ``width`` elements in a list. A shorter list has none."""
-    count = F.size(items)
-    return F.when(count >= width, F.sequence(F.lit(0), count - width)).otherwise(F.array().cast("array<int>"))
-
-
 def shingle_at(words: Column, start: Column, width: int) -> Column:
     """Up to ``width`` words from a position, joined by spaces."""
     return F.array_join(F.slice(words, start + 1, width), " ")
 
 
-def trusted_ids(labels: DataFrame) -> DataFrame:
-    """The distinct ``doc_id`` that some label gives the ``quality`` 1."""
-    return labels.where((F.col("quality") == 1) & F.isnotnull("doc_id")).select("doc_id").distinct()
-
-
-def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that some label gives the ``quality`` 1."""
-    return documents.join(labels.where(F.col("quality") == 1).select("doc_id"), "doc_id", "semi")
+def with_trust(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(doc_id, text, trusted)`` per row; a document is trusted if some label gives its id the ``quality`` 1."""
+    ids = store(labels.where(F.col("quality") == 1).select("doc_id").distinct(), "trusted-ids")
+    marks = ids.withColumn("trusted", F.lit(True)).hint("broadcast" if ids.count() <= MAX_BROADCAST_IDS else "merge")
+    return documents.select("doc_id", "text").join(marks, "doc_id", "left").fillna({"trusted": False})

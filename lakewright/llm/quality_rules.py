@@ -8,17 +8,17 @@ resampling, so equal texts always get the same verdict.
 Everything here is a column expression. A document is judged on its own row, without a shuffle.
 """
 
-import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.functions.logic import let, record
-from lakewright.llm.corpus import shingle_at, whole_text, window_starts, words_of
+from lakewright.functions.collections import literal
+from lakewright.functions.logic import holds, let, record
+from lakewright.llm.corpus import shingle_at, whole_text, words_of
 
-BUCKETS = 131_072
+BUCKET_BITS = 17
 PRIOR_COUNT = 0.5
 MIN_DEVIATIONS = 3.0
 # A document goes if its average n-gram is about a tenth less likely in trusted text than in the corpus.
@@ -31,24 +31,30 @@ MAX_REPEAT_PERCENT = 20
 
 
 def fit_log_ratios(
-    trusted: DataFrame, raw: DataFrame, buckets: int = BUCKETS, min_deviations: float = MIN_DEVIATIONS
+    texts: DataFrame, trusted: Column, raw: Column | bool = True, min_deviations: float = MIN_DEVIATIONS
 ) -> list[float]:
-    """Per bucket, the log of its probability in the texts of ``trusted`` over that in the texts of ``raw``.
+    """Per bucket, the log of its probability in the rows that are ``trusted`` over that in those that are ``raw``.
 
-    All n-grams of both tables are counted, and one row per bucket is collected. The raw counts are scaled to the
+    A row may be both. All n-grams are counted, and one row per bucket is collected. The raw counts are scaled to the
     trusted total before ``PRIOR_COUNT`` is added to both. Counts that differ by no more than ``min_deviations``
     standard deviations of chance are taken as equal; otherwise a small target would condemn good documents merely for
-    not being in it. If either table has no words, all ratios are 0.
+    not being in it. If either side has no words, all ratios are 0.
     """
-
-    def n_grams(texts: DataFrame, is_trusted: bool) -> DataFrame:
-        found = let(_word_hashes(words_of(whole_text())), lambda hashes: _n_gram_buckets(hashes, buckets))
-        return texts.select(F.explode(found).alias("bucket"), F.lit(is_trusted).alias("trusted"))
-
-    both = n_grams(trusted, True).unionByName(n_grams(raw, False))
-    counts = both.groupBy("bucket").agg(F.count_if("trusted"), F.count_if(~F.col("trusted"))).collect()
+    sides = holds(trusted).cast("int").alias("trusted"), holds(F.lit(raw)).cast("int").alias("raw")
+    word, previous = F.xxhash64("word"), F.get("words", F.col("at") - 1)
+    pair = F.when(F.col("at") > 0, _joined(F.xxhash64(previous), word, BUCKET_BITS))
+    counts = (
+        texts.select(*sides, words_of(whole_text()).alias("words"))
+        .select("*", F.posexplode_outer("words").alias("at", "word"))
+        .where(F.col("at") >= 0)
+        .select("trusted", "raw", F.explode(F.array(_bucket(word), _bucket(pair))).alias("bucket"))
+        .where(F.col("bucket") >= 0)
+        .groupBy("bucket")
+        .sum("trusted", "raw")
+        .collect()
+    )
     trusted_total, raw_total = sum(row[1] for row in counts), sum(row[2] for row in counts)
-    ratios = [0.0] * buckets
+    ratios = [0.0] * 2**BUCKET_BITS
     for bucket, in_trusted, in_raw in counts if raw_total else []:
         expected = in_raw * trusted_total / raw_total
         if abs(in_trusted - expected) > min_deviations * math.sqrt(max(in_trusted, expected)):
@@ -68,75 +74,84 @@ def assess_quality(documents: DataFrame, log_ratios: Sequence[float], min_score:
 
     A null or empty text has zeros throughout and fails.
     """
-    return documents.select("doc_id", F.inline(F.array(_assessment(log_ratios, min_score))))
+    return _assessed(documents, F.col("doc_id"), log_ratios, min_score).withColumnRenamed("carried", "doc_id")
 
 
 def drop_low_quality(documents: DataFrame, log_ratios: Sequence[float], min_score: float = MIN_SCORE) -> DataFrame:
     """The rows that :func:`assess_quality` keeps, with all their columns."""
-    return documents.where(_assessment(log_ratios, min_score)["kept"])
-
-
-def _assessment(log_ratios: Sequence[float], min_score: float) -> Column:
-    text = whole_text()
+    return _assessed(documents, F.struct("*"), log_ratios, min_score).where("kept").select("carried.*")
 
-    def measure(words: Column, hashes: Column) -> Column:
-        return record(
-            n_words=F.size(words).cast("bigint"),
-            word_chars=F.length(F.array_join(words, "")).cast("bigint"),
-            n_symbols=F.regexp_count(text, F.lit(SYMBOLS)).cast("bigint"),
-            n_dup_lines=_duplicate_lines(text).cast("bigint"),
-            n_repeat_words=_repeated_words(words, hashes).cast("bigint"),
-            score=_mean_log_ratio(hashes, log_ratios),
-        )
 
-    def judge(measures: Column) -> Column:
-        n_words, score = measures["n_words"], measures["score"]
-        failed = (n_words < MIN_WORDS) | (100 * measures["n_repeat_words"] > MAX_REPEAT_PERCENT * n_words)
-        verdict = measures.dropFields("score").withField("base_failed", failed)
-        return verdict.withField("kept", ~failed & (score >= min_score)).withField("score", score)
+def _assessed(documents: DataFrame, carried: Column, log_ratios: Sequence[float], min_score: float) -> DataFrame:
+    text, words, singles, pairs, lines = map(F.col, ("text", "words", "singles", "pairs", "lines"))
+    table = literal([round(ratio, 4) for ratio in log_ratios], "array<double>")
 
-    return let(let(words_of(text), lambda words: let(_word_hashes(words), lambda h: measure(words, h))), judge)
+    def log_ratio(hashes: Column) -> Column:
+        return F.aggregate(hashes, F.lit(0.0), lambda total, n_gram: total + table[_bucket(n_gram)])
 
+    counts = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.array_join(words, "")),
+        "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
+        "n_dup_lines": _surplus(lines),
+        "n_repeat_words": _repeated_words(words, F.col("windows")),
+    }
+    measured = (
+        documents.select(carried.alias("carried"), whole_text().alias("text"))
+        .withColumns({"words": words_of(text), "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))})
+        .withColumn("singles", F.transform(words, lambda word: F.xxhash64(word)))
+        .withColumn("pairs", _followed_by(singles, singles, 1, BUCKET_BITS))
+        .withColumn("windows", _followed_by(_followed_by(pairs, pairs, 2, 7), singles, 4, 3))
+        .withColumns({name: count.cast("bigint") for name, count in counts.items()})
+        .withColumn("score", (log_ratio(singles) + log_ratio(pairs)) / F.greatest(2 * F.size(words) - 1, F.lit(1)))
+    )
+    n_words, score = F.col("n_words"), F.col("score")
+    failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
+    verdict = F.struct(*counts, failed.alias("base_failed"), (~failed & (score >= min_score)).alias("kept"), score)
+    # Behind a generator all this runs once; a filter on a plain column would get a copy of every step.
+    return measured.select("carried", F.inline(F.array(verdict)))
 
-def _word_hashes(words: Column) -> Column:
-    return F.transform(words, lambda word: F.xxhash64(word))
 
+def _bucket(n_gram: Column) -> Column:
+    return n_gram.bitwiseAND(2**BUCKET_BITS - 1)
 
-def _n_gram_buckets(hashes: Column, buckets: int) -> Column:
-    singles = F.transform(hashes, lambda word: F.pmod(word, buckets))
-    pairs = F.transform(window_starts(hashes, 2), lambda at: F.pmod(F.xxhash64(hashes[at], hashes[at + 1]), buckets))
-    return F.concat(singles, pairs)
 
+def _joined(first: Column, second: Column, shift: int) -> Column:
+    """The hash of two hashed parts in this order."""
+    return F.shiftrightunsigned(first, shift).bitwiseXOR(second)
 
-def _mean_log_ratio(hashes: Column, log_ratios: Sequence[float]) -> Column:
-    table = F.from_json(F.lit(json.dumps([round(ratio, 4) for ratio in log_ratios])), "array<double>")
-    total = F.aggregate(_n_gram_buckets(hashes, len(log_ratios)), F.lit(0.0), lambda sum_, at: sum_ + table[at])
-    return total / F.greatest(2 * F.size(hashes) - 1, F.lit(1))
 
-
-def _duplicate_lines(text: Column) -> Column:
-    return _surplus(F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")))
+def _followed_by(firsts: Column, seconds: Column, distance: int, shift: int) -> Column:
+    """Join each hash of one list with the hash that another has ``distance`` places on, while there is one."""
+    count = F.greatest(F.size(seconds) - distance, F.lit(0))
+    aligned = F.slice(firsts, 1, count), F.slice(seconds, distance + 1, count)
+    return F.zip_with(*aligned, lambda first, second: _joined(first, second, shift))
 
 
 def _surplus(items: Column) -> Column:
     """How many elements of a list equal an earlier one."""
-    return let(items, lambda bound: F.size(bound) - F.size(F.array_distinct(bound)))
+    return F.size(items) - F.size(F.array_distinct(items))
+
+
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their ``key``, by which they must sort, with another."""
 
+    def next_to_equal(ordered: Column) -> Column:
+        return F.filter(ordered, lambda item, at: key(item).isin(*(key(F.get(ordered, at + n)) for n in (-1, 1))))
 
-def _repeated_words(words: Column, hashes: Column) -> Column:
-    """Sorting brings equal windows together. It is spared where not even their hashes repeat."""
-    starts = window_starts(words, REPEAT_WIDTH)
-    hashed = F.transform(starts, lambda at: F.xxhash64(F.slice(hashes, at + 1, REPEAT_WIDTH)))
-    windows = F.sort_array(F.transform(starts, lambda at: record(words=shingle_at(words, at, REPEAT_WIDTH), at=at)))
+    return let(F.sort_array(items), next_to_equal)
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(window: Column, rank: Column) -> Column:
-            return window["words"].isin(F.get(ordered, rank - 1)["words"], F.get(ordered, rank + 1)["words"])
 
-        return F.sort_array(F.filter(ordered, has_twin)["at"])
+def _repeated_words(words: Column, windows: Column) -> Column:
+    """The hashes of the ``windows`` pick the few that may repeat, and those are compared word by word."""
+    placed = F.transform(windows, lambda window, at: F.shiftleft(window, 32).bitwiseOR(at))
+    suspects = _with_twins(placed, lambda both: F.shiftright(both, 32))
+    starts = F.transform(suspects, lambda both: both.bitwiseAND(2**32 - 1).cast("int"))
+    spelt = F.transform(starts, lambda at: record(words=shingle_at(words, at, REPEAT_WIDTH), at=at))
 
     def covered(found: Column) -> Column:
         advances = F.transform(found, lambda at, rank: F.least(F.get(found, rank + 1) - at, F.lit(REPEAT_WIDTH)))
         return F.aggregate(advances, F.lit(0), lambda total, advance: total + advance)
 
-    return F.when(_surplus(hashed) > 0, let(let(windows, repeated_starts), covered)).otherwise(0)
+    repeated = F.sort_array(_with_twins(spelt, lambda window: window["words"])["at"])
+    return F.when(_surplus(windows) > 0, let(repeated, covered)).otherwise(0)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.logic import holds
 from lakewright.llm.byte_bpe import encode_documents
-from lakewright.llm.corpus import load, trusted_documents, trusted_ids
+from lakewright.llm.corpus import load, with_trust
 from lakewright.llm.cross_entropy import cross_entropy_difference
 from lakewright.llm.decontamination import flag_contamination
 from lakewright.llm.discriminant import document_statistics, fit_discriminant, score_documents
@@ -38,8 +38,7 @@ def token_plane_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more each document is like those labelled as good than like the whole corpus; lower is more."""
-    target = store(trusted_ids(load(spark, data_dir, "labels")).withColumn("trusted", F.lit(True)), "trusted-ids")
-    documents = load(spark, data_dir, "documents").select("doc_id", "text").join(target, "doc_id", "left")
+    documents = with_trust(load(spark, data_dir, "documents"), load(spark, data_dir, "labels"))
     return cross_entropy_difference(documents, F.col("trusted"))
 
 
@@ -90,8 +89,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and verdict under the quality rules, with those labelled as good as the target."""
     documents = load(spark, data_dir, "documents")
-    trusted = trusted_documents(documents, load(spark, data_dir, "labels"))
-    return assess_quality(documents, fit_log_ratios(trusted, documents))
+    marked = with_trust(documents, load(spark, data_dir, "labels"))
+    return assess_quality(documents, fit_log_ratios(marked, F.col("trusted")))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,13 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from lakewright.llm import corpus as tables
 from lakewright.llm.quality_rules import assess_quality, drop_low_quality, fit_log_ratios
 from tests.llm.brute_force import shape_counts
 from tests.llm.support import ODD_ROWS, corpus, prose
-from tests.support import assert_rows, physical_plan, rows
+from tests.support import assert_rows, frame, physical_plan, rows
 
 
 def test_counts_equal_the_plain_ones_and_decide_alone_without_a_target(spark):
@@ -16,12 +18,12 @@ def test_counts_equal_the_plain_ones_and_decide_alone_without_a_target(spark):
     documents = ODD_ROWS + [(100 + n, "".join(draw.choices(["a ", "b ", "a\n", "é|\t"], k=n))) for n in range(90)]
     table = corpus(spark, documents)
     expected = [(doc_id, *shape_counts(text), not shape_counts(text)[-1], 0.0) for doc_id, text in documents]
-    assert_rows(assess_quality(table, fit_log_ratios(corpus(spark, []), table)), expected)
+    assert_rows(assess_quality(table, fit_log_ratios(table, F.lit(False))), expected)
 
 
 def test_the_score_is_the_mean_log_ratio_of_words_and_pairs(spark):
     raw = corpus(spark, [(1, "a b"), (2, "a c")])
-    ratios = fit_log_ratios(raw.where("doc_id = 1"), raw, min_deviations=0)
+    ratios = fit_log_ratios(raw, F.col("doc_id") == 1, min_deviations=0)
     scores = dict(rows(assess_quality(raw, ratios), "doc_id", "score"))
     assert scores == pytest.approx({1: 2 * math.log(1.5) / 3, 2: 2 * math.log(0.5) / 3}, abs=1e-4)
 
@@ -29,11 +31,19 @@ def test_the_score_is_the_mean_log_ratio_of_words_and_pairs(spark):
 def test_junk_goes_and_unlabelled_prose_stays_without_python_or_a_shuffle(spark):
     # The junk is corrupted on purpose for the test.
     documents = corpus(spark, [(n, prose(n, 150) if n < 270 else prose(n, 150).replace(" ", "$ ")) for n in range(300)])
-    kept = drop_low_quality(documents, fit_log_ratios(documents.where("doc_id < 100"), documents))
+    kept = drop_low_quality(documents, fit_log_ratios(documents, F.col("doc_id") < 100))
     assert kept.columns == documents.columns
     assert_rows(kept.select("doc_id"), [(n,) for n in range(270)])
     assert not any(node in physical_plan(kept) for node in ("Python", "Arrow", "Exchange"))
 
 
+@pytest.mark.parametrize("broadcast_ids", [0, 9])
+def test_labels_neither_add_nor_drop_rows(spark, monkeypatch, broadcast_ids):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_IDS", broadcast_ids)
+    labels = frame(spark, "doc_id bigint, quality int", [(8, 1), (8, 1), (8, 0), (9, None), (None, 1), (99, 1)])
+    marked = tables.with_trust(corpus(spark, ODD_ROWS), labels)
+    assert_rows(marked, [(doc_id, text, doc_id == 8) for doc_id, text in ODD_ROWS])
+
+
 def test_no_documents(spark):
-    assert assess_quality(corpus(spark, []), fit_log_ratios(corpus(spark, ODD_ROWS), corpus(spark, []))).isEmpty()
+    assert assess_quality(corpus(spark, []), fit_log_ratios(corpus(spark, ODD_ROWS), F.lit(True), raw=False)).isEmpty()
