@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.llm.byte_bpe import encode_documents
-from lakewright.llm.corpus import load, trusted_documents
+from lakewright.llm.corpus import load, with_trust
 from lakewright.llm.decontamination import drop_contaminated
 from lakewright.llm.near_duplicates import Similarity, drop_near_duplicates
 from lakewright.llm.quality_rules import drop_low_quality, fit_log_ratios
@@ -23,7 +23,7 @@ MASK = "[SECRET]"
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are short, repetitive or unlike those labelled as good; null and empty texts go too."""
-    return drop_low_quality(docs, fit_log_ratios(trusted_documents(docs, load(spark, sf_dir, "labels")), docs))
+    return drop_low_quality(docs, fit_log_ratios(with_trust(docs, load(spark, sf_dir, "labels")), F.col("trusted")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
