@@ -175,7 +175,8 @@ class _Block:
         ends, places = map(np.concatenate, zip(*self.orders))
         counts = np.stack([np.bincount(places[member[ends]], minlength=len(self.distinct)) for member in self.member])
         parts = np.split(self.by_shard, np.flatnonzero(np.diff(self.shard[self.by_shard])) + 1)
-        return [(int(self.shard[at[0]]), _pack([np.diff(self.distinct[at], prepend=0), *counts[:, at]])) for at in parts]
+        packed = (_pack([np.diff(self.distinct[part], prepend=0), *counts[:, part]]) for part in parts)
+        return list(zip((int(self.shard[part[0]]) for part in parts), packed))
 
     def losses(self, answers: np.ndarray, totals: np.ndarray, outcomes: int, prior_weight: float) -> np.ndarray:
         """Each model's loss in bits for every token but START, from the answers in the order of the requests."""

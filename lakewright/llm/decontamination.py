@@ -21,7 +21,7 @@ from lakewright.functions.collections import literal
 from lakewright.functions.logic import any_of, let, record
 from lakewright.llm.corpus import ROW_KEY, filter_by_key, row_key, shingle_at, whole_text
 from lakewright.llm.scratch import store
-from lakewright.plans.skew import many_to_many_join, skew_join
+from lakewright.plans.skew import many_to_many_join, merge_join, skew_join
 
 # Odd, so that no vote on a bit is tied. Each size in use costs a pass over the corpus, hence the steps of about a
 # third. A longer item is covered by all its windows of the last size.
@@ -248,7 +248,7 @@ def _compare(documents: DataFrame, places: DataFrame, items: DataFrame, width: i
         return record(item=place["item"], first_word=first, passage=F.array_join(there, " "))
 
     cut_out = let(_plain_words(), lambda words: F.transform("places", lambda place: passage(words, place)))
-    passages = documents.select(*row_key(), "text").join(places, ROW_KEY).select(*ROW_KEY, F.inline(cut_out))
+    passages = merge_join(documents.select(*row_key(), "text"), places, ROW_KEY).select(*ROW_KEY, F.inline(cut_out))
 
     def total(weights: Column) -> Column:
         return F.aggregate(weights["weight"], F.lit(0.0), lambda sum_, weight: sum_ + weight)

@@ -26,7 +26,7 @@ from lakewright.llm.corpus import ROW_KEY, id_of_key, row_key, whole_text
 from lakewright.llm.scratch import store
 from lakewright.llm.sketches import band_keys, exact_shingles, hashed_shingles, similarity_sketches
 from lakewright.operators.graphs import connected_components
-from lakewright.plans.skew import skew_join
+from lakewright.plans.skew import merge_join, skew_join
 
 
 @dataclass(frozen=True)
@@ -69,9 +69,9 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     It is the row with the smallest id; a hash of the text decides between equal ids, and a repeated row stays once.
     """
     chosen = store(_groups(documents, similarity).where("chosen").select(*ROW_KEY), "chosen-documents")
-    rows = documents.select(*row_key(), F.struct("*").alias("row")).join(chosen, ROW_KEY, "semi")
     copy = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(*ROW_KEY))
-    return rows.withColumn("copy", copy).where(F.col("copy") == 1).select("row.*")
+    rows = documents.select(*row_key(), F.struct("*").alias("row")).withColumn("copy", copy)
+    return merge_join(rows.where(F.col("copy") == 1), chosen, ROW_KEY, "semi").select("row.*")
 
 
 def _groups(documents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -115,7 +115,7 @@ def _components(keyed: DataFrame, nodes: DataFrame, similarity: Similarity) -> D
     led = followers.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
     pairs = store(led, "leader-pairs")
     candidates = nodes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "semi")
-    with_text = keyed.join(candidates.select("node", "first.id_key", "first.content_key"), ROW_KEY)
+    with_text = merge_join(keyed, candidates.select("node", "first.id_key", "first.content_key"), ROW_KEY)
     texts = store(with_text.select("node", "text").dropDuplicates(["node"]), "candidate-texts")
     components = connected_components(_verified(pairs, texts, similarity))
 
@@ -180,8 +180,8 @@ def _prefix_candidates(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     crosses = (F.min("component") < F.max("component")).alias("crosses")
     common = store(uses.groupBy("shingle").agg(F.count("*").alias("n"), crosses).where("crosses"), "common-shingles")
     onward = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n"), "shingle")).cast("bigint")
-    reach = F.floor(onward * (least + of) / least) - F.col("size")
-    reaching = skew_join(uses, common, ["shingle"], "inner", split_by="node").select(*uses.columns, reach.alias("reach"))
+    reach = (F.floor(onward * (least + of) / least) - F.col("size")).alias("reach")
+    reaching = skew_join(uses, common, ["shingle"], "inner", split_by="node").select(*uses.columns, reach)
     prefixes = store(reaching.where(of * F.col("reach") >= least * F.col("size")), "prefixes")
 
     # The smaller set of a pair must reach its own size. A set first meets whole components of those, so that it is

@@ -81,7 +81,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = holds(F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0)
     statistics = store(document_statistics(load(spark, data_dir, "documents")), "document-statistics")
     labels = load(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
-    scores = score_documents(statistics, fit_discriminant(statistics.join(store(labels.distinct(), "labels"), "doc_id")))
+    model = fit_discriminant(statistics.join(store(labels.distinct(), "labels"), "doc_id"))
+    scores = score_documents(statistics, model)
     predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int")
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 

@@ -27,7 +27,7 @@ from lakewright.llm.batches import as_lists, map_rows, map_slices, offsets_of
 from lakewright.llm.corpus import ROW_KEY, id_of_key, row_key, text_bytes
 from lakewright.llm.scratch import store
 from lakewright.llm.suffix_arrays import DIVERSE, Segment, SuffixArray, anchored_runs
-from lakewright.plans.skew import skew_join
+from lakewright.plans.skew import merge_join, skew_join
 
 MIN_LENGTH = 200
 # The most bytes of suffixes that a task sorts at once.
@@ -55,7 +55,7 @@ def remove_repeats(documents: DataFrame, min_length: int = MIN_LENGTH, bucket_by
     in_text = F.flatten(F.collect_set(F.transform("starts", lambda start: F.col("span") + start * (SPAN_UNIT + 1))))
     spans = store(placed.groupBy(*ROW_KEY).agg(in_text.alias("spans")), "repeated-spans")
     schema = "id_key bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
-    cut = map_slices(texts.join(spans, ROW_KEY, "left"), _cut_out, schema)
+    cut = map_slices(merge_join(texts, spans, ROW_KEY, "left"), _cut_out, schema)
     return cut.select(id_of_key().alias("doc_id"), "n_bytes", "spans", "kept")
 
 
@@ -68,6 +68,7 @@ def maximal_repeats(documents: DataFrame, min_length: int = MIN_LENGTH, bucket_b
     a periodic text has quadratically many.
 
     A pass compares suffixes up to a horizon. Texts with a repeat that reaches it go on to a pass with longer windows.
+    Unlike the removal, this has to sort all different continuations of one window, up to the horizon, in one task.
     """
     texts, found = documents.select(*row_key(), text_bytes().alias("text")), []
     while not found or not texts.isEmpty():
@@ -107,7 +108,7 @@ def _segments(texts: DataFrame, min_length: int, horizon: int, bucket_bytes: int
         bucket bigint, lead int, width int, before binary, content binary, starts array<bigint>
     """
     long_enough = texts.where(F.length("text") >= min_length)
-    informed = long_enough.join(_lonely_anchors(long_enough, min_length), ROW_KEY, "left")
+    informed = merge_join(long_enough, _lonely_anchors(long_enough, min_length), ROW_KEY, "left")
     segments, settled, band = _store_named(map_rows(informed, cut, schema)), [], min_length
     while band > 1 and not (crowded := _crowded_buckets(segments, bucket_bytes)).isEmpty():
         band = math.ceil(band / PARTS_PER_SPLIT)
@@ -192,7 +193,7 @@ def _covered_spans(array: SuffixArray) -> Iterator[tuple]:
     longest = [0] * len(array.suffixes)
     for repeat in reversed(array.repeats()):
         longest[repeat.first : repeat.last + 1] = [repeat.length] * (repeat.last - repeat.first + 1)
-    occurrences = sorted((number, at, at + length) for (_, number, at), length in zip(array.suffixes, longest) if length)
+    occurrences = sorted((number, at, at + size) for (_, number, at), size in zip(array.suffixes, longest) if size)
     for number, own in groupby(occurrences, itemgetter(0)):
         # All windows of a segment hold its anchor, so they overlap and make up one span.
         _, starts, ends = zip(*own)

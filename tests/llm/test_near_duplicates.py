@@ -16,7 +16,7 @@ def test_every_bin_fills_and_agreement_concentrates_at_the_jaccard_index(common,
     draw, bins, jaccard = np.random.default_rng(1), 128, common / (common + 2 * own)
     elements = draw.integers(0, 2**64, (300, common + 2 * own), np.uint64)
     offsets = np.arange(301) * (common + own)
-    a, b = (similarity_sketches(sets.ravel(), offsets, bins) for sets in (elements[:, own:], elements[:, : common + own]))
+    a, b = (similarity_sketches(elements[:, at : at + common + own].ravel(), offsets, bins) for at in (0, own))
     agreement = (a == b).mean(axis=1)
     assert (a != EMPTY_BIN).all()
     assert agreement.mean() == pytest.approx(jaccard, abs=0.01)
