@@ -6,7 +6,7 @@ iteration is stored in the shared folder, so losing an executor repeats at most
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewright.functions.logic import record
@@ -16,8 +16,10 @@ from lakewright.plans.workspace import Generations, materialize_measured
 
 # Weights double along a cycle; this keeps them from overflowing. No real path is as long.
 ENDLESS = 2**61
-# A node skips over its targets only if that leaves it no more edges than this, or than it had.
-MAX_BRANCHES = 256
+# Edges skip over nodes with up to MAX_BRANCHES edges of their own. That can multiply them, so a graph that has grown
+# to MAX_GROWTH times its size skips only along chains until it has shrunk again.
+MAX_BRANCHES = 16
+MAX_GROWTH = 2
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -71,54 +73,54 @@ def longest_paths(edges: DataFrame) -> DataFrame:
     ``length`` is the weight of the heaviest path from the node, or null if the node can reach a cycle.
 
     An edge with a null target stands for a finished path. Each iteration finishes at least one layer of the graph.
-    It also replaces edges by those of their targets wherever that keeps the graph sparse, which halves chains and
-    ladders. A finished node that nothing leads to any more takes no part in later iterations. Once an iteration
-    finishes no node, all that are left reach a cycle.
+    It also replaces the edges to nodes with few branches by the edges of those, which halves chains and ladders. A
+    finished node that nothing leads to any more takes no part in later iterations. Once an iteration finishes no
+    node, all that are left reach a cycle.
     """
-    states = Generations()
-    paths, _ = states.advance(edges.select("node", "target", F.col("weight").cast("bigint")))
-    is_unfinished, retired, before = F.col("branches") > 0, [], None
+    paths, counts = materialize_measured(
+        edges.select("node", "target", F.col("weight").cast("bigint")), edges=F.count("target")
+    )
+    sparse_up_to, finished, nodes_before = MAX_GROWTH * counts["edges"], [], None
     while True:
-        nodes, counts = materialize_measured(_node_states(paths), unfinished=F.count_if(is_unfinished))
-        if counts["unfinished"] in (0, before):
-            starts = reduce(DataFrame.union, retired, nodes).where(is_unfinished | F.isnotnull("finished_weight"))
-            return starts.select("node", F.when(~is_unfinished, F.col("finished_weight")).alias("length"))
-        is_needed = is_unfinished | F.col("awaited")
-        retired.append(nodes.where(~is_needed))
-        paths, _ = states.advance(_extend_paths(paths, nodes.where(is_needed)))
-        before = counts["unfinished"]
-
-
-def _node_states(paths: DataFrame) -> DataFrame:
-    """Per node: its unfinished edges or ``branches``, its heaviest finished path, and whether an edge leads to it."""
-    targets = paths.select(F.col("target").alias("node"), F.lit(True).alias("is_target")).dropna()
-    return (
-        paths.unionByName(targets, allowMissingColumns=True)
+        extended = _extend_paths(paths, MAX_BRANCHES if counts["edges"] <= sparse_up_to else 1)
+        stored, counts = materialize_measured(extended, edges=F.count("target"), nodes=F.count_if("was_unfinished"))
+        paths = stored.drop("was_unfinished")
+        if not counts["edges"] or counts["nodes"] == nodes_before:
+            length = F.when(F.count("target") == 0, F.max("weight"))
+            return reduce(DataFrame.union, finished, paths).groupBy("node").agg(length.alias("length"))
+        finished.append(paths.where(F.isnull("target")))
+        nodes_before = counts["nodes"]
+
+
+def _extend_paths(paths: DataFrame, max_branches: int) -> DataFrame:
+    """One iteration of :func:`longest_paths`. ``was_unfinished`` marks one row of each node that still had edges."""
+    weight, branches, is_edge = F.col("weight"), F.size("onward"), F.isnotnull("target")
+    unfinished = paths.where(is_edge)
+    # A node's finished path sorts first, then its edges, then a row without weight for each edge that leads to it.
+    # A few of those tell all that is needed, and Spark drops the others before the shuffle.
+    rank = F.row_number().over(Window.partitionBy("node").orderBy(weight.isNull(), "target"))
+    nodes = (
+        paths.unionByName(unfinished.select(F.col("target").alias("node")), allowMissingColumns=True)
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= max_branches + 2)
         .groupBy("node")
         .agg(
-            F.count("target").alias("branches"),
-            F.max(F.when(F.isnull("target"), F.col("weight"))).alias("finished_weight"),
-            (F.count("is_target") > 0).alias("awaited"),
+            F.max(F.when(~is_edge, weight)).alias("finished_weight"),
+            F.collect_list(F.when(is_edge, F.struct("target", "weight"))).alias("onward"),
+            F.bool_or(weight.isNull() | is_edge).alias("needed"),
         )
+        .withColumnRenamed("node", "target")
     )
 
-
-def _extend_paths(paths: DataFrame, nodes: DataFrame) -> DataFrame:
-    """One iteration of :func:`longest_paths`."""
-    weight, branches, unfinished = F.col("weight"), F.col("branches"), paths.where(F.isnotnull("target"))
-    counted = skew_join(unfinished, nodes.select("node", branches.alias("own")), ["node"], "inner", split_by="target")
-    few_edges = counted.where(F.col("own") <= MAX_BRANCHES).groupBy("node")
-    lists = few_edges.agg(F.collect_list(F.struct("target", "weight")).alias("onward"))
-    targets = nodes.join(lists, "node", "left").withColumnRenamed("node", "target")
-
     finish = record(target=None, weight=weight + F.coalesce("finished_weight", F.lit(0)))
     skip_ahead = F.transform("onward", lambda edge: record(target=edge["target"], weight=weight + edge["weight"]))
-    stays_sparse = (branches == 1) | (branches * F.col("own") <= MAX_BRANCHES)
-    rest = F.when(stays_sparse, skip_ahead).when(branches > 0, F.array(F.struct("target", "weight")))
+    rest = F.when(branches <= max_branches, skip_ahead).otherwise(F.array(F.struct("target", "weight")))
+    kept = nodes.where("needed").dropna(subset="finished_weight")
     return (
-        skew_join(counted, targets, ["target"], "inner", split_by="node", key_source=lambda: unfinished)
-        .select("node", F.inline(F.concat(F.array(finish), F.coalesce(rest, F.array()))))
-        .union(nodes.dropna(subset="finished_weight").select("node", F.lit(None), "finished_weight"))
+        skew_join(unfinished, nodes, ["target"], "inner", split_by="node")
+        .select("node", F.inline(F.concat(F.array(finish), rest)))
+        .withColumn("was_unfinished", ~is_edge)
+        .union(kept.select("target", F.lit(None), "finished_weight", F.lit(False)))
         .groupBy("node", "target")
-        .agg(F.least(F.max(weight), F.lit(ENDLESS)).alias("weight"))
+        .agg(F.least(F.max(weight), F.lit(ENDLESS)).alias("weight"), F.max("was_unfinished").alias("was_unfinished"))
     )
