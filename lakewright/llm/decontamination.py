@@ -12,7 +12,7 @@ Everything here is a DataFrame operation.
 """
 
 from functools import reduce
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -145,11 +145,14 @@ def pairs_within_radius(windows: DataFrame, wanted: DataFrame, radius: int, max_
         )
 
     in_use = dict(index(0, 1).groupBy(F.expr("block >> 6")).agg(F.expr("bit_or(1L << int(block & 63))")).collect())
-    bitmap = literal([in_use.get(word, 0) for word in range(2 * BLOCKS << BLOCK_BITS >> 6)], "array<bigint>")
+
+    def is_listed(number: int, key: Column) -> Column:
+        words = 2**BLOCK_BITS // 64
+        bitmap = literal([in_use.get(number * words + word, 0) for word in range(words)], "array<bigint>")
+        return F.bit_get(bitmap[F.shiftright(key, 6).bitwiseAND(words - 1)], key.bitwiseAND(63).cast("int")) == 1
 
     def has_near_block(cut: int) -> Column:
-        places = ((F.shiftright(key, 6), key.bitwiseAND(63)) for key in _blocks("fingerprint", cut))
-        return any_of(F.bit_get(bitmap[word], bit.cast("int")) == 1 for word, bit in places)
+        return any_of(starmap(is_listed, enumerate(_blocks("fingerprint", cut), cut * BLOCKS)))
 
     hopeful = windows.where(has_near_block(0) & has_near_block(1))
     probes = hopeful.withColumn("block", F.explode(F.array(*_blocks("fingerprint", 0))))
@@ -216,7 +219,7 @@ def _candidate_places(documents: DataFrame, items: DataFrame, radius: int, max_b
         wanted = store(wanted, "item-fingerprints")
         near = pairs_within_radius(window_fingerprints(hashed, size), wanted, radius, max_broadcast_entries)
         place = record(item=F.col("item"), start=F.col("at") - F.col("offset"), length=F.col("length"))
-        return near.select(*ROW_KEY, place.alias("place"))
+        return store(near.select(*ROW_KEY, place.alias("place")), "window-hits")
 
     every_hit = reduce(DataFrame.unionByName, map(hits, sizes or WINDOW_SIZES[:1]))
     return every_hit.groupBy(*ROW_KEY).agg(F.collect_set("place").alias("places"))

@@ -8,7 +8,6 @@ resampling, so equal texts always get the same verdict.
 Everything here is a column expression. A document is judged on its own row, without a shuffle.
 """
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from lakewright.functions.collections import literal
 from lakewright.functions.logic import holds, let, record
 from lakewright.llm.corpus import shingle_at, whole_text, words_of
+from lakewright.llm.scratch import store
 
 BUCKET_BITS = 17
 PRIOR_COUNT = 0.5
@@ -35,7 +35,7 @@ def fit_log_ratios(
 ) -> list[float]:
     """Per bucket, the log of its probability in the rows that are ``trusted`` over that in those that are ``raw``.
 
-    A row may be both. All n-grams are counted, and one row per bucket is collected. The raw counts are scaled to the
+    A row may be both. All n-grams are counted, and a number per bucket is collected. The raw counts are scaled to the
     trusted total before ``PRIOR_COUNT`` is added to both. Counts that differ by no more than ``min_deviations``
     standard deviations of chance are taken as equal; otherwise a small target would condemn good documents merely for
     not being in it. If either side has no words, all ratios are 0.
@@ -50,16 +50,15 @@ def fit_log_ratios(
         .select("trusted", "raw", F.explode(F.array(_bucket(word), _bucket(pair))).alias("bucket"))
         .where(F.col("bucket") >= 0)
         .groupBy("bucket")
-        .sum("trusted", "raw")
-        .collect()
+        .agg(F.sum("trusted").alias("trusted"), F.sum("raw").alias("raw"))
+        .transform(store, "n-gram-counts")
     )
-    trusted_total, raw_total = sum(row[1] for row in counts), sum(row[2] for row in counts)
-    ratios = [0.0] * 2**BUCKET_BITS
-    for bucket, in_trusted, in_raw in counts if raw_total else []:
-        expected = in_raw * trusted_total / raw_total
-        if abs(in_trusted - expected) > min_deviations * math.sqrt(max(in_trusted, expected)):
-            ratios[bucket] = math.log((in_trusted + PRIOR_COUNT) / (expected + PRIOR_COUNT))
-    return ratios
+    scale = counts.agg(F.try_divide(F.sum("trusted"), F.sum("raw"))).first()[0]
+    seen, expected = F.col("trusted"), F.col("raw") * F.lit(scale)
+    differing = counts.where(F.abs(seen - expected) > min_deviations * F.sqrt(F.greatest(seen, expected)))
+    ratio = F.struct("bucket", F.log((seen + PRIOR_COUNT) / (expected + PRIOR_COUNT)))
+    ratios = differing.agg(F.map_from_entries(F.collect_list(ratio))).first()[0]
+    return [ratios.get(bucket, 0.0) for bucket in range(2**BUCKET_BITS)]
 
 
 def assess_quality(documents: DataFrame, log_ratios: Sequence[float], min_score: float = MIN_SCORE) -> DataFrame:
@@ -85,10 +84,7 @@ def drop_low_quality(documents: DataFrame, log_ratios: Sequence[float], min_scor
 def _assessed(documents: DataFrame, carried: Column, log_ratios: Sequence[float], min_score: float) -> DataFrame:
     text, words, singles, pairs, lines = map(F.col, ("text", "words", "singles", "pairs", "lines"))
     table = literal([round(ratio, 4) for ratio in log_ratios], "array<double>")
-
-    def log_ratio(hashes: Column) -> Column:
-        return F.aggregate(hashes, F.lit(0.0), lambda total, n_gram: total + table[_bucket(n_gram)])
-
+    log_ratio = F.aggregate(F.concat(singles, pairs), F.lit(0.0), lambda total, n_gram: total + table[_bucket(n_gram)])
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
@@ -101,9 +97,9 @@ def _assessed(documents: DataFrame, carried: Column, log_ratios: Sequence[float]
         .withColumns({"words": words_of(text), "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))})
         .withColumn("singles", F.transform(words, lambda word: F.xxhash64(word)))
         .withColumn("pairs", _followed_by(singles, singles, 1, BUCKET_BITS))
-        .withColumn("windows", _followed_by(_followed_by(pairs, pairs, 2, 7), singles, 4, 3))
+        .withColumn("windows", _followed_by(pairs, pairs, REPEAT_WIDTH - 2, 7))
         .withColumns({name: count.cast("bigint") for name, count in counts.items()})
-        .withColumn("score", (log_ratio(singles) + log_ratio(pairs)) / F.greatest(2 * F.size(words) - 1, F.lit(1)))
+        .withColumn("score", log_ratio / F.greatest(2 * F.size(words) - 1, F.lit(1)))
     )
     n_words, score = F.col("n_words"), F.col("score")
     failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
@@ -143,7 +139,7 @@ def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
 
 
 def _repeated_words(words: Column, windows: Column) -> Column:
-    """The hashes of the ``windows`` pick the few that may repeat, and those are compared word by word."""
+    """Hashes of the first and last pair of the ``windows`` pick those that may repeat; their words then decide."""
     placed = F.transform(windows, lambda window, at: F.shiftleft(window, 32).bitwiseOR(at))
     suspects = _with_twins(placed, lambda both: F.shiftright(both, 32))
     starts = F.transform(suspects, lambda both: both.bitwiseAND(2**32 - 1).cast("int"))
