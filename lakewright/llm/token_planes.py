@@ -12,11 +12,9 @@ A folder holds one file per range of ``doc_id`` and a manifest. A file is, with
 4. the footer ``FOOTER``.
 """
 
-import string
 import struct
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -25,21 +23,18 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from lakewright.llm import shards
-from lakewright.llm.batches import Batches, arrow_schema, map_rows, offsets_of, once_per_worker, slices, split_words
+from lakewright.llm.batches import Batches, arrow_schema, map_rows, once_per_worker, slices
 from lakewright.llm.corpus import id_of_key, row_key, whole_text
-from lakewright.llm.tokens import ID_TYPE, PieceMemo
+from lakewright.llm.encoders import TextEncoder, WordEncoder
+from lakewright.llm.tokens import ID_TYPE
 from lakewright.sources.paths import as_uri, create_folder
 
 MAGIC = b"IDPLANE1"
 # Bits per plane, ids per block, ids, documents, the offset of the chunk index, and MAGIC.
 FOOTER = "<5q8s"
 MANIFEST = "shard int, file string, n_documents bigint, n_tokens bigint, n_bytes bigint"
-WORDS_PER_CALL = 256
-
-Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -92,12 +87,12 @@ def write_token_planes(
     """
     spark = documents.sparkSession
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    encoder = once_per_worker(spark, partial(_encoder, by_word=by_word), definition)
+    encoder = once_per_worker(spark, WordEncoder if by_word else TextEncoder, definition)
     create_folder(spark, target)
     folder, entry = as_uri(spark, target), arrow_schema(MANIFEST)
 
     def encoded(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        ids, offsets = encoder()(part["text"])
+        ids, offsets = encoder().encode(part["text"])
         return np.insert(ids, offsets[1:], end_id), np.column_stack([part["id_key"], np.diff(offsets) + 1])
 
     def write_shard(batches: Batches) -> Batches:
@@ -191,43 +186,3 @@ def _write_file(stream: pa.NativeFile, parts: Iterable[tuple[np.ndarray, np.ndar
     stream.write(np.concatenate([frames, index.ravel()]).astype("<i8").tobytes())
     stream.write(struct.pack(FOOTER, layout.plane_bits, layout.block_ids, n_tokens, len(index), frames[-1], MAGIC))
     return len(index), n_tokens, stream.tell()
-
-
-def _encoder(definition: str, by_word: bool) -> Encoder:
-    """A function from texts to flat ids and each text's offsets."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    encode = partial(tokenizer.encode, add_special_tokens=False)
-
-    def encode_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        each = [np.array(encode(text).ids, ID_TYPE) for text in texts.to_pylist()]
-        return np.concatenate(each), offsets_of([len(ids) for ids in each])
-
-    def encode_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = [], []
-        for first in range(0, len(words), WORDS_PER_CALL):
-            some = words[first : first + WORDS_PER_CALL]
-            encoding = encode(some, is_pretokenized=True)
-            ids.append(np.array(encoding.ids, ID_TYPE))
-            counts.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
-        return np.concatenate(ids), np.concatenate(counts)
-
-    memo = PieceMemo(encode_words)
-    in_added_tokens = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
-    marks = set(string.punctuation) - set(in_added_tokens)
-    return (lambda texts: memo.encode(*split_words(_set_apart(texts, marks)))) if by_word else encode_texts
-
-
-def _set_apart(texts: pa.Array, marks: set[str]) -> pa.Array:
-    """The texts with a space before each of the ASCII ``marks`` that follows an ASCII letter."""
-    encoded = texts.cast(pa.binary()).to_pylist()
-    joined, offsets = b"".join(encoded), offsets_of([len(text) for text in encoded])
-
-    def among(characters: Iterable[str]) -> np.ndarray:
-        return np.frombuffer(joined.translate(bytes(chr(byte) in characters for byte in range(256))), bool)
-
-    cuts = np.flatnonzero(among(string.ascii_letters)[:-1] & among(marks)[1:]) + 1
-    spaced = np.insert(np.frombuffer(joined, np.uint8), cuts, ord(" "))
-    moved = (offsets + np.searchsorted(cuts, offsets)).astype(np.int32)
-    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(moved), pa.py_buffer(spaced))

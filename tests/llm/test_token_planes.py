@@ -1,14 +1,16 @@
 """Token ids survive the trip through plane files, in order and whatever the layout."""
 
 from collections import Counter
+from functools import cache
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lakewright.llm.encoders import TextEncoder, WordEncoder
 from lakewright.llm.token_planes import Layout, PlaneFile, read_token_planes, write_token_planes
 from lakewright.llm.tokens import PieceMemo, tokenizer_file
 from tests.llm.brute_force import word_tokenizer
@@ -17,6 +19,19 @@ from tests.support import rows
 
 WORDS = "word_bpe_49k.json"
 DOCUMENTS = ODD_ROWS + [(1000 - n, prose(100 + n, 40)) for n in range(200)]
+FRAGMENTS = [*"aZİéß中1.,!'<|> \n\xa0\u0301\x00😀", "the", "'s", "'ll", "<|endoftext|>", "</w>"]
+
+
+@cache
+def encoders() -> list:
+    return [kind(tokenizer_file(WORDS).read_text()) for kind in (TextEncoder, WordEncoder)]
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text(), min_size=1, max_size=4))
+def test_encoding_by_word_gives_the_ids_of_whole_texts(texts):
+    whole, by_word = ([part.tolist() for part in encoder.encode(pa.array(texts))] for encoder in encoders())
+    assert by_word == whole
 
 
 @given(st.lists(st.integers(0, 2**32 - 1), min_size=1, max_size=40), st.sampled_from([1, 8]))
