@@ -1,12 +1,15 @@
 """Finding benchmark items inside documents, whatever their case and punctuation, and despite a few changed words.
 
-1. Each item gets a window size: its number of words, rounded down to ``WINDOW_SIZES``. Every window of that size in
-   the item, and at every position of every document, gets a 64-bit SimHash of its words.
-2. Fingerprints are cut into four blocks. Two that differ in at most ``radius`` bits differ in at most
-   ``radius // 4`` bits of some block, so the index lists each item block with all such changes, and an equi-join on
-   blocks finds every pair within the radius (Norouzi et al., "Fast Search in Hamming Space with Multi-Index
-   Hashing", 2012).
-3. Each hit places the whole item in the document, and the words there are compared with the item's exactly.
+1. Every shingle of every document is looked up in an index of the items' shingles. A passage is at most as similar to
+   an item as the share of the item's weight that it has, so stretches with too few hits cannot hold a match.
+2. In the other stretches, the passage at every position is compared with the item exactly, by running sums.
+
+A caller who gives a ``radius`` gets an approximate search in place of the first step. Each item then gets a window
+size: its number of words, rounded down to ``WINDOW_SIZES``. Every window of that size in the item and the documents
+gets a 64-bit SimHash of its words, which is cut into four blocks. Two fingerprints that differ in at most ``radius``
+bits differ in at most ``radius // 4`` bits of some block, so the index lists each item block with all such changes, and
+an equi-join on blocks finds every pair within the radius (Norouzi et al., "Fast Search in Hamming Space with
+Multi-Index Hashing", 2012).
 
 Everything here is a DataFrame operation.
 """
@@ -14,7 +17,7 @@ Everything here is a DataFrame operation.
 from functools import reduce
 from itertools import combinations, pairwise, starmap
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewright.functions.collections import literal
@@ -28,18 +31,19 @@ from lakewright.plans.skew import many_to_many_join, merge_join, skew_join
 WINDOW_SIZES = (1, 3, 5, 7, 9, 13, 17, 23, 31, 41, 53)
 WINDOWS_PER_TALLY = 4
 BLOCKS, BLOCK_BITS = 4, 16
-RADIUS = 7
 SHINGLE_WORDS = 3
 MIN_SIMILARITY = 0.5
-# An index entry is four numbers. More entries of one window size than this are joined through a shuffle.
+# An index entry is four numbers. An index of more entries than this is joined through a shuffle.
 MAX_BROADCAST_ENTRIES = 2_000_000
+# The passages of ``length`` words, as many as the item has, that start at the ``length`` positions from ``first`` on.
+STRETCH = [*ROW_KEY, "item", "length", "first"]
 
 
 def find_benchmark_matches(
     documents: DataFrame,
     benchmark: DataFrame,
     *,
-    radius: int = RADIUS,
+    radius: int | None = None,
     shingle_words: int = SHINGLE_WORDS,
     min_similarity: float = MIN_SIMILARITY,
     max_broadcast_entries: int = MAX_BROADCAST_ENTRIES,
@@ -50,14 +54,19 @@ def find_benchmark_matches(
     and of as many document words, at the best place and of those the first. A shingle of the item weighs 1 over the
     number of items that have it, so that a shared template counts for little; any other shingle weighs 1.
 
-    An unchanged item is always found. Items with the same words are one item under their smallest id, and items
-    without words match nothing.
+    Every item that reaches ``min_similarity`` is found, however it was edited, also in a passage that the start or end
+    of the document cuts short. Only a search by ``radius`` can miss an edited item. Items with the same words are one
+    item under their smallest id, and items without words match nothing.
     """
     listed = benchmark.select("item_id", _plain_words().alias("words")).where(F.size("words") > 0)
     distinct = listed.groupBy("words").agg(F.min("item_id").alias("item_id"))
     items = store(distinct.withColumn("item", F.monotonically_increasing_id()), "benchmark-items")
-    places = store(_candidate_places(documents, items, radius, max_broadcast_entries), "benchmark-candidates")
-    compared = _compare(documents, places, store(_weighted(items, shingle_words), "benchmark-shingles"), shingle_words)
+    weighted = store(_weighted(items, shingle_words), "benchmark-shingles")
+    if radius is None:
+        stretches = _stretches_by_shingles(documents, weighted, shingle_words, min_similarity, max_broadcast_entries)
+    else:
+        stretches = _stretches_by_fingerprints(documents, items, radius, max_broadcast_entries)
+    compared = _compare(documents, store(stretches, "benchmark-candidates"), weighted, shingle_words)
     best = F.max(record(similarity=F.col("similarity"), earliness=-F.col("first_word"))).alias("best")
     matches = compared.groupBy(*ROW_KEY, "item", "item_id").agg(best).where(F.col("best.similarity") >= min_similarity)
     columns = *ROW_KEY, "item_id", "best.similarity", (-F.col("best.earliness")).alias("first_word")
@@ -207,8 +216,52 @@ def _blocks(fingerprint: str, cut: int) -> list[Column]:
     return [F.expr(f"({turned} >>> {at * BLOCK_BITS}) & {2**BLOCK_BITS - 1} | {n << BLOCK_BITS}") for at, n in numbers]
 
 
-def _candidate_places(documents: DataFrame, items: DataFrame, radius: int, max_broadcast_entries: int) -> DataFrame:
-    """Per row key, the ``places`` where an item would start according to some pair of near windows."""
+def _stretch_of(start: Column) -> Column:
+    """The ``first`` position of the stretch that a passage belongs to."""
+    return start - F.pmod(start, F.col("length"))
+
+
+def _stretches_by_shingles(
+    documents: DataFrame, weighted: DataFrame, width: int, min_similarity: float, max_broadcast_entries: int
+) -> DataFrame:
+    """Every ``STRETCH`` with a passage that reaches ``min_similarity``, and few others.
+
+    Such a passage has at least that share of the item's weight. The index leaves out the item's commonest shingles, up
+    to a third of that share, so that a template does not pair a document with all its items. The indexed ones then
+    make up two thirds of it or more; asking for half leaves room for rounding.
+    """
+
+    def key(words: Column, at: Column, size: int) -> Column:
+        return F.xxhash64(*(F.get(words, at + step) for step in range(size)))
+
+    commonest_first = Window.partitionBy("item").orderBy("weight", "shingle")
+    entries = (
+        weighted.withColumn("share", F.col("weight").cast("double") / F.col("total"))
+        .withColumn("so_far", F.sum("share").over(commonest_first))
+        .where(F.col("so_far") >= min_similarity / 3)
+        .select(key(F.split("shingle", " "), F.lit(0), width).alias("key"), "item", "length", "share")
+    )
+    index, size_of_shingle, at = store(entries, "benchmark-index"), F.least("length", F.lit(width)), F.col("at")
+    sizes = dict(index.groupBy(size_of_shingle).count().collect())
+    keys = F.array(*(key(F.col("words"), at, size) for size in sizes or [width]))
+    probes = (
+        documents.select(*row_key(), _plain_words().alias("words"))
+        .withColumn("at", F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)))))
+        .select(*ROW_KEY, "at", F.explode(keys).alias("key"))
+    )
+    if sum(sizes.values()) <= max_broadcast_entries:
+        hits = probes.join(F.broadcast(index), "key")
+    else:
+        hits = many_to_many_join(probes, index, ["key"])
+    around = F.sequence(_stretch_of(at + size_of_shingle - F.col("length")), _stretch_of(at), "length")
+    shares = hits.withColumn("first", F.explode(around)).groupBy(*STRETCH).agg(F.sum("share").alias("share"))
+    return shares.where(F.col("share") >= min_similarity / 2).select(*STRETCH)
+
+
+def _stretches_by_fingerprints(
+    documents: DataFrame, items: DataFrame, radius: int, max_broadcast_entries: int
+) -> DataFrame:
+    """Each ``STRETCH`` in which an item would start according to some pair of near windows."""
     size_of_item = F.array_max(F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size <= F.size("words")))
     sizes = [size for (size,) in items.select(size_of_item).distinct().collect()]
     hashed = store(documents.select(*row_key(), _hashes(_plain_words())), "word-hashes")
@@ -218,49 +271,67 @@ def _candidate_places(documents: DataFrame, items: DataFrame, radius: int, max_b
         wanted = window_fingerprints(own, size).withColumnsRenamed({"at": "offset", "fingerprint": "wanted"})
         wanted = store(wanted, "item-fingerprints")
         near = pairs_within_radius(window_fingerprints(hashed, size), wanted, radius, max_broadcast_entries)
-        place = record(item=F.col("item"), start=F.col("at") - F.col("offset"), length=F.col("length"))
-        return store(near.select(*ROW_KEY, place.alias("place")), "window-hits")
+        first = _stretch_of(F.col("at") - F.col("offset"))
+        return store(near.withColumn("first", first).select(*STRETCH), "window-hits")
 
-    every_hit = reduce(DataFrame.unionByName, map(hits, sizes or WINDOW_SIZES[:1]))
-    return every_hit.groupBy(*ROW_KEY).agg(F.collect_set("place").alias("places"))
+    return reduce(DataFrame.unionByName, map(hits, sizes or WINDOW_SIZES[:1])).distinct()
 
 
-def _shingles(words: Column, width: int) -> Column:
-    """The distinct shingles; fewer words than ``width`` are one."""
+def _shingles(words: Column, width: Column | int) -> Column:
+    """The shingles in their order; fewer words than ``width`` are one."""
     starts = F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))
-    return F.array_distinct(F.transform(starts, lambda at: shingle_at(words, at, width)))
+    return F.transform(starts, lambda at: shingle_at(words, at, width))
 
 
 def _weighted(items: DataFrame, width: int) -> DataFrame:
-    """Per item, the ``weights`` of its shingles."""
-    uses = items.select("item", "item_id", F.explode(_shingles(F.col("words"), width)).alias("shingle"))
-    weights = uses.groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
-    return (
-        skew_join(uses, weights, ["shingle"], "inner", split_by="item")
-        .groupBy("item", "item_id")
-        .agg(F.sort_array(F.collect_list(F.struct("shingle", "weight"))).alias("weights"))
-    )
+    """Per item and distinct ``shingle``, its ``weight`` and the item's ``total``.
 
+    Weights are decimals, so that taking one off a running sum leaves no rounding error behind.
+    """
+    shingle = F.explode(F.array_distinct(_shingles(F.col("words"), width))).alias("shingle")
+    uses = items.select("item", "item_id", F.size("words").alias("length"), shingle)
+    weights = uses.groupBy("shingle").agg(F.expr("cast(1.000 / count(*) AS decimal(25, 24))").alias("weight"))
+    total = F.sum("weight").over(Window.partitionBy("item")).cast("double")
+    return skew_join(uses, weights, ["shingle"], "inner", split_by="item").withColumn("total", total)
 
-def _compare(documents: DataFrame, places: DataFrame, items: DataFrame, width: int) -> DataFrame:
-    """The ``similarity`` of each candidate place to its item. Most have no shingle of it, which is quick to see."""
-
-    def passage(words: Column, place: Column) -> Column:
-        first = F.greatest(place["start"], F.lit(0))
-        there = F.slice(words, first + 1, place["start"] + place["length"] - first)
-        return record(item=place["item"], first_word=first, passage=F.array_join(there, " "))
-
-    cut_out = let(_plain_words(), lambda words: F.transform("places", lambda place: passage(words, place)))
-    passages = merge_join(documents.select(*row_key(), "text"), places, ROW_KEY).select(*ROW_KEY, F.inline(cut_out))
 
-    def total(weights: Column) -> Column:
-        return F.aggregate(weights["weight"], F.lit(0.0), lambda sum_, weight: sum_ + weight)
+def _compare(documents: DataFrame, stretches: DataFrame, weighted: DataFrame, width: int) -> DataFrame:
+    """The ``similarity`` to the item at each ``first_word`` of a stretch where it changes.
 
-    def jaccard(shingles: Column) -> Column:
-        shared = F.filter("weights", lambda entry: F.array_contains(shingles, entry["shingle"]))
-        return let(shared, lambda both: total(both) / (total(F.col("weights")) + (F.size(shingles) - F.size(both))))
+    A shingle counts for the passages that have it and no earlier copy of it. Their starts are one range, so it enters
+    the running sums once and leaves them once.
+    """
 
-    has_any = F.exists("weights", lambda entry: F.col("passage").contains(entry["shingle"]))
-    shingles = let(F.split("passage", " "), lambda words: _shingles(words, width))
-    paired = skew_join(store(passages, "benchmark-passages"), items, ["item"], "inner", split_by="id_key")
-    return paired.withColumn("similarity", F.when(has_any, let(shingles, jaccard)).otherwise(0.0))
+    def cut(words: Column, stretch: Column) -> Column:
+        begin, end = F.greatest(stretch["first"], F.lit(0)), stretch["first"] + 2 * stretch["length"] - 1
+        return stretch.withField("words", F.slice(words, begin + 1, end - begin))
+
+    listed = stretches.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("item", "length", "first")).alias("stretches"))
+    texts = merge_join(documents.select(*row_key(), "text"), listed, ROW_KEY).dropDuplicates(ROW_KEY)
+    cut_out = let(_plain_words(), lambda words: F.transform("stretches", lambda stretch: cut(words, stretch)))
+    passages = store(texts.select(*ROW_KEY, F.inline(cut_out)), "benchmark-passages")
+
+    size_of_shingle, at = F.least("length", F.lit(width)), F.col("at")
+    each = F.posexplode(_shingles(F.col("words"), size_of_shingle)).alias("at", "shingle")
+    shingles = passages.select(*STRETCH, each).withColumn("at", at + F.greatest("first", F.lit(0)))
+    paired = skew_join(shingles, weighted.drop("length"), ["item", "shingle"], "left", split_by="id_key")
+
+    stretch = Window.partitionBy(*STRETCH)
+    after_copy = F.lag("at").over(stretch.orderBy("shingle", "at")) + 1
+    is_copy = F.lag("shingle").over(stretch.orderBy("shingle", "at")) == F.col("shingle")
+    since = F.greatest("first", at + size_of_shingle - F.col("length"), F.when(is_copy, after_copy))
+    shared, other = F.col("weight"), F.isnull("weight").cast("int")
+    enters = record(start=F.col("since"), shared=shared, other=other)
+    leaves = record(start=at + 1, shared=-shared, other=-other)
+    changes = paired.withColumn("since", since).select(*STRETCH, "item_id", "total", F.inline(F.array(enters, leaves)))
+
+    so_far = stretch.orderBy("start")
+    union = F.max("total").over(so_far) + F.sum("other").over(so_far)
+    compared = changes.where(F.col("start") < F.col("first") + F.col("length")).select(
+        *ROW_KEY,
+        "item",
+        F.max("item_id").over(so_far).alias("item_id"),
+        F.greatest("start", F.lit(0)).alias("first_word"),
+        (F.sum("shared").over(so_far).cast("double") / union).alias("similarity"),
+    )
+    return compared.where(F.col("similarity") > 0)

@@ -1,12 +1,15 @@
 """Fingerprints are majorities, the index misses nothing within its radius, and planted items are found."""
 
 import random
+from collections import Counter
+from fractions import Fraction
 
 import pytest
 
 from lakewright.llm.decontamination import (
     WINDOW_SIZES,
     drop_contaminated,
+    find_benchmark_matches,
     flag_contamination,
     pairs_within_radius,
     window_fingerprints,
@@ -69,6 +72,63 @@ def test_most_items_with_a_changed_word_are_found(spark):
     assert flags.where("contaminated").count() >= 0.9 * len(items)
 
 
+def plain_matches(documents: list[tuple], items: list[tuple], least: float) -> list[tuple]:
+    """Every item compared with the passage at every position of every document."""
+
+    def shingles(words: list[str]) -> set:
+        return {tuple(words[at : at + 3]) for at in range(max(len(words) - 2, 1))}
+
+    uses = Counter(shingle for _, text in items for shingle in shingles(text.split()))
+
+    def best(words: list[str], item: list[str]) -> tuple:
+        own, scored = shingles(item), [(0.0, 0)]
+        for start in range(1 - len(item), len(words)):
+            there = shingles(words[max(start, 0) : start + len(item)])
+            if own & there:
+                shared, total = (sum(Fraction(1, uses[shingle]) for shingle in part) for part in (own & there, own))
+                scored.append((float(shared / (total + len(there - own))), max(start, 0)))
+        return max(scored, key=lambda pair: pair[0])
+
+    pairs = ((n, m, *best(text.split(), item.split())) for n, text in documents for m, item in items)
+    return [(n, m, pytest.approx(similarity), at) for n, m, similarity, at in pairs if similarity >= least]
+
+
+def matches(spark, documents: list[tuple], items: list[tuple], **options) -> list[tuple]:
+    found = find_benchmark_matches(corpus(spark, documents), frame(spark, ITEMS, items), **options)
+    return sorted(rows(found, "id_key", "item_id", "similarity", "first_word"))
+
+
+def test_every_short_item_with_two_changes_is_found_if_it_is_similar_enough(spark):
+    # The items and their edited copies are made up for the test.
+    items = [(n, prose(300 + n, 15 + n % 9)) for n in range(54)]
+    documents = [(n, f"{prose(n, n % 25)} {edited(text, n, 2)} {prose(100 + n, 9)}") for n, text in items]
+    expected = plain_matches(documents, items, 0.5)
+    assert len(expected) > 30
+    assert matches(spark, documents, items) == expected
+
+
+@pytest.mark.parametrize("least, broadcast_entries", [(0.5, 10**6), (0.2, 0)])
+def test_matches_are_those_of_comparing_every_position(spark, no_broadcast, least, broadcast_entries):
+    # The items and their cut, padded, rotated and repeated copies are made up for the test.
+    texts = [prose(400 + n, n) for n in (1, 2, 3, 4, 9, 17, 31, 70)] + ["ab cd " * 6 + "ef"]
+    items = list(enumerate(texts + [f"{prose(70, 12)} {prose(80 + n, 4)}" for n in range(3)]))
+    draw, copies = random.Random(0), []
+    for words in (text.split() for _, text in items):
+        at = draw.randrange(len(words))
+        head, tail = words[:at], words[at:]
+        for copy in (head, tail, head + tail[1:], [*head, "put", "in", *tail], tail + head, words * 3):
+            before, after = (prose(draw.randrange(999), draw.choice([0, 5, 22])) for _ in range(2))
+            copies.append(" ".join([before, *copy, after]))
+    documents = list(enumerate(copies))
+    found = matches(spark, documents * 2, items, min_similarity=least, max_broadcast_entries=broadcast_entries)
+    assert found == plain_matches(documents, items, least)
+
+
+def test_a_search_by_radius_finds_an_unchanged_item(spark):
+    documents = [(1, f"{prose(60, 40)} {prose(50, 20)}"), (2, prose(61, 40))]
+    assert matches(spark, documents, [(7, prose(50, 20))], radius=7) == [(1, 7, 1.0, 40)]
+
+
 def test_a_template_that_items_share_counts_for_little_and_rows_go_one_by_one(spark):
     template = prose(70, 24)
     items = frame(spark, ITEMS, [(n, f"{template} {prose(80 + n, 6)}") for n in range(10)])
