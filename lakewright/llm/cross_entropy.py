@@ -4,15 +4,16 @@ Two word n-gram models are trained, one on the target documents and one on all d
 matched: they have the same vocabulary, order and smoothing, and the background's counts are scaled to the target's
 size. A document's score is the mean over its tokens of the target model's loss minus the background model's.
 
-The counts grow with the corpus, so they are never broadcast or collected. The corpus is stored in blocks of token
-ids. Each block sends its distinct n-grams, with its own counts, to the shards that own them. A shard adds up what it
-got and answers with the totals, from which the block scores its tokens. An n-gram travels once per block however
-often it occurs, so a frequent one is no hot key.
+The vocabulary and the counts grow with the corpus, so they are never broadcast or collected. The corpus is stored in
+blocks, each of which numbers its own words. A block sends its distinct words, with its own counts, to the shards that
+own them. A shard adds up what it got and answers with the ids of those in the vocabulary. The block then sends its
+distinct n-grams of ids in the same way, and gets the totals from which it scores its tokens. A word or n-gram travels
+once per block however often it occurs, so a frequent one is no hot key.
 """
 
 import math
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,10 +38,10 @@ from lakewright.llm.corpus import id_of_key, row_key, whole_text
 from lakewright.llm.scratch import store
 from lakewright.plans.parallelism import task_count
 
-# An n-gram is one 63-bit number of up to three ids. No id is 0, so n-grams of different orders never coincide.
-ID_BITS = 21
+# An n-gram is a column of ids, filled up with leading zeros. No id is 0, so different orders never coincide.
 START, END, UNKNOWN, FIRST_WORD = 1, 2, 3, 4
 N_GRAMS_PER_SHARD = 2_000_000
+WORDS_PER_SHARD = 1_000_000
 MESSAGE = "block bigint, shard int, numbers binary"
 SCORES = "id_key bigint, n_tokens bigint, target_entropy double, background_entropy double, score double"
 
@@ -49,19 +50,18 @@ SCORES = "id_key bigint, n_tokens bigint, target_entropy double, background_entr
 class NGramSettings:
     """What both models share.
 
-    The vocabulary is the words that the target has at least ``min_count`` times; that count is raised until they are
-    at most ``vocabulary_size``. Any other word is the unknown word, and is counted and scored as such. The unigram
-    model adds one to each count, and each higher order adds ``prior_weight`` observations drawn from the order below.
+    The vocabulary is all words that the target has at least ``min_count`` times. Any other word is the unknown word,
+    and is counted and scored as such. The unigram model adds one to each count, and each higher order adds
+    ``prior_weight`` observations drawn from the order below.
     """
 
     order: int = 2
     min_count: int = 2
-    vocabulary_size: int = 1_000_000
     prior_weight: float = 200.0
 
     def __post_init__(self) -> None:
-        if not (1 <= self.order <= 3 and 0 < self.vocabulary_size <= 2**ID_BITS - FIRST_WORD and self.prior_weight > 0):
-            raise ValueError("The order is 1 to 3, the vocabulary under 2**21 words, and the prior weight positive")
+        if not (1 <= self.order <= 3 and self.prior_weight > 0):
+            raise ValueError("The order is 1 to 3, and the prior weight positive")
 
 
 def cross_entropy_difference(
@@ -78,20 +78,22 @@ def cross_entropy_difference(
     """
     spark = documents.sparkSession
     texts = documents.select(row_key()[0], holds(in_target).alias("in_target"), whole_text().alias("text"))
-    vocabulary = _vocabulary(texts.where("in_target").select("text"), settings)
-    blocks = store(_blocks(texts, vocabulary).withColumn("block", F.monotonically_increasing_id()), "token-blocks")
-    totals = np.array([total or 0 for total in blocks.agg(F.sum("target_tokens"), F.sum("tokens")).first()])
+    blocks = store(_blocks(texts).withColumn("block", F.monotonically_increasing_id()), "token-blocks")
+    sums = blocks.agg(F.sum("target_tokens"), F.sum("tokens"), F.sum("distinct_words")).first()
+    totals, asked_words = np.array([total or 0 for total in sums[:2]]), sums[2] or 0
+    word_ids = _word_ids(blocks, settings.min_count, max(math.ceil(asked_words / WORDS_PER_SHARD), task_count(spark)))
     shards = max(math.ceil(totals[1] * settings.order / N_GRAMS_PER_SHARD), task_count(spark))
-    outcomes = len(vocabulary) + len((END, UNKNOWN))
+    outcomes = (word_ids.agg(F.sum("new_words")).first()[0] or 0) + len((END, UNKNOWN))
     schema = f"{SCORES}, token_scores array<double>" if per_token else SCORES
-    result = arrow_schema(schema)
+    message, result = arrow_schema(MESSAGE), arrow_schema(schema)
 
-    def ask(rows):
-        for number, *content in rows:
-            yield from ((number, *request) for request in _Block(*content, settings.order, shards).requests())
+    def ask(stored: pa.Table, ids: pa.Table) -> pa.Table:
+        owners, requests = zip(*_Block(stored, ids, settings.order, shards).requests())
+        return pa.table([stored["block"].to_pylist() * len(owners), list(owners), list(requests)], message)
 
-    def score(stored: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _Block(stored["documents"][0].as_py(), stored["ids"][0].as_py(), settings.order, shards)
+    def score(stored: pa.Table, replies: pa.Table) -> pa.Table:
+        ids, answers = replies.filter(replies["has_ids"]), replies.filter(pc.invert(replies["has_ids"]))
+        block = _Block(stored, ids, settings.order, shards)
         counts = np.hstack([_unpack(answer, 2) for answer in answers.sort_by("shard")["numbers"].to_pylist()])
         losses = block.losses(counts, totals, outcomes, settings.prior_weight)
         offsets = offsets_of(block.n_tokens)
@@ -99,89 +101,144 @@ def cross_entropy_difference(
         details = [as_lists(losses[0] - losses[1], offsets)] if per_token else []
         return pa.table([block.id_keys, block.n_tokens, target, background, target - background, *details], result)
 
-    content = blocks.select("block", "documents", "ids")
-    answers = map_rows(content, ask, MESSAGE).groupBy("shard").applyInArrow(_add_up, MESSAGE)
-    scores = content.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
-    return scores.select(id_of_key().alias("doc_id"), *scores.columns[1:])
-
-
-def _vocabulary(target: DataFrame, settings: NGramSettings) -> np.ndarray:
-    """The sorted hashes of the words of the vocabulary."""
+    def add_up(requests: pa.Table) -> pa.Table:
+        return _add_up(requests, settings.order)
 
-    def count(part: pa.RecordBatch) -> list:
-        hashes, places = hash_words(split_words(pc.utf8_lower(part["text"]))[0])
-        return [hashes.view(np.int64), np.bincount(places)]
+    content, ids = blocks.select("block", "documents", "ids").groupBy("block"), word_ids.drop("new_words")
+    requests = content.cogroup(ids.groupBy("block")).applyInArrow(ask, MESSAGE)
+    answers = requests.groupBy("shard").applyInArrow(add_up, MESSAGE)
+    replies = answers.withColumn("has_ids", F.lit(False)).unionByName(ids.withColumn("has_ids", F.lit(True)))
+    scores = content.cogroup(replies.groupBy("block")).applyInArrow(score, schema)
+    return scores.select(id_of_key().alias("doc_id"), *scores.columns[1:])
 
-    partial = map_slices(target, count, "word bigint, n bigint")
-    counted = partial.groupBy("word").agg(F.sum("n").alias("n"))
-    words = store(counted.where(F.col("n") >= settings.min_count), "word-counts")
-    histogram = words.groupBy("n").count().orderBy(F.desc("n")).take(settings.vocabulary_size)
-    sizes = accumulate(row["count"] for row in histogram)
-    least = min((row["n"] for row, size in zip(histogram, sizes) if size <= settings.vocabulary_size), default=None)
-    return np.sort(words.where(F.col("n") >= F.lit(least)).select("word").toArrow()["word"].to_numpy())
 
+def _blocks(texts: DataFrame) -> DataFrame:
+    """One row per slice of texts, with the block's own ``ids`` of each text between START and END.
 
-def _blocks(texts: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    """One row per slice of texts, with the ids of each text between START and END."""
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+    ``words`` has the hash of each word and its count in the target, in the order of these ids.
+    """
 
     def encode(part: pa.RecordBatch) -> list:
         words, offsets = split_words(pc.utf8_lower(part["text"]))
         hashes, places = hash_words(words)
-        first, after = (np.searchsorted(shared.value, hashes.view(np.int64), side) for side in ("left", "right"))
-        ids = np.where(first < after, FIRST_WORD + first, UNKNOWN)[places]
-        marked = np.insert(ids, np.repeat(offsets, 2)[1:-1], np.tile([START, END], len(part)))
+        marked = np.insert(FIRST_WORD + places, np.repeat(offsets, 2)[1:-1], np.tile([START, END], len(part)))
         n_tokens, in_target = np.diff(offsets) + 1, part["in_target"].to_numpy(zero_copy_only=False)
-        documents = _pack([part["id_key"].to_numpy(), n_tokens, in_target])
-        return [[documents], [_pack([marked])], [n_tokens[in_target].sum()], [n_tokens.sum()]]
+        counts = np.bincount(places[np.repeat(in_target, n_tokens - 1)], minlength=len(hashes))
+        packed = map(_pack, ([part["id_key"].to_numpy(), n_tokens, in_target], [marked], [hashes.view("i8"), counts]))
+        return [[value] for value in (*packed, n_tokens[in_target].sum(), n_tokens.sum(), len(hashes))]
+
+    schema = "documents binary, ids binary, words binary, target_tokens bigint, tokens bigint, distinct_words bigint"
+    return map_slices(texts, encode, schema)
+
 
-    return map_slices(texts, encode, "documents binary, ids binary, target_tokens bigint, tokens bigint")
+def _word_ids(blocks: DataFrame, min_count: int, shards: int) -> DataFrame:
+    """Per block and shard, the gaps between the block's own ids of vocabulary words, and their corpus-wide ids.
 
+    ``new_words`` adds up to the size of the vocabulary.
+    """
+    schema = f"{MESSAGE}, new_words bigint"
+    result = arrow_schema(schema)
 
-def _add_up(requests: pa.Table) -> pa.Table:
+    def ask(rows):
+        for number, words in rows:
+            hashes, counts = _unpack(words, 2)
+            for shard, part in _deal(hashes, shards):
+                yield number, shard, _pack([hashes[part], counts[part], np.diff(FIRST_WORD + part, prepend=0)])
+
+    def answer(requests: pa.Table) -> pa.Table:
+        hashes, counts, gaps = zip(*(_unpack(request, 3) for request in requests["numbers"].to_pylist()))
+        places = _ranks(np.concatenate(hashes))
+        known = np.bincount(places, np.concatenate(counts)) >= max(min_count, 1)
+        ids = FIRST_WORD + (np.cumsum(known) - 1) * shards + requests["shard"][0].as_py()
+        answers = [
+            _pack([np.diff(np.cumsum(own)[known[asked]], prepend=0), ids[asked[known[asked]]]])
+            for own, asked in zip(gaps, np.split(places, np.cumsum(list(map(len, gaps)))[:-1]))
+        ]
+        new_words = [known.sum()] + [0] * (len(answers) - 1)
+        return pa.table([requests["block"], requests["shard"], answers, new_words], result)
+
+    requests = map_rows(blocks.select("block", "words"), ask, MESSAGE)
+    return store(requests.groupBy("shard").applyInArrow(answer, schema), "word-ids")
+
+
+def _add_up(requests: pa.Table, order: int) -> pa.Table:
     """Answer all requests to one shard with the corpus-wide counts of their n-grams."""
-    each = [_unpack(request, 3) for request in requests["numbers"].to_pylist()]
-    places = np.unique(np.concatenate([np.cumsum(gaps) for gaps, *_ in each]), return_inverse=True)[1]
-    totals = np.stack([np.bincount(places, np.concatenate([numbers[row] for numbers in each])) for row in (1, 2)])
-    ends = np.cumsum([numbers.shape[1] for numbers in each])
+    each = [_unpack(request, order + 2) for request in requests["numbers"].to_pylist()]
+    numbers = np.hstack(each)
+    numbers[0] = np.concatenate([np.cumsum(gaps) for gaps, *_ in each])
+    places = _ranks(reduce(_pair_keys, numbers[:order]))
+    totals = np.stack([np.bincount(places, counts) for counts in numbers[order:]])
+    ends = np.cumsum([request.shape[1] for request in each])
     answers = [_pack(totals[:, asked]) for asked in np.split(places, ends[:-1])]
     return requests.set_column(2, "numbers", pa.array(answers, requests["numbers"].type))
 
 
+def _ranks(values: np.ndarray) -> np.ndarray:
+    """The place of each value among the sorted distinct ones."""
+    return np.unique(values, return_inverse=True)[1]
+
+
+def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Numbers that are equal just where both ids are. Ids too large to share 63 bits give way to their ranks."""
+    if (int(first.max()) + 1) * (int(second.max()) + 1) >= 2**63:
+        first, second = _ranks(first), _ranks(second)
+    return first * (second.max() + 1) + second
+
+
+def _deal(hashes: np.ndarray, shards: int) -> list[tuple[int, np.ndarray]]:
+    """Each shard that owns some of the hashes, with their places; both in rising order."""
+    owners = (hashes % shards).astype(np.min_scalar_type(shards))
+    by_shard = np.argsort(owners, kind="stable")
+    parts = np.split(by_shard, np.flatnonzero(np.diff(owners[by_shard])) + 1)
+    return [(int(owners[part[0]]), part) for part in parts if len(part)]
+
+
 class _Block:
     """The n-grams of one block. Arrays of counts have a row for the target and one for the background."""
 
-    def __init__(self, documents: bytes, ids: bytes, order: int, shards: int):
-        self.id_keys, self.n_tokens, in_target = _unpack(documents, 3)
-        (tokens,) = _unpack(ids, 1)
+    def __init__(self, stored: pa.Table, word_ids: pa.Table, order: int, shards: int):
+        self.id_keys, self.n_tokens, in_target = _unpack(stored["documents"][0].as_py(), 3)
         self.document = np.repeat(np.arange(len(in_target), dtype=np.int32), self.n_tokens + 1)
         self.member = np.stack([in_target, np.ones_like(in_target)]).astype(bool)[:, self.document]
         self.position = places_within(self.n_tokens + 1)
+        ids, tokens = self._tokens(stored, word_ids)
 
-        # Per order, where each n-gram ends and its place in ``distinct``. Higher orders are larger numbers.
-        self.orders, distinct, n_grams = [], [], np.zeros_like(tokens)
-        for history in range(order):
-            n_grams = np.roll(n_grams, 1) << ID_BITS | tokens
+        # Per order, where each n-gram ends and its place in ``distinct``. An n-gram is a shorter one and a token.
+        self.orders, distinct, shorter = [(np.arange(len(tokens)), tokens)], [ids[None]], tokens.copy()
+        for history in range(1, order):
             ends = np.flatnonzero(self.position >= history)
-            found, places = np.unique(n_grams[ends], return_inverse=True)
-            self.orders.append((ends, places + sum(map(len, distinct))))
-            distinct.append(found)
-        self.distinct = np.concatenate(distinct)
-        self.shard = (scramble(self.distinct.view(np.uint64)) % shards).astype(np.min_scalar_type(shards))
-        self.by_shard = np.argsort(self.shard, kind="stable")
+            found, places = np.unique(shorter[ends - 1] * len(ids) + tokens[ends], return_inverse=True)
+            self.orders.append((ends, places + sum(n_grams.shape[1] for n_grams in distinct)))
+            distinct.append(np.vstack([distinct[-1][:, found // len(ids)], ids[found % len(ids)]]))
+            shorter[ends] = places
+        self.distinct = np.hstack([np.pad(n_grams, ((order - len(n_grams), 0), (0, 0))) for n_grams in distinct])
+        self.size = self.distinct.shape[1]
+        self.parts = _deal(reduce(lambda mixed, row: scramble(mixed ^ row), self.distinct.astype(np.uint64), 0), shards)
+
+    @staticmethod
+    def _tokens(stored: pa.Table, word_ids: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted corpus-wide ids that the block has, and for each token the place of its id."""
+        (own,) = _unpack(stored["ids"][0].as_py(), 1)
+        shared = np.full(max(own.max() + 1, FIRST_WORD), UNKNOWN)
+        shared[[START, END]] = START, END
+        for gaps, known in (_unpack(answer, 2) for answer in word_ids["numbers"].to_pylist()):
+            shared[np.cumsum(gaps)] = known
+        ids, places = np.unique(shared, return_inverse=True)
+        return ids, places[own]
 
     def requests(self) -> list[tuple[int, bytes]]:
-        """Per shard, the gaps between its sorted n-grams, and their counts in this block."""
+        """Per shard, its sorted n-grams with their first ids as gaps, and their counts in this block."""
         ends, places = map(np.concatenate, zip(*self.orders))
-        counts = np.stack([np.bincount(places[member[ends]], minlength=len(self.distinct)) for member in self.member])
-        parts = np.split(self.by_shard, np.flatnonzero(np.diff(self.shard[self.by_shard])) + 1)
-        packed = (_pack([np.diff(self.distinct[part], prepend=0), *counts[:, part]]) for part in parts)
-        return list(zip((int(self.shard[part[0]]) for part in parts), packed))
+        counts = np.stack([np.bincount(places[member[ends]], minlength=self.size) for member in self.member])
+        return [
+            (shard, _pack([np.diff(self.distinct[0, part], prepend=0), *self.distinct[1:, part], *counts[:, part]]))
+            for shard, part in self.parts
+        ]
 
     def losses(self, answers: np.ndarray, totals: np.ndarray, outcomes: int, prior_weight: float) -> np.ndarray:
         """Each model's loss in bits for every token but START, from the answers in the order of the requests."""
         counts = np.empty_like(answers)
-        counts[:, self.by_shard] = answers
+        counts[:, np.concatenate([part for _, part in self.parts])] = answers
         sizes = totals[:, None] - self.member * self.n_tokens[self.document]
         own_counts = [self._own_counts(ends, places) for ends, places in self.orders]
 
@@ -202,7 +259,7 @@ class _Block:
 
     def _own_counts(self, ends: np.ndarray, places: np.ndarray) -> np.ndarray:
         """How often the document of each n-gram has that n-gram."""
-        pairs = self.document[ends].astype(np.int64) * len(self.distinct) + places
+        pairs = self.document[ends].astype(np.int64) * self.size + places
         _, same, counts = np.unique(pairs, return_inverse=True, return_counts=True)
         return counts[same]
 

@@ -1,11 +1,13 @@
 """Cross-entropy differences equal those of plainly counted models, and rank text like the target first."""
 
+import math
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lakewright.llm.cross_entropy import NGramSettings, cross_entropy_difference
+from lakewright.llm.cross_entropy import NGramSettings, _pair_keys, cross_entropy_difference
 from tests.llm import brute_force
 from tests.llm.support import ODD_ROWS, corpus, prose
 from tests.support import rows
@@ -19,7 +21,7 @@ def test_every_token_has_the_loss_difference_of_the_plain_models(spark, order, s
     choices = ({word for word, count in counts.items() if count >= least} for least in range(2, 999))
     vocabulary = next(words for words in choices if len(words) <= size)
 
-    settings = NGramSettings(order, vocabulary_size=size, prior_weight=3.0)
+    settings = NGramSettings(order, min_count=min(counts[word] for word in vocabulary), prior_weight=3.0)
     scores = cross_entropy_difference(corpus(spark, documents), F.pmod("doc_id", 2) == 1, settings, per_token=True)
     found = sorted(rows(scores, "doc_id", "token_scores", "score"), key=lambda row: (str(row[0]), sum(row[1])))
     plain = zip((doc_id for doc_id, _ in documents), brute_force.loss_differences(marked, order, vocabulary, 3.0))
@@ -27,6 +29,30 @@ def test_every_token_has_the_loss_difference_of_the_plain_models(spark, order, s
         assert row == (doc_id, pytest.approx(losses), pytest.approx(sum(losses) / len(losses)))
 
 
+def test_a_rare_target_word_keeps_its_count_among_millions_of_words(spark):
+    texts, length = 2_200, 1_000
+    words = F.transform(F.sequence(F.lit(1), F.lit(length)), lambda n: F.hex(F.col("id") % texts * length + n))
+    twice_each = spark.range(2 * texts).select(F.col("id").alias("doc_id"), F.array_join(words, " ").alias("text"))
+    documents = twice_each.union(corpus(spark, [(-1, "ff"), (-2, "junk")]).select("doc_id", "text"))
+    scores = cross_entropy_difference(documents, F.col("doc_id") >= 0, NGramSettings(order=1)).where("doc_id < 0")
+
+    def entropy(count: int) -> float:
+        observations = 2 * texts * (length + 1) + texts * length + 2
+        return math.log2(observations) - (math.log2(count + 1) + math.log2(2 * texts + 1)) / 2
+
+    assert dict(rows(scores, "doc_id", "target_entropy")) == pytest.approx({-1: entropy(2), -2: entropy(0)})
+
+
+def test_n_grams_of_very_large_ids_stay_apart():
+    keys = _pair_keys(np.array([1, 1 + 2**32, 1, 1]), np.array([5, 5, 2**32 - 1, 5]))
+    assert len(set(keys[:3])) == 3 and keys[0] == keys[3]
+
+
+def test_texts_without_words_are_scored_by_their_end_mark(spark):
+    scores = cross_entropy_difference(corpus(spark, [(1, None), (2, " ")]), F.lit(True))
+    assert rows(scores, "n_tokens", "score") == [(1, 0)] * 2
+
+
 def test_unlabelled_text_in_the_style_of_the_target_scores_lowest(spark):
     def in_order(text: str) -> str:
         return " ".join(sorted(text.split()))
