@@ -60,7 +60,7 @@ def enforce_quality(spark: SparkSession, source: str, database: str) -> None:
 def validate_load(spark: SparkSession, source: str, test_database: str) -> DataFrame:
     """Load the files into a freshly reset raw table and compare it with a second read of the files.
 
-    That read finds and opens the files in its own way, so it notices one that the load has skipped.
+    That read finds the files in its own way, so it notices one that the load has skipped.
     """
     create_database(spark, test_database)
     drop_table(spark, test_database, RAW_TABLE)

@@ -5,9 +5,8 @@ executors list the delivery first and give each such file a visible copy, which
 stay where they are, and long ones are split over tasks as usual. Only ``MARKERS`` are no data.
 """
 
-import io
 import shutil
-from collections.abc import Collection, Iterator
+from collections.abc import Collection
 from functools import cache, partial
 from hashlib import sha1
 
@@ -19,7 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from lakewright.functions.casts import as_type
 from lakewright.functions.delimited import csv_fields
 from lakewright.plans.parallelism import task_count
-from lakewright.plans.workspace import new_folder
+from lakewright.plans.workspace import materialize, materialize_measured, new_folder
 from lakewright.sources.paths import as_uri, connect, matching
 from lakewright.sources.tables import quoted
 from lakewright.sources.trees import Batches, list_trees, rows_of, text_batches, whole_file
@@ -87,10 +86,26 @@ def scan_csv_inferred(
 
 
 def read_lines_directly(spark: SparkSession, path: str) -> DataFrame:
-    """``(source_file, csv_line)`` for every line, read without Spark's file sources so that it can check them."""
+    """``(source_file, csv_line)`` for every line, found without :func:`visible_paths` so that it can check that.
+
+    The files that a scan really reads are compared with the executors' listing. Those that it skips are read from
+    copies, and those that are no data are left out. Long files are split over tasks.
+    """
     entries, _ = list_trees(spark, matching(spark, path))
-    files = entries.where(_is_data()).select("root", "path").repartition(task_count(spark), "root", "path")
-    return files.mapInArrow(_read_lines, "source_file string, csv_line string")
+    listed_file = F.concat_ws("/", F.rtrim(_plain_path(F.col("root")), F.lit("/")), "path")
+    listed = entries.where(_is_data()).select("root", "path", listed_file.alias("file"))
+    text = spark.read.text(path, recursiveFileLookup=True).select("value", "_metadata", "_metadata.file_path")
+    scanned = text.select("file_path").distinct().withColumn("file", _plain_path(F.col("file_path")))
+    is_skipped, is_surplus = F.isnull("file_path"), F.isnull("path")
+    differences = listed.join(scanned, "file", "full").where(is_skipped | is_surplus)
+    files, counts = materialize_measured(differences, skipped=F.count_if(is_skipped), surplus=F.count_if(is_surplus))
+    if counts["surplus"]:
+        text = text.join(materialize(files.where(is_surplus).select("file_path")), "file_path", "anti")
+    if not counts["skipped"]:
+        return as_lines(text)
+    copies = new_folder(spark, "copies")
+    _make_copies(files.where(is_skipped), counts["skipped"], copies)
+    return as_lines(text).unionByName(as_lines(spark.read.text(copies, recursiveFileLookup=True)))
 
 
 def as_lines(text: DataFrame) -> DataFrame:
@@ -101,7 +116,7 @@ def as_lines(text: DataFrame) -> DataFrame:
 def file_name() -> Column:
     """The name, without folder, of the file that a row of a file scan came from, or that its file is a copy of."""
     name, is_copy = F.col("_metadata.file_name"), F.col("_metadata.file_path").contains(f"/{COPY_FOLDER}")
-    decoded = F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
+    decoded = _decoded(name)
     return F.when(is_copy, F.substr(decoded, F.lit(len(COPY_PREFIX) + 1))).otherwise(decoded)
 
 
@@ -116,12 +131,26 @@ def copy_hidden_files(spark: SparkSession, path: str, copies: str) -> int:
     is_hidden = _is_data() & F.col("path").rlike(_HIDDEN_FROM_SPARK)
     entries, count = list_trees(spark, matching(spark, path), is_hidden)
     if count:
-        files = entries.where(is_hidden).select("root", "path").repartition(min(count, task_count(spark)), "path")
-        copied = files.mapInArrow(partial(_copy_files, as_uri(spark, copies)), "path string")
-        copied.write.save(format="noop", mode="append")
+        _make_copies(entries.where(is_hidden), count, copies)
     return count
 
 
+def _make_copies(files: DataFrame, count: int, copies: str) -> None:
+    spark = files.sparkSession
+    dealt = files.select("root", "path").repartition(min(count, task_count(spark)), "path")
+    copied = dealt.mapInArrow(partial(_copy_files, as_uri(spark, copies)), "path string")
+    copied.write.save(format="noop", mode="append")
+
+
+def _decoded(part: Column) -> Column:
+    return F.when(part.contains("%"), F.url_decode(F.replace(part, F.lit("+"), F.lit("%2B")))).otherwise(part)
+
+
+def _plain_path(uri: Column) -> Column:
+    """The path of a URI, without scheme, host or percent-encoding."""
+    return _decoded(F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", ""))
+
+
 def _is_data() -> Column:
     return F.col("kind").isin("file", "named file") & ~F.col("path").rlike(rf"(\A|/)({'|'.join(MARKERS)})(/|\z)")
 
@@ -141,15 +170,3 @@ def _copy_files(copies: str, batches: Batches) -> Batches:
         return (path,)
 
     return text_batches((copy(*row) for row in rows_of(batches)), ["path"])
-
-
-def _read_lines(batches: Batches) -> Batches:
-    reach = cache(connect)
-
-    def lines_of(root: str, path: str) -> Iterator[tuple]:
-        file_system, start = reach(root)
-        name = path.rpartition("/")[2]
-        with io.TextIOWrapper(file_system.open_input_stream(f"{start}/{path}"), "utf-8-sig", "replace") as text:
-            yield from ((name, line.removesuffix("\n")) for line in text)
-
-    return text_batches((line for row in rows_of(batches) for line in lines_of(*row)), ["source_file", "csv_line"])

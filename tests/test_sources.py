@@ -11,7 +11,7 @@ from lakewright.sources import files, landing, tables
 from lakewright.sources.catalog import catalog_inventory
 from lakewright.sources.local import from_local, to_local
 from lakewright.sources.trees import scan_text_corpus, write_text_tree
-from tests.support import assert_rows, frame, read_tree, rows, write_tree
+from tests.support import assert_rows, frame, read_tree, rows, settings, write_tree
 
 
 def test_csv_under_a_fixed_schema_keeps_headers_and_damaged_lines(spark, tmp_path):
@@ -44,6 +44,18 @@ def test_every_data_file_is_read_once_under_its_own_name_and_no_marker_is(spark,
     assert rows(landing.scan_csv(spark, f"{tmp_path}/delivery/_b.csv", "path string")) == [("_b.csv", "_b.csv")]
 
 
+@pytest.mark.parametrize("name, is_copied", [("a é%+.csv", False), ("_a.csv", True)])
+def test_the_second_read_splits_a_long_file_over_tasks(spark, tmp_path, name, is_copied):
+    lines = [f"line {number}" for number in range(4_000)]
+    root = write_tree(tmp_path / "in é+", {name: "\n".join(lines)})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        read = landing.read_lines_directly(spark, root)
+        found = rows(read.selectExpr("source_file", "csv_line", "spark_partition_id()"))
+    assert sorted(row[:2] for row in found) == [(name, line) for line in sorted(lines)]
+    assert len({task for *_, task in found}) > 5
+    assert [landing.COPY_FOLDER in file for file in read.inputFiles()] == [is_copied]
+
+
 def test_csv_round_trip_with_inferred_types(spark, tmp_path):
     values = [(' a,"b" \\', "007", date(2025, 1, 2), 3), ("é\nü", "1", None, None)]
     files.write_csv(frame(spark, "text string, code string, day date, n int", values), f"{tmp_path}/out")
