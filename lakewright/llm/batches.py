@@ -37,10 +37,12 @@ def _is_text(kind: pa.DataType) -> bool:
     return kind in (pa.string(), pa.binary(), pa.large_string(), pa.large_binary())
 
 
-def map_slices(df: DataFrame, compute: Callable[[pa.RecordBatch], list], schema: str) -> DataFrame:
+def map_slices(
+    df: DataFrame, compute: Callable[[pa.RecordBatch], list], schema: str, size: int = SLICE_BYTES
+) -> DataFrame:
     """Turn each of the :func:`slices` of ``df`` into the columns of ``schema``."""
     result = arrow_schema(schema)
-    return df.mapInArrow(lambda batches: (pa.record_batch(compute(part), result) for part in slices(batches)), schema)
+    return df.mapInArrow(lambda rows: (pa.record_batch(compute(part), result) for part in slices(rows, size)), schema)
 
 
 def map_rows(df: DataFrame, compute: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:

@@ -12,7 +12,9 @@ from lakewright.llm.corpus import load, with_trust
 from lakewright.llm.cross_entropy import cross_entropy_difference
 from lakewright.llm.decontamination import flag_contamination
 from lakewright.llm.discriminant import document_statistics, fit_discriminant, score_documents
+from lakewright.llm.infilling import fill_in_middle, restored_text
 from lakewright.llm.near_duplicates import Similarity, group_near_duplicates
+from lakewright.llm.packing import cut_pieces, pack_pieces
 from lakewright.llm.quality_rules import assess_quality, fit_log_ratios
 from lakewright.llm.repeats import remove_repeats
 from lakewright.llm.scratch import store
@@ -25,6 +27,7 @@ from lakewright.plans.workspace import new_folder
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 END_OF_DOCUMENT = 2
+END_OF_PACKED_DOCUMENT = 1
 FOLDS = 5
 MIN_QUALITY_SCORE = 0.3
 
@@ -116,3 +119,24 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     write_warc(load(spark, data_dir, "pages"), folder)
     records = read_warc(spark, folder, payloads=False)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack the corpus into sequences of 4,096 tokens: each piece's place in its document and in its sequence."""
+    documents = load(spark, data_dir, "documents")
+    pieces = cut_pieces(documents, tokenizer_file(WORD_TOKENIZER), END_OF_PACKED_DOCUMENT, by_word=True)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def infilling_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange each document for fill-in-the-middle training: its form, its cuts, and digests both ways."""
+    output = F.col("output")
+    return fill_in_middle(load(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2(output, 256).alias("output_sha256"),
+        F.sha2(restored_text(output, F.col("form")), 256).alias("restored_sha256"),
+    )

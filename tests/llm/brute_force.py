@@ -2,8 +2,10 @@
 
 import base64
 import hashlib
+import heapq
 import math
 import re
+import struct
 from collections import Counter, defaultdict
 from functools import cache
 from itertools import combinations, groupby
@@ -143,3 +145,87 @@ def archive_records(pages: list[tuple], min_bytes: int = 0) -> list[tuple]:
             kind = ("revisit", ids[0]) if rank and len(payload) >= min_bytes else ("response", None)
             result.append((page_id, len(payload), digest, *kind))
     return result
+
+
+def pieces(documents: list[tuple], capacity: int) -> list[tuple]:
+    """``(doc_id, piece, start, length, ids)``."""
+    result = []
+    for doc_id, text in documents:
+        ids = [*word_tokenizer().encode(text or "", add_special_tokens=False).ids, 1]
+        for start in range(0, len(ids), capacity):
+            own = ids[start : start + capacity]
+            result.append((doc_id, start // capacity, start, len(own), struct.pack(f"<{len(own)}I", *own)))
+    return result
+
+
+def gapless_sequences(places: list[tuple], capacity: int) -> int:
+    """The number of sequences in rows ``(sequence_id, offset, length, ...)``, which must fill them without gaps."""
+    filled = Counter()
+    for sequence_id, offset, length, *_ in sorted(places):
+        assert offset == filled[sequence_id] and offset + length <= capacity
+        filled[sequence_id] += length
+    return len(filled)
+
+
+def best_fit_bins(lengths: list[int], capacity: int) -> int:
+    rooms = []
+    for length in sorted(lengths, reverse=True):
+        room = min((room for room in rooms if room >= length), default=capacity)
+        if room < capacity:
+            rooms.remove(room)
+        rooms.append(room - length)
+    return len(rooms)
+
+
+def fewest_bins(lengths: list[int], capacity: int) -> int:
+    states = {()}
+    for length in lengths:
+        tried = ((*old[:at], load + length, *old[at + 1 :]) for old in states for at, load in enumerate((*old, 0)))
+        states = {tuple(sorted(loads)) for loads in tried if max(loads) <= capacity}
+    return min(map(len, states))
+
+
+def filled_in_middle(doc_id: int | None, text: str) -> tuple:
+    """``(n_units, form, prefix_chars, middle_chars, output)``."""
+    tokens = re.findall("[A-Za-z]+|[^A-Za-z]", text)
+    draws = struct.unpack(">8I", hashlib.sha256(f"1:{'' if doc_id is None else doc_id}".encode()).digest())
+    if not text or re.search("<[PSM]>", text) or draws[2] % 100 >= 90:
+        return len(tokens), "plain", None, None, text
+    start, end = sorted(draw % (len(tokens) + 1) for draw in draws[:2])
+    prefix, middle, suffix = map("".join, (tokens[:start], tokens[start:end], tokens[end:]))
+    if draws[3] % 100 < 20:
+        return len(tokens), "spm", len(prefix), len(middle), f"<S>{suffix}<P>{prefix}<M>{middle}"
+    return len(tokens), "psm", len(prefix), len(middle), f"<P>{prefix}<S>{suffix}<M>{middle}"
+
+
+def repaired_conversation(turns: list[tuple]) -> tuple[tuple, list[tuple]]:
+    """The report on rows ``(turn, role, text)`` and their repair, from trying all series of edits, cheapest first."""
+    turns = [(turn, role or "", text or "") for turn, role, text in turns]
+    turns.sort(key=lambda row: (-math.inf if row[0] is None else row[0], *row[1:]))
+
+    def fault(at: int) -> str | None:
+        if not words(turns[at][2]):
+            return "blank"
+        if turns[at][1:] in [earlier[1:] for earlier in turns[:at]]:
+            return "duplicate"
+        return None if words(turns[at][2])[-1][-1] in ".!?" else "truncated"
+
+    faults, numbers = list(map(fault, range(len(turns)))), {turn for turn, _, _ in turns} - {None}
+    gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
+    illegal = sum(a[1][:1] + b[1][:1] not in ("su", "ua", "au") for a, b in zip(turns, turns[1:]))
+    waiting = [(0, "", "", 0, [])]
+    while True:
+        cost, audit, initials, at, result = heapq.heappop(waiting)
+        if at == len(turns) and re.fullmatch("(s?(ua)+)?", initials):
+            return (gaps, *map(faults.count, ("blank", "duplicate", "truncated")), illegal, cost, audit), result
+        edits = [(5, None, "I", role, "") for role in ("user", "assistant")]
+        if at < len(turns):
+            heapq.heappush(waiting, (cost + 2, audit + "D", initials, at + 1, result))
+        if at < len(turns) and faults[at] in (None, "truncated"):
+            (turn, role, text), penalty = turns[at], 5 * bool(faults[at])
+            edits += [(penalty + 1, turn, "R", other, text) for other in ("user", "assistant")]
+            edits.append((penalty, turn, "K", role, text))
+        for more, turn, edit, role, text in edits:
+            if role and re.fullmatch("s?(ua)*u?", longer := initials + role[0]):
+                extended = [*result, (turn, edit, role, text)]
+                heapq.heappush(waiting, (cost + more, audit + edit, longer, at + (edit != "I"), extended))

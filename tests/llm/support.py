@@ -10,7 +10,10 @@ from tests.support import frame
 
 SYLLABLES = "ba de ki lo mu na pe ri so tu va we zi an el or".split()
 # Names that the operators use for their own columns.
-CLASHING = "id_key content_key row copy score kept spans ids bucket node shard words at hashes item_id features".split()
+CLASHING = """
+    id_key content_key row copy score kept spans ids bucket node shard words at hashes item_id features
+    digest form cuts draw part slot fault place segment
+""".split()
 
 
 def prose(seed: int, words: int) -> str:
