@@ -1,35 +1,59 @@
 """Finding benchmark items inside documents, whatever their case and punctuation, and despite a few changed words.
 
-1. Every shingle of every document is looked up in an index of the items' shingles. A passage is at most as similar to
-   an item as the share of the item's weight that it has, so stretches with too few hits cannot hold a match.
-2. In the other stretches, the passage at every position is compared with the item exactly, by running sums.
+1. Each item gets a window of about its own size from ``WINDOWS``. The windows of that size in the item and in the
+   documents get a 64-bit SimHash of their words.
+2. A fingerprint is cut into four blocks. Two that differ in at most ``radius`` bits differ in at most ``radius // 4``
+   bits of some block. So the index lists each item block with all such changes, and an equi-join on blocks finds every
+   pair within the radius (Norouzi et al., "Fast Search in Hamming Space with Multi-Index Hashing", 2012).
+3. Around each such pair, the passage at every position is compared with the item exactly, by running sums.
 
-A caller who gives a ``radius`` gets an approximate search in place of the first step. Each item then gets a window
-size: its number of words, rounded down to ``WINDOW_SIZES``. Every window of that size in the item and the documents
-gets a 64-bit SimHash of its words, which is cut into four blocks. Two fingerprints that differ in at most ``radius``
-bits differ in at most ``radius // 4`` bits of some block, so the index lists each item block with all such changes, and
-an equi-join on blocks finds every pair within the radius (Norouzi et al., "Fast Search in Hamming Space with
-Multi-Index Hashing", 2012).
+Without a ``radius``, an index of the items' shingles takes the place of the first two steps. It misses nothing, so it
+is the measure of their recall. It also suits a very large benchmark, whose fingerprints would crowd the blocks.
 
 Everything here is a DataFrame operation.
 """
 
 from functools import reduce
-from itertools import combinations, pairwise, starmap
+from itertools import combinations
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewright.functions.collections import literal
-from lakewright.functions.logic import any_of, let, record
+from lakewright.functions.logic import let, record
 from lakewright.llm.corpus import ROW_KEY, filter_by_key, row_key, shingle_at, whole_text
 from lakewright.llm.scratch import store
 from lakewright.plans.skew import many_to_many_join, merge_join, skew_join
 
-# Odd, so that no vote on a bit is tied. Each size in use costs a pass over the corpus, hence the steps of about a
-# third. A longer item is covered by all its windows of the last size.
-WINDOW_SIZES = (1, 3, 5, 7, 9, 13, 17, 23, 31, 41, 53)
-WINDOWS_PER_TALLY = 4
+
+class WindowKind(NamedTuple):
+    """A document has a window of ``size`` words at every ``step``-th word, and an item one at every word.
+
+    The size is odd, so that no vote on a bit is tied. With ``context``, a short word is hashed together with the word
+    before it. Otherwise articles and prepositions would make unrelated windows alike.
+    """
+
+    size: int
+    step: int = 1
+    context: bool = True
+
+    @property
+    def min_words(self) -> int:
+        """From this length on, an unchanged item has a window in common with its document wherever it starts."""
+        return self.size + self.step - 1 + self.context
+
+
+# An item gets the last kind that it is long enough for. Each kind in use costs a pass over the corpus.
+WINDOWS = (
+    WindowKind(1, context=False),
+    *map(WindowKind, (1, 3, 5, 7, 11)),
+    WindowKind(17, 2),
+    WindowKind(27, 3),
+    WindowKind(41, 4),
+)
+SHORT_WORD = 3
+RADIUS = 11
 BLOCKS, BLOCK_BITS = 4, 16
 SHINGLE_WORDS = 3
 MIN_SIMILARITY = 0.5
@@ -43,7 +67,7 @@ def find_benchmark_matches(
     documents: DataFrame,
     benchmark: DataFrame,
     *,
-    radius: int | None = None,
+    radius: int | None = RADIUS,
     shingle_words: int = SHINGLE_WORDS,
     min_similarity: float = MIN_SIMILARITY,
     max_broadcast_entries: int = MAX_BROADCAST_ENTRIES,
@@ -54,9 +78,9 @@ def find_benchmark_matches(
     and of as many document words, at the best place and of those the first. A shingle of the item weighs 1 over the
     number of items that have it, so that a shared template counts for little; any other shingle weighs 1.
 
-    Every item that reaches ``min_similarity`` is found, however it was edited, also in a passage that the start or end
-    of the document cuts short. Only a search by ``radius`` can miss an edited item. Items with the same words are one
-    item under their smallest id, and items without words match nothing.
+    An unchanged item is always found, and an edited one if some window of it stays within the ``radius``. With None for
+    that, every passage that reaches ``min_similarity`` is found. Items with the same words are one item under their
+    smallest id, and items without words match nothing.
     """
     listed = benchmark.select("item_id", _plain_words().alias("words")).where(F.size("words") > 0)
     distinct = listed.groupBy("words").agg(F.min("item_id").alias("item_id"))
@@ -100,75 +124,37 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options: flo
     return filter_by_key(documents, find_benchmark_matches(documents, benchmark, **options), "anti")
 
 
-def window_fingerprints(hashed: DataFrame, size: int) -> DataFrame:
-    """A row ``(..., at, fingerprint)`` per run of ``size`` elements of the list ``hashes``, which is dropped.
+def window_fingerprints(hashed: DataFrame, size: int, step: int = 1) -> DataFrame:
+    """A row ``(..., at, fingerprint)`` for every ``step``-th run of ``size`` elements of the list ``hashes``.
 
     A fingerprint has the bits that most hashes of the run have. The 64 tallies are kept bit-sliced: a column stands
     for one binary digit of all of them, and adders reduce the columns of equal weight until one of each is left. That
-    takes five operations per hash rather than two per bit. ``WINDOWS_PER_TALLY`` adjacent runs share one tally of the
-    hashes that they all have.
+    takes five operations per hash rather than two per bit.
     """
-    carried, together = [name for name in hashed.columns if name != "hashes"], min(WINDOWS_PER_TALLY, size)
-    last = F.size("hashes") - size
-    groups = hashed.where(last >= 0).withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(together))))
-    context = groups.columns
-
-    def hash_at(step: int) -> Column:
-        return F.coalesce(F.get("hashes", F.col("first") + step), F.lit(0))
-
-    digits = [[hash_at(step) for step in range(together - 1, size)]]
+    carried, last = [*hashed.drop("hashes").columns, "at"], F.size("hashes") - size
+    windows = hashed.where(last >= 0).withColumn("at", F.explode(F.sequence(F.lit(0), last, F.lit(step))))
+    digits = [[F.coalesce(F.get("hashes", F.col("at") + offset), F.lit(0)) for offset in range(size)]]
     while any(len(columns) > 1 for columns in digits):
-        digits = _add_digits(digits)[: size.bit_length()]
         names = [[f"digit_{place}_{n}" for n in range(len(columns))] for place, columns in enumerate(digits)]
-        groups = groups.select(*context, *(c.alias(name) for c, name in zip(sum(digits, []), sum(names, []))))
-        digits = [[F.col(name) for name in same_weight] for same_weight in names]
-    lacking = {f"lacks_{votes}": _at_least(sum(digits, []), size // 2 + 1 - votes) for votes in range(together)}
-    others = {f"hash_{step}": hash_at(step) for step in (*range(together - 1), *range(size, size + together - 1))}
-
-    def fingerprint(number: int) -> Column:
-        """Each of the run's other hashes takes one vote off what its bits lack for a majority."""
-        lacks = list(map(F.col, lacking))
-        for step in (*range(number, together - 1), *range(size, size + number)):
-            lacks = [enough.bitwiseOR(nearly.bitwiseAND(F.col(f"hash_{step}"))) for enough, nearly in pairwise(lacks)]
-        return lacks[0]
-
-    each = F.posexplode(F.array(*map(fingerprint, range(together)))).alias("number", "fingerprint")
-    windows, at = groups.withColumns(lacking | others).select(*context, each), F.col("first") + F.col("number")
-    return windows.where(at <= last).select(*carried, at.alias("at"), "fingerprint")
+        windows = windows.select(*carried, *(c.alias(name) for c, name in zip(sum(digits, []), sum(names, []))))
+        digits = _add_digits([list(map(F.col, same_weight)) for same_weight in names])[: size.bit_length()]
+    return windows.select(*carried, _at_least(sum(digits, []), size // 2 + 1).alias("fingerprint"))
 
 
 def pairs_within_radius(windows: DataFrame, wanted: DataFrame, radius: int, max_broadcast_entries: int) -> DataFrame:
-    """Join rows whose ``fingerprint`` and ``wanted`` differ in at most ``radius`` bits, once per block that is near.
-
-    Such a pair has a near block however the fingerprints are cut. So before the join, fixed-size bitmaps of the index
-    for two different cuts rule out most windows, and never one that has a partner.
-    """
+    """Join rows whose ``fingerprint`` and ``wanted`` differ in at most ``radius`` bits, once per block that is near."""
     changed_bits = (bits for n in range(radius // BLOCKS + 1) for bits in combinations(range(BLOCK_BITS), n))
     changes = [sum(1 << bit for bit in bits) for bits in changed_bits]
-
-    def index(*cuts: int) -> DataFrame:
-        return (
-            wanted.withColumn("block", F.explode(F.array(*(key for cut in cuts for key in _blocks("wanted", cut)))))
-            .withColumn("change", F.explode(literal(changes, "array<int>")))
-            .select(*wanted.columns, F.col("block").bitwiseXOR(F.col("change")).alias("block"))
-        )
-
-    in_use = dict(index(0, 1).groupBy(F.expr("block >> 6")).agg(F.expr("bit_or(1L << int(block & 63))")).collect())
-
-    def is_listed(number: int, key: Column) -> Column:
-        words = 2**BLOCK_BITS // 64
-        bitmap = literal([in_use.get(number * words + word, 0) for word in range(words)], "array<bigint>")
-        return F.bit_get(bitmap[F.shiftright(key, 6).bitwiseAND(words - 1)], key.bitwiseAND(63).cast("int")) == 1
-
-    def has_near_block(cut: int) -> Column:
-        return any_of(starmap(is_listed, enumerate(_blocks("fingerprint", cut), cut * BLOCKS)))
-
-    hopeful = windows.where(has_near_block(0) & has_near_block(1))
-    probes = hopeful.withColumn("block", F.explode(F.array(*_blocks("fingerprint", 0))))
+    index = (
+        wanted.withColumn("block", F.explode(_blocks("wanted")))
+        .withColumn("change", F.explode(literal(changes, "array<int>")))
+        .select(*wanted.columns, F.col("block").bitwiseXOR(F.col("change")).alias("block"))
+    )
+    probes = windows.withColumn("block", F.explode(_blocks("fingerprint")))
     if wanted.count() * BLOCKS * len(changes) <= max_broadcast_entries:
-        pairs = probes.join(F.broadcast(index(0)), "block")
+        pairs = probes.join(F.broadcast(index), "block")
     else:
-        pairs = many_to_many_join(probes, index(0), ["block"])
+        pairs = many_to_many_join(probes, index, ["block"])
     return pairs.where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("wanted"))) <= radius).drop("block")
 
 
@@ -177,8 +163,14 @@ def _plain_words() -> Column:
     return F.regexp_extract_all(F.upper(whole_text()), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
 
 
-def _hashes(words: Column) -> Column:
-    return F.transform(words, lambda word: F.xxhash64(word)).alias("hashes")
+def _hashes(words: Column, context: bool) -> Column:
+    def of(listed: Column) -> Column:
+        def hashed(word: Column, at: Column) -> Column:
+            return F.xxhash64(word, F.when(F.lit(context) & (F.length(word) <= SHORT_WORD), F.get(listed, at - 1)))
+
+        return F.transform(listed, hashed)
+
+    return let(words, of).alias("hashes")
 
 
 def _add_digits(digits: list[list[Column]]) -> list[list[Column]]:
@@ -208,12 +200,10 @@ def _at_least(digits: list[Column], count: int) -> Column:
     return F.lit(0).cast("bigint") if count >> len(digits) else reached
 
 
-def _blocks(fingerprint: str, cut: int) -> list[Column]:
-    """The blocks of a fingerprint, each with its number in the bits above. Cut 1 starts half a block later."""
-    turn = cut * BLOCK_BITS // 2
-    turned = f"({fingerprint} >>> {turn} | {fingerprint} << {64 - turn})" if turn else fingerprint
-    numbers = enumerate(range(cut * BLOCKS, (cut + 1) * BLOCKS))
-    return [F.expr(f"({turned} >>> {at * BLOCK_BITS}) & {2**BLOCK_BITS - 1} | {n << BLOCK_BITS}") for at, n in numbers]
+def _blocks(fingerprint: str) -> Column:
+    """The blocks of a fingerprint, each with its number in the bits above."""
+    blocks = (f"({fingerprint} >>> {n * BLOCK_BITS}) & {2**BLOCK_BITS - 1} | {n << BLOCK_BITS}" for n in range(BLOCKS))
+    return F.array(*map(F.expr, blocks))
 
 
 def _stretch_of(start: Column) -> Column:
@@ -262,19 +252,38 @@ def _stretches_by_fingerprints(
     documents: DataFrame, items: DataFrame, radius: int, max_broadcast_entries: int
 ) -> DataFrame:
     """Each ``STRETCH`` in which an item would start according to some pair of near windows."""
-    size_of_item = F.array_max(F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size <= F.size("words")))
-    sizes = [size for (size,) in items.select(size_of_item).distinct().collect()]
-    hashed = store(documents.select(*row_key(), _hashes(_plain_words())), "word-hashes")
-
-    def hits(size: int) -> DataFrame:
-        own = items.where(size_of_item == size).select("item", F.size("words").alias("length"), _hashes(F.col("words")))
-        wanted = window_fingerprints(own, size).withColumnsRenamed({"at": "offset", "fingerprint": "wanted"})
-        wanted = store(wanted, "item-fingerprints")
-        near = pairs_within_radius(window_fingerprints(hashed, size), wanted, radius, max_broadcast_entries)
+    length = F.size("words")
+    number_of_kind = F.size(F.filter(F.lit([kind.min_words for kind in WINDOWS]), lambda least: least <= length)) - 1
+    in_use = [number for (number,) in items.select(number_of_kind).distinct().collect()] or [0]
+    hashed = {
+        context: store(documents.select(*row_key(), _hashes(_plain_words(), context)), "word-hashes")
+        for context in {WINDOWS[number].context for number in in_use}
+    }
+
+    def hits(number: int) -> DataFrame:
+        kind = WINDOWS[number]
+        wanted = _item_fingerprints(items.where(number_of_kind == number), kind)
+        windows = window_fingerprints(hashed[kind.context], kind.size, kind.step)
+        near = pairs_within_radius(windows, wanted, radius, max_broadcast_entries)
         first = _stretch_of(F.col("at") - F.col("offset"))
         return store(near.withColumn("first", first).select(*STRETCH), "window-hits")
 
-    return reduce(DataFrame.unionByName, map(hits, sizes or WINDOW_SIZES[:1])).distinct()
+    return reduce(DataFrame.unionByName, map(hits, in_use)).distinct()
+
+
+def _item_fingerprints(items: DataFrame, kind: WindowKind) -> DataFrame:
+    """The stored ``(item, length, offset, wanted)`` of the windows that best tell each item from the others.
+
+    For every way in which a document's windows can line up with the item, those stay that the fewest items have. So a
+    template does not pair a document with all its items.
+    """
+    hashed = items.select("item", F.size("words").alias("length"), _hashes(F.col("words"), kind.context))
+    windows = store(window_fingerprints(hashed, kind.size).toDF("item", "length", "offset", "wanted"), "item-windows")
+    sharing = windows.groupBy("wanted").agg(F.count_distinct("item").alias("items"))
+    lined_up = Window.partitionBy("item", F.col("offset") % kind.step)
+    fewest = F.min(F.when(F.col("offset") >= int(kind.context), F.col("items"))).over(lined_up)
+    ranked = skew_join(windows, sharing, ["wanted"], "inner", split_by="item").withColumn("fewest", fewest)
+    return store(ranked.where(F.col("items") <= F.col("fewest")).select(*windows.columns), "item-fingerprints")
 
 
 def _shingles(words: Column, width: Column | int) -> Column:

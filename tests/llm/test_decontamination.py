@@ -7,7 +7,8 @@ from fractions import Fraction
 import pytest
 
 from lakewright.llm.decontamination import (
-    WINDOW_SIZES,
+    RADIUS,
+    WINDOWS,
     drop_contaminated,
     find_benchmark_matches,
     flag_contamination,
@@ -24,8 +25,8 @@ def signed(value: int) -> int:
     return (value + 2**63) % 2**64 - 2**63
 
 
-@pytest.mark.parametrize("size", WINDOW_SIZES)
-def test_a_fingerprint_has_the_bits_of_the_majority(spark, size):
+@pytest.mark.parametrize("size, step", sorted({kind[:2] for kind in WINDOWS}))
+def test_a_fingerprint_has_the_bits_of_the_majority(spark, size, step):
     draw = random.Random(size)
     hashes = [signed(draw.getrandbits(64)) for _ in range(70)]
 
@@ -33,21 +34,23 @@ def test_a_fingerprint_has_the_bits_of_the_majority(spark, size):
         return signed(sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in window) > size))
 
     lists = frame(spark, "hashes array<bigint>", [(hashes,), (hashes[: size - 1],)])
-    assert_rows(window_fingerprints(lists, size), [(at, majority(hashes[at : at + size])) for at in range(71 - size)])
+    expected = [(at, majority(hashes[at : at + size])) for at in range(0, 71 - size, step)]
+    assert_rows(window_fingerprints(lists, size, step), expected)
 
 
-@pytest.mark.parametrize("radius, broadcast_entries", [(3, 10**6), (7, 10**6), (7, 0), (9, 10**6)])
+@pytest.mark.parametrize("radius, broadcast_entries", [(3, 10**6), (7, 10**6), (7, 0), (9, 10**6), (RADIUS, 10**6)])
 def test_the_index_finds_just_the_pairs_within_the_radius(spark, no_broadcast, radius, broadcast_entries):
     draw = random.Random(radius)
     wanted = [draw.getrandbits(64) for _ in range(20)]
-    probes = {value ^ sum(1 << bit for bit in draw.sample(range(64), n % 12)) for value in wanted for n in range(48)}
+    probes = {value ^ sum(1 << bit for bit in draw.sample(range(64), n % 16)) for value in wanted for n in range(48)}
     windows = frame(spark, "fingerprint bigint", [(signed(value),) for value in probes])
     index = frame(spark, "wanted bigint", [(signed(value),) for value in wanted])
     expected = [(signed(a), signed(b)) for a in probes for b in wanted if (a ^ b).bit_count() <= radius]
     assert_rows(pairs_within_radius(windows, index, radius, broadcast_entries).distinct(), expected)
 
 
-def test_planted_items_are_flagged_and_nothing_else(spark, no_broadcast):
+@pytest.mark.parametrize("radius", [RADIUS, None])
+def test_planted_items_are_flagged_and_nothing_else(spark, no_broadcast, radius):
     short, medium, long = "Die große Straße", prose(50, 30), prose(51, 200)
     items = [(1, short), (2, medium), (3, long), (4, medium), (5, None), (6, "?!"), (None, prose(52, 24))]
     planted = {
@@ -60,7 +63,7 @@ def test_planted_items_are_flagged_and_nothing_else(spark, no_broadcast):
     }
     shuffled = (26, " ".join(reversed(medium.split())))
     documents = [*ODD_ROWS, shuffled, *((doc_id, case[0]) for doc_id, case in planted.items())]
-    flags = flag_contamination(corpus(spark, documents), frame(spark, ITEMS, items))
+    flags = flag_contamination(corpus(spark, documents), frame(spark, ITEMS, items), radius=radius)
     clean = [(doc_id, False, 0, None, 0.0) for doc_id, _ in [*ODD_ROWS, shuffled]]
     assert_rows(flags, clean + [(doc_id, True, *case[1:]) for doc_id, case in planted.items()])
 
@@ -104,7 +107,7 @@ def test_every_short_item_with_two_changes_is_found_if_it_is_similar_enough(spar
     documents = [(n, f"{prose(n, n % 25)} {edited(text, n, 2)} {prose(100 + n, 9)}") for n, text in items]
     expected = plain_matches(documents, items, 0.5)
     assert len(expected) > 30
-    assert matches(spark, documents, items) == expected
+    assert matches(spark, documents, items, radius=None) == expected
 
 
 @pytest.mark.parametrize("least, broadcast_entries", [(0.5, 10**6), (0.2, 0)])
@@ -120,8 +123,25 @@ def test_matches_are_those_of_comparing_every_position(spark, no_broadcast, leas
             before, after = (prose(draw.randrange(999), draw.choice([0, 5, 22])) for _ in range(2))
             copies.append(" ".join([before, *copy, after]))
     documents = list(enumerate(copies))
-    found = matches(spark, documents * 2, items, min_similarity=least, max_broadcast_entries=broadcast_entries)
-    assert found == plain_matches(documents, items, least)
+    options = {"radius": None, "min_similarity": least, "max_broadcast_entries": broadcast_entries}
+    assert matches(spark, documents * 2, items, **options) == plain_matches(documents, items, least)
+
+
+def test_fingerprints_find_every_unchanged_item_and_nine_in_ten_edited_ones(spark):
+    # The items and their edited copies are made up for the test.
+    lengths = [kind.min_words for kind in WINDOWS[:-4]] + [*range(12, 60), 200]
+    items = list(enumerate(["of", *(prose(500 + length, length) for length in lengths)]))
+    plants = [(n, text, changes) for n, text in items for changes in range(4) for _ in range(8)]
+    plants = [(n, text, changes) for n, text, changes in plants if 8 * changes < len(text.split())]
+    documents = [
+        (at, f"{prose(at, at % 8)} {edited(text, at, changes)} {prose(9000 + at, 9)}")
+        for at, (_, text, changes) in enumerate(plants)
+    ]
+    exact, found = ({row[:2] for row in matches(spark, documents, items, radius=radius)} for radius in (None, RADIUS))
+    assert found <= exact
+    for wanted_changes, least in enumerate([1, 0.9, 0.9, 0.9]):
+        planted = exact & {(at, n) for at, (n, _, changes) in enumerate(plants) if changes == wanted_changes}
+        assert len(found & planted) >= least * len(planted) > 200
 
 
 def test_a_search_by_radius_finds_an_unchanged_item(spark):
