@@ -5,13 +5,10 @@ Groups can be huge, so no step pairs all members of a bucket.
 1. Documents with the same shingle set become one *node*.
 2. Nodes whose sketches agree in a band share a bucket. Each is verified against the bucket's most central member,
    which links a group of near copies in linear work.
-3. A bucket whose other members now lie in one component is settled. Between the members of all other buckets, an
-   exact prefix filter (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008) finds every
-   remaining link. It looks only across components, and documents that merely share a passage never meet in it.
+3. A bucket whose other members now lie in one component is settled. Between the members of all other buckets,
+   :mod:`lakewright.llm.crowds` looks for the remaining links across components, and these are verified too.
 """
 
-from dataclasses import dataclass
-from fractions import Fraction
 from functools import lru_cache
 from itertools import pairwise
 
@@ -23,35 +20,13 @@ from pyspark.sql import functions as F
 
 from lakewright.llm.batches import as_lists, map_rows, map_slices
 from lakewright.llm.corpus import ROW_KEY, id_of_key, row_key, whole_text
+from lakewright.llm.crowds import candidate_links
 from lakewright.llm.scratch import store
-from lakewright.llm.sketches import band_keys, exact_shingles, hashed_shingles, similarity_sketches
+from lakewright.llm.sketches import Similarity, band_keys, exact_shingles, hashed_shingles, similarity_sketches
 from lakewright.operators.graphs import connected_components
 from lakewright.plans.skew import merge_join, skew_join
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """Documents are linked if the Jaccard index of their sets of ``words``-word shingles is at least ``threshold``.
-
-    A linked pair shares no bucket with a probability of about ``(1 - threshold ** band_bins) ** bands``. With the
-    default bands that is 3 in a million at 0.8, and 7 in a billion at 0.85.
-    """
-
-    words: int = 5
-    threshold: float = 0.8
-    bands: int = 32
-    band_bins: int = 5
-
-    def __post_init__(self) -> None:
-        if min(self.words, self.bands, self.band_bins) < 1 or not 0 < self.threshold <= 1:
-            raise ValueError("Shingles and bands need a positive size, and the threshold lies above 0 and up to 1")
-
-    @property
-    def ratio(self) -> tuple[int, int]:
-        """The threshold as numerator and denominator, so that ties are decided exactly."""
-        return Fraction(self.threshold).limit_denominator(10_000).as_integer_ratio()
-
-
 def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` per row.
 
@@ -123,7 +98,7 @@ def _components(keyed: DataFrame, nodes: DataFrame, similarity: Similarity) -> D
     mixed = members.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed")).where("mixed")
     unsettled = skew_join(members, store(mixed, "mixed-buckets"), ["bucket"], "semi", split_by="node")
     rest = _with_component(texts.join(unsettled.select("node"), "node", "semi"), components)
-    links = store(_verified(_prefix_candidates(rest, similarity), texts, similarity), "further-links")
+    links = store(_verified(candidate_links(rest, similarity), texts, similarity), "further-links")
     return components if links.isEmpty() else connected_components(links.union(components))
 
 
@@ -160,39 +135,3 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
         own = texts.select(F.col("node").alias(end), F.col("text").cast("binary").alias(f"text_{end}"))
         rows = skew_join(rows, own, [end], "inner", split_by=other, key_source=lambda: pairs)
     return map_rows(rows.select("a", "b", "text_a", "text_b"), verify, "a bigint, b bigint")
-
-
-def _prefix_candidates(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs ``(a, b)`` that include every link between ``(node, component, text)`` of different components.
-
-    Let all sets list their shingles rarest first. Two sets have no more in common than either has from their first
-    common shingle onward, so each shingle of a set has a *reach*: the size of the largest set that it could be the
-    first link to. Most shingles reach no set of a possible size and drop out.
-    """
-    least, of = similarity.ratio
-
-    def shingle(part: pa.RecordBatch) -> list:
-        shingles, offsets = hashed_shingles(part["text"], similarity.words)
-        return [part["node"], part["component"], np.diff(offsets), as_lists(shingles.view(np.int64), offsets)]
-
-    sets = map_slices(nodes, shingle, "node bigint, component bigint, size bigint, shingles array<bigint>")
-    uses = store(sets, "unsettled-sets").select("node", "component", "size", F.explode("shingles").alias("shingle"))
-    crosses = (F.min("component") < F.max("component")).alias("crosses")
-    common = store(uses.groupBy("shingle").agg(F.count("*").alias("n"), crosses).where("crosses"), "common-shingles")
-    onward = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n"), "shingle")).cast("bigint")
-    reach = (F.floor(onward * (least + of) / least) - F.col("size")).alias("reach")
-    reaching = skew_join(uses, common, ["shingle"], "inner", split_by="node").select(*uses.columns, reach)
-    prefixes = store(reaching.where(of * F.col("reach") >= least * F.col("size")), "prefixes")
-
-    # The smaller set of a pair must reach its own size. A set first meets whole components of those, so that it is
-    # never compared with the members of its own.
-    names = {"node": "other", "component": "other_component", "size": "other_size", "reach": "other_reach"}
-    smaller = prefixes.where(F.col("reach") >= F.col("size")).withColumnsRenamed(names)
-    extremes = F.min("other_size").alias("other_size"), F.max("other_reach").alias("other_reach")
-    fits = (F.col("other_size") <= F.least("size", "reach")) & (F.col("size") <= F.col("other_reach"))
-    group = ["shingle", "other_component"]
-    met = skew_join(prefixes, smaller.groupBy(*group).agg(*extremes), ["shingle"], "inner", split_by="node")
-    promising = met.where(fits & (F.col("component") != F.col("other_component"))).drop("other_size", "other_reach")
-    pairs = promising.join(smaller, group).where(fits)
-    ends = F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")
-    return store(pairs.select(*ends).distinct(), "prefix-pairs")

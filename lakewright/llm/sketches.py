@@ -8,6 +8,8 @@ Two sketches agree in a bin with a probability equal to the Jaccard index of the
 agree obeys the same Chernoff bounds as with t independent MinHash functions.
 """
 
+from dataclasses import dataclass
+from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
@@ -19,6 +21,30 @@ from lakewright.llm.batches import hash_words, offsets_of, places_within, scramb
 EMPTY_BIN = np.iinfo(np.uint64).max
 # A bin's value is the number of the round, above this many random bits.
 VALUE_BITS = 48
+PARITY_BITS_PER_SHINGLE = 4
+
+
+@dataclass(frozen=True)
+class Similarity:
+    """Documents are linked if the Jaccard index of their sets of ``words``-word shingles is at least ``threshold``.
+
+    A linked pair shares no bucket with a probability of about ``(1 - threshold ** band_bins) ** bands``. With the
+    default bands that is 3 in a million at 0.8, and 7 in a billion at 0.85.
+    """
+
+    words: int = 5
+    threshold: float = 0.8
+    bands: int = 32
+    band_bins: int = 5
+
+    def __post_init__(self) -> None:
+        if min(self.words, self.bands, self.band_bins) < 1 or not 0 < self.threshold <= 1:
+            raise ValueError("Shingles and bands need a positive size, and the threshold lies above 0 and up to 1")
+
+    @property
+    def ratio(self) -> tuple[int, int]:
+        """The threshold as numerator and denominator, so that ties are decided exactly."""
+        return Fraction(self.threshold).limit_denominator(10_000).as_integer_ratio()
 
 
 def exact_shingles(text: bytes, width: int) -> set[tuple[bytes, ...]]:
@@ -75,3 +101,18 @@ def band_keys(sketches: np.ndarray, bands: int) -> np.ndarray:
     for row in range(banded.shape[2]):
         keys = scramble(keys ^ banded[:, :, row])
     return keys.view(np.int64)
+
+
+def parity_bitmaps(shingles: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per set, the 64-bit words of a bitmap in which each shingle flips one bit, and each set's offsets.
+
+    Two bitmaps differ in at most as many bits as their sets in shingles. The number of words is a power of two, so that
+    still holds when the longer one is folded to the length of the shorter.
+    """
+    sizes = np.diff(offsets)
+    words = 1 << np.ceil(np.log2(np.maximum(sizes * PARITY_BITS_PER_SHINGLE / 64, 1))).astype(np.int64)
+    ends = offsets_of(words)
+    chosen = np.repeat(ends[:-1], sizes) + ((shingles >> 6).astype(np.int64) & np.repeat(words - 1, sizes))
+    bitmaps = np.zeros(ends[-1], np.uint64)
+    np.bitwise_xor.at(bitmaps, chosen, np.uint64(1) << (shingles & 63))
+    return bitmaps, ends

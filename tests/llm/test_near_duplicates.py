@@ -1,9 +1,11 @@
 """Sketches estimate the Jaccard index, and the groups equal those from comparing all pairs."""
 
+import random
+
 import numpy as np
 import pytest
 
-from lakewright.llm import near_duplicates
+from lakewright.llm import crowds, near_duplicates
 from lakewright.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from lakewright.llm.sketches import EMPTY_BIN, similarity_sketches
 from tests.llm import brute_force
@@ -48,6 +50,34 @@ def test_links_that_no_leader_has_are_found_without_pairing_a_crowd(spark, monke
     assert verified[1] > 0 and sum(verified) < 5 * len(documents)
 
 
+def from_template(count: int) -> list[str]:
+    """Made-up pages of 100 words, of which every eighth takes one of eight values."""
+    draw, words = random.Random(3), list(enumerate(prose(42, 100).split()))
+    return [" ".join(f"v{draw.randrange(8)}" if at % 8 == 7 else word for at, word in words) for _ in range(count)]
+
+
+def test_pages_from_one_template_are_told_apart_without_pairing_them(spark, monkeypatch):
+    pages, counts, near = from_template(1_500), [], crowds._with_near_bitmaps
+
+    def counting(pairs, *arguments):
+        counts.extend([pairs.count(), near(pairs, *arguments).count()])
+        return near(pairs, *arguments)
+
+    monkeypatch.setattr(crowds, "_with_near_bitmaps", counting)
+    documents = list(enumerate(pages + [page.replace("v1", "v2", 2) for page in pages[:100]]))
+    groups = group_near_duplicates(corpus(spark, documents), Similarity(3, 0.85))
+    assert_rows(groups, brute_force.near_duplicate_groups(documents, 3, 85))
+    met, verified = counts
+    assert met < 100 * len(documents) and 0 < verified < len(documents) / 10
+
+
+def test_no_link_just_above_the_default_threshold_is_missed(spark):
+    originals = [prose(1000 + n, 54 + 5 * (n % 40)).split() for n in range(400)]
+    shortened = [words[: (len(words) - 4) * 4 // 5 + 4] for words in originals]
+    groups = group_near_duplicates(corpus(spark, enumerate(map(" ".join, originals + shortened))))
+    assert_rows(groups.select("doc_id", "component_id"), [(n, n % 400) for n in range(800)])
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     documents = corpus(spark, [*ODD_ROWS, (12, prose(7, 99)), (12, edited(prose(7, 99), 1, 1)), (13, prose(7, 99))])
     kept = drop_near_duplicates(documents)
