@@ -27,7 +27,10 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies, and that only once."""
+    """Keep the document with the smallest id of each group of copies and near copies, and that only once.
+
+    Null and empty texts are nobody's copies, and stay.
+    """
     return drop_near_duplicates(docs, Similarity(words=5, threshold=0.8))
 
 
@@ -37,16 +40,19 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put ``MASK`` in place of each secret and correct ``n_chars`` there. All rows stay, the others unchanged."""
+    """Put ``MASK`` in place of each secret and correct a numeric ``n_chars`` there. All other values stay."""
     masked = redact_secrets(docs, fit_randomness_model(label_samples(docs)), MASK)
-    if "n_chars" not in docs.columns:
+    if (kind := dict(docs.dtypes).get("n_chars")) not in ("int", "bigint"):
         return masked
-    length = F.when(F.col("text").contains(MASK), F.length("text")).otherwise(F.col("n_chars"))
+    length = F.when(F.col("text").contains(MASK), F.length("text").cast(kind)).otherwise(F.col("n_chars"))
     return masked.withColumn("n_chars", length)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``(doc_id, n_tokens, ids, decoded_sha256)``: the token ids, and a digest of the bytes that they decode to."""
+    """``(doc_id, n_tokens, ids, decoded_sha256)``: the token ids, and a digest of the bytes that they decode to.
+
+    Every row is encoded, a null or empty text as no ids.
+    """
     encoded = encode_documents(docs, tokenizer_file(BYTE_RANKS), round_trip=True)
     return encoded.select("doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -2,7 +2,8 @@
 
 Three patterns find secrets of a known form. Secrets of any other form are found by how they are spelt: one
 first-order Markov chain over characters is trained on random strings and one on ordinary identifiers, and a long run
-of key characters is a secret if the first explains it clearly better.
+of key characters is a secret if the first explains it clearly better. Both chains are smoothed towards the same prior,
+so a spelling that the ordinary samples merely lack is weak evidence. Held-out samples say what is clear enough.
 """
 
 import re
@@ -13,11 +14,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.llm.batches import map_slices
 from lakewright.llm.corpus import whole_text
+from lakewright.llm.scratch import store
 
 # Per kind of secret, its pattern and the least length of the secret, which is the pattern's only group.
 KNOWN_FORMS = {
@@ -26,13 +28,23 @@ KNOWN_FORMS = {
     "hex": (r"([0-9a-f]{32,})", 32),
 }
 RANDOM = "random"
-CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
+MIN_RUN = 20
+CANDIDATE = f"[A-Za-z0-9+/_-]{{{MIN_RUN},}}"
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
 # One more state stands for the start of a string and for every other character.
 STATES = len(ALPHABET) + 1
 _STATE_OF_BYTE = np.array([ALPHABET.find(chr(byte)) + 1 for byte in range(256)])
 
-MIN_BITS_PER_CHARACTER = 1.0
+# Vowels and consonants in either case, digits, and separators.
+CHARACTER_CLASSES = ("aeiouy", "bcdfghjklmnpqrstvwxz", "AEIOUY", "BCDFGHJKLMNPQRSTVWXZ", string.digits, "+/_-")
+# A chain blends what it has seen of a pair of characters, of a pair of their classes, and the uniform prior.
+BLEND = (0.45, 0.5, 0.05)
+
+HELD_OUT_ONE_IN = 5
+# The shares of the held-out ordinary samples that may be flagged, and of the random ones that may be missed.
+MAX_FALSE_ALARMS, MAX_MISSES = 0.001, 0.01
+# Scores are counted in steps of this many bits per character.
+SCORE_STEP = 0.01
 TRAINING_DOCUMENTS = 20_000
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
@@ -42,7 +54,7 @@ class RandomnessModel:
     """``log_ratios[a * STATES + b]`` is log2 of how much likelier ``b`` follows ``a`` in a random string."""
 
     log_ratios: np.ndarray
-    min_bits: float = MIN_BITS_PER_CHARACTER
+    min_bits: float = np.inf
 
     def bits_per_character(self, candidate: str) -> float:
         """The log-likelihood ratio of a string, divided by its length."""
@@ -60,11 +72,12 @@ class RandomnessModel:
         return sorted(found, key=lambda span: span[1])
 
 
-def fit_randomness_model(samples: DataFrame, min_bits: float = MIN_BITS_PER_CHARACTER) -> RandomnessModel:
-    """Train both chains, with add-one smoothing, on all rows ``(text, is_random)``; null labels are ignored.
+def fit_randomness_model(samples: DataFrame) -> RandomnessModel:
+    """Train both chains on rows ``(text, is_random)``, and set the threshold on a held-out fifth of them.
 
-    Only the ``STATES`` squared counts of each chain are collected. Without samples of both kinds the model calls
-    nothing random.
+    The threshold is the highest that misses only ``MAX_MISSES`` of the random ones, since real text is more varied than
+    any samples. It is raised if it would still flag over ``MAX_FALSE_ALARMS`` of the others. Only fixed-size tables
+    are collected. Null labels are ignored, and without held-out samples of both kinds the model calls nothing random.
     """
 
     def count(part: pa.RecordBatch) -> list:
@@ -72,46 +85,35 @@ def fit_randomness_model(samples: DataFrame, min_bits: float = MIN_BITS_PER_CHAR
         counts = (np.bincount(_transitions(" ".join(texts)), minlength=STATES**2) for texts in of_each_kind)
         return [np.arange(STATES**2), *counts]
 
-    labelled = samples.select(whole_text().alias("text"), F.col("is_random").cast("boolean")).dropna()
-    partial = map_slices(labelled, count, "transition bigint, random bigint, ordinary bigint")
+    labelled = store(samples.select(whole_text().alias("text"), F.col("is_random").cast("boolean")).dropna(), "samples")
+    is_held_out = F.crc32("text") % HELD_OUT_ONE_IN == 0
+    partial = map_slices(labelled.where(~is_held_out), count, "transition bigint, random bigint, ordinary bigint")
     counts = np.zeros((2, STATES**2))
     for transition, *totals in partial.groupBy("transition").sum("random", "ordinary").collect():
         counts[:, transition] = totals
-    smoothed = counts.reshape(2, STATES, STATES) + 1
-    random, ordinary = np.log2(smoothed / smoothed.sum(axis=2, keepdims=True))
-    return RandomnessModel((random - ordinary).ravel() * counts.any(axis=1).all(), min_bits)
+    random, ordinary = map(_chain, counts.reshape(2, STATES, STATES))
+    log_ratios = np.pad(np.log2(random / ordinary), ((0, 0), (1, 0))).ravel()
+    held_out = labelled.where(is_held_out & (F.length("text") >= MIN_RUN))
+    return RandomnessModel(log_ratios, _threshold(held_out, RandomnessModel(log_ratios)))
 
 
 def label_samples(documents: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> DataFrame:
     """Rows ``(text, is_random)`` for a corpus that has no labelled secrets, from about ``training_documents`` of it.
 
-    The ordinary samples are its own words, joined in threes in the usual styles of identifiers. The random ones are
-    digests of its texts in the usual alphabets of keys.
+    The ordinary samples are its own long runs of plain words and numbers, and its words in the usual styles of
+    identifiers, paths, dates and separator lines. The random ones are digests in the usual alphabets of keys.
     """
     share = training_documents / max(documents.count(), 1)
     drawn = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / 2.0**53 < share
-    texts = documents.where(drawn).select(whole_text().alias("text"))
-
-    phrase = F.col("phrase")
-    styles = [
-        F.replace(phrase, F.lit(" "), F.lit("_")),
-        F.replace(F.lower(phrase), F.lit(" "), F.lit("-")),
-        F.replace(F.lower(phrase), F.lit(" "), F.lit("/")),
-        F.replace(F.upper(phrase), F.lit(" "), F.lit("_")),
-        F.replace(F.initcap(phrase), F.lit(" ")),
-        F.concat_ws("_", F.replace(F.initcap(phrase), F.lit(" ")), F.pmod(F.hash(phrase), 100)),
-    ]
-    phrases = F.regexp_extract_all("text", F.lit(r"(?<!\S)[A-Za-z]++ [A-Za-z]++ [A-Za-z]++(?![0-9])"), 0)
-    styled = F.elt((F.pmod(F.xxhash64(phrase), len(styles)) + 1).cast("int"), *styles)
-    ordinary = texts.select(F.explode(phrases).alias("phrase")).select(styled.alias("text"))
+    texts = store(documents.where(drawn).select(whole_text().alias("text")).distinct(), "sample-texts")
+
+    def found(pattern: str) -> DataFrame:
+        return texts.select(F.explode(F.regexp_extract_all("text", F.lit(pattern), 0)).alias("text"))
 
-    hexadecimal = F.sha2("text", 384)
-    base64 = F.base64(F.unhex(hexadecimal))
-    letters_and_digits = F.translate(base64, "+/", "")
-    alphabets = hexadecimal, F.upper(hexadecimal), base64, F.translate(F.reverse(base64), "+/", "-_")
-    keys = F.array(*alphabets, F.upper(letters_and_digits), F.lower(letters_and_digits))
-    random = texts.select(F.explode(keys).alias("text")).distinct()
-    return ordinary.withColumn("is_random", F.lit(False)).unionByName(random.withColumn("is_random", F.lit(True)))
+    runs = found(f"(?<![A-Za-z0-9]){CANDIDATE}").where(~F.col("text").rlike("[0-9][A-Za-z]|[A-Za-z][0-9]|[a-z][A-Z]"))
+    phrases = found(r"(?<!\S)[A-Za-z]++ [A-Za-z]++ [A-Za-z]++(?![0-9])").select(_in_some_style(F.col("text")))
+    random = texts.select(F.explode(_keys(F.col("text"))).alias("text"), F.lit(True).alias("is_random"))
+    return runs.union(phrases).withColumn("is_random", F.lit(False)).union(random)
 
 
 def scan_secrets(documents: DataFrame, model: RandomnessModel) -> DataFrame:
@@ -149,6 +151,76 @@ def redact_secrets(documents: DataFrame, model: RandomnessModel, mask: str = "[S
     return documents.withColumn("text", F.coalesce(changed(whole_text()), "text"))
 
 
+def _in_some_style(phrase: Column) -> Column:
+    """Three words as one ordinary run of key characters. A hash of them picks the style and any numbers."""
+
+    def joined(words: Column, glue: str) -> Column:
+        return F.replace(words, F.lit(" "), F.lit(glue))
+
+    def drawn(below: int) -> Column:
+        return F.pmod(F.xxhash64(phrase, F.lit(below)), below).cast("int")
+
+    def day(pattern: str, days: int = 15_000) -> Column:
+        return F.date_format(F.date_from_unix_date(7_000 + drawn(days)), pattern)
+
+    lower, capitalized = F.lower(phrase), F.initcap(phrase)
+    identifiers = [
+        joined(phrase, "_"),
+        joined(lower, "-"),
+        joined(lower, "/"),
+        joined(F.upper(phrase), "_"),
+        joined(capitalized, ""),
+        F.concat(F.substring_index(lower, " ", 1), joined(F.substring_index(capitalized, " ", -2), "")),
+        F.concat_ws("_", joined(capitalized, ""), drawn(100)),
+    ]
+    others = [
+        F.concat_ws("/", day("yyyy/MM/dd"), drawn(10**7), joined(lower, "-")),
+        F.concat_ws("_", joined(lower, "_"), day("yyyyMMdd"), F.concat(F.lit("v"), drawn(10))),
+        F.concat_ws("/", day("yyyy-MM-dd"), day("yyyy-MM-dd", 16_000)),
+        F.repeat(F.lit(["---", "___", "+----", "-+-", "///"])[drawn(5)], 8),
+    ]
+    identifier, other = (F.elt(drawn(len(styles)) + 1, *styles) for styles in (identifiers, others))
+    return F.when(drawn(9) > 1, identifier).otherwise(other)
+
+
+def _keys(text: Column) -> Column:
+    """Made-up keys of 20 to 51 characters, each from another digest of the text and in another alphabet."""
+
+    def hexadecimal(number: int) -> Column:
+        return F.sha2(F.concat(F.xxhash64(text), F.lit(f":{number}")), 384)
+
+    def base64(number: int, last_two: str = "") -> Column:
+        return F.translate(F.base64(F.unhex(hexadecimal(number))), "+/", last_two)
+
+    in_one_case = hexadecimal(0), F.upper(hexadecimal(1)), F.upper(base64(2)), F.lower(base64(3))
+    keys = F.array(*in_one_case, base64(4), base64(5, "+/"), base64(6, "-_"))
+    return F.transform(keys, lambda key: F.left(key, MIN_RUN + F.pmod(F.hash(key), 32)))
+
+
+def _chain(counts: np.ndarray) -> np.ndarray:
+    """From each state, the probability of each character of the alphabet."""
+    members = np.array([[character in own for own in CHARACTER_CLASSES] for character in ALPHABET], float)
+    counts, alike = counts[:, 1:], members @ members.T
+    pooled = np.vstack([counts[:1], alike @ counts[1:]]) @ alike / alike.sum(axis=0)
+    by_class = (pooled + 1 / len(ALPHABET)) / (pooled.sum(axis=1, keepdims=True) + 1)
+    by_character = (counts + len(ALPHABET) * by_class) / (counts.sum(axis=1, keepdims=True) + len(ALPHABET))
+    return sum(share * part for share, part in zip(BLEND, (by_character, by_class, 1 / len(ALPHABET))))
+
+
+def _threshold(samples: DataFrame, model: RandomnessModel) -> float:
+    def score(part: pa.RecordBatch) -> list:
+        bits = np.fromiter(map(model.bits_per_character, part["text"].to_pylist()), float)
+        return [part["is_random"], np.floor(bits / SCORE_STEP) * SCORE_STEP]
+
+    counts = map_slices(samples, score, "is_random boolean, bits double").groupBy("is_random", "bits").count().collect()
+
+    def quantile(kind: bool, share: float) -> float:
+        own = np.array([row[1:] for row in counts if row.is_random == kind])
+        return float(np.quantile(own[:, 0], share, weights=own[:, 1], method="inverted_cdf")) if len(own) else np.inf
+
+    return max(quantile(True, MAX_MISSES), quantile(False, 1 - MAX_FALSE_ALARMS) + SCORE_STEP)
+
+
 def _suspects(texts: pa.Array) -> Iterator[str | None]:
     """Each text, or None if one fast pass shows that no pattern matches in it."""
     any_pattern = "|".join([CANDIDATE, *(pattern for pattern, _ in KNOWN_FORMS.values())])

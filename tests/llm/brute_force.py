@@ -6,11 +6,14 @@ import heapq
 import math
 import re
 import struct
+import unicodedata
 from collections import Counter, defaultdict
 from functools import cache
 from itertools import combinations, groupby
 
+import numpy as np
 import tiktoken
+import xxhash
 from tokenizers import Tokenizer
 
 from lakewright.llm.tokens import tokenizer_file
@@ -42,6 +45,70 @@ def known_secrets(text: str | None) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda span: span[1])
 
 
+def chain_probability(samples: list[str], before: str, character: str) -> float:
+    """How likely a smoothed chain finds ``character`` after ``before``, which is empty at the start of a run."""
+    classes = "", "aeiouy", "bcdfghjklmnpqrstvwxz", "AEIOUY", "BCDFGHJKLMNPQRSTVWXZ", "0123456789", "+/_-"
+    earlier, later = (set(next(own for own in classes if one in own)) or {""} for one in (before, character))
+    steps = [step for text in samples for run in re.findall("[A-Za-z0-9+/_-]+", text) for step in zip(["", *run], run)]
+    after_class, after_it = [b for a, b in steps if a in earlier], [b for a, b in steps if a == before]
+    by_class = (sum(b in later for b in after_class) / len(later) + 1 / 66) / (len(after_class) + 1)
+    return 0.45 * (after_it.count(character) + 66 * by_class) / (len(after_it) + 66) + 0.5 * by_class + 0.05 / 66
+
+
+def document_statistics(text: str | None) -> list[float]:
+    def kind(character: str) -> str:
+        category = unicodedata.category(character)
+        if character in "\t\n\v\f\r" or category[0] == "Z":
+            return "space"
+        if character in ".,;:?" or category == "Lu":
+            return "upper" if category == "Lu" else "mark"
+        return {"L": "letter", "M": "letter", "N": "digit"}.get(category[0], "sign")
+
+    def log_odds(some: int, total: int) -> float:
+        return math.log(((some + 0.5) / (total + 1) + 0.01) / (1.01 - (some + 0.5) / (total + 1)))
+
+    found, kinds = words(text), Counter(map(kind, text or ""))
+    visible, count = kinds.total() - kinds["space"], len(found)
+    triples = {tuple(found[at : at + 3]) for at in range(max(count - 2, bool(count)))}
+    return [
+        math.log(count + 1),
+        math.log((visible + 1) / (count + 1)),
+        math.log((count + 1) / ((text or "").count("\n") + 1)),
+        *(log_odds(kinds[name], visible) for name in ("upper", "digit", "mark", "sign")),
+        *(log_odds(len(some), count) for some in ([word for word in found if len(word) <= 3], set(found), triples)),
+    ]
+
+
+def posteriors(classes: list[np.ndarray], probes: np.ndarray, pooling: float, shrinkage: float) -> np.ndarray:
+    """The probability of the second class by the textbook formula, with inverted covariances."""
+    priors = [(len(points) + 1) / (sum(map(len, classes)) + 2) for points in classes]
+    covariances, densities = [np.cov(points.T, bias=True) for points in classes], []
+    for prior, points, own in zip(priors, classes, covariances):
+        blended = (1 - pooling) * own + pooling * (priors[0] * covariances[0] + priors[1] * covariances[1])
+        shrunk = (1 - shrinkage) * blended + np.diag(shrinkage * np.diag(blended) + 1e-3)
+        apart = probes - points.mean(axis=0)
+        distances = np.einsum("ij,jk,ik->i", apart, np.linalg.inv(shrunk), apart)
+        densities.append(math.log(prior) - distances / 2 - np.linalg.slogdet(shrunk)[1] / 2)
+    return np.exp(densities[1] - np.logaddexp(*densities))
+
+
+def likelihood_ratios(texts: list[str], trusted: list[bool]) -> list[float]:
+    """Each text's mean log ratio, where buckets within three standard deviations of their expected count give 0."""
+
+    def buckets(text: str) -> list[int]:
+        hashes = [xxhash.xxh64_intdigest(word.encode(), 42) for word in words(text)]
+        return [value % 2**17 for value in [*hashes, *(a >> 17 ^ b for a, b in zip(hashes, hashes[1:]))]]
+
+    each = list(map(buckets, texts))
+    raw = Counter(bucket for own in each for bucket in own)
+    good = Counter(bucket for own, is_trusted in zip(each, trusted) if is_trusted for bucket in own)
+    scale, ratios = good.total() / raw.total(), {}
+    for bucket, count in raw.items():
+        if abs(good[bucket] - count * scale) > 3 * math.sqrt(max(good[bucket], count * scale)):
+            ratios[bucket] = math.log((good[bucket] + 0.5) / (count * scale + 0.5))
+    return [sum(ratios.get(bucket, 0) for bucket in own) / max(len(own), 1) for own in each]
+
+
 def shape_counts(text: str | None) -> tuple:
     """Words, their characters, symbols, duplicate lines, repeated words, and whether the base rules fail."""
     found = words(text)

@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lakewright.llm.discriminant import MIN_VARIANCE, document_statistics, fit_discriminant, score_documents
+from lakewright.llm.discriminant import document_statistics, fit_discriminant, score_documents
+from tests.llm import brute_force
 from tests.llm.support import ODD_ROWS, corpus, prose
 from tests.support import frame, rows
 
@@ -16,15 +17,13 @@ def test_probabilities_equal_those_from_inverted_covariances(spark):
     ignored = [([9.0] * 3, None), ([9.0] * 3, 7)]
     model = fit_discriminant(frame(spark, "features array<double>, label int", examples + ignored), 3, 0.3, 0.2)
 
-    priors, covariances = [31 / 122, 91 / 122], [np.cov(points.T, bias=True) for points in classes]
-    probes, densities = draw.normal(size=(20, 3)), []
-    for prior, points, own in zip(priors, classes, covariances):
-        blended = 0.7 * own + 0.3 * (priors[0] * covariances[0] + priors[1] * covariances[1])
-        shrunk = 0.8 * blended + np.diag(0.2 * np.diag(blended) + MIN_VARIANCE)
-        apart = probes - points.mean(axis=0)
-        distances = np.einsum("ij,jk,ik->i", apart, np.linalg.inv(shrunk), apart)
-        densities.append(prior * np.exp(-distances / 2) / np.sqrt(np.linalg.det(shrunk)))
-    assert model.probability(probes) == pytest.approx(densities[1] / sum(densities))
+    probes = draw.normal(size=(20, 3))
+    assert model.probability(probes) == pytest.approx(brute_force.posteriors(classes, probes, 0.3, 0.2))
+
+
+def test_statistics_equal_those_counted_character_by_character(spark):
+    expected = [(doc_id, pytest.approx(brute_force.document_statistics(text))) for doc_id, text in ODD_ROWS]
+    assert rows(document_statistics(corpus(spark, ODD_ROWS))) == expected
 
 
 def test_held_out_junk_is_told_from_prose(spark):

@@ -2,13 +2,14 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lakewright.llm.__main__ import main
 from lakewright.llm.corpus import load
 from lakewright.llm.scratch import store
 from tests.llm.brute_force import byte_tokenizer
-from tests.llm.support import CLASHING, ODD_ROWS, edited, prose
+from tests.llm.support import CLASHING, ODD_ROWS, corpus, edited, prose
 from tests.support import as_arrow, assert_rows, rows
 
 DOCUMENTS = ", ".join(["doc_id bigint, text string, n_chars bigint", *(f"{name} string" for name in CLASHING)])
@@ -28,6 +29,7 @@ def data_folder(folder, documents: list[tuple]) -> str:
 
 def test_each_stage_removes_just_its_own_cases(spark, tmp_path):
     clean = {n: prose(n, 150) for n in range(100, 300)}
+    clean[299] += f"\n| a | b |\n|{'-' * 32}|{'-' * 24}|\nhttps://example.org/2024/01/15/1234567/index.html"
     cases = {
         "quality_rules": {1: None, 2: "too short", **{n: prose(n, 150).replace(" ", "$ ") for n in range(3, 40)}},
         "near_dedup": {400: clean[100], 401: edited(clean[101], 1, 1)},
@@ -57,6 +59,19 @@ def test_odd_rows_and_no_rows_run_through(spark, tmp_path, documents, kept):
     assert_rows(result.select("doc_id"), [(doc_id,) for doc_id in kept])
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[1:])
+def test_a_stage_alone_takes_odd_rows_and_any_further_column(spark, tmp_path, name, stage):
+    docs = corpus(spark, ODD_ROWS).withColumn("n_chars", F.lit("many"))
+    result = stage(spark, docs, data_folder(tmp_path, []))
+    if name == "byte_bpe":
+        expected = [(doc_id, byte_tokenizer().encode_ordinary(text or "")) for doc_id, text in ODD_ROWS]
+        assert_rows(result.select("doc_id", "ids"), expected)
+    else:
+        left = set(ODD_ROWS) - {(5, "ONE"), (None, prose(2, 60))} if name == "near_dedup" else ODD_ROWS
+        assert result.dtypes == docs.dtypes
+        assert_rows(result.select("doc_id", "text", "n_chars"), [(*row, "many") for row in left])
+
+
 def test_a_query_runs_from_the_command_line(spark, tmp_path):
     main(["byte_bpe_round_trip", data_folder(tmp_path, ODD_ROWS), f"{tmp_path}/out"])
     assert spark.read.parquet(f"{tmp_path}/out").count() == len(ODD_ROWS)

@@ -1,12 +1,18 @@
 """Known forms and random strings are found and masked. Every credential here is made up for the test."""
 
+import math
 import random
+import re
 import string
+import zlib
+from pathlib import Path
 
+import pandas
+import pyspark
 import pytest
 
 from lakewright.llm.secrets import fit_randomness_model, label_samples, redact_secrets, scan_secrets
-from tests.llm.brute_force import known_secrets
+from tests.llm.brute_force import chain_probability, known_secrets
 from tests.llm.support import ODD_ROWS, corpus, prose
 from tests.support import assert_rows, frame, rows
 
@@ -38,6 +44,35 @@ def test_held_out_keys_are_told_from_identifiers(model):
     assert not any(map(model.spans, names))
 
 
+def test_ratios_are_those_of_plainly_counted_chains(spark):
+    keys, names = [KEY[at:] + KEY[:at] for at in range(9)], [prose(n, 5).replace(" ", "_", 3) for n in range(30)]
+    labelled = [(text, text in keys) for text in keys + names]
+    fitted = fit_randomness_model(frame(spark, "text string, is_random boolean", labelled))
+    chains = [[text for text in texts if zlib.crc32(text.encode()) % 5] for texts in (keys, names)]
+    for probe in KEY, "bade_kilo", "++__9Z":
+        steps = [[chain_probability(samples, *step) for samples in chains] for step in zip(["", *probe], probe)]
+        assert fitted.bits_per_character(probe) == pytest.approx(sum(math.log2(a / b) for a, b in steps) / len(probe))
+
+
+def test_real_names_paths_dates_and_rules_are_left_alone_and_keys_of_any_alphabet_are_found(model):
+    files = [path for package in (pandas, pyspark) for path in Path(package.__file__).parent.rglob("*.py")]
+    sources = "".join(path.read_text(errors="ignore") for path in files)
+    days = pandas.date_range("1995-01-01", "2030-01-01", 200)
+    ordinary = [
+        set(re.findall(r"(?:def|class) (\w{20,})", sources)),
+        {"/".join(path.parts[-4:]) for path in files},
+        [f"https://example.org/{day:%Y/%m/%d/%j%H%M}/index.html {day:%Y-%m-%d}--{day:%Y-12-31}" for day in days],
+        [unit * count for unit in ("-", "_", "/", "+", "+-", "-----+", "_-") for count in (20, 32, 80)],
+    ]
+    for texts in ordinary:
+        assert sum(bool(model.spans(text)) for text in texts) <= 0.01 * len(texts)
+
+    draw, letters = random.Random(3), (string.ascii_letters, string.ascii_lowercase, string.ascii_uppercase, "ABCDEF")
+    for alphabet in *letters, f"{string.ascii_letters}+/", f"{string.ascii_letters}-_":
+        keys = ["".join(draw.choices(alphabet + string.digits, k=draw.randint(20, 64))) for _ in range(500)]
+        assert sum(bool(model.spans(key)) for key in keys) >= 0.95 * len(keys)
+
+
 def test_masking_changes_only_the_secrets(spark, model):
     leaks = [(20, f"token = '{'0af3' * 8}' and {KEY}."), (21, KEY), (22, "secret: short")]
     documents = corpus(spark, ODD_ROWS + leaks)
