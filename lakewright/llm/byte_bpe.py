@@ -6,7 +6,9 @@ positions holds that pair at its root, so a piece of n bytes takes O(n log n) st
 """
 
 import base64
+import sys
 from collections.abc import Mapping
+from functools import cache
 from itertools import chain
 from pathlib import Path
 
@@ -14,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +25,11 @@ from lakewright.llm.corpus import whole_text
 from lakewright.llm.tokens import ID_TYPE, PieceMemo, pack_ids
 
 # The pieces of the GPT-2 family of vocabularies: contractions, letters, numbers, other signs and white space.
-# What counts as a letter follows the Unicode version of the installed ``regex`` package.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_PAIR = 2**62
 
+_PROPERTY = r"\\[pP]\{[^}]+\}"
+
 
 def encode_documents(
     documents: DataFrame,
@@ -41,7 +45,8 @@ def encode_documents(
     or with ``packed`` little-endian 32-bit integers. ``round_trip`` adds ``decoded``, the bytes that the ids decode
     to, so that a job can prove in the same pass that nothing was lost.
     """
-    codec = once_per_worker(documents.sparkSession, lambda ranks: Codec(ranks, pattern), read_ranks(ranks_path))
+    splitter = Splitter(pattern)
+    codec = once_per_worker(documents.sparkSession, lambda ranks: Codec(ranks, splitter), read_ranks(ranks_path))
 
     def encode(part: pa.RecordBatch) -> list:
         ids, offsets = codec().encode(part["text"].to_pylist())
@@ -78,20 +83,54 @@ def read_ranks(path: Path | str) -> dict[bytes, int]:
     return ranks
 
 
-class Codec:
-    """Encodes and decodes slices of texts within one worker."""
+class Splitter:
+    """Cuts texts into the matches of a pattern as tiktoken would.
+
+    The ``regex`` package may know another version of Unicode, and so count other characters as letters or numbers. The
+    few texts that have such a character are cut by a slower form of the pattern, which spells out the exceptions.
+    """
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.ranks, self.pattern = ranks, regex.compile(pattern)
-        if self.pattern.groups:
+    def __init__(self, pattern: str = SPLIT_PATTERN):
+        self.usual = regex.compile(pattern)
+        if self.usual.groups:
             raise ValueError("The split pattern must not have capturing groups")
+        disputed = {name: ranges for name in regex.findall(_PROPERTY, pattern) if (ranges := _disputed_ranges(name))}
+        corrected = {name: f"[{name}~~[{ranges}]]" for name, ranges in disputed.items()}
+        spelt_out = regex.sub(_PROPERTY, lambda name: corrected.get(name[0], name[0]), pattern)
+        self.exact = regex.compile(spelt_out, regex.VERSION1)
+        self.disputed = "|".join(f"[{ranges}]" for ranges in disputed.values()) or r"\A\z"
+
+    def split(self, texts: list[str]) -> list[pa.Array]:
+        """The pieces of each text."""
+        rare = pc.match_substring_regex(pa.array(texts, pa.string()), self.disputed).to_pylist()
+        found = ((self.exact if is_rare else self.usual).findall(text) for text, is_rare in zip(texts, rare))
+        return [pa.array(pieces, pa.string()) for pieces in found]
+
+
+@cache
+def _disputed_ranges(character_class: str) -> str:
+    """The characters that only one of the two libraries counts in a class, as the ranges of a set."""
+    every = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    matcher = tiktoken.Encoding("class", pat_str=character_class, mergeable_ranks=single_bytes, special_tokens={})
+    theirs, ours = bytes(matcher.encode_ordinary(every)).decode(), regex.findall(character_class, every)
+    points = np.array(sorted(map(ord, set(theirs) ^ set(ours))), int)
+    runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
+    return "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs if len(run))
+
+
+class Codec:
+    """Decodes slices of texts within one worker, and with a ``splitter`` also encodes them."""
+
+    def __init__(self, ranks: Mapping[bytes, int], splitter: Splitter | None = None):
+        self.ranks, self.splitter = ranks, splitter
         by_rank = {rank: token for token, rank in ranks.items()}
         self.tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
         self.memo = PieceMemo(self._encode_pieces)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Flat ids, and each text's offsets."""
-        pieces = [pa.array(self.pattern.findall(text), pa.string()) for text in texts]
+        pieces = self.splitter.split(texts)
         return self.memo.encode(pa.concat_arrays(pieces), offsets_of([len(some) for some in pieces]))
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:

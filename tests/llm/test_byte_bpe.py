@@ -1,26 +1,23 @@
 """The segment-tree encoder agrees with tiktoken, and decoding undoes it."""
 
-import unicodedata
 from functools import cache
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lakewright.llm.byte_bpe import Codec, decode_documents, encode_documents, merge_piece, read_ranks
+from lakewright.llm.byte_bpe import Codec, Splitter, decode_documents, encode_documents, merge_piece, read_ranks
 from lakewright.llm.tokens import tokenizer_file
 from tests.llm.brute_force import byte_tokenizer
 from tests.llm.support import ODD_ROWS, corpus, prose
 from tests.support import assert_rows, frame
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
-# The two libraries know different versions of Unicode, so they disagree on which of the newest code points are letters.
-UNASSIGNED = ("Cn", "Cs")
 
 
 @cache
 def codec() -> Codec:
-    return Codec(read_ranks(tokenizer_file(RANKS)))
+    return Codec(read_ranks(tokenizer_file(RANKS)), Splitter())
 
 
 @given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.text("ab", min_size=6, max_size=40))
@@ -34,14 +31,18 @@ def test_the_leftmost_pair_of_the_lowest_rank_merges_first(tokens, piece):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.text(" \n\t\x1c\x85 'sSdlé1²中😀.́", max_size=30) | st.text(st.characters(exclude_categories=UNASSIGNED)))
+@given(st.text(" \n\t\x1c\x85 'sSdlé1²中😀.́", max_size=30) | st.text())
 def test_any_text_gets_the_ids_of_tiktoken(text):
     assert codec().encode([text])[0].tolist() == byte_tokenizer().encode_ordinary(text)
 
 
-def test_every_assigned_character_is_split_as_tiktoken_splits_it():
-    text = "".join(f"{chr(point)}'s" for point in range(0x40000) if unicodedata.category(chr(point)) not in UNASSIGNED)
-    assert codec().encode([text])[0].tolist() == byte_tokenizer().encode_ordinary(text)
+def test_every_code_point_is_split_as_tiktoken_splits_it():
+    characters = [chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000]
+    for start in range(0, len(characters), 256):
+        text = "".join(f"a{character}'s" for character in characters[start : start + 256])
+        [pieces] = codec().splitter.split([text])
+        ids = [at for piece in pieces.to_pylist() for at in merge_piece(piece.encode(), codec().ranks)]
+        assert ids == byte_tokenizer().encode_ordinary(text)
 
 
 def test_one_very_long_piece():
@@ -49,7 +50,7 @@ def test_one_very_long_piece():
     assert codec().encode([text])[0].tolist() == byte_tokenizer().encode_ordinary(text)
 
 
-@pytest.mark.parametrize("documents", [ODD_ROWS, []], ids=["odd", "empty"])
+@pytest.mark.parametrize("documents", [[*ODD_ROWS, (12, "a\u0558's \u0558b")], []], ids=["odd", "empty"])
 def test_documents_are_encoded_and_decoded_whole(spark, documents):
     encoded = encode_documents(corpus(spark, documents), tokenizer_file(RANKS), round_trip=True)
     texts = [(doc_id, text or "") for doc_id, text in documents]
