@@ -15,20 +15,23 @@ from lakewright.sources.paths import connect, exists
 
 SHARD_BYTES = 32 * 1024 * 1024
 SAMPLES_PER_SHARD = 16
-# With more data than this many shards hold, the shards grow instead. It bounds the keys that are collected.
 MAX_SHARDS = 65_536
 
 
-def shard_bounds(rows: DataFrame, size: Column, shard_bytes: int) -> list[tuple[int, int]]:
+def shard_bounds(rows: DataFrame, size: Column, shard_bytes: int, max_shards: int) -> list[tuple[int, int]]:
     """Row keys that cut the sorted rows into ranges of about ``shard_bytes``.
 
     Rows are drawn by a hash of their key, in proportion to ``size``. Unlike the sample behind Spark's own range
     partitioning, that gives the same bounds on every run and for every partitioning of the input.
+
+    ``max_shards`` bounds the keys that are collected. Rows that need more shards are a ``ValueError``.
     """
     uniform = F.shiftrightunsigned(F.xxhash64(*ROW_KEY), 11) / 2.0**53
     drawn = rows.select(*ROW_KEY, (uniform / (size + 1)).alias("priority"))
     sample = drawn.where(F.col("priority") < SAMPLES_PER_SHARD / shard_bytes).distinct()
-    keys = sorted(row[:2] for row in sample.orderBy("priority", *ROW_KEY).take(MAX_SHARDS * SAMPLES_PER_SHARD))
+    keys = [row[:2] for row in sample.orderBy(*ROW_KEY).take(max_shards * SAMPLES_PER_SHARD + 1)]
+    if len(keys) > max_shards * SAMPLES_PER_SHARD:
+        raise ValueError(f"{max_shards} shards of {shard_bytes} bytes are too few; raise max_shards or shard_bytes")
     return keys[SAMPLES_PER_SHARD::SAMPLES_PER_SHARD]
 
 

@@ -74,12 +74,13 @@ def write_token_planes(
     by_word: bool = False,
     layout: Layout = Layout(),
     shard_bytes: int = shards.SHARD_BYTES,
+    max_shards: int = shards.MAX_SHARDS,
 ) -> None:
     """Encode each text without special tokens, append ``end_id``, and write all ids to the new folder ``target``.
 
     Documents follow in ascending ``doc_id``: null ids first, equal ids by a hash of their text, repeated rows as
     often as they occur. A null or empty text is just ``end_id``, and no documents give an empty manifest. The same
-    rows always give the same files.
+    rows always give the same files: one per ``shard_bytes`` of text, and a ``ValueError`` above ``max_shards``.
 
     ``tokenizer_path`` is a JSON file of the ``tokenizers`` library. Set ``by_word`` if that tokenizer drops white
     space, and starts afresh there and wherever punctuation follows a letter. Each worker then encodes a word only
@@ -105,9 +106,9 @@ def write_token_planes(
         yield pa.record_batch([[value] for value in (shard, name, *totals)], entry)
 
     rows = documents.select(*row_key(), whole_text().alias("text"))
-    bounds = shards.shard_bounds(rows, F.octet_length("text"), shard_bytes)
+    bounds = shards.shard_bounds(rows, F.octet_length("text"), shard_bytes, max_shards)
     files = shards.range_sorted(rows, bounds).mapInArrow(write_shard, MANIFEST)
-    # One row per shard, so at most MAX_SHARDS rows meet in this window.
+    # One row per shard, so at most max_shards rows meet in this window.
     start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
     shards.commit_manifest(files.withColumn("start", start), target)
 

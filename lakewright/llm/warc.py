@@ -49,6 +49,7 @@ def write_warc(
     min_revisit_bytes: int = 0,
     file_bytes: int = FILE_BYTES,
     shard_bytes: int = shards.SHARD_BYTES,
+    max_shards: int = shards.MAX_SHARDS,
 ) -> DataFrame:
     """Write a record per row ``(page_id, url, html)``, by ascending id, to a new folder; return its manifest.
 
@@ -57,7 +58,8 @@ def write_warc(
     decides between equal ids, and of a repeated row the first copy is the response. Null html is an empty payload.
     Characters that a URL must not hold are percent-encoded. No pages give an empty manifest.
 
-    A file has at most ``file_bytes``, unless its single record is larger. ``captured_at`` dates every record.
+    A file has at most ``file_bytes``, unless its single record is larger. ``captured_at`` dates every record. A task
+    writes about ``shard_bytes`` of pages, and pages that need over ``max_shards`` tasks are a ``ValueError``.
     """
     spark = pages.sparkSession
     create_folder(spark, target)
@@ -67,7 +69,7 @@ def write_warc(
     keyed = content.select(*row_key("page_id", F.struct("url", "payload")), "url", "payload")
     measures = F.length("payload").alias("size"), F.sha2("payload", 256).alias("digest")
     index = store(keyed.select(*ROW_KEY, "url", *measures), "page-index")
-    bounds = shards.shard_bounds(index, F.col("size") + HEADER_BYTES, shard_bytes)
+    bounds = shards.shard_bounds(index, F.col("size") + HEADER_BYTES, shard_bytes, max_shards)
 
     # A page's note is sorted in just before it, so payloads are shuffled once and never joined.
     notes = _responses_of_shared_payloads(index.where(F.col("size") >= min_revisit_bytes))

@@ -59,6 +59,12 @@ def test_files_hold_the_ids_of_the_library_in_order(spark, tmp_path, name, by_wo
     assert len(list((tmp_path / "ids").glob("*.planes"))) > 2
 
 
+def test_shards_never_outgrow_their_size_unasked(spark, tmp_path):
+    options = {"shard_bytes": 100, "max_shards": 1}
+    with pytest.raises(ValueError, match="raise max_shards"):
+        write_token_planes(corpus(spark, DOCUMENTS), f"{tmp_path}/ids", tokenizer_file(WORDS), 2, **options)
+
+
 def test_any_partitioning_gives_the_same_files_and_any_range_can_be_read(spark, tmp_path):
     documents, options = corpus(spark, DOCUMENTS), {"by_word": True, "layout": Layout(8, 100), "shard_bytes": 8_000}
     for name, dealt in ("a", documents), ("b", documents.repartition(5)):
