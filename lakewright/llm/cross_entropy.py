@@ -5,20 +5,17 @@ matched: they have the same vocabulary, order and smoothing, and the background'
 size. A document's score is the mean over its tokens of the target model's loss minus the background model's.
 
 The vocabulary and the counts grow with the corpus, so they are never broadcast or collected. The corpus is stored in
-blocks, each of which numbers its own words. A block sends its distinct words, with its own counts, to the shards that
-own them. A shard adds up what it got and answers with the ids of those in the vocabulary. The block then sends its
-distinct n-grams of ids in the same way, and gets the totals from which it scores its tokens. A word or n-gram travels
-once per block however often it occurs, so a frequent one is no hot key.
+blocks, each of which numbers its own words. A block sends its distinct words, with its own counts, to their owners;
+see :mod:`lakewright.llm.exchanges`. An owner adds up what it got and answers with corpus-wide ids. The block then sends
+its distinct n-grams of ids in the same way, and gets the totals from which it scores its tokens.
 """
 
 import math
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,18 +28,17 @@ from lakewright.llm.batches import (
     map_slices,
     offsets_of,
     places_within,
-    scramble,
     split_words,
 )
 from lakewright.llm.corpus import id_of_key, row_key, whole_text
+from lakewright.llm.exchanges import MAX_FAN_OUT, MESSAGE, Exchange, pack, unpack
 from lakewright.llm.scratch import store
 from lakewright.plans.parallelism import task_count
 
 # An n-gram is a column of ids, filled up with leading zeros. No id is 0, so different orders never coincide.
 START, END, UNKNOWN, FIRST_WORD = 1, 2, 3, 4
-N_GRAMS_PER_SHARD = 2_000_000
-WORDS_PER_SHARD = 1_000_000
-MESSAGE = "block bigint, shard int, numbers binary"
+N_GRAMS_PER_OWNER = 2_000_000
+WORDS_PER_OWNER = 1_000_000
 SCORES = "id_key bigint, n_tokens bigint, target_entropy double, background_entropy double, score double"
 
 
@@ -65,7 +61,12 @@ class NGramSettings:
 
 
 def cross_entropy_difference(
-    documents: DataFrame, in_target: Column, settings: NGramSettings = NGramSettings(), *, per_token: bool = False
+    documents: DataFrame,
+    in_target: Column,
+    settings: NGramSettings = NGramSettings(),
+    *,
+    per_token: bool = False,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """``(doc_id, n_tokens, target_entropy, background_entropy, score)`` per row, in bits per token.
 
@@ -74,41 +75,40 @@ def cross_entropy_difference(
     is scored, so being in the target is no advantage; its copies stay in.
 
     Tokens are the lower-cased words between ASCII white space and an end mark, which is all that a null or empty text
-    has. Without target rows both models are uniform, and every score is 0.
+    has. Without target rows both models are uniform, and every score is 0. ``max_fan_out`` changes only the plan.
     """
     spark = documents.sparkSession
     texts = documents.select(row_key()[0], holds(in_target).alias("in_target"), whole_text().alias("text"))
-    blocks = store(_blocks(texts).withColumn("block", F.monotonically_increasing_id()), "token-blocks")
-    sums = blocks.agg(F.sum("target_tokens"), F.sum("tokens"), F.sum("distinct_words")).first()
-    totals, asked_words = np.array([total or 0 for total in sums[:2]]), sums[2] or 0
-    word_ids = _word_ids(blocks, settings.min_count, max(math.ceil(asked_words / WORDS_PER_SHARD), task_count(spark)))
-    shards = max(math.ceil(totals[1] * settings.order / N_GRAMS_PER_SHARD), task_count(spark))
-    outcomes = (word_ids.agg(F.sum("new_words")).first()[0] or 0) + len((END, UNKNOWN))
+    blocks = store(_blocks(texts).withColumn("sender", F.monotonically_increasing_id()), "token-blocks")
+    sums = blocks.agg(F.count("*"), F.sum("distinct_words"), F.sum("target_tokens"), F.sum("tokens")).first()
+    senders, asked_words, *totals = (total or 0 for total in sums)
+
+    def exchange(key_rows: int, count_rows: int, owners: float) -> Exchange:
+        return Exchange(key_rows, count_rows, senders, max(math.ceil(owners), task_count(spark)), max_fan_out)
+
+    word_ids = _word_ids(blocks, settings.min_count, exchange(1, 1, asked_words / WORDS_PER_OWNER))
+    n_grams = exchange(settings.order, 2, totals[1] * settings.order / N_GRAMS_PER_OWNER)
+    outcomes = (word_ids.agg(F.sum("tally")).first()[0] or 0) + len((END, UNKNOWN))
     schema = f"{SCORES}, token_scores array<double>" if per_token else SCORES
     message, result = arrow_schema(MESSAGE), arrow_schema(schema)
 
     def ask(stored: pa.Table, ids: pa.Table) -> pa.Table:
-        owners, requests = zip(*_Block(stored, ids, settings.order, shards).requests())
-        return pa.table([stored["block"].to_pylist() * len(owners), list(owners), list(requests)], message)
+        block = _Block(stored, ids, settings.order)
+        return pa.table(list(zip(*n_grams.requests(ids["sender"][0].as_py(), block.distinct, block.counts()))), message)
 
     def score(stored: pa.Table, replies: pa.Table) -> pa.Table:
-        ids, answers = replies.filter(replies["has_ids"]), replies.filter(pc.invert(replies["has_ids"]))
-        block = _Block(stored, ids, settings.order, shards)
-        counts = np.hstack([_unpack(answer, 2) for answer in answers.sort_by("shard")["numbers"].to_pylist()])
-        losses = block.losses(counts, totals, outcomes, settings.prior_weight)
+        block = _Block(stored, replies.filter(pc.is_null(replies["owner"])), settings.order)
+        counts = n_grams.answers_to(block.distinct, replies.filter(pc.is_valid(replies["owner"])))
+        losses = block.losses(counts, np.array(totals), outcomes, settings.prior_weight)
         offsets = offsets_of(block.n_tokens)
         target, background = np.add.reduceat(losses, offsets[:-1], axis=1) / block.n_tokens
         details = [as_lists(losses[0] - losses[1], offsets)] if per_token else []
         return pa.table([block.id_keys, block.n_tokens, target, background, target - background, *details], result)
 
-    def add_up(requests: pa.Table) -> pa.Table:
-        return _add_up(requests, settings.order)
-
-    content, ids = blocks.select("block", "documents", "ids").groupBy("block"), word_ids.drop("new_words")
-    requests = content.cogroup(ids.groupBy("block")).applyInArrow(ask, MESSAGE)
-    answers = requests.groupBy("shard").applyInArrow(add_up, MESSAGE)
-    replies = answers.withColumn("has_ids", F.lit(False)).unionByName(ids.withColumn("has_ids", F.lit(True)))
-    scores = content.cogroup(replies.groupBy("block")).applyInArrow(score, schema)
+    content = blocks.select("sender", "documents", "ids").groupBy("sender")
+    requests = content.cogroup(word_ids.groupBy("sender")).applyInArrow(ask, MESSAGE)
+    replies = n_grams.answered(requests, lambda counts, _: (counts, 0)).unionByName(word_ids)
+    scores = content.cogroup(replies.groupBy("sender")).applyInArrow(score, schema)
     return scores.select(id_of_key().alias("doc_id"), *scores.columns[1:])
 
 
@@ -124,84 +124,48 @@ def _blocks(texts: DataFrame) -> DataFrame:
         marked = np.insert(FIRST_WORD + places, np.repeat(offsets, 2)[1:-1], np.tile([START, END], len(part)))
         n_tokens, in_target = np.diff(offsets) + 1, part["in_target"].to_numpy(zero_copy_only=False)
         counts = np.bincount(places[np.repeat(in_target, n_tokens - 1)], minlength=len(hashes))
-        packed = map(_pack, ([part["id_key"].to_numpy(), n_tokens, in_target], [marked], [hashes.view("i8"), counts]))
+        packed = map(pack, ([part["id_key"].to_numpy(), n_tokens, in_target], [marked], [hashes.view("i8"), counts]))
         return [[value] for value in (*packed, n_tokens[in_target].sum(), n_tokens.sum(), len(hashes))]
 
     schema = "documents binary, ids binary, words binary, target_tokens bigint, tokens bigint, distinct_words bigint"
     return map_slices(texts, encode, schema)
 
 
-def _word_ids(blocks: DataFrame, min_count: int, shards: int) -> DataFrame:
-    """Per block and shard, the gaps between the block's own ids of vocabulary words, and their corpus-wide ids.
+def _word_ids(blocks: DataFrame, min_count: int, exchange: Exchange) -> DataFrame:
+    """A stored message without an owner for each block: the corpus-wide id that each of its own ids stands for.
 
-    ``new_words`` adds up to the size of the vocabulary.
+    The tallies add up to the size of the vocabulary.
     """
-    schema = f"{MESSAGE}, new_words bigint"
-    result = arrow_schema(schema)
+    message = arrow_schema(MESSAGE)
 
     def ask(rows):
-        for number, words in rows:
-            hashes, counts = _unpack(words, 2)
-            for shard, part in _deal(hashes, shards):
-                yield number, shard, _pack([hashes[part], counts[part], np.diff(FIRST_WORD + part, prepend=0)])
-
-    def answer(requests: pa.Table) -> pa.Table:
-        hashes, counts, gaps = zip(*(_unpack(request, 3) for request in requests["numbers"].to_pylist()))
-        places = _ranks(np.concatenate(hashes))
-        known = np.bincount(places, np.concatenate(counts)) >= max(min_count, 1)
-        ids = FIRST_WORD + (np.cumsum(known) - 1) * shards + requests["shard"][0].as_py()
-        answers = [
-            _pack([np.diff(np.cumsum(own)[known[asked]], prepend=0), ids[asked[known[asked]]]])
-            for own, asked in zip(gaps, np.split(places, np.cumsum(list(map(len, gaps)))[:-1]))
-        ]
-        new_words = [known.sum()] + [0] * (len(answers) - 1)
-        return pa.table([requests["block"], requests["shard"], answers, new_words], result)
-
-    requests = map_rows(blocks.select("block", "words"), ask, MESSAGE)
-    return store(requests.groupBy("shard").applyInArrow(answer, schema), "word-ids")
-
-
-def _add_up(requests: pa.Table, order: int) -> pa.Table:
-    """Answer all requests to one shard with the corpus-wide counts of their n-grams."""
-    each = [_unpack(request, order + 2) for request in requests["numbers"].to_pylist()]
-    numbers = np.hstack(each)
-    numbers[0] = np.concatenate([np.cumsum(gaps) for gaps, *_ in each])
-    places = _ranks(reduce(_pair_keys, numbers[:order]))
-    totals = np.stack([np.bincount(places, counts) for counts in numbers[order:]])
-    ends = np.cumsum([request.shape[1] for request in each])
-    answers = [_pack(totals[:, asked]) for asked in np.split(places, ends[:-1])]
-    return requests.set_column(2, "numbers", pa.array(answers, requests["numbers"].type))
-
-
-def _ranks(values: np.ndarray) -> np.ndarray:
-    """The place of each value among the sorted distinct ones."""
-    return np.unique(values, return_inverse=True)[1]
-
-
-def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Numbers that are equal just where both ids are. Ids too large to share 63 bits give way to their ranks."""
-    if (int(first.max()) + 1) * (int(second.max()) + 1) >= 2**63:
-        first, second = _ranks(first), _ranks(second)
-    return first * (second.max() + 1) + second
-
-
-def _deal(hashes: np.ndarray, shards: int) -> list[tuple[int, np.ndarray]]:
-    """Each shard that owns some of the hashes, with their places; both in rising order."""
-    owners = (hashes % shards).astype(np.min_scalar_type(shards))
-    by_shard = np.argsort(owners, kind="stable")
-    parts = np.split(by_shard, np.flatnonzero(np.diff(owners[by_shard])) + 1)
-    return [(int(owners[part[0]]), part) for part in parts if len(part)]
+        for sender, words in rows:
+            yield from exchange.requests(sender, *np.split(unpack(words, 2), 2))
+
+    def answer(counts: np.ndarray, owner: int) -> tuple[np.ndarray, int]:
+        known = counts >= max(min_count, 1)
+        return np.where(known, FIRST_WORD + (np.cumsum(known) - 1) * exchange.owners + owner, UNKNOWN), known.sum()
+
+    def gather(stored: pa.Table, answers: pa.Table) -> pa.Table:
+        (ids,) = exchange.answers_to(unpack(stored["words"][0].as_py(), 2)[:1], answers)
+        numbers = pack([np.concatenate([[UNKNOWN, START, END, UNKNOWN], ids])])
+        return pa.table([stored["sender"], [None], [numbers], [sum(answers["tally"].to_pylist())]], message)
+
+    words = blocks.select("sender", "words")
+    answers = exchange.answered(map_rows(words, ask, MESSAGE), answer)
+    return store(words.groupBy("sender").cogroup(answers.groupBy("sender")).applyInArrow(gather, MESSAGE), "word-ids")
 
 
 class _Block:
     """The n-grams of one block. Arrays of counts have a row for the target and one for the background."""
 
-    def __init__(self, stored: pa.Table, word_ids: pa.Table, order: int, shards: int):
-        self.id_keys, self.n_tokens, in_target = _unpack(stored["documents"][0].as_py(), 3)
+    def __init__(self, stored: pa.Table, word_ids: pa.Table, order: int):
+        self.id_keys, self.n_tokens, in_target = unpack(stored["documents"][0].as_py(), 3)
         self.document = np.repeat(np.arange(len(in_target), dtype=np.int32), self.n_tokens + 1)
         self.member = np.stack([in_target, np.ones_like(in_target)]).astype(bool)[:, self.document]
         self.position = places_within(self.n_tokens + 1)
-        ids, tokens = self._tokens(stored, word_ids)
+        ids, place_of_own = np.unique(unpack(word_ids["numbers"][0].as_py(), 1)[0], return_inverse=True)
+        tokens = place_of_own[unpack(stored["ids"][0].as_py(), 1)[0]]
 
         # Per order, where each n-gram ends and its place in ``distinct``. An n-gram is a shorter one and a token.
         self.orders, distinct, shorter = [(np.arange(len(tokens)), tokens)], [ids[None]], tokens.copy()
@@ -213,32 +177,14 @@ class _Block:
             shorter[ends] = places
         self.distinct = np.hstack([np.pad(n_grams, ((order - len(n_grams), 0), (0, 0))) for n_grams in distinct])
         self.size = self.distinct.shape[1]
-        self.parts = _deal(reduce(lambda mixed, row: scramble(mixed ^ row), self.distinct.astype(np.uint64), 0), shards)
-
-    @staticmethod
-    def _tokens(stored: pa.Table, word_ids: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted corpus-wide ids that the block has, and for each token the place of its id."""
-        (own,) = _unpack(stored["ids"][0].as_py(), 1)
-        shared = np.full(max(own.max() + 1, FIRST_WORD), UNKNOWN)
-        shared[[START, END]] = START, END
-        for gaps, known in (_unpack(answer, 2) for answer in word_ids["numbers"].to_pylist()):
-            shared[np.cumsum(gaps)] = known
-        ids, places = np.unique(shared, return_inverse=True)
-        return ids, places[own]
-
-    def requests(self) -> list[tuple[int, bytes]]:
-        """Per shard, its sorted n-grams with their first ids as gaps, and their counts in this block."""
+
+    def counts(self) -> np.ndarray:
+        """How often the block has each of its ``distinct`` n-grams."""
         ends, places = map(np.concatenate, zip(*self.orders))
-        counts = np.stack([np.bincount(places[member[ends]], minlength=self.size) for member in self.member])
-        return [
-            (shard, _pack([np.diff(self.distinct[0, part], prepend=0), *self.distinct[1:, part], *counts[:, part]]))
-            for shard, part in self.parts
-        ]
-
-    def losses(self, answers: np.ndarray, totals: np.ndarray, outcomes: int, prior_weight: float) -> np.ndarray:
-        """Each model's loss in bits for every token but START, from the answers in the order of the requests."""
-        counts = np.empty_like(answers)
-        counts[:, np.concatenate([part for _, part in self.parts])] = answers
+        return np.stack([np.bincount(places[member[ends]], minlength=self.size) for member in self.member])
+
+    def losses(self, counts: np.ndarray, totals: np.ndarray, outcomes: int, prior_weight: float) -> np.ndarray:
+        """Each model's loss in bits for every token but START, from the corpus-wide ``counts`` of the n-grams."""
         sizes = totals[:, None] - self.member * self.n_tokens[self.document]
         own_counts = [self._own_counts(ends, places) for ends, places in self.orders]
 
@@ -262,14 +208,3 @@ class _Block:
         pairs = self.document[ends].astype(np.int64) * self.size + places
         _, same, counts = np.unique(pairs, return_inverse=True, return_counts=True)
         return counts[same]
-
-
-def _pack(rows: list | np.ndarray) -> bytes:
-    """Equally long rows of integers, compressed by byte planes, most of which are all zeros."""
-    planes = np.ascontiguousarray(rows, "<i8").view(np.uint8).reshape(-1, 8).T
-    return zstandard.compress(planes.tobytes(), 1)
-
-
-def _unpack(packed: bytes, rows: int) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return np.stack(planes, axis=1).view("<i8").reshape(rows, -1)

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lakewright.llm.cross_entropy import NGramSettings, _pair_keys, cross_entropy_difference
+from lakewright.llm.cross_entropy import NGramSettings, cross_entropy_difference
+from lakewright.llm.exchanges import MAX_FAN_OUT, Exchange, pair_keys
 from tests.llm import brute_force
 from tests.llm.support import ODD_ROWS, corpus, prose
 from tests.support import rows
@@ -29,6 +30,18 @@ def test_every_token_has_the_loss_difference_of_the_plain_models(spark, order, s
         assert row == (doc_id, pytest.approx(losses), pytest.approx(sum(losses) / len(losses)))
 
 
+def test_relays_change_no_score(spark):
+    documents = corpus(spark, [(n, prose(n, n % 90)) for n in range(200)]).repartition(9)
+    direct, relayed = (cross_entropy_difference(documents, F.col("doc_id") < 70, max_fan_out=n) for n in (99, 2))
+    assert dict(rows(relayed, "doc_id", "score")) == pytest.approx(dict(rows(direct, "doc_id", "score")))
+
+
+@pytest.mark.parametrize("owners", [100, 10**4, 10**8])
+def test_the_messages_of_a_block_do_not_grow_with_the_corpus(owners):
+    exchange, keys = Exchange(1, 1, 2 * owners, owners), np.arange(50_000)[None]
+    assert exchange.owners >= owners and len(exchange.requests(0, keys, keys)) == 100 <= MAX_FAN_OUT
+
+
 def test_a_rare_target_word_keeps_its_count_among_millions_of_words(spark):
     texts, length = 2_200, 1_000
     words = F.transform(F.sequence(F.lit(1), F.lit(length)), lambda n: F.hex(F.col("id") % texts * length + n))
@@ -44,7 +57,7 @@ def test_a_rare_target_word_keeps_its_count_among_millions_of_words(spark):
 
 
 def test_n_grams_of_very_large_ids_stay_apart():
-    keys = _pair_keys(np.array([1, 1 + 2**32, 1, 1]), np.array([5, 5, 2**32 - 1, 5]))
+    keys = pair_keys(np.array([1, 1 + 2**32, 1, 1]), np.array([5, 5, 2**32 - 1, 5]))
     assert len(set(keys[:3])) == 3 and keys[0] == keys[3]
 
 
