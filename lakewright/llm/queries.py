@@ -16,7 +16,7 @@ from lakewright.llm.infilling import fill_in_middle, restored_text
 from lakewright.llm.near_duplicates import Similarity, group_near_duplicates
 from lakewright.llm.packing import cut_pieces, pack_pieces
 from lakewright.llm.quality_rules import assess_quality, fit_log_ratios
-from lakewright.llm.repeats import remove_repeats
+from lakewright.llm.repeats import maximal_repeats, remove_repeats
 from lakewright.llm.scratch import store
 from lakewright.llm.secrets import KNOWN_FORMS, fit_randomness_model, label_samples, scan_secrets
 from lakewright.llm.token_planes import read_token_planes, write_token_planes
@@ -113,6 +113,11 @@ def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def maximal_repeat_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every occurrence of every maximal repeat of at least 200 bytes, with its length and number of occurrences."""
+    return maximal_repeats(load(spark, data_dir, "documents"))
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, each payload once; from the archives, each page's record."""
     folder = new_folder(spark, "warc")

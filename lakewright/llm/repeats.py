@@ -7,7 +7,8 @@ that affordable without losing a repeat:
 * Anchors are counted first, so text that occurs once is never shuffled as segments.
 * Equal segments are sorted once, with a weight, however many copies a passage has.
 * A bucket with too many different segments is split by a longer stretch that its windows must share, in the end by
-  the whole window.
+  the whole window. If that window still has too many continuations, their suffix array is sorted across the cluster
+  and scanned in slices, and the intervals that cross from one slice into the next are merged.
 """
 
 import math
@@ -20,7 +21,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewright.llm.batches import as_lists, map_rows, map_slices, offsets_of
@@ -68,14 +69,17 @@ def maximal_repeats(documents: DataFrame, min_length: int = MIN_LENGTH, bucket_b
     a periodic text has quadratically many.
 
     A pass compares suffixes up to a horizon. Texts with a repeat that reaches it go on to a pass with longer windows.
-    Unlike the removal, this has to sort all different continuations of one window, up to the horizon, in one task.
     """
     texts, found = documents.select(*row_key(), text_bytes().alias("text")), []
     while not found or not texts.isEmpty():
         horizon = DEEPENING * min_length
         segments = _segments(texts, min_length, horizon, bucket_bytes)
         schema = "segment binary, offset int, repeat_id string, length bigint, n_occurrences bigint"
-        members = _scan_buckets(segments, min_length, lambda array: _members(array, horizon), schema)
+        crowded = _crowded_buckets(segments, bucket_bytes)
+        calm, hot = (skew_join(segments, crowded, ["bucket"], how, split_by="id_key") for how in ("anti", "semi"))
+        members = _scan_buckets(calm, min_length, lambda array: _members(array, horizon), schema)
+        if not crowded.isEmpty():
+            members = members.union(_scan_in_slices(hot, min_length, horizon, max(bucket_bytes // horizon, 1)))
         starts = segments.select(*ROW_KEY, "segment", "starts")
         placed = store(skew_join(starts, members, ["segment"], "inner", split_by="id_key"), "repeat-occurrences")
         found.append(placed.where(F.isnotnull("repeat_id")))
@@ -184,8 +188,48 @@ def _scan_buckets(
         for _, bucket in groupby(rows, itemgetter(0)):
             yield from report(SuffixArray([Segment(*row[1:]) for row in bucket], min_length))
 
-    distinct = segments.groupBy("bucket", "segment", "lead", "width", "before", "content").agg(F.sum(F.size("starts")))
-    return store(map_rows(distinct.repartition("bucket").sortWithinPartitions("bucket"), scan, schema), "repeats")
+    by_bucket = _weighted(segments).repartition("bucket").sortWithinPartitions("bucket")
+    return store(map_rows(by_bucket, scan, schema), "repeats")
+
+
+def _weighted(segments: DataFrame) -> DataFrame:
+    """The ``bucket`` and the fields of each distinct ``Segment``."""
+    weight = F.sum(F.size("starts")).alias("weight")
+    return segments.groupBy("bucket", "segment", "lead", "width", "before", "content").agg(weight)
+
+
+def _scan_in_slices(segments: DataFrame, min_length: int, horizon: int, slice_size: int) -> DataFrame:
+    """What :func:`_members` gives for buckets of single windows, of which no task sees more than ``slice_size``.
+
+    A slice reports its inner intervals, and the open ones at its two ends. Reports of the same bytes are one interval,
+    which is a maximal repeat if they do not all have the same byte before, nor all the same after.
+    """
+
+    def scan(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for _, own in groupby(rows, itemgetter(0, 1)):
+            places, members = zip(*((row[-1], Segment(*row[2:-1])) for row in own))
+            array = SuffixArray(members, min_length)
+            inner = [(found, DIVERSE) for found in array.repeats() if 0 < found.first and found.last < len(places) - 1]
+            for found, after in [*inner, *array.open_ends(min_length)]:
+                name = xxhash.xxh3_128_hexdigest(members[found.first].content[: found.length])
+                ends = places[found.first], places[found.last]
+                yield name, found.length, *ends, found.occurrences, found.before, after
+
+    in_order = _weighted(segments).orderBy("bucket", "content", "segment")
+    suffixes = store(in_order.withColumn("place", F.monotonically_increasing_id()), "sorted-suffixes")
+    sliced = suffixes.select(F.expr(f"place div {slice_size} AS slice"), "*").repartition("slice", "bucket")
+    schema = "repeat_id string, length bigint, first bigint, last bigint, n bigint, before binary, after binary"
+    reports, same = map_rows(sliced.sortWithinPartitions("place"), scan, schema), Window.partitionBy("repeat_id")
+
+    def is_diverse(side: str) -> Column:
+        return (F.min(side).over(same) < F.max(side).over(same)) | (F.min(side).over(same) == F.lit(DIVERSE))
+
+    merged = reports.withColumns({"n": F.sum("n").over(same), "maximal": is_diverse("before") & is_diverse("after")})
+    in_sight = F.col("length") < horizon
+    repeats = merged.where((F.col("n") > 1) & (F.col("maximal") | ~in_sight))
+    placed = merge_join(repeats.withColumn("place", F.explode(F.sequence("first", "last"))), suffixes, "place")
+    about = F.when(in_sight, F.col("repeat_id")).alias("repeat_id"), "length", "n"
+    return store(placed.select("segment", F.lit(0).alias("offset"), *about), "merged-repeats")
 
 
 def _covered_spans(array: SuffixArray) -> Iterator[tuple]:

@@ -109,6 +109,24 @@ class SuffixArray:
         """The repeats that cannot be extended to either side within the bucket, inner intervals first."""
         return [interval for interval in self._intervals() if interval.before == DIVERSE or interval.at_edge]
 
+    def open_ends(self, min_length: int) -> Iterator[tuple[Interval, bytes]]:
+        """The interval of each prefix of the first or last suffix, and the byte that follows it or DIVERSE.
+
+        If this array is a slice of a larger one, of segments that are one window each, only these can go on outside.
+        """
+        for edge, step in (0, 1), (len(self.suffixes) - 1, -1):
+            suffix, number, _ = self.suffixes[edge]
+            far, occurrences, before = edge, self.segments[number].weight, self.segments[number].before
+            for length in range(len(suffix), min_length - 1, -1):
+                after = suffix[length : length + 1]
+                while far + step >= 0 and self.shared[min(far, far + step)] >= length:
+                    far += step
+                    segment = self.segments[self.suffixes[far][1]]
+                    occurrences += segment.weight
+                    before, after = before if before == segment.before else DIVERSE, DIVERSE
+                if step == 1 or far > 0:
+                    yield Interval(length, min(edge, far), max(edge, far), occurrences, before, True), after
+
     def _intervals(self) -> Iterator[Interval]:
         """Walk the tree of common-prefix intervals bottom-up with a stack (Abouelhoda et al., 2004).
 

@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 import xxhash
 
+from lakewright.llm import repeats
 from lakewright.llm.repeats import BUCKET_BYTES, maximal_repeats, remove_repeats
-from lakewright.llm.suffix_arrays import WINDOWS_AT_ONCE, anchored_runs
+from lakewright.llm.suffix_arrays import WINDOWS_AT_ONCE, SuffixArray, anchored_runs
 from tests.llm import brute_force
 from tests.llm.support import ODD_ROWS, corpus, edited, prose
 from tests.support import assert_rows
@@ -56,6 +57,22 @@ def test_every_maximal_repeat_comes_with_all_its_occurrences(spark, bucket_bytes
     assert_rows(maximal_repeats(corpus(spark, [*documents, (52, None)]), 9, bucket_bytes), expected)
 
 
+def test_the_continuations_of_a_passage_that_many_texts_share_are_sorted_in_slices(spark, monkeypatch):
+    def bounded(segments, min_length):
+        assert len(segments) <= 200
+        return SuffixArray(segments, min_length)
+
+    monkeypatch.setattr(repeats, "SuffixArray", bounded)
+    passage, endings = prose(1, 99)[:220], [f"{n:03d}" for n in range(1_000)]
+    expected = [
+        (xxhash.xxh3_128_hexdigest(f"{passage}{ending[:digits]}".encode()), 220 + digits, 10 ** (3 - digits), n, 0)
+        for n, ending in enumerate(endings)
+        for digits in range(3)
+    ]
+    documents = corpus(spark, enumerate(passage + ending for ending in endings))
+    assert_rows(maximal_repeats(documents, 200, bucket_bytes=40_000), expected)
+
+
 def test_segments_hold_every_window_once():
     text = (prose(1, 30_000) + "z" * 999).encode()
     _, starts, _, widths = anchored_runs(text, 200)
