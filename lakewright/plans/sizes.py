@@ -29,6 +29,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """``spark.sql.files.maxPartitionBytes``: how much of a file one task reads."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def is_small(*frames: DataFrame) -> bool:
     """Whether everything that the frames read is under the broadcast limit, so that no plan for them is slow."""
     return sum(map(input_bytes, frames)) <= broadcast_limit(frames[0].sparkSession)

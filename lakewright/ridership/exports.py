@@ -7,8 +7,7 @@ from pyspark.sql.types import StringType, StructType
 from lakewright.datasets import SCHEMAS
 from lakewright.operators.conversion import cast_columns
 from lakewright.operators.profiles import value_range
-from lakewright.sources.files import scan_parquet
-from lakewright.sources.landing import scan_csv_inferred
+from lakewright.sources.landing import scan_csv_inferred, scan_delivery
 from lakewright.sources.tables import overwrite_table
 
 RIDERSHIP_TABLE = "daily_ridership"
@@ -16,7 +15,7 @@ RIDERSHIP_TABLE = "daily_ridership"
 
 def publish_ridership(spark: SparkSession, source: str, database: str) -> DataFrame:
     """Replace the database's ridership table with a Parquet export, and describe what it then holds."""
-    table = overwrite_table(scan_parquet(spark, source, SCHEMAS["ridership"]), database, RIDERSHIP_TABLE)
+    table = overwrite_table(scan_delivery(spark, source, SCHEMAS["ridership"], "parquet"), database, RIDERSHIP_TABLE)
     return table.agg(
         F.count("*").alias("records"),
         F.count_distinct("station").alias("stations"),

@@ -1,6 +1,7 @@
-"""Parquet and JSON files, and CSV output. A path may be a file, a folder or a pattern.
+"""Writing Parquet, JSON and CSV folders, and reading what Spark has written. A path may also be a file or a pattern.
 
-Writers fail on an existing path; they never replace one.
+Writers fail on an existing path; they never replace one. As always in Spark, the readers skip names that start with an
+underscore or a dot. Files that others have named are read through :mod:`lakewright.sources.landing`, which does not.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,12 @@ from pyspark.sql.types import StructType
 
 from lakewright.functions.casts import as_type
 
+# On a local disk Spark keeps a checksum beside each file that it writes, and would refuse one that was edited.
+WITHOUT_LOCAL_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` to a new folder of CSV files with headers, keeping the spaces around texts."""
@@ -26,14 +33,12 @@ def store_parquet(df: DataFrame, path: str) -> DataFrame:
     return scan_parquet(df.sparkSession, path, df.schema)
 
 
-def scan_json(
-    spark: SparkSession, path: str, schema: StructType | str, multiline: bool = False, **options: str
-) -> DataFrame:
+def scan_json(spark: SparkSession, path: str, schema: StructType | str, multiline: bool = False) -> DataFrame:
     """JSON Lines under a declared schema; with ``multiline``, files of one document or array each.
 
     A malformed record fails the read, so that a damaged report cannot pass for a missing one.
     """
-    return spark.read.options(**options).json(path, as_type(schema), multiLine=multiline, mode="FAILFAST")
+    return spark.read.json(path, as_type(schema), multiLine=multiline, mode="FAILFAST")
 
 
 def write_json(df: DataFrame, path: str) -> None:

@@ -1,12 +1,13 @@
 """Files that others deliver, read whatever their names. A path may be a file, a folder or a pattern.
 
 Spark's file sources silently skip every file and folder whose name starts with an underscore or a dot. So the
-executors list the delivery first and give each such file a visible copy, which is read in its place. All other files
-stay where they are, and long ones are split over tasks as usual. Only ``MARKERS`` are no data.
+delivery is listed first, and executors give each such file a visible copy, which is read in its place. All other files
+stay where they are, and long ones are split over tasks as usual. Only ``MARKERS`` and ``UNFINISHED`` files are no data.
 """
 
+import re
 import shutil
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from functools import cache, partial
 from hashlib import sha1
 
@@ -17,11 +18,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from lakewright.functions.casts import as_type
 from lakewright.functions.delimited import csv_fields
+from lakewright.functions.logic import first_match
 from lakewright.plans.parallelism import task_count
 from lakewright.plans.workspace import materialize, materialize_measured, new_folder
+from lakewright.sources.files import WITHOUT_LOCAL_CHECKSUMS
+from lakewright.sources.listing import Batches, list_trees, rows_of
 from lakewright.sources.paths import as_uri, connect, matching
 from lakewright.sources.tables import quoted
-from lakewright.sources.trees import Batches, list_trees, rows_of, text_batches, whole_file
+from lakewright.sources.trees import text_batches, whole_file
 
 # What writers leave beside their data: commit markers and logs, checksums, and unfinished files.
 MARKERS = (
@@ -35,6 +39,8 @@ MARKERS = (
     r"\.[^/]*\.(crc|tmp)",
     r"[^/]*\._COPYING_",
 )
+# Uploads that get their real name when they are complete. rsync puts a dot before it and six random characters after.
+UNFINISHED = (r"\.[^/]+\.[^/.]+\.(?!snappy|ndjson|[0-9]{6})[A-Za-z0-9]{6}",)
 COPY_FOLDER = "visible-copy-of-"
 COPY_PREFIX = "v"
 # A line of nothing but spaces and control characters is no record.
@@ -43,6 +49,19 @@ NOT_BLANK = r"[^\x00-\x20]"
 _HIDDEN_FROM_SPARK = r"(\A|/)(\.|_(?!(common_)?metadata[^/]*/)[^/=]*(/|\z))"
 
 
+def scan_delivery(spark: SparkSession, path: str, schema: StructType | str, fmt: str) -> DataFrame:
+    """Files of JSON Lines, Parquet or another of Spark's formats. A malformed record fails the read.
+
+    Subfolders are read too, and those named ``column=value`` give that column.
+    """
+    reader = spark.read.options(mode="FAILFAST", **WITHOUT_LOCAL_CHECKSUMS)
+    files, hidden = data_files(spark, path, counted=_is_hidden())
+    is_partitioned = bool(files.where(F.col("path").rlike(r"\A[^/]+=[^/]*/")).take(1))
+    if is_partitioned and hidden:
+        raise ValueError(f"The partitions of {path} hold files whose names start with '_' or '.'; rename them")
+    return reader.load(_with_copies(path, files, hidden), fmt, as_type(schema), recursiveFileLookup=not is_partitioned)
+
+
 def scan_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """CSV files without a header, subfolders included, as by :func:`parse_csv_lines`."""
     return parse_csv_lines(as_lines(spark.read.text(visible_paths(spark, path), recursiveFileLookup=True)), schema)
@@ -91,9 +110,7 @@ def read_lines_directly(spark: SparkSession, path: str) -> DataFrame:
     The files that a scan really reads are compared with the executors' listing. Those that it skips are read from
     copies, and those that are no data are left out. Long files are split over tasks.
     """
-    entries, _ = list_trees(spark, matching(spark, path))
-    listed_file = F.concat_ws("/", F.rtrim(_plain_path(F.col("root")), F.lit("/")), "path")
-    listed = entries.where(_is_data()).select("root", "path", listed_file.alias("file"))
+    listed = data_files(spark, path)[0].select("root", "path", listed_file().alias("file"))
     text = spark.read.text(path, recursiveFileLookup=True).select("value", "_metadata", "_metadata.file_path")
     scanned = text.select("file_path").distinct().withColumn("file", _plain_path(F.col("file_path")))
     is_skipped, is_surplus = F.isnull("file_path"), F.isnull("path")
@@ -120,19 +137,42 @@ def file_name() -> Column:
     return F.when(is_copy, F.substr(decoded, F.lit(len(COPY_PREFIX) + 1))).otherwise(decoded)
 
 
+def data_files(
+    spark: SparkSession, path: str, unfinished: Sequence[str] = UNFINISHED, counted: Column | bool = True
+) -> tuple[DataFrame, int]:
+    """The listing of the data files of a delivery, and how many of them meet the condition ``counted``.
+
+    A pattern may match nothing yet, but a plain path has to exist, and a folder that may not be listed fails the read.
+    """
+    if not (roots := matching(spark, path)) and not re.search(r"[*?\[{]", path):
+        raise FileNotFoundError(f"No such file or folder: {path}")
+    is_no_data = F.col("path").rlike(rf"(\A|/)({'|'.join([*MARKERS, *unfinished])})(/|\z)")
+    closed = F.raise_error(F.format_string("The folder %s/%s cannot be listed", "root", "path"))
+    is_data = first_match([(is_no_data, False), (F.col("kind") == "closed folder", closed)], F.col("kind") != "folder")
+    entries, count = list_trees(spark, roots, is_data & counted)
+    return entries.where(is_data), count
+
+
+def listed_file() -> Column:
+    """The path of an entry of a listing, which is the same whichever root it was found under."""
+    return F.concat_ws("/", F.rtrim(_plain_path(F.col("root")), F.lit("/")), "path")
+
+
 def visible_paths(spark: SparkSession, path: str) -> list[str]:
     """The paths under which Spark's readers find every data file of ``path``."""
-    copies = new_folder(spark, "copies")
-    return [path, copies] if copy_hidden_files(spark, path, copies) else [path]
+    return _with_copies(path, *data_files(spark, path, counted=_is_hidden()))
+
 
+def _is_hidden() -> Column:
+    return F.col("path").rlike(_HIDDEN_FROM_SPARK)
 
-def copy_hidden_files(spark: SparkSession, path: str, copies: str) -> int:
-    """Give each data file that Spark would skip a copy under ``copies``, unless it has one; return their number."""
-    is_hidden = _is_data() & F.col("path").rlike(_HIDDEN_FROM_SPARK)
-    entries, count = list_trees(spark, matching(spark, path), is_hidden)
-    if count:
-        _make_copies(entries.where(is_hidden), count, copies)
-    return count
+
+def _with_copies(path: str, files: DataFrame, hidden: int) -> list[str]:
+    if not hidden:
+        return [path]
+    copies = new_folder(files.sparkSession, "copies")
+    _make_copies(files.where(_is_hidden()), hidden, copies)
+    return [path, copies]
 
 
 def _make_copies(files: DataFrame, count: int, copies: str) -> None:
@@ -147,12 +187,8 @@ def _decoded(part: Column) -> Column:
 
 
 def _plain_path(uri: Column) -> Column:
-    """The path of a URI, without scheme, host or percent-encoding."""
-    return _decoded(F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", ""))
-
-
-def _is_data() -> Column:
-    return F.col("kind").isin("file", "named file") & ~F.col("path").rlike(rf"(\A|/)({'|'.join(MARKERS)})(/|\z)")
+    """The host and path of a URI, without scheme or percent-encoding."""
+    return _decoded(F.regexp_replace(uri, r"\A[^:/]+:(//)?", ""))
 
 
 def _copy_files(copies: str, batches: Batches) -> Batches:

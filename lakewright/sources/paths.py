@@ -43,6 +43,13 @@ def create_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(folder)
 
 
+def rename(spark: SparkSession, old: str, new: str) -> None:
+    """Give a file or folder a path that is not in use."""
+    file_system, source = resolve(spark, old)
+    if exists(spark, new) or not file_system.rename(source, resolve(spark, new)[1]):
+        raise OSError(f"Cannot rename {old} to {new}")
+
+
 def connect(uri: str) -> tuple[fs.FileSystem, str]:
     """For use in tasks: the file system of a URI, and the path in it. PyArrow calls Hadoop's S3 schemes ``s3``."""
     return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
