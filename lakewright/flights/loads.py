@@ -13,7 +13,7 @@ from lakewright.flights.reports import delay_summary
 from lakewright.session import side_session
 from lakewright.sources.tables import append_evolving, append_table, overwrite_table, scan_table, table_name
 from lakewright.streaming.sinks import refresh_summary, stream_append
-from lakewright.streaming.sources import stream_table
+from lakewright.streaming.sources import Intake, stream_table
 
 RAW_TABLE = "flights_raw"
 SUMMARY_TABLE = "flights_summary"
@@ -51,10 +51,10 @@ def append_to_older_table(records: DataFrame, database: str, table: str) -> Data
 
 
 def stream_flights(
-    spark: SparkSession, source: str, database: str, checkpoints: str, **options: str | int
+    spark: SparkSession, source: str, database: str, checkpoints: str, intake: Intake = Intake()
 ) -> StreamedLoad:
     """Append the flights of all files that earlier runs with the same ``checkpoints`` have not loaded."""
-    records = stream_flight_files(spark, source, f"{checkpoints}/flight_copies", **options)
+    records = stream_flight_files(spark, source, f"{checkpoints}/flight_ledger", intake)
     rows = to_raw_rows(records, report_to="dropped")
     dropped = stream_append(rows, database, RAW_TABLE, f"{checkpoints}/{RAW_TABLE}")
     log.info("Rows dropped by each admission rule: %s", dropped)
@@ -62,10 +62,10 @@ def stream_flights(
 
 
 def stream_summary(
-    spark: SparkSession, source: str, database: str, checkpoints: str, **options: str | int
+    spark: SparkSession, source: str, database: str, checkpoints: str, intake: Intake = Intake()
 ) -> DataFrame:
     """Stream new files into the raw table, add its new rows to the summary table, and return that."""
-    stream_flights(spark, source, database, checkpoints, **options)
+    stream_flights(spark, source, database, checkpoints, intake)
     few_partitions = side_session(spark, {"spark.sql.shuffle.partitions": str(SUMMARY_PARTITIONS)})
     summary = delay_summary(stream_table(few_partitions, database, RAW_TABLE))
     refresh_summary(summary, database, SUMMARY_TABLE, f"{checkpoints}/{SUMMARY_TABLE}")

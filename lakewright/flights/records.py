@@ -10,7 +10,7 @@ from lakewright.datasets import FLIGHT_FIELDS
 from lakewright.functions.logic import first_match
 from lakewright.operators.expectations import Rules, expect_or_drop
 from lakewright.sources.landing import file_name, parse_csv_lines, scan_csv
-from lakewright.streaming.sources import stream_csv
+from lakewright.streaming.sources import Intake, stream_csv
 
 # How the files mark a missing value, and what a header line has in the arr_time field.
 MISSING = "NA"
@@ -51,9 +51,9 @@ def read_flight_files(spark: SparkSession, path: str) -> DataFrame:
     return _typed(scan_csv(spark, path, _text_schema()))
 
 
-def stream_flight_files(spark: SparkSession, path: str, copies: str, **options: str | int) -> DataFrame:
-    """Like :func:`read_flight_files`, for existing and newly arriving files; see ``stream_files`` for ``copies``."""
-    return _typed(stream_csv(spark, path, _text_schema(), copies, **options))
+def stream_flight_files(spark: SparkSession, path: str, ledger: str, intake: Intake = Intake()) -> DataFrame:
+    """Like :func:`read_flight_files`, as a stream whose files are entered in the folder ``ledger``."""
+    return _typed(stream_csv(spark, path, _text_schema(), ledger, intake))
 
 
 def parse_flight_lines(lines: DataFrame) -> DataFrame:

@@ -10,19 +10,22 @@ from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakewright.datasets import SCHEMAS
+from lakewright.functions.casts import as_type
 from lakewright.functions.logic import any_of
 from lakewright.sources.tables import create_table, replace_partitions, scan_table, table_name
 from lakewright.spend.alerts import SPENDER, money_sum
 from lakewright.streaming.sinks import for_each_batch
-from lakewright.streaming.sources import stream_files
+from lakewright.streaming.sources import Intake, stream_parquet
 
 LEDGER_TABLE = "usage_ledger"
 PARTIAL_TABLE = "partial_spend"
 DAILY_TABLE = "daily_spend"
 DAY = "usage_date"
 SLOT = (DAY, "bucket")
+FILED = ("record_id", *SPENDER, "list_cost", "units")
 # The parts of a day. The stored tables depend on it, so a database has to keep the number that it started with.
 BUCKETS = 8
 
@@ -30,7 +33,7 @@ BUCKETS = 8
 def ledger_rows(usage: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """What the daily totals need of each usage record, and its slot."""
     slot = F.to_date("used_at").alias(DAY), F.pmod(F.hash("record_id"), buckets).alias("bucket")
-    return usage.select("record_id", *SPENDER, "list_cost", "units", *slot)
+    return usage.select(*FILED, *slot)
 
 
 def partial_spend(ledger: DataFrame) -> DataFrame:
@@ -44,11 +47,11 @@ def daily_spend(partial: DataFrame) -> DataFrame:
 
 
 def stream_daily_spend(
-    spark: SparkSession, source: str, database: str, checkpoints: str, buckets: int = BUCKETS, **options: str | int
+    spark: SparkSession, source: str, database: str, checkpoints: str, buckets: int = BUCKETS, intake: Intake = Intake()
 ) -> DataFrame:
     """Take in the Parquet usage files that earlier runs have not seen, and return the daily table."""
-    usage = stream_files(spark, source, SCHEMAS["usage_records"], "parquet", f"{checkpoints}/usage_copies", **options)
-    arriving = ledger_rows(usage, buckets)
+    needed = StructType([field for field in as_type(SCHEMAS["usage_records"]) if field.name in (*FILED, "used_at")])
+    arriving = ledger_rows(stream_parquet(spark, source, needed, f"{checkpoints}/usage_files", intake), buckets)
     daily_schema = daily_spend(partial_spend(arriving)).schema.toNullable()
     create_table(spark, database, LEDGER_TABLE, arriving.schema.toNullable(), SLOT)
     create_table(spark, database, PARTIAL_TABLE, partial_spend(arriving).schema.toNullable(), SLOT)

@@ -1,50 +1,81 @@
-"""Streams over landing folders and growing tables. Each file is read once, however late it arrives."""
+"""Streams over landing folders and growing tables. Each file is read once, however late it arrives.
 
-from collections.abc import Callable
+Spark's own file source either ignores late files or has its driver remember the name of every file for good. Here a
+stored *ledger* remembers them. A run lists the landing folder, and executors take away the files that the ledger has
+and add the others as a new page. The stream reads the ledger's pages, and its tasks the files that these name.
+"""
+
+import time
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakewright.sources.landing import as_lines, copy_hidden_files, parse_csv_lines
-from lakewright.sources.paths import create_folder, exists
+from lakewright.plans.journal import Journal
+from lakewright.plans.skew import merge_join
+from lakewright.sources.landing import UNFINISHED, data_files, listed_file, parse_csv_lines
+from lakewright.sources.splits import file_splits, read_lines, read_row_groups
 from lakewright.sources.tables import table_name
 
-# By default Spark ignores a file that was last modified a week before the newest one it has seen. The price of
-# taking such files is that a stream remembers the name of every file that it has ever read.
-EVERY_FILE = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
+LEDGER_SCHEMA = "file string, root string, path string, size bigint, admitted_at timestamp"
 
 
-def stream_files(
-    spark: SparkSession, path: str, schema: StructType | str, fmt: str, copies: str, **options: str | int
-) -> DataFrame:
-    """The existing and newly arriving files under ``path``, subfolders included.
+@dataclass(frozen=True)
+class Intake:
+    """Which files a stream admits, and how many it takes at a time.
+
+    ``unfinished`` has regular expressions for the names of files and folders that are still being uploaded. For senders
+    that write under the final name, a file can be made to wait until it has not changed for ``settle_seconds``.
+    ``files_per_batch`` works off a backlog in smaller batches.
+    """
 
-    Files with names that Spark would skip are copied to the folder ``copies`` now, and streamed from there. That
-    folder belongs with the stream's checkpoint: name the same one on every run.
+    unfinished: Sequence[str] = UNFINISHED
+    settle_seconds: float = 0
+    files_per_batch: int | None = None
 
-    Pass ``maxFilesPerTrigger`` or ``maxBytesPerTrigger`` to work off a backlog in smaller batches.
+
+def admit_files(spark: SparkSession, path: str, ledger: str, intake: Intake = Intake()) -> int:
+    """Add the finished files under ``path`` that it lacks to the ledger in the folder ``ledger``; return their number.
+
+    A file is known by its full path. A stream that keeps running takes in whatever later calls admit.
     """
-    return _with_copies(spark, path, copies, lambda at: spark.readStream.load(at, fmt, schema, **EVERY_FILE, **options))
+    journal, (files, _) = Journal(spark, ledger, LEDGER_SCHEMA), data_files(spark, path, intake.unfinished)
+    if intake.settle_seconds:
+        files = files.where(F.col("modified") <= time.time() - intake.settle_seconds)
+    listed = files.select(listed_file().alias("file"), "root", "path", "size", F.now().alias("admitted_at"))
+    new = listed if journal.is_new else merge_join(listed, journal.read(), "file", "anti")
+    _, counts = journal.add(new.hint("rebalance"), intake.files_per_batch or 0)
+    return counts["rows"]
+
+
+def stream_splits(spark: SparkSession, path: str, ledger: str, intake: Intake = Intake()) -> DataFrame:
+    """Run :func:`admit_files`, and stream the splits of all files in the ledger.
+
+    The ledger belongs with the stream's checkpoint: name the same two folders on every run.
+    """
+    admit_files(spark, path, ledger, intake)
+    page_by_page = {"maxFilesPerTrigger": 1} if intake.files_per_batch else {}
+    return file_splits(Journal(spark, ledger, LEDGER_SCHEMA).stream(**page_by_page).select("root", "path", "size"))
 
 
 def stream_csv(
-    spark: SparkSession, path: str, schema: StructType | str, copies: str, **options: str | int
+    spark: SparkSession, path: str, schema: StructType | str, ledger: str, intake: Intake = Intake()
 ) -> DataFrame:
-    """:func:`stream_files` for headerless CSV, with the same rows as the batch reader."""
+    """The records of :func:`stream_splits` for headerless CSV, which are those of the batch reader."""
+    lines = read_lines(stream_splits(spark, path, ledger, intake))
+    named = lines.select(F.substring_index("path", "/", -1).alias("source_file"), F.col("line").alias("csv_line"))
+    return parse_csv_lines(named, schema)
 
-    def lines(at: str) -> DataFrame:
-        return as_lines(spark.readStream.load(at, "text", **EVERY_FILE, **options))
 
-    return parse_csv_lines(_with_copies(spark, path, copies, lines), schema)
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType | str, ledger: str, intake: Intake = Intake()
+) -> DataFrame:
+    """The rows of :func:`stream_splits` for Parquet."""
+    return read_row_groups(stream_splits(spark, path, ledger, intake), schema)
 
 
 def stream_table(spark: SparkSession, database: str, table: str) -> DataFrame:
     """The existing and newly appended rows of a table."""
     return spark.readStream.table(table_name(database, table))
-
-
-def _with_copies(spark: SparkSession, path: str, copies: str, read: Callable[[str], DataFrame]) -> DataFrame:
-    if not exists(spark, copies):
-        create_folder(spark, copies)
-    copy_hidden_files(spark, path, copies)
-    return read(path).union(read(copies))

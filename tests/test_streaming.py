@@ -1,4 +1,6 @@
-"""The streaming writers after a crash."""
+"""The streaming writers after a crash, and the ledger of the files that a stream has taken."""
+
+import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -6,15 +8,15 @@ from pyspark.sql import functions as F
 
 from lakewright.sources.tables import scan_table
 from lakewright.streaming.sinks import refresh_summary, stream_append
-from lakewright.streaming.sources import stream_csv
-from tests.support import assert_rows, write_tree
+from lakewright.streaming.sources import Intake, admit_files, stream_csv
+from tests.support import assert_rows, settings, write_tree
 
 
 @pytest.fixture
 def numbers(spark, tmp_path):
     """A stream of the numbers 1 to 6, each in a file of its own, two files to a batch."""
     landing = write_tree(tmp_path / "landing", {f"{n}.csv": f"{n}\n" for n in range(1, 7)})
-    return stream_csv(spark, landing, "n int", f"{tmp_path}/copies", maxFilesPerTrigger=2).select("n")
+    return stream_csv(spark, landing, "n int", f"{tmp_path}/ledger", Intake(files_per_batch=2)).select("n")
 
 
 def crashing_at_four(numbers):
@@ -42,7 +44,7 @@ def test_a_summary_that_crashed_counts_nothing_twice(spark, numbers, tmp_path, d
 def test_a_failed_refresh_leaves_the_last_summary_readable(spark, tmp_path, database):
     def refresh(**files: str) -> None:
         landing = write_tree(tmp_path / "landing", files)
-        stream = crashing_at_four(stream_csv(spark, landing, "n int", f"{tmp_path}/copies"))
+        stream = crashing_at_four(stream_csv(spark, landing, "n int", f"{tmp_path}/ledger"))
         refresh_summary(stream.groupBy("n").count(), database, "totals", f"{tmp_path}/state")
 
     refresh(first="1\n")
@@ -54,6 +56,41 @@ def test_a_failed_refresh_leaves_the_last_summary_readable(spark, tmp_path, data
 def test_a_stream_may_start_before_any_file_has_arrived(spark, tmp_path, database):
     (tmp_path / "landing").mkdir()
     for files in ({}, {"1.csv": "1\n"}):
-        stream = stream_csv(spark, write_tree(tmp_path / "landing", files), "n int", f"{tmp_path}/copies")
+        stream = stream_csv(spark, write_tree(tmp_path / "landing", files), "n int", f"{tmp_path}/ledger")
         stream_append(stream, database, "numbers", f"{tmp_path}/state")
         assert scan_table(spark, database, "numbers").count() == len(files)
+
+
+@pytest.mark.parametrize(
+    "draft, intake",
+    [(".a.csv.Xy12Ab", Intake()), ("a.csv.part", Intake([r".*\.part"])), ("a.csv", Intake(settle_seconds=600))],
+)
+def test_a_file_that_is_still_being_uploaded_loads_once_and_whole(spark, tmp_path, database, draft, intake):
+    def run(settled: str) -> list[int]:
+        os.utime(landing / settled, (0, 0))
+        stream = stream_csv(spark, str(landing), "n int", f"{tmp_path}/ledger", intake)
+        stream_append(stream, database, "numbers", f"{tmp_path}/state")
+        return sorted(row.n for row in scan_table(spark, database, "numbers").collect())
+
+    write_tree(landing := tmp_path / "landing", {draft: "1\n2\n", ".late.csv": "9\n"})
+    assert run(".late.csv") == [9]
+    write_tree(landing, {draft: "1\n2\n3\n4\n"})
+    (landing / draft).rename(landing / "a.csv")
+    assert run("a.csv") == [1, 2, 3, 4, 9]
+    assert not any(b".csv" in path.read_bytes() for path in (tmp_path / "state").rglob("*") if path.is_file())
+
+
+def test_the_ledger_knows_a_file_under_any_pattern_and_grows_only_with_new_files(spark, tmp_path):
+    landing, ledger = write_tree(tmp_path / "in é+", {"a/1.csv": "1", "b/1.csv": "2"}), tmp_path / "ledger"
+    admitted = [admit_files(spark, landing + pattern, str(ledger)) for pattern in ("/a/*.csv", "", "/*", "/nothing*")]
+    assert admitted == [1, 1, 0, 0] and len(list(ledger.iterdir())) == 2
+
+
+def test_a_file_that_is_gone_stops_the_stream_unless_spark_is_told_to_ignore_that(spark, numbers, tmp_path, database):
+    (tmp_path / "landing/4.csv").unlink()
+    with pytest.raises(StreamingQueryException, match="4.csv"):
+        stream_append(numbers, database, "numbers", f"{tmp_path}/state")
+    with settings(spark, {"spark.sql.files.ignoreMissingFiles": "true"}):
+        lenient = stream_csv(spark, f"{tmp_path}/landing", "n int", f"{tmp_path}/ledger").select("n")
+    stream_append(lenient, database, "numbers", f"{tmp_path}/state")
+    assert_rows(scan_table(spark, database, "numbers"), [(n,) for n in (1, 2, 3, 5, 6)])
