@@ -5,30 +5,55 @@ from pyspark.sql import functions as F
 
 from lakewright.evaluation.generation import PROMPT_INPUTS, TASK_SCHEMA
 from lakewright.functions.casts import as_type
+from lakewright.functions.variants import if_it_fits, member
 from lakewright.plans.parallelism import run_together
 from lakewright.plans.skew import skew_join
 from lakewright.plans.workspace import materialize
-from lakewright.sources.files import scan_json, write_json
+from lakewright.sources.files import write_json
+from lakewright.sources.records import ORIGIN, json_records, with_fields
 
 DATASET_SCHEMA = f"""
     case_id bigint, task_id bigint, task_description string, prompt_template string, scenario string,
     prompt_inputs {PROMPT_INPUTS}, solution_criteria array<string>
 """
+INPUT_OBJECT = "map<string, string>"
 FINDINGS = ("missing_inputs", "unknown_inputs", "criteria_count", "valid", "reasons")
 # A grader loses its focus with more criteria than this.
 MAX_CRITERIA = 4
 
 
 def read_dataset(spark: SparkSession, path: str, arrays: bool = False) -> DataFrame:
-    """Test cases from JSON Lines or, with ``arrays``, from files that each hold one JSON array of cases."""
-    return scan_json(spark, path, DATASET_SCHEMA, multiline=arrays)
+    """Test cases from JSON Lines or, with ``arrays``, from files that each hold one JSON array of cases.
+
+    ``prompt_inputs`` may be a list of entries or an object, and a case without a ``case_id`` is given one. A damaged or
+    mistyped case stops nothing. It has a ``read_error``, and as ``origin`` its file, its position and its text.
+    """
+    as_object = inputs_of_object(if_it_fits(member(F.col("record"), "prompt_inputs"), INPUT_OBJECT))
+    cases = with_fields(json_records(spark, path, arrays), DATASET_SCHEMA, {"prompt_inputs": as_object})
+    origin = F.when(F.isnotnull("read_error"), F.struct(*ORIGIN))
+    return cases.withColumns({"case_id": F.coalesce("case_id", derived_case_id()), "origin": origin}).drop(*ORIGIN)
+
+
+def inputs_of_object(inputs: Column) -> Column:
+    """A map of inputs as ``prompt_inputs``, sorted by name."""
+    return F.sort_array(F.map_entries(inputs)).cast(PROMPT_INPUTS)
+
+
+def derived_case_id() -> Column:
+    """An id from a record's place in its array, or from the text of its line. Edits to other records leave it alone."""
+    return F.xxhash64("source_file", "position", F.when(F.isnull("position"), F.col("json")))
+
+
+def read_error(cases: DataFrame) -> Column:
+    """Why a case could not be read from its file; null for cases that come from a table."""
+    return F.col("read_error") if "read_error" in cases.columns else F.lit(None).cast("string")
 
 
 def check_cases(cases: DataFrame, tasks: DataFrame) -> DataFrame:
     """Add the ``FINDINGS`` to each case. ``tasks`` has one row per task with its ``input_names``.
 
-    A case is ``valid`` if it gives a value to exactly those names and has 1 to ``MAX_CRITERIA`` criteria. Null lists
-    are empty, null entries do not count, and an unknown task takes no inputs. Where a task has
+    A case is ``valid`` if it could be read, gives a value to exactly those names and has 1 to ``MAX_CRITERIA``
+    criteria. Null lists are empty, null entries do not count, and an unknown task takes no inputs. Where a task has
     ``input_descriptions``, the ``reasons`` quote them, so that whoever mends a case knows what belongs there.
     """
 
@@ -44,6 +69,7 @@ def check_cases(cases: DataFrame, tasks: DataFrame) -> DataFrame:
     count = F.col("criteria_count")
     wrong_count = F.format_string(f"Has %d criteria instead of 1 to {MAX_CRITERIA}", count)
     reasons = F.concat(
+        F.array_compact(F.array(read_error(cases))),
         F.transform("missing_inputs", lacking),
         F.transform("unknown_inputs", lambda name: F.format_string("Has the unknown input '%s'", name)),
         F.array_compact(F.array(F.when(~count.between(1, MAX_CRITERIA), wrong_count))),
@@ -67,7 +93,7 @@ def validate_dataset(cases: DataFrame, tasks: DataFrame, target: str) -> DataFra
     """
     checked = materialize(check_cases(cases, tasks))
     writes = [
-        lambda: write_json(checked.where("valid").drop(*FINDINGS), f"{target}/dataset"),
+        lambda: write_json(checked.where("valid").drop(*FINDINGS, "read_error", "origin"), f"{target}/dataset"),
         lambda: write_json(checked.where(~F.col("valid")), f"{target}/rejected"),
     ]
     run_together(cases.sparkSession, writes)
