@@ -1,10 +1,13 @@
 """Having a model make up test cases: first scenarios for each task, then one case per scenario."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.evaluation.prompts import request
 from lakewright.functions.documents import parse_json_strictly
+from lakewright.functions.logic import let
 from lakewright.operators.inference import Model, call_model
 from lakewright.sources.files import write_json
 
@@ -16,9 +19,22 @@ TASK_SCHEMA = """
 PROMPT_INPUTS = "array<struct<input_name: string, input_value: string>>"
 
 
-def reply_error(usable: Column) -> Column:
-    """The error of a model call, or a complaint if its reply is not ``usable``; null if all went well."""
-    return F.coalesce("error", F.when(~usable, "The reply is not the JSON that was asked for"))
+def ask_for(
+    name: str,
+    parse: Callable[[Column], Column],
+    requests: DataFrame,
+    model: Model,
+    max_concurrent_calls: int,
+    progress: str | None,
+) -> DataFrame:
+    """Call the model, and add what ``parse`` makes of each ``reply`` as the column ``name``.
+
+    Where that is null the row has an ``error``, and a resumed run asks again.
+    """
+    options = {"progress": progress, "is_usable": lambda reply: parse(reply).isNotNull()}
+    answered = call_model(requests, model, max_concurrent_calls, **options).withColumn(name, parse(F.col("reply")))
+    complaint = F.when(F.isnull(name), "The reply is not the JSON that was asked for")
+    return answered.withColumn("error", F.coalesce("error", complaint))
 
 
 def tasks_of(cases: DataFrame) -> DataFrame:
@@ -27,6 +43,15 @@ def tasks_of(cases: DataFrame) -> DataFrame:
     return cases.groupBy("task_id").agg(first).select("task_id", "first.*")
 
 
+def _parse_ideas(reply: Column) -> Column:
+    return parse_json_strictly(reply, "array<string>")
+
+
+def _parse_case(reply: Column) -> Column:
+    case = parse_json_strictly(reply, "struct<prompt_inputs: map<string, string>, solution_criteria: array<string>>")
+    return let(case, lambda own: F.when(own["prompt_inputs"].isNotNull() & own["solution_criteria"].isNotNull(), own))
+
+
 def _about_task(rows: DataFrame) -> dict[str, Column]:
     shown = ("task_description", "input_names", "input_descriptions")
     return {name: F.col(name) for name in shown if name in rows.columns}
@@ -38,13 +63,8 @@ def generate_ideas(
     """One row per task and ``scenario`` that the model offers. A task whose call fails has one with ``error``."""
     asked = request("ideas", "task_id", **_about_task(tasks), idea_count=F.lit(ideas_per_task))
     return (
-        call_model(tasks.withColumn("request", asked), model, max_concurrent_calls, progress=progress)
-        .withColumn("ideas", parse_json_strictly(F.col("reply"), "array<string>"))
-        .select(
-            *tasks.columns,
-            reply_error(F.isnotnull("ideas")).alias("error"),
-            F.posexplode_outer("ideas").alias("idea_index", "scenario"),
-        )
+        ask_for("ideas", _parse_ideas, tasks.withColumn("request", asked), model, max_concurrent_calls, progress)
+        .select(*tasks.columns, "error", F.posexplode_outer("ideas").alias("idea_index", "scenario"))
         .where(F.isnotnull("idea_index") | F.isnotnull("error"))
     )
 
@@ -53,19 +73,9 @@ def generate_cases(ideas: DataFrame, model: Model, max_concurrent_calls: int, pr
     """One case per idea, with its inputs sorted by name. A ``failed`` one has an ``error`` instead."""
     asked = request("case", "case_id", **_about_task(ideas), scenario=F.col("scenario"))
     pending = ideas.where(F.isnull("error")).drop("error").withColumn("case_id", F.xxhash64("task_id", "idea_index"))
-    shape = "struct<prompt_inputs: map<string, string>, solution_criteria: array<string>>"
-    complete = F.isnotnull("case.prompt_inputs") & F.isnotnull("case.solution_criteria")
-    sorted_inputs = F.sort_array(F.map_entries("case.prompt_inputs")).cast(PROMPT_INPUTS)
-    cases = (
-        call_model(pending.withColumn("request", asked), model, max_concurrent_calls, progress=progress)
-        .withColumn("case", parse_json_strictly(F.col("reply"), shape))
-        .select(
-            *pending.columns,
-            F.when(complete, sorted_inputs).alias("prompt_inputs"),
-            F.when(complete, F.col("case.solution_criteria")).alias("solution_criteria"),
-            reply_error(complete).alias("error"),
-        )
-    )
+    sorted_inputs = F.sort_array(F.map_entries("case.prompt_inputs")).cast(PROMPT_INPUTS).alias("prompt_inputs")
+    written = ask_for("case", _parse_case, pending.withColumn("request", asked), model, max_concurrent_calls, progress)
+    cases = written.select(*pending.columns, sorted_inputs, "case.solution_criteria", "error")
     all_cases = cases.unionByName(ideas.where(F.isnotnull("error")), allowMissingColumns=True)
     return all_cases.withColumn("failed", F.isnotnull("error"))
 

@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewright.evaluation.datasets import read_dataset
-from lakewright.evaluation.generation import generate_dataset, reply_error
+from lakewright.evaluation.datasets import read_dataset, read_error
+from lakewright.evaluation.generation import ask_for, generate_dataset
 from lakewright.evaluation.prompts import case_prompt, request
 from lakewright.evaluation.scores import eval_summary, parse_grade
+from lakewright.functions.logic import let
 from lakewright.operators.inference import Model, call_model
+from lakewright.plans.workspace import materialize
 from lakewright.sources.files import store_json, write_json
 
 RESULT_COLUMNS = ("output_text", "score", "reasoning", "grader_reply", "error", "failed")
@@ -25,34 +27,30 @@ def grade_cases(
 ) -> DataFrame:
     """Each case with the candidate's ``output_text`` and the grader's ``score`` and ``reasoning``.
 
-    If either call goes wrong, the case is ``failed`` and has an ``error``; the run goes on. The results of an
-    earlier run are replaced.
+    If either call goes wrong, the case is ``failed`` and has an ``error``; the run goes on. So is a case that could not
+    be read, without a call. The results of an earlier run are replaced.
     """
-    cases = cases.drop(*RESULT_COLUMNS)
+    listed = cases.drop(*RESULT_COLUMNS).withColumn("error", read_error(cases)).drop("read_error")
+    cases, unread = listed.where(F.isnull("error")).drop("error"), listed.where(F.isnotnull("error"))
     attempt = request("candidate", "case_id", case_prompt(), prompt_inputs=cases.prompt_inputs)
     outputs = call_model(cases.withColumn("request", attempt), candidate, max_concurrent_calls, progress=progress)
-    outputs = outputs.withColumnRenamed("reply", "output_text")
+    outputs = outputs.withColumnRenamed("reply", "output_text").unionByName(unread, allowMissingColumns=True)
 
     shown = {name: F.col(name) for name in ("task_description", "prompt_inputs", "output_text", "solution_criteria")}
     mandatory = F.lit(list(mandatory_criteria)).cast("array<string>")
     gradable = outputs.where(F.isnull("error")).drop("error")
     asked = gradable.withColumn("request", request("grade", "case_id", **shown, mandatory_criteria=mandatory))
-    scored = F.isnotnull("grade.score")
-    graded = (
-        call_model(asked, grader, max_concurrent_calls, progress=progress)
-        .withColumn("grade", parse_grade(F.col("reply")))
-        .select(
-            *gradable.columns,
-            "grade.score",
-            F.when(scored, F.col("grade.reasoning")).alias("reasoning"),
-            F.col("reply").alias("grader_reply"),
-            reply_error(scored).alias("error"),
-        )
+    graded = ask_for("grade", _scored_grade, asked, grader, max_concurrent_calls, progress).select(
+        *gradable.columns, "grade.score", "grade.reasoning", F.col("reply").alias("grader_reply"), "error"
     )
     results = graded.unionByName(outputs.where(F.isnotnull("error")), allowMissingColumns=True)
     return results.withColumn("failed", F.isnotnull("error"))
 
 
+def _scored_grade(reply: Column) -> Column:
+    return let(parse_grade(reply), lambda grade: F.when(grade["score"].isNotNull(), grade))
+
+
 def grade_dataset(
     spark: SparkSession,
     dataset: str,
@@ -65,7 +63,7 @@ def grade_dataset(
     progress: str | None = None,
 ) -> DataFrame:
     """Grade the cases of :func:`read_dataset`, write the results to the new JSON folder ``target``, return them."""
-    cases = read_dataset(spark, dataset, arrays)
+    cases = materialize(read_dataset(spark, dataset, arrays))
     results = grade_cases(cases, candidate, grader, max_concurrent_calls, mandatory_criteria, progress)
     write_json(results, target)
     return results
@@ -83,7 +81,8 @@ def evaluate_prompts(
     """Evaluate each task's prompt template from scratch, with one model in all roles; return the report.
 
     The new folder ``target`` receives ``dataset``, ``results`` and ``report``. Cases that could not be
-    generated count among a task's errors. A run with the ``progress`` folder of an interrupted one reuses its replies.
+    generated count among a task's errors. A run with the ``progress`` folder of an earlier one repeats only the calls
+    that failed or were never made.
     """
     dataset = f"{target}/dataset"
     cases = generate_dataset(tasks, model, dataset, max_concurrent_calls, ideas_per_task, progress)

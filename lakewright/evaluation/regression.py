@@ -23,6 +23,7 @@ def grade_both(
     grader: Model,
     max_concurrent_calls: int,
     mandatory_criteria: Sequence[str] = (),
+    progress: str | None = None,
 ) -> DataFrame:
     """Per case, ``(output_text, score, reasoning, error)`` under the ``current`` and the ``revised`` template.
 
@@ -33,7 +34,7 @@ def grade_both(
     templates = F.array(*(record(version=name, template=text) for name, text in zip(VERSIONS, (current, revised))))
     runs = numbered.select("*", F.inline(templates)).withColumn("prompt_template", F.col("template")).drop("template")
     runnable = F.isnotnull("prompt_template")
-    graded = grade_cases(runs.where(runnable), candidate, grader, max_concurrent_calls, mandatory_criteria)
+    graded = grade_cases(runs.where(runnable), candidate, grader, max_concurrent_calls, mandatory_criteria, progress)
     not_run = runs.where(~runnable).withColumn("error", F.lit("The case has no prompt"))
 
     outcome = F.struct("output_text", "score", "reasoning", "error")
@@ -72,7 +73,8 @@ def compare_prompts(
     target: str,
     max_concurrent_calls: int,
     mandatory_criteria: Sequence[str] = (),
+    progress: str | None = None,
 ) -> DataFrame:
     """Write what :func:`grade_both` gives to the new JSON folder ``target``, and return the report on it."""
-    outcomes = grade_both(cases, current, revised, candidate, grader, max_concurrent_calls, mandatory_criteria)
-    return regression_report(store_json(outcomes, target))
+    grading = candidate, grader, max_concurrent_calls, mandatory_criteria, progress
+    return regression_report(store_json(grade_both(cases, current, revised, *grading), target))

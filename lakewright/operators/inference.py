@@ -1,22 +1,26 @@
-"""Calling a model that the caller supplies, once per row."""
+"""Calling a model that the caller supplies, once per row, without paying twice for a reply."""
 
 import math
+import random
+import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from dataclasses import dataclass
+from functools import partial, reduce
+from hashlib import sha256
 from typing import Any
-from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakewright.operators.reconcile import table_checksum
+from lakewright.plans.journal import Journal
 from lakewright.plans.parallelism import task_count
-from lakewright.plans.workspace import new_folder
+from lakewright.plans.skew import skew_join
+from lakewright.plans.workspace import materialize, new_folder
 from lakewright.sources.files import scan_parquet
-from lakewright.sources.paths import matching
 
 # A model takes a request and returns its reply as text. It runs on the executors, so it must be picklable.
 Model = Callable[[dict[str, Any]], str]
@@ -25,67 +29,132 @@ Model = Callable[[dict[str, Any]], str]
 CALLS_PER_TASK = 20_000
 
 
+@dataclass(frozen=True)
+class Retries:
+    """How often a call is tried within a run if it raises one of the ``transient`` errors.
+
+    The pauses double from ``first_delay`` up to ``max_delay`` seconds, each shortened at random so that tasks do not
+    come back together. After ``patience`` rows in a row have used up their attempts, a task takes the model to be down
+    and tries each row just once, until a call succeeds.
+    """
+
+    attempts: int = 3
+    first_delay: float = 0.5
+    max_delay: float = 30.0
+    patience: int = 5
+    transient: tuple[type[Exception], ...] = (TimeoutError, ConnectionError)
+
+    def pauses(self) -> list[float]:
+        """The seconds to wait before each further attempt."""
+        return [min(self.first_delay * 2**n, self.max_delay) * random.uniform(0.5, 1) for n in range(self.attempts - 1)]
+
+
+@dataclass(frozen=True)
+class Endpoint:
+    """A model with the ``label`` that its replies are stored under, and its own retries. It is itself a model.
+
+    Change the label whenever the replies would change. A model without one is known by its pickled form, so that
+    another function, or the same with other settings, never gets its replies.
+    """
+
+    model: Model
+    label: str | None = None
+    retries: Retries = Retries()
+
+    def __call__(self, request: dict[str, Any]) -> str:
+        return self.model(request)
+
+    @property
+    def store_name(self) -> str:
+        """The name of the folder with its replies."""
+        identity = cloudpickle.dumps(self.model) if self.label is None else self.label.encode()
+        return f"replies-{sha256(identity).hexdigest()[:32]}"
+
+
 def call_model(
     df: DataFrame,
     model: Model,
     max_concurrent_calls: int,
     calls_per_task: int = CALLS_PER_TASK,
     progress: str | None = None,
+    is_usable: Callable[[Column], Column] = F.isnotnull,
 ) -> DataFrame:
     """Replace the struct column ``request`` by the model's ``reply``, or by the ``error`` that it raised.
 
     At most ``max_concurrent_calls`` calls run at once on the whole cluster. Many rows are worked off in waves
     of bounded tasks. Each wave's replies are stored, so using the result never calls the model again.
-    Name a ``progress`` folder, and the same call in a restarted run goes on after the last stored wave.
+
+    In a ``progress`` folder they are also kept for later runs, by model and request. Such a run calls the model only
+    for the rows that are new or changed, that failed, or whose reply ``is_usable`` refuses.
     """
     if max_concurrent_calls < 1:
         raise ValueError("max_concurrent_calls must be at least 1")
-    tasks = min(max_concurrent_calls, task_count(df.sparkSession))
-    answer = partial(_answer, model, max_concurrent_calls // tasks)
-    schema = StructType(list(df.drop("request").schema)).add("reply", "string").add("error", "string")
-
-    # Stored replies serve only the same rows in the same number of waves.
-    rows, checksum = df.agg(F.count("*"), table_checksum(df.columns) if progress else F.lit("new")).first()
-    count = math.ceil(rows / (tasks * calls_per_task))
-    folder = f"{progress or new_folder(df.sparkSession, 'model-calls')}/{checksum}-{count}"
-    replies = [
-        _written_once(wave.repartition(tasks).mapInArrow(answer, schema), f"{folder}/replies-{number}")
-        for number, wave in enumerate(_waves(df, count, f"{folder}/requests"))
-    ]
-    return df.sparkSession.read.schema(schema).parquet(*replies)
-
-
-def _waves(df: DataFrame, count: int, folder: str) -> list[DataFrame]:
+    spark, endpoint = df.sparkSession, model if isinstance(model, Endpoint) else Endpoint(model)
+    folder = f"{progress}/{endpoint.store_name}" if progress else new_folder(spark, "replies")
+    store, results = Journal(spark, folder, "_request_key string, reply string"), []
+    pending = df.withColumn("_request_key", F.sha2(F.to_json("request", {"ignoreNullFields": "false"}), 256))
+    if not store.is_new:
+        known = store.read().where(is_usable(F.col("reply"))).groupBy("_request_key").agg(F.min("reply").alias("reply"))
+        dealt = pending.withColumn("_source", F.spark_partition_id())
+        looked_up = materialize(skew_join(dealt, known, ["_request_key"], "left", split_by="_source").drop("_source"))
+        results.append(looked_up.where(F.isnotnull("reply")).drop("request").withColumn("error", F.lit(None)))
+        pending = looked_up.where(F.isnull("reply")).drop("reply")
+
+    tasks = min(max_concurrent_calls, task_count(spark))
+    answer = partial(_answer, endpoint, max_concurrent_calls // tasks)
+    schema = StructType(list(pending.drop("request").schema)).add("reply", "string").add("error", "string")
+    for wave in _waves(pending, math.ceil(pending.count() / (tasks * calls_per_task))):
+        results.append(store.add(wave.repartition(tasks).mapInArrow(answer, schema))[0])
+    return reduce(DataFrame.unionByName, results).drop("_request_key")
+
+
+def _waves(df: DataFrame, count: int) -> list[DataFrame]:
     """``df`` in ``count`` disjoint parts of about equal size, each of which can be read on its own."""
     if count <= 1:
         return [df]
+    folder = new_folder(df.sparkSession, "requests")
     numbered = df.withColumn("wave_number", F.monotonically_increasing_id() % count)
-    stored = scan_parquet(df.sparkSession, _written_once(numbered, folder, "wave_number"), numbered.schema)
+    numbered.write.parquet(folder, partitionBy="wave_number")
+    stored = scan_parquet(df.sparkSession, folder, numbered.schema)
     return [stored.where(F.col("wave_number") == number).drop("wave_number") for number in range(count)]
 
 
-def _written_once(df: DataFrame, folder: str, partition_by: str | None = None) -> str:
-    """The subfolder of a finished attempt to write ``df``, after making one if there is none."""
-    if finished := matching(df.sparkSession, f"{folder}/*/_SUCCESS"):
-        return finished[0].removesuffix("/_SUCCESS")
-    df.write.parquet(attempt := f"{folder}/{uuid4().hex}", partitionBy=partition_by)
-    return attempt
-
-
-def _answer(model: Model, threads: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _answer(endpoint: Endpoint, threads: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    caller = _Caller(endpoint)
     with ThreadPoolExecutor(threads) as pool:
         call_all = pool.map if threads > 1 else map
         for batch in batches:
-            outcomes = list(call_all(partial(_attempt, model), batch["request"].to_pylist()))
+            outcomes = list(call_all(caller.outcome, batch["request"].to_pylist()))
             replies = pa.array([reply for reply, _ in outcomes], pa.string())
             errors = pa.array([error for _, error in outcomes], pa.string())
             yield batch.drop_columns("request").append_column("reply", replies).append_column("error", errors)
 
 
-def _attempt(model: Model, request: dict[str, Any]) -> tuple[str | None, str | None]:
-    """A reply or an error. Both have to be valid UTF-8, which a text with half an emoji is not."""
-    try:
-        reply = model(request)
-        return (reply.encode().decode(), None) if isinstance(reply, str) else (None, "The reply is not text")
-    except Exception as error:
-        return None, f"{type(error).__name__}: {error}".encode(errors="backslashreplace").decode()
+class _Caller:
+    """The calls of one task."""
+
+    def __init__(self, endpoint: Endpoint):
+        self.endpoint, self.given_up_in_a_row = endpoint, 0
+
+    def outcome(self, request: dict[str, Any]) -> tuple[str | None, str | None]:
+        """A reply or an error. Both have to be valid UTF-8, which a text with half an emoji is not."""
+        try:
+            reply = self._persist(request)
+            return (reply.encode().decode(), None) if isinstance(reply, str) else (None, "The reply is not text")
+        except Exception as error:
+            return None, f"{type(error).__name__}: {error}".encode(errors="backslashreplace").decode()
+
+    def _persist(self, request: dict[str, Any]) -> str:
+        retries = self.endpoint.retries
+        pauses = retries.pauses() if self.given_up_in_a_row < retries.patience else []
+        while True:
+            try:
+                reply = self.endpoint(request)
+            except retries.transient:
+                if not pauses:
+                    self.given_up_in_a_row += 1
+                    raise
+                time.sleep(pauses.pop(0))
+            else:
+                self.given_up_in_a_row = 0
+                return reply

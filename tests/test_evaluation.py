@@ -14,8 +14,8 @@ from lakewright.evaluation.grading import evaluate_prompts, grade_cases
 from lakewright.evaluation.prompts import case_prompt
 from lakewright.evaluation.regression import compare_prompts
 from lakewright.evaluation.scores import eval_summary, score_bands
-from lakewright.operators.inference import call_model
-from tests.scripted_model import scripted_model
+from lakewright.operators.inference import Endpoint, Retries, call_model
+from tests.scripted_model import FAILS_ON, scripted_model
 from tests.support import assert_rows, frame, read_json, rows
 
 
@@ -28,12 +28,68 @@ def test_a_restarted_run_pays_only_for_new_requests(spark, tmp_path):
         (tmp_path / f"call-{uuid4().hex}").touch()
         return str(request["id"])
 
-    for count, calls_so_far in (12, 12), (12, 12), (3, 15):
+    for count, calls_so_far in (12, 12), (12, 12), (3, 12), (15, 15):
         answered = call_model(numbered_requests(spark, count), model, 1, 5, progress=f"{tmp_path}/progress")
         assert_rows(answered, [(n, str(n), None) for n in range(count)])
         assert len(list(tmp_path.glob("call-*"))) == calls_so_far
 
 
+def test_a_resumed_run_repeats_only_what_failed_and_another_label_reuses_nothing(spark, tmp_path):
+    def model(request: dict) -> str:
+        (tmp_path / f"call-{uuid4().hex}").touch()
+        if (tmp_path / "outage").exists() and request["id"] < 4:
+            return {0: "garbled"}[request["id"]]
+        return "fine"
+
+    def run(label: str) -> tuple[int, int]:
+        before, options = len(list(tmp_path.glob("call-*"))), {"is_usable": lambda reply: reply == "fine"}
+        answered = call_model(numbered_requests(spark, 10), Endpoint(model, label), 2, progress=progress, **options)
+        return len(list(tmp_path.glob("call-*"))) - before, answered.where("reply = 'fine' AND error IS NULL").count()
+
+    progress = f"{tmp_path}/progress"
+    (tmp_path / "outage").touch()
+    assert run("first") == (10, 6)
+    (tmp_path / "outage").unlink()
+    assert [run("first"), run("first"), run("second")] == [(4, 10), (0, 10), (10, 10)]
+
+
+def test_models_without_a_label_never_share_replies(spark, tmp_path):
+    for word in "old", "new":
+        answered = call_model(numbered_requests(spark, 1), lambda _: word, 1, progress=str(tmp_path))
+        assert rows(answered, "reply") == [(word,)]
+
+
+def test_transient_errors_are_retried_until_the_model_seems_to_be_down(spark, tmp_path):
+    def model(request: dict) -> str:
+        (tmp_path / f"{request['id']}-{uuid4().hex}").touch()
+        if request["id"] or len(list(tmp_path.glob("0-*"))) < 3:
+            raise TimeoutError("busy")
+        return "at last"
+
+    endpoint = Endpoint(model, retries=Retries(attempts=4, first_delay=0.01, patience=2))
+    answered = call_model(numbered_requests(spark, 5).coalesce(1), endpoint, 1)
+    assert_rows(answered, [(0, "at last", None), *((n, None, "TimeoutError: busy") for n in range(1, 5))])
+    assert [len(list(tmp_path.glob(f"{n}-*"))) for n in range(5)] == [3, 4, 4, 1, 1]
+
+
+def test_pauses_double_up_to_their_limit():
+    pauses = Retries(attempts=5, first_delay=1, max_delay=5).pauses()
+    assert all(limit / 2 <= pause <= limit for pause, limit in zip(pauses, [1, 2, 4, 5], strict=True))
+
+
+def test_a_resumed_evaluation_asks_again_at_every_step_that_failed(spark, tmp_path):
+    def model(request: dict) -> str:
+        (tmp_path / f"{request['step']}-{uuid4().hex}").touch()
+        return scripted_model(request)
+
+    descriptions = {1: "fine unwritable unanswerable ungradable", 2: "unimaginable"}
+    tasks = frame(spark, TASK_SCHEMA, [(key, text, ["word"], "Repeat {word}") for key, text in descriptions.items()])
+    for run, calls_so_far in enumerate([[2, 4, 3, 2], [3, 5, 4, 3]]):
+        endpoint = Endpoint(model, "scripted", Retries(attempts=1))
+        evaluate_prompts(tasks, endpoint, f"{tmp_path}/{run}", 2, ideas_per_task=4, progress=f"{tmp_path}/progress")
+        assert [len(list(tmp_path.glob(f"{step}-*"))) for step in FAILS_ON] == calls_so_far
+
+
 def test_half_an_emoji_fails_only_its_own_row(spark):
     def model(request: dict) -> str:
         if request["id"] == 0:
