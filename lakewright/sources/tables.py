@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from lakewright.functions.casts import as_type
 from lakewright.operators.conversion import CastMode, cast_columns
-from lakewright.sources.paths import exists
+from lakewright.sources.paths import exists, rename
 
 DEFAULT_FORMAT = "parquet"
 PLAIN_FILE_FORMATS = ("parquet", "orc", "json", "csv")
@@ -111,8 +111,11 @@ def overwrite_table(df: DataFrame, database: str, table: str, fmt: str = DEFAULT
     """Replace the table's rows and schema, creating it if absent, and return it.
 
     Spark empties a table of plain files before it writes. Such a table is therefore built under another name
-    and swapped in, so that readers keep the old rows during the write and after a failed one. An external table
-    stays external and keeps its location.
+    and swapped in, so that readers keep the old rows during the write and after a failed one.
+
+    An external table stays external and keeps its location. Its new files are staged in a hidden folder beside that,
+    and the commit exchanges the two folders. Its old files are not the catalog's to delete, so they are kept as
+    ``_<folder>.replaced-<id>``. If the commit fails they are put back.
     """
     spark = df.sparkSession
     create_database(spark, database)
@@ -121,10 +124,12 @@ def overwrite_table(df: DataFrame, database: str, table: str, fmt: str = DEFAULT
         return _save(df, database, table, "overwrite", fmt)
 
     _refuse_if_streamed(spark, database, table)
-    details = table_details(spark, table_name(database, table))
+    details, write_id = table_details(spark, table_name(database, table)), uuid4().hex
     destination = details["location"] if details.get("type") == "EXTERNAL" else ""
-    successor = table_name(database, f"{table}{SUCCESSOR}{uuid4().hex}")
-    df.writeTo(successor).using(fmt).tableProperty("destination", destination).create()
+    successor = df.writeTo(table_name(database, f"{table}{SUCCESSOR}{write_id}")).using(fmt)
+    if destination:
+        successor = successor.option("path", _beside(destination, "staged", write_id))
+    successor.tableProperty("destination", destination).create()
     finish_overwrite(spark, database, table)
     return scan_table(spark, database, table)
 
@@ -141,14 +146,40 @@ def finish_overwrite(spark: SparkSession, database: str, table: str) -> None:
             continue
         successor = table_name(database, found.tableName)
         if destination := dict(spark.sql(f"SHOW TBLPROPERTIES {successor}").collect())["destination"]:
-            fmt = table_details(spark, successor)["provider"]
-            spark.table(successor).write.saveAsTable(table_name(database, table), fmt, "overwrite", path=destination)
-            drop_table(spark, database, found.tableName)
+            _commit_external(spark, database, table, found.tableName, destination)
         else:
             drop_table(spark, database, table)
             spark.sql(f"ALTER TABLE {successor} RENAME TO {quoted(table)}")
 
 
+def _commit_external(spark: SparkSession, database: str, table: str, successor: str, destination: str) -> None:
+    """Move the successor's folder to the destination, and describe it to the catalog under the table's name."""
+    write_id = successor.rpartition(SUCCESSOR)[2]
+    staged, replaced = (_beside(destination, purpose, write_id) for purpose in ("staged", "replaced"))
+    if exists(spark, staged):
+        try:
+            if exists(spark, destination):
+                rename(spark, destination, replaced)
+            rename(spark, staged, destination)
+        except Exception:
+            if not exists(spark, destination):
+                rename(spark, replaced, destination)
+            if not exists(spark, replaced):
+                drop_table(spark, database, successor)
+            raise
+    drop_table(spark, database, table)
+    statement = f"CREATE TABLE {table_name(database, table)} LIKE {table_name(database, successor)} LOCATION :location"
+    spark.sql(statement, {"location": destination})
+    drop_table(spark, database, successor)
+
+
+def _beside(folder: str, purpose: str, write_id: str) -> str:
+    parent, _, name = folder.rstrip("/").rpartition("/")
+    if parent.endswith(":/") or not parent:
+        raise ValueError(f"A table at the top of its store has no room beside it for staged files: {folder}")
+    return f"{parent}/_{name.replace('=', '-')}.{purpose}-{write_id}"
+
+
 def sample_copy(
     df: DataFrame, database: str, table: str, rows: int = 1000, fmt: str = DEFAULT_FORMAT
 ) -> DataFrame:

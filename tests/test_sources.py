@@ -144,6 +144,41 @@ def test_an_external_table_stays_external_and_in_place(spark, database, tmp_path
     assert left == [("t", "EXTERNAL")]
 
 
+@pytest.mark.parametrize("failing_rename", [0, 1, 2], ids=["writing", "moving the old files", "moving the new files"])
+def test_a_failed_overwrite_keeps_an_external_table_in_place(spark, database, tmp_path, monkeypatch, failing_rename):
+    def rename(*arguments, calls=iter(range(1, 9)), real=tables.rename):
+        if next(calls) == failing_rename:
+            raise OSError("made-up crash")
+        real(*arguments)
+
+    spark.range(3).write.parquet(location := f"{tmp_path}/table")
+    tables.register_files(spark, database, "t", location, "id bigint")
+    monkeypatch.setattr(tables, "rename", rename)
+    new_rows = spark.range(5, 9).where(f"assert_true(id < 8 OR {failing_rename} > 0, 'made-up crash') IS NULL")
+    with pytest.raises(Exception, match="made-up crash"):
+        tables.overwrite_table(new_rows, database, "t")
+    for readable in tables.scan_table(spark, database, "t"), spark.read.parquet(location):
+        assert_rows(readable, [(0,), (1,), (2,)])
+    assert tables.append_table(spark.range(1), database, "t").count() == 4
+
+
+@pytest.mark.parametrize("step", ["rename", "drop_table"])
+def test_a_commit_that_was_cut_off_is_finished_and_keeps_the_old_files(spark, database, tmp_path, monkeypatch, step):
+    def once_and_no_more(*arguments, real=getattr(tables, step)):
+        real(*arguments)
+        raise SystemExit
+
+    spark.range(3).write.parquet(location := f"{tmp_path}/table")
+    old_files = {path.name for path in Path(location).iterdir()}
+    tables.register_files(spark, database, "t", location, "id bigint")
+    with monkeypatch.context() as patched, pytest.raises(SystemExit):
+        patched.setattr(tables, step, once_and_no_more)
+        tables.overwrite_table(spark.range(5, 7), database, "t")
+    tables.append_table(spark.range(9, 10), database, "t")
+    assert_rows(spark.read.parquet(location), [(5,), (6,), (9,)])
+    assert {path.name for path in tmp_path.glob("_table.replaced-*/*")} == old_files
+
+
 def test_the_next_write_finishes_a_swap_that_crashed(spark, database, monkeypatch):
     def drop_and_crash(*arguments, drop=tables.drop_table):
         drop(*arguments)
