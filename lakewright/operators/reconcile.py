@@ -1,25 +1,22 @@
 """Comparing tables: by their rows, or by a compact profile that can be stored as a baseline.
 
 ``by`` names the columns that tell apart several tables held in one frame; leave it out for a single table.
+Rows are compared only where the digests of :mod:`lakewright.operators.digests` differ, so equal tables are read once
+and none of their rows is shuffled.
 """
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
-from itertools import islice
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.functions.arithmetic import exact_sum
 from lakewright.functions.logic import named, record
+from lakewright.operators.digests import Narrowed, narrow
 from lakewright.operators.expectations import CheckFailed
 from lakewright.plans.skew import repeat_rows
-from lakewright.plans.workspace import new_folder
-from lakewright.sources.files import scan_parquet
-from lakewright.sources.paths import create_folder
 
 PROFILE_SCHEMA = "table_name string, row_count bigint, null_rates map<string, double>, checksum string"
-TABLES_PER_PLAN = 64
 
 # Pinned, so that a checksum does not depend on the settings of the session that takes it.
 CHECKSUM_JSON = {
@@ -48,24 +45,6 @@ def profile_table(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def profile_catalog_tables(spark: SparkSession, names: Iterable[str], database: str | None = None) -> DataFrame:
-    """The :func:`profile_table` of each named table, by ``table_name``. Their schemas may differ.
-
-    With a ``database`` the names are looked up in it, so that tables of two databases can go by the same names.
-    Tables are profiled in groups, which keeps each plan small however many there are.
-    """
-
-    def profile(name: str) -> DataFrame:
-        table = spark.table(name if database is None else f"{database}.{name}")
-        return profile_table(table).select(F.lit(name).alias("table_name"), "*")
-
-    waiting, folder = iter(names), new_folder(spark, "profiles")
-    create_folder(spark, folder)
-    while group := [profile(name) for name in islice(waiting, TABLES_PER_PLAN)]:
-        reduce(DataFrame.unionByName, group).write.parquet(folder, "append")
-    return scan_parquet(spark, folder, PROFILE_SCHEMA)
-
-
 def require_same_schema(old: DataFrame, new: DataFrame) -> None:
     """Raise :class:`CheckFailed` unless both have the same column names and types, in the same order."""
     if old.dtypes != new.dtypes:
@@ -73,9 +52,13 @@ def require_same_schema(old: DataFrame, new: DataFrame) -> None:
         raise CheckFailed(f"The schemas differ in: {', '.join(differing) or 'column order'}", differing)
 
 
+def _narrowed(old: DataFrame, new: DataFrame, by: Sequence[str]) -> Narrowed:
+    require_same_schema(old, new)
+    return narrow(old, new, by)
+
+
 def _occurrences(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each distinct row with how often each side has it. One shuffle serves both directions."""
-    require_same_schema(old, new)
     both = old.withColumn("_is_old", F.lit(True)).union(new.withColumn("_is_old", F.lit(False)))
     is_old = F.col("_is_old")
     return both.groupBy(*map(named, old.columns)).agg(
@@ -83,41 +66,39 @@ def _occurrences(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def symmetric_diff(old: DataFrame, new: DataFrame) -> DataFrame:
+def symmetric_diff(old: DataFrame, new: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The rows that one side has more often than the other, as often as it has them more, with ``side``.
 
     Null equals null, and a changed row appears once in each version.
     """
+    old, new, _ = _narrowed(old, new, by)
     surplus = F.col("_old") - F.col("_new")
     side = F.when(surplus > 0, "old").otherwise("new")
     differing = _occurrences(old, new).where(surplus != 0)
     return repeat_rows(differing.select("*", side.alias("side"), F.abs(surplus).alias("_n")), "_n").drop("_old", "_new")
 
 
-def missing_rows(old: DataFrame, new: DataFrame) -> DataFrame:
+def missing_rows(old: DataFrame, new: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The rows of ``old`` that ``new`` lacks, counting repeats."""
+    old, new, _ = _narrowed(old, new, by)
     surplus = _occurrences(old, new).withColumn("_n", F.col("_old") - F.col("_new")).drop("_old", "_new")
     return repeat_rows(surplus.where(F.col("_n") > 0), "_n")
 
 
 def count_missing(old: DataFrame, new: DataFrame) -> DataFrame:
     """One row with the number of :func:`missing_rows`. A surplus of other rows does not make up for them."""
+    old, new, _ = _narrowed(old, new, ())
     lacking = F.greatest(F.col("_old") - F.col("_new"), F.lit(0))
     return _occurrences(old, new).agg(F.coalesce(F.sum(lacking), F.lit(0)).alias("missing"))
 
 
 def table_parity(old: DataFrame, new: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Both row counts, the size of the :func:`symmetric_diff`, and whether that is empty."""
-
-    def total(count: Column) -> Column:
-        return F.coalesce(F.sum(count), F.lit(0))
-
-    counts = _occurrences(old, new).groupBy(*by).agg(
-        total(F.col("_old")).alias("old_rows"),
-        total(F.col("_new")).alias("new_rows"),
-        total(F.abs(F.col("_old") - F.col("_new"))).alias("differing_rows"),
-    )
-    return counts.withColumn("passed", F.col("differing_rows") == 0)
+    old, new, counts = _narrowed(old, new, by)
+    differences = _occurrences(old, new).select(*by, F.abs(F.col("_old") - F.col("_new")).alias("differing_rows"))
+    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("old_rows", "new_rows", "differing_rows"))
+    totals = counts.unionByName(differences, allowMissingColumns=True).groupBy(*by).agg(*sums)
+    return totals.withColumn("passed", F.col("differing_rows") == 0)
 
 
 def column_drift(old: DataFrame, new: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -11,18 +11,15 @@ from pyspark.sql import functions as F
 from lakewright.functions.casts import as_type
 from lakewright.functions.logic import first_match, holds, record
 from lakewright.operators.expectations import enforce
-from lakewright.operators.reconcile import PROFILE_SCHEMA, profile_catalog_tables
+from lakewright.operators.reconcile import PROFILE_SCHEMA
+from lakewright.parity.profiling import profile_listed_tables
 from lakewright.plans.skew import skew_join
 from lakewright.plans.workspace import materialize_if_large
-from lakewright.sources.files import scan_json, write_json
+from lakewright.sources.files import write_json
+from lakewright.sources.landing import scan_delivery
 
 BASELINE_SCHEMA = f"{PROFILE_SCHEMA}, row_count_tol bigint, null_rate_tol double"
 OUTPUT_LIST_SCHEMA = "file_path string, tables array<string>"
-# On a local disk Spark keeps a checksum beside each file that it writes, and would refuse one that was edited.
-WITHOUT_LOCAL_CHECKSUMS = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
 TOLERANCES = ("row_count_tol", "null_rate_tol")
 
 
@@ -34,7 +31,7 @@ def store_baseline(profiles: DataFrame, target: str) -> DataFrame:
 
 def read_baseline(spark: SparkSession, path: str) -> DataFrame:
     """A stored, edited or hand-written baseline."""
-    return scan_json(spark, path, BASELINE_SCHEMA, **WITHOUT_LOCAL_CHECKSUMS)
+    return scan_delivery(spark, path, BASELINE_SCHEMA, "json")
 
 
 def declared_outputs(notebooks: DataFrame, workloads: DataFrame) -> DataFrame:
@@ -167,19 +164,18 @@ def catalog_parity_reports(
     row_count_tol: int = 0,
     null_rate_tol: float = 0.0,
     with_checksum: bool = True,
+    progress: str | None = None,
 ) -> DataFrame:
     """The :func:`parity_rollup` of notebooks that name the catalog ``tables`` which they write.
 
     Each named table that has a baseline is measured once, in ``database`` if one is given. One that does not exist
-    counts as empty, and one without a baseline is not evaluated.
+    counts as empty, and one without a baseline is not evaluated. With the ``progress`` folder of an interrupted run,
+    only the tables that it did not get to are measured.
     """
-    spark = notebooks.sparkSession
     settings = {"row_count_tol": row_count_tol, "null_rate_tol": null_rate_tol, "with_checksum": with_checksum}
     each_table = F.posexplode_outer("tables").alias("output_index", "table_name")
     listed = notebooks.select("notebook_id", "file_path", each_table)
     outputs = listed.withColumns({name: F.lit(value) for name, value in settings.items()})
 
     wanted = outputs.select("table_name").distinct().join(baseline, "table_name", "semi")
-    prefix = "" if database is None else f"{database}."
-    names = (name for (name,) in wanted.collect() if spark.catalog.tableExists(prefix + name))
-    return parity_rollup(compare_to_baseline(outputs, baseline, profile_catalog_tables(spark, names, database)))
+    return parity_rollup(compare_to_baseline(outputs, baseline, profile_listed_tables(wanted, database, progress)))

@@ -25,7 +25,7 @@ def ab_missing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A row is returned as often as the old run has it more often.
     """
-    return missing_rows(*load_sides(spark, data_dir))
+    return missing_rows(*load_sides(spark, data_dir), ["table_name"])
 
 
 def ab_symmetric_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def ab_symmetric_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``side`` names the run that has the surplus, so a changed row appears once in each version.
     """
-    return symmetric_diff(*load_sides(spark, data_dir))
+    return symmetric_diff(*load_sides(spark, data_dir), ["table_name"])
 
 
 def ab_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:

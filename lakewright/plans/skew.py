@@ -65,14 +65,23 @@ def merge_join(left: DataFrame, right: DataFrame, on: str | list[str], how: str
     return left.join(right.hint("merge"), on, how)
 
 
-def hot_keys(rows: DataFrame, key: Column) -> dict:
-    """The values of ``key`` that are too frequent for one task, with the number of parts that each needs."""
+def hot_keys(rows: DataFrame, key: Column, parts: int | None = None) -> dict:
+    """The values of ``key`` that are too frequent for one of ``parts`` equal parts, with the number that each needs.
+
+    By default a part is sized for one task.
+    """
     sketch = F.call_function("approx_top_k", key, F.lit(HOT_KEYS), F.lit(4 * HOT_KEYS))
     total, frequent = rows.agg(F.count("*"), sketch).first()
-    part_size = max(PART_OF_A_SHARE * total / task_count(rows.sparkSession), 1)
+    part_size = max(total / (parts or task_count(rows.sparkSession) / PART_OF_A_SHARE), 1)
     return {value: math.ceil(count / part_size) for value, count in frequent if count > part_size}
 
 
+def parts_of(key: Column, hot: dict[int, int]) -> Column:
+    """The number of parts that :func:`hot_keys` has given a value of a 64-bit ``key``, else 1."""
+    parts_by_key = F.expr(f"map({', '.join(f'{value}L, {parts}' for value, parts in hot.items())})")
+    return F.coalesce(parts_by_key[key], F.lit(1)) if hot else F.lit(1)
+
+
 def _key_hash(df: DataFrame, on: Sequence[str]) -> Column:
     """One number for a join key that is the same on both sides, even if their types differ."""
     return F.xxhash64(*(F.col(name).try_cast(df.schema[name].dataType) for name in on))
@@ -84,8 +93,7 @@ def _salted(
     """Deal one side's hot keys into their parts and copy the other side's to each; name the added join columns."""
     if not hot:
         return dealt, copied, []
-    parts_by_key = F.expr(f"map({', '.join(f'{value}L, {parts}' for value, parts in hot.items())})")
-    parts = F.coalesce(parts_by_key[key], F.lit(1))
+    parts = parts_of(key, hot)
     return (
         dealt.withColumn(salt, F.pmod(F.hash(*split_by), parts)),
         copied.withColumn(salt, F.explode(F.sequence(F.lit(0), parts - 1))),

@@ -1,18 +1,24 @@
 """Row-for-row comparisons, profiles and baselines."""
 
 import hashlib
+import random
 import zlib
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from lakewright.operators import reconcile
+from lakewright.operators.digests import narrow
 from lakewright.operators.expectations import CheckFailed
 from lakewright.parity.baselines import BASELINE_SCHEMA, enforce_baseline, parity_reports
+from lakewright.parity.profiling import profile_catalog_tables, profile_listed_tables
 from lakewright.parity.runs import enforce_run_parity
+from lakewright.sources.tables import append_table, register_files
 from tests.sample_notebooks import notebook_table
-from tests.support import assert_rows, frame, rows, settings
+from tests.support import assert_rows, frame, physical_plan, rows, settings, write_tree
 
 PAIRS = "table_name string, n int"
 
@@ -31,6 +37,62 @@ def test_differences_count_repeats_and_take_nulls_as_equal(sides):
     assert rows(reconcile.table_parity(*(side.limit(0) for side in sides))) == [(0, 0, 0, True)]
 
 
+def test_equal_tables_shuffle_only_digests(spark):
+    old = spark.range(50_000).selectExpr("id", "repeat(id, 20) AS text")
+    assert narrow(old, old.repartition(3)).counts.count() == 64
+    assert "text" not in physical_plan(reconcile.table_parity(old, old.repartition(3)))
+
+
+def test_only_the_buckets_that_differ_are_compared_row_by_row(spark, no_broadcast):
+    old = spark.range(40_000).selectExpr("if(id < 30000, -1, id % 500) AS table_name", "id")
+    new = old.where("id != 7 AND table_name != 3")
+    left = dict(rows(narrow(old, new, ["table_name"]).old.groupBy("table_name").count()))
+    assert left[3] == 20 and sum(left.values()) < 3_000
+    failed = reconcile.table_parity(old, new, ["table_name"]).where("NOT passed")
+    assert_rows(failed, [(-1, 30_000, 29_999, 1, False), (3, 20, 0, 20, False)])
+
+
+def test_digests_tell_apart_rows_that_sparks_own_hash_confuses(spark):
+    schema = "n int, a int, b int, lists array<array<int>>, pair struct<x: int, y: int>, tags map<string, int>"
+    twins = [
+        ({"a": 1}, {"b": 1}),
+        ({"lists": [[1], [2]]}, {"lists": [[1, 2]]}),
+        ({"lists": [[1, None]]}, {"lists": [[None, 1]]}),
+        ({"lists": []}, {}),
+        ({"pair": {"x": 1}}, {"pair": {"y": 1}}),
+        ({"tags": [("k", None)]}, {"tags": [("k", 1)]}),
+    ]
+    old, new = (frame(spark, schema, [pair[side] | {"n": n} for n, pair in enumerate(twins)]) for side in (0, 1))
+    assert rows(reconcile.table_parity(old, new, ["n"]), "differing_rows") == [(2,)] * len(twins)
+
+
+def test_differences_are_those_of_counting_every_row(spark):
+    draw = random.Random(1)
+    old = [(draw.choice(["a", "b", None]), draw.choice([None, *range(300)])) for _ in range(2_000)]
+    new = old[9:] + old[20:25] + [("c", 1)]
+    lost, gained = (list((Counter(a) - Counter(b)).elements()) for a, b in ((old, new), (new, old)))
+    found = reconcile.symmetric_diff(frame(spark, PAIRS, old), frame(spark, PAIRS, new))
+    assert_rows(found, [*((*row, "old") for row in lost), *((*row, "new") for row in gained)])
+
+
+def test_a_rerun_profiles_only_the_tables_that_are_left(spark, database, tmp_path):
+    def profiled(*names: str):
+        listed = frame(spark, "table_name string", [(name,) for name in names])
+        return profile_listed_tables(listed, database, f"{tmp_path}/progress", tables_per_plan=2)
+
+    for name in "abd":
+        append_table(spark.range(2), database, name)
+    # The table's only file is made up so as not to be Parquet.
+    register_files(spark, database, "c", write_tree(tmp_path / "c", {"part": "not Parquet"}), "id bigint")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        profiled(*"dcba")
+    for name in "ad":
+        append_table(spark.range(5), database, name)
+    assert_rows(profiled("a", "d", "d", "absent").select("table_name", "row_count"), [("a", 2), ("d", 7)])
+    with pytest.raises(AnalysisException, match="absent"):
+        profile_catalog_tables(spark, ["absent"], database)
+
+
 def test_drift_tells_changed_values_from_lost_rows(sides):
     expected = [("table_name", 2, 0, 0), ("n", 3, 1, 1)]
     assert_rows(reconcile.column_drift(*sides), expected)
