@@ -1,24 +1,23 @@
 """How many of the edits that a notebook needed were made, and how much of it a trial run executed."""
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.functions.arithmetic import rounded_ratio
 from lakewright.functions.logic import first_match, holds, let, record
 from lakewright.notebooks.ansi import ANSI_OFF, CONSTRUCTS
-from lakewright.notebooks.cells import cell_rows, is_executable, is_readable, logical, with_cells
+from lakewright.notebooks.cells import cells_of, is_executable, logical, with_cells
 from lakewright.notebooks.mapping import LEGACY_CATALOG
 from lakewright.notebooks.references import legacy_forms, reference_key
-from lakewright.notebooks.search import find_sites
-from lakewright.operators.selection import where_costly
-from lakewright.plans.skew import merge_join
-from lakewright.sources.files import scan_json
+from lakewright.notebooks.search import sites_in
+from lakewright.operators.selection import with_present
+from lakewright.sources.landing import scan_delivery
 
 CATEGORIES = ("ansi", "metastore")
 SITE_PLACE = ("cell_index", "line_index", "column_index")
-SITE_COLUMNS = (*SITE_PLACE, "site_key", "category", "snippet")
 RUN_OUTCOME_SCHEMA = "file_path string, result_state string, error_text string, first_failing_cell int"
 
 
@@ -27,83 +26,96 @@ def coverage(done: Column, due: Column) -> Column:
     return F.coalesce(rounded_ratio(done, due, 4), F.lit(1.0))
 
 
-def capped_residuals() -> Column:
-    """Window: whether a migrated site is among the first n of its key, n being the original's count of it.
+def capped_residuals(required: Column, remaining: Column) -> Column:
+    """Of each ``site_key``, the first of the ``remaining`` sites, as many as the ``required`` ones have of it.
 
-    The original's sites come first and each adds one to a budget, which the migrated sites then spend.
+    Both lists are sorted into one, in which a key's run of required sites is the budget for the run that follows it.
     """
-    in_order = Window.partitionBy("notebook_id", "site_key").orderBy("migrated", *SITE_PLACE)
-    return F.sum(F.when(F.col("migrated"), -1).otherwise(1)).over(in_order) >= 0
 
+    def tagged(sites: Column, is_remaining: bool) -> Column:
+        return F.transform(sites, lambda site: record(run=record(key=site["site_key"], late=is_remaining), site=site))
 
-def sites_of_both_texts(notebooks: DataFrame, legacy_catalog: str = LEGACY_CATALOG) -> DataFrame:
-    """The sites of each original and ``migrated`` text by ``category``, and which are ``residual``.
+    def spend(ordered: Column) -> Column:
+        def if_first(item: Column, at: Column) -> Column:
+            return F.when(~item["run"].eqNullSafe(F.get(ordered, at - 1)["run"]), at)
+
+        def within_budget(starts: Column) -> Column:
+            def of_run(start: Column, number: Column) -> Column:
+                has_budget = F.get(ordered, start - 1)["run"]["key"] == F.get(ordered, start)["run"]["key"]
+                length = F.least(F.get(starts, number + 1) - start, start - F.get(starts, number - 1))
+                return F.when(has_budget, F.slice(ordered, start + 1, length)["site"])
+
+            return F.flatten(F.array_compact(F.transform(starts, of_run)))
+
+        return let(F.array_append(F.array_compact(F.transform(ordered, if_first)), F.size(ordered)), within_budget)
+
+    return let(F.sort_array(F.concat(tagged(required, False), tagged(remaining, True))), spend)
+
+
+@cache
+def compared_texts(legacy_catalog: str = LEGACY_CATALOG) -> Column:
+    """A notebook's required sites by category and its ``residual_sites``; null unless both its texts are readable.
 
     Turning ANSI mode off resolves every ANSI site; otherwise all those in the migrated text are left. Of
     its legacy references, only as many count as the original had of the same table.
     """
     forms = legacy_forms(legacy_catalog)
-    texts = F.array(
-        record(migrated=False, content=F.col("source_text")), record(migrated=True, content=F.col("migrated_text"))
-    )
-    versions = notebooks.select("notebook_id", "file_path", F.inline(texts))
-    found = find_sites(cell_rows(versions, "migrated", text_column="content"), [*CONSTRUCTS, *forms, ANSI_OFF])
-
-    pattern, migrated = F.col("pattern"), F.col("migrated")
-    is_reference, is_flag = pattern.isin([form.name for form in forms]), pattern == ANSI_OFF.name
-    sites = found.select(
-        "notebook_id",
-        migrated,
-        *SITE_PLACE,
-        F.when(is_reference, reference_key(F.col("matched_text"))).otherwise(pattern).alias("site_key"),
-        first_match([(is_reference, "metastore"), (is_flag, "flag")], "ansi").alias("category"),
-        F.when(migrated, F.col("snippet")).alias("snippet"),
-    )
-    category = F.col("category")
-    ansi_off = F.bool_or(migrated & (category == "flag")).over(Window.partitionBy("notebook_id"))
-    still_open = [(category == "ansi", ~F.col("ansi_off")), (category == "metastore", capped_residuals())]
-    return sites.withColumn("ansi_off", ansi_off).withColumn("residual", migrated & first_match(still_open, False))
 
+    def categorized(site: Column) -> Column:
+        is_reference = site["pattern"].isin([form.name for form in forms])
+        return record(
+            **{name: site[name] for name in SITE_PLACE},
+            site_key=F.when(is_reference, reference_key(site["matched_text"])).otherwise(site["pattern"]),
+            category=first_match([(is_reference, "metastore"), (site["pattern"] == ANSI_OFF.name, "flag")], "ansi"),
+            snippet=site["snippet"],
+        )
 
-def _comparable(notebooks: DataFrame) -> DataFrame:
-    return where_costly(notebooks, is_readable("source_text") & is_readable("migrated_text"))
+    def sites_of_text(text: Column) -> Column:
+        return F.transform(sites_in(cells_of(text), [*CONSTRUCTS, *forms, ANSI_OFF]), categorized)
+
+    def compare(both: Column) -> Column:
+        original, migrated = both[0], both[1]
+        ansi = F.when(F.array_contains(migrated["category"], "flag"), F.array()).otherwise(_of(migrated, "ansi"))
+        references = capped_residuals(_of(original, "metastore"), _of(migrated, "metastore"))
+        required = {f"{name}_required": F.size(_of(original, name)) for name in CATEGORIES}
+        compared = record(**required, residual_sites=F.sort_array(F.concat(ansi, references)))
+        return F.when(original.isNotNull() & migrated.isNotNull(), compared)
+
+    return let(F.transform(F.array("source_text", "migrated_text"), sites_of_text), compare)
 
 
 def residual_sites(notebooks: DataFrame, legacy_catalog: str = LEGACY_CATALOG) -> DataFrame:
     """The sites that are left to fix by hand, in the notebooks of which both texts are readable."""
-    sites = sites_of_both_texts(_comparable(notebooks), legacy_catalog)
-    return sites.where("residual").select("notebook_id", *SITE_COLUMNS)
+    return change_coverage(notebooks, legacy_catalog).select("notebook_id", F.inline("residual_sites"))
 
 
 def change_coverage(notebooks: DataFrame, legacy_catalog: str = LEGACY_CATALOG) -> DataFrame:
-    """A nested report per notebook with two readable texts: figures by category, and ``residual_sites``."""
-    category, original, residual = F.col("category"), ~F.col("migrated"), F.col("residual")
-    tallies = (
-        sites_of_both_texts(notebooks, legacy_catalog)
-        .groupBy("notebook_id")
-        .agg(
-            *(F.count_if(original & (category == name)).alias(f"{name}_required") for name in CATEGORIES),
-            *(F.count_if(residual & (category == name)).alias(f"{name}_residual") for name in CATEGORIES),
-            F.sort_array(F.collect_list(F.when(residual, F.struct(*SITE_COLUMNS)))).alias("residual_sites"),
-        )
-    )
+    """A nested report per notebook with two readable texts: figures by category, and ``residual_sites``.
+
+    It is worked out within the notebook's row, so each text is parsed once and nothing is shuffled.
+    """
     return (
-        merge_join(_comparable(notebooks), tallies, "notebook_id", "left")
-        .fillna(0)
+        with_present(notebooks, "compared", compared_texts(legacy_catalog))
+        .select("notebook_id", "file_path", "compared.*")
+        .withColumns({f"{name}_residual": F.size(_of(F.col("residual_sites"), name)) for name in CATEGORIES})
         .select(
             "notebook_id",
             "file_path",
             *(_figures([name]).alias(name) for name in CATEGORIES),
             _figures(CATEGORIES).alias("overall"),
-            F.coalesce("residual_sites", F.array()).alias("residual_sites"),
+            "residual_sites",
         )
     )
 
 
+def _of(sites: Column, category: str) -> Column:
+    return F.filter(sites, lambda site: site["category"] == category)
+
+
 def _figures(categories: Sequence[str]) -> Column:
     """Counts are pooled first, so new sites in one category cancel resolved ones in another."""
-    required = sum(F.col(f"{name}_required") for name in categories)
-    residual = sum(F.col(f"{name}_residual") for name in categories)
+    required = sum(F.col(f"{name}_required") for name in categories).cast("bigint")
+    residual = sum(F.col(f"{name}_residual") for name in categories).cast("bigint")
     resolved = F.greatest(required - residual, F.lit(0))
     return record(required=required, residual=residual, resolved=resolved, coverage=coverage(resolved, required))
 
@@ -116,7 +128,7 @@ def coverage_by_category(reports: DataFrame) -> DataFrame:
 
 def read_run_outcomes(spark: SparkSession, path: str) -> DataFrame:
     """The ``last_run`` of each ``file_path``, from the JSON Lines that a scheduler reports its trial runs in."""
-    outcomes = scan_json(spark, path, RUN_OUTCOME_SCHEMA)
+    outcomes = scan_delivery(spark, path, RUN_OUTCOME_SCHEMA, "json")
     return outcomes.select("file_path", F.struct(*outcomes.drop("file_path").columns).alias("last_run"))
 
 

@@ -16,6 +16,7 @@ from lakewright.parity.baselines import catalog_parity_reports, parity_reports
 from lakewright.plans.parallelism import run_together
 from lakewright.plans.skew import merge_join
 from lakewright.sources.files import scan_json, store_json, write_json
+from lakewright.sources.landing import scan_delivery
 from lakewright.sources.paths import exists
 
 # What scoring reads of each kind of report.
@@ -36,14 +37,20 @@ def write_reports(
 
 
 def sign_off(
-    notebooks: DataFrame, baseline: DataFrame, folder: str, database: str | None = None, gate: float = 1.0
+    notebooks: DataFrame,
+    baseline: DataFrame,
+    folder: str,
+    database: str | None = None,
+    gate: float = 1.0,
+    progress: str | None = None,
 ) -> DataFrame:
     """Write all reports and the scorecards of notebooks that name the catalog ``tables`` which they write.
 
-    Returns the scorecards, each with its distinct ``failed_tables`` in order.
+    Returns the scorecards, each with its distinct ``failed_tables`` in order. With the ``progress`` folder of an
+    interrupted sign-off, the tables that it has measured are not read again.
     """
     spark, declaring = notebooks.sparkSession, notebooks.where(F.isnotnull("tables"))
-    _write_reports(notebooks, lambda: catalog_parity_reports(declaring, baseline, database), folder)
+    _write_reports(notebooks, lambda: catalog_parity_reports(declaring, baseline, database, progress=progress), folder)
     verdicts = scan_json(spark, f"{folder}/parity", TABLE_VERDICT_SCHEMA)
     cards = merge_join(score_reports(spark, folder, gate), verdicts, "notebook_id", "left")
     failed = F.coalesce(F.filter("tables", lambda table: table["verdict"] == "fail")["table_name"], F.array())
@@ -70,18 +77,29 @@ def scorecards(change: DataFrame, runs: DataFrame, parity: DataFrame, gate: floa
     reports = stacked.groupBy("notebook_id").agg(
         *(F.min(name).alias(name) for name in ("file_path", "overall", "succeeded", "coverage", "parity"))
     )
-    verdict = F.coalesce("parity", F.lit("not_evaluated"))
-    ran, change_ok = holds(F.col("succeeded")), holds(F.col("overall.coverage") >= gate)
-    return reports.select(
+    figures = reports.select(
         "notebook_id",
         "file_path",
         F.col("overall.coverage").alias("change_coverage"),
         F.col("coverage").alias("execution_coverage"),
-        ran.alias("ran"),
-        verdict.alias("parity"),
-        (verdict != "not_evaluated").alias("parity_evaluated"),
-        change_ok.alias("change_ok"),
-        (ran & change_ok & (verdict != "fail")).alias("passed"),
+        F.col("succeeded").alias("ran"),
+        "parity",
+    )
+    return with_verdicts(figures, gate)
+
+
+def with_verdicts(figures: DataFrame, gate: float) -> DataFrame:
+    """Judge rows by their ``change_coverage``, ``ran`` and ``parity``, each of which is null without its report."""
+    verdict = F.coalesce("parity", F.lit("not_evaluated"))
+    ran, change_ok = holds(F.col("ran")), holds(F.col("change_coverage") >= gate)
+    return figures.withColumns(
+        {
+            "ran": ran,
+            "parity": verdict,
+            "parity_evaluated": verdict != "not_evaluated",
+            "change_ok": change_ok,
+            "passed": ran & change_ok & (verdict != "fail"),
+        }
     )
 
 
@@ -126,7 +144,5 @@ def _read_reports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     present = [kind for kind in REPORT_SCHEMAS if exists(spark, f"{folder}/{kind}")]
     if not present:
         raise FileNotFoundError(f"There are no reports in {folder}")
-    return {
-        kind: scan_json(spark, f"{folder}/{kind}", schema) if kind in present else spark.createDataFrame([], schema)
-        for kind, schema in REPORT_SCHEMAS.items()
-    }
+    absent = {kind: spark.createDataFrame([], REPORT_SCHEMAS[kind]) for kind in REPORT_SCHEMAS if kind not in present}
+    return absent | {kind: scan_delivery(spark, f"{folder}/{kind}", REPORT_SCHEMAS[kind], "json") for kind in present}

@@ -42,7 +42,11 @@ def parse_cells(text_column: str = "source_text") -> Column:
 
     In a cell's ``text`` every line ends in LF, so a cell without lines is the empty string.
     """
-    text = F.col(text_column)
+    return cells_of(F.col(text_column))
+
+
+def cells_of(text: Column) -> Column:
+    """:func:`parse_cells` for any text in the format of the row's ``file_path``."""
     sql_file = F.array(record(cell_index=0, cell_language="sql", text=_terminated(text)))
     formats = [(has_extension(".sql"), sql_file), (has_extension(".ipynb"), _json_cells(text))]
     return F.when(text.isNotNull(), first_match(formats, _exported_cells(text)))

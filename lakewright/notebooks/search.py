@@ -83,9 +83,9 @@ def code_lines(cells: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
     return candidate_lines(cells.where(language != "md"), patterns).where(has_code(F.col("line"), language))
 
 
-def snippet() -> Column:
-    """The start of the trimmed ``line``, for showing in a finding."""
-    return F.substring(strip(F.col("line")), 1, SNIPPET_LENGTH).alias("snippet")
+def snippet(line: Column | str = "line") -> Column:
+    """The start of the trimmed line, for showing in a finding."""
+    return F.substring(strip(line), 1, SNIPPET_LENGTH).alias("snippet")
 
 
 def find_sites(cells: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
@@ -96,8 +96,7 @@ def find_sites(cells: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
     """
 
     def search(pattern: Pattern) -> Column:
-        marked = F.regexp_replace("line", pattern.compiled, F.lit(f"{MARK}$0{MARK}"))
-        return F.when(pattern.may_match, record(pattern=pattern.name, marked=marked))
+        return F.when(pattern.may_match, _marked("line", pattern))
 
     place = [*cells.drop("text").columns, "line_index"]
     return (
@@ -109,6 +108,46 @@ def find_sites(cells: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
     )
 
 
+def sites_in(cells: Column, patterns: Sequence[Pattern]) -> Column:
+    """What :func:`find_sites` finds in a list of cells, as a list within the notebook's own row."""
+
+    def of_cell(cell: Column) -> Column:
+        def of_line(forms: Column, line_index: Column) -> Column:
+            folded = forms["folded"]
+            sites = let(logical(forms["physical"]), lambda line: _line_sites(cell, line_index, line, folded, patterns))
+            return F.when(any_of(pattern.hinted_in(folded) for pattern in patterns), sites)
+
+        physical, folded = F.split(cell["text"], "\n"), F.split(fold(cell["text"]), "\n")
+        lines = F.zip_with(physical, folded, lambda first, second: record(physical=first, folded=second))
+        return F.flatten(F.array_compact(F.transform(lines, of_line)))
+
+    return F.flatten(F.transform(F.filter(cells, lambda cell: cell["cell_language"] != "md"), of_cell))
+
+
+def sites_of(sites: Column, patterns: Sequence[Pattern]) -> Column:
+    """Those of :func:`sites_in` that one of the patterns has found."""
+    return F.filter(sites, lambda site: site["pattern"].isin([pattern.name for pattern in patterns]))
+
+
+def _line_sites(cell: Column, line_index: Column, line: Column, folded: Column, patterns: Sequence[Pattern]) -> Column:
+    def is_in_code(search: Column) -> Column:
+        return search["marked"].contains(MARK) & has_code(line, cell["cell_language"])
+
+    def sites(search: Column, shown: Column) -> Column:
+        def site(match: Column) -> Column:
+            place = {"cell_index": cell["cell_index"], "line_index": line_index, "column_index": match["column_index"]}
+            return record(**place, pattern=search["pattern"], matched_text=match["matched_text"], snippet=shown)
+
+        return F.transform(_marked_matches(search["marked"]), site)
+
+    searches = F.filter(F.array(*(F.when(p.hinted_in(folded), _marked(line, p)) for p in patterns)), is_in_code)
+    return F.flatten(F.transform(searches, lambda search: let(snippet(line), lambda shown: sites(search, shown))))
+
+
+def _marked(line: Column | str, pattern: Pattern) -> Column:
+    return record(pattern=pattern.name, marked=F.regexp_replace(line, pattern.compiled, F.lit(f"{MARK}$0{MARK}")))
+
+
 def _marked_matches(line: Column) -> Column:
     """The ``(column_index, matched_text)`` of each pair of marks, in time linear in the length of the line."""
     first_mark = F.array(F.instr(line, MARK) - 1)

@@ -6,10 +6,15 @@ import pytest
 
 from lakewright.migration.coverage import change_coverage, execution_coverage, residual_sites
 from lakewright.migration.migrate import migrate_notebooks
-from lakewright.migration.scorecards import score_reports, summarize_batch
+from lakewright.migration.rollup import roll_up_reports
+from lakewright.migration.scorecards import score_reports, sign_off, summarize_batch
 from lakewright.notebooks.ansi import ANSI_OFF_LINE
+from lakewright.operators.expectations import CheckFailed
+from lakewright.parity.profiling import profile_catalog_tables
+from lakewright.sources.files import store_parquet
+from lakewright.sources.tables import append_table, drop_table
 from tests.sample_notebooks import WITH_LEGACY_NAMES, export, harbour_mapping, notebook_table, sql_cell
-from tests.support import assert_rows, read_json, read_tree, rows, write_tree
+from tests.support import assert_rows, physical_plan, read_json, read_tree, rows, write_tree
 
 A, B = "hive_metastore.db.a", "hive_metastore.db.b"
 
@@ -36,6 +41,12 @@ def test_only_as_many_references_are_left_as_the_original_had(spark):
     assert_rows(residual_sites(notebooks).select("line_index", "column_index", "site_key"), [(1, 0, A), (2, 0, A)])
 
 
+@pytest.mark.parametrize("job", [change_coverage, residual_sites])
+def test_coverage_takes_one_scan_and_no_shuffle(spark, tmp_path, job):
+    plan = physical_plan(job(store_parquet(notebook_table(spark, A), f"{tmp_path}/notebooks")))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 0)
+
+
 def test_a_failed_run_executed_the_cells_before_the_failing_one(spark):
     text = export("# header\n# MAGIC %md\n# MAGIC Title", "x = 1", sql_cell("SELECT 1"), "")
     cases = {
@@ -90,3 +101,47 @@ def test_a_lower_gate_lets_more_notebooks_pass(spark, reports):
 def test_a_folder_without_reports_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         score_reports(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        roll_up_reports(spark, write_tree(tmp_path, {"notes.json": "{}"}), f"{tmp_path}/out")
+
+
+def test_documents_are_scored_under_the_names_of_their_files(spark, tmp_path):
+    ran, complete = {"runs": True, "execution_coverage": 1}, {"overall": {"coverage": 1.0}, "further": [1]}
+    documents = {
+        **{"_a é.py.change.json": complete, "_a é.py.run.json": ran},
+        **{".b.change.json": {"overall": {"coverage": 0.9}}, ".b.run.json": ran, ".b.parity.json": {"parity": "pass"}},
+        "c.run.run.json": {"runs": False, "execution_coverage": 0.25, "error": "boom", "first_failing_cell": 2},
+        **{"old/c.run.change.json": complete, "summary.json": []},
+    }
+    folder = write_tree(tmp_path, {name: json.dumps(document, indent=2) for name, document in documents.items()})
+    roll_up_reports(spark, folder, f"{tmp_path}/out")
+    assert [tuple(card.values()) for card in read_json(tmp_path / "out/scorecards")] == [
+        (".b", 0.9, 1.0, True, None, None, "pass", True, False, False),
+        ("c.run", None, 0.25, False, 2, "boom", "not_evaluated", False, False, False),
+        ("_a é.py", 1.0, 1.0, True, None, None, "not_evaluated", False, True, True),
+    ]
+    roll_up_reports(spark, folder, f"{tmp_path}/lenient", gate=0.9)
+    assert list(read_json(tmp_path / "lenient/summary")[0].values()) == [0.9, 3, 2, 66.7, 0.95, 0.75]
+
+
+def test_a_damaged_document_fails_the_rollup_by_name(spark, tmp_path):
+    # The damage is made up for the test.
+    texts = '{"runs": true}', '{"runs": ', '{"runs": "yes"}', ""
+    files = {f"{name}.run.json": text for name, text in zip("abcd", texts)}
+    with pytest.raises(CheckFailed) as failure:
+        roll_up_reports(spark, write_tree(tmp_path, files), f"{tmp_path}/out")
+    assert failure.value.failures == ["b.run.json", "c.run.json", "d.run.json"]
+
+
+def test_a_sign_off_fails_the_notebooks_whose_tables_changed_or_are_gone(spark, database, tmp_path):
+    for name in "same", "changed", "gone":
+        append_table(spark.range(3), database, name)
+    baseline = profile_catalog_tables(spark, ["same", "changed", "gone"], database)
+    append_table(spark.range(1), database, "changed")
+    drop_table(spark, database, "gone")
+    finished = {"source_text": "", "migrated_text": "", "last_run": ("SUCCESS", None, None)}
+    listed = notebook_table(spark, *(finished | {"file_path": names} for names in ("same", "gone,changed,gone", "new")))
+    notebooks = listed.selectExpr("*", "split(file_path, ',') AS tables")
+    cards = sign_off(notebooks, baseline, str(tmp_path), database).orderBy("notebook_id")
+    expected = [([], "pass", True), (["changed", "gone"], "fail", False), ([], "not_evaluated", True)]
+    assert rows(cards, "failed_tables", "parity", "passed") == expected
