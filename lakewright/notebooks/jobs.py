@@ -8,12 +8,14 @@ A rewrite puts the new .py files under ``target/sources``, laid out like the ori
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakewright.notebooks.ansi import detect_ansi_sites, inject_setting_cell, rewrite_casts
 from lakewright.notebooks.cells import unreadable
 from lakewright.notebooks.corpus import write_sources
 from lakewright.notebooks.references import draft_mapping, unmapped_refs
 from lakewright.notebooks.renaming import remap_table_refs
+from lakewright.notebooks.retirement import plan_flag_retirement
 from lakewright.plans.parallelism import run_together
 from lakewright.plans.workspace import materialize
 from lakewright.sources.files import store_json, store_parquet, write_csv, write_json
@@ -54,6 +56,22 @@ def remediate_with_flag(notebooks: DataFrame, target: str | None = None) -> Data
     return publish_sources(notebooks, inject_setting_cell(notebooks), target)
 
 
+def retire_flag(notebooks: DataFrame, target: str | None = None) -> DataFrame:
+    """Remove the lines that turn ANSI mode off from the .py notebooks that can do without.
+
+    ``target/changes`` lists every removed or changed line for review, and ``target/kept`` the notebooks that still have
+    the flag, with the sites to fix by hand. Those in other formats are among them, even if they have no such site.
+    """
+    report = publish_sources(notebooks, plan_flag_retirement(notebooks), target)
+    if target is not None:
+        writes = [
+            lambda: write_json(report.select("notebook_id", "file_path", F.inline("changes")), f"{target}/changes"),
+            lambda: write_json(report.where(F.isnull("new_text")).drop("new_text", "changes"), f"{target}/kept"),
+        ]
+        run_together(notebooks.sparkSession, writes)
+    return report
+
+
 def remap_references(notebooks: DataFrame, mapping: DataFrame, target: str | None = None) -> DataFrame:
     """Rename the mapped legacy tables. The unmapped ones stay, and are listed in ``target/unmapped``."""
     if target is None:

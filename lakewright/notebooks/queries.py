@@ -99,3 +99,13 @@ def rewrite_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     Read it before running either of them. Nothing is written.
     """
     return change_log(load_notebooks(spark, data_dir), load_mappings(spark, data_dir)).drop("file_path")
+
+
+def ansi_flag_retirement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The migrated notebooks that still turn ANSI mode off, and their texts without that flag where it can go.
+
+    The ``action`` is 'drop', 'rewrite' if casts are made to give null on error as well, or 'keep' until someone has
+    fixed the other sites by hand.
+    """
+    migrated = load_notebooks(spark, data_dir).drop("source_text").withColumnRenamed("migrated_text", "source_text")
+    return jobs.retire_flag(migrated, new_folder(spark, "flag-retirement")).drop("file_path", "changes", "by_hand")

@@ -233,3 +233,21 @@ def notebook_migration_run(notebook):
                 [(*_, text)] = rewrite(notebook | {"source_text": text})
             *_, (_, _, due, still_due, _, share) = change_coverage(notebook | {"migrated_text": text})
             yield notebook["notebook_id"], sum(counts), fix, text, due, still_due, share, share == 1
+
+
+def ansi_flag_retirement(notebook):
+    def is_flag(line):
+        text = line.logical.lower()
+        return is_code(line) and "spark.sql.ansi.enabled" in text and "false" in re.findall(r"\w+", text)
+
+    plain = r"""(?i)(\w+\.conf\.set\(['"]{0}['"],\s*['"]?false['"]?\)|set\s+{0}\s*=\s*false;?)\s*"""
+    is_plain = re.compile(plain.format(r"spark\.sql\.ansi\.enabled")).fullmatch
+    cells = cells_of(notebook, "migrated_text")
+    if flags := [line.logical for line in lines_of(cells) if is_flag(line)]:
+        found = [site.name == "EXPLICIT_CAST" for site in sites_of(cells, CONSTRUCTS)]
+        action = "keep" if not all([*found, *map(is_plain, flags)]) else "rewrite" if found else "drop"
+        bodies = [[line.physical for line in lines_of([cell]) if not is_flag(line)] for cell in cells]
+        if action == "rewrite":
+            bodies = [[with_try_casts(line)[0] for line in body] for body in bodies]
+        text = None if action == "keep" else exported(notebook, bodies)
+        yield notebook["notebook_id"], len(flags), sum(found), found.count(False), action, text

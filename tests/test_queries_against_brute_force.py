@@ -30,6 +30,7 @@ ROW_BY_ROW_QUERIES = [
     notebook_queries.ansi_remediation_choice,
     notebook_queries.ansi_cast_remediation,
     notebook_queries.ansi_flag_remediation,
+    notebook_queries.ansi_flag_retirement,
     notebook_queries.shadowed_names,
     notebook_queries.legacy_reference_sites,
     migration.change_coverage,
