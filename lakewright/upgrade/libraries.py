@@ -75,9 +75,8 @@ def check_pins(pins: DataFrame, releases: DataFrame, workloads: DataFrame, runti
     return flagged.select(*checked.columns, holds(F.col("count") > 0).alias("workload_blocked"))
 
 
-def report_library_blockers(texts: DataFrame, releases: DataFrame, workloads: DataFrame, target: str) -> DataFrame:
-    """Check the pins in ``texts``, and write each blocked one as a finding to the new JSON folder ``target``."""
-    checked = check_pins(parse_pins(texts), releases, workloads)
+def blocker_findings(checked: DataFrame) -> DataFrame:
+    """Each blocked pin of :func:`check_pins` as a finding."""
     advice = "No release of %s installs on Python %s. Replace the library, or choose another runtime."
     finding = {
         "rule_id": F.lit("library-unavailable"),
@@ -86,7 +85,13 @@ def report_library_blockers(texts: DataFrame, releases: DataFrame, workloads: Da
         "advice": F.format_string(advice, "library", "target_python"),
     }
     blocked = checked.where(F.col("status") == "blocked").drop("status", "suggested_release", "workload_blocked")
-    write_json(blocked.withColumns(finding), target)
+    return blocked.withColumns(finding)
+
+
+def report_library_blockers(texts: DataFrame, releases: DataFrame, workloads: DataFrame, target: str) -> DataFrame:
+    """Check the pins in ``texts``, and write each blocked one as a finding to the new JSON folder ``target``."""
+    checked = check_pins(parse_pins(texts), releases, workloads)
+    write_json(blocker_findings(checked), target)
     return checked
 
 

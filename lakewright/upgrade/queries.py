@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from lakewright.datasets import load
 from lakewright.notebooks.inputs import load_notebooks
 from lakewright.plans.workspace import new_folder
+from lakewright.sources.files import store_json
 from lakewright.upgrade import dependencies, readiness, waves
 from lakewright.upgrade.lineage import table_lineage
+from lakewright.upgrade.review import review_risks
 from lakewright.upgrade.rules import active_rules
 from lakewright.upgrade.runtimes import plan_upgrade_paths
 
@@ -37,6 +39,15 @@ def upgrade_risk_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.drop("workload_id", "file_path", "advice")
 
 
+def upgrade_documented_risks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines and bundle settings that someone should review before an upgrade.
+
+    These are decimal arithmetic, indexes out of range, texts compared with booleans, old calendars, default time zones,
+    removed settings and retired machine types. The findings are written as JSON with advice.
+    """
+    return store_json(review_risks(*_code_base(spark, data_dir)), new_folder(spark, "risks-to-review"))
+
+
 def upgrade_scan_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source files that the risk scan cannot read, and why."""
     return readiness.scan_errors(load_notebooks(spark, data_dir))

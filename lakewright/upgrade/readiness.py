@@ -78,23 +78,40 @@ def rule_totals(findings: DataFrame) -> DataFrame:
 
 
 def readiness_summary(
-    notebooks: DataFrame, workloads: DataFrame, rules: Sequence[Rule] = RULES, runtimes: Runtimes = RUNTIMES
+    notebooks: DataFrame,
+    workloads: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    runtimes: Runtimes = RUNTIMES,
+    pins: DataFrame | None = None,
 ) -> DataFrame:
-    """Per workload: its jump, its active rules with their findings, a verdict, and the bridge settings."""
-    verdicts = [
-        (F.isnull("source_version") | F.isnull("target_version"), "unknown"),
-        (F.col("hard_blockers") > 0, "blocked"),
-        (F.col("findings") == 0, "ready"),
-    ]
+    """Per workload: its jump, its active rules with their findings, a verdict, and the bridge settings.
+
+    With ``pins``, the result of :func:`~lakewright.upgrade.libraries.check_pins`, its libraries count too. A blocked
+    one is one more hard blocker, and ``repins`` counts those that need another release, which is a change.
+    """
     jumps = version_jumps(workloads, runtimes).withColumn("with_unconditional", F.lit(True))
-    return _with_findings(jumps, notebooks, rules).withColumn("verdict", first_match(verdicts, "ready_with_changes"))
+    summary = _with_findings(jumps, notebooks, rules)
+    is_unknown, changes = F.isnull("source_version") | F.isnull("target_version"), F.col("findings")
+    if pins is not None:
+        statuses = {"blocked": "blocked", "repins": "repin", "unchecked_pins": "unknown"}
+        counts = (F.count_if(F.col("status") == status).alias(name) for name, status in statuses.items())
+        libraries = pins.groupBy("workload_id").agg(*counts)
+        summary = merge_join(summary, libraries, "workload_id", "left").fillna(0, list(statuses))
+        summary = summary.withColumn("hard_blockers", F.col("hard_blockers") + F.col("blocked")).drop("blocked")
+        is_unknown, changes = is_unknown | (F.col("unchecked_pins") > 0), changes + F.col("repins")
+    verdicts = [(F.col("hard_blockers") > 0, "blocked"), (is_unknown, "unknown"), (changes == 0, "ready")]
+    return summary.withColumn("verdict", first_match(verdicts, "ready_with_changes"))
 
 
 def report_readiness(
-    notebooks: DataFrame, workloads: DataFrame, target: str, rules: Sequence[Rule] = RULES
+    notebooks: DataFrame,
+    workloads: DataFrame,
+    target: str,
+    rules: Sequence[Rule] = RULES,
+    pins: DataFrame | None = None,
 ) -> DataFrame:
     """Write each workload's :func:`readiness_summary` as one JSON record, and return the reports."""
-    return store_json(readiness_summary(notebooks, workloads, rules), target)
+    return store_json(readiness_summary(notebooks, workloads, rules, pins=pins), target)
 
 
 def findings_by_leg(

@@ -1,6 +1,6 @@
 """The known runtimes, and the size of a jump between two of them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -39,10 +39,10 @@ STAGING_MAJORS = 4
 STAGING_SPARK_MINORS = 2
 
 
-def runtime_versions(workloads: DataFrame) -> DataFrame:
+def runtime_versions(workloads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``source_version`` and ``target_version`` of each workload; null where its label has none."""
     versions = (parse_version(F.col(f"{end}_runtime")).alias(f"{end}_version") for end in UNLISTED)
-    return workloads.select("workload_id", *versions)
+    return workloads.select("workload_id", *versions, *keep)
 
 
 def shipped(version: Column, component: str, runtimes: Runtimes, unlisted: str | None = None) -> Column:
@@ -50,9 +50,9 @@ def shipped(version: Column, component: str, runtimes: Runtimes, unlisted: str |
     return look_up(version, {name: getattr(parts, component) for name, parts in runtimes.items()}, unlisted)
 
 
-def version_jumps(workloads: DataFrame, runtimes: Runtimes = RUNTIMES) -> DataFrame:
-    """:func:`runtime_versions` with ``source_spark``, ``target_python`` and so on."""
-    return _with_components(runtime_versions(workloads), runtimes)
+def version_jumps(workloads: DataFrame, runtimes: Runtimes = RUNTIMES, keep: Sequence[str] = ()) -> DataFrame:
+    """:func:`runtime_versions` with ``source_spark``, ``target_python`` and so on, and the columns to ``keep``."""
+    return _with_components(runtime_versions(workloads, keep), runtimes)
 
 
 def _with_components(jumps: DataFrame, runtimes: Runtimes) -> DataFrame:
