@@ -12,41 +12,49 @@ from pyspark.sql import functions as F
 
 from lakewright.catalogs import queries as catalog_queries
 from lakewright.catalogs.inventory import export_inventory
-from lakewright.datasets import SCHEMAS
+from lakewright.datasets import SCHEMAS, load
 from lakewright.evaluation import queries as evaluation_queries
 from lakewright.evaluation import regression
 from lakewright.evaluation.datasets import read_dataset, validate_dataset
 from lakewright.evaluation.generation import TASK_SCHEMA
 from lakewright.evaluation.grading import evaluate_prompts
+from lakewright.evaluation.imports import import_test_sets
 from lakewright.flights import loads, quality
 from lakewright.flights import queries as flight_queries
 from lakewright.migration import queries as migration_queries
 from lakewright.migration.coverage import change_coverage, execution_coverage, read_run_outcomes
 from lakewright.migration.migrate import migrate_notebooks
+from lakewright.migration.rollup import roll_up_reports
 from lakewright.migration.scorecards import summarize_batch
 from lakewright.notebooks import jobs
 from lakewright.notebooks import queries as notebook_queries
 from lakewright.notebooks.changes import change_log
 from lakewright.notebooks.corpus import read_source_pairs, read_sources
+from lakewright.notebooks.inputs import load_notebooks
 from lakewright.notebooks.mapping import read_mapping
 from lakewright.operators.expectations import enforce, expect_or_fail
-from lakewright.operators.reconcile import profile_catalog_tables, table_parity
+from lakewright.operators.inference import Endpoint, Retries
+from lakewright.operators.reconcile import table_parity
 from lakewright.parity import baselines
 from lakewright.parity import queries as parity_queries
+from lakewright.parity.inputs import load_sides
+from lakewright.parity.profiling import profile_catalog_tables
 from lakewright.plans.workspace import materialize
 from lakewright.policy import queries as policy_queries
 from lakewright.policy.bundles import enforce_policy, read_bundles
 from lakewright.ridership import exports
 from lakewright.ridership import queries as ridership_queries
-from lakewright.sources.files import scan_json, scan_parquet, store_json, store_parquet
-from lakewright.sources.landing import scan_csv_with_header
+from lakewright.sources.files import store_json, store_parquet
+from lakewright.sources.landing import UNFINISHED, scan_csv_with_header, scan_delivery
 from lakewright.spend import queries as spend_queries
 from lakewright.spend.alerts import AlertRule, queue_alerts
 from lakewright.spend.daily import stream_daily_spend
+from lakewright.streaming.sources import Intake
 from lakewright.taps import queries as tap_queries
-from lakewright.upgrade import libraries
+from lakewright.upgrade import cutover, libraries
 from lakewright.upgrade import queries as upgrade_queries
 from lakewright.upgrade.readiness import report_readiness, report_upgrade_risks
+from lakewright.upgrade.review import review_risks
 
 QUERY_MODULES = (
     flight_queries,
@@ -90,9 +98,20 @@ def load_flights(
     return load(spark, source, database)
 
 
-def stream_flights(spark: SparkSession, source: str, database: str, *, checkpoints: str) -> DataFrame:
-    """Take the flight files that are new since the last run into the raw table and the summary."""
-    return loads.stream_summary(spark, source, database, checkpoints)
+def stream_flights(
+    spark: SparkSession,
+    source: str,
+    database: str,
+    *,
+    checkpoints: str,
+    unfinished: Sequence[str] = UNFINISHED,
+    settle_seconds: float = 0,
+) -> DataFrame:
+    """Take the flight files that are new since the last run into the raw table and the summary.
+
+    A file waits while its name matches one of the regular expressions for unfinished uploads, or it is still settling.
+    """
+    return loads.stream_summary(spark, source, database, checkpoints, Intake(unfinished, settle_seconds))
 
 
 def check_flights(spark: SparkSession, source: str, database: str) -> None:
@@ -120,26 +139,47 @@ def alert_spend(
     threshold: Decimal = AlertRule.threshold,
 ) -> DataFrame:
     """Queue a message for each user who spent more than the threshold in a workspace."""
-    records = scan_parquet(spark, usage, SCHEMAS["usage_records"])
+    records = scan_delivery(spark, usage, SCHEMAS["usage_records"], "parquet")
     return queue_alerts(records, database, as_of, AlertRule(days, threshold)).drop("body")
 
 
-def stream_spend(spark: SparkSession, source: str, database: str, *, checkpoints: str) -> DataFrame:
-    """Take the billing files that are new since the last run into the daily spend table."""
-    return stream_daily_spend(spark, source, database, checkpoints)
+def stream_spend(
+    spark: SparkSession,
+    source: str,
+    database: str,
+    *,
+    checkpoints: str,
+    unfinished: Sequence[str] = UNFINISHED,
+    settle_seconds: float = 0,
+) -> DataFrame:
+    """Take the billing files that are new since the last run into the daily spend table; see also stream-flights."""
+    return stream_daily_spend(spark, source, database, checkpoints, intake=Intake(unfinished, settle_seconds))
 
 
 def scan_upgrade(
-    spark: SparkSession, roots: Sequence[str], *, source_runtime: str, target_runtime: str, target: str
+    spark: SparkSession,
+    roots: Sequence[str],
+    *,
+    source_runtime: str,
+    target_runtime: str,
+    target: str,
+    releases: str | None = None,
+    review: bool = False,
 ) -> DataFrame:
-    """Scan source folders for what breaks between two runtimes, and write findings and a readiness report."""
-    notebooks = read_sources(spark, roots)
-    workloads = spark.createDataFrame(
-        [(0, source_runtime, target_runtime)], "workload_id bigint, source_runtime string, target_runtime string"
-    )
+    """Scan source folders for what breaks between two runtimes, and write findings and a readiness report.
+
+    With releases as for scan-libraries, pinned libraries count too. A review adds the risks that depend on the data.
+    """
+    notebooks, pins = read_sources(spark, roots), None
+    jump = {"workload_id": 0, "source_runtime": source_runtime, "target_runtime": target_runtime}
+    workloads = spark.createDataFrame([jump], SCHEMAS["workloads"])
     report_upgrade_risks(notebooks, workloads, target)
-    report = report_readiness(notebooks, workloads, f"{target}/readiness")
-    return report.select("source_version", "target_version", "findings", "verdict", "bridge_settings")
+    if review:
+        store_json(review_risks(notebooks, workloads), f"{target}/review")
+    if releases:
+        pins = scan_libraries(spark, roots, releases=releases, target_runtime=target_runtime, target=f"{target}/pins")
+    report = report_readiness(notebooks, workloads, f"{target}/readiness", pins=pins)
+    return report.select("source_version", "target_version", "findings", "hard_blockers", "verdict", "bridge_settings")
 
 
 def scan_libraries(
@@ -154,6 +194,18 @@ def scan_libraries(
     return libraries.report_library_blockers(libraries.read_pinning_texts(spark, roots), known, workloads, target)
 
 
+def assess_cutover(spark: SparkSession, data_dir: str, *, pins: str, releases: str, target: str) -> DataFrame:
+    """Decide which workloads of a data folder may cut over, from their code, libraries, readers and both runs' outputs.
+
+    The pins are JSON Lines with workload_id and text, a requirements file. The releases are as for scan-libraries.
+    """
+    pinned = libraries.parse_pins(scan_delivery(spark, pins, "workload_id bigint, text string", "json"))
+    known = scan_csv_with_header(spark, releases, libraries.RELEASE_SCHEMA)
+    code = load_notebooks(spark, data_dir), load(spark, data_dir, "workloads")
+    report = cutover.report_cutover(cutover.assess_cutover(*code, pinned, known, *load_sides(spark, data_dir)), target)
+    return report.select("workload_id", "verdict", "lagging_readers", "parity", "may_cut_over")
+
+
 def scan_ansi(spark: SparkSession, roots: Sequence[str], *, target: str) -> DataFrame:
     """Write every place in source folders whose behaviour changes under ANSI mode."""
     return jobs.report_ansi_sites(read_sources(spark, roots), target).drop("notebook_id")
@@ -167,6 +219,11 @@ def fix_ansi(
     return fix(read_sources(spark, roots), target).drop("notebook_id", "new_text")
 
 
+def retire_ansi_flag(spark: SparkSession, roots: Sequence[str], *, target: str | None = None) -> DataFrame:
+    """Remove the lines that turn ANSI mode off where no fix by hand is needed. Without a target, only preview."""
+    return jobs.retire_flag(read_sources(spark, roots), target).drop("notebook_id", "new_text")
+
+
 def draft_mapping(spark: SparkSession, roots: Sequence[str], *, target: str, catalog: str = "TODO") -> DataFrame:
     """Write a first mapping of the legacy table names in source folders, to be edited and used by remap."""
     return jobs.write_mapping_draft(read_sources(spark, roots), target, catalog)
@@ -228,15 +285,17 @@ def record_parity(
     row_count_tol: int = 0,
     null_rate_tol: float = 0.0,
     skip_checksums: bool = False,
+    progress: str | None = None,
 ) -> DataFrame:
     """Write to a report folder whether the catalog tables that each notebook writes match their baseline.
 
     The outputs are JSON Lines with file_path, relative to the original folder, and tables, a list of names.
+    With the progress folder of an interrupted run, the tables that it has measured are skipped.
     """
-    declared = scan_json(spark, outputs, baselines.OUTPUT_LIST_SCHEMA)
+    declared = scan_delivery(spark, outputs, baselines.OUTPUT_LIST_SCHEMA, "json")
     notebooks = declared.join(read_sources(spark, [original]).select("notebook_id", "file_path"), "file_path", "left")
     known = expect_or_fail(materialize(notebooks), {"every_listed_notebook_exists": F.isnotnull("notebook_id")})
-    settings = database, row_count_tol, null_rate_tol, not skip_checksums
+    settings = database, row_count_tol, null_rate_tol, not skip_checksums, progress
     parity = baselines.catalog_parity_reports(known, baselines.read_baseline(spark, baseline), *settings)
     return store_json(parity, f"{reports}/parity").drop("notebook_id", "tables")
 
@@ -246,11 +305,16 @@ def score(spark: SparkSession, reports: str, *, gate: float = 1.0, target: str |
     return summarize_batch(spark, reports, gate, target)
 
 
+def score_documents(spark: SparkSession, folder: str, *, target: str, gate: float = 1.0) -> DataFrame:
+    """Score a folder of reports named NAME.change.json, NAME.run.json and NAME.parity.json."""
+    return roll_up_reports(spark, folder, target, gate).orderBy("passed", "name")
+
+
 def capture_baseline(
-    spark: SparkSession, tables: Sequence[str], *, target: str, database: str | None = None
+    spark: SparkSession, tables: Sequence[str], *, target: str, database: str | None = None, progress: str | None = None
 ) -> DataFrame:
     """Store the row count, null rates and checksum of catalog tables, which a database may be named for."""
-    return baselines.store_baseline(profile_catalog_tables(spark, tables, database), target)
+    return baselines.store_baseline(profile_catalog_tables(spark, tables, database, progress), target)
 
 
 def check_baseline(
@@ -297,15 +361,27 @@ def evaluate(
     ideas: int = 3,
     mandatory: Sequence[str] = (),
     progress: str | None = None,
+    label: str = "",
+    attempts: int = Retries.attempts,
 ) -> DataFrame:
-    """Generate, run and grade test cases for JSON Lines of tasks, with a model given as module:function."""
-    described = scan_json(spark, tasks, TASK_SCHEMA)
-    return evaluate_prompts(described, pkgutil.resolve_name(model), target, concurrency, ideas, mandatory, progress)
+    """Generate, run and grade test cases for JSON Lines of tasks, with a model given as module:function.
+
+    A run with the progress folder, model and label of an earlier one repeats only the calls that failed.
+    """
+    described = scan_delivery(spark, tasks, TASK_SCHEMA, "json")
+    endpoint = _endpoint(model, label, attempts)
+    return evaluate_prompts(described, endpoint, target, concurrency, ideas, mandatory, progress)
+
+
+def import_cases(spark: SparkSession, source: str, *, target: str) -> DataFrame:
+    """Turn hand-edited JSON arrays of test cases into a dataset, and set the mistyped cases aside."""
+    return import_test_sets(spark, source, target).groupBy("status").count()
 
 
 def validate_cases(spark: SparkSession, dataset: str, *, tasks: str, target: str, arrays: bool = False) -> DataFrame:
     """Sort a test set into valid and rejected cases, by the inputs that JSON Lines of tasks ask for."""
-    checked = validate_dataset(read_dataset(spark, dataset, arrays), scan_json(spark, tasks, TASK_SCHEMA), target)
+    described = scan_delivery(spark, tasks, TASK_SCHEMA, "json")
+    checked = validate_dataset(read_dataset(spark, dataset, arrays), described, target)
     return checked.where("NOT valid").select("case_id", "task_id", "reasons")
 
 
@@ -320,11 +396,18 @@ def compare_prompts(
     concurrency: int = 3,
     mandatory: Sequence[str] = (),
     arrays: bool = False,
+    progress: str | None = None,
+    label: str = "",
+    attempts: int = Retries.attempts,
 ) -> DataFrame:
     """Run a test set with its own prompt templates and with a revised one, and report what changes per task."""
-    cases, models = read_dataset(spark, dataset, arrays), map(pkgutil.resolve_name, (model, grader or model))
-    templates = F.col("prompt_template"), F.lit(revised)
-    return regression.compare_prompts(cases, *templates, *models, target, concurrency, mandatory)
+    models = (_endpoint(name, label, attempts) for name in (model, grader or model))
+    cases, templates = read_dataset(spark, dataset, arrays), (F.col("prompt_template"), F.lit(revised))
+    return regression.compare_prompts(cases, *templates, *models, target, concurrency, mandatory, progress)
+
+
+def _endpoint(name: str, label: str, attempts: int) -> Endpoint:
+    return Endpoint(pkgutil.resolve_name(name), f"{name} {label}", Retries(attempts))
 
 
 COMMANDS = (
@@ -338,8 +421,10 @@ COMMANDS = (
     stream_spend,
     scan_upgrade,
     scan_libraries,
+    assess_cutover,
     scan_ansi,
     fix_ansi,
+    retire_ansi_flag,
     draft_mapping,
     remap,
     show_changes,
@@ -348,12 +433,14 @@ COMMANDS = (
     record_runs,
     record_parity,
     score,
+    score_documents,
     capture_baseline,
     check_baseline,
     compare_tables,
     inventory,
     check_bundles,
     evaluate,
+    import_cases,
     validate_cases,
     compare_prompts,
 )

@@ -12,7 +12,7 @@ from lakewright.cli.commands import COMMANDS, ready_made_queries
 from lakewright.cli.main import main
 from lakewright.sources.tables import append_table
 from tests.sample_notebooks import ANSI_SENSITIVE, WITH_LEGACY_NAMES
-from tests.support import read_json, read_tree, write_tree
+from tests.support import read_json, read_tree, write_tables, write_tree
 
 
 @pytest.fixture
@@ -128,6 +128,23 @@ def test_the_library_scan(run, tmp_path):
     releases = write_tree(tmp_path / "releases", {"1.csv": "library,release,min_python,max_python\na,2,3.9,\n"})
     assert "repin" in run(f"scan-libraries {code} --releases {releases} --target-runtime 15.4 --target {tmp_path}/out")
     assert [finding["library"] for finding in read_json(tmp_path / "out")] == ["b"]
+    jump = f"--source-runtime 14.3 --target-runtime 15.4 --releases {releases} --review"
+    assert "blocked" in run(f"scan-upgrade {code} {jump} --target {tmp_path}/upgrade")
+
+
+def test_the_cutover_assessment(run, tmp_path):
+    data = write_tables(tmp_path, workloads=[(1, "nightly", "14.3", "15.4")])
+    write_tree(tmp_path, {"pins.json": '{"workload_id": 1, "text": "a==1"}', "releases.csv": "library,release,a,b\n"})
+    libraries = f"--pins {tmp_path}/pins.json --releases {tmp_path}/releases.csv"
+    assert "blocked" in run(f"assess-cutover {data} {libraries} --target {tmp_path}/out")
+
+
+def test_commands_for_delivered_files(run, tmp_path):
+    files = {"a.py": "spark.conf.set('spark.sql.ansi.enabled', False)", "a.run.json": '{"error": "boom"}'}
+    folder = write_tree(tmp_path / "in", files)
+    assert "drop" in run(f"retire-ansi-flag {folder}")
+    assert "boom" in run(f"score-documents {folder} --target {tmp_path}/cards")
+    assert "bad_inputs" in run(f"import-cases {folder}/*.json --target {tmp_path}/cases")
 
 
 def test_every_blocked_bundle_is_in_the_stored_report(run, tmp_path):
