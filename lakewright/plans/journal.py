@@ -1,9 +1,8 @@
 """What a job has done so far, kept in a folder so that a later run can go on from there."""
 
-from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,14 +13,16 @@ from lakewright.sources.paths import absolute, rename, resolve
 class Journal:
     """An append-only Parquet table. Each step adds an entry, which is written under a hidden name and then renamed.
 
-    An entry may have more columns than ``schema``. Only one run at a time should add to a journal.
+    An entry may have more columns than ``schema``. An ``exclusive`` journal numbers its entries, and refuses one with
+    an ``OSError`` if another run has added its own since this object was made.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str):
-        self.spark, self.folder, self.schema = spark, absolute(spark, folder), schema
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, exclusive: bool = False):
+        self.spark, self.folder, self.schema, self.exclusive = spark, absolute(spark, folder), schema, exclusive
         file_system, resolved = resolve(spark, folder)
-        self.is_new = not file_system.exists(resolved)
         file_system.mkdirs(resolved)
+        self.entries = len(file_system.listStatus(resolved, spark._jvm.org.apache.hadoop.fs.GlobFilter("entry-*")))
+        self.is_new = not self.entries
 
     def read(self) -> DataFrame:
         """The rows of all entries so far."""
@@ -31,15 +32,16 @@ class Journal:
         """The rows of all entries, past and future, under the options of Spark's file source."""
         return self.spark.readStream.load(self.folder, "parquet", self.schema, recursiveFileLookup="true", **options)
 
-    def add(self, df: DataFrame, rows_per_file: int = 0, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-        """Compute ``df`` once as a new entry; return its stored rows and the named aggregates. No rows add no entry."""
-        entry, observation = f"entry-{uuid4().hex}", Observation()
-        draft, named = f"{self.folder}/_{entry}", [measure.alias(name) for name, measure in measures.items()]
-        observed = df.observe(observation, F.count("*").alias("rows"), *named)
+    def add(self, df: DataFrame, rows_per_file: int = 0) -> tuple[DataFrame, int]:
+        """Compute ``df`` once as a new entry; return its stored rows and their number. No rows add no entry."""
+        draft, observation = f"{self.folder}/_draft-{uuid4().hex}", Observation()
+        entry = f"{self.folder}/entry-{self.entries if self.exclusive else uuid4().hex}"
+        observed = df.observe(observation, F.count("*").alias("rows"))
         observed.write.option("maxRecordsPerFile", rows_per_file).parquet(draft)
         if not observation.get["rows"]:
             file_system, empty_draft = resolve(self.spark, draft)
             file_system.delete(empty_draft, True)
-            return df.limit(0), observation.get
-        rename(self.spark, draft, f"{self.folder}/{entry}")
-        return scan_parquet(self.spark, f"{self.folder}/{entry}", df.schema), observation.get
+            return df.limit(0), 0
+        rename(self.spark, draft, entry)
+        self.entries += 1
+        return scan_parquet(self.spark, entry, df.schema), observation.get["rows"]

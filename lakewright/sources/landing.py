@@ -5,6 +5,7 @@ delivery is listed first, and executors give each such file a visible copy, whic
 stay where they are, and long ones are split over tasks as usual. Only ``MARKERS`` and ``UNFINISHED`` files are no data.
 """
 
+import logging
 import re
 import shutil
 from collections.abc import Collection, Sequence
@@ -48,6 +49,8 @@ NOT_BLANK = r"[^\x00-\x20]"
 
 _HIDDEN_FROM_SPARK = r"(\A|/)(\.|_(?!(common_)?metadata[^/]*/)[^/=]*(/|\z))"
 
+log = logging.getLogger(__name__)
+
 
 def scan_delivery(spark: SparkSession, path: str, schema: StructType | str, fmt: str) -> DataFrame:
     """Files of JSON Lines, Parquet or another of Spark's formats. A malformed record fails the read.
@@ -107,7 +110,7 @@ def scan_csv_inferred(
 def read_lines_directly(spark: SparkSession, path: str) -> DataFrame:
     """``(source_file, csv_line)`` for every line, found without :func:`visible_paths` so that it can check that.
 
-    The files that a scan really reads are compared with the executors' listing. Those that it skips are read from
+    The files that a scan really reads are compared with the listing. Those that it skips are read from
     copies, and those that are no data are left out. Long files are split over tasks.
     """
     listed = data_files(spark, path)[0].select("root", "path", listed_file().alias("file"))
@@ -146,10 +149,12 @@ def data_files(
     """
     if not (roots := matching(spark, path)) and not re.search(r"[*?\[{]", path):
         raise FileNotFoundError(f"No such file or folder: {path}")
-    is_no_data = F.col("path").rlike(rf"(\A|/)({'|'.join([*MARKERS, *unfinished])})(/|\z)")
+    is_no_data = _is_named([*MARKERS, *unfinished])
     closed = F.raise_error(F.format_string("The folder %s/%s cannot be listed", "root", "path"))
     is_data = first_match([(is_no_data, False), (F.col("kind") == "closed folder", closed)], F.col("kind") != "folder")
     entries, count = list_trees(spark, roots, is_data & counted)
+    for (held_back,) in entries.where(is_no_data & ~_is_named(MARKERS)).select("path").take(1):
+        log.warning("Leaving out the unfinished uploads in %s, such as %s", path, held_back)
     return entries.where(is_data), count
 
 
@@ -163,6 +168,11 @@ def visible_paths(spark: SparkSession, path: str) -> list[str]:
     return _with_copies(path, *data_files(spark, path, counted=_is_hidden()))
 
 
+def _is_named(patterns: Sequence[str]) -> Column:
+    """Whether an entry, or a folder that it is in, has a name that one of the regular expressions matches in full."""
+    return F.col("path").rlike(rf"(\A|/)({'|'.join(patterns)})(/|\z)")
+
+
 def _is_hidden() -> Column:
     return F.col("path").rlike(_HIDDEN_FROM_SPARK)
 

@@ -39,15 +39,16 @@ class Intake:
 def admit_files(spark: SparkSession, path: str, ledger: str, intake: Intake = Intake()) -> int:
     """Add the finished files under ``path`` that it lacks to the ledger in the folder ``ledger``; return their number.
 
-    A file is known by its full path. A stream that keeps running takes in whatever later calls admit.
+    A file is known by its full path. A stream that keeps running takes in whatever later calls admit. Of two
+    calls that overlap, the slower one fails rather than admit the same files again.
     """
-    journal, (files, _) = Journal(spark, ledger, LEDGER_SCHEMA), data_files(spark, path, intake.unfinished)
+    journal = Journal(spark, ledger, LEDGER_SCHEMA, exclusive=True)
+    files, _ = data_files(spark, path, intake.unfinished)
     if intake.settle_seconds:
         files = files.where(F.col("modified") <= time.time() - intake.settle_seconds)
     listed = files.select(listed_file().alias("file"), "root", "path", "size", F.now().alias("admitted_at"))
     new = listed if journal.is_new else merge_join(listed, journal.read(), "file", "anti")
-    _, counts = journal.add(new.hint("rebalance"), intake.files_per_batch or 0)
-    return counts["rows"]
+    return journal.add(new.hint("rebalance"), intake.files_per_batch or 0)[1]
 
 
 def stream_splits(spark: SparkSession, path: str, ledger: str, intake: Intake = Intake()) -> DataFrame:

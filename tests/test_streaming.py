@@ -6,7 +6,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from lakewright.plans.journal import Journal
 from lakewright.sources.tables import scan_table
+from lakewright.streaming import sources
 from lakewright.streaming.sinks import refresh_summary, stream_append
 from lakewright.streaming.sources import Intake, admit_files, stream_csv
 from tests.support import assert_rows, settings, write_tree
@@ -86,6 +88,19 @@ def test_the_ledger_knows_a_file_under_any_pattern_and_grows_only_with_new_files
     assert admitted == [1, 1, 0, 0] and len(list(ledger.iterdir())) == 2
 
 
+def test_runs_that_overlap_do_not_both_admit_a_file(spark, tmp_path, monkeypatch):
+    def overtaken(*arguments):
+        monkeypatch.undo()
+        assert admit_files(spark, landing, f"{tmp_path}/ledger") == 1
+        return sources.data_files(*arguments)
+
+    landing = write_tree(tmp_path / "landing", {"1.csv": "1"})
+    monkeypatch.setattr(sources, "data_files", overtaken)
+    with pytest.raises(OSError, match="Cannot rename"):
+        admit_files(spark, landing, f"{tmp_path}/ledger")
+    assert Journal(spark, f"{tmp_path}/ledger", sources.LEDGER_SCHEMA).read().count() == 1
+
+
 def test_a_file_that_is_gone_stops_the_stream_unless_spark_is_told_to_ignore_that(spark, numbers, tmp_path, database):
     (tmp_path / "landing/4.csv").unlink()
     with pytest.raises(StreamingQueryException, match="4.csv"):
