@@ -11,6 +11,17 @@ from lakewright.functions.casts import as_type
 from lakewright.functions.logic import all_of, holds, let
 
 
+def parse_variant(text: Column) -> Column:
+    """``text`` as a variant; null unless it is exactly one JSON value.
+
+    Spark's parser ignores whatever follows the first value, such as the next record after a forgotten comma. So the
+    text is parsed as the first element of a list, whose second must turn out to be the text's own hash.
+    """
+    seal = F.xxhash64(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))).cast("array<variant>")
+    return let(listed, lambda parts: F.when(F.get(parts, 1).try_cast("bigint") == seal, F.get(parts, 0)))
+
+
 def member(value: Column, name: str) -> Column:
     """A member of a JSON object; null if it has none of this name, or is no object."""
     return F.try_variant_get(value, f'$["{name}"]', "variant")

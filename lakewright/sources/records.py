@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from lakewright.functions.casts import as_type
 from lakewright.functions.logic import first_match
-from lakewright.functions.variants import if_it_fits, is_object, member
+from lakewright.functions.variants import if_it_fits, is_object, member, parse_variant
 from lakewright.plans.sizes import split_bytes
 from lakewright.sources.files import WITHOUT_LOCAL_CHECKSUMS
 from lakewright.sources.json_arrays import array_elements
@@ -34,7 +34,7 @@ def json_records(spark: SparkSession, path: str, arrays: bool = False) -> DataFr
         lines = spark.read.options(**WITHOUT_LOCAL_CHECKSUMS).text(visible_paths(spark, path), recursiveFileLookup=True)
         texts = lines.where(F.col("value").rlike(NOT_BLANK)).select(file_name(), F.lit(None).cast("bigint"), "value")
     # As a generator the parser runs once; as a plain column, each later filter would get a copy of it.
-    return texts.toDF(*ORIGIN).withColumn("record", F.explode(F.array(F.try_parse_json("json"))))
+    return texts.toDF(*ORIGIN).withColumn("record", F.explode(F.array(parse_variant(F.col("json")))))
 
 
 def with_fields(records: DataFrame, schema: StructType | str, others: Mapping[str, Column] | None = None) -> DataFrame:

@@ -43,6 +43,7 @@ def test_damage_stays_within_its_record_and_nothing_vanishes(spark, tmp_path):
         ".cut.json": '[{"n": 7}, {"n": 8}',
         "sub/object.json": '{\n"n": 9, "m": 0\n}',
         "empty.json": "",
+        "joined.json": '[{"n": 11} {"n": 12}, {"n": 13}][{"n": 14}]',
     }
     (tmp_path / "packed.json.gz").write_bytes(gzip.compress(b'[{"n": 10}]'))
     typed = with_fields(json_records(spark, write_tree(tmp_path, files), arrays=True), "n int")
@@ -54,6 +55,8 @@ def test_damage_stays_within_its_record_and_nothing_vanishes(spark, tmp_path):
             ("_edited.json", 2, '{"n": "3"}', "'n' is not of the type i"),
             ("_edited.json", 3, "4", "The record is not a JSON"),
             ("_edited.json", 4, '{"n": 5, "n": 5}', "The record is not valid "),
+            ("joined.json", 0, '{"n": 11} {"n": 12}', "The record is not valid "),
+            ("joined.json", 1, '{"n": 13}][{"n": 14}', "The record is not valid "),
             (".cut.json", 2, "", "A record is missing here"),
         ],
     )
