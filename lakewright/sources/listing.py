@@ -65,17 +65,19 @@ def rows_of(batches: Batches) -> Iterator[tuple]:
 
 
 def _first_entries(spark: SparkSession, roots: Sequence[str]) -> Iterator[tuple]:
-    """What the driver lists: all entries of a remote root, and of the other trees as much as fits one page."""
+    """What the driver lists of the first roots: all entries of a remote one, and of others as much as fits a page."""
     room = ENTRIES_PER_PAGE
-    for uri, root in sorted({as_uri(spark, root): root for root in roots}.items()):
-        file_system, base = connect(uri)
-        if (info := file_system.get_file_info(base)).is_file:
-            yield posixpath.dirname(uri), info.base_name, "named file", info.size, info.mtime.timestamp()
-        elif not _tasks_can_page(file_system):
+    for number, (uri, root) in enumerate(sorted({as_uri(spark, root): root for root in roots}.items())):
+        left_to_tasks = [(uri, "", "folder", None, None)]
+        if number >= LISTINGS_PER_FOLDER:
+            yield from left_to_tasks
+        elif file := _as_named_file(uri):
+            yield file
+        elif not _tasks_can_page(connect(uri)[0]):
             yield from _descend(partial(_hadoop_entries, spark, root), uri, "", folders=1)
         else:
             entries = list(islice(_descend(_pager(uri), uri, ""), room + 1))
-            yield from entries if len(entries) <= room else [(uri, "", "folder", None, None)]
+            yield from entries if len(entries) <= room else left_to_tasks
             room = max(room - len(entries), 0)
 
 
@@ -98,10 +100,21 @@ def _batch(entries: Iterable[tuple]) -> pa.RecordBatch:
 
 def _list_folders(batches: Batches) -> Batches:
     pager = cache(_pager)
-    entries = (entry for root, path, *_ in rows_of(batches) for entry in _descend(pager(root), root, path))
+
+    def entries_of(root: str, path: str) -> Iterable[tuple]:
+        return [file] if not path and (file := _as_named_file(root)) else _descend(pager(root), root, path)
+
+    entries = (entry for root, path, *_ in rows_of(batches) for entry in entries_of(root, path))
     return map(_batch, pages_of(entries, ENTRIES_PER_PAGE))
 
 
+def _as_named_file(root: str) -> tuple | None:
+    file_system, base = connect(root)
+    if (info := file_system.get_file_info(base)).is_file:
+        return posixpath.dirname(root), info.base_name, "named file", info.size, info.mtime.timestamp()
+    return None
+
+
 def _descend(pager: Pager, root: str, start: str, folders: int = LISTINGS_PER_FOLDER) -> Iterator[tuple]:
     """The files in the first ``folders`` from ``start`` downward, and the folders beyond those."""
     waiting, taken = deque([start]), 1

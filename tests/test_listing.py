@@ -26,6 +26,12 @@ def test_every_file_is_listed_once_whoever_pages(spark, tmp_path, monkeypatch, p
     assert_rows(entries.where("kind = 'file'").select("path", "size"), [(path, len(path)) for path in TREE])
 
 
+def test_most_of_many_roots_are_left_to_tasks(spark, tmp_path):
+    write_tree(tmp_path, TREE)
+    entries, left = listing.list_trees(spark, list(map(str, tmp_path.iterdir())), F.col("path") == "")
+    assert left == 141 - listing.LISTINGS_PER_FOLDER and entries.where("size > 0").count() == len(TREE)
+
+
 def test_a_tasks_memory_does_not_grow_with_a_flat_folder(tmp_path, monkeypatch):
     def peak_for(files: int) -> int:
         write_tree(tmp_path, dict.fromkeys(map(str, range(files)), ""))
