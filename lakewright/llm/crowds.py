@@ -1,60 +1,53 @@
 """Finding the links within a crowd of similar documents, such as pages from one template, without pairing the crowd.
 
-A node is filed under *keys*, and its *load* is the number of nodes of other components that it would meet there. It
-needs only one kind of key under which it meets all that it is linked with, and takes the first that is cheap for it:
+Nodes are filed under *keys*, and those of different components meet where they share one. The first keys are a node's
+rarest shingles, as in an exact prefix filter (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection",
+2008). Documents that merely share a passage never meet under these.
 
-* Its rarest shingles, as in an exact prefix filter (Xiao et al., "Efficient Similarity Joins for Near Duplicate
-  Detection", 2008). Documents that merely share a passage never meet under these.
-* Ever longer bands of further sketches, for nodes that have no rare shingle. A longer band tells a crowd apart better,
-  and there are so many of them that a linked pair shares none with a probability under ``MISS``.
+A key is *crowded* if its nodes would have too many meetings each. They are then filed anew, under ever longer bands of
+further sketches. A longer band tells a crowd apart better, and there are so many that a linked pair shares none with a
+probability under ``MISS``. Once more bands would cost more than the meetings that they save, those take place.
 
 Pairs that have met are then compared by small bitmaps, which rule out nearly all false ones before any text moves.
 """
 
 import math
 from functools import reduce
-from itertools import count, product
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakewright.functions.logic import record
 from lakewright.llm.batches import as_lists, map_slices, scramble
 from lakewright.llm.scratch import store
 from lakewright.llm.sketches import Similarity, band_keys, hashed_shingles, parity_bitmaps, similarity_sketches
 from lakewright.plans.skew import many_to_many_join, merge_join, skew_join
 
 MISS = 1e-7
+MAX_LOAD = 16
 # Filing a node under one more key costs about as much as meeting this many nodes.
-MEETINGS_PER_KEY = 2
+MEETINGS_PER_KEY = 4
 BINS_PER_SKETCH = 160
 
 
 def candidate_links(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Stored pairs ``(a, b)`` that include the links between ``(node, component, text)`` of different components."""
-
-    def bands_of(bins: int) -> int:
-        return math.ceil(-math.log(MISS) / similarity.threshold**bins)
-
-    def is_crowded(bins: int) -> Column:
-        return F.col("load") > MEETINGS_PER_KEY * bands_of(bins)
-
-    sets = store(_sets(nodes, similarity), "unsettled-sets")
-    asking = prefixes = _with_loads(_prefix_entries(sets, similarity))
-    crowd, met = prefixes.select("node", "load").distinct(), []
+    sets, is_crowded, met = store(_sets(nodes, similarity), "unsettled-sets"), F.col("load") > MAX_LOAD, []
+    entries = prefixes = _with_loads(_prefix_entries(sets, similarity))
+    crowd = prefixes.where(is_crowded).groupBy("node").agg(F.sum("load").alias("meetings"))
     for bins in count(2 * similarity.band_bins, similarity.band_bins):
-        crowd = store(crowd.where(is_crowded(bins)), "crowd")
-        if crowd.isEmpty():
+        met.append(entries.where(~is_crowded))
+        if entries.where(is_crowded).isEmpty():
             break
-        entries = _with_loads(_band_entries(merge_join(nodes, crowd, "node", "semi"), similarity, bins, bands_of(bins)))
-        goes_on = is_crowded(bins + similarity.band_bins)
-        met.append(_meetings(entries.where(~goes_on), entries))
-        left = entries.where(goes_on).select("node").distinct()
-        asking = merge_join(asking, merge_join(crowd, left, "node", "anti"), "node", "anti")
-        crowd = merge_join(crowd, left, "node", "semi")
-    pairs = store(reduce(DataFrame.union, met, _meetings(asking, prefixes)).distinct(), "crowd-pairs")
+        crowd = store(merge_join(crowd, entries.where(is_crowded), "node", "semi"), "crowd")
+        bands = math.ceil(-math.log(MISS) / similarity.threshold**bins)
+        if crowd.agg(F.avg("meetings")).first()[0] <= MEETINGS_PER_KEY * bands:
+            met.append(merge_join(prefixes.where(is_crowded), crowd, "node", "semi"))
+            break
+        entries = _with_loads(_band_entries(merge_join(nodes, crowd, "node", "semi"), similarity, bins, bands))
+    pairs = store(_meetings(reduce(DataFrame.unionByName, met)).distinct(), "crowd-pairs")
     return store(_with_near_bitmaps(pairs, sets, similarity), "crowd-candidates")
 
 
@@ -79,12 +72,13 @@ def _prefix_entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
     least, of = similarity.ratio
     uses = sets.select("node", "component", "size", F.explode("shingles").alias("key"))
     crosses = (F.min("component") < F.max("component")).alias("crosses")
-    common = store(uses.groupBy("key").agg(F.count("*").alias("n"), crosses).where("crosses"), "common-shingles")
+    counted = uses.groupBy("key").agg(F.count("*").alias("n"), F.min("size").alias("smallest"), crosses)
+    common = store(counted.where("crosses"), "common-shingles")
     onward = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n"), "key")).cast("bigint")
     reach = (F.floor(onward * (least + of) / least) - F.col("size")).alias("reach")
-    reaching = skew_join(uses, common, ["key"], "inner", split_by="node").select(*uses.columns, reach)
-    possible = reaching.where(of * F.col("reach") >= least * F.col("size"))
-    return possible.withColumn("leads", F.col("reach") >= F.col("size"))
+    reaching = skew_join(uses, common, ["key"], "inner", split_by="node").select(*uses.columns, "smallest", reach)
+    possible = reaching.where((of * F.col("reach") >= least * F.col("size")) & (F.col("reach") >= F.col("smallest")))
+    return possible.drop("smallest").withColumn("leads", F.col("reach") >= F.col("size"))
 
 
 def _band_entries(nodes: DataFrame, similarity: Similarity, bins: int, bands: int) -> DataFrame:
@@ -105,7 +99,7 @@ def _band_entries(nodes: DataFrame, similarity: Similarity, bins: int, bands: in
 
 
 def _with_loads(entries: DataFrame) -> DataFrame:
-    """The stored entries that can meet another, with their node's ``load``.
+    """The stored entries of the keys where any meet, with their key's ``load``: its meetings per entry.
 
     Two entries of a key meet if either ``leads``, unless both are of its ``major`` component, the one that has most.
     """
@@ -113,27 +107,25 @@ def _with_loads(entries: DataFrame) -> DataFrame:
     counts = entries.groupBy("key", "component").agg(F.count("*").alias("n"), F.count_if("leads").alias("leading"))
     largest = F.max(F.struct("n", "leading", "component")).alias("largest")
     keys = counts.groupBy("key").agg(F.sum("n").alias("n"), F.sum("leading").alias("leading"), largest)
-    shared = store(keys.where((F.col("n") > F.col("largest.n")) & (F.col("leading") > 0)), "crowd-keys")
-
-    def others(name: str) -> Column:
-        return F.col(name) - F.when(F.col("major"), F.col("largest")[name]).otherwise(0)
+    minor, minor_leading = (F.col(name) - F.col("largest")[name] for name in ("n", "leading"))
+    load = minor_leading + F.col("largest.leading") / F.col("n") * (minor - minor_leading)
+    loaded = keys.where(load > 0).select("key", load.alias("load"), F.col("largest.component").alias("major"))
+    joined = skew_join(entries, store(loaded, "crowd-keys"), ["key"], "inner", split_by="node")
+    return store(joined.withColumn("major", F.col("component") == F.col("major")), "crowd-loads")
 
-    load = F.sum(F.when(F.col("leads"), others("n")).otherwise(others("leading"))).over(Window.partitionBy("node"))
-    joined = skew_join(entries, shared, ["key"], "inner", split_by="node")
-    marked = joined.withColumn("major", F.col("component") == F.col("largest.component"))
-    return store(marked.select(*entries.columns, "major", load.alias("load")), "crowd-loads")
 
+def _meetings(entries: DataFrame) -> DataFrame:
+    """A pair ``(a, b)`` for each meeting of entries whose components differ and whose sizes fit.
 
-def _meetings(asking: DataFrame, entries: DataFrame) -> DataFrame:
-    """A pair ``(a, b)`` for each entry that an ``asking`` one meets, if their components differ and their sizes fit."""
-    kinds = F.array(*(record(leads=leads, major=major) for leads, major in product([False, True], repeat=2)))
-    sought = F.filter(kinds, lambda kind: (F.col("leads") | kind["leads"]) & ~(F.col("major") & kind["major"]))
-    about = F.struct("node", "component", "size", "reach")
-    probes = asking.select("key", F.inline(sought), about.alias("one"))
-    filed = entries.select("key", "leads", "major", about.alias("other"))
+    A leading entry of the major component seeks only the others that do not lead; those that do seek it.
+    """
+    about, leads, major = F.struct("node", "component", "size", "reach"), F.col("leads"), F.col("major")
+    seeking = entries.where(leads).select("key", major, about.alias("one"))
+    sought_by_minors = entries.select("key", F.lit(False).alias("major"), about.alias("other"))
+    sought = sought_by_minors.union(entries.where(~leads & ~major).select("key", F.lit(True), about))
     one, other = F.col("one"), F.col("other")
     fits = (one["size"] <= other["reach"]) & (other["size"] <= one["reach"]) & (one["component"] != other["component"])
-    pairs = many_to_many_join(probes, filed, ["key", "leads", "major"]).where(fits)
+    pairs = many_to_many_join(seeking, sought, ["key", "major"]).where(fits)
     return pairs.select(F.least("one.node", "other.node").alias("a"), F.greatest("one.node", "other.node").alias("b"))
 
 
