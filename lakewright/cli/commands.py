@@ -114,6 +114,12 @@ def stream_flights(
     return loads.stream_summary(spark, source, database, checkpoints, Intake(unfinished, settle_seconds))
 
 
+def check_flight_stream(spark: SparkSession, source: str, *, checkpoints: str, target: str | None = None) -> None:
+    """Gate: no flight file has changed since the stream took it. What became of each file is stored in the target."""
+    audit = loads.audit_stream(spark, source, checkpoints)
+    enforce(audit, "file", "Changed after they were loaded", F.col("status") != "changed", target)
+
+
 def check_flights(spark: SparkSession, source: str, database: str) -> None:
     """Gate: the raw and summary flight tables meet all expectations."""
     quality.enforce_quality(spark, source, database)
@@ -414,6 +420,7 @@ COMMANDS = (
     query,
     load_flights,
     stream_flights,
+    check_flight_stream,
     check_flights,
     validate_flight_load,
     publish_ridership,

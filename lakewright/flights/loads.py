@@ -13,10 +13,11 @@ from lakewright.flights.reports import delay_summary
 from lakewright.session import side_session
 from lakewright.sources.tables import append_evolving, append_table, overwrite_table, scan_table, table_name
 from lakewright.streaming.sinks import refresh_summary, stream_append
-from lakewright.streaming.sources import Intake, stream_table
+from lakewright.streaming.sources import Intake, audit_ledger, stream_table
 
 RAW_TABLE = "flights_raw"
 SUMMARY_TABLE = "flights_summary"
+LEDGER = "flight_ledger"
 # A stream keeps one state store per shuffle partition, and carriers times years need only a few.
 SUMMARY_PARTITIONS = 4
 
@@ -54,13 +55,18 @@ def stream_flights(
     spark: SparkSession, source: str, database: str, checkpoints: str, intake: Intake = Intake()
 ) -> StreamedLoad:
     """Append the flights of all files that earlier runs with the same ``checkpoints`` have not loaded."""
-    records = stream_flight_files(spark, source, f"{checkpoints}/flight_ledger", intake)
+    records = stream_flight_files(spark, source, f"{checkpoints}/{LEDGER}", intake)
     rows = to_raw_rows(records, report_to="dropped")
     dropped = stream_append(rows, database, RAW_TABLE, f"{checkpoints}/{RAW_TABLE}")
     log.info("Rows dropped by each admission rule: %s", dropped)
     return StreamedLoad(scan_table(spark, database, RAW_TABLE), dropped)
 
 
+def audit_stream(spark: SparkSession, source: str, checkpoints: str, intake: Intake = Intake()) -> DataFrame:
+    """Which files the stream with these ``checkpoints`` has admitted, which wait, and which have changed since."""
+    return audit_ledger(spark, source, f"{checkpoints}/{LEDGER}", intake)
+
+
 def stream_summary(
     spark: SparkSession, source: str, database: str, checkpoints: str, intake: Intake = Intake()
 ) -> DataFrame:

@@ -9,10 +9,8 @@ import logging
 import re
 import shutil
 from collections.abc import Collection, Sequence
-from functools import cache, partial
-from hashlib import sha1
+from functools import cache, partial, reduce
 
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -57,12 +55,16 @@ def scan_delivery(spark: SparkSession, path: str, schema: StructType | str, fmt:
 
     Subfolders are read too, and those named ``column=value`` give that column.
     """
-    reader = spark.read.options(mode="FAILFAST", **WITHOUT_LOCAL_CHECKSUMS)
+
+    def load(paths: list[str], **options: bool) -> DataFrame:
+        return spark.read.load(paths, fmt, as_type(schema), mode="FAILFAST", **WITHOUT_LOCAL_CHECKSUMS, **options)
+
     files, hidden = data_files(spark, path, counted=_is_hidden())
-    is_partitioned = bool(files.where(F.col("path").rlike(r"\A[^/]+=[^/]*/")).take(1))
-    if is_partitioned and hidden:
-        raise ValueError(f"The partitions of {path} hold files whose names start with '_' or '.'; rename them")
-    return reader.load(_with_copies(path, files, hidden), fmt, as_type(schema), recursiveFileLookup=not is_partitioned)
+    partition = F.regexp_extract("path", r"\A(?:[^/]+=[^/]*/)*", 0)
+    if not files.where(partition != "").take(1):
+        return load(_with_copies(path, files, hidden), recursiveFileLookup=True)
+    in_its_partition = F.concat(partition, F.sha1(listed_file()), F.lit("-"), F.substring_index("path", "/", -1))
+    return reduce(DataFrame.unionByName, (load([own]) for own in _with_copies(path, files, hidden, in_its_partition)))
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -123,8 +125,7 @@ def read_lines_directly(spark: SparkSession, path: str) -> DataFrame:
         text = text.join(materialize(files.where(is_surplus).select("file_path")), "file_path", "anti")
     if not counts["skipped"]:
         return as_lines(text)
-    copies = new_folder(spark, "copies")
-    _make_copies(files.where(is_skipped), counts["skipped"], copies)
+    copies = _make_copies(files.where(is_skipped), counts["skipped"])
     return as_lines(text).unionByName(as_lines(spark.read.text(copies, recursiveFileLookup=True)))
 
 
@@ -149,11 +150,11 @@ def data_files(
     """
     if not (roots := matching(spark, path)) and not re.search(r"[*?\[{]", path):
         raise FileNotFoundError(f"No such file or folder: {path}")
-    is_no_data = _is_named([*MARKERS, *unfinished])
+    is_no_data = is_named([*MARKERS, *unfinished])
     closed = F.raise_error(F.format_string("The folder %s/%s cannot be listed", "root", "path"))
     is_data = first_match([(is_no_data, False), (F.col("kind") == "closed folder", closed)], F.col("kind") != "folder")
     entries, count = list_trees(spark, roots, is_data & counted)
-    for (held_back,) in entries.where(is_no_data & ~_is_named(MARKERS)).select("path").take(1):
+    for (held_back,) in entries.where(is_no_data & ~is_named(MARKERS)).select("path").take(1):
         log.warning("Leaving out the unfinished uploads in %s, such as %s", path, held_back)
     return entries.where(is_data), count
 
@@ -168,7 +169,7 @@ def visible_paths(spark: SparkSession, path: str) -> list[str]:
     return _with_copies(path, *data_files(spark, path, counted=_is_hidden()))
 
 
-def _is_named(patterns: Sequence[str]) -> Column:
+def is_named(patterns: Sequence[str]) -> Column:
     """Whether an entry, or a folder that it is in, has a name that one of the regular expressions matches in full."""
     return F.col("path").rlike(rf"(\A|/)({'|'.join(patterns)})(/|\z)")
 
@@ -177,19 +178,20 @@ def _is_hidden() -> Column:
     return F.col("path").rlike(_HIDDEN_FROM_SPARK)
 
 
-def _with_copies(path: str, files: DataFrame, hidden: int) -> list[str]:
-    if not hidden:
-        return [path]
-    copies = new_folder(files.sparkSession, "copies")
-    _make_copies(files.where(_is_hidden()), hidden, copies)
-    return [path, copies]
+def _with_copies(path: str, files: DataFrame, hidden: int, place: Column | None = None) -> list[str]:
+    return [path, _make_copies(files.where(_is_hidden()), hidden, place)] if hidden else [path]
 
 
-def _make_copies(files: DataFrame, count: int, copies: str) -> None:
-    spark = files.sparkSession
-    dealt = files.select("root", "path").repartition(min(count, task_count(spark)), "path")
+def _make_copies(files: DataFrame, count: int, place: Column | None = None) -> str:
+    """Copy each file to its ``place`` in a new folder, and return that. By default :func:`file_name` knows the copy."""
+    spark, name = files.sparkSession, F.substring_index("path", "/", -1)
+    if place is None:
+        place = F.concat(F.lit(COPY_FOLDER), F.sha1(listed_file()), F.lit(f"/{COPY_PREFIX}"), name)
+    copies = new_folder(spark, "copies")
+    dealt = files.select("root", "path", place.alias("place")).repartition(min(count, task_count(spark)), "path")
     copied = dealt.mapInArrow(partial(_copy_files, as_uri(spark, copies)), "path string")
     copied.write.save(format="noop", mode="append")
+    return copies
 
 
 def _decoded(part: Column) -> Column:
@@ -205,14 +207,11 @@ def _copy_files(copies: str, batches: Batches) -> Batches:
     reach = cache(connect)
     target_system, base = connect(copies)
 
-    def copy(root: str, path: str) -> tuple:
-        folder = f"{base}/{COPY_FOLDER}{sha1(f'{root}/{path}'.encode()).hexdigest()}"
-        target = f"{folder}/{COPY_PREFIX}{path.rpartition('/')[2]}"
-        if target_system.get_file_info(target).type == fs.FileType.NotFound:
-            file_system, start = reach(root)
-            target_system.create_dir(folder)
-            with file_system.open_input_file(f"{start}/{path}") as source, whole_file(target_system, target) as stream:
-                shutil.copyfileobj(source, stream)
+    def copy(root: str, path: str, place: str) -> tuple:
+        (file_system, start), target = reach(root), f"{base}/{place}"
+        target_system.create_dir(target.rpartition("/")[0])
+        with file_system.open_input_file(f"{start}/{path}") as source, whole_file(target_system, target) as stream:
+            shutil.copyfileobj(source, stream)
         return (path,)
 
     return text_batches((copy(*row) for row in rows_of(batches)), ["path"])

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakewright.functions.logic import first_match
 from lakewright.plans.journal import Journal
 from lakewright.plans.skew import merge_join
-from lakewright.sources.landing import UNFINISHED, data_files, listed_file, parse_csv_lines
+from lakewright.sources.landing import UNFINISHED, data_files, is_named, listed_file, parse_csv_lines
 from lakewright.sources.splits import file_splits, read_lines, read_row_groups
 from lakewright.sources.tables import table_name
 
@@ -51,6 +52,25 @@ def admit_files(spark: SparkSession, path: str, ledger: str, intake: Intake = In
     return journal.add(new.hint("rebalance"), intake.files_per_batch or 0)[1]
 
 
+def audit_ledger(spark: SparkSession, path: str, ledger: str, intake: Intake = Intake()) -> DataFrame:
+    """``(file, admitted_at, admitted_size, size, status)`` for every file that is under ``path`` or in the ledger.
+
+    The status is 'admitted', 'waiting' for the next run, 'unfinished', 'gone' from the folder, or 'changed' in size
+    since it was admitted. The stream does not read a changed file again, so its table may lack some of the rows.
+    """
+    files, _ = data_files(spark, path, unfinished=())
+    listed = files.select(listed_file().alias("file"), "size", is_named(intake.unfinished).alias("is_unfinished"))
+    known = Journal(spark, ledger, LEDGER_SCHEMA).read().selectExpr("file", "admitted_at", "size AS admitted_size")
+    statuses = [
+        (F.isnull("size"), "gone"),
+        (F.col("size") != F.col("admitted_size"), "changed"),
+        (F.isnotnull("admitted_at"), "admitted"),
+        (F.col("is_unfinished"), "unfinished"),
+    ]
+    both = merge_join(known, listed, "file", "full")
+    return both.select(*known.columns, "size", first_match(statuses, "waiting").alias("status"))
+
+
 def stream_splits(spark: SparkSession, path: str, ledger: str, intake: Intake = Intake()) -> DataFrame:
     """Run :func:`admit_files`, and stream the splits of all files in the ledger.
 

@@ -45,6 +45,8 @@ def test_flight_commands(run, tmp_path, database):
     assert "null_ids_removed" in run(f"check-flights {source} {database}", status=1)
     assert "Passed" in run(f"validate-flight-load {source} {database}")
     assert "ZZ" in run(f"stream-flights {source} {database}_stream --checkpoints {tmp_path}/state")
+    write_tree(tmp_path / "landing", {"a.csv": "rewritten"})
+    assert "a.csv" in run(f"check-flight-stream {source} --checkpoints {tmp_path}/state", status=1)
 
 
 def test_ridership_spend_and_inventory_commands(run, data_root, tmp_path, database):

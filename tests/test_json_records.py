@@ -4,6 +4,8 @@ import gzip
 import json
 import random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,7 +90,8 @@ def test_a_strict_delivery_has_every_file_and_fails_on_damage(spark, tmp_path):
 
 def test_a_partitioned_delivery_keeps_its_columns(spark, tmp_path):
     spark.range(2).selectExpr("id", "id + 5 AS day").write.parquet(f"{tmp_path}/in", partitionBy="day")
-    assert_rows(scan_delivery(spark, f"{tmp_path}/in", "id bigint, day bigint", "parquet"), [(0, 5), (1, 6)])
+    pq.write_table(pa.table({"id": [2]}), tmp_path / "in/day=6/_late.parquet")
+    assert_rows(scan_delivery(spark, f"{tmp_path}/in", "id bigint, day bigint", "parquet"), [(0, 5), (1, 6), (2, 6)])
 
 
 @pytest.mark.parametrize("arrays", [True, False])

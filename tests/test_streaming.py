@@ -10,7 +10,7 @@ from lakewright.plans.journal import Journal
 from lakewright.sources.tables import scan_table
 from lakewright.streaming import sources
 from lakewright.streaming.sinks import refresh_summary, stream_append
-from lakewright.streaming.sources import Intake, admit_files, stream_csv
+from lakewright.streaming.sources import Intake, admit_files, audit_ledger, stream_csv
 from tests.support import assert_rows, settings, write_tree
 
 
@@ -88,6 +88,15 @@ def test_the_ledger_knows_a_file_under_any_pattern_and_grows_only_with_new_files
     assert admitted == [1, 1, 0, 0] and len(list(ledger.iterdir())) == 2
 
 
+def test_an_audit_tells_what_became_of_every_file(spark, tmp_path):
+    landing = write_tree(tmp_path / "in", dict.fromkeys(["admitted", "changed", "gone"], "1"))
+    admit_files(spark, landing, ledger := f"{tmp_path}/ledger")
+    (tmp_path / "in/gone").unlink()
+    write_tree(tmp_path / "in", dict.fromkeys(["changed", "waiting", "unfinished"], "12"))
+    audit = audit_ledger(spark, landing, ledger, Intake(["unfinished"]))
+    assert_rows(audit.selectExpr("endswith(file, status)"), [(True,)] * 5)
+
+
 def test_runs_that_overlap_do_not_both_admit_a_file(spark, tmp_path, monkeypatch):
     def overtaken(*arguments):
         monkeypatch.undo()
