@@ -107,12 +107,14 @@ def column_drift(old: DataFrame, new: DataFrame, by: Sequence[str] = ()) -> Data
     This traces differing rows to their cause without a row key: a changed cast or time zone shows in one
     column, while lost or doubled rows show in all of them alike.
     """
-    require_same_schema(old, new)
+    old, new, counts = _narrowed(old, new, by)
     columns = [column for column in old.columns if column not in by]
+    unchanged = counts.select(*by, F.explode(F.lit(columns)).alias("column_name"))
     cells = F.array(*(record(column_name=column, value=named(column).cast("string")) for column in columns))
-    change = F.col("_new") - F.col("_old")
+    change = F.coalesce(F.col("_new") - F.col("_old"), F.lit(0))
     return (
         _occurrences(old.select(*by, F.inline(cells)), new.select(*by, F.inline(cells)))
+        .unionByName(unchanged, allowMissingColumns=True)
         .groupBy(*by, "column_name")
         .agg(
             F.sum(F.greatest(-change, F.lit(0))).alias("values_lost"),

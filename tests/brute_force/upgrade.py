@@ -4,6 +4,7 @@ import re
 from collections import defaultdict
 from itertools import product
 
+from lakewright.upgrade.review import CODE_RISKS, PINNED_BY, configuration_risks
 from lakewright.upgrade.rules import RULES
 from lakewright.upgrade.runtimes import RUNTIMES, Runtime
 from tests.brute_force.notebooks import cells_of, is_code, key_of, lines_of, mapping_of, shadowed_names
@@ -20,7 +21,7 @@ def number(version):
     return tuple(map(int, version.split(".")))
 
 
-def rules_of(workload):
+def rules_of(workload, rules=RULES):
     source, target = versions(workload)
     ends = RUNTIMES.get(source, Runtime("0.0", "0.0")), RUNTIMES.get(target, Runtime("99.99", "99.99"))
 
@@ -28,7 +29,7 @@ def rules_of(workload):
         start, end = (number(getattr(runtime, component)) for runtime in ends)
         return start < number(release) <= end
 
-    return [rule for rule in RULES if source and target and (not rule.since or is_crossed(*rule.since.split()))]
+    return [rule for rule in rules if source and target and (not rule.since or is_crossed(*rule.since.split()))]
 
 
 def upgrade_active_rules(workload):
@@ -46,6 +47,17 @@ def upgrade_risk_scan(notebook):
                 yield *place, rule.rule_id, rule.category, rule.severity, line.cell.language, line.logical.strip()[:160]
 
 
+def upgrade_documented_risks(notebook):
+    def is_comment(line):
+        return line.logical.strip().startswith(("#", "--") if line.cell.language == "sql" else "#")
+
+    lines = [line for line in lines_of(cells_of(notebook)) if not is_comment(line)]
+    pinned = {bridge for bridge, (regex, _) in PINNED_BY.items() for line in lines if re.search(regex, line.logical)}
+    for rule, line in product(rules_of(notebook["workload"], [*CODE_RISKS, *configuration_risks()]), lines):
+        if notebook["file_path"].lower().endswith(SCANNED) and re.search(rule.regex, line.logical):
+            yield notebook["notebook_id"], line.cell.index, line.index + 1, rule.rule_id, rule.bridge in pinned
+
+
 def by_category(findings):
     return [sum(row[4] == category for row in findings) for category in (1, 2, 3)]
 

@@ -100,6 +100,13 @@ def test_scan_errors(spark, folder, notebooks):
     assert_rows(upgrade.upgrade_scan_errors(spark, folder).drop("error"), expected)
 
 
+def test_documented_risks(spark, folder, notebooks):
+    expected = [row for notebook in notebooks for row in slow_upgrade.upgrade_documented_risks(notebook)]
+    found = upgrade.upgrade_documented_risks(spark, folder)
+    assert expected
+    assert_rows(found.select("notebook_id", "cell_index", "line_no", "rule_id", "mitigated"), expected)
+
+
 def test_rule_totals(spark, folder, notebooks):
     assert_rows(upgrade.upgrade_rule_totals(spark, folder), slow_upgrade.upgrade_rule_totals(notebooks))
 
