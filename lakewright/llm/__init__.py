@@ -1,4 +1,4 @@
-"""Preparing a text corpus for language-model training: filter, deduplicate, decontaminate, tokenize and archive.
+"""Preparing a text corpus for language-model training: filter, deduplicate, repair, tokenize, pack and archive.
 
 An operator reads the columns ``doc_id`` (an integer) and ``text`` of its documents, and these rules hold for all:
 

@@ -15,7 +15,7 @@ MAX_BROADCAST_IDS = 2_000_000
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``documents``, ``labels``, ``benchmark`` or ``pages`` from a data folder."""
+    """Read ``documents``, ``labels``, ``benchmark``, ``pages`` or ``conversations`` from a data folder."""
     return scan_parquet(spark, dataset_path(data_dir, name))
 
 

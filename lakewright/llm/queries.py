@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.logic import holds
 from lakewright.llm.byte_bpe import encode_documents
+from lakewright.llm.conversations import repair_conversations
 from lakewright.llm.corpus import load, with_trust
 from lakewright.llm.cross_entropy import cross_entropy_difference
 from lakewright.llm.decontamination import flag_contamination
@@ -145,3 +146,8 @@ def infilling_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(output, 256).alias("output_sha256"),
         F.sha2(restored_text(output, F.col("form")), 256).alias("restored_sha256"),
     )
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of all conversations after their cheapest repair, each with the edit that it comes from."""
+    return repair_conversations(load(spark, data_dir, "conversations")).turns()
