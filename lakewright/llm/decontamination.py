@@ -44,13 +44,14 @@ class WindowKind(NamedTuple):
         return self.size + self.step - 1 + self.context
 
 
-# An item gets the last kind that it is long enough for. Each kind in use costs a pass over the corpus.
+# An item gets the last kind that it is long enough for. Each kind in use costs a pass over the corpus. For a larger
+# window, Spark would generate a method too long for the JVM to compile, which is ten times slower.
 WINDOWS = (
     WindowKind(1, context=False),
     *map(WindowKind, (1, 3, 5, 7, 11)),
     WindowKind(17, 2),
-    WindowKind(27, 3),
-    WindowKind(41, 4),
+    WindowKind(25, 3),
+    WindowKind(33, 4),
 )
 SHORT_WORD = 3
 RADIUS = 11

@@ -1,6 +1,7 @@
 """Fingerprints are majorities, the index misses nothing within its radius, and planted items are found."""
 
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 
@@ -15,8 +16,9 @@ from lakewright.llm.decontamination import (
     pairs_within_radius,
     window_fingerprints,
 )
+from lakewright.llm.scratch import store
 from tests.llm.support import ODD_ROWS, corpus, edited, prose
-from tests.support import assert_rows, frame, rows
+from tests.support import assert_rows, frame, rows, settings
 
 ITEMS = "item_id bigint, text string"
 
@@ -38,6 +40,15 @@ def test_a_fingerprint_has_the_bits_of_the_majority(spark, size, step):
     assert_rows(window_fingerprints(lists, size, step), expected)
 
 
+def test_the_search_with_the_largest_window_is_short_enough_for_the_jvm_to_compile(spark):
+    hashed = store(spark.range(1).selectExpr("id AS id_key", "id AS content_key", "array(id) AS hashes"), "hashes")
+    wanted = frame(spark, "item bigint, length int, offset int, wanted bigint", [(1, 1, 1, 1)])
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        near = pairs_within_radius(window_fingerprints(hashed, *WINDOWS[-1][:2]), wanted, RADIUS, 10**6)
+        code = spark._jvm.PythonSQLUtils.explainString(near._jdf.queryExecution(), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8_000
+
+
 @pytest.mark.parametrize("radius, broadcast_entries", [(3, 10**6), (7, 10**6), (7, 0), (9, 10**6), (RADIUS, 10**6)])
 def test_the_index_finds_just_the_pairs_within_the_radius(spark, no_broadcast, radius, broadcast_entries):
     draw = random.Random(radius)
