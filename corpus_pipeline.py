@@ -14,7 +14,7 @@ from lakewright.llm.decontamination import drop_contaminated
 from lakewright.llm.near_duplicates import Similarity, drop_near_duplicates
 from lakewright.llm.quality_rules import drop_low_quality, fit_log_ratios
 from lakewright.llm.queries import BYTE_RANKS
-from lakewright.llm.scratch import store
+from lakewright.llm.scratch import store_result
 from lakewright.llm.secrets import fit_randomness_model, label_samples, redact_secrets
 from lakewright.llm.tokens import tokenizer_file
 
@@ -67,8 +67,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder as Parquet and read again."""
-    docs = load(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply all stages to ``documents``. Each result is written to the shared folder as Parquet and read again.
+
+    Once it is there, the stage's own steps and the result of the stage before it are removed.
+    """
+
+    def after(stages: int) -> DataFrame:
+        if not stages:
+            return load(spark, sf_dir, "documents")
+        name, stage = STAGES[stages - 1]
+        return store_result(lambda: stage(spark, after(stages - 1), sf_dir), name)
+
+    return after(len(STAGES))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from lakewright.functions.collections import literal
 from lakewright.functions.logic import let, record
 from lakewright.llm.corpus import ROW_KEY, filter_by_key, row_key, shingle_at, whole_text
-from lakewright.llm.scratch import store
+from lakewright.llm.scratch import store, store_result
 from lakewright.plans.skew import many_to_many_join, merge_join, skew_join
 
 
@@ -87,11 +87,13 @@ def find_benchmark_matches(
     distinct = listed.groupBy("words").agg(F.min("item_id").alias("item_id"))
     items = store(distinct.withColumn("item", F.monotonically_increasing_id()), "benchmark-items")
     weighted = store(_weighted(items, shingle_words), "benchmark-shingles")
-    if radius is None:
-        stretches = _stretches_by_shingles(documents, weighted, shingle_words, min_similarity, max_broadcast_entries)
-    else:
-        stretches = _stretches_by_fingerprints(documents, items, radius, max_broadcast_entries)
-    compared = _compare(documents, store(stretches, "benchmark-candidates"), weighted, shingle_words)
+
+    def stretches() -> DataFrame:
+        if radius is None:
+            return _stretches_by_shingles(documents, weighted, shingle_words, min_similarity, max_broadcast_entries)
+        return _stretches_by_fingerprints(documents, items, radius, max_broadcast_entries)
+
+    compared = _compare(documents, store_result(stretches, "benchmark-candidates"), weighted, shingle_words)
     best = F.max(record(similarity=F.col("similarity"), earliness=-F.col("first_word"))).alias("best")
     matches = compared.groupBy(*ROW_KEY, "item", "item_id").agg(best).where(F.col("best.similarity") >= min_similarity)
     columns = *ROW_KEY, "item_id", "best.similarity", (-F.col("best.earliness")).alias("first_word")

@@ -1,15 +1,20 @@
 """Steps of a long job, stored in the shared folder so that losing an executor repeats at most one of them."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakewright.plans.workspace import new_folder
 from lakewright.sources.files import scan_parquet
+from lakewright.sources.paths import resolve
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The folders that have been stored on the way to the result that is being computed.
+_steps: ContextVar[list[str]] = ContextVar("steps")
+
 
 def store(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once into a new table, and return that table.
@@ -21,9 +26,23 @@ def store(df: DataFrame, label: str) -> DataFrame:
     folder = new_folder(spark, label)
     with _releasing_shuffles(spark):
         df.write.parquet(folder, compression="zstd")
+    _steps.get([]).append(folder)
     return scan_parquet(spark, folder, df.schema)
 
 
+def store_result(compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """:func:`store` what ``compute`` returns, and then remove the steps that it has stored on the way."""
+    outer = _steps.set(own := [])
+    try:
+        df = compute()
+    finally:
+        _steps.reset(outer)
+    result = store(df, label)
+    for file_system, folder in (resolve(df.sparkSession, step) for step in own):
+        file_system.delete(folder, True)
+    return result
+
+
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)

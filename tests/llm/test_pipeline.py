@@ -1,5 +1,7 @@
 """Each stage's decisions take effect, and clean documents come through. The credential here is made up for the test."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ import corpus_pipeline
 from lakewright.llm.__main__ import main
 from lakewright.llm.corpus import load
 from lakewright.llm.scratch import store
+from lakewright.plans.workspace import shared_folder
 from tests.llm.brute_force import byte_tokenizer
 from tests.llm.support import CLASHING, ODD_ROWS, corpus, edited, prose
 from tests.support import as_arrow, assert_rows, rows
@@ -55,8 +58,10 @@ def test_each_stage_removes_just_its_own_cases(spark, tmp_path):
 
 @pytest.mark.parametrize("documents, kept", [(ODD_ROWS, [None, 7, 8, 9, 9, 2**62]), ([], [])], ids=["odd", "empty"])
 def test_odd_rows_and_no_rows_run_through(spark, tmp_path, documents, kept):
-    result = corpus_pipeline.run(spark, data_folder(tmp_path, documents))
+    shared = Path(shared_folder(spark))
+    before, result = set(shared.glob("*")), corpus_pipeline.run(spark, data_folder(tmp_path, documents))
     assert_rows(result.select("doc_id"), [(doc_id,) for doc_id in kept])
+    assert {folder.name.rpartition("-")[0] for folder in set(shared.glob("*")) - before} == {"byte_bpe", "generation"}
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[1:])
