@@ -8,7 +8,7 @@ The other buckets are marked in a bitmap of bounded size, which filters both tab
 shares its bit with a marked one passes too, and the exact comparison then finds nothing in it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import chain
 from typing import NamedTuple
 
@@ -29,19 +29,22 @@ BITS_PER_MARK, MAX_BITMAP_BITS = 32, 2**23
 
 
 class Narrowed(NamedTuple):
-    """Both tables without the buckets in which they agree, and ``(*by, old_rows, new_rows)`` for all buckets."""
+    """Both tables without the buckets in which they agree, and ``(*by, _rows)`` for each of those buckets."""
 
     old: DataFrame
     new: DataFrame
-    counts: DataFrame
+    settled: DataFrame
 
 
 def narrow(old: DataFrame, new: DataFrame, by: Sequence[str] = ()) -> Narrowed:
     """Take from two tables of the same schema rows that both have, which changes none of their differences.
 
     Each group of ``by`` has buckets of its own, so a group that differs throughout casts no doubt on the others. Both
-    tables are read now, and again when the result is used; they must give the same rows both times.
+    tables are read now, and again when the result is used; they must give the same rows both times. Tables small enough
+    to broadcast are left whole, since comparing them outright is faster.
     """
+    if is_small(old, new):
+        return Narrowed(old, new, old.select(*by, F.lit(0).alias("_rows")).limit(0))
     first, second = (_fingerprint([named(name) for name in old.columns], old.schema, seed) for seed in (1, 2))
     bucket = F.xxhash64(*by, F.pmod(first, _buckets_of_group(old.union(new), by)))
     plus, minus = (side.select(*by, bucket, first, second, F.lit(sign)) for side, sign in ((old, 1), (new, -1)))
@@ -50,12 +53,12 @@ def narrow(old: DataFrame, new: DataFrame, by: Sequence[str] = ()) -> Narrowed:
     # Halves are added so that the sums stay exact. One that overflows all the same is null, and leaves a doubt.
     halves = (F.shiftright(name, shift).bitwiseAND(2**32 - 1) for name in ("_first", "_second") for shift in (0, 32))
     agrees = holds(all_of(F.try_sum(sign * number) == 0 for number in [F.lit(1), *halves]))
-    counts = F.count_if(sign > 0).alias("old_rows"), F.count_if(sign < 0).alias("new_rows")
-    compared = both.groupBy(*by, "_bucket").agg(*counts, (~agrees).alias("_differs"))
+    compared = both.groupBy(*by, "_bucket").agg(F.count_if(sign > 0).alias("_rows"), (~agrees).alias("_differs"))
     digests, found = materialize_measured(compared, differing=F.count_if("_differs"))
 
-    in_doubt = _is_marked(bucket, digests.where("_differs"), found["differing"]) if found["differing"] else F.lit(False)
-    return Narrowed(old.where(in_doubt), new.where(in_doubt), digests.select(*by, "old_rows", "new_rows"))
+    in_doubt = _marks(digests.where("_differs"), found["differing"])
+    settled = digests.where(~in_doubt(F.col("_bucket"))).select(*by, "_rows")
+    return Narrowed(old.where(in_doubt(bucket)), new.where(in_doubt(bucket)), settled)
 
 
 def _buckets_of_group(rows: DataFrame, by: Sequence[str]) -> Column:
@@ -64,7 +67,7 @@ def _buckets_of_group(rows: DataFrame, by: Sequence[str]) -> Column:
     if not by:
         return F.lit(buckets)
     group = F.xxhash64(*by)
-    return parts_of(group, {} if is_small(rows) else hot_keys(rows, group, buckets))
+    return parts_of(group, hot_keys(rows, group, buckets))
 
 
 def _fingerprint(values: Sequence[Column], schema: StructType, seed: int) -> Column:
@@ -85,7 +88,10 @@ def _hashed(value: Column, kind: DataType, seed: int) -> list[Column]:
     return [value.isNull(), content]
 
 
-def _is_marked(bucket: Column, marked: DataFrame, count: int) -> Column:
+def _marks(marked: DataFrame, count: int) -> Callable[[Column], Column]:
+    """A test that each of the ``count`` marked buckets passes, and few others."""
+    if not count:
+        return lambda _: F.lit(False)
     words = min(count * BITS_PER_MARK, MAX_BITMAP_BITS) // 64 + 1
 
     def word_of(value: Column) -> Column:
@@ -93,4 +99,4 @@ def _is_marked(bucket: Column, marked: DataFrame, count: int) -> Column:
 
     bits = dict(marked.groupBy(word_of(F.col("_bucket"))).agg(F.expr("bit_or(1L << int(_bucket & 63))")).collect())
     bitmap = literal([bits.get(word, 0) for word in range(words)], "array<bigint>")
-    return F.bit_get(bitmap[word_of(bucket)], bucket.bitwiseAND(63).cast("int")) == 1
+    return lambda bucket: F.bit_get(bitmap[word_of(bucket)], bucket.bitwiseAND(63).cast("int")) == 1

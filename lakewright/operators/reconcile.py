@@ -94,10 +94,17 @@ def count_missing(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def table_parity(old: DataFrame, new: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Both row counts, the size of the :func:`symmetric_diff`, and whether that is empty."""
-    old, new, counts = _narrowed(old, new, by)
-    differences = _occurrences(old, new).select(*by, F.abs(F.col("_old") - F.col("_new")).alias("differing_rows"))
-    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("old_rows", "new_rows", "differing_rows"))
-    totals = counts.unionByName(differences, allowMissingColumns=True).groupBy(*by).agg(*sums)
+    old, new, settled = _narrowed(old, new, by)
+
+    def total(count: Column) -> Column:
+        return F.coalesce(F.sum(count), F.lit(0))
+
+    counts = _occurrences(old, new).select(*by, "_old", "_new").union(settled.select(*by, "_rows", "_rows"))
+    totals = counts.groupBy(*by).agg(
+        total(F.col("_old")).alias("old_rows"),
+        total(F.col("_new")).alias("new_rows"),
+        total(F.abs(F.col("_old") - F.col("_new"))).alias("differing_rows"),
+    )
     return totals.withColumn("passed", F.col("differing_rows") == 0)
 
 
@@ -107,9 +114,9 @@ def column_drift(old: DataFrame, new: DataFrame, by: Sequence[str] = ()) -> Data
     This traces differing rows to their cause without a row key: a changed cast or time zone shows in one
     column, while lost or doubled rows show in all of them alike.
     """
-    old, new, counts = _narrowed(old, new, by)
+    old, new, settled = _narrowed(old, new, by)
     columns = [column for column in old.columns if column not in by]
-    unchanged = counts.select(*by, F.explode(F.lit(columns)).alias("column_name"))
+    unchanged = settled.select(*by, F.explode(F.lit(columns)).alias("column_name"))
     cells = F.array(*(record(column_name=column, value=named(column).cast("string")) for column in columns))
     change = F.coalesce(F.col("_new") - F.col("_old"), F.lit(0))
     return (

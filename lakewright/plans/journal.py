@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakewright.sources.files import scan_parquet
-from lakewright.sources.paths import absolute, rename, resolve
+from lakewright.sources.paths import absolute, hadoop_class, rename, resolve
 
 
 class Journal:
@@ -21,7 +21,7 @@ class Journal:
         self.spark, self.folder, self.schema, self.exclusive = spark, absolute(spark, folder), schema, exclusive
         file_system, resolved = resolve(spark, folder)
         file_system.mkdirs(resolved)
-        self.entries = len(file_system.listStatus(resolved, spark._jvm.org.apache.hadoop.fs.GlobFilter("entry-*")))
+        self.entries = len(file_system.listStatus(resolved, hadoop_class(spark, "GlobFilter")("entry-*")))
         self.is_new = not self.entries
 
     def read(self) -> DataFrame:

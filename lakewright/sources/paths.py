@@ -6,9 +6,14 @@ from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def hadoop_class(spark: SparkSession, name: str):
+    """A class of Hadoop's file systems. Its full name is one call to the JVM, and each part of it would be another."""
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
 def resolve(spark: SparkSession, path: str):
     """Hadoop's file system of a path, and the qualified path in it."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = hadoop_class(spark, "Path")(path)
     file_system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
     return file_system, file_system.makeQualified(hadoop_path)
 

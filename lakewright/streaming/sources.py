@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from lakewright.functions.logic import first_match
 from lakewright.plans.journal import Journal
+from lakewright.plans.sizes import is_small
 from lakewright.plans.skew import merge_join
 from lakewright.sources.landing import UNFINISHED, data_files, is_named, listed_file, parse_csv_lines
 from lakewright.sources.splits import file_splits, read_lines, read_row_groups
@@ -49,7 +50,7 @@ def admit_files(spark: SparkSession, path: str, ledger: str, intake: Intake = In
         files = files.where(F.col("modified") <= time.time() - intake.settle_seconds)
     listed = files.select(listed_file().alias("file"), "root", "path", "size", F.now().alias("admitted_at"))
     new = listed if journal.is_new else merge_join(listed, journal.read(), "file", "anti")
-    return journal.add(new.hint("rebalance"), intake.files_per_batch or 0)[1]
+    return journal.add(new.coalesce(1) if is_small(new) else new.hint("rebalance"), intake.files_per_batch or 0)[1]
 
 
 def audit_ledger(spark: SparkSession, path: str, ledger: str, intake: Intake = Intake()) -> DataFrame:

@@ -13,18 +13,30 @@ from pyspark.errors import AnalysisException
 from lakewright.operators import reconcile
 from lakewright.operators.digests import narrow
 from lakewright.operators.expectations import CheckFailed
+from lakewright.parity import queries
 from lakewright.parity.baselines import BASELINE_SCHEMA, enforce_baseline, parity_reports
 from lakewright.parity.profiling import profile_catalog_tables, profile_listed_tables
 from lakewright.parity.runs import enforce_run_parity
 from lakewright.sources.tables import append_table, register_files
 from tests.sample_notebooks import notebook_table
-from tests.support import assert_rows, frame, physical_plan, rows, settings, write_tree
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    physical_plan,
+    queries_with_sql,
+    rows,
+    settings,
+    write_tree,
+)
 
 PAIRS = "table_name string, n int"
 
 
-@pytest.fixture
-def sides(spark):
+@pytest.fixture(params=["outright", "by digests"])
+def sides(spark, request):
+    if request.param == "by digests":
+        request.getfixturevalue("no_broadcast")
     old = frame(spark, PAIRS, [("a", 1)] * 3 + [("a", None), ("b", 2), ("c", 3)])
     return old, frame(spark, PAIRS, [("c", 3), ("a", None), ("a", 1), ("b", None)])
 
@@ -37,9 +49,9 @@ def test_differences_count_repeats_and_take_nulls_as_equal(sides):
     assert rows(reconcile.table_parity(*(side.limit(0) for side in sides))) == [(0, 0, 0, True)]
 
 
-def test_equal_tables_shuffle_only_digests(spark):
+def test_equal_tables_shuffle_only_digests(spark, no_broadcast):
     old = spark.range(50_000).selectExpr("id", "repeat(id, 20) AS text")
-    assert narrow(old, old.repartition(3)).counts.count() == 64
+    assert narrow(old, old.repartition(3)).settled.count() == 64
     assert "text" not in physical_plan(reconcile.table_parity(old, old.repartition(3)))
 
 
@@ -52,7 +64,7 @@ def test_only_the_buckets_that_differ_are_compared_row_by_row(spark, no_broadcas
     assert_rows(failed, [(-1, 30_000, 29_999, 1, False), (3, 20, 0, 20, False)])
 
 
-def test_digests_tell_apart_rows_that_sparks_own_hash_confuses(spark):
+def test_digests_tell_apart_rows_that_sparks_own_hash_confuses(spark, no_broadcast):
     schema = "n int, a int, b int, lists array<array<int>>, pair struct<x: int, y: int>, tags map<string, int>"
     twins = [
         ({"a": 1}, {"b": 1}),
@@ -66,7 +78,7 @@ def test_digests_tell_apart_rows_that_sparks_own_hash_confuses(spark):
     assert rows(reconcile.table_parity(old, new, ["n"]), "differing_rows") == [(2,)] * len(twins)
 
 
-def test_differences_are_those_of_counting_every_row(spark):
+def test_differences_are_those_of_counting_every_row(spark, no_broadcast):
     draw = random.Random(1)
     old = [(draw.choice(["a", "b", None]), draw.choice([None, *range(300)])) for _ in range(2_000)]
     new = old[9:] + old[20:25] + [("c", 1)]
@@ -75,6 +87,11 @@ def test_differences_are_those_of_counting_every_row(spark):
     assert_rows(found, [*((*row, "old") for row in lost), *((*row, "new") for row in gained)])
 
 
+@pytest.mark.parametrize("query", queries_with_sql(queries))
+def test_digests_change_no_row_of_a_query(spark, data_dir, no_broadcast, query):
+    assert_matches_sql(spark, query, data_dir)
+
+
 def test_a_rerun_profiles_only_the_tables_that_are_left(spark, database, tmp_path):
     def profiled(*names: str):
         listed = frame(spark, "table_name string", [(name,) for name in names])
