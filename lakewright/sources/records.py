@@ -41,7 +41,7 @@ def with_fields(records: DataFrame, schema: StructType | str, others: Mapping[st
     """Put the fields of ``schema`` in place of each ``record``, and a ``read_error`` that is null if all are well.
 
     A field that is absent is null, and so is one of the wrong type, which the error names. ``others`` has, for some
-    fields, a second way of reading the record that is tried before that.
+    fields, a second way of reading them, which is tried where the value is not of their type.
     """
     fields, others = as_type(schema).fields, others or {}
     given = {field.name: member(F.col("record"), field.name) for field in fields}
