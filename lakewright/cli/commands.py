@@ -3,6 +3,7 @@
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 from typing import Literal
@@ -46,6 +47,7 @@ from lakewright.ridership import exports
 from lakewright.ridership import queries as ridership_queries
 from lakewright.sources.files import store_json, store_parquet
 from lakewright.sources.landing import UNFINISHED, scan_csv_with_header, scan_delivery
+from lakewright.sources.tables import change_layout, layout_for
 from lakewright.spend import queries as spend_queries
 from lakewright.spend.alerts import AlertRule, queue_alerts
 from lakewright.spend.daily import stream_daily_spend
@@ -90,6 +92,23 @@ def query(spark: SparkSession, name: str, data_dir: str, *, target: str | None =
     return result if target is None else store_parquet(result, target)
 
 
+def lay_out_table(
+    spark: SparkSession,
+    database: str,
+    table: str,
+    *,
+    partition_by: Sequence[str] = (),
+    buckets: int = 0,
+    bucket_by: Sequence[str] = (),
+    sort_by: Sequence[str] = (),
+    fmt: str | None = None,
+) -> DataFrame:
+    """Rewrite a table into just the given partitions and buckets, which all later loads then keep."""
+    present = layout_for(spark, database, table, fmt)
+    layout = replace(present, partition_by=partition_by, buckets=buckets, bucket_by=bucket_by, sort_by=sort_by)
+    return change_layout(spark, database, table, layout)
+
+
 def load_flights(
     spark: SparkSession, source: str, database: str, *, mode: Literal["append", "reload", "summary"] = "summary"
 ) -> DataFrame:
@@ -418,6 +437,7 @@ def _endpoint(name: str, label: str, attempts: int) -> Endpoint:
 
 COMMANDS = (
     query,
+    lay_out_table,
     load_flights,
     stream_flights,
     check_flight_stream,

@@ -18,6 +18,7 @@ from lakewright import __version__
 from lakewright.cli.commands import COMMANDS, ready_made_queries
 from lakewright.operators.expectations import CheckFailed
 from lakewright.session import job_session
+from lakewright.sources.layouts import LayoutError
 from lakewright.sources.tables import TableInUse
 
 SHOWN_ROWS = 20
@@ -45,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except CheckFailed as failure:
         print(failure, file=sys.stderr)
         return GATE_FAILED
-    except (AnalysisException, FileExistsError, FileNotFoundError, TableInUse) as error:
+    except (AnalysisException, FileExistsError, FileNotFoundError, LayoutError, TableInUse) as error:
         print(str(error).partition("\n")[0], file=sys.stderr)
         return BAD_INPUT
     return 0

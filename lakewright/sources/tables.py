@@ -1,8 +1,11 @@
 """Catalog tables. Names are always handled as identifiers and never spliced into SQL as they are."""
 
 import json
+import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from itertools import dropwhile
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -11,12 +14,15 @@ from pyspark.sql.types import StructType
 
 from lakewright.functions.casts import as_type
 from lakewright.operators.conversion import CastMode, cast_columns
+from lakewright.sources.layouts import DEFAULT_FORMAT, PLAIN_FILE_FORMATS, Layout, Remarks, describe
 from lakewright.sources.paths import exists, rename
 
-DEFAULT_FORMAT = "parquet"
-PLAIN_FILE_FORMATS = ("parquet", "orc", "json", "csv")
-# Between a table's name and a random part, this names the complete table that is to replace it.
+# Between a table's name and a random part, this names the table that is to replace it.
 SUCCESSOR = "__successor_"
+# The property that a successor gets once it has all its rows and partitions.
+COMPLETE = "lakewright.complete"
+
+log = logging.getLogger(__name__)
 
 
 class TableInUse(Exception):
@@ -94,24 +100,50 @@ def _refuse_if_streamed(spark: SparkSession, database: str, table: str) -> None:
             raise TableInUse(f"{database}.{table} is filled by a stream and takes no batch writes")
 
 
-def _save(df: DataFrame, database: str, table: str, mode: str, fmt: str) -> DataFrame:
-    create_database(df.sparkSession, database)
-    finish_overwrite(df.sparkSession, database, table)
-    _refuse_if_streamed(df.sparkSession, database, table)
-    df.write.saveAsTable(table_name(database, table), format=fmt, mode=mode)
-    return scan_table(df.sparkSession, database, table)
+def _described(spark: SparkSession, database: str, table: str) -> tuple[Layout, Remarks]:
+    """A table that is not of plain files looks after its own layout, and only its format is told."""
+    name, fmt = table_name(database, table), DEFAULT_FORMAT
+    if table_exists(spark, database, table):
+        fmt = table_details(spark, name).get("provider", "").lower()
+        if fmt in PLAIN_FILE_FORMATS:
+            return describe(spark, name)
+    return Layout(fmt or DEFAULT_FORMAT), Remarks()
+
+
+def layout_for(spark: SparkSession, database: str, table: str, fmt: Layout | str | None = None) -> Layout:
+    """The layout of a write: by default that of the table, or plain Parquet if there is none yet.
+
+    ``fmt`` may be a whole other layout, or the name of a format, which leaves partitions and buckets as they are.
+    """
+    if isinstance(fmt, Layout):
+        return fmt
+    present, _ = _described(spark, database, table)
+    return present if fmt is None or fmt.lower() == present.fmt else replace(present, fmt=fmt.lower(), options={})
+
+
+def _save(df: DataFrame, database: str, table: str, mode: str, fmt: Layout | str | None) -> DataFrame:
+    spark = df.sparkSession
+    create_database(spark, database)
+    finish_overwrite(spark, database, table)
+    _refuse_if_streamed(spark, database, table)
+    layout_for(spark, database, table, fmt).writer(df).saveAsTable(table_name(database, table), mode=mode)
+    return scan_table(spark, database, table)
+
 
+def append_table(df: DataFrame, database: str, table: str, fmt: Layout | str | None = None) -> DataFrame:
+    """Append to the table, creating it if absent, and return it. A rerun appends the rows again.
 
-def append_table(df: DataFrame, database: str, table: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
-    """Append to the table, creating it if absent, and return it. A rerun appends the rows again."""
+    The rows go into the table's partitions and buckets; see :func:`layout_for`.
+    """
     return _save(df, database, table, "append", fmt)
 
 
-def overwrite_table(df: DataFrame, database: str, table: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
+def overwrite_table(df: DataFrame, database: str, table: str, fmt: Layout | str | None = None) -> DataFrame:
     """Replace the table's rows and schema, creating it if absent, and return it.
 
     Spark empties a table of plain files before it writes. Such a table is therefore built under another name
-    and swapped in, so that readers keep the old rows during the write and after a failed one.
+    and swapped in, so that readers keep the old rows during the write and after a failed one. It keeps its comments
+    and properties and, unless ``fmt`` says otherwise, its layout; see :func:`layout_for`.
 
     An external table stays external and keeps its location. Its new files are staged in a hidden folder beside that,
     and the commit exchanges the two folders. Its old files are not the catalog's to delete, so they are kept as
@@ -120,36 +152,40 @@ def overwrite_table(df: DataFrame, database: str, table: str, fmt: str = DEFAULT
     spark = df.sparkSession
     create_database(spark, database)
     finish_overwrite(spark, database, table)
-    if fmt not in PLAIN_FILE_FORMATS or not table_exists(spark, database, table):
-        return _save(df, database, table, "overwrite", fmt)
+    layout = layout_for(spark, database, table, fmt)
+    if layout.fmt not in PLAIN_FILE_FORMATS or not table_exists(spark, database, table):
+        return _save(df, database, table, "overwrite", layout)
 
     _refuse_if_streamed(spark, database, table)
     details, write_id = table_details(spark, table_name(database, table)), uuid4().hex
-    destination = details["location"] if details.get("type") == "EXTERNAL" else ""
-    successor = df.writeTo(table_name(database, f"{table}{SUCCESSOR}{write_id}")).using(fmt)
-    if destination:
-        successor = successor.option("path", _beside(destination, "staged", write_id))
-    successor.tableProperty("destination", destination).create()
+    successor, (_, remarks) = table_name(database, f"{table}{SUCCESSOR}{write_id}"), _described(spark, database, table)
+    if remarks.withheld:
+        log.warning("%s.%s loses the settings that the catalog hides: %s", database, table, ", ".join(remarks.withheld))
+    writer = layout.writer(remarks.on_columns(df))
+    if details.get("type") == "EXTERNAL":
+        writer = writer.option("path", _beside(details["location"], "staged", write_id))
+    writer.saveAsTable(successor)
+    remarks.put_on(spark, successor, {COMPLETE: "true"})
     finish_overwrite(spark, database, table)
     return scan_table(spark, database, table)
 
 
 def finish_overwrite(spark: SparkSession, database: str, table: str) -> None:
-    """Swap in the table's successor if it has one, as it does after a crash in :func:`overwrite_table`.
+    """Swap in the table's complete successor if it has one, as it does after a crash in :func:`overwrite_table`.
 
-    A successor enters the catalog only with all its rows, and leaves it last, so this can be repeated. Appends and
-    overwrites start with it.
+    The successor leaves the catalog last, so this can be repeated. Appends, inserts and overwrites start with it.
     """
-    listing = f"SHOW TABLES IN {quoted(*database.split('.'))} LIKE :pattern"
+    name, listing = table_name(database, table), f"SHOW TABLES IN {quoted(*database.split('.'))} LIKE :pattern"
     for found in spark.sql(listing, {"pattern": f"*{SUCCESSOR}*"}).collect():
-        if found.tableName.rpartition(SUCCESSOR)[0].lower() != table.lower():
+        replaces, successor = found.tableName.rpartition(SUCCESSOR)[0], table_name(database, found.tableName)
+        if replaces.lower() != table.lower() or COMPLETE not in describe(spark, successor)[1].properties:
             continue
-        successor = table_name(database, found.tableName)
-        if destination := dict(spark.sql(f"SHOW TBLPROPERTIES {successor}").collect())["destination"]:
-            _commit_external(spark, database, table, found.tableName, destination)
+        if (details := table_details(spark, successor))["type"] == "EXTERNAL":
+            _commit_external(spark, database, table, found.tableName, _stands_beside(details["location"]))
         else:
             drop_table(spark, database, table)
             spark.sql(f"ALTER TABLE {successor} RENAME TO {quoted(table)}")
+            _settle(spark, name)
 
 
 def _commit_external(spark: SparkSession, database: str, table: str, successor: str, destination: str) -> None:
@@ -168,32 +204,59 @@ def _commit_external(spark: SparkSession, database: str, table: str, successor:
                 drop_table(spark, database, successor)
             raise
     drop_table(spark, database, table)
-    statement = f"CREATE TABLE {table_name(database, table)} LIKE {table_name(database, successor)} LOCATION :location"
-    spark.sql(statement, {"location": destination})
+    name, model = table_name(database, table), table_name(database, successor)
+    spark.sql(f"CREATE TABLE {name} LIKE {model} LOCATION :location", {"location": destination})
+    describe(spark, model)[1].put_on(spark, name)
+    _settle(spark, name)
     drop_table(spark, database, successor)
 
 
+def _settle(spark: SparkSession, name: str) -> None:
+    """Make a successor that has its final name and folder an ordinary table. Its partitions have moved with it."""
+    if describe(spark, name)[0].partition_by:
+        spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+    spark.sql(f"ALTER TABLE {name} UNSET TBLPROPERTIES (:mark)", {"mark": COMPLETE})
+
+
 def _beside(folder: str, purpose: str, write_id: str) -> str:
+    """A hidden neighbour of ``folder``. With an equals sign in its name, Spark would take it for a partition."""
     parent, _, name = folder.rstrip("/").rpartition("/")
     if parent.endswith(":/") or not parent:
         raise ValueError(f"A table at the top of its store has no room beside it for staged files: {folder}")
-    return f"{parent}/_{name.replace('=', '-')}.{purpose}-{write_id}"
+    return f"{parent}/_{name.replace('%', '%25').replace('=', '%3D')}.{purpose}-{write_id}"
+
+
+def _stands_beside(neighbour: str) -> str:
+    """The folder that :func:`_beside` named ``neighbour`` after."""
+    parent, _, name = neighbour.rpartition("/")
+    return f"{parent}/{unquote(name.removeprefix('_').rpartition('.')[0])}"
+
+
+def change_layout(spark: SparkSession, database: str, table: str, layout: Layout) -> DataFrame:
+    """Rewrite a table's own rows in another layout, as safely as :func:`overwrite_table`, and return it.
+
+    Nothing else may write to the table meanwhile: rows that are appended during the rewrite are not carried over.
+    """
+    finish_overwrite(spark, database, table)
+    return overwrite_table(scan_table(spark, database, table), database, table, layout)
 
 
 def sample_copy(
-    df: DataFrame, database: str, table: str, rows: int = 1000, fmt: str = DEFAULT_FORMAT
+    df: DataFrame, database: str, table: str, rows: int = 1000, fmt: Layout | str | None = None
 ) -> DataFrame:
     """Create a test table from at most ``rows`` rows and return it. An existing table is left as it is."""
     return _save(df.limit(rows), database, table, "ignore", fmt)
 
 
-def append_evolving(df: DataFrame, database: str, table: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
+def append_evolving(df: DataFrame, database: str, table: str, fmt: Layout | str | None = None) -> DataFrame:
     """Append by column name, first adding the columns that the table lacks, and return the table.
 
     No stored file is rewritten: older rows read null in the new columns, as do appended rows in the
     columns that they lack.
     """
     spark, name = df.sparkSession, table_name(database, table)
+    create_database(spark, database)
+    finish_overwrite(spark, database, table)
     if not table_exists(spark, database, table):
         return append_table(df, database, table, fmt)
 
@@ -215,6 +278,7 @@ def insert_typed(df: DataFrame, database: str, table: str, mode: CastMode = "str
     A value that does not fit fails the insert in ``strict`` mode and is stored as null in ``try`` mode.
     """
     spark, name = df.sparkSession, table_name(database, table)
+    finish_overwrite(spark, database, table)
     _refuse_if_streamed(spark, database, table)
     declared = spark.table(name).schema
     converted = cast_columns(df.toDF(*declared.names), {f.name: f.dataType for f in declared}, mode)

@@ -6,12 +6,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lakewright.sources.layouts import Layout, LayoutError
 from lakewright.sources.paths import exists
 from lakewright.sources.tables import (
-    DEFAULT_FORMAT,
     TableInUse,
     create_database,
     create_table,
+    layout_for,
     overwrite_table,
     table_exists,
     table_name,
@@ -41,19 +42,25 @@ def _finish(query: StreamingQuery) -> dict[str, int]:
 
 
 def stream_append(
-    stream: DataFrame, database: str, table: str, checkpoint: str, fmt: str = DEFAULT_FORMAT
+    stream: DataFrame, database: str, table: str, checkpoint: str, fmt: Layout | str | None = None
 ) -> dict[str, int]:
     """Append a stream to a table exactly once, and return the totals of the counts that it observes.
 
     The table belongs to its checkpoint. A new checkpoint is refused for a table that has files: Spark would hide
     the rows of a batch load, or take the new batches for those of an earlier stream and skip them.
+
+    The rows go into the table's partitions; see :func:`~lakewright.sources.tables.layout_for`. A stream cannot fill
+    buckets, so a layout that has them is a ``LayoutError``.
     """
     spark, name = stream.sparkSession, table_name(database, table)
     create_database(spark, database)
     is_first_run = not exists(spark, f"{checkpoint}/offsets")
     if is_first_run and table_exists(spark, database, table) and spark.table(name).inputFiles():
         raise TableInUse(f"{database}.{table} was not written from the checkpoint {checkpoint}")
-    observed = _finish(_until_caught_up(stream, checkpoint).toTable(name, format=fmt))
+    if (layout := layout_for(spark, database, table, fmt)).buckets:
+        raise LayoutError(f"A stream cannot write the buckets of {database}.{table}")
+    writer = _until_caught_up(stream, checkpoint).options(**layout.options)
+    observed = _finish(writer.toTable(name, layout.fmt, partitionBy=list(layout.partition_by) or None))
     spark.catalog.refreshTable(name)
     return observed
 

@@ -39,6 +39,14 @@ def test_queries_are_listed_and_run_by_name(spark, run, data_dir, tmp_path):
         run(f"query nothing {data_dir}")
 
 
+def test_a_table_is_laid_out_anew_in_its_own_format(spark, run, database):
+    append_table(spark.range(4).selectExpr("id", "id % 2 AS odd"), database, "t", "orc")
+    assert "even" in run(f"lay-out-table {database} t --partition-by even", status=2)
+    run(f"lay-out-table {database} t --partition-by odd --buckets 2 --bucket-by id")
+    table = spark.table(f"{database}.t")
+    assert table.count() == 4 and all(re.search(r"/odd=\d/.*_0000[01].*\.orc$", file) for file in table.inputFiles())
+
+
 def test_flight_commands(run, tmp_path, database):
     source = write_tree(tmp_path / "landing", {"a.csv": "2024,1,1,1,NA,900,1000,1000,ZZ,x\n"})
     assert "ZZ" in run(f"load-flights {source} {database}")
