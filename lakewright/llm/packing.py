@@ -100,15 +100,12 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
     ``ids`` are packed and not padded. The two lists tell a trainer where to stop attention between documents.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
-    sequences = placed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), in_order)
-    return sequences.select(
-        "sequence_id",
-        "n_tokens",
-        F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids)).alias("ids"),
-        F.col("pieces.doc_id").alias("doc_ids"),
-        F.col("pieces.offset").alias("offsets"),
+    sequences = placed.groupBy("sequence_id").agg(
+        F.sum("length").alias("n_tokens"),
+        F.expr("listagg(ids) WITHIN GROUP (ORDER BY `offset`)").alias("ids"),
+        F.sort_array(F.collect_list(F.struct("offset", "doc_id"))).alias("pieces"),
     )
+    return sequences.withColumns({"doc_ids": F.col("pieces.doc_id"), "offsets": F.col("pieces.offset")}).drop("pieces")
 
 
 def _runs(plan: Mapping[Configuration, int]) -> Iterator[tuple]:
