@@ -16,6 +16,8 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A stream runs in a copy of its session. An isolated copy starts Python workers of its own, which outlive it.
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -118,3 +118,11 @@ def test_a_file_that_is_gone_stops_the_stream_unless_spark_is_told_to_ignore_tha
         lenient = stream_csv(spark, f"{tmp_path}/landing", "n int", f"{tmp_path}/ledger").select("n")
     stream_append(lenient, database, "numbers", f"{tmp_path}/state")
     assert_rows(scan_table(spark, database, "numbers"), [(n,) for n in (1, 2, 3, 5, 6)])
+
+
+def test_the_runs_of_a_stream_share_their_python_workers(spark, tmp_path, database):
+    pool = F.udf(lambda _: os.getppid(), "int")
+    for name in "first", "second":
+        stream = stream_csv(spark, write_tree(tmp_path / "landing", {name: "1\n"}), "n int", f"{tmp_path}/ledger")
+        stream_append(stream.select(pool("n").alias("pool")), database, "pools", f"{tmp_path}/state")
+    assert_rows(scan_table(spark, database, "pools").groupBy("pool").count().select("count"), [(2,)])
