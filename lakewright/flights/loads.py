@@ -13,7 +13,7 @@ from lakewright.flights.reports import delay_summary
 from lakewright.session import side_session
 from lakewright.sources.tables import append_evolving, append_table, overwrite_table, scan_table, table_name
 from lakewright.streaming.sinks import refresh_summary, stream_append
-from lakewright.streaming.sources import Intake, audit_ledger, stream_table
+from lakewright.streaming.sources import Intake, audit_ledger, require_ledger, stream_table
 
 RAW_TABLE = "flights_raw"
 SUMMARY_TABLE = "flights_summary"
@@ -55,9 +55,10 @@ def stream_flights(
     spark: SparkSession, source: str, database: str, checkpoints: str, intake: Intake = Intake()
 ) -> StreamedLoad:
     """Append the flights of all files that earlier runs with the same ``checkpoints`` have not loaded."""
-    records = stream_flight_files(spark, source, f"{checkpoints}/{LEDGER}", intake)
-    rows = to_raw_rows(records, report_to="dropped")
-    dropped = stream_append(rows, database, RAW_TABLE, f"{checkpoints}/{RAW_TABLE}")
+    ledger, checkpoint = f"{checkpoints}/{LEDGER}", f"{checkpoints}/{RAW_TABLE}"
+    require_ledger(spark, ledger, checkpoint)
+    rows = to_raw_rows(stream_flight_files(spark, source, ledger, intake), report_to="dropped")
+    dropped = stream_append(rows, database, RAW_TABLE, checkpoint)
     log.info("Rows dropped by each admission rule: %s", dropped)
     return StreamedLoad(scan_table(spark, database, RAW_TABLE), dropped)
 

@@ -18,6 +18,7 @@ from lakewright.plans.journal import Journal
 from lakewright.plans.sizes import is_small
 from lakewright.plans.skew import merge_join
 from lakewright.sources.landing import UNFINISHED, data_files, is_named, listed_file, parse_csv_lines
+from lakewright.sources.paths import matching
 from lakewright.sources.splits import file_splits, read_lines, read_row_groups
 from lakewright.sources.tables import table_name
 
@@ -53,6 +54,15 @@ def admit_files(spark: SparkSession, path: str, ledger: str, intake: Intake = In
     return journal.add(new.coalesce(1) if is_small(new) else new.hint("rebalance"), intake.files_per_batch or 0)[1]
 
 
+def require_ledger(spark: SparkSession, ledger: str, checkpoint: str) -> None:
+    """Raise ``FileNotFoundError`` if a stream has taken in files by its ``checkpoint``, but has no ledger of them.
+
+    That happens when only one of the two folders is moved or restored. The next run would load every file again.
+    """
+    if matching(spark, f"{checkpoint}/offsets/[0-9]*") and Journal(spark, ledger, LEDGER_SCHEMA).is_new:
+        raise FileNotFoundError(f"The checkpoint {checkpoint} cannot go on without its ledger {ledger}")
+
+
 def audit_ledger(spark: SparkSession, path: str, ledger: str, intake: Intake = Intake()) -> DataFrame:
     """``(file, admitted_at, admitted_size, size, status)`` for every file that is under ``path`` or in the ledger.
 

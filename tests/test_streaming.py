@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from lakewright.flights.loads import LEDGER, stream_flights
 from lakewright.plans.journal import Journal
 from lakewright.sources.tables import scan_table
 from lakewright.streaming import sources
@@ -88,6 +89,16 @@ def test_the_ledger_knows_a_file_under_any_pattern_and_grows_only_with_new_files
     assert admitted == [1, 1, 0, 0] and len(list(ledger.iterdir())) == 2
 
 
+def test_a_checkpoint_without_its_ledger_is_refused_rather_than_loaded_twice(spark, tmp_path, database):
+    landing, state = write_tree(tmp_path / "in", {"a.csv": "2024,1,1,1,900,900,1000\n"}), tmp_path / "state"
+    stream_flights(spark, landing, database, str(state))
+    (state / LEDGER).rename(tmp_path / "elsewhere")
+    with pytest.raises(FileNotFoundError, match="without its ledger"):
+        stream_flights(spark, landing, database, str(state))
+    (tmp_path / "elsewhere").rename(state / LEDGER)
+    assert stream_flights(spark, landing, database, str(state)).raw.count() == 1
+
+
 def test_an_audit_tells_what_became_of_every_file(spark, tmp_path):
     landing = write_tree(tmp_path / "in", dict.fromkeys(["admitted", "changed", "gone"], "1"))
     admit_files(spark, landing, ledger := f"{tmp_path}/ledger")
