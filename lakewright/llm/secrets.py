@@ -60,12 +60,15 @@ class RandomnessModel:
         """The log-likelihood ratio of a string, divided by its length."""
         return float(self.log_ratios[_transitions(candidate)].sum()) / max(len(candidate), 1)
 
-    def spans(self, text: str) -> list[tuple[str, int, int]]:
-        """The secrets of a text as ``(kind, start, end)``, by start and then in the order of ``KNOWN_FORMS``."""
-        found = list(_known_spans(text))
-        covered = np.zeros(len(text), bool)
-        for _, start, end in found:
-            covered[start:end] = True
+    def spans(self, text: str, values_only: bool = False) -> list[tuple[str, int, int]]:
+        """The secrets of a text as ``(kind, start, end)``, by start and then in the order of ``KNOWN_FORMS``.
+
+        An assignment's span is the whole match from its keyword on, or with ``values_only`` just the assigned value.
+        """
+        found, covered = [], np.zeros(len(text), bool)
+        for kind, match in _known_matches(text):
+            found.append((kind, *match.span(1 if values_only else 0)))
+            covered[match.start(1) : match.end(1)] = True
         for run in re.finditer(CANDIDATE, text):
             if not covered[run.start() : run.end()].all() and self.bits_per_character(run[0]) >= self.min_bits:
                 found.append((RANDOM, *run.span()))
@@ -120,7 +123,7 @@ def scan_secrets(documents: DataFrame, model: RandomnessModel) -> DataFrame:
     """``(doc_id, spans)`` per row, with each span as ``(kind, start, end)`` in code points, the end excluded.
 
     Spans of different kinds may overlap. The model adds spans of the kind ``RANDOM`` for runs that the known forms do
-    not cover, and never takes one away. A null or empty text has an empty list.
+    not cover, and never takes one away. An assignment's span starts at its keyword. A null or empty text has none.
     """
 
     def scan(part: pa.RecordBatch) -> list:
@@ -133,12 +136,12 @@ def scan_secrets(documents: DataFrame, model: RandomnessModel) -> DataFrame:
 def redact_secrets(documents: DataFrame, model: RandomnessModel, mask: str = "[SECRET]") -> DataFrame:
     """All rows and columns, with ``mask`` in place of each secret or run of overlapping secrets.
 
-    A text without secrets stays as it is, and so does a null.
+    An assignment loses only its value. A text without secrets stays as it is, and so does a null.
     """
 
     def masked(text: str) -> str | None:
         kept, at = [], 0
-        for _, start, end in model.spans(text):
+        for _, start, end in model.spans(text, values_only=True):
             if start >= at:
                 kept.append(text[at:start])
             at = max(at, end)
@@ -228,9 +231,9 @@ def _suspects(texts: pa.Array) -> Iterator[str | None]:
     return (text.as_py() if matched else None for text, matched in zip(texts, matches))
 
 
-def _known_spans(text: str) -> Iterator[tuple[str, int, int]]:
+def _known_matches(text: str) -> Iterator[tuple[str, re.Match]]:
     for kind, (pattern, least) in KNOWN_FORMS.items():
-        yield from ((kind, *match.span(1)) for match in re.finditer(pattern, text, re.ASCII) if len(match[1]) >= least)
+        yield from ((kind, match) for match in re.finditer(pattern, text, re.ASCII) if len(match[1]) >= least)
 
 
 def _transitions(text: str) -> np.ndarray:

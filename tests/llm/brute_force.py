@@ -39,7 +39,7 @@ def byte_tokenizer() -> tiktoken.Encoding:
 def known_secrets(text: str | None) -> list[tuple[str, int, int]]:
     text = text or ""
     assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *match.span(2)) for match in re.finditer(assignment, text) if len(match[2]) >= 8]
+    found = [("assign", *match.span()) for match in re.finditer(assignment, text) if len(match[2]) >= 8]
     found += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 16]
     found += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 32]
     return sorted(found, key=lambda span: span[1])

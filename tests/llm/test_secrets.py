@@ -34,6 +34,12 @@ def test_known_forms_are_found_exactly(spark, model):
     assert {span[0] for _, spans in known for span in spans} == {"assign", "access", "hex"}
 
 
+def test_an_assignment_is_reported_from_its_keyword_but_masked_from_its_value(spark, model):
+    documents = corpus(spark, [(1, f"😀 Api_Key' = '{'0af3' * 8}' password=1234567")])
+    assert_rows(scan_secrets(documents, model), [(1, [("assign", 2, 46), ("hex", 14, 46)])])
+    assert redact_secrets(documents, model, "#").first().text == "😀 Api_Key' = '#' password=1234567"
+
+
 def test_held_out_keys_are_told_from_identifiers(model):
     draw = random.Random(2)
     alphabets = string.ascii_letters + string.digits, string.ascii_uppercase + "234567", "0123456789ABCDEF"
@@ -84,5 +90,5 @@ def test_masking_changes_only_the_secrets(spark, model):
 def test_a_model_without_both_kinds_of_samples_adds_nothing(spark):
     samples = frame(spark, "text string, is_random boolean", [("plain_name", False), (None, True), (KEY, None)])
     for untrained in fit_randomness_model(samples), fit_randomness_model(label_samples(corpus(spark, []))):
-        assert untrained.spans(f"{KEY} token=12345678") == [("assign", 31, 39)]
+        assert untrained.spans(f"{KEY} token=12345678") == [("assign", 25, 39)]
         assert scan_secrets(corpus(spark, []), untrained).isEmpty()
