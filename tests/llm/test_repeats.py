@@ -3,12 +3,15 @@
 import random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from lakewright.llm import repeats
 from lakewright.llm.repeats import BUCKET_BYTES, maximal_repeats, remove_repeats
 from lakewright.llm.suffix_arrays import WINDOWS_AT_ONCE, SuffixArray, anchored_runs
+from lakewright.plans import workspace
 from tests.llm import brute_force
 from tests.llm.support import ODD_ROWS, corpus, edited, prose
 from tests.support import assert_rows
@@ -73,6 +76,15 @@ def test_the_continuations_of_a_passage_that_many_texts_share_are_sorted_in_slic
     assert_rows(maximal_repeats(documents, 200, bucket_bytes=40_000), expected)
 
 
+@pytest.mark.parametrize("bucket_bytes", [BUCKET_BYTES, 1_000_000], ids=["whole", "split"])
+def test_the_occurrences_in_a_periodic_text_are_listed_but_never_stored(spark, tmp_path, monkeypatch, bucket_bytes):
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
+    found = maximal_repeats(corpus(spark, [(1, "word " * 1_500)]), 200, bucket_bytes)
+    totals = found.groupBy("length", "n_occurrences").agg(F.count("*"), F.sum("start"))
+    assert_rows(totals, [(5 * (1_501 - n), n, n, 5 * sum(range(n))) for n in range(2, 1_462)])
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) < 15_000
+
+
 def test_segments_hold_every_window_once():
     text = (prose(1, 30_000) + "z" * 999).encode()
     _, starts, _, widths = anchored_runs(text, 200)
