@@ -61,6 +61,23 @@ def narrow(old: DataFrame, new: DataFrame, by: Sequence[str] = ()) -> Narrowed:
     return Narrowed(old.where(in_doubt(bucket)), new.where(in_doubt(bucket)), settled)
 
 
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Each distinct row once. Only fingerprints are shuffled, and the rows that may share theirs with another.
+
+    Those rows are compared exactly, so a collision loses nothing. The table is read now, and again when the result is
+    used; it must give the same rows each time.
+    """
+    if is_small(df):
+        return df.distinct()
+    fingerprint = _fingerprint([named(name) for name in df.columns], df.schema, 1)
+    counts = df.select(fingerprint.alias("_bucket")).groupBy("_bucket").count()
+    shared, found = materialize_measured(counts.where(F.col("count") > 1), fingerprints=F.count("*"))
+    in_doubt = _marks(shared, found["fingerprints"])(F.col("_bucket"))
+    # A generator keeps the filters from being pushed down, where each mention would hash the row again.
+    marked = df.withColumn("_bucket", F.explode(F.array(fingerprint)))
+    return marked.where(~in_doubt).union(marked.where(in_doubt).distinct()).drop("_bucket")
+
+
 def _buckets_of_group(rows: DataFrame, by: Sequence[str]) -> Column:
     """A large group gets its share of the buckets, found in a pass over the columns of ``by`` alone; any other one."""
     buckets = min(max(input_bytes(rows) // BYTES_PER_BUCKET, MIN_BUCKETS), MAX_BUCKETS)

@@ -14,7 +14,7 @@ from lakewright.operators.expectations import enforce
 from lakewright.operators.reconcile import PROFILE_SCHEMA
 from lakewright.parity.profiling import profile_listed_tables
 from lakewright.plans.skew import skew_join
-from lakewright.plans.workspace import materialize_if_large
+from lakewright.plans.workspace import materialize, materialize_if_large
 from lakewright.sources.files import write_json
 from lakewright.sources.landing import scan_delivery
 
@@ -170,12 +170,18 @@ def catalog_parity_reports(
 
     Each named table that has a baseline is measured once, in ``database`` if one is given. One that does not exist
     counts as empty, and one without a baseline is not evaluated. With the ``progress`` folder of an interrupted run,
-    only the tables that it did not get to are measured.
+    only the tables that it did not get to are measured. A checksum is taken only where one will be compared.
     """
     settings = {"row_count_tol": row_count_tol, "null_rate_tol": null_rate_tol, "with_checksum": with_checksum}
     each_table = F.posexplode_outer("tables").alias("output_index", "table_name")
     listed = notebooks.select("notebook_id", "file_path", each_table)
     outputs = listed.withColumns({name: F.lit(value) for name, value in settings.items()})
 
-    wanted = outputs.select("table_name").distinct().join(baseline, "table_name", "semi")
-    return parity_rollup(compare_to_baseline(outputs, baseline, profile_listed_tables(wanted, database, progress)))
+    expected = outputs.select("table_name").distinct().join(_measures(baseline, "expected"), "table_name")
+    needs_checksum = F.bool_or(F.isnotnull("expected.checksum") & F.lit(with_checksum)).alias("needs_checksum")
+    wanted = materialize(expected.groupBy("table_name").agg(needs_checksum))
+    full, plain = (
+        profile_listed_tables(wanted.where(F.col("needs_checksum") == needed), database, progress, with_checksum=needed)
+        for needed in (True, False)
+    )
+    return parity_rollup(compare_to_baseline(outputs, baseline, full.unionByName(plain)))

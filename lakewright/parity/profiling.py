@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewright.functions.logic import holds
 from lakewright.operators.reconcile import PROFILE_SCHEMA, profile_table
 from lakewright.plans.journal import Journal
 from lakewright.plans.paging import pages_of, work_list
@@ -33,6 +34,7 @@ def profile_listed_tables(
     progress: str | None = None,
     missing_ok: bool = True,
     tables_per_plan: int = TABLES_PER_PLAN,
+    with_checksum: bool = True,
 ) -> DataFrame:
     """The :func:`~lakewright.operators.reconcile.profile_table` of each distinct ``table_name`` that exists.
 
@@ -41,13 +43,16 @@ def profile_listed_tables(
 
     Each plan's profiles are stored as soon as it ends. A run with the ``progress`` folder of an interrupted one skips
     the tables that are in there, whether or not they have changed since, so take a new folder for a new measurement.
+    Profiles with and without a checksum never stand in for each other.
     """
     spark, prefix = listed.sparkSession, "" if database is None else f"{database}."
-    journal = Journal(spark, progress or new_folder(spark, "profiles"), f"{PROFILE_SCHEMA}, prefix string")
+    schema = f"{PROFILE_SCHEMA}, prefix string, no_checksum boolean"
+    journal = Journal(spark, progress or new_folder(spark, "profiles"), schema)
     names = listed.select("table_name").distinct()
 
     def done() -> DataFrame:
-        return journal.read().where(F.col("prefix") == prefix).drop("prefix")
+        is_alike = (F.col("prefix") == prefix) & (holds(F.col("no_checksum")) != with_checksum)
+        return journal.read().where(is_alike).drop("prefix", "no_checksum")
 
     def profile(name: str) -> list[DataFrame]:
         try:
@@ -56,7 +61,8 @@ def profile_listed_tables(
             if missing_ok and error.getCondition() == "TABLE_OR_VIEW_NOT_FOUND":
                 return []
             raise
-        return [profile_table(table).withColumns({"table_name": F.lit(name), "prefix": F.lit(prefix)})]
+        about = {"table_name": F.lit(name), "prefix": F.lit(prefix), "no_checksum": F.lit(not with_checksum)}
+        return [profile_table(table, with_checksum=with_checksum).withColumns(about)]
 
     waiting = names if journal.is_new else merge_join(names, done(), "table_name", "anti")
     for page in work_list(waiting, "table_name", NAMES_PER_PAGE):

@@ -9,12 +9,13 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
-from lakewright.operators import reconcile
+from lakewright.operators import digests, reconcile
 from lakewright.operators.digests import narrow
 from lakewright.operators.expectations import CheckFailed
 from lakewright.parity import queries
-from lakewright.parity.baselines import BASELINE_SCHEMA, enforce_baseline, parity_reports
+from lakewright.parity.baselines import BASELINE_SCHEMA, catalog_parity_reports, enforce_baseline, parity_reports
 from lakewright.parity.profiling import profile_catalog_tables, profile_listed_tables
 from lakewright.parity.runs import enforce_run_parity
 from lakewright.sources.tables import append_table, register_files
@@ -92,6 +93,30 @@ def test_digests_change_no_row_of_a_query(spark, data_dir, no_broadcast, query):
     assert_matches_sql(spark, query, data_dir)
 
 
+def test_distinct_rows_keeps_one_of_each_even_if_fingerprints_collide(spark, no_broadcast, monkeypatch):
+    draw = random.Random(2)
+    pairs = [(draw.choice(["a", "", None]), draw.choice([None, *range(300)])) for _ in range(900)]
+    for some in pairs, list(set(pairs)), []:
+        assert_rows(digests.distinct_rows(frame(spark, PAIRS, some)), list(set(some)))
+    monkeypatch.setattr(digests, "_fingerprint", lambda values, *_: F.xxhash64(values[1]))
+    assert_rows(digests.distinct_rows(frame(spark, PAIRS, pairs)), list(set(pairs)))
+
+
+def test_a_checksum_is_taken_only_where_the_baseline_has_one(spark, database, tmp_path):
+    def verdicts(baseline) -> list[str]:
+        reports = catalog_parity_reports(notebooks, baseline, database, progress=str(tmp_path))
+        return [table.verdict for table in reports.first().tables]
+
+    for name in "ab":
+        append_table(spark.range(3), database, name)
+    notebooks = frame(spark, "notebook_id bigint, file_path string, tables array<string>", [(1, "n.py", ["a", "b"])])
+    captured = profile_catalog_tables(spark, ["a", "b"], database)
+    assert verdicts(captured.withColumn("checksum", F.expr("if(table_name = 'a', checksum, null)"))) == ["pass"] * 2
+    measured = spark.read.parquet(str(tmp_path), recursiveFileLookup=True)
+    assert_rows(measured.select("table_name", F.isnotnull("checksum")), [("a", True), ("b", False)])
+    assert verdicts(captured) == ["pass"] * 2
+
+
 def test_a_rerun_profiles_only_the_tables_that_are_left(spark, database, tmp_path):
     def profiled(*names: str):
         listed = frame(spark, "table_name string", [(name,) for name in names])
