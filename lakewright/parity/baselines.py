@@ -13,6 +13,7 @@ from lakewright.functions.logic import first_match, holds, record
 from lakewright.operators.expectations import enforce
 from lakewright.operators.reconcile import PROFILE_SCHEMA
 from lakewright.parity.profiling import profile_listed_tables
+from lakewright.plans.sizes import is_small
 from lakewright.plans.skew import skew_join
 from lakewright.plans.workspace import materialize, materialize_if_large
 from lakewright.sources.files import write_json
@@ -168,14 +169,14 @@ def catalog_parity_reports(
 ) -> DataFrame:
     """The :func:`parity_rollup` of notebooks that name the catalog ``tables`` which they write.
 
-    Each named table that has a baseline is measured once, in ``database`` if one is given. One that does not exist
-    counts as empty, and one without a baseline is not evaluated. With the ``progress`` folder of an interrupted run,
-    only the tables that it did not get to are measured. A checksum is taken only where one will be compared.
+    Each named table that has a baseline is measured and checked once, in ``database`` if one is given. One that does
+    not exist counts as empty, and one without a baseline is not evaluated. With the ``progress`` folder of an
+    interrupted run, only the tables that it did not get to are measured. A checksum is taken only where one will be
+    compared.
     """
     settings = {"row_count_tol": row_count_tol, "null_rate_tol": null_rate_tol, "with_checksum": with_checksum}
     each_table = F.posexplode_outer("tables").alias("output_index", "table_name")
-    listed = notebooks.select("notebook_id", "file_path", each_table)
-    outputs = listed.withColumns({name: F.lit(value) for name, value in settings.items()})
+    outputs = notebooks.select("notebook_id", "file_path", each_table)
 
     expected = outputs.select("table_name").distinct().join(_measures(baseline, "expected"), "table_name")
     needs_checksum = F.bool_or(F.isnotnull("expected.checksum") & F.lit(with_checksum)).alias("needs_checksum")
@@ -184,4 +185,21 @@ def catalog_parity_reports(
         profile_listed_tables(wanted.where(F.col("needs_checksum") == needed), database, progress, with_checksum=needed)
         for needed in (True, False)
     )
-    return parity_rollup(compare_to_baseline(outputs, baseline, full.unionByName(plain)))
+
+    # All outputs have the same settings, so one of no particular notebook stands for all that name its table.
+    any_output = {"notebook_id": 0, "file_path": "", "output_index": 0, **settings}
+    one_per_table = wanted.withColumns({name: F.lit(value) for name, value in any_output.items()})
+    checked = compare_to_baseline(one_per_table, baseline, full.unionByName(plain))
+    return parity_rollup(_with_checks(outputs, checked.select("table_name", "checks")))
+
+
+def _with_checks(outputs: DataFrame, checked: DataFrame) -> DataFrame:
+    """Give each output the ``checks`` of its table, or an empty list.
+
+    Only checks that are too many to broadcast make it worth storing the outputs and searching them for hot tables.
+    """
+    if is_small(checked):
+        joined = outputs.join(F.broadcast(checked), "table_name", "left")
+    else:
+        joined = skew_join(materialize_if_large(outputs), checked, ["table_name"], "left", split_by="notebook_id")
+    return joined.withColumn("checks", F.coalesce("checks", F.array()))

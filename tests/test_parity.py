@@ -32,6 +32,7 @@ from tests.support import (
 )
 
 PAIRS = "table_name string, n int"
+NAMED_TABLES = "notebook_id bigint, file_path string, tables array<string>"
 
 
 @pytest.fixture(params=["outright", "by digests"])
@@ -102,6 +103,39 @@ def test_distinct_rows_keeps_one_of_each_even_if_fingerprints_collide(spark, no_
     assert_rows(digests.distinct_rows(frame(spark, PAIRS, pairs)), list(set(pairs)))
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_every_output_gets_the_checks_of_its_table(spark, database, broadcast_limit):
+    for name in "ab":
+        append_table(spark.range(3), database, name)
+    counts = [("a", 3), ("b", 3), ("b", 4), ("gone", 1), ("unused", 1), (None, 0)]
+    baseline = frame(spark, BASELINE_SCHEMA, [dict(table_name=name, row_count=count) for name, count in counts])
+    twice = (1, "twice.py", ["a", "gone"])
+    odd = [(None, None, ["a", None, "unknown"]), (2, "empty.py", []), (3, "null.py", None)]
+    notebooks = frame(spark, NAMED_TABLES, [twice, twice, (1, "same id.py", ["b"]), *odd])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        reports = catalog_parity_reports(notebooks, baseline, database)
+        expected = [
+            (1, "twice.py", ["a", "a", "gone", "gone"], ["pass", "pass", "fail", "fail"], "fail"),
+            (1, "same id.py", ["b", "b"], ["fail", "pass"], "fail"),
+            (None, None, ["a", None, "unknown"], ["pass", "not_evaluated", "not_evaluated"], "pass"),
+            (2, "empty.py", [], [], "not_evaluated"),
+            (3, "null.py", [], [], "not_evaluated"),
+        ]
+        columns = "notebook_id", "file_path", "tables.table_name", "tables.verdict", "parity"
+        assert_rows(reports.select(*columns), expected)
+        assert catalog_parity_reports(notebooks.limit(0), baseline, database).isEmpty()
+
+
+def test_the_outputs_of_many_notebooks_are_not_stored_or_shuffled_to_meet_a_few_tables(spark, database):
+    append_table(spark.range(3), database, "a")
+    notebooks = spark.range(200_000).selectExpr("id AS notebook_id", "'n.py' AS file_path", "array('a') AS tables")
+    baseline = frame(spark, BASELINE_SCHEMA, [dict(table_name="a", row_count=3)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        plan = physical_plan(catalog_parity_reports(notebooks, baseline, database))
+    from_the_notebooks, scan, _ = plan.partition("Range (0, 200000")
+    assert scan and "hashpartitioning(table_name" not in from_the_notebooks
+
+
 def test_a_checksum_is_taken_only_where_the_baseline_has_one(spark, database, tmp_path):
     def verdicts(baseline) -> list[str]:
         reports = catalog_parity_reports(notebooks, baseline, database, progress=str(tmp_path))
