benchmark_contamination: shuffle only the texts that may be candidates

Symptom: The search shuffled more bytes than the corpus has, although few documents resemble a benchmark item.
Evidence: On 0.51 GB, 565 of 599 MB of shuffle came from one join, which moved all 256,410 texts to meet 11,832 candidates.
Fix: Filter the texts in the scan by ranges of the candidates' content keys, before the exact join. At most a million ranges of three numbers are broadcast at any corpus size; with millions of candidates they let more texts through, but never lose one.
Effect: at 0.6 GB of input CPU 706 -> 614 s, shuffle 0.73 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 5.01 -> 5.01 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 135 -> 113 MB; at 6 GB of input CPU 3253 -> 3273 s, shuffle 7.31 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 50.17 -> 50.16 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 0.6 GB of input CPU 358 -> 374 s, shuffle 0.22 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.43 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 113 -> 111 MB.

@@ -60,6 +60,8 @@ SHINGLE_WORDS = 3
 MIN_SIMILARITY = 0.5
 # An index entry is four numbers. An index of more entries than this is joined through a shuffle.
 MAX_BROADCAST_ENTRIES = 2_000_000
+# However many documents are candidates, at most this many ranges of their keys are broadcast, three numbers each.
+KEY_RANGES = 1_000_000
 # The passages of ``length`` words, as many as the item has, that start at the ``length`` positions from ``first`` on.
 STRETCH = [*ROW_KEY, "item", "length", "first"]
 
@@ -307,6 +309,19 @@ def _weighted(items: DataFrame, width: int) -> DataFrame:
     return skew_join(uses, weights, ["shingle"], "inner", split_by="item").withColumn("total", total)
 
 
+def _candidate_texts(documents: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The row key and ``text`` of every document that may have a stretch, chosen without shuffling any text.
+
+    The stretches grow with the corpus, so their content keys are dealt into ``KEY_RANGES`` buckets, and only the least
+    and greatest of each are broadcast. Another text passes only if it lies between two candidates of its bucket.
+    """
+    key = F.col("content_key")
+    bucket = F.pmod(key, KEY_RANGES)
+    ranges = stretches.groupBy(bucket.alias("bucket")).agg(F.min(key).alias("low"), F.max(key).alias("high"))
+    in_range = (bucket == F.col("bucket")) & key.between(F.col("low"), F.col("high"))
+    return documents.select(*row_key(), "text").join(F.broadcast(ranges), in_range, "semi")
+
+
 def _compare(documents: DataFrame, stretches: DataFrame, weighted: DataFrame, width: int) -> DataFrame:
     """The ``similarity`` to the item at each ``first_word`` of a stretch where it changes.
 
@@ -319,7 +334,7 @@ def _compare(documents: DataFrame, stretches: DataFrame, weighted: DataFrame, wi
         return stretch.withField("words", F.slice(words, begin + 1, end - begin))
 
     listed = stretches.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("item", "length", "first")).alias("stretches"))
-    texts = merge_join(documents.select(*row_key(), "text"), listed, ROW_KEY).dropDuplicates(ROW_KEY)
+    texts = merge_join(_candidate_texts(documents, stretches), listed, ROW_KEY).dropDuplicates(ROW_KEY)
     cut_out = let(_plain_words(), lambda words: F.transform("stretches", lambda stretch: cut(words, stretch)))
     passages = store(texts.select(*ROW_KEY, F.inline(cut_out)), "benchmark-passages")
 

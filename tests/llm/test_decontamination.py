@@ -7,6 +7,7 @@ from fractions import Fraction
 
 import pytest
 
+from lakewright.llm import decontamination
 from lakewright.llm.decontamination import (
     RADIUS,
     WINDOWS,
@@ -17,6 +18,7 @@ from lakewright.llm.decontamination import (
     window_fingerprints,
 )
 from lakewright.llm.scratch import store
+from lakewright.plans.skew import merge_join
 from tests.llm.support import ODD_ROWS, corpus, edited, prose
 from tests.support import assert_rows, frame, rows, settings
 
@@ -170,6 +172,24 @@ def test_a_template_that_items_share_counts_for_little_and_rows_go_one_by_one(sp
     assert_rows(kept.select("doc_id", "text"), [(1, harmless), (None, None)])
 
 
+@pytest.mark.parametrize("crowded", [False, True])
+def test_only_texts_that_may_be_candidates_are_shuffled_and_no_match_is_lost(spark, monkeypatch, crowded):
+    def recording_join(texts, *others):
+        shuffled.extend(rows(texts, "text"))
+        return merge_join(texts, *others)
+
+    shuffled, item = [], prose(50, 20)
+    monkeypatch.setattr(decontamination, "merge_join", recording_join)
+    if crowded:
+        monkeypatch.setattr(decontamination, "KEY_RANGES", 2)
+    leaks = [(n, f"{prose(100 + n, 30)} {item}") for n in range(8)] + [(1, item), (1, item), (None, item)]
+    clean = [(n, prose(200 + n, 40)) for n in range(40)] + [(None, None), (1, None), (2, "")]
+    flags = flag_contamination(corpus(spark, leaks + clean), frame(spark, ITEMS, [(7, item)]))
+    expected = [(doc_id, True, 1, 7, 1.0) for doc_id, _ in leaks]
+    assert_rows(flags, expected + [(doc_id, False, 0, None, 0.0) for doc_id, _ in clean])
+    assert len(shuffled) > len(leaks) if crowded else len(shuffled) == len(leaks)
+
+
 def test_empty_tables(spark):
     flags = flag_contamination(corpus(spark, ODD_ROWS), frame(spark, ITEMS, []))
     assert rows(flags, "contaminated") == [(False,)] * len(ODD_ROWS)
